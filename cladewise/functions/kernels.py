@@ -5,7 +5,10 @@ would span two sequences are never selected. Spark's array functions can express
 they are interpreted element by element and are tens of times slower.
 """
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
+from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +32,36 @@ ANY_CASE = _code_table(b"ACGTacgt")
 UPPER_CASE = _code_table(b"ACGT")
 
 
-def in_slices(kernel: Callable[[pa.Array], pa.Array], sequences: pa.Array) -> pa.Array:
+def in_slices(kernel: Callable[..., pa.Array], sequences: pa.Array, *parameters) -> pa.Array:
     """Apply a row-wise kernel to slices small enough for its arrays to stay in the CPU cache."""
     sequences = sequences.cast(pa.large_binary()).fill_null(b"")
     slice_of_row = np.cumsum(pc.binary_length(sequences).to_numpy()) // BASES_PER_SLICE
     cuts = [0, *(np.flatnonzero(np.diff(slice_of_row)) + 1), len(sequences)]
-    return pa.concat_arrays([kernel(sequences[start:end]) for start, end in zip(cuts, cuts[1:])])
+    slices = (sequences[start:end] for start, end in itertools.pairwise(cuts))
+    return pa.concat_arrays([kernel(part, *parameters) for part in slices])
+
+
+def stretches_of(
+    batches: Iterator[pa.RecordBatch], column: str
+) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
+    """For a partition sorted by ``column``, each value with its rows, batch by batch."""
+
+    def pieces() -> Iterator[tuple[Any, pa.RecordBatch]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch[column])
+            cuts = itertools.pairwise([0, *runs.run_ends.to_pylist()])
+            yield from zip(runs.values.to_pylist(), (batch[start:end] for start, end in cuts))
+
+    for value, group in itertools.groupby(pieces(), itemgetter(0)):
+        yield value, map(itemgetter(1), group)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit integers evenly over all unsigned ones, one to one (SplitMix64)."""
+    mixed = values.astype(np.uint64) + _ODD_MULTIPLIER
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> 31
 
 
 def letters_of(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +127,7 @@ def _positions(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def minimizer_runs(sequences: pa.Array, k: int, width: int, mask: int, toggle: int) -> pa.Array:
     """Per sequence, its maximal runs of k-mers with one minimizer; null marks ambiguous runs."""
     letters, offsets = letters_of(sequences)
-    codes = ANY_CASE[letters]
+    codes = ANY_CASE.take(letters)
     candidates = np.minimum(*both_strands(codes, width)).astype(np.int64) & mask ^ toggle
     minimizers = sliding(np.minimum, candidates, k - width + 1)
     minimizers[sliding(np.maximum, codes, k) == AMBIGUOUS] = -1
@@ -129,7 +156,7 @@ def canonical_kmers(sequences: pa.Array, k: int) -> pa.Array:
     Up to 31 bases it is the packed canonical k-mer; longer ones get a 64-bit fingerprint.
     """
     letters, offsets = letters_of(sequences)
-    codes = ANY_CASE[letters]
+    codes = ANY_CASE.take(letters)
     starts = _clean_starts(codes, offsets, k)
     forward, reverse = both_strands(codes, min(k, MAX_PACKED_BASES))
     if (extra := k - MAX_PACKED_BASES) > 0:
@@ -142,7 +169,7 @@ def canonical_kmers(sequences: pa.Array, k: int) -> pa.Array:
 def seed_words(sequences: pa.Array, width: int, stride: int, upper_case_only: bool) -> pa.Array:
     """Per sequence, every ``stride``-th unambiguous word with its position and strand."""
     letters, offsets = letters_of(sequences)
-    codes = (UPPER_CASE if upper_case_only else ANY_CASE)[letters]
+    codes = (UPPER_CASE if upper_case_only else ANY_CASE).take(letters)
     starts = _clean_starts(codes, offsets, width, stride)
     forward, reverse = (strand[starts].astype(np.int64) for strand in both_strands(codes, width))
     seeds = pa.StructArray.from_arrays(

@@ -21,11 +21,7 @@ def shared_length(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 
 def common_ancestor(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The deepest taxid on both lineages.
-
-    For a whole set of taxa it is enough to take the least and the greatest lineage in array
-    order, because every lineage between them shares their common prefix.
-    """
+    """The deepest taxid on both lineages."""
     return F.try_element_at(F.array_intersect(first, second), F.lit(-1))
 
 

@@ -68,7 +68,7 @@ def canonical(sequence: ColumnOrName) -> Column:
 
 def _windowed(kernel, result_type: str, sequence: ColumnOrName, *parameters) -> Column:
     def apply(sequences: pa.Array) -> pa.Array:
-        return kernels.in_slices(lambda part: kernel(part, *parameters), sequences)
+        return kernels.in_slices(kernel, sequences, *parameters)
 
     apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, result_type)(sequence)

@@ -17,7 +17,7 @@ from cladewise.functions.sequences import MinimizerScheme, minimizer_runs
 from cladewise.operators.index import Library
 from cladewise.operators.reads import read_id
 from cladewise.operators.skew import PROBE_FRACTION, lookup
-from cladewise.operators.taxonomy import lineages_as
+from cladewise.operators.taxonomy import lineages_as, with_common_ancestor
 from cladewise.vocabulary import (
     AMBIGUOUS_LABEL,
     CLASSIFIED_CODE,
@@ -65,92 +65,110 @@ def look_up_runs(
 
 
 def _gather(runs: DataFrame, taxonomy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per read with its scored ``hits``. Spark prunes the aggregates that go unused."""
-    label = F.when(F.col("minimizer").isNull(), AMBIGUOUS_LABEL).otherwise(
-        F.coalesce("taxid", F.lit(UNCLASSIFIED_TAXID)).cast("string")
-    )
-    clear_kmers = F.when(F.col("minimizer").isNotNull(), F.col("n_kmers"))
-    per_taxon = (
-        runs.repartition("record_id")
-        .groupBy(*keys, "taxid")
-        .agg(
-            F.sum("n_kmers").alias("hit_kmers"),
-            F.count("taxid").alias("hit_groups"),
-            F.sum(clear_kmers).alias("clear_kmers"),
-            F.collect_list(F.struct("first_kmer", label.alias("label"))).alias("runs"),
-        )
-    )
-    hit = F.struct("taxid", "hit_kmers", "hit_groups", "depth", "lineage")
-    per_read = (
-        lookup(per_taxon, taxonomy.select("taxid", "depth", "lineage"), ["taxid"], "left")
+    """One row per read with what its runs have hit. Spark prunes the aggregates that go unused."""
+    hit = F.when(F.col("taxid").isNotNull(), F.struct("taxid", "enter", "leave", "n_kmers"))
+    clear = F.col("minimizer").isNotNull()
+    label = F.when(clear, F.coalesce("taxid", F.lit(UNCLASSIFIED_TAXID))).alias("label")
+    return (
+        lookup(runs, taxonomy.select("taxid", "enter", "leave"), ["taxid"], "left")
         .groupBy(*keys)
         .agg(
-            F.collect_list(F.when(F.col("taxid").isNotNull(), hit)).alias("hits"),
-            F.sum("hit_groups").alias("n_groups"),
-            F.sum("hit_kmers").alias("n_kmers"),
-            F.sum("clear_kmers").alias("clear_kmers"),
-            F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"),
+            F.collect_list(hit).alias("hits"),
+            F.max("enter").alias("last_entered"),
+            F.min("leave").alias("first_left"),
+            F.sum("n_kmers").alias("all_kmers"),
+            F.sum(F.when(clear, F.col("n_kmers")).otherwise(0)).alias("clear_kmers"),
+            F.sort_array(F.collect_list(F.struct("first_kmer", label))).alias("runs"),
         )
     )
-    path_scores = F.expr(
-        """transform(hits, hit -> aggregate(hits, 0L, (score, other) ->
-             score + if(get(hit.lineage, other.depth) = other.taxid, other.hit_kmers, 0)))"""
-    )
-    return per_read.withColumn("path_scores", path_scores)
+
+
+# For one of a read's hits, the k-mers of all hits on its taxon and that taxon's ancestors.
+_PATH_SCORE = """aggregate(hits, 0L, (score, other) ->
+    score + if(other.enter <= hit.enter AND hit.enter < other.leave, other.n_kmers, 0))"""
 
 
 def score_taxa(runs: DataFrame, taxonomy: DataFrame, *keep: str) -> DataFrame:
     """Per read and hit taxon: its k-mers, its runs, and the k-mers on its whole lineage."""
     keys = ["record_id", *keep]
-    scored = _gather(runs, taxonomy, keys).select(
-        *keys, F.inline(F.arrays_zip("hits", "path_scores")).alias("hit", "path_score")
+    taxa = F.expr("array_distinct(arrays_zip(hits.taxid, hits.enter))")
+    return (
+        _gather(runs, taxonomy, keys)
+        .withColumn("hit", F.explode(taxa))
+        .withColumn("own", F.expr("filter(hits, other -> other.taxid = hit.taxid).n_kmers"))
+        .selectExpr(
+            *keys,
+            "hit.taxid",
+            "aggregate(own, 0L, (total, kmers) -> total + kmers) AS hit_kmers",
+            "bigint(size(own)) AS hit_groups",
+            f"{_PATH_SCORE} AS path_score",
+        )
     )
-    return scored.select(*keys, "hit.taxid", "hit.hit_kmers", "hit.hit_groups", "path_score")
 
 
 def call_reads(runs: DataFrame, taxonomy: DataFrame, rules: CallRules, *keep: str) -> DataFrame:
     """The ``taxid`` and ``hit_list`` of each read with looked-up runs.
 
-    The hit taxon with the best path score wins; a tie goes to the lowest common ancestor. Hit
+    The hit taxon with the best path score wins; a tie goes to the lowest common ancestor. For most
+    reads all hits lie on one lineage. The deepest then wins, and nothing has to be scored. Hit
     lists and a confidence above 0 need the runs with their misses.
     """
     keys = ["record_id", *keep]
-    scored = _gather(runs, taxonomy, keys)
-    best = F.filter(
-        F.col("hits.lineage"),
-        lambda _, place: F.get("path_scores", place) == F.array_max("path_scores"),
-    )
-    lineage = F.when(F.array_size("best") == 1, F.get("best", 0)).otherwise(
-        F.array_intersect(F.array_min("best"), F.array_max("best"))
+    on_one_lineage = F.col("last_entered") < F.col("first_left")
+    scores = F.when(~on_one_lineage, F.expr(f"transform(hits, hit -> {_PATH_SCORE})"))
+    best = F.expr("zip_with(scores, hits, (score, hit) -> if(score = top_score, hit.enter, NULL))")
+    items = F.expr("filter(runs, (run, i) -> i = 0 OR NOT run.label <=> get(runs, i - 1).label)")
+    has_enough = F.array_size("hits") >= rules.min_hit_groups
+    spans = (
+        _gather(runs, taxonomy, keys)
+        .withColumn("scores", scores)
+        .withColumn("top_score", F.array_max("scores"))
+        .withColumn("best", best)
+        .withColumns(
+            {
+                "first": F.when(has_enough, F.coalesce(F.array_min("best"), "last_entered")),
+                "last": F.when(has_enough, F.coalesce(F.array_max("best"), "last_entered")),
+                "items": items,
+            }
+        )
+        .select(*keys, "first", "last", "hits", "clear_kmers", _hit_list().alias("hit_list"))
     )
-    called = scored.withColumn("best", best).withColumn("lineage", lineage)
-    taxid = F.try_element_at("lineage", F.lit(-1))
+    calls = with_common_ancestor(spans, taxonomy)
+    taxid = F.coalesce("taxid", F.lit(UNCLASSIFIED_TAXID))
     if rules.confidence > 0:
-        support = F.transform("hits", lambda hit: _support(hit["lineage"], hit["hit_kmers"]))
-        called = called.withColumn("support", support)
+        calls = _with_support(calls, taxonomy)
         needed = F.lit(Decimal(str(rules.confidence))) * F.col("clear_kmers")
         taxid = confident_ancestor(F.col("lineage"), F.col("support"), needed)
-    taxid = F.when(F.col("n_groups") >= rules.min_hit_groups, taxid)
-    opens_item = F.expr("filter(runs, (run, place) -> NOT run.label <=> get(runs, place - 1).label)")
-    return called.withColumn("items", opens_item).select(
-        *keys,
-        F.coalesce(taxid, F.lit(UNCLASSIFIED_TAXID)).alias("taxid"),
-        _hit_list().alias("hit_list"),
-    )
-
-
-def _support(hit_lineage: Column, kmers: Column) -> Column:
-    return F.struct(shared_length(hit_lineage, "lineage").alias("shared"), kmers.alias("kmers"))
+    return calls.select(*keys, taxid.alias("taxid"), "hit_list")
 
 
 def _hit_list() -> Column:
+    """From ``items``, the runs that open a stretch with one label, the text ``77:5 0:3 A:2``."""
+
     def spell(item: Column, place: Column) -> Column:
-        end = F.coalesce(F.get("items", place + 1)["first_kmer"], "n_kmers")
-        return F.concat_ws(":", item["label"], (end - item["first_kmer"]).cast("string"))
+        label = F.coalesce(item["label"].cast("string"), F.lit(AMBIGUOUS_LABEL))
+        end = F.coalesce(F.get("items", place + 1)["first_kmer"], "all_kmers")
+        return F.concat(label, F.lit(":"), (end - item["first_kmer"]).cast("string"))
 
     return F.array_join(F.transform("items", spell), " ")
 
 
+def _with_support(calls: DataFrame, tree: DataFrame) -> DataFrame:
+    """Replace the calls' ``hits`` by the ``lineage`` of their taxid and the ``support`` for it."""
+    call = calls.drop("hits").columns
+    lineages = tree.select("taxid", "lineage")
+    hits = calls.select(*call, F.explode_outer("hits").alias("hit"))
+    hits = hits.withColumn("hit_taxid", F.col("hit.taxid"))
+    hits = lookup(hits, lineages_as(tree, "hit_taxid", "hit_lineage"), ["hit_taxid"], "left")
+    shared = shared_length("hit_lineage", "lineage").alias("shared")
+    supported = (
+        lookup(hits, lineages, ["taxid"], "left")
+        .groupBy(*call)
+        .agg(F.collect_list(F.struct(shared, F.col("hit.n_kmers").alias("kmers"))).alias("support"))
+    )
+    return lookup(supported, lineages, ["taxid"], "left")
+
+
 def with_calls(reads: DataFrame, calls: DataFrame) -> DataFrame:
     """All reads with their ``taxid`` and ``status``; those without a call are unclassified."""
     is_unclassified = F.col("taxid") == UNCLASSIFIED_TAXID
@@ -176,25 +194,19 @@ def rescore(calls: DataFrame, tree: DataFrame, percentages: Sequence[int]) -> Da
 
     ``calls`` has ``file_path``, ``line_no``, ``read_id``, ``taxid`` and ``hit_list``.
     """
-    items = F.transform(
-        F.split("hit_list", " "),
+    items = F.filter(F.split("hit_list", " "), lambda item: ~item.startswith(AMBIGUOUS_LABEL))
+    hits = F.transform(
+        items,
         lambda item: F.struct(
-            F.substring_index(item, ":", 1).try_cast("long").alias("hit_taxid"),
-            F.substring_index(item, ":", -1).try_cast("long").alias("kmers"),
+            F.substring_index(item, ":", 1).cast("long").alias("taxid"),
+            F.substring_index(item, ":", -1).cast("long").alias("n_kmers"),
         ),
     )
-    line = ["file_path", "line_no", "read_id", "taxid"]
-    own_lineages = tree.select("taxid", "lineage")
-    hits = lookup(calls, own_lineages, ["taxid"], "left").select(*line, "lineage", F.inline(items))
-    hits = lookup(hits, lineages_as(tree, "hit_taxid", "hit_lineage"), ["hit_taxid"], "left")
-    clear_kmers = F.when(F.col("hit_taxid").isNotNull(), F.col("kmers")).otherwise(0)
-    lines = hits.groupBy(*line).agg(
-        F.sum(clear_kmers).alias("n_kmers"),
-        F.collect_list(_support(F.col("hit_lineage"), F.col("kmers"))).alias("support"),
-    )
-    needed = F.col("n_kmers").cast("decimal(20, 0)") * F.col("confidence_pct") / 100
+    lines = calls.select("file_path", "line_no", "read_id", "taxid", hits.alias("hits"))
+    n_kmers = F.expr("aggregate(hits, 0L, (total, hit) -> total + hit.n_kmers)")
+    needed = F.col("n_kmers").cast("decimal(20, 0)") * F.col("confidence_pct") * Decimal("0.01")
     return (
-        lookup(lines, own_lineages, ["taxid"], "left")
+        _with_support(lines.withColumn("n_kmers", n_kmers), tree)
         .withColumn("confidence_pct", F.explode(F.lit(list(percentages))))
         .select(
             "file_path",

@@ -1,37 +1,35 @@
 """Connected components within samples, and the clusters of reads that share k-mers."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
-from cladewise.functions.kernels import MAX_PACKED_BASES
-from cladewise.operators.kmers import read_kmers
-from cladewise.operators.skew import lookup
+from cladewise.functions import kernels
+from cladewise.operators.skew import lookup, spread
 from cladewise.session import task_count
 from cladewise.storage import materialize, materialize_measured
 
+KMERS_PER_BUCKET = 1_000_000
 MAX_EDGES_PER_TASK = 1_000_000
 
 
 def overlap_clusters(
-    reads: DataFrame, k: int, max_edges_per_task: int = MAX_EDGES_PER_TASK
+    reads: DataFrame,
+    k: int,
+    kmers_per_bucket: int = KMERS_PER_BUCKET,
+    max_edges_per_task: int = MAX_EDGES_PER_TASK,
 ) -> DataFrame:
     """Give each read the least ``record_id`` and the size of its cluster.
 
-    A cluster holds the reads of one sample that chains of shared k-mers connect. A read is linked
-    only with the first read of each of its k-mers, so a k-mer in n reads makes n links.
+    A cluster holds the reads of one sample that chains of shared k-mers connect.
     """
-    require(k <= MAX_PACKED_BASES, f"k must be at most {MAX_PACKED_BASES}")
-    kmers = read_kmers(reads, k, "sample_id", "record_id").withColumnRenamed("record_id", "node")
-    shared = materialize(
-        kmers.groupBy("sample_id", "code")
-        .agg(F.min("node").alias("other"), F.max("node").alias("last"))
-        .where(F.col("other") != F.col("last"))
-        .drop("last")
-    )
-    edges = lookup(kmers, shared, ["sample_id", "code"]).select("sample_id", "node", "other")
+    require(k <= kernels.MAX_PACKED_BASES, f"k must be at most {kernels.MAX_PACKED_BASES}")
+    edges = _kmer_links(reads, k, kmers_per_bucket)
     members = connected_components(edges, max_edges_per_task)
     clusters = members.groupBy("component").agg(
         F.min("node").alias("first"), F.count("*").alias("size")
@@ -45,6 +43,77 @@ def overlap_clusters(
     )
 
 
+def _kmer_links(reads: DataFrame, k: int, kmers_per_bucket: int) -> DataFrame:
+    """Link each read with one other holder of each of its k-mers, so n holders make n - 1 links.
+
+    A batch of reads first links its own holders and keeps one per k-mer, which absorbs hot k-mers.
+    The k-mers then travel as arrays to hash buckets, of which a sample has as many as its size
+    asks for, and are linked there in the same way. The batch's own links ride along to a bucket.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in kernels.stretches_of(batches, "sample_id"):
+            yield from (_parcels(piece, k) for piece in pieces)
+
+    long_enough = reads.where(F.col("length") >= k)
+    buckets = long_enough.groupBy("sample_id").agg(
+        F.ceil(F.sum(F.col("length") - k + 1) / kmers_per_bucket).alias("n_buckets")
+    )
+    sequences = spread(long_enough.select("sample_id", "record_id", "seq"), "record_id")
+    arrays = "are_links boolean, keys array<bigint>, nodes array<bigint>"
+    return (
+        lookup(sequences, materialize(buckets), ["sample_id"])
+        .sortWithinPartitions("sample_id", "record_id")
+        .mapInArrow(pack, f"sample_id string, bucket bigint, {arrays}")
+        .repartition(task_count(reads.sparkSession), "sample_id", "bucket")
+        .groupBy("sample_id", "bucket")
+        .applyInArrow(_link_bucket, "sample_id string, node bigint, other bigint")
+    )
+
+
+def _link_holders(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """The distinct keys in order, one holder of each, and the other holders' links to that one."""
+    order = np.argsort(keys)
+    keys, nodes = keys[order], nodes[order]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    holders = nodes[is_first]
+    links = pa.table({"node": nodes, "other": holders[np.cumsum(is_first) - 1]}).filter(~is_first)
+    return keys[is_first], holders, links.group_by(links.column_names, False).aggregate([])
+
+
+def _parcels(reads: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Some reads of one sample as a row of k-mers per bucket, and a last row with their links."""
+    n_buckets, record_ids = reads["n_buckets"][0].as_py(), reads["record_id"].to_numpy()
+    kmers = kernels.in_slices(kernels.canonical_kmers, reads["seq"], k)
+    keys, nodes, links = _link_holders(
+        kernels.scramble(kmers.values.to_numpy()), np.repeat(record_ids, kmers.value_lengths())
+    )
+    buckets, starts = np.unique((keys >> 32) * n_buckets >> 32, return_index=True)
+    offsets = [*starts, len(keys), len(keys) + len(links)]
+    keys, nodes = np.append(keys.view(np.int64), links["other"]), np.append(nodes, links["node"])
+    return pa.record_batch(
+        {
+            "sample_id": pa.repeat(reads["sample_id"][0], len(buckets) + 1),
+            "bucket": [*buckets.tolist(), int(record_ids[0]) % n_buckets],
+            "are_links": [False] * len(buckets) + [True],
+            "keys": pa.ListArray.from_arrays(offsets, keys),
+            "nodes": pa.ListArray.from_arrays(offsets, nodes),
+        }
+    )
+
+
+def _link_bucket(parcels: pa.Table) -> pa.Table:
+    def unpacked(are_links: bool) -> list[np.ndarray]:
+        rows = parcels.filter(pc.equal(parcels["are_links"], are_links))
+        return [pc.list_flatten(rows[name]).to_numpy() for name in ("keys", "nodes")]
+
+    others, nodes = unpacked(are_links=True)
+    *_, found = _link_holders(*unpacked(are_links=False))
+    links = pa.concat_tables([pa.table({"node": nodes, "other": others}), found])
+    return links.append_column("sample_id", pa.repeat(parcels["sample_id"][0], len(links)))
+
+
 def connected_components(edges: DataFrame, max_edges_per_task: int, level: int = 0) -> DataFrame:
     """A stored table of each linked ``node`` and its ``component``, named by one of its nodes.
 
@@ -72,8 +141,8 @@ def connected_components(edges: DataFrame, max_edges_per_task: int, level: int =
     neighbours = edges.select(F.explode(ends).alias("end"), ends.alias("ends")).select(
         F.col("end").alias("node"), F.explode("ends").alias("neighbour")
     )
-    priority = F.xxhash64(F.lit(level), "neighbour")
-    merges = materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", priority).alias("to")))
+    chosen = F.min_by("neighbour", F.xxhash64(F.lit(level), "neighbour"))
+    merges = materialize(neighbours.groupBy("node").agg(chosen.alias("to")))
     for end in ("node", "other"):
         edges = edges.join(merges.toDF(end, "to"), end).withColumn(end, F.col("to")).drop("to")
     coarse = connected_components(edges, max_edges_per_task, level + 1).toDF("to", "component")

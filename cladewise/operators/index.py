@@ -13,7 +13,7 @@ from cladewise.functions.lineages import common_ancestor
 from cladewise.functions.sequences import MinimizerScheme, minimizer_runs
 from cladewise.operators.genomes import tiles_of
 from cladewise.operators.skew import lookup, matrix_cells
-from cladewise.operators.taxonomy import lineages_as
+from cladewise.operators.taxonomy import lineages_as, with_common_ancestor
 from cladewise.storage import materialize
 from cladewise.vocabulary import UNCLASSIFIED_TAXID
 
@@ -37,23 +37,16 @@ def genome_minimizers(contigs: DataFrame, scheme: MinimizerScheme, *keep: str) -
 def build_index(contigs: DataFrame, taxonomy: DataFrame, scheme: MinimizerScheme) -> DataFrame:
     """Map each minimizer to the lowest common ancestor of the contigs' taxids that contain it.
 
-    ``taxonomy`` is a stored :func:`~cladewise.operators.taxonomy.subtree_above`. The ancestor of
-    a set of taxa is that of its first and last member in depth-first order. So the shuffle carries
-    two integers per minimizer and task, however many genomes or repeats hold the minimizer.
+    ``taxonomy`` is a stored :func:`~cladewise.operators.taxonomy.subtree_above`. The shuffle
+    carries two integers per minimizer and task, however many genomes or repeats hold it.
     """
-    placed = lookup(contigs, taxonomy.select("taxid", "ordinal"), ["taxid"])
+    placed = lookup(contigs, taxonomy.select("taxid", "enter"), ["taxid"])
     spans = (
-        genome_minimizers(placed, scheme, "ordinal")
+        genome_minimizers(placed, scheme, "enter")
         .groupBy("minimizer")
-        .agg(F.min("ordinal").alias("first"), F.max("ordinal").alias("last"))
+        .agg(F.min("enter").alias("first"), F.max("enter").alias("last"))
     )
-    for end in ("first", "last"):
-        lineages = taxonomy.select("ordinal", "lineage").toDF(end, f"{end}_lineage")
-        spans = lookup(spans, lineages, [end])
-    taxid = F.when(F.col("first") == F.col("last"), F.element_at("first_lineage", -1)).otherwise(
-        common_ancestor("first_lineage", "last_lineage")
-    )
-    return spans.select("minimizer", taxid.alias("taxid"))
+    return with_common_ancestor(spans, taxonomy)
 
 
 def index_changes(stored: DataFrame, added: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cladewise.functions.sequences import canonical, kmer_codes, spell_kmer
-from cladewise.operators.skew import top_per_group
+from cladewise.operators.skew import spread, top_per_group
 
 
-def read_kmers(reads: DataFrame, k: int, *keep: str) -> DataFrame:
-    """One row per unambiguous window of each read, with its canonical k-mer's ``code``."""
-    return reads.select(*keep, F.explode(kmer_codes("seq", k)).alias("code"))
+def _sequences(reads: DataFrame) -> DataFrame:
+    return spread(reads.select("record_id", "sample_id", "seq"), "record_id")
 
 
 def kmer_spectrum(reads: DataFrame, k: int) -> DataFrame:
-    """``kmer_count`` of every canonical ``kmer`` in each sample."""
-    counts = read_kmers(reads, k, "sample_id").groupBy("sample_id", "code").count()
+    """``kmer_count`` of every unambiguous canonical ``kmer`` in each sample."""
+    windows = _sequences(reads).select("sample_id", F.explode(kmer_codes("seq", k)).alias("code"))
+    counts = windows.groupBy("sample_id", "code").count()
     return counts.select(
         "sample_id", spell_kmer("code", k).alias("kmer"), F.col("count").alias("kmer_count")
     )
@@ -56,7 +56,8 @@ def copy_histogram(reads: DataFrame) -> DataFrame:
 def commonest_kmers(reads: DataFrame, k: int, n: int) -> DataFrame:
     """The ``n`` k-mers of each sample that occur in most reads."""
     # Once a read's k-mers are sorted, it counts at the first of each, with no distinct count.
-    sorted_kmers = reads.select("sample_id", F.sort_array(kmer_codes("seq", k)).alias("codes"))
+    codes = F.sort_array(kmer_codes("seq", k)).alias("codes")
+    sorted_kmers = _sequences(reads).select("sample_id", codes)
     is_repeat = F.col("code").eqNullSafe(F.get("codes", F.col("position") - 1))
     counts = (
         sorted_kmers.select("*", F.posexplode_outer("codes").alias("position", "code"))

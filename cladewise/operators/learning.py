@@ -1,18 +1,19 @@
-"""Models that predict a property of a read from its bases alone, fitted with Spark ML."""
+"""Models that predict a property of a read from its bases alone. Held-out labels never train."""
 
 import operator
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cladewise.functions import kernels
 from cladewise.functions.lineages import ancestor_at
 from cladewise.functions.sequences import kmer_codes
-from cladewise.storage import materialize, materialize_measured
+from cladewise.storage import materialize_measured
 
 COMPOSITION_WORD = 4
 DAMAGED_END_BASES = 4
@@ -30,36 +31,38 @@ def _training_rows(reads: DataFrame, labels: DataFrame, label: str) -> DataFrame
     return reads.join(known, "record_id").select("seq", label)
 
 
-def _with_words(reads: DataFrame) -> DataFrame:
-    return reads.withColumn("words", kmer_codes("seq", COMPOSITION_WORD))
+def fit_phylum_model(reads: DataFrame, labels: DataFrame) -> DataFrame:
+    """A naive Bayes model of composition: the ``count`` of each tetranucleotide in each phylum."""
+    words = F.explode_outer(kmer_codes("seq", COMPOSITION_WORD)).alias("word")
+    training = _training_rows(reads, labels, "phylum")
+    return training.select("phylum", words).groupBy("phylum", "word").count()
 
 
-def fit_phylum_model(reads: DataFrame, labels: DataFrame) -> PipelineModel | None:
-    """Naive Bayes on tetranucleotide counts; None without training reads.
+def predict_phylum(reads: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``phylum_taxid`` under which each read's words are likeliest; null for an empty model.
 
-    Phyla are weighted equally however uneven the labels are. The weights are whole numbers, so
-    the sums, and with them the model, do not depend on the order of the rows.
+    All phyla are equally likely beforehand, however uneven the labels were. The model, at most 137
+    rows per phylum, is sent along with the tasks.
     """
-    training = materialize(_training_rows(reads, labels, "phylum"))
-    sizes = dict(sorted(training.groupBy("phylum").count().collect()))
-    if not sizes:
-        return None
-    weights = [round(100 * max(sizes.values()) / size) for size in sizes.values()]
-    label = (F.array_position(F.lit(list(sizes)), F.col("phylum")) - 1).cast("int")
-    examples = training.withColumns({"label": label, "weight": F.get(F.lit(weights), label)})
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=4096),
-        NaiveBayes(weightCol="weight", probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=list(map(str, sizes))),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(examples))
-
-
-def predict_phylum(reads: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The predicted ``phylum_taxid`` of every read; null without a model."""
-    scored = model.transform(_with_words(reads)) if model else reads
-    predicted = F.col("predicted") if model else F.lit(None)
-    return scored.select("record_id", "sample_id", predicted.cast("long").alias("phylum_taxid"))
+    counts = model.toArrow()
+    phyla = np.unique(counts["phylum"])
+    counts = counts.drop_null()
+    seen = np.ones((4**COMPOSITION_WORD, len(phyla)))
+    seen[counts["word"], np.searchsorted(phyla, counts["phylum"])] += counts["count"]
+    log_chances = np.log(seen / seen.sum(axis=0)).T
+
+    def likeliest(sequences: pa.Array) -> pa.Array:
+        words = kernels.canonical_kmers(sequences, COMPOSITION_WORD)
+        rows, codes = words.value_parent_indices().to_numpy(), words.values.to_numpy()
+        scores = [np.bincount(rows, weights.take(codes), len(words)) for weights in log_chances]
+        return pa.array(phyla[np.argmax(scores, axis=0)])
+
+    @F.arrow_udf("long")
+    def likeliest_phylum(sequences: pa.Array) -> pa.Array:
+        return kernels.in_slices(likeliest, sequences)
+
+    predicted = likeliest_phylum("seq") if len(phyla) else F.lit(None).cast("long")
+    return reads.select("record_id", "sample_id", predicted.alias("phylum_taxid"))
 
 
 def phylum_quality(predictions: DataFrame, labels: DataFrame) -> DataFrame:

@@ -119,8 +119,8 @@ def _tails(histogram: DataFrame, counts: list[str], sizes: KmerSizes) -> DataFra
         length,
         (F.lead(length, 1, 0).over(longest_first) + 1).alias("low"),
         F.when(is_longest, last_k(length)).otherwise(length).alias("high"),
-        *(F.sum(name).over(longest_first).alias(f"{name}_tail") for name in counts),
-        *(F.sum(F.col(name) * length).over(longest_first).alias(f"{name}_bases") for name in counts),
+        *(F.sum(n).over(longest_first).alias(f"{n}_tail") for n in counts),
+        *(F.sum(F.col(n) * length).over(longest_first).alias(f"{n}_bases") for n in counts),
     )
     per_k = sums.withColumn("k", F.explode(sizes.between(F.col("low"), F.col("high"))))
     for name in counts:

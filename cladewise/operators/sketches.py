@@ -1,48 +1,105 @@
 """Approximate answers from small summaries that tasks make before anything is shuffled."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cladewise.functions.sequences import MinimizerScheme, kmer_codes
+from cladewise.functions import kernels
+from cladewise.functions.sequences import MinimizerScheme
 from cladewise.operators.classify import read_runs
 from cladewise.operators.genomes import build_members
 from cladewise.operators.index import genome_minimizers
-from cladewise.operators.skew import lookup, matrix_cells, top_per_group
+from cladewise.operators.skew import lookup, matrix_cells, spread, top_per_group
 from cladewise.storage import materialize, materialize_measured
 
 # 2^14 HyperLogLog registers give a standard error below 1%.
 HLL_BITS = 14
-# A sample's sketch holds the STRATUM_SIZE least minimizer hashes in each of STRATA hash classes.
-STRATA = 16
+# A sketch of a set keeps the members with the least hashes: this many in each class of hashes.
 STRATUM_SIZE = 512
+HASH_RANGE = 2.0**63
+# 8 strata count a set with a standard error of 1.6%; 16 measure a share of it to within 0.006.
+COUNTING_STRATA = 8
+COMPARING_STRATA = 16
 # Samples are compared if all BAND_BINS least hashes agree in one of the BANDS.
 BANDS = 128
 BAND_BINS = 4
 
+Extractor = Callable[[pa.Array], pa.Array]
 
-def _distinct_count(value: Column | str) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_BITS))
+
+def _task_sketches(reads: DataFrame, extractors: Mapping[int, Extractor], strata: int) -> DataFrame:
+    """Per task, sample and ``k``: ``n_values`` that the extractor found, and the least hashed.
+
+    A task keeps a quarter more than a whole sketch, which leaves enough for every stratum.
+    """
+    size = strata * STRATUM_SIZE * 5 // 4
+
+    def hash_of(values: np.ndarray) -> np.ndarray:
+        return (kernels.scramble(values) >> 1).astype(np.int64)
+
+    def least(kept: np.ndarray, values: np.ndarray) -> np.ndarray:
+        if len(kept) == size:
+            values = values[hash_of(values) < hash_of(kept[-1:])]
+        values = np.append(kept, values)
+        return values[np.unique(hash_of(values), return_index=True)[1][:size]]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sample_id, pieces in kernels.stretches_of(batches, "sample_id"):
+            counts = dict.fromkeys(extractors, 0)
+            kept = dict.fromkeys(extractors, np.zeros(0, np.int64))
+            for piece in pieces:
+                for k, extract in extractors.items():
+                    values = kernels.in_slices(extract, piece["seq"]).to_numpy()
+                    counts[k], kept[k] = counts[k] + len(values), least(kept[k], values)
+            yield pa.record_batch(
+                {
+                    "sample_id": [sample_id] * len(kept),
+                    "k": pa.array(kept.keys(), pa.int32()),
+                    "n_values": list(counts.values()),
+                    "value": list(kept.values()),
+                    "hash": list(map(hash_of, kept.values())),
+                }
+            )
+
+    sequences = spread(reads.select("record_id", "sample_id", "seq"), "record_id")
+    return sequences.sortWithinPartitions("sample_id").mapInArrow(
+        sketch, "sample_id string, k int, n_values bigint, value array<bigint>, hash array<bigint>"
+    )
+
+
+def _merged(task_sketches: DataFrame, strata: int) -> DataFrame:
+    """One row per member of each sample's sketch. The strata keep every ranked group small."""
+    members = task_sketches.select("sample_id", "k", F.inline(F.arrays_zip("value", "hash")))
+    classed = members.distinct().withColumn("stratum", F.col("hash").bitwiseAND(strata - 1))
+    return top_per_group(classed, ["sample_id", "k", "stratum"], ["hash"], STRATUM_SIZE)
 
 
 def distinct_kmers(reads: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per sample and k, its exact ``n_windows`` and estimated ``distinct_kmers``, in one pass."""
-    columns = {k: f"k{k}" for k in sizes}
-    side_by_side = F.arrays_zip(*(kmer_codes("seq", k) for k in columns))
-    kmers = reads.select("sample_id", F.inline_outer(side_by_side).alias(*columns.values()))
-    per_size = [
-        F.struct(
-            F.lit(k).alias("k"),
-            F.count(name).alias("n_windows"),
-            _distinct_count(name).alias("distinct_kmers"),
-        )
-        for k, name in columns.items()
-    ]
-    samples = kmers.groupBy("sample_id").agg(F.array(*per_size).alias("sizes"))
-    return samples.select("sample_id", F.inline("sizes"))
+    """Per sample and k, its exact ``n_windows`` and estimated ``distinct_kmers``, in one pass.
+
+    The estimate follows from how densely the least hashes lie. A small set is counted exactly.
+    """
+
+    def kmers(k: int, sequences: pa.Array) -> pa.Array:
+        return kernels.canonical_kmers(sequences, k).values
+
+    extractors = {k: partial(kmers, k) for k in sizes}
+    sketches = materialize(_task_sketches(reads, extractors, COUNTING_STRATA))
+    by_density = (STRATUM_SIZE - 1) * HASH_RANGE / F.max("hash")
+    in_stratum = F.when(F.count("*") < STRATUM_SIZE, F.count("*")).otherwise(by_density)
+    estimates = (
+        _merged(sketches, COUNTING_STRATA)
+        .groupBy("sample_id", "k", "stratum")
+        .agg(in_stratum.alias("members"))
+        .groupBy("sample_id", "k")
+        .agg(F.round(F.sum("members")).cast("long").alias("distinct_kmers"))
+    )
+    windows = sketches.groupBy("sample_id", "k").agg(F.sum("n_values").alias("n_windows"))
+    return windows.join(estimates, ["sample_id", "k"], "left").fillna(0)
 
 
 def index_sizes(builds: DataFrame, contigs: DataFrame, scheme: MinimizerScheme) -> DataFrame:
@@ -67,10 +124,6 @@ def index_sizes(builds: DataFrame, contigs: DataFrame, scheme: MinimizerScheme)
     return builds.select("build_name").join(per_build, "build_name", "left").fillna(0)
 
 
-def _read_minimizers(reads: DataFrame, scheme: MinimizerScheme, *keep: str) -> DataFrame:
-    return read_runs(reads, scheme, *keep).where(F.col("minimizer").isNotNull())
-
-
 def frequent_minimizers(
     reads: DataFrame, scheme: MinimizerScheme, share: float = 0.0005, error: float = 0.0001
 ) -> DataFrame:
@@ -104,7 +157,7 @@ def frequent_minimizers(
         if waiting:
             yield summarize(waiting)
 
-    runs = _read_minimizers(reads, scheme).select("minimizer", "n_kmers")
+    runs = read_runs(reads, scheme).select("minimizer", "n_kmers").dropna()
     counts, found = materialize_measured(
         runs.mapInArrow(forget_rare, "minimizer bigint, n_kmers bigint")
         .groupBy("minimizer")
@@ -122,33 +175,14 @@ def sample_sketches(reads: DataFrame, scheme: MinimizerScheme) -> DataFrame:
     The same hashes are favoured in every sample, so sketches can be compared. A sample with few
     minimizers keeps them all, and its answers are exact.
     """
+    parameters = (scheme.k, scheme.length, scheme.mask, scheme.toggle)
 
-    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pass on only the rows that enter this task's own sketch of their sample."""
-        least: dict[str, np.ndarray] = {}
-        for batch in batches:
-            samples, hashes = batch["sample_id"].dictionary_encode(), batch["hash"].to_numpy()
-            codes = samples.indices.to_numpy()
-            entering = []
-            groups = np.split(np.argsort(codes), np.cumsum(np.bincount(codes))[:-1])
-            for sample, rows in zip(samples.dictionary.to_pylist(), groups):
-                known = least.get(sample, hashes[:0])
-                merged, places = np.unique(np.append(known, hashes[rows]), return_index=True)
-                least[sample], places = merged[:_TASK_SKETCH], places[:_TASK_SKETCH] - len(known)
-                entering.append(rows[places[places >= 0]])
-            yield batch.take(np.concatenate(entering))
-
-    hashed = _read_minimizers(reads, scheme, "sample_id").select(
-        "sample_id", "minimizer", F.xxhash64("minimizer").alias("hash")
-    )
-    distinct = hashed.mapInArrow(trim, hashed.schema).distinct()
-    classed = distinct.withColumn("stratum", F.col("hash").bitwiseAND(STRATA - 1))
-    kept = top_per_group(classed, ["sample_id", "stratum"], ["hash"], STRATUM_SIZE)
-    return materialize(kept.select(*hashed.columns))
-
+    def minimizers(sequences: pa.Array) -> pa.Array:
+        return kernels.minimizer_runs(sequences, *parameters).values.field("minimizer").drop_null()
 
-# Twice the sketch's size, so that a task keeps enough for every stratum.
-_TASK_SKETCH = 2 * STRATA * STRATUM_SIZE
+    sketches = _task_sketches(reads, {scheme.k: minimizers}, COMPARING_STRATA)
+    members = _merged(sketches, COMPARING_STRATA)
+    return materialize(members.select("sample_id", F.col("value").alias("minimizer"), "hash"))
 
 
 def genome_containment(
@@ -178,7 +212,7 @@ def related_samples(sketches: DataFrame, least_jaccard: float = 0.5) -> DataFram
     missed with a chance of about 2e-8, while unrelated samples hardly ever share a band.
     """
     # The least hashes of all strata together are the least of the whole set up to this many.
-    compared = STRATA * STRATUM_SIZE // 4
+    compared = COMPARING_STRATA * STRATUM_SIZE // 4
     bins = sketches.groupBy(
         "sample_id", F.col("hash").bitwiseAND(BANDS * BAND_BINS - 1).alias("bin")
     ).agg(F.min("hash").alias("least"))

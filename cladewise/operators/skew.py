@@ -13,16 +13,28 @@ from cladewise.storage import materialize
 BROADCAST_LIMIT = "spark.cladewise.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = "32m"
 
+LEAST_SPLIT_BYTES = 8 << 20
 PROBE_FRACTION = 0.01
 HOT_SHARE = 0.001
 BLOCK_BITS = 14
 TILE_ROWS = 256
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, going by the size of its files, is within the broadcast limit."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= size_setting(table.sparkSession, BROADCAST_LIMIT, DEFAULT_BROADCAST_LIMIT)
+    limit = size_setting(table.sparkSession, BROADCAST_LIMIT, DEFAULT_BROADCAST_LIMIT)
+    return _estimated_bytes(table) <= limit
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before heavy work, deal out by a unique key rows too few to give every core a file split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(rows) < cores * LEAST_SPLIT_BYTES
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def lookup(

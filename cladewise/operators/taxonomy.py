@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cladewise.functions.lineages import ancestor_at, rank_letter
+from cladewise.functions.lineages import ancestor_at, common_ancestor, rank_letter
+from cladewise.operators.skew import lookup
 from cladewise.storage import materialize_measured
 from cladewise.vocabulary import RANK_CODES, REPORT_RANK_CODES, ROOT_CODE
 
 # Each pass over the nodes multiplies the length of their known paths by this.
 PATH_GROWTH = 6
+GREATEST_TAXID = 2**63 - 1
 
 
 def build_tree(nodes: DataFrame) -> DataFrame:
@@ -98,13 +100,38 @@ def unrooted_nodes(nodes: DataFrame, tree: DataFrame) -> DataFrame:
 
 
 def subtree_above(tree: DataFrame, taxa: DataFrame) -> DataFrame:
-    """The nodes on the lineages of ``taxa``, with an ``ordinal`` that ascends depth-first.
+    """The nodes on the lineages of ``taxa``, numbered by the steps of a depth-first walk.
 
-    The ordinals are only stable once the result is stored.
+    A node lies in another's clade exactly if its ``enter`` is between the other's ``enter`` and
+    ``leave``. The numbers are only stable once the result is stored.
     """
     leaves = tree.join(taxa.select("taxid").distinct(), "taxid", "left_semi")
-    kept = tree.join(leaves.select(F.explode("lineage").alias("taxid")), "taxid", "left_semi")
-    return kept.orderBy("lineage").withColumn("ordinal", F.monotonically_increasing_id())
+    nodes = tree.join(leaves.select(F.explode("lineage").alias("taxid")), "taxid", "left_semi")
+    after_clade = F.array_append("lineage", F.lit(GREATEST_TAXID))
+    details = (F.any_value(name).alias(name) for name in tree.drop("taxid").columns)
+    return (
+        nodes.withColumn("moment", F.explode(F.array("lineage", after_clade)))
+        .orderBy("moment")
+        .withColumn("step", F.monotonically_increasing_id())
+        .groupBy("taxid")
+        .agg(*details, F.min("step").alias("enter"), F.max("step").alias("leave"))
+    )
+
+
+def with_common_ancestor(spans: DataFrame, subtree: DataFrame) -> DataFrame:
+    """Replace ``first`` and ``last``, the least and greatest ``enter`` of some nodes, by ``taxid``.
+
+    That is their lowest common ancestor, since a clade that holds the first and the last node of a
+    depth-first walk holds all between. So a plain minimum and maximum aggregate any set of taxa.
+    """
+    keep = spans.drop("first", "last").columns
+    for end in ("first", "last"):
+        lineages = subtree.select("enter", "lineage").toDF(end, f"{end}_lineage")
+        spans = lookup(spans, lineages, [end], "left")
+    taxid = F.when(F.col("first") == F.col("last"), F.element_at("first_lineage", -1)).otherwise(
+        common_ancestor("first_lineage", "last_lineage")
+    )
+    return spans.select(*keep, taxid.alias("taxid"))
 
 
 def lineages_as(tree: DataFrame, taxid: str, lineage: str) -> DataFrame:

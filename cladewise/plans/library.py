@@ -63,9 +63,10 @@ def tag_genomes(records: DataFrame, files: DataFrame, needed: DataFrame, output:
 
 def _write_tagged(tagged: DataFrame, folder: str) -> None:
     counts = tagged.groupBy("genome").agg(F.count("*").alias("n_tagged"))
+    files = f"{folder}/files"
     concurrently(
         tagged.sparkSession,
-        lambda: fasta.write_fasta(tagged, f"{folder}/files", TAGGED_FILE, "tagged_header", "seq_no"),
+        lambda: fasta.write_fasta(tagged, files, TAGGED_FILE, "tagged_header", "seq_no"),
         lambda: write_table(counts, f"{folder}/counts"),
     )
     log.info("the sequences tagged per genome are counted in %s/counts", folder)

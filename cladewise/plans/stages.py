@@ -171,8 +171,8 @@ def merge_standardized(spark: SparkSession, runs_folder: str, output: str) -> Da
     published as a copy of that sample's file.
     """
     source = ["run_id", "file_path", "taxon_rank"]
-    lines = abundance_files.parse_standardized(textfiles.read_run_lines(spark, runs_folder))
-    lines = materialize(lines.hint("rebalance"))
+    lines = textfiles.read_run_lines(spark, runs_folder)
+    lines = materialize(abundance_files.parse_standardized(lines))
     well_formed, is_header = F.col("last_field").isNotNull(), F.col("line_no") == 1
     files = lines.where(well_formed & is_header).selectExpr(*source, "last_field AS sample_id")
     sizes = files.groupBy(*MATRIX).agg(

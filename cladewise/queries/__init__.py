@@ -3,3 +3,48 @@
 Each is a function of a session and that folder, and returns a DataFrame. Jobs publish into a new
 scratch folder; to keep their files, call the job in :mod:`cladewise.plans` with a folder of yours.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cladewise.queries import (
+    authentication,
+    backfills,
+    classification,
+    libraries,
+    models,
+    operations,
+    profiling,
+    screening,
+    stored_estimates,
+    stored_reports,
+    taxa,
+    workflows,
+)
+
+TOPICS = (
+    workflows,
+    profiling,
+    taxa,
+    libraries,
+    classification,
+    authentication,
+    stored_reports,
+    stored_estimates,
+    operations,
+    backfills,
+    screening,
+    models,
+)
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by their function names."""
+    return {
+        name: function
+        for topic in TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -8,7 +8,9 @@ checked AS (
         WHEN taxid IN (SELECT taxid FROM prepared_taxonomy) THEN 'ok'
         ELSE 'bad_taxid'
     END AS status
-    FROM members m LEFT JOIN genomes g ON g.genome = m.genome LEFT JOIN files f ON f.genome = m.genome
+    FROM members m
+    LEFT JOIN genomes g ON g.genome = m.genome
+    LEFT JOIN files f ON f.genome = m.genome
     WHERE m.genome IS NOT NULL
 )
 SELECT *, count(*) OVER (PARTITION BY genome) AS n_builds,

@@ -6,6 +6,7 @@ WITH counts AS (
                AS unclassified_reads
     FROM clade_reports GROUP BY ALL
 )
-SELECT *, classified_reads / nullif(classified_reads + unclassified_reads, 0) AS classified_fraction,
+SELECT *,
+       classified_reads / nullif(classified_reads + unclassified_reads, 0) AS classified_fraction,
        if(classified_reads = 0, 'SKIP', 'RUN') AS decision
 FROM counts

@@ -8,7 +8,8 @@ states AS (
         WHEN bool_or(status = 'FAIL') THEN 'failed'
         WHEN bool_or(status = 'SKIP' AND taxon_rank = '-') THEN 'skipped'
         WHEN count(DISTINCT taxon_rank)
-             FILTER (taxon_rank IN ('phylum', 'species') AND status IN ('OK', 'SKIP')) = 2 THEN 'done'
+             FILTER (taxon_rank IN ('phylum', 'species') AND status IN ('OK', 'SKIP')) = 2
+            THEN 'done'
         ELSE 'unfinished'
     END AS state
     FROM tries JOIN run_notes USING (sample_id) WHERE note_id >= latest GROUP BY ALL

@@ -15,7 +15,8 @@ files AS (
 cells AS (
     SELECT run_id, taxon_rank, trim(fields[1], e' \t') AS classifier,
            trim(fields[2], e' \t') AS clade, trim(fields[3], e' \t') AS tax_id, sample_id,
-           sum(try_cast(fields[4] AS DOUBLE)) FILTER (isfinite(try_cast(fields[4] AS DOUBLE))) AS total
+           sum(try_cast(fields[4] AS DOUBLE))
+               FILTER (isfinite(try_cast(fields[4] AS DOUBLE))) AS total
     FROM lines JOIN files USING (run_id, taxon_rank, file_path) WHERE line_no != 1 GROUP BY ALL
 )
 SELECT run_id, taxon_rank, classifier, clade, tax_id, sample_id, coalesce(total, 0) AS abundance

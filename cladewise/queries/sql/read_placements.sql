@@ -11,7 +11,8 @@ strands AS (
     FROM reads
 ),
 candidates AS (
-    SELECT DISTINCT record_id, sample_id, length, strand, laid, contig_id, pos - skipped AS start_pos
+    SELECT DISTINCT record_id, sample_id, length, strand, laid, contig_id,
+           pos - skipped AS start_pos
     FROM (SELECT *, unnest(range(length - 20)) AS skipped FROM strands)
     JOIN anchors ON word = substr(laid, skipped + 1, 21)
 ),

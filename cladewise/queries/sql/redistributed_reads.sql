@@ -10,7 +10,8 @@ WITH entries AS (
 ),
 totals AS (
     SELECT job, run_id, ancestor_taxid AS node, sum(n_total) AS n_total
-    FROM (SELECT job, run_id, genome_taxid AS taxid, max(n_total) AS n_total FROM entries GROUP BY ALL)
+    FROM (SELECT job, run_id, genome_taxid AS taxid, max(n_total) AS n_total
+          FROM entries GROUP BY ALL)
     JOIN taxonomy_closure USING (taxid)
     GROUP BY ALL
 ),

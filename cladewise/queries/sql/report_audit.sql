@@ -1,6 +1,7 @@
 -- uses: prepared_taxonomy, taxonomy_closure
 WITH lines AS (
-    SELECT *, clade_reads IS NOT NULL AND direct_reads IS NOT NULL AND taxid IS NOT NULL AS complete,
+    SELECT *,
+           clade_reads IS NOT NULL AND direct_reads IS NOT NULL AND taxid IS NOT NULL AS complete,
            complete AND row_number() OVER (PARTITION BY run_id, sample_id, taxid, complete
                                            ORDER BY line_no) = 1 AS kept,
            taxid IN (SELECT taxid FROM prepared_taxonomy) AS in_tree

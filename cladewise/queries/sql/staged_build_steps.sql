@@ -2,7 +2,8 @@
 WITH stored AS (
     SELECT build_name, 'add' AS step, genome, 1 AS n FROM library_contigs
     UNION ALL SELECT build_name, 'index', '-', 1 FROM library_indexes
-    UNION ALL SELECT build_name, 'distribution', '-', 1 FROM library_distributions WHERE read_len = 50
+    UNION ALL SELECT build_name, 'distribution', '-', 1
+              FROM library_distributions WHERE read_len = 50
     UNION ALL SELECT build_name, unnest(['index', 'distribution']), '-', 0 FROM library_builds
 )
 SELECT build_name, step, genome,

@@ -24,7 +24,8 @@ def standardized_estimates(
     """Restore the estimate files and bring them into the common layout, zeroing small shares."""
     study = Study(spark, folder)
     estimates, files = study["abundance_estimates"], study.scratch("estimates")
-    write_estimates(estimates, estimates.select(*profiles.PROFILE).distinct(), files, divisible=True)
+    keys = estimates.select(*profiles.PROFILE).distinct()
+    write_estimates(estimates, keys, files, divisible=True)
     return stages.standardize_estimates(spark, files, study.scratch("standardized"), minimum)
 
 

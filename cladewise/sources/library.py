@@ -10,6 +10,7 @@ from cladewise.functions.sequences import MinimizerScheme
 from cladewise.operators import index
 from cladewise.operators.index import Library
 from cladewise.operators.taxonomy import subtree_above
+from cladewise.sources.classifier_files import write_distribution
 from cladewise.storage import OutputFolder, materialize, read_table, write_table
 
 
@@ -77,4 +78,6 @@ class LibraryFolder:
         made_from = self.indexes.current().number
         distribution = index.read_distribution(contigs, self.open(), read_len)
         with self.distributions(read_len).publish(index_version=made_from, **facts) as version:
-            return write_table(distribution, version / "table")
+            stored = write_table(distribution, version / "table")
+            write_distribution(stored, version / "files")
+        return stored

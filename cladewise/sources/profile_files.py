@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cladewise.functions.text import joined_line, whole_number
 from cladewise.operators.lengths import KmerSizes, kmers_of_length, with_longest
+from cladewise.session import task_count
 from cladewise.sources.filenames import file_name
 from cladewise.sources.textfiles import fragments_of, write_files
 
@@ -35,7 +36,8 @@ def write_kmer_matrices(
     histogram: DataFrame, folder: str, sizes: KmerSizes, template: str = KMER_MATRIX_FILE
 ) -> None:
     """Wide CSV files ``length,count,k_20,...``, each with the k columns that its own reads need."""
-    rows = with_longest(histogram.withColumn("file", file_name(template)), "file")
+    rows = histogram.withColumn("file", file_name(template))
+    rows = with_longest(rows.repartition(task_count(rows.sparkSession), "file"), "file")
     all_k = sizes.for_reads_up_to(F.col("longest"))
 
     def line(start: Column, cell: Callable[[Column], Column]) -> Column:

@@ -24,7 +24,12 @@ ACCESSION_HEADER = "accession\taccession.version\ttaxid\tgi\n"
 ACCESSION_SCHEMA = "accession string, accession_version string, taxid bigint, gi bigint"
 
 NODE_TYPES = {"taxid": "long", "parent_taxid": "long", "taxon_rank": "string"}
-NAME_TYPES = {"taxid": "long", "name_txt": "string", "unique_name": "string", "name_class": "string"}
+NAME_TYPES = {
+    "taxid": "long",
+    "name_txt": "string",
+    "unique_name": "string",
+    "name_class": "string",
+}
 
 
 def _locate(spark: SparkSession, folder: str, name: str) -> str:

@@ -9,12 +9,10 @@ folder for the one file.
 """
 
 import gzip
-import itertools
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
+from cladewise.functions.kernels import stretches_of
 from cladewise.functions.text import ColumnOrName, as_column, joined_line
-from cladewise.session import size_setting
+from cladewise.session import size_setting, task_count
 from cladewise.sources.filenames import below_first_folder, file_name, first_folder
 from cladewise.storage import Location, materialize_measured
 
@@ -70,13 +69,14 @@ def write_files(
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = task_file_system(target)
-        for name, blocks in itertools.groupby(_blocks_by_file(batches), itemgetter(0)):
-            _write_file(file_system, f"{base}/{name}", map(itemgetter(1), blocks))
+        for name, pieces in stretches_of(batches, "file"):
+            _write_file(file_system, f"{base}/{name}", map(_joined_text, pieces))
         yield from ()
 
     large = _large_files(fragments) if divisible else None
     if large is None:
-        arranged = fragments.repartition("file").sortWithinPartitions("file", *order)
+        by_file = fragments.repartition(task_count(fragments.sparkSession), "file")
+        arranged = by_file.sortWithinPartitions("file", *order)
     else:
         arranged = _in_parts(fragments, large, order)
     written = arranged.select("file", "text").mapInArrow(write_partition, "written boolean")
@@ -104,13 +104,9 @@ def _in_parts(fragments: DataFrame, large: DataFrame, order: Sequence[ColumnOrNa
     )
 
 
-def _blocks_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    for batch in batches:
-        runs = pc.run_end_encode(batch["file"])
-        texts = batch["text"].fill_null("").cast(pa.binary())
-        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
-        for name, block in zip(runs.values.to_pylist(), pc.binary_join(grouped, b"")):
-            yield name, block.as_buffer()
+def _joined_text(rows: pa.RecordBatch) -> pa.Buffer:
+    texts = pa.ListArray.from_arrays([0, len(rows)], rows["text"].fill_null("").cast(pa.binary()))
+    return pc.binary_join(texts, b"")[0].as_buffer()
 
 
 def _write_file(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -> None:
@@ -126,7 +122,7 @@ def _write_file(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffe
 
 
 def restore_lines(lines: DataFrame, folder: str, template: str) -> None:
-    """Write archived lines back to their files. A lost line 1 stays empty; no row moves up to it."""
+    """Write archived lines back to their files. A lost first line is left empty."""
     rows = fragments_of(lines, template, joined_line("", "line_text"), "line_no")
     is_first = F.col("line_no") == 1
     first_lines = rows.groupBy("file").agg(
@@ -173,28 +169,34 @@ def read_numbered_lines(
 ) -> DataFrame:
     """Like :func:`read_lines`, with ``line_no`` from 1. Large files are still read in splits.
 
-    One scan counts the lines of each split and a second one adds the counts of the splits before.
+    Lines are numbered within their split, and the lines of the file's earlier splits are added.
     ``opens_part`` marks the first line of each physical file.
     """
     split = ["uri", "split_start"]
-    lines = _scan(spark, folder, pattern, separator).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
+    lines = (
+        _scan(spark, folder, pattern, separator)
+        .selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS arrival",
+            "value AS line_text",
+        )
+        .withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("arrival")))
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy(*split))
+    # Because it uses the same columns as the lines, the count reuses their scan and shuffle.
+    n_lines = F.max(F.when(F.col("line_text").isNotNull(), F.col("place")))
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy(*split))
     splits = (
         lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
+        .agg(n_lines.alias("n_lines"))
         .withColumn("path", relative_path(spark, folder, "uri"))
-        .withColumn("lines_before", lines_so_far - F.col("lines"))
+        .withColumn("lines_before", lines_so_far - F.col("n_lines"))
     )
     return lines.join(splits, split).selectExpr(
         "path",
-        "lines_before + place - first_place + 1 AS line_no",
+        "lines_before + place AS line_no",
         "line_text",
-        "split_start = 0 AND place = first_place AS opens_part",
+        "split_start = 0 AND place = 1 AS opens_part",
     )
 
 

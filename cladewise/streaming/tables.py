@@ -51,6 +51,8 @@ class KeyedTable:
         """Insert the rows, replacing those with the same keys."""
         facts = self.folder.facts()
         if facts.get("batch_id", -1) >= batch_id:
+            # Spark saves the state behind a batch only when its rows are consumed.
+            changed.write.format("noop").mode("append").save()
             return
         base, layers = facts.get("base", 0), facts.get("layers", 0) + 1
         if layers > self.max_layers:

@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from cladewise.queries import sql
 from cladewise.sources.tables import SCHEMAS
@@ -60,3 +61,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             f"{name}: {actual.take(wrong).to_pylist()}\n"
             f"instead of {expected.take(wrong).to_pylist()}"
         )
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, sorted with nulls first."""
+    rows = map(tuple, frame.select(*columns or frame.columns).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
