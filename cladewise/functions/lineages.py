@@ -42,6 +42,6 @@ def confident_ancestor(lineage: Column, support: Column, needed: Column) -> Colu
         inside = F.filter(support, lambda hit: hit["shared"] >= length)
         return F.aggregate(inside, F.lit(0).cast("long"), lambda total, hit: total + hit["kmers"])
 
-    lengths = F.array_append(support["shared"], F.array_size(lineage))
+    lengths = F.array_append(F.array_distinct(support["shared"]), F.array_size(lineage))
     deepest = F.array_max(F.filter(lengths, lambda length: kmers_below(length) >= needed))
     return F.coalesce(F.get(lineage, deepest - 1), F.lit(UNCLASSIFIED_TAXID))

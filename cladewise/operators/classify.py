@@ -1,10 +1,10 @@
 """Classification of reads: join their minimizers with the index and let each read's hits vote.
 
-Only a read's id travels with its minimizer runs. The runs meet the index in one join and return
-to their read in one shuffle; what is collected per read is bounded by the read's length.
+Only a read's id travels with its minimizer runs. The runs meet the index in one join, and only the
+hits return to their read, in one shuffle. What is collected per read is bounded by its length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -26,7 +26,6 @@ from cladewise.vocabulary import (
 )
 
 CALL_COLUMNS = ("record_id", "sample_id", "read_id", "status", "taxid", "length")
-EMPTY_HIT_LIST = "0:0"
 
 
 @dataclass(frozen=True)
@@ -52,23 +51,35 @@ def read_runs(reads: DataFrame, scheme: MinimizerScheme, *keep: str) -> DataFram
 
 
 def look_up_runs(
-    reads: DataFrame, library: Library, *keep: str, with_misses: bool = False
+    reads: DataFrame, library: Library, *keep: str, with_ambiguous: bool = False
 ) -> DataFrame:
-    """The reads' runs with the ``taxid`` that the index gives them."""
+    """The runs that hit the index, with their ``taxid`` and the ``read_kmers`` of their read.
+
+    In real samples most runs miss. So before a large index is joined by shuffle, a Bloom filter
+    drops nearly all of those where they arise.
+    """
 
     def runs_of(some_reads: DataFrame) -> DataFrame:
-        return read_runs(some_reads, library.scheme, "record_id", *keep).drop("run_no")
+        counted = some_reads.withColumn("read_kmers", _read_kmers(library.scheme))
+        runs = read_runs(counted, library.scheme, "record_id", "read_kmers", *keep).drop("run_no")
+        return library.prefilter.sift(runs, "minimizer") if library.prefilter else runs
+
+    probe = runs_of(reads.sample(PROBE_FRACTION, seed=0)) if library.prefilter else None
+    how = "left" if with_ambiguous else "inner"
+    found = lookup(runs_of(reads), library.index, ["minimizer"], how, probe)
+    found = found.where(F.col("taxid").isNotNull() | F.col("minimizer").isNull())
+    # After a shuffle by minimizer a read's runs lie apart, and aggregating there would be wasted.
+    return found.repartition("record_id") if library.prefilter else found
 
-    probe = runs_of(reads.sample(PROBE_FRACTION, seed=0))
-    how = "left" if with_misses else "inner"
-    return lookup(runs_of(reads), library.index, ["minimizer"], how, probe)
+
+def _read_kmers(scheme: MinimizerScheme) -> Column:
+    return F.greatest(F.col("length") - scheme.k + 1, F.lit(0))
 
 
 def _gather(runs: DataFrame, taxonomy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per read with what its runs have hit. Spark prunes the aggregates that go unused."""
-    hit = F.when(F.col("taxid").isNotNull(), F.struct("taxid", "enter", "leave", "n_kmers"))
-    clear = F.col("minimizer").isNotNull()
-    label = F.when(clear, F.coalesce("taxid", F.lit(UNCLASSIFIED_TAXID))).alias("label")
+    is_hit = F.col("taxid").isNotNull()
+    hit = F.when(is_hit, F.struct("taxid", "enter", "leave", "n_kmers"))
     return (
         lookup(runs, taxonomy.select("taxid", "enter", "leave"), ["taxid"], "left")
         .groupBy(*keys)
@@ -76,32 +87,42 @@ def _gather(runs: DataFrame, taxonomy: DataFrame, keys: Sequence[str]) -> DataFr
             F.collect_list(hit).alias("hits"),
             F.max("enter").alias("last_entered"),
             F.min("leave").alias("first_left"),
-            F.sum("n_kmers").alias("all_kmers"),
-            F.sum(F.when(clear, F.col("n_kmers")).otherwise(0)).alias("clear_kmers"),
-            F.sort_array(F.collect_list(F.struct("first_kmer", label))).alias("runs"),
+            F.max("read_kmers").alias("read_kmers"),
+            F.sum(F.when(is_hit, 0).otherwise(F.col("n_kmers"))).alias("ambiguous_kmers"),
+            F.sort_array(F.collect_list(F.struct("first_kmer", "n_kmers", "taxid"))).alias("runs"),
         )
     )
 
 
-# For one of a read's hits, the k-mers of all hits on its taxon and that taxon's ancestors.
-_PATH_SCORE = """aggregate(hits, 0L, (score, other) ->
-    score + if(other.enter <= hit.enter AND hit.enter < other.leave, other.n_kmers, 0))"""
+def _kmers_of_hits(condition: Callable[[Column], Column]) -> Column:
+    def add(total: Column, hit: Column) -> Column:
+        return F.when(condition(hit), total + hit["n_kmers"]).otherwise(total)
+
+    return F.aggregate("hits", F.lit(0).cast("long"), add)
+
+
+def _path_score(enter: Column) -> Column:
+    """The read's k-mers on the taxon with this ``enter`` and on that taxon's ancestors."""
+    return _kmers_of_hits(lambda hit: enter.between(hit["enter"], hit["leave"]))
 
 
 def score_taxa(runs: DataFrame, taxonomy: DataFrame, *keep: str) -> DataFrame:
     """Per read and hit taxon: its k-mers, its runs, and the k-mers on its whole lineage."""
     keys = ["record_id", *keep]
-    taxa = F.expr("array_distinct(arrays_zip(hits.taxid, hits.enter))")
+    taxa = F.inline(F.array_distinct(F.arrays_zip("hits.taxid", "hits.enter")))
+
+    def is_own(hit: Column) -> Column:
+        return hit["taxid"] == F.col("taxid")
+
     return (
         _gather(runs, taxonomy, keys)
-        .withColumn("hit", F.explode(taxa))
-        .withColumn("own", F.expr("filter(hits, other -> other.taxid = hit.taxid).n_kmers"))
-        .selectExpr(
+        .select(*keys, "hits", taxa.alias("taxid", "enter"))
+        .select(
             *keys,
-            "hit.taxid",
-            "aggregate(own, 0L, (total, kmers) -> total + kmers) AS hit_kmers",
-            "bigint(size(own)) AS hit_groups",
-            f"{_PATH_SCORE} AS path_score",
+            "taxid",
+            _kmers_of_hits(is_own).alias("hit_kmers"),
+            F.array_size(F.filter("hits", is_own)).cast("long").alias("hit_groups"),
+            _path_score(F.col("enter")).alias("path_score"),
         )
     )
 
@@ -111,26 +132,21 @@ def call_reads(runs: DataFrame, taxonomy: DataFrame, rules: CallRules, *keep: st
 
     The hit taxon with the best path score wins; a tie goes to the lowest common ancestor. For most
     reads all hits lie on one lineage. The deepest then wins, and nothing has to be scored. Hit
-    lists and a confidence above 0 need the runs with their misses.
+    lists and a confidence above 0 need the ambiguous runs too.
     """
     keys = ["record_id", *keep]
     on_one_lineage = F.col("last_entered") < F.col("first_left")
-    scores = F.when(~on_one_lineage, F.expr(f"transform(hits, hit -> {_PATH_SCORE})"))
-    best = F.expr("zip_with(scores, hits, (score, hit) -> if(score = top_score, hit.enter, NULL))")
-    items = F.expr("filter(runs, (run, i) -> i = 0 OR NOT run.label <=> get(runs, i - 1).label)")
+    rivals = F.when(~on_one_lineage, F.array_distinct("hits.enter"))
+    best = F.zip_with("rivals", "scores", lambda enter, n: F.when(n == F.col("top_score"), enter))
     has_enough = F.array_size("hits") >= rules.min_hit_groups
     spans = (
         _gather(runs, taxonomy, keys)
-        .withColumn("scores", scores)
+        .withColumn("rivals", rivals)
+        .withColumn("scores", F.transform("rivals", _path_score))
         .withColumn("top_score", F.array_max("scores"))
-        .withColumn("best", best)
-        .withColumns(
-            {
-                "first": F.when(has_enough, F.coalesce(F.array_min("best"), "last_entered")),
-                "last": F.when(has_enough, F.coalesce(F.array_max("best"), "last_entered")),
-                "items": items,
-            }
-        )
+        .withColumn("best", F.when(has_enough, F.coalesce(best, F.array("last_entered"))))
+        .withColumns({"first": F.array_min("best"), "last": F.array_max("best")})
+        .withColumn("clear_kmers", F.col("read_kmers") - F.col("ambiguous_kmers"))
         .select(*keys, "first", "last", "hits", "clear_kmers", _hit_list().alias("hit_list"))
     )
     calls = with_common_ancestor(spans, taxonomy)
@@ -143,14 +159,33 @@ def call_reads(runs: DataFrame, taxonomy: DataFrame, rules: CallRules, *keep: st
 
 
 def _hit_list() -> Column:
-    """From ``items``, the runs that open a stretch with one label, the text ``77:5 0:3 A:2``."""
+    """A read's sorted ``runs`` as ``77:5 0:3 A:2``; the gaps between them are the misses.
 
-    def spell(item: Column, place: Column) -> Column:
-        label = F.coalesce(item["label"].cast("string"), F.lit(AMBIGUOUS_LABEL))
-        end = F.coalesce(F.get("items", place + 1)["first_kmer"], "all_kmers")
-        return F.concat(label, F.lit(":"), (end - item["first_kmer"]).cast("string"))
+    The fold carries the finished text and one open item, which grows while runs continue it.
+    """
 
-    return F.array_join(F.transform("items", spell), " ")
+    def state(text: Column, taxid: Column, start: Column, end: Column) -> Column:
+        fields = {"text": text, "taxid": taxid, "start": start, "end": end}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def item(label: Column, n_kmers: Column) -> Column:
+        return F.when(n_kmers > 0, F.concat(label, F.lit(":"), n_kmers.cast("string")))
+
+    def close(open_item: Column, up_to: Column) -> Column:
+        label = F.coalesce(open_item["taxid"].cast("string"), F.lit(AMBIGUOUS_LABEL))
+        misses = item(F.lit(str(UNCLASSIFIED_TAXID)), up_to - open_item["end"])
+        own = item(label, open_item["end"] - open_item["start"])
+        return F.concat_ws(" ", open_item["text"], own, misses)
+
+    def add(open_item: Column, run: Column) -> Column:
+        start, end = run["first_kmer"], run["first_kmer"] + run["n_kmers"]
+        continues = (start == open_item["end"]) & run["taxid"].eqNullSafe(open_item["taxid"])
+        return F.when(continues, open_item.withField("end", end)).otherwise(
+            state(close(open_item, start), run["taxid"], start, end)
+        )
+
+    nothing = state(F.lit(""), F.lit(None).cast("long"), F.lit(0), F.lit(0))
+    return F.ltrim(F.aggregate("runs", nothing, add, lambda last: close(last, F.col("read_kmers"))))
 
 
 def _with_support(calls: DataFrame, tree: DataFrame) -> DataFrame:
@@ -169,24 +204,23 @@ def _with_support(calls: DataFrame, tree: DataFrame) -> DataFrame:
     return lookup(supported, lineages, ["taxid"], "left")
 
 
-def with_calls(reads: DataFrame, calls: DataFrame) -> DataFrame:
-    """All reads with their ``taxid`` and ``status``; those without a call are unclassified."""
-    is_unclassified = F.col("taxid") == UNCLASSIFIED_TAXID
-    return (
-        reads.join(calls, "record_id", "left")
-        .withColumn("taxid", F.coalesce("taxid", F.lit(UNCLASSIFIED_TAXID)))
-        .withColumn("status", F.when(is_unclassified, UNCLASSIFIED_CODE).otherwise(CLASSIFIED_CODE))
-    )
-
-
 def classify(
     reads: DataFrame, library: Library, rules: CallRules = CallRules(), hit_lists: bool = False
 ) -> DataFrame:
     """The reads with ``read_id``, ``status``, ``taxid`` and, on request, ``hit_list``."""
-    runs = look_up_runs(reads, library, with_misses=hit_lists or rules.confidence > 0)
-    calls = call_reads(runs, library.taxonomy, rules)
-    called = with_calls(reads, calls).withColumn("read_id", read_id("read_name"))
-    return called.fillna({"hit_list": EMPTY_HIT_LIST}) if hit_lists else called.drop("hit_list")
+    runs = look_up_runs(reads, library, with_ambiguous=hit_lists or rules.confidence > 0)
+    all_missed = F.concat_ws(":", F.lit(UNCLASSIFIED_TAXID), _read_kmers(library.scheme))
+    taxid = F.coalesce("taxid", F.lit(UNCLASSIFIED_TAXID))
+    status = F.when(taxid == UNCLASSIFIED_TAXID, UNCLASSIFIED_CODE).otherwise(CLASSIFIED_CODE)
+    called = reads.join(call_reads(runs, library.taxonomy, rules), "record_id", "left").withColumns(
+        {
+            "read_id": read_id("read_name"),
+            "status": status,
+            "taxid": taxid,
+            "hit_list": F.coalesce("hit_list", all_missed),
+        }
+    )
+    return called if hit_lists else called.drop("hit_list")
 
 
 def rescore(calls: DataFrame, tree: DataFrame, percentages: Sequence[int]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The minimizer index: an exact table from minimizer to the lowest taxon that explains it."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from cladewise.functions.kernels import sliding
 from cladewise.functions.lineages import common_ancestor
 from cladewise.functions.sequences import MinimizerScheme, minimizer_runs
 from cladewise.operators.genomes import tiles_of
-from cladewise.operators.skew import lookup, matrix_cells
+from cladewise.operators.membership import BloomFilter
+from cladewise.operators.skew import broadcast_limit, fits_broadcast, lookup, matrix_cells
 from cladewise.operators.taxonomy import lineages_as, with_common_ancestor
 from cladewise.storage import materialize
 from cladewise.vocabulary import UNCLASSIFIED_TAXID
@@ -26,6 +28,13 @@ class Library:
     taxonomy: DataFrame
     scheme: MinimizerScheme
 
+    @cached_property
+    def prefilter(self) -> BloomFilter | None:
+        """For an index that is too large to broadcast, a filter that is within the limit."""
+        if fits_broadcast(self.index):
+            return None
+        return BloomFilter.of(self.index, "minimizer", broadcast_limit(self.index.sparkSession))
+
 
 def genome_minimizers(contigs: DataFrame, scheme: MinimizerScheme, *keep: str) -> DataFrame:
     """``minimizer`` and ``n_kmers`` of the contigs' unambiguous runs; each k-mer counts once."""

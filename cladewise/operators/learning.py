@@ -79,9 +79,9 @@ def _damage_features() -> list[Column]:
     """Old molecules are short, start with T where C was, and end with A where G was."""
     size = F.ln((F.length("seq") + 1) / TYPICAL_LENGTH)
     ends = [
-        (F.substring("seq", sign * position, 1) == base).cast("double")
+        (F.substring(F.col("seq").cast("binary"), sign * position, 1) == base).cast("double")
         for position in range(1, DAMAGED_END_BASES + 1)
-        for sign, bases in ((1, "CT"), (-1, "GA"))
+        for sign, bases in ((1, (b"C", b"T")), (-1, (b"G", b"A")))
         for base in bases
     ]
     return [F.least(size, F.lit(0)), F.greatest(size, F.lit(0)), F.tanh(3 * size), *ends]

@@ -46,6 +46,10 @@ def kmers_of_length(k: Column) -> Column:
     return F.greatest(F.col("length") - k + 1, F.lit(0)) * F.col("read_count")
 
 
+def read_lengths(reads: DataFrame) -> DataFrame:
+    return reads.select("sample_id", "record_id", "read_name", "length")
+
+
 def length_histogram(reads: DataFrame, key: str = "sample_id") -> DataFrame:
     return reads.groupBy(key, "length").agg(F.count("*").alias("read_count"))
 

@@ -61,9 +61,3 @@ def merge_samples(standardized: DataFrame, samples: DataFrame, group: Sequence[s
         .join(values, [*group, "taxon", "sample_id"], "left")
         .select(*group, "taxon.*", "sample_id", F.zeroifnull("abundance").alias("abundance"))
     )
-
-
-def widen(cells: DataFrame, label: str, value: str, labels: Sequence) -> DataFrame:
-    """A matrix in long form as a table with one column for each of ``labels``."""
-    rows = cells.drop(label, value).columns
-    return cells.groupBy(*rows).pivot(label, list(labels)).agg(F.first(value))

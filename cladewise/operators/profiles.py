@@ -54,6 +54,23 @@ def diversity(estimates: DataFrame) -> DataFrame:
     )
 
 
+def rarefaction(estimates: DataFrame, percentages: Sequence[int]) -> DataFrame:
+    """The taxa expected in each profile had each read been kept with each of these chances.
+
+    A curve that still rises near 100% says that deeper sequencing would find more taxa.
+    """
+    all_lost = F.pow(1 - F.col("depth_pct") / 100, "est_reads")
+    return (
+        taxon_shares(estimates)
+        .withColumn("depth_pct", F.explode(F.lit(list(percentages))))
+        .groupBy(*PROFILE, "depth_pct")
+        .agg(
+            (F.sum("est_reads") / 100 * F.col("depth_pct")).alias("expected_reads"),
+            F.sum(1 - all_lost).alias("expected_taxa"),
+        )
+    )
+
+
 def profile_overlap(estimates: DataFrame) -> DataFrame:
     """The upper triangle of each run and rank's matrix of Bray-Curtis similarities.
 

@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.functions import kernels
@@ -13,39 +13,56 @@ from cladewise.functions.sequences import MinimizerScheme
 from cladewise.operators.classify import read_runs
 from cladewise.operators.genomes import build_members
 from cladewise.operators.index import genome_minimizers
-from cladewise.operators.skew import lookup, matrix_cells, spread, top_per_group
+from cladewise.operators.reads import spread_sequences
+from cladewise.operators.skew import lookup, matrix_cells
 from cladewise.storage import materialize, materialize_measured
 
 # 2^14 HyperLogLog registers give a standard error below 1%.
 HLL_BITS = 14
-# A sketch of a set keeps the members with the least hashes: this many in each class of hashes.
-STRATUM_SIZE = 512
+# A sketch of a set keeps the members with the least hashes. 4,096 of them count the set with a
+# standard error of 1.6%, and 8,192 measure a share of it with a standard error below 0.006.
+COUNTING_SIZE = 4096
+COMPARING_SIZE = 8192
 HASH_RANGE = 2.0**63
-# 8 strata count a set with a standard error of 1.6%; 16 measure a share of it to within 0.006.
-COUNTING_STRATA = 8
-COMPARING_STRATA = 16
-# Samples are compared if all BAND_BINS least hashes agree in one of the BANDS.
-BANDS = 128
-BAND_BINS = 4
+# A sample's sketches from all tasks are first merged in this many groups.
+MERGE_GROUPS = 64
+# Two samples are compared if, for one of the BANDS, they agree in all its BAND_BINS of the BINS.
+BINS = 1024
+BANDS = 400
+BAND_BINS = 6
 
 Extractor = Callable[[pa.Array], pa.Array]
 
 
-def _task_sketches(reads: DataFrame, extractors: Mapping[int, Extractor], strata: int) -> DataFrame:
-    """Per task, sample and ``k``: ``n_values`` that the extractor found, and the least hashed.
+def _hash_of(members: np.ndarray) -> np.ndarray:
+    return (kernels.scramble(members) >> 1).astype(np.int64)
 
-    A task keeps a quarter more than a whole sketch, which leaves enough for every stratum.
-    """
-    size = strata * STRATUM_SIZE * 5 // 4
 
-    def hash_of(values: np.ndarray) -> np.ndarray:
-        return (kernels.scramble(values) >> 1).astype(np.int64)
+def _least_hashed(kept: np.ndarray, more: np.ndarray, size: int) -> np.ndarray:
+    if len(kept) == size:
+        more = more[_hash_of(more) < _hash_of(kept[-1:])]
+    members = np.append(kept, more)
+    return members[np.unique(_hash_of(members), return_index=True)[1][:size]]
+
+
+def _sketch_row(sample_id: str, k: int, n_values: int, members: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "sample_id": [sample_id],
+            "k": pa.array([k], pa.int32()),
+            "n_values": [n_values],
+            "members": [members],
+            "hashes": [_hash_of(members)],
+        }
+    )
+
 
-    def least(kept: np.ndarray, values: np.ndarray) -> np.ndarray:
-        if len(kept) == size:
-            values = values[hash_of(values) < hash_of(kept[-1:])]
-        values = np.append(kept, values)
-        return values[np.unique(hash_of(values), return_index=True)[1][:size]]
+def _sketches(reads: DataFrame, extractors: Mapping[int, Extractor], size: int) -> DataFrame:
+    """Per sample and ``k``: the ``n_values`` extracted, and the ``members`` with least ``hashes``.
+
+    Each task sketches its own reads, and the sketches are merged in two steps. So only a sketch
+    per task is shuffled, and no task merges more than a small share of a deep sample's sketches.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sample_id, pieces in kernels.stretches_of(batches, "sample_id"):
@@ -54,28 +71,25 @@ def _task_sketches(reads: DataFrame, extractors: Mapping[int, Extractor], strata
             for piece in pieces:
                 for k, extract in extractors.items():
                     values = kernels.in_slices(extract, piece["seq"]).to_numpy()
-                    counts[k], kept[k] = counts[k] + len(values), least(kept[k], values)
-            yield pa.record_batch(
-                {
-                    "sample_id": [sample_id] * len(kept),
-                    "k": pa.array(kept.keys(), pa.int32()),
-                    "n_values": list(counts.values()),
-                    "value": list(kept.values()),
-                    "hash": list(map(hash_of, kept.values())),
-                }
-            )
-
-    sequences = spread(reads.select("record_id", "sample_id", "seq"), "record_id")
-    return sequences.sortWithinPartitions("sample_id").mapInArrow(
-        sketch, "sample_id string, k int, n_values bigint, value array<bigint>, hash array<bigint>"
-    )
-
-
-def _merged(task_sketches: DataFrame, strata: int) -> DataFrame:
-    """One row per member of each sample's sketch. The strata keep every ranked group small."""
-    members = task_sketches.select("sample_id", "k", F.inline(F.arrays_zip("value", "hash")))
-    classed = members.distinct().withColumn("stratum", F.col("hash").bitwiseAND(strata - 1))
-    return top_per_group(classed, ["sample_id", "k", "stratum"], ["hash"], STRATUM_SIZE)
+                    counts[k] += len(values)
+                    kept[k] = _least_hashed(kept[k], values, size)
+            yield from (_sketch_row(sample_id, k, counts[k], kept[k]) for k in extractors)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sample_id, of_sample in kernels.stretches_of(batches, "sample_id"):
+            for k, pieces in kernels.stretches_of(of_sample, "k"):
+                count, kept = 0, np.zeros(0, np.int64)
+                for piece in pieces:
+                    count += sum(piece["n_values"].to_pylist())
+                    kept = _least_hashed(kept, piece["members"].flatten().to_numpy(), size)
+                yield _sketch_row(sample_id, k, count, kept)
+
+    schema = "sample_id string, k int, n_values bigint, members array<bigint>, hashes array<bigint>"
+    rows = spread_sequences(reads).sortWithinPartitions("sample_id").mapInArrow(sketch, schema)
+    for group in ([F.pmod(F.hash("members"), F.lit(MERGE_GROUPS))], []):
+        gathered = rows.drop("hashes").repartition("sample_id", "k", *group)
+        rows = gathered.sortWithinPartitions("sample_id", "k").mapInArrow(merge, schema)
+    return rows
 
 
 def distinct_kmers(reads: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -87,19 +101,12 @@ def distinct_kmers(reads: DataFrame, sizes: Sequence[int]) -> DataFrame:
     def kmers(k: int, sequences: pa.Array) -> pa.Array:
         return kernels.canonical_kmers(sequences, k).values
 
-    extractors = {k: partial(kmers, k) for k in sizes}
-    sketches = materialize(_task_sketches(reads, extractors, COUNTING_STRATA))
-    by_density = (STRATUM_SIZE - 1) * HASH_RANGE / F.max("hash")
-    in_stratum = F.when(F.count("*") < STRATUM_SIZE, F.count("*")).otherwise(by_density)
-    estimates = (
-        _merged(sketches, COUNTING_STRATA)
-        .groupBy("sample_id", "k", "stratum")
-        .agg(in_stratum.alias("members"))
-        .groupBy("sample_id", "k")
-        .agg(F.round(F.sum("members")).cast("long").alias("distinct_kmers"))
+    n_kept = F.array_size("hashes")
+    by_density = F.round((COUNTING_SIZE - 1) * HASH_RANGE / F.array_max("hashes"))
+    estimate = F.when(n_kept < COUNTING_SIZE, n_kept).otherwise(by_density).cast("long")
+    return _sketches(reads, {k: partial(kmers, k) for k in sizes}, COUNTING_SIZE).select(
+        "sample_id", "k", F.col("n_values").alias("n_windows"), estimate.alias("distinct_kmers")
     )
-    windows = sketches.groupBy("sample_id", "k").agg(F.sum("n_values").alias("n_windows"))
-    return windows.join(estimates, ["sample_id", "k"], "left").fillna(0)
 
 
 def index_sizes(builds: DataFrame, contigs: DataFrame, scheme: MinimizerScheme) -> DataFrame:
@@ -170,7 +177,7 @@ def frequent_minimizers(
 
 
 def sample_sketches(reads: DataFrame, scheme: MinimizerScheme) -> DataFrame:
-    """A stored uniform draw from each sample's distinct minimizers, by least ``hash``.
+    """A stored uniform draw from each sample's distinct minimizers, by least ``hashes``.
 
     The same hashes are favoured in every sample, so sketches can be compared. A sample with few
     minimizers keeps them all, and its answers are exact.
@@ -180,24 +187,24 @@ def sample_sketches(reads: DataFrame, scheme: MinimizerScheme) -> DataFrame:
     def minimizers(sequences: pa.Array) -> pa.Array:
         return kernels.minimizer_runs(sequences, *parameters).values.field("minimizer").drop_null()
 
-    sketches = _task_sketches(reads, {scheme.k: minimizers}, COMPARING_STRATA)
-    members = _merged(sketches, COMPARING_STRATA)
-    return materialize(members.select("sample_id", F.col("value").alias("minimizer"), "hash"))
+    sketches = _sketches(reads, {scheme.k: minimizers}, COMPARING_SIZE).where("n_values > 0")
+    return materialize(sketches.select("sample_id", "members", "hashes"))
 
 
 def genome_containment(
     sketches: DataFrame, contigs: DataFrame, scheme: MinimizerScheme
 ) -> DataFrame:
     """The sample-by-genome matrix of the share of a sample's minimizers found in the genome."""
-    drawn = materialize(sketches.select("minimizer", F.col("minimizer").alias("drawn")).distinct())
+    members = sketches.select("sample_id", F.explode("members").alias("minimizer"))
+    drawn = materialize(members.select("minimizer", F.col("minimizer").alias("drawn")).distinct())
     # Minimizers that no sample drew become null, so a genome keeps a row but little is shuffled.
     held = materialize(
         lookup(genome_minimizers(contigs, scheme, "genome"), drawn, ["minimizer"], "left")
         .select("genome", F.col("drawn").alias("minimizer"))
         .distinct()
     )
-    found = sketches.join(held, "minimizer").groupBy("sample_id", "genome").count()
-    sizes = sketches.groupBy("sample_id").agg(F.count("*").alias("size"))
+    found = members.join(held, "minimizer").groupBy("sample_id", "genome").count()
+    sizes = sketches.select("sample_id", F.array_size("members").alias("size"))
     return (
         matrix_cells(sizes, held.select("genome").distinct())
         .join(found, ["sample_id", "genome"], "left")
@@ -208,36 +215,61 @@ def genome_containment(
 def related_samples(sketches: DataFrame, least_jaccard: float = 0.5) -> DataFrame:
     """The pairs of samples whose minimizer sets have an estimated ``jaccard`` of at least this.
 
-    Locality-sensitive hashing picks the pairs to compare: a pair with a true index of 0.6 is
-    missed with a chance of about 2e-8, while unrelated samples hardly ever share a band.
+    Locality-sensitive hashing picks the pairs to compare. A pair with a true index of 0.6 is
+    missed less than once in a million, and one of 0.1 is compared once in 2,500. Bands with the
+    same members count once, so a group of copies yields each of its pairs once.
     """
-    # The least hashes of all strata together are the least of the whole set up to this many.
-    compared = COMPARING_STRATA * STRATUM_SIZE // 4
-    bins = sketches.groupBy(
-        "sample_id", F.col("hash").bitwiseAND(BANDS * BAND_BINS - 1).alias("bin")
-    ).agg(F.min("hash").alias("least"))
-    bands = bins.groupBy("sample_id", F.floor(F.col("bin") / BAND_BINS)).agg(
-        F.bit_xor(F.xxhash64("least")).alias("band")
+    bands = materialize(sketches.select("sample_id", F.explode(_band_keys("hashes")).alias("band")))
+    crowds = (
+        bands.groupBy("band")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("sample_id")).alias("members"))
+        .where(F.col("size") > 1)
+        .groupBy("size", "members")
+        .agg(F.min("band").alias("band"))
     )
-    crowded = bands.groupBy("band").count().where(F.col("count") > 1)
-    members = materialize(bands.join(crowded, "band").select("band", "sample_id"))
+    members = materialize(bands.join(crowds, "band", "left_semi"))
     pairs = (
         matrix_cells(members.toDF("band", "sample_a"), members.toDF("band", "sample_b"), ["band"])
         .where(F.col("sample_a") < F.col("sample_b"))
         .select("sample_a", "sample_b")
         .distinct()
     )
-    least = sketches.groupBy("sample_id").agg(
-        F.slice(F.sort_array(F.collect_list("hash")), 1, compared)
-    )
+    compared = COMPARING_SIZE // 4
+    least = sketches.select("sample_id", F.slice("hashes", 1, compared))
+    of_union = F.slice(F.sort_array(F.array_union("least_a", "least_b")), 1, compared)
     in_both = F.array_intersect(F.array_intersect("of_union", "least_a"), "least_b")
     return (
         pairs.join(least.toDF("sample_a", "least_a"), "sample_a")
         .join(least.toDF("sample_b", "least_b"), "sample_b")
-        .withColumn(
-            "of_union", F.slice(F.sort_array(F.array_union("least_a", "least_b")), 1, compared)
-        )
+        .withColumn("of_union", of_union)
         .withColumn("jaccard", F.array_size(in_both) / F.array_size("of_union"))
         .where(F.col("jaccard") >= least_jaccard)
         .select("sample_a", "sample_b", "jaccard")
     )
+
+
+def _band_keys(sorted_hashes: str) -> Column:
+    """One-permutation MinHash: the least hash per bin, combined into a key per band.
+
+    An empty bin borrows from the filled bin that it prefers, in an order that all samples share.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def band_keys(sketches: pa.Array) -> pa.Array:
+        draws = kernels.scramble(np.arange(BINS * BINS + BANDS * BAND_BINS))
+        preference = draws[: BINS * BINS].reshape(BINS, BINS)
+        band_bins = draws[BINS * BINS :].reshape(BAND_BINS, BANDS) % BINS
+        all_keys = []
+        for hashes in (sketch.values.to_numpy().view(np.uint64) for sketch in sketches):
+            filled, first = np.unique(hashes % BINS, return_index=True)
+            empty = np.setdiff1d(np.arange(BINS), filled)
+            least = np.zeros(BINS, np.uint64)
+            least[filled] = hashes[first]
+            least[empty] = hashes[first[preference[np.ix_(empty, filled)].argmin(axis=1)]]
+            keys = np.arange(BANDS, dtype=np.uint64)
+            for bins in band_bins:
+                keys = kernels.scramble(keys ^ least[bins])
+            all_keys.append(keys.view(np.int64))
+        return pa.array(all_keys, pa.list_(pa.int64()))
+
+    return band_keys(sorted_hashes)

@@ -2,39 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cladewise.functions.text import ColumnOrName
 from cladewise.session import size_setting, task_count
-from cladewise.storage import materialize
+from cladewise.storage import is_far_below, materialize, stored_bytes
 
-# The session setting, and its default, for the largest stored table that a lookup broadcasts.
+# The session setting, and its default, for the largest table that a lookup broadcasts.
 BROADCAST_LIMIT = "spark.cladewise.broadcastLimit"
-DEFAULT_BROADCAST_LIMIT = "32m"
+DEFAULT_BROADCAST_LIMIT = "128m"
 
-LEAST_SPLIT_BYTES = 8 << 20
+WORD_BYTES = 8
+HASHING_MARGIN = 8
+# A key is hot if it holds HOT_SHARE of a sample of PROBE_FRACTION of the rows.
 PROBE_FRACTION = 0.01
 HOT_SHARE = 0.001
+# An ordered group is cut into blocks of 2^BLOCK_BITS positions, and a matrix into square tiles.
 BLOCK_BITS = 14
 TILE_ROWS = 256
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def broadcast_limit(spark: SparkSession) -> int:
+    return size_setting(spark, BROADCAST_LIMIT, DEFAULT_BROADCAST_LIMIT)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, going by the size of its files, is within the broadcast limit."""
-    limit = size_setting(table.sparkSession, BROADCAST_LIMIT, DEFAULT_BROADCAST_LIMIT)
-    return _estimated_bytes(table) <= limit
+    """Whether a stored table's rows, as they lie in memory, are within the broadcast limit.
 
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Before heavy work, deal out by a unique key rows too few to give every core a file split."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(rows) < cores * LEAST_SPLIT_BYTES
-    return rows.repartition(cores, key) if is_small else rows
+    Unless the size of its files settles the question either way, the rows are measured.
+    """
+    limit = broadcast_limit(table.sparkSession)
+    if stored_bytes(table) > limit:
+        return False
+    if is_far_below(table, limit):
+        return True
+    row_bytes = F.lit(WORD_BYTES * (1 + len(table.columns))).cast("long")
+    for name, kind in table.dtypes:
+        if kind == "string":
+            row_bytes += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            row_bytes += F.zeroifnull(F.array_size(name)) * WORD_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def lookup(
@@ -46,12 +55,12 @@ def lookup(
 ) -> DataFrame:
     """An inner or left join of many ``rows``, some of whose keys are hot, with a stored table.
 
-    A table whose files are small enough is broadcast. Otherwise both sides are shuffled: the
+    A table within the broadcast limit is broadcast. Otherwise both sides are shuffled: the
     rows of each hot key are salted over all partitions, and only those keys' table rows are
     copied. Hot keys are spotted in ``probe``, by default a sample of the rows. They number at
     most 1 / HOT_SHARE, and which keys are taken for hot never changes the result.
     """
-    on = list(on)
+    spark, on = rows.sparkSession, list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
@@ -60,7 +69,7 @@ def lookup(
     key = F.xxhash64(*on)
     frequent = probe.select(key.alias("key")).freqItems(["key"], HOT_SHARE)
     hot = F.broadcast(materialize(frequent.select(F.explode("key_freqItems").alias("_hot_key"))))
-    n_salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(task_count(rows.sparkSession))
+    n_salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(task_count(spark))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot, key == F.col("_hot_key"), "left")
@@ -68,7 +77,10 @@ def lookup(
 
     spread_rows = salted(rows, F.pmod(F.hash(*rows.columns), n_salts))
     copied_table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread_rows.join(copied_table.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    # If a partition of the table is small, hashing it spares the sort of the many rows.
+    is_thin = stored_bytes(table) < task_count(spark) * broadcast_limit(spark) // HASHING_MARGIN
+    copied_table = copied_table.hint("shuffle_hash" if is_thin else "merge")
+    return spread_rows.join(copied_table, [*on, "_salt"], how).drop("_salt")
 
 
 def number_rows(

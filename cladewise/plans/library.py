@@ -154,8 +154,7 @@ def build_libraries(
     )
     with OutputFolder(spark, f"{output}/plan").publish() as version:
         plan = write_table(genomes.plan_builds(builds, catalogue, files, tree), version / "table")
-        missing = plan.where(F.col("status") != "ok")
-        report(missing, version / "missing_inputs", "genomes that keep a build from running")
+        report(_missing_inputs(builds, plan), version / "missing_inputs", "missing build inputs")
 
     def build(name: str) -> Build:
         members = plan.where(F.col("build_name") == name).select("genome", "taxid")
@@ -173,6 +172,12 @@ def library_path(output: str, build_name: str) -> str:
     return f"{output}/builds/{quote(build_name, safe='').replace('.', '%2E') or '%00'}"
 
 
+def _missing_inputs(builds: DataFrame, plan: DataFrame) -> DataFrame:
+    lacking = plan.where(F.col("status") != "ok").select("build_name", "genome", "status")
+    unplanned = builds.join(plan, "build_name", "left_anti")
+    return lacking.union(unplanned.select("build_name", F.lit(None), F.lit("no_genomes")))
+
+
 def _add_genomes(
     members: DataFrame, tagged: DataFrame, folder: LibraryFolder, start: int
 ) -> Progress:

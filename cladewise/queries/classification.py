@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cladewise.operators import abundance, classify, evidence, kmers, reports
 from cladewise.operators.classify import CallRules
+from cladewise.operators.index import read_distribution
 from cladewise.plans import analyses
 from cladewise.queries.study import EXTENDED_BUILD, SCHEME, STANDARD_BUILD, TARGET_GENOME, Study
+from cladewise.session import concurrently
 from cladewise.storage import materialize
 from cladewise.vocabulary import WORKFLOW_READ_LEN
 
@@ -30,6 +32,11 @@ def read_calls(
     return analyses.publish_calls(study.reads, study.library(), study.scratch("calls"), rules)
 
 
+def confident_calls(spark: SparkSession, folder: str, confidence: float = 0.5) -> DataFrame:
+    """The calls when a clade must hold half of a read's k-mers: fewer and higher, but safer."""
+    return read_calls(spark, folder, confidence)
+
+
 def hit_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each read's k-mer hits from left to right, in the compact form of call files."""
     study = Study(spark, folder)
@@ -48,10 +55,11 @@ def clade_report(spark: SparkSession, folder: str) -> DataFrame:
 def estimated_abundance(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's abundances at four ranks, with the reads called higher up moved down."""
     study = Study(spark, folder)
-    stored = study.library_folder(WORKFLOW_READ_LEN)
-    library, distribution = stored.open(), stored.distribution(WORKFLOW_READ_LEN)
+    library = study.library(named=True)
     clades = reports.clade_report(classify.classify(study.reads, library), library.taxonomy)
-    estimates = abundance.estimate_abundance(materialize(clades), distribution, library.taxonomy)
+    distribution = read_distribution(study.build_contigs(), library, WORKFLOW_READ_LEN)
+    inputs = concurrently(spark, lambda: materialize(clades), lambda: materialize(distribution))
+    estimates = abundance.estimate_abundance(*inputs, library.taxonomy)
     return abundance.with_labels(estimates, library.taxonomy)
 
 
@@ -61,6 +69,14 @@ def taxon_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.taxon_evidence(study.reads, study.library())
 
 
+def fragment_lengths(spark: SparkSession, folder: str, rank: str = "species") -> DataFrame:
+    """The read lengths behind each species of each sample; long ones point to modern DNA."""
+    study = Study(spark, folder)
+    library = study.library()
+    calls = study.reads.join(evidence.classified_calls(study.reads, library), "record_id")
+    return evidence.fragment_lengths(calls, library.taxonomy, rank)
+
+
 def call_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How the calls of labelled reads compare with their origin, by organism and length."""
     study = Study(spark, folder)

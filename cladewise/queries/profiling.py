@@ -22,6 +22,11 @@ def sample_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return reads.file_manifest(Study(spark, folder)["fastq_records"])
 
 
+def read_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each read's name and length, the rows of the read-length files."""
+    return lengths.read_lengths(Study(spark, folder).reads)
+
+
 def length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's reads per length, with the share of reads up to that length."""
     return lengths.with_cumulative_fraction(lengths.length_histogram(Study(spark, folder).reads))

@@ -1,5 +1,6 @@
 """Standardizing, merging and comparing the abundance estimates of earlier runs."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,13 @@ def sample_diversity(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.diversity(_estimates(spark, folder))
 
 
+def rarefaction_curves(
+    spark: SparkSession, folder: str, percentages: Sequence[int] = (1, 5, 10, 25, 50, 100)
+) -> DataFrame:
+    """The taxa that each sample would show at lower depths, to see whether it is saturated."""
+    return profiles.rarefaction(_estimates(spark, folder), percentages)
+
+
 def profile_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of their profiles any two samples of a run share."""
     return profiles.profile_overlap(_estimates(spark, folder))

@@ -60,6 +60,9 @@ class Study:
         """The archived lines of one kind of published file."""
         return self["stage_lines"].where(F.col("file_kind") == kind).drop("file_kind")
 
+    def contigs_of(self, genome: str) -> DataFrame:
+        return self.contigs.where(F.col("genome") == genome)
+
     def build_genomes(self, build: str) -> DataFrame:
         """The ``genome`` and ``taxid`` of a build's catalogued genomes."""
         selected = self["library_builds"].where(F.col("build_name") == build)

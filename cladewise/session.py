@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_session(
@@ -29,16 +30,25 @@ def start_session(
     return configure(builder.getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the jobs count on, keeping any that the user has chosen."""
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # Split a skewed join partition even where an aggregation on the same key follows.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Streaming state has no watermark to bound it, so it lives on disk and not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # List a folder per sample in a few tasks per core, not in a task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            2 * spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
     }
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(cores)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -52,8 +52,10 @@ def write_clade_reports(reports: DataFrame, folder: str) -> None:
 
 
 def write_report_lines(lines: DataFrame, folder: str, template: str, divisible: bool) -> None:
-    """Write report lines as they are. A line without a name ends after its taxid."""
-    text = joined_line("", F.concat_ws("\t", *map(or_empty, REPORT_FIELDS[:-1]), "taxon_name"))
+    """Write report lines as they are. A line ends before a null rank code or name."""
+    counts = map(or_empty, ("pct", "clade_reads", "direct_reads"))
+    taxon = F.concat_ws("\t", "rank_code", or_empty("taxid"), "taxon_name")
+    text = joined_line("", F.concat_ws("\t", *counts, F.when(F.isnotnull("rank_code"), taxon)))
     fragments = fragments_of(lines, template, text, "line_no")
     write_files(fragments, folder, ["line_no"], divisible=divisible)
 
@@ -71,7 +73,6 @@ def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
         read_numbered_lines(spark, folder, "*report.tsv")
         .withColumn("fields", F.split("line_text", "\t", len(REPORT_TYPES)))
         .select(*run_and_sample("path"), "line_no", *fields)
-        .withColumn("rank_code", F.nullif("rank_code", F.lit("")))
     )
 
 

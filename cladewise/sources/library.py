@@ -2,6 +2,7 @@
 
 from dataclasses import asdict
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ class LibraryFolder:
     """Reads and publishes the tables of one library.
 
     Each change publishes a new version, so readers and a stopped job always find a whole index.
-    A distribution records the index version it was made from and counts only for that one.
+    Every index has an id of its own, and a distribution counts only for the one it was made from.
     Contigs passed in carry their genome's ``taxid``; ``facts`` go into the done mark.
     """
 
@@ -39,10 +40,12 @@ class LibraryFolder:
             scheme=MinimizerScheme(**self.indexes.facts()["scheme"]),
         )
 
+    def index_id(self) -> str | None:
+        return self.indexes.facts().get("id")
+
     def has_distribution(self, read_len: int) -> bool:
-        current = self.indexes.current()
-        made_from = self.distributions(read_len).facts().get("index_version")
-        return current is not None and made_from == current.number
+        made_from = self.distributions(read_len).facts().get("index_id")
+        return made_from is not None and made_from == self.index_id()
 
     def distribution(self, read_len: int) -> DataFrame:
         require(
@@ -56,7 +59,7 @@ class LibraryFolder:
         self, contigs: DataFrame, tree: DataFrame, scheme: MinimizerScheme, **facts: Any
     ) -> Library:
         """Index the contigs whose taxid is in the tree."""
-        with self.indexes.publish(scheme=asdict(scheme), **facts) as version:
+        with self.indexes.publish(id=uuid4().hex, scheme=asdict(scheme), **facts) as version:
             taxonomy = write_table(subtree_above(tree, contigs), version / "taxonomy")
             entries = write_table(index.build_index(contigs, taxonomy, scheme), version / "table")
         return Library(entries, taxonomy, scheme)
@@ -65,7 +68,7 @@ class LibraryFolder:
         """Merge further contigs into the index, without the old ones; return what changes."""
         old = self.open()
         taxa = contigs.select("taxid").union(old.taxonomy.select("taxid"))
-        with self.indexes.publish(scheme=asdict(old.scheme), **facts) as version:
+        with self.indexes.publish(id=uuid4().hex, scheme=asdict(old.scheme), **facts) as version:
             taxonomy = write_table(subtree_above(tree, taxa), version / "taxonomy")
             added = materialize(index.build_index(contigs, taxonomy, old.scheme))
             changes = index.index_changes(old.index, added, taxonomy)
@@ -75,9 +78,8 @@ class LibraryFolder:
 
     def publish_distribution(self, contigs: DataFrame, read_len: int, **facts: Any) -> DataFrame:
         """Work out where reads of ``read_len`` from the library's own contigs land."""
-        made_from = self.indexes.current().number
         distribution = index.read_distribution(contigs, self.open(), read_len)
-        with self.distributions(read_len).publish(index_version=made_from, **facts) as version:
+        with self.distributions(read_len).publish(index_id=self.index_id(), **facts) as version:
             stored = write_table(distribution, version / "table")
             write_distribution(stored, version / "files")
         return stored

@@ -26,7 +26,7 @@ from cladewise.functions.kernels import stretches_of
 from cladewise.functions.text import ColumnOrName, as_column, joined_line
 from cladewise.session import size_setting, task_count
 from cladewise.sources.filenames import below_first_folder, file_name, first_folder
-from cladewise.storage import Location, materialize_measured
+from cladewise.storage import Location, is_far_below, materialize_measured
 
 PART_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PART_OF_FILE = r"\.parts/part-[0-9]+-[^/]*$"
@@ -85,6 +85,8 @@ def write_files(
 
 def _large_files(fragments: DataFrame) -> DataFrame | None:
     limit = size_setting(fragments.sparkSession, PART_SIZE, "64m")
+    if is_far_below(fragments, limit):
+        return None
     sizes = fragments.groupBy("file").agg(F.sum(F.octet_length("text")).alias("bytes"))
     large, found = materialize_measured(sizes.where(F.col("bytes") > limit), n=F.count("*"))
     return large if found["n"] else None

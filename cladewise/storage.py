@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cladewise.errors import require
+from cladewise.session import is_local
 
 DONE_MARK = "_DONE"
 SCHEMA_FILE = "_SCHEMA"
+COMPRESSION_MARGIN = 100
 
 _own_scratch: list[str] = []
 
@@ -79,10 +81,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        require(
-            context.master.startswith("local"),
-            "set spark.checkpoint.dir to a folder that all executors can reach",
-        )
+        require(is_local(spark), "set spark.checkpoint.dir to a folder that all executors reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cladewise-"))
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
@@ -120,6 +119,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size, which goes by the files that they are read from."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_far_below(rows: DataFrame, limit: int) -> bool:
+    """Whether the rows' files are so small that measuring the rows against a limit is a waste."""
+    return stored_bytes(rows) * COMPRESSION_MARGIN <= limit
+
+
 def write_table(rows: DataFrame, path: str, *divided_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read back.
 

@@ -189,8 +189,8 @@ class HourlyOutcomes(StreamingJob):
 class StageDurations(StreamingJob):
     """Keeps each START's outcome and duration current.
 
-    A late note can fall between any two of its sample, so the notes are kept in a table, and the
-    samples that a batch touches are paired again.
+    A late note can fall between any two of its sample, so the notes are kept in a table. A sample
+    is paired again only from the note before its earliest new one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -200,8 +200,16 @@ class StageDurations(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.notes.append(batch.select(*notes.PAIRING_COLUMNS), batch_id)
-        touched = self.notes.read().join(arrived.select("sample_id").distinct(), "sample_id")
-        self.starts.upsert(notes.stage_durations(notes.distinct_notes(touched)), batch_id)
+        earliest = arrived.groupBy("sample_id").agg(F.min("note_id").alias("earliest"))
+        known = self.notes.read()
+        note_before = F.max(F.when(F.col("note_id") < F.col("earliest"), F.col("note_id")))
+        starting_points = (
+            known.join(earliest, "sample_id")
+            .groupBy("sample_id")
+            .agg(F.coalesce(note_before, F.min("earliest")).alias("since"))
+        )
+        affected = known.join(starting_points, "sample_id").where("note_id >= since")
+        self.starts.upsert(notes.stage_durations(notes.distinct_notes(affected)), batch_id)
 
     def result(self) -> DataFrame:
         return self.starts.read()

@@ -238,7 +238,7 @@ def _clade_reports(rng: random.Random) -> list[tuple]:
             numbers = sorted(rng.sample(range(-3, 70_000), 40))
             for line_no in numbers:
                 counts = rng.choices([-1, 0, 5, 10, 100, 5_000_000_000], k=2)
-                code = rng.choice(["U", "R", "R", "P", "G", "S", "S1"])
+                code = rng.choice(["U", "R", "R", "P", "G", "S", "S1", ""])
                 name = " " * rng.randrange(8) + rng.choice(["taxon", '"quoted', "tab\tbed ", ""])
                 line = (round(rng.random(), 2), *counts, code, rng.choice(_TAXA), name)
                 rows.append((run, sample, line_no, *_sometimes_null(rng, *line)))
@@ -251,7 +251,7 @@ def _clade_reports(rng: random.Random) -> list[tuple]:
 def _estimates(rng: random.Random) -> list[tuple]:
     rows = []
     times = [CUTOFF - timedelta(days=1), CUTOFF - timedelta(microseconds=1), CUTOFF]
-    names = ["Fowlus", " Fowlus\t", "", 'with "quotes", too', "name", "back\\slash", "#hash"]
+    names = ["Fowlus", " Fowlus\t", "", 'with "quotes", too', "name", 'b\\"s', "#hash\r"]
     fractions = [0.001, 0.00099, 0.5, 0.0, -1.0, float("nan")]
     for run in ("run/1", "_run2", "Run3"):
         for sample in rng.sample(["S1", "S,2", "", ".S4", "BLANK1", "BLANK2", "blank"], 5):

@@ -22,11 +22,12 @@ def library(library_folder):
 def calls_for(library, reads: list[list[tuple]], rules: CallRules) -> list[tuple]:
     """The taxid and hit list of reads that are given as runs of (label, number of k-mers)."""
     runs = [
-        (record_id, label, sum(n for _, n in read[:place]), n_kmers, label or None)
+        (record_id, sum(n for _, n in read), sum(n for _, n in read[:place]), n_kmers, label)
         for record_id, read in enumerate(reads)
         for place, (label, n_kmers) in enumerate(read)
+        if label != MISS
     ]
-    schema = "record_id long, minimizer long, first_kmer int, n_kmers int, taxid long"
+    schema = "record_id long, read_kmers int, first_kmer int, n_kmers int, taxid long"
     runs = library.index.sparkSession.createDataFrame(runs[::-1], schema)
     return [row[1:] for row in rows_of(classify.call_reads(runs, library.taxonomy, rules))]
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cladewise.operators import skew
+from cladewise.operators.membership import BloomFilter
 from cladewise.storage import materialize
 from tests.comparison import rows_of
 
@@ -45,6 +46,15 @@ def test_a_large_table_is_joined_with_hot_keys_spread(cramped, how):
     assert len({task for key, task in tasks if key == 7}) > 1
 
 
+@pytest.mark.parametrize(("max_bytes", "passed_share"), [(1 << 20, 0.02), (10_000, 0.25)])
+def test_a_bloom_filter_keeps_all_members_within_its_size(spark, max_bytes, passed_share):
+    bloom = BloomFilter.of(spark.range(20_000), "id", max_bytes)
+    assert 8 * bloom.table.agg(F.sum(F.array_size("_words"))).first()[0] <= max_bytes
+    sifted = bloom.sift(spark.range(-1, 120_000).selectExpr("nullif(id, -1) AS id"), "id")
+    assert sifted.where("id IS NULL OR id < 20000").count() == 20_001
+    assert sifted.where("id >= 20000").count() < passed_share * 100_000
+
+
 def test_rows_are_numbered_across_slices(cramped, events):
     numbered = skew.number_rows(frame(cramped, events), ["key"], [F.desc("position")], "number")
     assert rows_of(numbered, "key", "position", "number") == sorted(
