@@ -57,7 +57,7 @@ OPTIONS = {
     "percentages": {"type": int, "nargs": "+", "help": "the confidences to apply, in percent"},
     "least_k": {"type": int, "help": "the first k of the k-mer profile"},
     "k_step": {"type": int, "help": "the step between its values of k"},
-    "up_to": {"nargs": "+", "choices": workflow.SOURCES, "help": "the last stages to run"},
+    "up_to": {"nargs": "+", "choices": workflow.STAGES, "help": "the last stages to run"},
     "resume": {"action": "store_true", "help": "keep what earlier runs have finished"},
     "continue_on_error": {"action": "store_true", "help": "go on after a file has failed"},
     "name": {"choices": queries.available(), "metavar": "NAME", "help": "one of %(choices)s"},

@@ -43,22 +43,15 @@ def tiles_of(contigs: DataFrame, overlap: int, *keep: str, size: int = TILE_BASE
     """Cut contigs into tiles and spread them, so that a chromosome is not one task's work.
 
     A tile has ``size`` bases from ``offset`` and ``overlap`` more. Thus every window of
-    ``overlap + 1`` bases lies in exactly one tile. The cut is made on bytes, where a substring
-    costs only its own length.
+    ``overlap + 1`` bases lies in exactly one tile. Characters beyond ASCII become N.
     """
     one_byte_each = F.when(F.octet_length("masked_seq") == F.col("length"), F.col("masked_seq"))
     bases = one_byte_each.otherwise(F.regexp_replace("masked_seq", r"[^\x00-\x7F]", "N"))
-    offsets = F.sequence(F.lit(0), F.greatest(F.length("bases") - 1, F.lit(0)), F.lit(size))
-    tiles = F.transform(
-        offsets,
-        lambda offset: F.struct(
-            offset.alias("offset"),
-            F.substr("bases", offset + 1, F.lit(size + overlap)).cast("string").alias("tile"),
-        ),
-    )
+    # One pass cuts all tiles. A substring per tile would cost the contig's length each time.
+    tiles = F.regexp_extract_all(bases, F.lit(f"(?s)(?=(.{{1,{size + overlap}}}+)).{{1,{size}}}+"))
     return (
-        contigs.select("contig_id", *keep, bases.cast("binary").alias("bases"))
-        .select("contig_id", *keep, F.inline(tiles))
+        contigs.select("contig_id", *keep, F.posexplode(tiles).alias("offset", "tile"))
+        .withColumn("offset", F.col("offset") * size)
         .repartition(task_count(contigs.sparkSession), "contig_id", "offset")
     )
 

@@ -14,7 +14,13 @@ from cladewise.functions.lineages import common_ancestor
 from cladewise.functions.sequences import MinimizerScheme, minimizer_runs
 from cladewise.operators.genomes import tiles_of
 from cladewise.operators.membership import BloomFilter
-from cladewise.operators.skew import broadcast_limit, fits_broadcast, lookup, matrix_cells
+from cladewise.operators.skew import (
+    PROBE_FRACTION,
+    broadcast_limit,
+    fits_broadcast,
+    lookup,
+    matrix_cells,
+)
 from cladewise.operators.taxonomy import lineages_as, with_common_ancestor
 from cladewise.storage import materialize
 from cladewise.vocabulary import UNCLASSIFIED_TAXID
@@ -92,8 +98,11 @@ def read_distribution(contigs: DataFrame, library: Library, read_len: int) -> Da
     tile = ["genome_taxid", "genome", "contig_id", "offset"]
     own = contigs.join(library.taxonomy, "taxid", "left_semi")
     tiles = tiles_of(own.withColumnRenamed("taxid", "genome_taxid"), read_len - 1, *tile[:2])
-    runs = tiles.select(*tile, F.inline(minimizer_runs("tile", library.scheme)))
-    hits = lookup(runs, library.index, ["minimizer"], "left")
+    runs, probe = (
+        some_tiles.select(*tile, F.inline(minimizer_runs("tile", library.scheme)))
+        for some_tiles in (tiles, tiles.sample(PROBE_FRACTION, seed=0))
+    )
+    hits = lookup(runs, library.index, ["minimizer"], "left", probe)
     hits = lookup(hits, library.taxonomy.select("taxid", "depth"), ["taxid"], "left")
 
     # Level 0 is no hit, and level n is the n-th node of the genome's lineage.

@@ -44,7 +44,12 @@ def build_tree(nodes: DataFrame) -> DataFrame:
         if (found["longest"] or 0) < reach:
             break
     under_root = F.col("above").isNull() & (F.get("lineage", 0) == F.lit(found["root"]))
-    return paths.where(under_root).select(
+    return _describe(paths.where(under_root))
+
+
+def _describe(paths: DataFrame, *keep: str) -> DataFrame:
+    """A node's columns, which all follow from its lineage."""
+    return paths.select(
         "taxid",
         F.try_element_at("lineage", F.lit(-2)).alias("parent_taxid"),
         F.element_at("lineage_ranks", -1).alias("taxon_rank"),
@@ -52,13 +57,15 @@ def build_tree(nodes: DataFrame) -> DataFrame:
         _rank_code().alias("rank_code"),
         "lineage",
         "lineage_ranks",
+        *keep,
     )
 
 
 def _lengthen(paths: DataFrame) -> DataFrame:
     """Prepend to each path the paths above it; ``above`` is null once a path starts at a top."""
     upper = paths.toDF("upper_taxid", "upper_above", "upper_lineage", "upper_ranks")
-    # A finished path looks up its own taxid, since null keys would all meet in one partition.
+    finished, paths = paths.where("above IS NULL"), paths.where("above IS NOT NULL")
+    # A path that finishes on the way looks up its own taxid; null keys would meet in one task.
     next_node = F.expr("coalesce(above, taxid) = upper_taxid")
     for _ in range(PATH_GROWTH - 1):
         paths = paths.join(upper, next_node).selectExpr(
@@ -67,7 +74,7 @@ def _lengthen(paths: DataFrame) -> DataFrame:
             "if(above IS NULL, lineage, concat(upper_lineage, lineage)) AS lineage",
             "if(above IS NULL, lineage_ranks, concat(upper_ranks, lineage_ranks)) AS lineage_ranks",
         )
-    return paths
+    return paths.union(finished)
 
 
 def _rank_code() -> Column:
@@ -106,16 +113,20 @@ def subtree_above(tree: DataFrame, taxa: DataFrame) -> DataFrame:
     ``leave``. The numbers are only stable once the result is stored.
     """
     leaves = tree.join(taxa.select("taxid").distinct(), "taxid", "left_semi")
-    nodes = tree.join(leaves.select(F.explode("lineage").alias("taxid")), "taxid", "left_semi")
+    down_to_node = {name: F.slice(name, 1, "length") for name in ("lineage", "lineage_ranks")}
     after_clade = F.array_append("lineage", F.lit(GREATEST_TAXID))
-    details = (F.any_value(name).alias(name) for name in tree.drop("taxid").columns)
-    return (
-        nodes.withColumn("moment", F.explode(F.array("lineage", after_clade)))
+    walked = (
+        leaves.withColumn("length", F.explode(F.sequence(F.lit(1), F.array_size("lineage"))))
+        .withColumns(down_to_node)
+        .withColumn("moment", F.explode(F.array("lineage", after_clade)))
         .orderBy("moment")
         .withColumn("step", F.monotonically_increasing_id())
-        .groupBy("taxid")
-        .agg(*details, F.min("step").alias("enter"), F.max("step").alias("leave"))
+        .groupBy(F.element_at("lineage", -1).alias("taxid"), *down_to_node)
+        .agg(F.min("step").alias("enter"), F.max("step").alias("leave"))
     )
+    nodes = _describe(walked, "enter", "leave")
+    is_named = "taxon_name" in tree.columns
+    return nodes.join(tree.select("taxid", "taxon_name"), "taxid") if is_named else nodes
 
 
 def with_common_ancestor(spans: DataFrame, subtree: DataFrame) -> DataFrame:

@@ -71,6 +71,10 @@ class Progress:
             return rows
         return self._held_by(self.start, stage, rows)
 
+    def own_version(self, stage: str) -> Version:
+        """Where this start writes the stage; :meth:`publish` marks that version done."""
+        return self.stage(stage).version(self.start)
+
     def publish(self, stage: str) -> AbstractContextManager[Version]:
         return self.stage(stage).publish(self.start)
 

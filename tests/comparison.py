@@ -67,3 +67,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = map(tuple, frame.select(*columns or frame.columns).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cladewise.operators import skew
 from cladewise.operators.membership import BloomFilter
 from cladewise.storage import materialize
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +25,6 @@ def frame(session, events):
     return session.createDataFrame(events, "key string, position long, value long")
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_small_table_is_broadcast(spark):
     table = materialize(spark.range(5))
     assert "Exchange hashpartitioning" not in plan_of(skew.lookup(spark.range(99), table, ["id"]))

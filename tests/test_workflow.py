@@ -7,7 +7,7 @@ import pytest
 from cladewise.errors import InputError
 from cladewise.operators import notes
 from cladewise.plans.batch import BatchSettings, classify_folder
-from cladewise.plans.workflow import SOURCES, Genomes, Workflow, WorkflowSettings
+from cladewise.plans.workflow import STAGES, Genomes, Workflow, WorkflowSettings
 from cladewise.sources import classifier_files
 from cladewise.sources.abundance_files import ESTIMATE_HEADER
 from cladewise.sources.status_log import LOG_HEADER, read_notes
@@ -33,13 +33,13 @@ def raw(tmp_path, own_bases) -> Path:
 
 
 def stored_rows(workflow: Workflow) -> dict[str, list[tuple]]:
-    return {stage: rows_of(workflow.table(stage).drop("record_id")) for stage in SOURCES}
+    return {stage: rows_of(workflow.table(stage).drop("record_id")) for stage in STAGES}
 
 
 def test_every_stage_publishes_its_files(spark, study, library_folder, raw, tmp_path):
     workflow = Workflow(spark, str(raw), f"{tmp_path}/out", library_folder.path)
     workflow.run(genomes=Genomes(study["fasta_records"], study["genomes"]))
-    files = {stage: read_files(tmp_path / "out" / stage / "version=1/files") for stage in SOURCES}
+    files = {stage: read_files(tmp_path / "out" / stage / "version=1/files") for stage in STAGES}
 
     assert files["lengths"]["NONE_read_length_dist.txt"] == "r0 x\t40\n"
     assert files["kmer_matrix"]["NONE_kmer_dist.csv"].splitlines()[1].startswith("40,1,21,20,")
