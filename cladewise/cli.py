@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import NoReturn
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,8 @@ from cladewise.storage import OutputFolder, release_scratch, write_table
 from cladewise.streaming import jobs
 from cladewise.streaming.replay import watch_folder
 
+EXIT_REFUSED = 1
+
 # Each streaming job, and the table whose rows arrive for it.
 STREAMS = {
     "land-reads": (jobs.ReadLanding, "fastq_records"),
@@ -295,8 +298,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job_type(spark, args.output, *arguments).start(arriving, **trigger).awaitTermination()
 
 
+class _Parser(argparse.ArgumentParser):
+    def error(self, message: str) -> NoReturn:
+        """Refuse a command line with status 1; argparse's own 2 would read as failed samples."""
+        self.exit(EXIT_REFUSED, f"{self.format_usage()}{self.prog}: error: {message}\n")
+
+
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("cladewise", description=__doc__)
+    parser = _Parser("cladewise", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for run, required, defaults in _COMMANDS:
         name = run.__name__.replace("_", "-")
@@ -316,7 +325,7 @@ def execute(spark: SparkSession, args: Namespace) -> int:
         return args.run(spark, args) or 0
     except InputError as error:
         log.error("%s", error)
-        return 1
+        return EXIT_REFUSED
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -103,8 +103,7 @@ def stage_durations(notes: DataFrame) -> DataFrame:
     Classification logs no OK of its own: it has ended well once estimation writes a note.
     """
     fields = F.struct("noted_at", "stage", "taxon_rank", "status")
-    backwards = F.bitwise_not("note_id")
-    starts = with_preceding(notes, ["sample_id"], backwards, fields, "next")
+    starts = with_preceding(notes, ["sample_id"], [F.desc("note_id")], fields, "next")
     same_step = F.expr("next.stage = stage AND next.taxon_rank = taxon_rank")
     moved_on = (F.col("stage") == CLASSIFY_STAGE) & (F.col("next.stage") == ESTIMATE_STAGE)
     ending = F.when(same_step & F.col("next.status").isin(*OUTCOMES), F.col("next.status"))

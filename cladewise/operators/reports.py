@@ -105,7 +105,7 @@ def recover_parents(lines: DataFrame) -> DataFrame:
     roles = complete.withColumn("level", F.explode(F.array("depth", F.col("depth") - 1)))
     offers = F.col("level") == F.col("depth")
     offer = F.when(offers, F.col("taxid"))
-    answered = with_preceding(roles, [*REPORT, "level"], F.col("line_no"), offer, "parent_taxid")
+    answered = with_preceding(roles, [*REPORT, "level"], ["line_no"], offer, "parent_taxid")
     return answered.where(~offers).drop("level")
 
 

@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from cladewise.functions.text import ColumnOrName
 from cladewise.session import size_setting, task_count
-from cladewise.storage import is_far_below, materialize, stored_bytes
+from cladewise.storage import is_far_below, materialize, materialize_measured, stored_bytes
 
 # The session setting, and its default, for the largest table that a lookup broadcasts.
 BROADCAST_LIMIT = "spark.cladewise.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = "128m"
 
 WORD_BYTES = 8
+# A hash table is taken to need this many times the bytes of its rows in Parquet.
 HASHING_MARGIN = 8
-# A key is hot if it holds HOT_SHARE of a sample of PROBE_FRACTION of the rows.
+# Hot keys are looked for in this share of the rows.
 PROBE_FRACTION = 0.01
-HOT_SHARE = 0.001
-# An ordered group is cut into blocks of 2^BLOCK_BITS positions, and a matrix into square tiles.
-BLOCK_BITS = 14
 TILE_ROWS = 256
 
 
@@ -55,25 +53,22 @@ def lookup(
 ) -> DataFrame:
     """An inner or left join of many ``rows``, some of whose keys are hot, with a stored table.
 
-    A table within the broadcast limit is broadcast. Otherwise both sides are shuffled: the
-    rows of each hot key are salted over all partitions, and only those keys' table rows are
-    copied. Hot keys are spotted in ``probe``, by default a sample of the rows. They number at
-    most 1 / HOT_SHARE, and which keys are taken for hot never changes the result.
+    A table within the broadcast limit is broadcast. Otherwise both sides are shuffled: the rows of
+    a hot key are salted over as many partitions as their share asks for, and only those keys' table
+    rows are copied. Hot keys are counted in ``probe``, by default a sample of the rows. Which keys
+    are taken for hot never changes the result.
     """
     spark, on = rows.sparkSession, list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    if probe is None:
-        probe = rows.sample(PROBE_FRACTION, seed=0)
     key = F.xxhash64(*on)
-    frequent = probe.select(key.alias("key")).freqItems(["key"], HOT_SHARE)
-    hot = F.broadcast(materialize(frequent.select(F.explode("key_freqItems").alias("_hot_key"))))
-    n_salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(task_count(spark))
+    hot = _hot_keys(rows.sample(PROBE_FRACTION, seed=0) if probe is None else probe, key)
+    n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, key == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key")
+        marked = side.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
     spread_rows = salted(rows, F.pmod(F.hash(*rows.columns), n_salts))
     copied_table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -83,6 +78,24 @@ def lookup(
     return spread_rows.join(copied_table, [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(probe: DataFrame, key: Column) -> DataFrame:
+    """The keys with over a quarter of a partition's rows, so at most four per partition."""
+    counts = probe.groupBy(key.alias("_hot_key")).count()
+    counts, found = materialize_measured(counts, total=F.sum("count"))
+    quarter = max((found["total"] or 0) / task_count(probe.sparkSession) / 4, 1)
+    n_salts = F.ceil(F.col("count") / quarter).cast("int")
+    return counts.where(F.col("count") > quarter).select("_hot_key", n_salts.alias("_n_salts"))
+
+
+def _in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows stored in sorted slices of equal size, with their ``_slice`` and ``_place``."""
+    return materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
@@ -91,11 +104,7 @@ def number_rows(
     The rows are range-partitioned, so a large group spans many slices. A row's number is its
     place in its slice plus the group's rows in the slices before.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    sliced = _in_slices(rows, [*keys, *order])
     up_to_slice = Window.partitionBy(*keys).orderBy("_slice")
     shifts = (
         sliced.groupBy(*keys, "_slice")
@@ -123,37 +132,30 @@ def top_per_group(
 
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    value: Column,
-    name: str,
-    block_bits: int = BLOCK_BITS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: Column, name: str
 ) -> DataFrame:
-    """Add the last non-null ``value`` at a smaller ``position`` in the row's group.
+    """Add the last non-null ``value`` before each row in a unique ``order`` of its group.
 
-    ``position`` is an integer that is unique within a group. The window runs over blocks of
-    positions, and only one row per block is needed to carry values from block to block.
+    The window runs within slices, and only one row per group and slice is needed to carry values
+    from slice to slice.
     """
-    blocks = [*keys, "_block"]
-    marked = rows.withColumns(
-        {"_position": position, "_block": F.shiftright(position, block_bits), "_value": value}
-    )
+    part = [*keys, "_slice"]
+    sliced = _in_slices(rows, [*keys, *order]).withColumn("_value", value)
 
-    def last_before(partition: Sequence[str], order: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(order)
+    def last_before(partition: Sequence[str], position: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(position)
         return F.last("_value", True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    filled_position = F.when(F.col("_value").isNotNull(), F.col("_position"))
+    filled_place = F.when(F.col("_value").isNotNull(), F.col("_place"))
     carried = (
-        marked.groupBy(*blocks)
-        .agg(F.max_by("_value", filled_position).alias("_value"))
-        .select(*blocks, last_before(keys, "_block").alias("_carried"))
+        sliced.groupBy(*part)
+        .agg(F.max_by("_value", filled_place).alias("_value"))
+        .select(*part, last_before(keys, "_slice").alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
     return (
-        marked.withColumn("_near", last_before(blocks, "_position"))
-        .join(carried, blocks, "left")
+        sliced.withColumn("_near", last_before(part, "_place"))
+        .join(carried, part, "left")
         .select(*rows.columns, F.coalesce("_near", "_carried").alias(name))
     )
 

@@ -38,7 +38,7 @@ class Location:
 
     def uri(self) -> str:
         """The absolute path as an encoded URI, as Spark shows it in file metadata."""
-        return self._path.suffix("").toUri().toString().replace(":///", ":/", 1)
+        return self._path.toUri().toString().replace(":///", ":/", 1)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

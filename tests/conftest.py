@@ -24,6 +24,8 @@ CRAMPED = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
+# Tiny jobs never pay back the optimizing compiler; without it the tests need half the CPU time.
+SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": SHORT_JOBS_JVM,
         "spark.log.level": "ERROR",
     }
     session = start_session("tests", "local[*]", settings)

@@ -68,10 +68,14 @@ def test_top_rows_with_and_without_the_group_limit(spark, n):
     assert ("WindowGroupLimit" in plan_of(top)) == (n == 3)
 
 
-def test_preceding_values_are_carried_over_blocks(spark, events):
-    rows = skew.with_preceding(
-        frame(spark, events), ["key"], F.col("position"), F.col("value"), "before", block_bits=4
-    )
+def test_preceding_values_are_carried_over_slices(spark, events):
+    # With five rows per slice, many slices hold no value at all.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "300")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = frame(session, events)
+    rows = skew.with_preceding(rows, ["key"], ["position"], F.col("value"), "before")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
 
     def before(key, position):
         earlier = [v for k, p, v in events if k == key and p < position and v is not None]
