@@ -16,7 +16,7 @@ from cladewise.operators.classify import CallRules
 from cladewise.operators.lengths import KmerSizes
 from cladewise.plans import batch, ingest, library, stages, workflow
 from cladewise.plans.findings import log
-from cladewise.session import start_session
+from cladewise.session import handles_any_file_name, start_session
 from cladewise.sources import classifier_files, fasta, status_log, taxdump, textfiles
 from cladewise.sources.build_config import read_build_config
 from cladewise.sources.library import LibraryFolder
@@ -322,6 +322,10 @@ def build_parser() -> argparse.ArgumentParser:
 def execute(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command in a session and return its exit status."""
     try:
+        require(
+            handles_any_file_name(spark),
+            "Java cannot open files with names beyond ASCII in this locale; set LC_ALL=C.UTF-8",
+        )
         return args.run(spark, args) or 0
     except InputError as error:
         log.error("%s", error)

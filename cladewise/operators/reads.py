@@ -52,9 +52,9 @@ def check_records(records: DataFrame) -> DataFrame:
     )
 
 
-def valid_reads(checked: DataFrame) -> DataFrame:
-    """The well-formed records as reads: ``read_name``, upper-case ``seq``, ``qual``, ``length``."""
-    reads = checked.where(F.col("fault").isNull()).withColumns(
+def with_read_fields(checked: DataFrame) -> DataFrame:
+    """The records with ``read_name``, upper-case ``seq``, ``qual`` and ``length``."""
+    return checked.withColumns(
         {
             "read_name": F.substr("header_line", F.lit(2)),
             "seq": upper_ascii(or_empty("seq")),
@@ -62,7 +62,11 @@ def valid_reads(checked: DataFrame) -> DataFrame:
             "length": F.length(or_empty("seq")),
         }
     )
-    return reads.drop("fault", "header_line")
+
+
+def valid_reads(checked: DataFrame) -> DataFrame:
+    """The well-formed records as reads."""
+    return with_read_fields(checked.where(F.col("fault").isNull())).drop("fault", "header_line")
 
 
 def malformed_records(checked: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from cladewise.storage import write_table
 log = logging.getLogger("cladewise")
 
 
-def report(rows: DataFrame, path: str, what: str) -> int:
-    """Write ``rows`` as a table, log a warning if there are any, and return their number."""
-    observation = Observation()
-    write_table(rows.observe(observation, F.count("*").alias("n")), path)
-    n_rows = observation.get["n"]
+def warn_of(n_rows: int, path: str, what: str) -> None:
     if n_rows:
         log.warning("%s: %d, listed in %s", what, n_rows, path)
-    return n_rows
+
+
+def report(rows: DataFrame, path: str, what: str) -> None:
+    """Write ``rows`` as a table, and log a warning if there are any."""
+    observation = Observation()
+    write_table(rows.observe(observation, F.count("*").alias("n")), path)
+    warn_of(observation.get["n"], path, what)

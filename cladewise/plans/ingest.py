@@ -1,25 +1,32 @@
 """Jobs that turn raw input files into validated tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.operators import genomes, reads, taxonomy
-from cladewise.plans.findings import report
+from cladewise.plans.findings import report, warn_of
 from cladewise.session import concurrently
 from cladewise.sources import fasta, fastq, taxdump
-from cladewise.storage import OutputFolder, Version, materialize, write_table
+from cladewise.storage import OutputFolder, Version, materialize, write_table, write_tables
 
 
 def store_reads(records: DataFrame, version: Version) -> DataFrame:
-    """Store the well-formed records as reads divided by sample, and quarantine the others."""
+    """Store the well-formed records as reads divided by sample, and quarantine the others.
+
+    The records come file by file, so this takes one pass over the files and no shuffle.
+    """
     checked = reads.check_records(records)
-    valid, malformed = reads.valid_reads(checked), reads.malformed_records(checked)
-    stored, _ = concurrently(
-        records.sparkSession,
-        lambda: write_table(valid, version / "table", "sample_id"),
-        lambda: report(malformed, version / "quarantine", "malformed records"),
+    is_malformed, faults = F.col("fault").isNotNull(), Observation()
+    rows = (
+        reads.with_read_fields(checked)
+        .withColumn("header_line", F.when(is_malformed, F.col("header_line")))
+        .observe(faults, F.count("fault").alias("n"))
     )
-    return stored
+    table = F.when(is_malformed, "quarantine").otherwise("table")
+    columns = {"table": reads.valid_reads(checked).columns, "quarantine": checked.columns}
+    stored = write_tables(rows, version.path, table, columns, "sample_id")
+    warn_of(faults.get["n"], version / "quarantine", "malformed records")
+    return stored["table"]
 
 
 def ingest_fastq(spark: SparkSession, raw_folder: str, output: str) -> DataFrame:

@@ -35,6 +35,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def handles_any_file_name(spark: SparkSession) -> bool:
+    """Whether the JVM started in a UTF-8 locale; else it fails on, or skips, a sample like Sö1."""
+    return spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the jobs count on, keeping any that the user has chosen."""
     cores = spark.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -138,6 +138,30 @@ def write_table(rows: DataFrame, path: str, *divided_by: str) -> DataFrame:
     if divided_by:
         rows = rows.hint("rebalance", *divided_by)
     rows.write.partitionBy(*divided_by).parquet(path)
+    return _declare_table(rows, path, divided_by)
+
+
+def write_tables(
+    rows: DataFrame, folder: str, table: Column, columns: Mapping[str, list[str]], *divided_by: str
+) -> dict[str, DataFrame]:
+    """Deal rows out to several new tables in one pass, without a shuffle, and return those.
+
+    ``table`` names each row's table below ``folder``, and ``columns`` lists each table's columns.
+    Every task should hold only a few values of ``divided_by``.
+    """
+    spark, dealt = rows.sparkSession, f"{folder}/_dealt"
+    rows.withColumn("table", table).write.partitionBy("table", *divided_by).parquet(dealt)
+    for name in columns:
+        written = Location(spark, f"{dealt}/table={name}")
+        if written.exists():
+            written.move_to(Location(spark, f"{folder}/{name}"))
+    return {
+        name: _declare_table(rows.select(*own), f"{folder}/{name}", divided_by)
+        for name, own in columns.items()
+    }
+
+
+def _declare_table(rows: DataFrame, path: str, divided_by: Sequence[str]) -> DataFrame:
     layout = {"schema": rows.schema.jsonValue(), "divided_by": divided_by}
     Location(rows.sparkSession, f"{path}/{SCHEMA_FILE}").write_json(layout)
     return read_table(rows.sparkSession, path)
