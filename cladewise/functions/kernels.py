@@ -6,20 +6,18 @@ they are interpreted element by element and are tens of times slower.
 """
 
 import itertools
-from collections.abc import Callable, Iterator
-from operator import itemgetter
-from typing import Any
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cladewise.functions.batches import GOLDEN_GAMMA
+
 AMBIGUOUS = 4
 MAX_PACKED_BASES = 31
 BASES_PER_SLICE = 1 << 16
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def _code_table(letters: bytes) -> np.ndarray:
     table = np.full(256, AMBIGUOUS, np.uint8)
@@ -41,29 +39,6 @@ def in_slices(kernel: Callable[..., pa.Array], sequences: pa.Array, *parameters)
     return pa.concat_arrays([kernel(part, *parameters) for part in slices])
 
 
-def stretches_of(
-    batches: Iterator[pa.RecordBatch], column: str
-) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
-    """For a partition sorted by ``column``, each value with its rows, batch by batch."""
-
-    def pieces() -> Iterator[tuple[Any, pa.RecordBatch]]:
-        for batch in batches:
-            runs = pc.run_end_encode(batch[column])
-            cuts = itertools.pairwise([0, *runs.run_ends.to_pylist()])
-            yield from zip(runs.values.to_pylist(), (batch[start:end] for start, end in cuts))
-
-    for value, group in itertools.groupby(pieces(), itemgetter(0)):
-        yield value, map(itemgetter(1), group)
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit integers evenly over all unsigned ones, one to one (SplitMix64)."""
-    mixed = values.astype(np.uint64) + _ODD_MULTIPLIER
-    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ mixed >> 31
-
-
 def letters_of(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One byte per character of all sequences, and the offsets at which the sequences start."""
     sequences = sequences.cast(pa.large_binary()).fill_null(b"")
@@ -160,8 +135,8 @@ def canonical_kmers(sequences: pa.Array, k: int) -> pa.Array:
     starts = _clean_starts(codes, offsets, k)
     forward, reverse = both_strands(codes, min(k, MAX_PACKED_BASES))
     if (extra := k - MAX_PACKED_BASES) > 0:
-        forward = forward[:-extra] * _ODD_MULTIPLIER + forward[extra:]
-        reverse = reverse[extra:] * _ODD_MULTIPLIER + reverse[:-extra]
+        forward = forward[:-extra] * GOLDEN_GAMMA + forward[extra:]
+        reverse = reverse[extra:] * GOLDEN_GAMMA + reverse[:-extra]
     kmers = np.minimum(forward, reverse)[starts].astype(np.int64)
     return _per_sequence(starts, offsets, pa.array(kmers))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.functions import kernels
+from cladewise.functions.batches import scramble, stretches_of
 from cladewise.operators.reads import spread_sequences
 from cladewise.operators.skew import lookup
 from cladewise.session import task_count
@@ -53,7 +54,7 @@ def _kmer_links(reads: DataFrame, k: int, kmers_per_bucket: int) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces in kernels.stretches_of(batches, "sample_id"):
+        for _, pieces in stretches_of(batches, "sample_id"):
             yield from (_parcels(piece, k) for piece in pieces)
 
     long_enough = reads.where(F.col("length") >= k)
@@ -87,7 +88,7 @@ def _parcels(reads: pa.RecordBatch, k: int) -> pa.RecordBatch:
     n_buckets, record_ids = reads["n_buckets"][0].as_py(), reads["record_id"].to_numpy()
     kmers = kernels.in_slices(kernels.canonical_kmers, reads["seq"], k)
     keys, nodes, links = _link_holders(
-        kernels.scramble(kmers.values.to_numpy()), np.repeat(record_ids, kmers.value_lengths())
+        scramble(kmers.values.to_numpy()), np.repeat(record_ids, kmers.value_lengths())
     )
     buckets, starts = np.unique((keys >> 32) * n_buckets >> 32, return_index=True)
     offsets = [*starts, len(keys), len(keys) + len(links)]

@@ -110,11 +110,9 @@ def recover_parents(lines: DataFrame) -> DataFrame:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """The counts on the first line of each stored report and taxid, null taxids included."""
-    return lines.groupBy(*REPORT, "taxid").agg(
-        F.min_by("clade_reads", "line_no").alias("clade_reads"),
-        F.min_by("direct_reads", "line_no").alias("direct_reads"),
-    )
+    """The counts and rank code on the first line of each stored report and taxid, even null."""
+    fields = ("clade_reads", "direct_reads", "rank_code")
+    return lines.groupBy(*REPORT, "taxid").agg(*(F.min_by(f, "line_no").alias(f) for f in fields))
 
 
 def classified_read_gate(lines: DataFrame, keys: Sequence[str] = REPORT) -> DataFrame:
@@ -139,29 +137,22 @@ def classified_read_gate(lines: DataFrame, keys: Sequence[str] = REPORT) -> Data
 
 def sweep_min_reads(lines: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """The taxa and reads that each stored report keeps and drops, per rank and threshold."""
-    codes = list(RANK_CODES.values())
-    taxa = lines.groupBy(*REPORT, "taxid").agg(
-        F.min_by("clade_reads", "line_no").alias("reads"),
-        F.min_by(F.array_position(F.lit(codes), F.col("rank_code")), "line_no").alias("rank_no"),
-    )
-
-    def tally(rank_no: int, code: str, threshold: int) -> Column:
-        counted = f"taxid IS NOT NULL AND reads > 0 AND rank_no = {rank_no}"
-        kept, dropped = (f"{counted} AND reads {test} {threshold:d}" for test in (">=", "<"))
-        return F.expr(
-            f"""struct('{code}' AS rank_code, {threshold:d} AS min_reads,
-                count_if({kept}) AS taxa_kept, sum(if({kept}, reads, 0)) AS reads_kept,
-                count_if({dropped}) AS taxa_dropped, sum(if({dropped}, reads, 0)) AS reads_dropped)
-            """
+    reads = F.col("clade_reads")
+    counted = first_lines(lines).where(F.col("taxid").isNotNull() & (reads > 0))
+    rank_codes = F.explode(F.lit(list(RANK_CODES.values())))
+    ranks = lines.select(*REPORT).distinct().withColumn("rank_code", rank_codes)
+    is_kept = reads >= F.col("min_reads")
+    return (
+        ranks.join(counted, ranks.columns, "left")
+        .withColumn("min_reads", F.explode(F.lit(list(thresholds))))
+        .groupBy(*ranks.columns, "min_reads")
+        .agg(
+            F.count_if(is_kept).alias("taxa_kept"),
+            F.sum(F.when(is_kept, reads).otherwise(0)).alias("reads_kept"),
+            F.count_if(~is_kept).alias("taxa_dropped"),
+            F.sum(F.when(~is_kept, reads).otherwise(0)).alias("reads_dropped"),
         )
-
-    tallies = [
-        tally(rank_no, code, threshold)
-        for rank_no, code in enumerate(codes, 1)
-        for threshold in thresholds
-    ]
-    per_report = taxa.groupBy(*REPORT).agg(F.array(*tallies).alias("tallies"))
-    return per_report.select(*REPORT, F.inline("tallies"))
+    )
 
 
 def audit_reports(lines: DataFrame, tree: DataFrame) -> DataFrame:

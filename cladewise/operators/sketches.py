@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.functions import kernels
+from cladewise.functions.batches import scramble, stretches_of
 from cladewise.functions.sequences import MinimizerScheme
 from cladewise.operators.classify import read_runs
 from cladewise.operators.genomes import build_members
@@ -35,7 +36,7 @@ Extractor = Callable[[pa.Array], pa.Array]
 
 
 def _hash_of(members: np.ndarray) -> np.ndarray:
-    return (kernels.scramble(members) >> 1).astype(np.int64)
+    return (scramble(members) >> 1).astype(np.int64)
 
 
 def _least_hashed(kept: np.ndarray, more: np.ndarray, size: int) -> np.ndarray:
@@ -65,7 +66,7 @@ def _sketches(reads: DataFrame, extractors: Mapping[int, Extractor], size: int)
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sample_id, pieces in kernels.stretches_of(batches, "sample_id"):
+        for sample_id, pieces in stretches_of(batches, "sample_id"):
             counts = dict.fromkeys(extractors, 0)
             kept = dict.fromkeys(extractors, np.zeros(0, np.int64))
             for piece in pieces:
@@ -76,8 +77,8 @@ def _sketches(reads: DataFrame, extractors: Mapping[int, Extractor], size: int)
             yield from (_sketch_row(sample_id, k, counts[k], kept[k]) for k in extractors)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sample_id, of_sample in kernels.stretches_of(batches, "sample_id"):
-            for k, pieces in kernels.stretches_of(of_sample, "k"):
+        for sample_id, of_sample in stretches_of(batches, "sample_id"):
+            for k, pieces in stretches_of(of_sample, "k"):
                 count, kept = 0, np.zeros(0, np.int64)
                 for piece in pieces:
                     count += sum(piece["n_values"].to_pylist())
@@ -256,7 +257,7 @@ def _band_keys(sorted_hashes: str) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def band_keys(sketches: pa.Array) -> pa.Array:
-        draws = kernels.scramble(np.arange(BINS * BINS + BANDS * BAND_BINS))
+        draws = scramble(np.arange(BINS * BINS + BANDS * BAND_BINS))
         preference = draws[: BINS * BINS].reshape(BINS, BINS)
         band_bins = draws[BINS * BINS :].reshape(BAND_BINS, BANDS) % BINS
         all_keys = []
@@ -268,7 +269,7 @@ def _band_keys(sorted_hashes: str) -> Column:
             least[empty] = hashes[first[preference[np.ix_(empty, filled)].argmin(axis=1)]]
             keys = np.arange(BANDS, dtype=np.uint64)
             for bins in band_bins:
-                keys = kernels.scramble(keys ^ least[bins])
+                keys = scramble(keys ^ least[bins])
             all_keys.append(keys.view(np.int64))
         return pa.array(all_keys, pa.list_(pa.int64()))
 

@@ -47,7 +47,9 @@ def original_name(name: ColumnOrName) -> Column:
 
 
 def first_folder(path: ColumnOrName) -> Column:
-    return original_name(F.substring_index(path, "/", 1))
+    """The name of the folder that a relative path starts with; empty if it has none."""
+    name = original_name(F.substring_index(path, "/", 1))
+    return F.when(as_column(path).contains("/"), name).otherwise("")
 
 
 def below_first_folder(path: ColumnOrName) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
-from cladewise.functions.kernels import stretches_of
+from cladewise.functions.batches import stretches_of
 from cladewise.functions.text import ColumnOrName, as_column, joined_line
 from cladewise.session import size_setting, task_count
 from cladewise.sources.filenames import below_first_folder, file_name, first_folder

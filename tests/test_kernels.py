@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from cladewise.errors import InputError
 from cladewise.functions import kernels
+from cladewise.functions.batches import scramble, stretches_of
 from cladewise.functions.sequences import MinimizerScheme
 from tests import brute_force
 
@@ -85,10 +86,10 @@ def test_slicing_does_not_change_the_result():
 
 def test_stretches_continue_across_batches():
     parts = (pa.record_batch({"key": keys}) for keys in (["a", "a", "b"], ["b"], ["b", "c"]))
-    sizes = [(key, list(map(len, rows))) for key, rows in kernels.stretches_of(parts, "key")]
+    sizes = [(key, list(map(len, rows))) for key, rows in stretches_of(parts, "key")]
     assert sizes == [("a", [2]), ("b", [1, 1, 1]), ("c", [1])]
 
 
 def test_scramble_spreads_consecutive_numbers():
-    counts = np.bincount((kernels.scramble(np.arange(16_000)) >> 60).astype(int))
+    counts = np.bincount((scramble(np.arange(16_000)) >> 60).astype(int))
     assert len(counts) == 16 and counts.min() > 850
