@@ -65,9 +65,10 @@ def read_fastq(spark: SparkSession, folder: str, listing: DataFrame | None = Non
 
     pieces = list_fastq(spark, folder) if listing is None else listing
     texts = ", ".join(f"{name} string" for name in ("file_path", *_LINES, "fault"))
+    # Dealt out from the largest down, the files give all tasks about the same number of bytes.
     records = (
-        pieces.select("piece_no", "piece", "file_path")
-        .repartition(task_count(spark))
+        pieces.repartitionById(task_count(spark), "size_rank")
+        .select("piece_no", "piece", "file_path")
         .mapInArrow(read_pieces, f"record_id bigint, {texts}")
     )
 

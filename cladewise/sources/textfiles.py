@@ -216,7 +216,7 @@ def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> D
     """The files below ``folder`` with one of the suffixes, without opening them.
 
     There is a row per physical file, in name order: ``piece_no``, ``piece``, ``bytes``,
-    ``modified`` and the escaped ``path`` of the file that it is, or is a part of.
+    ``size_rank``, ``modified`` and the escaped ``path`` of the file that it is, or is a part of.
     """
     file_system, base = task_file_system(existing(spark, folder).qualified())
     found = sorted(
@@ -230,6 +230,7 @@ def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> D
         "piece": pa.array(pieces, pa.string()),
         "path": pa.array([re.sub(PART_OF_FILE, "", piece) for piece in pieces], pa.string()),
         "bytes": pa.array(sizes, pa.int64()),
+        "size_rank": pc.rank(pa.array(sizes, pa.int64()), "descending").cast(pa.int32()),
         "modified": pa.array(times, pa.int64()),
     }
     return spark.createDataFrame(pa.table(listing))
