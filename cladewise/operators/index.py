@@ -33,12 +33,13 @@ class Library:
     index: DataFrame
     taxonomy: DataFrame
     scheme: MinimizerScheme
+    stored_prefilter: BloomFilter | None = None
 
     @cached_property
     def prefilter(self) -> BloomFilter | None:
         """For an index that is too large to broadcast, a filter that is within the limit."""
-        if fits_broadcast(self.index):
-            return None
+        if self.stored_prefilter or fits_broadcast(self.index):
+            return self.stored_prefilter
         return BloomFilter.of(self.index, "minimizer", broadcast_limit(self.index.sparkSession))
 
 

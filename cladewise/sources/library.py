@@ -10,9 +10,13 @@ from cladewise.errors import require
 from cladewise.functions.sequences import MinimizerScheme
 from cladewise.operators import index
 from cladewise.operators.index import Library
+from cladewise.operators.membership import BloomFilter
+from cladewise.operators.skew import broadcast_limit
 from cladewise.operators.taxonomy import subtree_above
 from cladewise.sources.classifier_files import write_distribution
-from cladewise.storage import OutputFolder, materialize, read_table, write_table
+from cladewise.storage import Location, OutputFolder, Version, materialize, read_table, write_table
+
+SHAPE_FILE = "_SHAPE"
 
 
 class LibraryFolder:
@@ -38,6 +42,7 @@ class LibraryFolder:
             index=read_table(self.spark, version / "table"),
             taxonomy=read_table(self.spark, version / "taxonomy"),
             scheme=MinimizerScheme(**self.indexes.facts()["scheme"]),
+            stored_prefilter=self._read_prefilter(version),
         )
 
     def index_id(self) -> str | None:
@@ -62,7 +67,9 @@ class LibraryFolder:
         with self.indexes.publish(id=uuid4().hex, scheme=asdict(scheme), **facts) as version:
             taxonomy = write_table(subtree_above(tree, contigs), version / "taxonomy")
             entries = write_table(index.build_index(contigs, taxonomy, scheme), version / "table")
-        return Library(entries, taxonomy, scheme)
+            library = Library(entries, taxonomy, scheme)
+            self._write_prefilter(library, version)
+        return library
 
     def extend_index(self, contigs: DataFrame, tree: DataFrame, **facts: Any) -> DataFrame:
         """Merge further contigs into the index, without the old ones; return what changes."""
@@ -73,7 +80,8 @@ class LibraryFolder:
             added = materialize(index.build_index(contigs, taxonomy, old.scheme))
             changes = index.index_changes(old.index, added, taxonomy)
             changes = write_table(changes, version / "changes")
-            write_table(index.apply_changes(old.index, changes), version / "table")
+            entries = write_table(index.apply_changes(old.index, changes), version / "table")
+            self._write_prefilter(Library(entries, taxonomy, old.scheme), version)
         return changes
 
     def publish_distribution(self, contigs: DataFrame, read_len: int, **facts: Any) -> DataFrame:
@@ -83,3 +91,21 @@ class LibraryFolder:
             stored = write_table(distribution, version / "table")
             write_distribution(stored, version / "files")
         return stored
+
+    def _prefilter_path(self, version: Version) -> str:
+        """A filter is sized for one broadcast limit; a session with another makes its own."""
+        return version / f"prefilter/{broadcast_limit(self.spark)}"
+
+    def _write_prefilter(self, library: Library, version: Version) -> None:
+        if bloom := library.prefilter:
+            path = self._prefilter_path(version)
+            write_table(bloom.table, path)
+            shape = {"n_rows": bloom.n_rows, "n_probes": bloom.n_probes}
+            Location(self.spark, f"{path}/{SHAPE_FILE}").write_json(shape)
+
+    def _read_prefilter(self, version: Version) -> BloomFilter | None:
+        path = self._prefilter_path(version)
+        shape = Location(self.spark, f"{path}/{SHAPE_FILE}")
+        if not shape.exists():
+            return None
+        return BloomFilter(read_table(self.spark, path), **shape.read_json())

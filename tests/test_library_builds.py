@@ -8,7 +8,7 @@ from cladewise.errors import InputError
 from cladewise.functions.sequences import MinimizerScheme
 from cladewise.operators import genomes, index
 from cladewise.plans.library import BuildSettings, build_libraries, tag_genomes
-from cladewise.queries.study import SCHEME
+from cladewise.queries.study import SCHEME, Study
 from cladewise.sources.library import LibraryFolder
 from cladewise.sources.tables import SCHEMAS
 from cladewise.storage import OutputFolder
@@ -69,6 +69,15 @@ def test_a_build_follows_its_configuration_with_the_least_work(spark, inputs, tm
     assert other_k.folder.open().scheme.k == 25 and not other_k.folder.has_distribution(50)
 
 
+def test_a_large_index_is_stored_with_its_filter(spark, cramped, awkward, tmp_path):
+    study = Study(cramped, awkward.folder)
+    LibraryFolder(cramped, str(tmp_path)).publish_index(study.build_contigs(), study.tree, SCHEME)
+    library = LibraryFolder(cramped, str(tmp_path)).open()
+    assert all(str(tmp_path) in file for file in library.prefilter.table.inputFiles())
+    assert library.prefilter.sift(library.index, "minimizer").count() == library.index.count()
+    assert LibraryFolder(spark, str(tmp_path)).open().prefilter is None
+
+
 def test_an_incomplete_taxonomy_is_refused(study, inputs, tmp_path):
     with pytest.raises(InputError, match="nodes.dmp is missing"):
         build_libraries(study["library_builds"], *inputs[:2], str(tmp_path), f"{tmp_path}/out")
