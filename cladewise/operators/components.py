@@ -152,15 +152,22 @@ def connected_components(edges: DataFrame, max_edges_per_task: int, level: int =
 
 
 def _solve(edges: pa.Table) -> pa.Table:
-    """Union-find over one sample's edges, hooking larger roots under smaller ones in bulk."""
     ends = np.stack([edges["node"].to_numpy(), edges["other"].to_numpy()])
     nodes, ends = np.unique(ends, return_inverse=True)
+    return pa.table({"node": nodes, "component": nodes[least_reachable(ends, len(nodes))]})
+
+
+def least_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the least node that the edges ``ends[0]``-``ends[1]`` lead to.
+
+    This is union-find that hooks larger roots under smaller ones in bulk.
+    """
     ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    return root

@@ -53,15 +53,32 @@ def lookup(
 ) -> DataFrame:
     """An inner or left join of many ``rows``, some of whose keys are hot, with a stored table.
 
-    A table within the broadcast limit is broadcast. Otherwise both sides are shuffled: the rows of
-    a hot key are salted over as many partitions as their share asks for, and only those keys' table
-    rows are copied. Hot keys are counted in ``probe``, by default a sample of the rows. Which keys
-    are taken for hot never changes the result.
+    A table within the broadcast limit is broadcast, and any other goes through :func:`salted_join`.
     """
-    spark, on = rows.sparkSession, list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how, probe)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it is within the limit; for keys that are not hot."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join that shuffles both sides and spreads the hot keys of ``rows``.
+
+    The rows of a hot key are salted over as many partitions as their share asks for, and only those
+    keys' table rows are copied. Hot keys are counted in ``probe``, by default a sample of the rows.
+    Which keys are taken for hot never changes the result.
+    """
+    spark, on = rows.sparkSession, list(on)
     key = F.xxhash64(*on)
     hot = _hot_keys(rows.sample(PROBE_FRACTION, seed=0) if probe is None else probe, key)
     n_salts = F.coalesce("_n_salts", F.lit(1))
@@ -70,7 +87,8 @@ def lookup(
         marked = side.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread_rows = salted(rows, F.pmod(F.hash(*rows.columns), n_salts))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    spread_rows = salted(rows, F.pmod(F.hash(*hashable), n_salts))
     copied_table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # If a partition of the table is small, hashing it spares the sort of the many rows.
     is_thin = stored_bytes(table) < task_count(spark) * broadcast_limit(spark) // HASHING_MARGIN

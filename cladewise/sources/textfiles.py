@@ -70,7 +70,7 @@ def write_files(
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = task_file_system(target)
         for name, pieces in stretches_of(batches, "file"):
-            _write_file(file_system, f"{base}/{name}", map(_joined_text, pieces))
+            write_file(file_system, f"{base}/{name}", map(_joined_text, pieces))
         yield from ()
 
     large = _large_files(fragments) if divisible else None
@@ -111,8 +111,11 @@ def _joined_text(rows: pa.RecordBatch) -> pa.Buffer:
     return pc.binary_join(texts, b"")[0].as_buffer()
 
 
-def _write_file(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -> None:
-    """Write under a hidden name and rename, so a lost or repeated task leaves no torn file."""
+def write_file(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -> None:
+    """Write under a hidden name and rename, so a lost or repeated task leaves no torn file.
+
+    If the name ends in ``.gz``, each block becomes a gzip member of its own.
+    """
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     is_gzip = path.endswith(".gz")

@@ -101,14 +101,14 @@ def release_scratch(spark: SparkSession) -> None:
         folder._fs.delete(folder._path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that instead.
 
     This cuts lineage in a way that outlives any executor, and it gives the planner the true size
     of the rows when it chooses between broadcasting and shuffling them.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -183,6 +183,44 @@ def read_table(spark: SparkSession, *paths: str, base: str | None = None) -> Dat
     return rows.select(*schema.names, *(name for name in rows.columns if name not in schema.names))
 
 
+def write_bucketed(rows: DataFrame, path: str, key: str, n_buckets: int) -> DataFrame:
+    """Write a new Parquet table in hash buckets sorted by ``key``, and return it as read back."""
+    spark = rows.sparkSession
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    with _passing_table(spark) as name:
+        writer.saveAsTable(name, "parquet", path=Location(spark, path).qualified())
+    layout = {"schema": rows.schema.jsonValue(), "divided_by": [], "buckets": [key, n_buckets]}
+    Location(spark, f"{path}/{SCHEMA_FILE}").write_json(layout)
+    return read_bucketed(spark, path)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table made by :func:`write_bucketed`. Joins on its key do not shuffle it."""
+    layout = Location(spark, f"{path}/{SCHEMA_FILE}").read_json()
+    key, n_buckets = layout["buckets"]
+    location = Location(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table(spark) as name:
+        spark.sql(
+            f"""CREATE TABLE {name} ({StructType.fromJson(layout["schema"]).toNullable().toDDL()})
+            USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets} BUCKETS
+            LOCATION '{location}'"""
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A catalog name for the block, since Spark knows of buckets only through its catalog.
+
+    The table is external, so its files stay when the name is given up.
+    """
+    name = f"cladewise_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @dataclass(frozen=True)
 class Version:
     """One numbered state of an output folder."""
@@ -227,10 +265,14 @@ class OutputFolder:
         require(current is not None, f"{self.path} holds no finished output")
         return read_table(self.spark, current / name)
 
+    def next_number(self) -> int:
+        """A number that no version has, finished or not."""
+        return max(self._numbers(""), default=0) + 1
+
     @contextmanager
     def publish(self, number: int | None = None, **facts: Any) -> Iterator[Version]:
         """Hand out an unused version, and mark it done if the block ends without an error."""
-        version = self.version(number or max(self._numbers(""), default=0) + 1)
+        version = self.version(number or self.next_number())
         yield version
         Location(self.spark, version / DONE_MARK).write_json(facts)
 

@@ -50,8 +50,15 @@ def cramped(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def supplied() -> SqlStudy:
-    return SqlStudy(str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
+def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def supplied(data_dir) -> SqlStudy:
+    return SqlStudy(str(data_dir / "sf0.01"))
 
 
 @pytest.fixture(scope="session")
