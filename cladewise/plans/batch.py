@@ -7,17 +7,18 @@ files still go through classification and estimation in one plan.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.operators import abundance, notes, reads, reports
 from cladewise.operators.classify import CALL_COLUMNS, CallRules, classify
+from cladewise.operators.skew import lookup
 from cladewise.plans.findings import log, report
 from cladewise.session import concurrently
 from cladewise.sources import abundance_files, classifier_files, fastq
 from cladewise.sources.library import LibraryFolder
-from cladewise.sources.status_log import append_notes
+from cladewise.sources.status_log import append_notes, notes_on
 from cladewise.storage import OutputFolder, materialize, write_table
 from cladewise.vocabulary import (
     BATCH_MIN_READS,
@@ -64,55 +65,62 @@ def classify_folder(
     library_path: str,
     output: str,
     settings: BatchSettings = BatchSettings(),
+    estimation_library: str | None = None,
 ) -> BatchResult:
     """Classify and estimate each file, and append what happened to the log in ``output/log``.
 
     Without ``continue_on_error``, files after the first failing one, in path order, are left out.
+    Estimates use the library's read distribution, or that of the ``estimation_library``.
     """
     listing = fastq.list_fastq(spark, raw_folder)
     require(not listing.isEmpty(), f"no {FASTQ_SUFFIX} files below {raw_folder}")
     stored = LibraryFolder(spark, library_path)
-    library, distribution = stored.open(), stored.distribution(settings.read_len)
+    estimator = LibraryFolder(spark, estimation_library or library_path)
+    library, distribution = stored.open(), estimator.distribution(settings.read_len)
+    tree, ranks, log_folder = estimator.tree_with(stored), settings.ranks, f"{output}/log"
 
-    with OutputFolder(spark, output).publish() as version:
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
         checked = materialize(reads.check_records(fastq.read_fastq(spark, raw_folder, listing)))
         malformed = reads.malformed_records(checked)
         files = _files_to_process(listing, malformed, settings.continue_on_error)
         sound = files.where(F.col("fault").isNull()).select("file_path", "sample_id")
-        sound_reads = reads.valid_reads(checked).drop("sample_id").join(sound, "file_path")
-        calls = classify(sound_reads, library, settings.rules, hit_lists=True)
-        starts = _notes(files, 0, CLASSIFY_STAGE, NO_RANK, "START", "classifying")
-        calls, *_ = concurrently(
+        concurrently(
             spark,
-            lambda: write_table(calls.select(*CALL_COLUMNS, "hit_list"), version / "calls"),
-            lambda: append_notes(starts, f"{output}/log"),
-            lambda: report(malformed, version / "quarantine", "malformed records"),
+            lambda: append_notes(_starts(files, CLASSIFY_STAGE, [NO_RANK]), log_folder),
+            lambda: report(malformed, draft / "quarantine", "malformed records"),
         )
+        sound_reads = lookup(reads.valid_reads(checked).drop("sample_id"), sound, ["file_path"])
+        calls = classify(sound_reads, library, settings.rules, hit_lists=True)
+        calls = write_table(calls.select(*CALL_COLUMNS, "hit_list"), draft / "calls")
+        clades = write_table(reports.clade_report(calls, library.taxonomy), draft / "reports")
+        is_root = (F.col("depth") == 0) & (F.col("taxid") != UNCLASSIFIED_TAXID)
+        classified = files.join(clades.where(is_root), "sample_id", "left_semi")
+
+        def estimate() -> DataFrame:
+            append_notes(_starts(classified, ESTIMATE_STAGE, ranks), log_folder)
+            rule = (ranks, settings.min_reads)
+            rows = abundance.estimate_abundance(clades, distribution, tree, *rule)
+            return write_table(abundance.with_labels(rows, tree), draft / "estimates")
 
-        clades = write_table(reports.clade_report(calls, library.taxonomy), version / "reports")
-        estimates = abundance.estimate_abundance(
-            clades, distribution, library.taxonomy, settings.ranks, settings.min_reads
-        )
-        estimates = abundance.with_labels(estimates, library.taxonomy)
         estimates, *_ = concurrently(
             spark,
-            lambda: write_table(estimates, version / "estimates"),
-            lambda: classifier_files.write_calls(calls, version / "files"),
-            lambda: classifier_files.write_clade_reports(clades, version / "files"),
+            estimate,
+            lambda: classifier_files.write_calls(calls, draft / "files"),
+            lambda: classifier_files.write_clade_reports(clades, draft / "files"),
         )
-
-        outcomes = materialize(_outcomes(files, clades, estimates, settings.ranks))
-        endings = _closing_notes(outcomes, settings.ranks)
+        outcomes = materialize(_outcomes(files, classified, estimates, ranks))
+        endings = _closing_notes(outcomes, ranks)
         profiles = estimates.select("sample_id", "taxon_rank").distinct()
-        table, tally, _ = concurrently(
+        tally, *_ = concurrently(
             spark,
-            lambda: write_table(_published(outcomes), version / "table"),
-            lambda: endings.agg(*notes.tallies(settings.ranks)).first(),
-            lambda: abundance_files.write_estimates(estimates, profiles, version / "files"),
+            lambda: endings.agg(*notes.tallies(ranks)).first(),
+            lambda: write_table(_published(outcomes), draft / "table"),
+            lambda: abundance_files.write_estimates(estimates, profiles, draft / "files"),
         )
-    append_notes(endings, f"{output}/log")
+    append_notes(endings, log_folder)
     log.info("processed %d files, %d failed", tally.n_processed, tally.n_failed)
-    return BatchResult(table, tally.n_processed, tally.n_failed)
+    return BatchResult(folder.table(), tally.n_processed, tally.n_failed)
 
 
 def _files_to_process(listing: DataFrame, malformed: DataFrame, go_on: bool) -> DataFrame:
@@ -127,6 +135,7 @@ def _files_to_process(listing: DataFrame, malformed: DataFrame, go_on: bool) ->
         files.join(files.groupBy("sample_id").count(), "sample_id")
         .join(faults, "file_path", "left")
         .select("file_path", sample_id.alias("sample_id"), "fault")
+        .withColumn("input_path", F.col("file_path"))
     )
     if go_on:
         return files
@@ -135,10 +144,9 @@ def _files_to_process(listing: DataFrame, malformed: DataFrame, go_on: bool) ->
 
 
 def _outcomes(
-    files: DataFrame, clades: DataFrame, estimates: DataFrame, ranks: Sequence[str]
+    files: DataFrame, classified: DataFrame, estimates: DataFrame, ranks: Sequence[str]
 ) -> DataFrame:
-    is_root = (F.col("depth") == 0) & (F.col("taxid") != UNCLASSIFIED_TAXID)
-    estimated = abundance.at_each_rank(clades.where(is_root).select("sample_id"), ranks)
+    estimated = abundance.at_each_rank(classified.select("sample_id"), ranks)
     status = (
         F.when(F.col("fault").isNotNull(), "FAIL")
         .when(F.col("taxonomy_id").isNull(), "SKIP")
@@ -164,20 +172,16 @@ def _published(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _notes(files: DataFrame, *values: Column | str | int) -> DataFrame:
-    """A note per file from its step, stage, rank, status and message; steps order the notes."""
-    names = ("step", "stage", "taxon_rank", "status", "message")
-    return files.select(
-        "sample_id",
-        F.col("file_path").alias("input_path"),
-        *(F.lit(value).alias(name) for name, value in zip(names, values, strict=True)),
-    )
+def _starts(files: DataFrame, stage: str, ranks: Sequence[str]) -> DataFrame:
+    rank, message = F.col("taxon_rank"), "classifying" if stage == CLASSIFY_STAGE else "estimating"
+    step = F.array_position(F.lit(list(ranks)), rank)
+    return notes_on(abundance.at_each_rank(files, ranks), step, stage, rank, "START", message)
 
 
 def _closing_notes(outcomes: DataFrame, ranks: Sequence[str]) -> DataFrame:
     rank, status = F.col("taxon_rank"), F.col("status")
-    ended = outcomes.select("file_path", "sample_id", rank, status, "fault").distinct()
-    step = 2 * F.array_position(F.lit(list(ranks)), rank)
+    ended = outcomes.select("input_path", "sample_id", rank, status, "fault").distinct()
+    step = F.array_position(F.lit(list(ranks)), rank)
     stage = F.when(status == "FAIL", CLASSIFY_STAGE).otherwise(ESTIMATE_STAGE)
     message = (
         F.when(status == "FAIL", F.col("fault"))
@@ -185,5 +189,4 @@ def _closing_notes(outcomes: DataFrame, ranks: Sequence[str]) -> DataFrame:
         .when(rank == NO_RANK, "no classified reads")
         .otherwise("no taxon at this rank")
     )
-    starts = _notes(ended.where(rank != NO_RANK), step, ESTIMATE_STAGE, rank, "START", "estimating")
-    return starts.union(_notes(ended, step + 1, stage, rank, status, message))
+    return notes_on(ended, step, stage, rank, status, message)

@@ -1,6 +1,7 @@
 """Setting aside what a job cannot use, where an operator will find it."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ log = logging.getLogger("cladewise")
 
 def warn_of(n_rows: int, path: str, what: str) -> None:
     if n_rows:
-        log.warning("%s: %d, listed in %s", what, n_rows, path)
+        published = re.sub("/_drafts/[^/]+", "", path)
+        log.warning("%s: %d, listed in %s", what, n_rows, published)
 
 
-def report(rows: DataFrame, path: str, what: str) -> None:
-    """Write ``rows`` as a table, and log a warning if there are any."""
+def report(rows: DataFrame, path: str, what: str) -> int:
+    """Write ``rows`` as a table, log a warning if there are any, and return their number."""
     observation = Observation()
     write_table(rows.observe(observation, F.count("*").alias("n")), path)
     warn_of(observation.get["n"], path, what)
+    return observation.get["n"]

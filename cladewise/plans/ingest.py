@@ -1,5 +1,7 @@
 """Jobs that turn raw input files into validated tables."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,13 @@ from cladewise.operators import genomes, reads, taxonomy
 from cladewise.plans.findings import report, warn_of
 from cladewise.session import concurrently
 from cladewise.sources import fasta, fastq, taxdump
-from cladewise.storage import OutputFolder, Version, materialize, write_table, write_tables
+from cladewise.storage import Folder, OutputFolder, materialize, write_table, write_tables
 
 
-def store_reads(records: DataFrame, version: Version) -> DataFrame:
+def store_reads(records: DataFrame, draft: Folder) -> None:
     """Store the well-formed records as reads divided by sample, and quarantine the others.
 
-    The records come file by file, so this takes one pass over the files and no shuffle.
+    The records come file by file, so this takes one pass and adds no shuffle.
     """
     checked = reads.check_records(records)
     is_malformed, faults = F.col("fault").isNotNull(), Observation()
@@ -24,39 +26,39 @@ def store_reads(records: DataFrame, version: Version) -> DataFrame:
     )
     table = F.when(is_malformed, "quarantine").otherwise("table")
     columns = {"table": reads.valid_reads(checked).columns, "quarantine": checked.columns}
-    stored = write_tables(rows, version.path, table, columns, "sample_id")
-    warn_of(faults.get["n"], version / "quarantine", "malformed records")
-    return stored["table"]
+    write_tables(rows, draft.path, table, columns, "sample_id")
+    warn_of(faults.get["n"], draft / "quarantine", "malformed records")
 
 
 def ingest_fastq(spark: SparkSession, raw_folder: str, output: str) -> DataFrame:
-    """Read all gzip FASTQ files below a folder into a table of reads, and return it."""
+    """Read the gzip FASTQ files of a folder or a glob into a table of reads, and return it."""
     records = fastq.read_fastq(spark, raw_folder)
-    with OutputFolder(spark, output).publish() as version:
-        return store_reads(records, version)
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
+        store_reads(records, draft)
+    return folder.table()
 
 
 def ingest_fasta(spark: SparkSession, genome_folder: str, output: str) -> DataFrame:
     """Read the FASTA files of all genomes into a table of contigs divided by genome."""
     contigs = genomes.contigs_of(fasta.read_fasta(spark, genome_folder)).drop("masked_seq")
-    with OutputFolder(spark, output).publish() as version:
-        return write_table(contigs, version / "table", "genome")
+    return OutputFolder(spark, output).publish_table(contigs, "genome")
 
 
 def prepare_taxonomy(spark: SparkSession, dump_folder: str, output: str) -> DataFrame:
     """The named tree of a taxonomy dump. It is built once; later calls read the stored tree."""
     folder = OutputFolder(spark, output)
-    if folder.current() is None:
+    if not folder.is_finished():
         nodes = taxdump.read_nodes(spark, dump_folder)
         names = taxdump.read_names(spark, dump_folder)
         nodes = materialize(nodes)
         tree = taxonomy.build_tree(nodes)
         unrooted = taxonomy.unrooted_nodes(nodes, tree)
-        with folder.publish() as version:
+        with folder.publish() as draft:
             concurrently(
                 spark,
-                lambda: write_table(taxonomy.with_names(tree, names), version / "table"),
-                lambda: report(unrooted, version / "quarantine", "nodes outside the tree"),
+                lambda: write_table(taxonomy.with_names(tree, names), draft / "table"),
+                lambda: report(unrooted, draft / "quarantine", "nodes outside the tree"),
             )
     return folder.table()
 
@@ -65,11 +67,12 @@ def load_accession_map(dump_folder: str, nodes: DataFrame, output: str) -> DataF
     """Merge the accession maps of a taxonomy dump into one lookup table, and return it."""
     spark = nodes.sparkSession
     merged = taxonomy.accession_map(taxdump.read_accessions(spark, dump_folder), nodes)
-    with OutputFolder(spark, output).publish() as version:
-        return write_table(merged, version / "table")
+    return OutputFolder(spark, output).publish_table(merged)
 
 
-def catalogue_sequences(records: DataFrame, catalogue: DataFrame, output: str) -> DataFrame:
+def catalogue_sequences(
+    records: DataFrame, catalogue: DataFrame, output: str, **facts: Any
+) -> DataFrame:
     """Store each catalogued genome's sequences under their ids, and return the stored table.
 
     Empty sequences and later uses of an id are quarantined.
@@ -78,10 +81,11 @@ def catalogue_sequences(records: DataFrame, catalogue: DataFrame, output: str) -
     checked = materialize(genomes.check_catalogue(genomes.contigs_of(records), catalogue))
     usable = checked.where(F.col("fault").isNull()).drop("fault")
     unusable = checked.where(F.col("fault").isNotNull()).drop("seq")
-    with OutputFolder(spark, output).publish() as version:
-        stored, _ = concurrently(
+    folder = OutputFolder(spark, output)
+    with folder.publish(**facts) as draft:
+        concurrently(
             spark,
-            lambda: write_table(usable, version / "table", "genome"),
-            lambda: report(unusable, version / "quarantine", "sequences left out of the catalogue"),
+            lambda: write_table(usable, draft / "table", "genome"),
+            lambda: report(unusable, draft / "quarantine", "sequences left out of the catalogue"),
         )
-    return stored
+    return folder.table()

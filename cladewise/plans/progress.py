@@ -1,24 +1,33 @@
 """Restarting a job without redoing the samples or genomes that it has finished."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cladewise.storage import OutputFolder, Version, read_table, write_table
+from cladewise.sources.filenames import file_name
+from cladewise.storage import (
+    Folder,
+    OutputFolder,
+    VersionedFolder,
+    partition_folder,
+    read_table,
+    write_table,
+)
 
 
 class Progress:
-    """The record of which start of a job holds each unit's output of each stage.
+    """The record of which start of a job made each unit's output of each stage.
 
     ``units`` has one row per unit, with its ``key`` and a ``fingerprint`` of its input. ``stages``
-    maps each stage's folder name to a text of the parameters that affect it. A start first writes
-    a ledger of all units and stages with ``done_in``: an earlier start if that one finished the
-    stage for the same input and parameters, else itself. It then publishes each stage's pending
-    units together, as the stage version with its own number. A ledger row counts only once that
-    version has its done mark, so half-written output is never taken for finished.
+    maps each stage to a text of the parameters that affect it. A stage is named after its folder,
+    or after one entry of that, such as ``calls/files``. A start first writes a ledger of all units
+    and stages with ``done_in``: an earlier start if the stage holds that one's output for the same
+    input and parameters, else itself. It then publishes each stage's pending units together. After
+    that the stage holds just the units of this ledger, and its done mark says so.
     """
 
     def __init__(
@@ -31,65 +40,102 @@ class Progress:
         start: int | None = None,
     ):
         self.spark, self.folder, self.key = units.sparkSession, folder, key
-        ledgers = self.stage("ledger")
+        self._ledgers = VersionedFolder(self.spark, f"{folder}/ledger")
+        self._facts = {stage: self.stage(stage).facts() for stage in stages}
         texts = F.create_map(*(F.lit(text) for stage in stages.items() for text in stage))
         wanted = units.select(key, "fingerprint", F.explode(texts).alias("stage", "parameters"))
-        work, holder = wanted.columns, F.concat_ws("/", "stage", "done_in")
-        earlier = [version / "table" for version in ledgers.finished()] if resume else []
-        if earlier:
-            finished = [f"{s}/{v.number}" for s in stages for v in self.stage(s).finished()]
-            done = read_table(self.spark, *earlier).where(holder.isin(finished)).groupBy(*work)
-            wanted = wanted.join(done.agg(F.max("done_in").alias("done_in")), work, "left")
-
-        with ledgers.publish(start) as version:
+        work, is_first_stage = wanted.columns, F.col("stage") == next(iter(stages))
+        held = [self._held(stage) for stage in stages if resume and self._facts[stage]]
+        if held:
+            wanted = wanted.join(reduce(DataFrame.unionByName, held), work, "left")
+
+        with self._ledgers.publish(start) as version:
             self.start = version.number
-            done_in = F.coalesce("done_in", F.lit(self.start)) if earlier else F.lit(self.start)
-            observation = Observation()
+            done_in = F.coalesce("done_in", F.lit(self.start)) if held else F.lit(self.start)
+            observation, is_own = Observation(), F.col("done_in") == self.start
             ledger = wanted.withColumn("done_in", done_in).observe(
                 observation,
-                F.collect_set(holder).alias("holders"),
+                F.collect_set(F.when(is_own, F.col("stage"))).alias("pending"),
+                F.collect_set(F.when(~is_own, F.col("stage"))).alias("kept"),
+                F.bit_xor(F.when(is_first_stage, F.xxhash64(key, "fingerprint"))).alias("units"),
                 F.bit_xor(F.xxhash64(*work)).alias("signature"),
             )
             self.ledger = write_table(ledger, version / "table")
-        self._holders = [text.rpartition("/") for text in observation.get["holders"]]
-        self.signature = observation.get["signature"]
+        self._found = observation.get
+        self.signature = self._found["signature"]
 
     def stage(self, name: str) -> OutputFolder:
-        return OutputFolder(self.spark, f"{self.folder}/{name}")
+        folder, _, part = name.partition("/")
+        return OutputFolder(self.spark, f"{self.folder}/{folder}", part)
 
     def units_of(self, start: int) -> DataFrame:
         """The units, with their fingerprints, that an earlier start had."""
-        ledger = read_table(self.spark, self.stage("ledger").version(start) / "table")
-        return ledger.select(self.key, "fingerprint").distinct()
+        return self._ledger_of(start).select(self.key, "fingerprint").distinct()
 
     def has_work(self, stage: str) -> bool:
-        return self.start in self._starts(stage)
+        """Whether the stage lacks a unit, holds one that is gone, or has never been published."""
+        is_current = self._facts[stage] and self._facts[stage]["units"] == self._found["units"]
+        return stage in self._found["pending"] or not is_current
 
     def pending(self, stage: str, rows: DataFrame) -> DataFrame:
         """Of the current units' rows, those for which this start has to do the stage."""
-        if self._starts(stage) == [self.start]:
+        if stage not in self._found["kept"]:
             return rows
-        return self._held_by(self.start, stage, rows)
-
-    def own_version(self, stage: str) -> Version:
-        """Where this start writes the stage; :meth:`publish` marks that version done."""
-        return self.stage(stage).version(self.start)
+        units = self.ledger.where((F.col("stage") == stage) & (F.col("done_in") == self.start))
+        return rows.join(units, self.key, "left_semi").select(*rows.columns)
 
-    def publish(self, stage: str) -> AbstractContextManager[Version]:
-        return self.stage(stage).publish(self.start)
+    def publish(
+        self, stage: str, tables: Sequence[str] = (), files: str | None = None, **facts: Any
+    ) -> AbstractContextManager[Folder]:
+        """A draft for the pending units, whose entries will join those of the kept units.
+
+        It is for the ``tables`` that are divided by the key, and for a folder ``files`` whose
+        names follow that template.
+        """
+        outdated = []
+        if stage in self._found["kept"]:
+            entry = file_name((files or "").partition("/")[0])
+            for unit, name in self._outdated(stage).select(self.key, entry).toLocalIterator():
+                folder = partition_folder(self.spark, self.key, unit)
+                outdated += [f"{table}/{folder}" for table in tables]
+                outdated += [f"files/{name}"] if files else []
+        return self._publish(stage, stage in self._found["kept"], outdated, facts)
+
+    def store(self, stage: str, rows: DataFrame, divided: bool = False) -> None:
+        """Publish the pending units' rows in the table ``<folder>/<name>`` that the stage names.
+
+        Divide a table that grows with the reads. Any other is rewritten if a unit has to leave it.
+        """
+        name, keeps_any = stage.partition("/")[2], stage in self._found["kept"]
+        if divided:
+            with self.publish(stage, [name]) as draft:
+                write_table(rows, draft / name, self.key)
+            return
+        only_gains = keeps_any and self._outdated(stage).isEmpty()
+        if keeps_any and not only_gains:
+            rows = rows.unionByName(self.read(stage).join(self._kept(stage), self.key, "left_semi"))
+        with self._publish(stage, only_gains, [], {}) as draft:
+            write_table(rows, draft / name)
 
     def read(self, stage: str) -> DataFrame:
-        """A stage's table over all current units, whichever starts wrote them."""
-        parts = []
-        for start in self._starts(stage):
-            rows = read_table(self.spark, self.stage(stage).version(start) / "table")
-            parts.append(rows if start == self.start else self._held_by(start, stage, rows))
-        return reduce(DataFrame.unionByName, parts)
-
-    def _held_by(self, start: int, stage: str, rows: DataFrame) -> DataFrame:
-        units = self.ledger.where((F.col("stage") == stage) & (F.col("done_in") == start))
-        return rows.join(units, self.key, "left_semi").select(*rows.columns)
+        """The table that a stage names, over all current units."""
+        return read_table(self.spark, f"{self.folder}/{stage}")
+
+    def _publish(
+        self, stage: str, adding: bool, outdated: Sequence[str], facts: Mapping[str, Any]
+    ) -> AbstractContextManager[Folder]:
+        own = {"start": self.start, "units": self._found["units"]}
+        return self.stage(stage).publish(2 if adding else 1, outdated, **own, **facts)
+
+    def _ledger_of(self, start: int) -> DataFrame:
+        return read_table(self.spark, self._ledgers.version(start) / "table")
+
+    def _held(self, stage: str) -> DataFrame:
+        """The ledger rows of what the stage held when this start began."""
+        return self._ledger_of(self._facts[stage]["start"]).where(F.col("stage") == stage)
+
+    def _kept(self, stage: str) -> DataFrame:
+        return self.ledger.where((F.col("stage") == stage) & (F.col("done_in") != self.start))
 
-    def _starts(self, stage: str) -> list[int]:
-        starts = sorted(int(start) for name, _, start in self._holders if name == stage)
-        return starts or [self.start]
+    def _outdated(self, stage: str) -> DataFrame:
+        return self._held(stage).join(self._kept(stage), self.key, "left_anti")

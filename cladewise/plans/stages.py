@@ -34,38 +34,41 @@ def kmer_matrices(
     valid = F.col("length").isNotNull()
     invalid = lines.where(~valid).select("file_path", "line_text")
     histogram = lengths.length_histogram(lines.where(valid), "file_path")
-    with OutputFolder(spark, output).publish() as version:
-        stored, _ = concurrently(
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
+        histogram, _ = concurrently(
             spark,
-            lambda: write_table(histogram, version / "table"),
-            lambda: report(invalid, version / "quarantine", "invalid read-length lines"),
+            lambda: write_table(histogram, draft / "table"),
+            lambda: report(invalid, draft / "quarantine", "invalid read-length lines"),
         )
         template = "{file_path}.kmer_matrix.csv"
-        profile_files.write_kmer_matrices(stored, version / "files", sizes, template)
-    return lengths.kmer_matrix(stored, "file_path", sizes)
+        profile_files.write_kmer_matrices(histogram, draft / "files", sizes, template)
+    return lengths.kmer_matrix(folder.table(), "file_path", sizes)
 
 
 def kmer_curves(spark: SparkSession, matrix_folder: str, output: str) -> DataFrame:
     """Write the totals per k and their slope for each wide k-mer matrix, and return them."""
     lines = textfiles.read_numbered_lines(spark, matrix_folder)
     totals = profile_files.total_kmer_matrices(lines.withColumn("file_path", original_name("path")))
-    with OutputFolder(spark, output).publish() as version:
-        curves = write_table(lengths.with_slope(totals, "file_path"), version / "table")
-        profile_files.write_kmer_curves(curves, version / "files", "{file_path}.kmer_curve.csv")
-    return curves
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
+        curves = write_table(lengths.with_slope(totals, "file_path"), draft / "table")
+        profile_files.write_kmer_curves(curves, draft / "files", "{file_path}.kmer_curve.csv")
+    return folder.table()
 
 
 def parse_reports(spark: SparkSession, report_folder: str, output: str) -> DataFrame:
     """Store the complete lines of clade report files with their depth and parent."""
     lines = materialize(classifier_files.read_report_lines(spark, report_folder))
     incomplete = lines.where(~reports.is_complete())
-    with OutputFolder(spark, output).publish() as version:
-        parsed, _ = concurrently(
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
+        concurrently(
             spark,
-            lambda: write_table(reports.recover_parents(lines), version / "table"),
-            lambda: report(incomplete, version / "quarantine", "incomplete report lines"),
+            lambda: write_table(reports.recover_parents(lines), draft / "table"),
+            lambda: report(incomplete, draft / "quarantine", "incomplete report lines"),
         )
-    return parsed
+    return folder.table()
 
 
 def parse_distributions(lines: DataFrame, output: str) -> DataFrame:
@@ -75,13 +78,14 @@ def parse_distributions(lines: DataFrame, output: str) -> DataFrame:
     usable = classifier_files.first_entries(entries)
     malformed = entries.where(F.col("fault").isNotNull())
     malformed = malformed.select("run_id", "file_path", "line_no", "entry", "fault")
-    with OutputFolder(spark, output).publish() as version:
-        parsed, _ = concurrently(
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
+        concurrently(
             spark,
-            lambda: write_table(usable, version / "table", "read_len"),
-            lambda: report(malformed, version / "quarantine", "malformed lines and entries"),
+            lambda: write_table(usable, draft / "table", "read_len"),
+            lambda: report(malformed, draft / "quarantine", "malformed lines and entries"),
         )
-    return parsed
+    return folder.table()
 
 
 def rescore_calls(
@@ -95,13 +99,14 @@ def rescore_calls(
     calls = classifier_files.parse_calls(lines)
     rescored = rescore(calls.where("is_call"), tree, percentages)
     malformed = calls.where("NOT is_call").select("file_path", "line_no", "line_text")
-    with OutputFolder(spark, output).publish() as version:
-        stored, _ = concurrently(
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
+        concurrently(
             spark,
-            lambda: write_table(rescored, version / "table"),
-            lambda: report(malformed, version / "quarantine", "malformed call lines"),
+            lambda: write_table(rescored, draft / "table"),
+            lambda: report(malformed, draft / "quarantine", "malformed call lines"),
         )
-    return stored
+    return folder.table()
 
 
 def reestimate(
@@ -132,19 +137,20 @@ def reestimate(
     hint = f"build the distribution of this run's library for read length {read_len}"
     unserved = taxa.select("run_id").subtract(runs).withColumn("hint", F.lit(hint))
     samples = served.select(*REPORT).distinct()
-    with OutputFolder(spark, output).publish() as version:
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
         stored, _ = concurrently(
             spark,
-            lambda: write_table(abundance.with_labels(estimates, tree), version / "table"),
-            lambda: report(unserved, version / "unserved_runs", "runs without a distribution"),
+            lambda: write_table(abundance.with_labels(estimates, tree), draft / "table"),
+            lambda: report(unserved, draft / "unserved_runs", "runs without a distribution"),
         )
         profiles = abundance.at_each_rank(samples, ranks)
         concurrently(
             spark,
-            lambda: write_table(abundance.rank_status(samples, stored, ranks), version / "status"),
-            lambda: abundance_files.write_estimates(stored, profiles, version / "files"),
+            lambda: write_table(abundance.rank_status(samples, stored, ranks), draft / "status"),
+            lambda: abundance_files.write_estimates(stored, profiles, draft / "files"),
         )
-    return stored
+    return folder.table()
 
 
 def standardize_estimates(
@@ -154,14 +160,15 @@ def standardize_estimates(
     lines = materialize(abundance_files.read_estimates(spark, estimate_folder).hint("rebalance"))
     rows = matrices.standardize(lines.where("NOT is_header"), PROFILE, minimum)
     profiles = lines.select(*PROFILE).distinct()
-    with OutputFolder(spark, output).publish() as version:
-        files = version / "files"
-        stored, _ = concurrently(
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
+        files = draft / "files"
+        concurrently(
             spark,
-            lambda: write_table(rows, version / "table"),
+            lambda: write_table(rows, draft / "table"),
             lambda: abundance_files.write_standardized(rows, profiles, files, divisible=True),
         )
-    return stored
+    return folder.table()
 
 
 def merge_standardized(spark: SparkSession, runs_folder: str, output: str) -> DataFrame:
@@ -191,18 +198,18 @@ def merge_standardized(spark: SparkSession, runs_folder: str, output: str) -> Da
         .where(F.col("fault").isNotNull())
     )
 
-    with OutputFolder(spark, output).publish() as version:
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
 
-        def merge() -> DataFrame:
-            cells = write_table(matrices.merge_samples(values, samples, MATRIX), version / "table")
-            abundance_files.write_matrices(cells, samples.where("n_files > 1"), version / "files")
-            return cells
+        def merge() -> None:
+            cells = write_table(matrices.merge_samples(values, samples, MATRIX), draft / "table")
+            abundance_files.write_matrices(cells, samples.where("n_files > 1"), draft / "files")
 
-        merged, *_ = concurrently(
+        concurrently(
             spark,
             merge,
-            lambda: abundance_files.copy_as_matrices(only_files, version / "files"),
-            lambda: report(ignored, version / "quarantine", "ignored lines"),
-            lambda: report(clashing, version / "clashes", "files of matrices with a sample twice"),
+            lambda: abundance_files.copy_as_matrices(only_files, draft / "files"),
+            lambda: report(ignored, draft / "quarantine", "ignored lines"),
+            lambda: report(clashing, draft / "clashes", "files of matrices with a sample twice"),
         )
-    return merged
+    return folder.table()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -52,8 +53,6 @@ def configure(spark: SparkSession) -> SparkSession:
         # List a folder per sample in a few tasks per core, not in a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
     }
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(cores)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -78,5 +77,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The tail of one action then overlaps with the start of another, so the cluster stays busy.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,6 +1,7 @@
 """The text files of abundance: seven-column estimates, standardized tables and merged matrices.
 
-Where the rows have a ``run_id``, each run's files go into a folder of their own.
+Where the rows have a ``run_id``, each run's files go into a folder of their own. Where they have a
+``file_name``, that takes the place of the usual name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,15 +29,17 @@ ESTIMATE_TYPES = {
 ESTIMATE_HEADER = "\t".join(ESTIMATE_TYPES)
 
 
-def _by_run(rows: DataFrame, template: str) -> str:
-    return "{run_id}/" + template if "run_id" in rows.columns else template
+def _template(rows: DataFrame, usual: str) -> str:
+    if "file_name" in rows.columns:
+        return "{file_name}"
+    return "{run_id}/" + usual if "run_id" in rows.columns else usual
 
 
 def write_estimates(
     estimates: DataFrame, profiles: DataFrame, folder: str, divisible: bool = False
 ) -> None:
     """One file for each of ``profiles``, largest estimate first; header-only if it has none."""
-    template = _by_run(profiles, ESTIMATE_FILE)
+    template = _template(profiles, ESTIMATE_FILE)
     estimates = estimates.withColumnRenamed("taxon_name", "name")
     text = joined_line("\t", *(quoted(name, "\t") for name in ESTIMATE_TYPES))
     rows = fragments_of(estimates, template, text, "new_est_reads")
@@ -44,12 +47,12 @@ def write_estimates(
     write_files(rows, folder, [-F.col("new_est_reads"), "text"], headers, divisible)
 
 
-def read_estimates(spark: SparkSession, folder: str) -> DataFrame:
+def read_estimates(spark: SparkSession, folder: str, pattern: str = "*.tsv") -> DataFrame:
     """The lines of the files ``<run>/<sample>/<rank>.tsv`` as typed rows.
 
     Each file's header stays as a row with ``is_header``, so that empty files remain known.
     """
-    lines = read_lines(spark, folder, "*.tsv").where(F.col("line_text") != "")
+    lines = read_lines(spark, folder, pattern).where(F.col("line_text") != "")
     schema = ", ".join(f"{name} {kind}" for name, kind in ESTIMATE_TYPES.items())
     # No field can hold a line feed. With it as the null marker, "" stays apart from a blank field.
     options = {"sep": "\t", "escape": '"', "nullValue": "\n"}
@@ -70,7 +73,7 @@ def write_standardized(
     standardized: DataFrame, profiles: DataFrame, folder: str, divisible: bool = False
 ) -> None:
     """One CSV ``classifier,clade,tax_id,<sample>`` for each of ``profiles``, even an empty one."""
-    template = _by_run(profiles, STANDARDIZED_FILE)
+    template = _template(profiles, STANDARDIZED_FILE)
     text = joined_line(",", *map(quoted, TAXON), "abundance")
     header = joined_line(",", *map(F.lit, TAXON), quoted("sample_id"))
     rows = fragments_of(standardized, template, text, "abundance")
@@ -98,7 +101,7 @@ def write_matrices(cells: DataFrame, samples: DataFrame, folder: str) -> None:
 
     Cells are sorted and streamed one by one, so a line is never held in memory.
     """
-    file = file_name(_by_run(samples, MERGED_FILE))
+    file = file_name(_template(samples, MERGED_FILE))
     ends = samples.groupBy(file.alias("file")).agg(
         F.min("sample_id").alias("first_sample"), F.max("sample_id").alias("last_sample")
     )
@@ -122,5 +125,5 @@ def write_matrices(cells: DataFrame, samples: DataFrame, folder: str) -> None:
 def copy_as_matrices(lines: DataFrame, folder: str) -> None:
     """Publish the lines of a matrix's only standardized file, unchanged, as that matrix."""
     text = joined_line("", "line_text")
-    fragments = fragments_of(lines, _by_run(lines, MERGED_FILE), text, "line_no")
+    fragments = fragments_of(lines, _template(lines, MERGED_FILE), text, "line_no")
     write_files(fragments, folder, ["line_no"], divisible=True)

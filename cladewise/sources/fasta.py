@@ -19,25 +19,26 @@ def list_fasta(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_fasta(spark: SparkSession, folder: str) -> DataFrame:
+def read_fasta(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
     """One row per record, with a ``contig_id`` that ascends within each file.
 
     Spark's text source cuts the files at each ``>`` that starts a line, so a large file is read
-    by many tasks. Text before a file's first header is skipped.
+    by many tasks. Text before a file's first header is skipped. Pass the folder's ``listing`` if it
+    is at hand.
     """
     pattern = f"*{{{','.join(FASTA_SUFFIXES)}}}"
     records = read_numbered_lines(spark, folder, pattern, separator="\n>")
-    files = list_fasta(spark, folder).groupBy("path", "genome", "file_path")
+    files = list_fasta(spark, folder) if listing is None else listing
     text = F.col("line_text")
     header_line = F.substring_index(text, "\n", 1)
     return (
-        records.where(~F.col("opens_part") | text.startswith(">"))
-        .join(files.agg(F.min("piece_no").alias("file_no")), "path")
+        records.where((F.col("line_no") > 1) | text.startswith(">"))
+        .join(files, "path")
         .select(
             (F.shiftleft("file_no", CONTIG_BITS) + F.col("line_no")).alias("contig_id"),
             "genome",
             "file_path",
-            F.concat(F.expr("if(opens_part, '', '>')"), header_line).alias("header_line"),
+            F.concat(F.expr("if(line_no = 1, '', '>')"), header_line).alias("header_line"),
             F.substr(text, F.length(header_line) + 2).alias("seq_lines"),
         )
     )

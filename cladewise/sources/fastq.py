@@ -1,13 +1,14 @@
 """Folders of single-end gzip FASTQ files.
 
 A quality line may start with ``@``, so records can only be found by counting lines, and gzip cannot
-be entered in the middle. Tasks therefore stream whole files, or the parts of a divided file, in
-blocks of bounded size.
+be entered in the middle. So one task inflates a file, and cuts it into blocks of whole records. The
+blocks of a file that is larger than a split are handed on, to be parsed and stored by many tasks.
 """
 
-import gzip
+import math
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -18,59 +19,54 @@ from pyspark.sql import functions as F
 
 from cladewise.functions.text import joined_line, without_suffix
 from cladewise.operators.reads import sample_id_from_name
-from cladewise.session import task_count
+from cladewise.session import size_setting, task_count
 from cladewise.sources.filenames import original_name
 from cladewise.sources.textfiles import fragments_of, list_files, task_file_system, write_files
-from cladewise.storage import Location
 from cladewise.vocabulary import FASTQ_SUFFIX
 
 BLOCK_BYTES = 4 << 20
-# A record's id is its file's place in the listing, followed by this many bits for its own place.
+READ_BYTES = 64 << 10
+# A record's id is its file's number in the listing, followed by this many bits for its own place.
 RECORD_BITS = 36
 
 _LINES = ("header_line", "seq", "separator", "qual")
 
 
-def list_fastq(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of the FASTQ files at any depth, with ``file_path`` and ``sample_id``."""
-    pieces = list_files(spark, folder, (FASTQ_SUFFIX,))
-    named = pieces.withColumn("file_path", original_name("path"))
+def list_fastq(spark: SparkSession, source: str) -> DataFrame:
+    """The listing of a folder's or a glob's FASTQ files, with ``file_path`` and ``sample_id``."""
+    files = list_files(spark, source, (FASTQ_SUFFIX,))
+    named = files.withColumn("file_path", original_name("path"))
     return named.withColumn("sample_id", sample_id_from_name("file_path"))
 
 
-def read_fastq(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
-    """One row per record of the folder's FASTQ files, or of the part of its listing given.
+def read_fastq(spark: SparkSession, source: str, listing: DataFrame | None = None) -> DataFrame:
+    """One row per record of a folder's or a glob's files, or of the part of their listing given.
 
-    ``fault`` names what is wrong with a record's framing. A damaged file ends in one such record
-    instead of failing the job; an I/O error still fails the task, so that Spark retries it.
+    ``fault`` names what is wrong with a record's framing. A damaged file gives all whole records
+    before the damage and then one with a fault. An I/O error fails the task, so that it is retried.
     """
-    source = Location(spark, folder).qualified()
-
-    def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = task_file_system(source)
-        for piece in (row for batch in batches for row in batch.to_pylist()):
-            next_id = piece["piece_no"] << RECORD_BITS
-            with file_system.open_input_stream(f"{base}/{piece['piece']}", None) as stream:
-                for lines, fault in _whole_records(gzip.GzipFile(fileobj=stream, mode="rb")):
-                    n = len(lines) // len(_LINES)
-                    yield pa.record_batch(
-                        {
-                            "record_id": np.arange(next_id, next_id + n),
-                            "file_path": pa.repeat(piece["file_path"], n),
-                            **{name: lines[place::4] for place, name in enumerate(_LINES)},
-                            "fault": pa.repeat(pa.scalar(fault, pa.string()), n),
-                        }
-                    )
-                    next_id += n
-
-    pieces = list_fastq(spark, folder) if listing is None else listing
+    files = list_fastq(spark, source) if listing is None else listing
+    files = files.select("file_no", "uri", "file_path", "bytes", "size_rank")
+    split = size_setting(spark, "spark.sql.files.maxPartitionBytes", "128m")
+    is_large = F.col("bytes") > split
+    total, n_large = files.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_large)).first()
+    n_tasks = max(task_count(spark), math.ceil(total / split))
+    inflate = partial(_inflate_files, block_bytes=min(BLOCK_BYTES, split))
     texts = ", ".join(f"{name} string" for name in ("file_path", *_LINES, "fault"))
+    schema = f"record_id bigint, {texts}"
+
     # Dealt out from the largest down, the files give all tasks about the same number of bytes.
-    records = (
-        pieces.repartitionById(task_count(spark), "size_rank")
-        .select("piece_no", "piece", "file_path")
-        .mapInArrow(read_pieces, f"record_id bigint, {texts}")
-    )
+    small = files.where(~is_large).repartitionById(n_tasks, "size_rank")
+    records = small.mapInArrow(lambda batches: _parse_blocks(inflate(batches)), schema)
+    if n_large:
+        blocks = "file_path string, first_id bigint, offset bigint, lines binary, fault string"
+        records = records.union(
+            files.where(is_large)
+            .repartitionById(n_large, "size_rank")
+            .mapInArrow(inflate, blocks)
+            .repartition(n_tasks, "file_path", F.expr(f"offset DIV {split}"))
+            .mapInArrow(_parse_blocks, schema)
+        )
 
     def line(name: str) -> Column:
         has_crlf = F.col("separator").endswith("\r")
@@ -83,23 +79,76 @@ def read_fastq(spark: SparkSession, folder: str, listing: DataFrame | None = Non
     )
 
 
-def _whole_records(stream: BinaryIO) -> Iterator[tuple[pa.Array, str | None]]:
-    """The lines of a stream in multiples of four, with the fault of a last, padded record."""
-    rest, fault = b"", None
+def _inflate_files(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        file_system, path = task_file_system(file["uri"])
+        next_id, offset = file["file_no"] << RECORD_BITS, 0
+        with file_system.open_input_stream(path, compression=None) as stream:
+            for lines, fault in _whole_records(stream, block_bytes):
+                ids = {"file_path": [file["file_path"]], "first_id": [next_id], "offset": [offset]}
+                fault = pa.array([fault], pa.string())
+                yield pa.record_batch({**ids, "lines": [lines], "fault": fault})
+                next_id += lines.count(b"\n") // len(_LINES)
+                offset += len(lines)
+
+
+def _parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        lines = _as_text(pc.split_pattern(block["lines"], b"\n").flatten()[:-1])
+        n = len(lines) // len(_LINES)
+        yield pa.record_batch(
+            {
+                "record_id": block["first_id"][0].as_py() + np.arange(n),
+                "file_path": pa.repeat(block["file_path"][0], n),
+                **{name: lines[place::4] for place, name in enumerate(_LINES)},
+                "fault": pa.repeat(block["fault"][0], n),
+            }
+        )
+
+
+def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, str | None]]:
+    """The lines of a gzip stream in multiples of four, with the fault of a last, padded record."""
+    rest, fault = bytearray(), None
+
+    def take_records() -> Iterator[tuple[bytes, None]]:
+        end = len(rest)
+        for _ in range(rest.count(b"\n") % len(_LINES) + 1):
+            end = rest.rfind(b"\n", 0, end)
+        if end >= 0:
+            yield bytes(rest[: end + 1]), None
+            del rest[: end + 1]
+
     try:
-        while block := stream.read(BLOCK_BYTES):
-            lines = pc.split_pattern(pa.array([rest + block]), b"\n").values
-            whole = (len(lines) - 1) // 4 * 4
-            rest = b"\n".join(lines[whole:].to_pylist())
-            if whole:
-                yield _as_text(lines[:whole]), None
-    except (gzip.BadGzipFile, EOFError, zlib.error):
+        for text in _inflated(stream):
+            for start in range(0, len(text), block_bytes):
+                rest += text[start : start + block_bytes]
+                if len(rest) >= block_bytes:
+                    yield from take_records()
+    except (EOFError, zlib.error):
         fault = "damaged gzip data"
+    yield from take_records()
     if rest.strip() or fault:
-        lines = rest.split(b"\n")
-        if len(lines) < 4:
-            fault = fault or "file ends within a record"
-        yield _as_text(pa.array([*lines, b"", b"", b""][:4])), fault
+        missing = len(_LINES) - rest.count(b"\n")
+        cut_short = "file ends within a record" if missing > 1 else None
+        yield bytes(rest) + b"\n" * missing, fault or cut_short
+
+
+def _inflated(stream: BinaryIO) -> Iterator[bytes]:
+    """The content of all gzip members. Every byte before any damage comes before the error."""
+    inflater, data = None, b""
+    while data := data or stream.read(READ_BYTES):
+        if not inflater and not (data := data.lstrip(b"\0")):
+            continue
+        inflater = inflater or zlib.decompressobj(wbits=31)
+        before = inflater.copy()
+        try:
+            yield inflater.decompress(data)
+        except zlib.error:
+            yield from (before.decompress(bytes([byte])) for byte in data)
+            raise
+        data, inflater = inflater.unused_data, None if inflater.eof else inflater
+    if inflater:
+        raise EOFError
 
 
 def _as_text(lines: pa.Array) -> pa.Array:

@@ -10,6 +10,7 @@ from cladewise.functions.text import ColumnOrName, as_column
 # What stands in a file name for the characters that would split it, hide it from Spark or lead
 # out of its folder. "%00" stands for an empty name. The percent sign is decoded last.
 ESCAPES = {"%2F": "/", "%3A": ":", "%2E": ".", "%5F": "_", "%00": "", "%25": "%"}
+MAX_NAME_BYTES = 255
 
 
 def safe_path(path: ColumnOrName) -> Column:
@@ -29,13 +30,22 @@ def safe_name(name: ColumnOrName) -> Column:
 def file_name(template: str) -> Column:
     """A relative path from a template over columns, such as ``{sample_id}/{taxon_rank}.tsv``.
 
-    The column ``file_path`` keeps its folders; any other gives a single name.
+    The column ``file_path`` keeps its folders, ``file_name`` is for a name that the user has chosen
+    and is taken as it is, and any other gives a single name. A name that is too long for a file
+    system keeps its two ends, with a digest of the whole between them.
     """
     pieces = []
     for place, piece in enumerate(re.split(r"\{(\w+)\}", template)):
-        escape = safe_path if piece == "file_path" else safe_name
+        escape = {"file_path": safe_path, "file_name": F.col}.get(piece, safe_name)
         pieces.append(escape(piece) if place % 2 else F.lit(piece))
-    return F.concat(*pieces)
+    path = F.concat(*pieces)
+    shortened = F.array_join(F.transform(F.split(path, "/"), _bounded), "/")
+    return F.when(F.octet_length(path) > MAX_NAME_BYTES, shortened).otherwise(path)
+
+
+def _bounded(name: Column) -> Column:
+    ends = F.concat_ws("~", F.left(name, F.lit(30)), F.md5(name), F.right(name, F.lit(24)))
+    return F.when(F.octet_length(name) > MAX_NAME_BYTES, ends).otherwise(name)
 
 
 def original_name(name: ColumnOrName) -> Column:

@@ -13,8 +13,18 @@ from cladewise.operators.index import Library
 from cladewise.operators.membership import BloomFilter
 from cladewise.operators.skew import broadcast_limit
 from cladewise.operators.taxonomy import subtree_above
+from cladewise.session import task_count
 from cladewise.sources.classifier_files import write_distribution
-from cladewise.storage import Location, OutputFolder, Version, materialize, read_table, write_table
+from cladewise.storage import (
+    Location,
+    Version,
+    VersionedFolder,
+    materialize,
+    read_bucketed,
+    read_table,
+    write_bucketed,
+    write_table,
+)
 
 SHAPE_FILE = "_SHAPE"
 
@@ -30,21 +40,28 @@ class LibraryFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.indexes = OutputFolder(spark, f"{path}/index")
+        self.indexes = VersionedFolder(spark, f"{path}/index")
 
-    def distributions(self, read_len: int) -> OutputFolder:
-        return OutputFolder(self.spark, f"{self.path}/distribution/{read_len}")
+    def distributions(self, read_len: int) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/distribution/{read_len}")
 
     def open(self) -> Library:
         version = self.indexes.current()
         require(version is not None, f"no library in {self.path}; make one with build-library")
         return Library(
-            index=read_table(self.spark, version / "table"),
+            index=read_bucketed(self.spark, version / "table"),
             taxonomy=read_table(self.spark, version / "taxonomy"),
             scheme=MinimizerScheme(**self.indexes.facts()["scheme"]),
             stored_prefilter=self._read_prefilter(version),
         )
 
+    def tree_with(self, other: "LibraryFolder") -> DataFrame:
+        """The nodes above the genomes of either library."""
+        own = self.indexes.table("taxonomy")
+        if other.path == self.path:
+            return own
+        return own.unionByName(other.indexes.table("taxonomy").join(own, "taxid", "left_anti"))
+
     def index_id(self) -> str | None:
         return self.indexes.facts().get("id")
 
@@ -66,7 +83,7 @@ class LibraryFolder:
         """Index the contigs whose taxid is in the tree."""
         with self.indexes.publish(id=uuid4().hex, scheme=asdict(scheme), **facts) as version:
             taxonomy = write_table(subtree_above(tree, contigs), version / "taxonomy")
-            entries = write_table(index.build_index(contigs, taxonomy, scheme), version / "table")
+            entries = self._write_entries(index.build_index(contigs, taxonomy, scheme), version)
             library = Library(entries, taxonomy, scheme)
             self._write_prefilter(library, version)
         return library
@@ -80,7 +97,7 @@ class LibraryFolder:
             added = materialize(index.build_index(contigs, taxonomy, old.scheme))
             changes = index.index_changes(old.index, added, taxonomy)
             changes = write_table(changes, version / "changes")
-            entries = write_table(index.apply_changes(old.index, changes), version / "table")
+            entries = self._write_entries(index.apply_changes(old.index, changes), version)
             self._write_prefilter(Library(entries, taxonomy, old.scheme), version)
         return changes
 
@@ -92,6 +109,10 @@ class LibraryFolder:
             write_distribution(stored, version / "files")
         return stored
 
+    def _write_entries(self, entries: DataFrame, version: Version) -> DataFrame:
+        """Store the index in a bucket per shuffle partition, so that no lookup has to move it."""
+        return write_bucketed(entries, version / "table", "minimizer", task_count(self.spark))
+
     def _prefilter_path(self, version: Version) -> str:
         """A filter is sized for one broadcast limit; a session with another makes its own."""
         return version / f"prefilter/{broadcast_limit(self.spark)}"

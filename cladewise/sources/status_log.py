@@ -1,42 +1,52 @@
-"""The batch job's status log: one tab-separated file that every run appends to.
+"""The status log: a folder of tab-separated files that, joined in name order, are one table.
 
-Object stores cannot append, and a retried task must not write a note twice. So the log is a
-divided file, and each append adds one part.
+Object stores cannot append, a retried task must not write a note twice, and runs may overlap. So
+each append adds a file of its own, named after its time, and the header is the first file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.functions.text import joined_line
+from cladewise.operators.skew import number_rows
 from cladewise.sources.textfiles import fragments_of, read_numbered_lines, write_files
-from cladewise.storage import Location
 
-# The log's name and header, and the columns that hold its fields after the timestamp.
-LOG_FILE = "notes.tsv"
+# The log's file names and header, and the columns that hold its fields after the timestamp.
+LOG_FILE = "notes-{}.tsv"
 LOG_HEADER = "timestamp\tsample\tinput\tstage\trank\tstatus\tmessage\n"
 NOTE_FIELDS = ("sample_id", "input_path", "stage", "taxon_rank", "status", "message")
 
 
+def notes_on(samples: DataFrame, *values: Column | str | int) -> DataFrame:
+    """A note for each sample and input path, from its step, stage, rank, status and message."""
+    names = ("step", *NOTE_FIELDS[2:])
+    named = (F.lit(value).alias(name) for name, value in zip(names, values, strict=True))
+    return samples.select(*NOTE_FIELDS[:2], *named)
+
+
 def append_notes(notes: DataFrame, folder: str) -> None:
-    """Stamp a few notes per input file with the time and append them, each file's by ``step``."""
-    spark = notes.sparkSession
-    part_no = len(Location(spark, f"{folder}/{LOG_FILE}.parts").glob("part-*"))
-    part = f"{LOG_FILE}.parts/part-{part_no:07d}-{LOG_FILE}"
+    """Stamp notes with the time and append them, those on one input in the order of ``step``."""
+    own = LOG_FILE.format(f"{time.time_ns()}-{uuid.uuid4().hex}")
     now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ssxxx")
     fields = (F.replace(name, F.lit("\t"), F.lit(" ")) for name in NOTE_FIELDS)
-    lines = fragments_of(notes, part, joined_line("\t", now, *fields), "input_path", "step")
-    header = fragments_of(spark.range(0, 1, numPartitions=1), part, F.lit(LOG_HEADER))
-    write_files(lines, folder, ["input_path", "step"], None if part_no else header)
+    lines = fragments_of(notes, own, joined_line("\t", now, *fields), "input_path", "step")
+    one_row = notes.sparkSession.range(0, 1, numPartitions=1)
+    header = fragments_of(one_row, LOG_FILE.format(0), F.lit(LOG_HEADER))
+    write_files(lines, folder, ["input_path", "step"], header, divisible=True)
 
 
 def read_notes(spark: SparkSession, folder: str) -> DataFrame:
     """The log as rows, with a ``note_id`` that ascends in the order of writing."""
+    lines = read_numbered_lines(spark, folder, LOG_FILE.format("*"))
+    lines = lines.where(F.col("path") != LOG_FILE.format(0)).withColumn("log", F.lit(0))
     return (
-        read_numbered_lines(spark, folder, f"*{LOG_FILE}")
-        .where(F.col("line_no") > 1)
+        number_rows(lines, ["log"], ["path", "line_no"], "note_id")
         .withColumn("fields", F.split("line_text", "\t", len(NOTE_FIELDS) + 1))
         .select(
-            F.col("line_no").alias("note_id"),
+            "note_id",
             F.get("fields", 0).try_cast("timestamp").alias("noted_at"),
             *(F.get("fields", place).alias(name) for place, name in enumerate(NOTE_FIELDS, 1)),
         )

@@ -33,7 +33,7 @@ NAME_TYPES = {
 
 
 def _locate(spark: SparkSession, folder: str, name: str) -> str:
-    for form in (name, f"{name}.gz", f"{name}.parts"):
+    for form in (name, f"{name}.gz"):
         if Location(spark, f"{folder}/{form}").exists():
             return f"{folder}/{form}"
     raise InputError(f"the taxonomy in {folder} is incomplete: {name} is missing")

@@ -2,13 +2,10 @@
 
 Other tools expect files such as ``S1/species.tsv``, which Spark's own writers cannot name. So
 tasks write them through pyarrow's file systems (local or mounted, HDFS, S3, GCS, Azure).
-
-A file larger than Spark's advisory partition size is written by several tasks, as a folder
-``<name>.parts`` whose files, joined in name order, are the file. All readers here take such a
-folder for the one file.
 """
 
 import gzip
+import itertools
 import posixpath
 import re
 import uuid
@@ -24,12 +21,22 @@ from pyspark.sql import functions as F
 from cladewise.errors import require
 from cladewise.functions.batches import stretches_of
 from cladewise.functions.text import ColumnOrName, as_column, joined_line
+from cladewise.operators.skew import lookup
 from cladewise.session import size_setting, task_count
 from cladewise.sources.filenames import below_first_folder, file_name, first_folder
-from cladewise.storage import Location, is_far_below, materialize_measured
+from cladewise.storage import (
+    Location,
+    is_far_below,
+    materialize,
+    materialize_measured,
+    scratch_folder,
+    scratch_scope,
+)
 
 PART_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-PART_OF_FILE = r"\.parts/part-[0-9]+-[^/]*$"
+COPY_BYTES = 8 << 20
+# The wildcards of a glob, and what each stands for.
+WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
 def task_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
@@ -55,32 +62,54 @@ def write_files(
     """Write each row's ``text`` to its ``file`` below ``folder``, in ``order``, after ``headers``.
 
     The text brings its own line ends, and a file may have a header only. Names ending in ``.gz``
-    are compressed. Set ``divisible`` for files that grow with the input: large ones are then
-    range-partitioned over many tasks. Other files must be bounded, for instance by the taxonomy.
+    are compressed. Set ``divisible`` for files that grow with the input: a large one is then sorted
+    and compressed in parts by many tasks, and one task only joins their bytes. Other files must be
+    bounded, for instance by the taxonomy. Either way each name is one file.
     """
     if headers is not None:
         order = ["section", *order]
         fragments = fragments.withColumn("section", F.lit(1)).unionByName(
             headers.withColumn("section", F.lit(0)), allowMissingColumns=True
         )
-    location = Location(fragments.sparkSession, folder)
+    spark = fragments.sparkSession
+    target = _new_folder(spark, folder)
+    with scratch_scope(spark):
+        large = _large_files(fragments) if divisible else None
+        if large is None:
+            by_file = fragments.repartition(task_count(spark), "file")
+            _run(_write_sorted(by_file.sortWithinPartitions("file", *order), target))
+        else:
+            _write_in_parts(lookup(fragments, large, ["file"], "left"), target, order)
+
+
+def _new_folder(spark: SparkSession, folder: str) -> str:
+    location = Location(spark, folder)
     location.make_folder()
-    target = location.qualified()
+    return location.qualified()
+
+
+def shared_folder(qualified: str) -> tuple[fs.FileSystem, str]:
+    """Like :func:`task_file_system`, for a folder that the job has made for its tasks to fill."""
+    file_system, path = task_file_system(qualified)
+    is_unseen = qualified.startswith("file:") and not file_system.get_file_info(path).mtime
+    require(not is_unseen, f"an executor cannot see {path}; write to a shared file system")
+    return file_system, path
+
+
+def _run(effects: DataFrame) -> None:
+    effects.write.format("noop").mode("append").save()
+
+
+def _write_sorted(fragments: DataFrame, target: str) -> DataFrame:
+    """Write each task's stretches of one ``file``, and return their names."""
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = task_file_system(target)
+        file_system, base = shared_folder(target)
         for name, pieces in stretches_of(batches, "file"):
             write_file(file_system, f"{base}/{name}", map(_joined_text, pieces))
-        yield from ()
+            yield pa.record_batch({"name": [name]})
 
-    large = _large_files(fragments) if divisible else None
-    if large is None:
-        by_file = fragments.repartition(task_count(fragments.sparkSession), "file")
-        arranged = by_file.sortWithinPartitions("file", *order)
-    else:
-        arranged = _in_parts(fragments, large, order)
-    written = arranged.select("file", "text").mapInArrow(write_partition, "written boolean")
-    written.write.format("noop").mode("append").save()
+    return fragments.select("file", "text").mapInArrow(write_partition, "name string")
 
 
 def _large_files(fragments: DataFrame) -> DataFrame | None:
@@ -92,17 +121,37 @@ def _large_files(fragments: DataFrame) -> DataFrame | None:
     return large if found["n"] else None
 
 
-def _in_parts(fragments: DataFrame, large: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Range-partition so that only large files are cut, and name each piece after its partition."""
-    is_large = F.col("bytes").isNotNull()
-    part = F.format_string(
-        "%s.parts/part-%07d-%s", "file", F.spark_partition_id(), F.substring_index("file", "/", -1)
-    )
-    return (
-        fragments.join(large, "file", "left")
-        .repartitionByRange("file", *(F.when(is_large, as_column(key)) for key in order))
+def _write_in_parts(measured: DataFrame, target: str, order: Sequence[ColumnOrName]) -> None:
+    """Range-partition so that only files with ``bytes`` are cut, then join each file's parts."""
+    spark = measured.sparkSession
+    store = _new_folder(spark, scratch_folder(spark, "parts"))
+    cuts = (F.when(F.col("bytes").isNotNull(), as_column(key)) for key in order)
+    parts = (
+        measured.repartitionByRange("file", *cuts)
         .sortWithinPartitions("file", *order)
-        .withColumn("file", F.when(is_large, part).otherwise(F.col("file")))
+        .withColumn("file", F.format_string("%07d/%s", F.spark_partition_id(), "file"))
+    )
+
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (source, stored), (file_system, base) = shared_folder(store), shared_folder(target)
+
+        def content(name: str) -> Iterator[pa.Buffer]:
+            with source.open_input_stream(f"{stored}/{name}", compression=None) as stream:
+                while block := stream.read_buffer(COPY_BYTES):
+                    yield block
+
+        for file, pieces in stretches_of(batches, "file"):
+            names = (name for piece in pieces for name in piece["name"].to_pylist())
+            blocks = itertools.chain.from_iterable(map(content, names))
+            _write_bytes(file_system, f"{base}/{file}", blocks)
+        yield from ()
+
+    _run(
+        materialize(_write_sorted(parts, store))
+        .withColumn("file", F.substr("name", F.instr("name", "/") + 1))
+        .repartition(task_count(spark), "file")
+        .sortWithinPartitions("file", "name")
+        .mapInArrow(join_parts, "written boolean")
     )
 
 
@@ -112,17 +161,19 @@ def _joined_text(rows: pa.RecordBatch) -> pa.Buffer:
 
 
 def write_file(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -> None:
-    """Write under a hidden name and rename, so a lost or repeated task leaves no torn file.
+    """Write one file from a task. If its name ends in ``.gz``, each block is a gzip member."""
+    if path.endswith(".gz"):
+        blocks = (gzip.compress(block, compresslevel=1, mtime=0) for block in blocks)
+    _write_bytes(file_system, path, blocks)
 
-    If the name ends in ``.gz``, each block becomes a gzip member of its own.
-    """
+
+def _write_bytes(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -> None:
+    """Write under a hidden name and rename, so a lost or repeated task leaves no torn file."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    is_gzip = path.endswith(".gz")
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None) as stream:
-        for block in blocks:
-            stream.write(gzip.compress(block, compresslevel=1, mtime=0) if is_gzip else block)
+        stream.writelines(blocks)
     file_system.move(draft, path)
 
 
@@ -148,8 +199,7 @@ def relative_path(spark: SparkSession, folder: str, uri: ColumnOrName) -> Column
     base = posixpath.dirname(location.uri()) if location.is_file() else location.uri()
     path = F.substr(F.replace(uri, F.lit(":///"), F.lit(":/")), F.lit(len(base.rstrip("/")) + 2))
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    is_plain = ~path.contains("%") & ~path.contains(".parts/")
-    return F.when(is_plain, path).otherwise(F.regexp_replace(decoded, PART_OF_FILE, ""))
+    return F.when(path.contains("%"), decoded).otherwise(path)
 
 
 def _scan(spark: SparkSession, folder: str, pattern: str, separator: str) -> DataFrame:
@@ -172,37 +222,37 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 def read_numbered_lines(
     spark: SparkSession, folder: str, pattern: str = "*", separator: str = "\n"
 ) -> DataFrame:
-    """Like :func:`read_lines`, with ``line_no`` from 1. Large files are still read in splits.
+    """Like :func:`read_lines`, with ``line_no`` from 1. Large files are still read in splits."""
+    scan = _scan(spark, folder, pattern, separator)
+    return _numbered(scan, relative_path(spark, folder, "uri"))
 
-    Lines are numbered within their split, and the lines of the file's earlier splits are added.
-    ``opens_part`` marks the first line of each physical file.
-    """
+
+def read_listed_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Like :func:`read_numbered_lines` for files in any folders, each with its URI as ``path``."""
+    paths = sorted({existing(spark, file).qualified() for file in files})
+    return _numbered(spark.read.text(paths), F.col("uri"))
+
+
+def _numbered(scan: DataFrame, path: Column) -> DataFrame:
+    """Number lines within their split, and add the lines of the file's earlier splits."""
     split = ["uri", "split_start"]
-    lines = (
-        _scan(spark, folder, pattern, separator)
-        .selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS arrival",
-            "value AS line_text",
-        )
-        .withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("arrival")))
-    )
+    lines = scan.selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS arrival",
+        "value AS line_text",
+    ).withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("arrival")))
     # Because it uses the same columns as the lines, the count reuses their scan and shuffle.
     n_lines = F.max(F.when(F.col("line_text").isNotNull(), F.col("place")))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy(*split))
     splits = (
         lines.groupBy(*split)
         .agg(n_lines.alias("n_lines"))
-        .withColumn("path", relative_path(spark, folder, "uri"))
+        .withColumn("path", path)
         .withColumn("lines_before", lines_so_far - F.col("n_lines"))
     )
-    return lines.join(splits, split).selectExpr(
-        "path",
-        "lines_before + place AS line_no",
-        "line_text",
-        "split_start = 0 AND place = 1 AS opens_part",
-    )
+    line_no = (F.col("lines_before") + F.col("place")).alias("line_no")
+    return lines.join(splits, split).select("path", line_no, "line_text")
 
 
 def read_run_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -215,25 +265,32 @@ def read_run_lines(spark: SparkSession, folder: str, pattern: str = "*") -> Data
     )
 
 
-def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
-    """The files below ``folder`` with one of the suffixes, without opening them.
+def list_files(spark: SparkSession, source: str, suffixes: tuple[str, ...]) -> DataFrame:
+    """The files with one of the suffixes below a folder, or that match a glob, in name order.
 
-    There is a row per physical file, in name order: ``piece_no``, ``piece``, ``bytes``,
-    ``size_rank``, ``modified`` and the escaped ``path`` of the file that it is, or is a part of.
+    A glob may use ``?``, ``*`` and ``**``. Each file has its ``file_no``, ``uri``, ``bytes``,
+    ``size_rank``, ``modified`` and its still escaped ``path`` below the last plain folder.
     """
-    file_system, base = task_file_system(existing(spark, folder).qualified())
+    folder, pattern = source, "**"
+    if not Location(spark, source).exists() and (wild := re.search(r"[^/]*[*?]", source)):
+        folder, pattern = source[: wild.start()] or ".", source[wild.start() :]
+    pieces = re.split(f"({'|'.join(map(re.escape, WILDCARDS))})", pattern)
+    matches = re.compile("".join(WILDCARDS.get(p) or re.escape(p) for p in pieces), re.DOTALL)
+    qualified = existing(spark, folder).qualified()
+    file_system, base = task_file_system(qualified)
     found = sorted(
-        (info.path[len(base) :].lstrip("/"), info.size, info.mtime_ns)
+        (path, info.size, info.mtime_ns)
         for info in file_system.get_file_info(fs.FileSelector(base, recursive=True))
         if info.is_file and info.path.endswith(suffixes)
+        if matches.fullmatch(path := info.path[len(base) :].lstrip("/"))
     )
-    pieces, sizes, times = zip(*found) if found else ((), (), ())
+    paths, sizes, times = zip(*found) if found else ((), (), ())
     listing = {
-        "piece_no": pa.array(range(len(found)), pa.int64()),
-        "piece": pa.array(pieces, pa.string()),
-        "path": pa.array([re.sub(PART_OF_FILE, "", piece) for piece in pieces], pa.string()),
+        "file_no": pa.array(range(len(found)), pa.int64()),
+        "path": pa.array(paths, pa.string()),
         "bytes": pa.array(sizes, pa.int64()),
         "size_rank": pc.rank(pa.array(sizes, pa.int64()), "descending").cast(pa.int32()),
         "modified": pa.array(times, pa.int64()),
     }
-    return spark.createDataFrame(pa.table(listing))
+    uri = F.concat(F.lit(f"{qualified}/"), "path")
+    return spark.createDataFrame(pa.table(listing)).withColumn("uri", uri)

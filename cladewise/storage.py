@@ -3,9 +3,11 @@
 import json
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,18 +22,22 @@ DONE_MARK = "_DONE"
 SCHEMA_FILE = "_SCHEMA"
 COMPRESSION_MARGIN = 100
 
-_own_scratch: list[str] = []
+# The scratch folders of this process, or those of the innermost scratch_scope.
+_own_scratch: ContextVar[list[str]] = ContextVar("own_scratch", default=[])
 
 
 class Location:
     """A file or folder on any file system that the session's Hadoop configuration reaches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        given = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._spark = spark
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.qualified()}/{name}")
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         return self._path.toString()
@@ -54,7 +60,19 @@ class Location:
         found = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def entries(self, depth: int = 1) -> list[str]:
+        """The relative paths ``depth`` levels below this folder, and those of files above that."""
+        found = []
+        for status in self._fs.listStatus(self._path):
+            name = status.getPath().getName()
+            if depth > 1 and status.isDirectory():
+                found += (f"{name}/{entry}" for entry in (self / name).entries(depth - 1))
+            else:
+                found.append(name)
+        return sorted(found)
+
     def move_to(self, target: "Location") -> None:
+        self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.qualified()} to {target.qualified()}")
 
@@ -90,15 +108,30 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, in the folder that ``spark.checkpoint.dir`` names."""
     path = f"{_shared_folder(spark)}/cladewise-{purpose}-{uuid.uuid4().hex}"
-    _own_scratch.append(path)
+    _own_scratch.get().append(path)
     return path
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made, once no DataFrame needs them."""
-    while _own_scratch:
-        folder = Location(spark, _own_scratch.pop())
-        folder._fs.delete(folder._path, True)
+    folders = _own_scratch.get()
+    while folders:
+        _remove(Location(spark, folders.pop()))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block makes as soon as it ends."""
+    token = _own_scratch.set([])
+    try:
+        yield
+    finally:
+        release_scratch(spark)
+        _own_scratch.reset(token)
+
+
+def _remove(own: Location) -> None:
+    own._fs.delete(own._path, True)
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -167,12 +200,16 @@ def _declare_table(rows: DataFrame, path: str, divided_by: Sequence[str]) -> Dat
     return read_table(rows.sparkSession, path)
 
 
-def read_table(spark: SparkSession, *paths: str, base: str | None = None) -> DataFrame:
-    """Read tables of one layout made by :func:`write_table`; an empty one keeps its columns.
+def read_table(
+    spark: SparkSession, path: str, only: Sequence[str] | None = None, base: str | None = None
+) -> DataFrame:
+    """Read a table made by :func:`write_table`; an empty one keeps its columns.
 
-    Folders named ``key=value`` between ``base`` and the paths become further columns.
+    ``only`` names files or folders of the same layout to read in its place. Folders named
+    ``key=value`` between ``base`` and those become columns.
     """
-    layout = Location(spark, f"{paths[0]}/{SCHEMA_FILE}").read_json()
+    layout = Location(spark, f"{path}/{SCHEMA_FILE}").read_json()
+    paths = [path] if only is None else only
     schema = StructType.fromJson(layout["schema"])
     reader = spark.read.schema(schema)
     rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
@@ -221,19 +258,113 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-@dataclass(frozen=True)
-class Version:
-    """One numbered state of an output folder."""
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of one value in a divided table."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, value)
 
-    number: int
+
+@dataclass(frozen=True)
+class Folder:
     path: str
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
 
+@dataclass(frozen=True)
+class Version(Folder):
+    """One numbered state of a versioned folder."""
+
+    number: int
+
+
 class OutputFolder:
-    """A folder whose content is replaced by publishing a new version beside the old ones.
+    """A folder whose entries, such as ``table`` and ``files``, are always a job's current output.
+
+    A job writes a draft below ``_drafts``, so a stop leaves the earlier output in place. The
+    finished draft's entries are then moved in by name. What they replace is kept below
+    ``_superseded``, which Spark's readers skip, and nothing else in the folder is touched. If a job
+    stops between two of those moves, the next one completes them. Entries that are published on
+    their own share a folder by each naming their ``part``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: str = ""):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._root = Location(spark, self.path)
+        self._mark = f"{DONE_MARK}.{part}" if part else DONE_MARK
+
+    def is_finished(self) -> bool:
+        """Whether any draft has been published here."""
+        self._settle()
+        return (self._root / self._mark).exists()
+
+    def facts(self) -> dict[str, Any]:
+        """What was recorded with the latest draft; empty if there is none."""
+        return (self._root / self._mark).read_json()["facts"] if self.is_finished() else {}
+
+    def table(self, name: str = "table") -> DataFrame:
+        is_there = (self._root / name / SCHEMA_FILE).exists()
+        require(is_there, f"{self.path} holds no finished output")
+        return read_table(self.spark, f"{self.path}/{name}")
+
+    def latest_entries(self) -> list[str]:
+        """The relative paths that the latest draft has brought."""
+        return (self._root / self._mark).read_json()["entries"]
+
+    def publish_table(self, rows: DataFrame, *divided_by: str) -> DataFrame:
+        """Publish the rows as the folder's ``table``, and return that."""
+        with self.publish() as draft:
+            write_table(rows, draft / "table", *divided_by)
+        return self.table()
+
+    @contextmanager
+    def publish(
+        self, depth: int = 1, outdated: Sequence[str] = (), **facts: Any
+    ) -> Iterator[Folder]:
+        """Hand out an empty draft, and publish it if the block ends without an error.
+
+        Its entries at ``depth`` replace their namesakes, so from 2 on the folders above them are
+        added to. The relative paths ``outdated`` are set aside even without a successor. Tables
+        move with the draft, so read them again afterwards.
+        """
+        self._settle()
+        name = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
+        draft = self._root / f"_drafts/{name}"
+        draft.make_folder()
+        yield Folder(f"{self.path}/_drafts/{name}")
+        entries = draft.entries(depth)
+        plan = {"facts": facts, "entries": entries, "outdated": sorted({*outdated} - {*entries})}
+        (draft / self._mark).write_json(plan)
+        self._move_in(name)
+        _remove(draft)
+
+    def _settle(self) -> None:
+        drafts = self._root / "_drafts"
+        for name in drafts.entries() if drafts.exists() else []:
+            if (drafts / f"{name}/{self._mark}").exists():
+                self._move_in(name)
+
+    def _move_in(self, name: str) -> None:
+        """Carry out the plan in a draft's mark. Any step may be repeated, and the mark is last."""
+        draft, aside = self._root / f"_drafts/{name}", self._root / f"_superseded/{name}"
+        plan = (draft / self._mark).read_json()
+
+        def set_aside(entry: str) -> None:
+            if (old := self._root / entry).exists():
+                old.move_to(aside / entry)
+
+        for entry in plan["outdated"]:
+            set_aside(entry)
+        for entry in (*plan["entries"], self._mark):
+            if (new := draft / entry).exists():
+                set_aside(entry)
+                new.move_to(self._root / entry)
+
+
+class VersionedFolder:
+    """A folder of numbered versions that never change, for state that running jobs keep reading.
 
     A version counts only once it holds a done mark, which is written last. So a job that stops
     half-way leaves the previous version readable, and no job ever has to delete anything.
@@ -244,7 +375,7 @@ class OutputFolder:
         self.path = str(path).rstrip("/")
 
     def version(self, number: int) -> Version:
-        return Version(number, f"{self.path}/version={number}")
+        return Version(f"{self.path}/version={number}", number)
 
     def finished(self) -> list[Version]:
         """The versions with a done mark, oldest first."""

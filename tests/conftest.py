@@ -41,14 +41,24 @@ def spark():
     release_scratch(session)
 
 
-@pytest.fixture(scope="session")
-def cramped(spark) -> SparkSession:
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     session = configure(spark.newSession())
-    for key, value in CRAMPED.items():
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped(spark) -> SparkSession:
+    return session_with(spark, CRAMPED)
+
+
+@pytest.fixture(scope="session")
+def sifting(spark) -> SparkSession:
+    """A broadcast limit that is too low for the awkward study's index, but fits its filter."""
+    return session_with(spark, CRAMPED | {"spark.cladewise.broadcastLimit": "8k"})
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,7 +1,14 @@
 import pytest
 
 from cladewise.errors import InputError
-from cladewise.storage import OutputFolder, materialize, read_table, write_table
+from cladewise.storage import (
+    Location,
+    OutputFolder,
+    VersionedFolder,
+    materialize,
+    read_table,
+    write_table,
+)
 from cladewise.streaming.tables import AppendTable, KeyedTable
 from tests.comparison import rows_of
 
@@ -14,7 +21,7 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
 
 
 def test_a_stop_leaves_the_previous_version_current(spark, tmp_path):
-    folder = OutputFolder(spark, str(tmp_path))
+    folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(InputError, match="no finished output"):
         folder.table()
     with folder.publish(size=1) as version:
@@ -30,6 +37,28 @@ def test_a_stop_leaves_the_previous_version_current(spark, tmp_path):
     assert folder.table().count() == 3
 
 
+@pytest.mark.parametrize("moves_before_stop", range(4))
+def test_a_plain_read_gives_the_current_rows_once(spark, tmp_path, monkeypatch, moves_before_stop):
+    folder, move, moved = OutputFolder(spark, str(tmp_path)), Location.move_to, []
+    (tmp_path / "notes.txt").write_text("not the job's")
+    folder.publish_table(spark.range(1))
+    with pytest.raises(KeyboardInterrupt), folder.publish() as draft:
+        write_table(spark.range(2), draft / "table")
+        raise KeyboardInterrupt
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 1
+
+    def move_until_stop(source, target):
+        if len(moved) == moves_before_stop:
+            raise ConnectionError("a made-up stop")
+        moved.append(move(source, target))
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Location, "move_to", move_until_stop)
+        folder.publish_table(spark.range(3))
+    assert folder.is_finished() and spark.read.parquet(f"{tmp_path}/table").count() == 3
+    assert (tmp_path / "notes.txt").exists() and len([*tmp_path.glob("_superseded/*/table")]) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [("", 1), ("007", 2), ("a/b=ö", 3)]])
 def test_a_divided_table_keeps_its_keys_and_columns(spark, tmp_path, rows):
     write_table(spark.createDataFrame(rows, "key string, n int"), f"{tmp_path}/t", "key")

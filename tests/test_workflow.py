@@ -1,16 +1,20 @@
 """The workflow and the batch job on real files: outputs, reruns, restarts and failures."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from cladewise.errors import InputError
-from cladewise.operators import notes
+from cladewise.operators import abundance, notes
+from cladewise.operators.classify import CallRules
 from cladewise.plans.batch import BatchSettings, classify_folder
 from cladewise.plans.workflow import STAGES, Genomes, Workflow, WorkflowSettings
+from cladewise.queries.study import SCHEME
+from cladewise.session import concurrently
 from cladewise.sources import classifier_files
 from cladewise.sources.abundance_files import ESTIMATE_HEADER
-from cladewise.sources.status_log import LOG_HEADER, read_notes
+from cladewise.sources.status_log import LOG_HEADER, append_notes, notes_on, read_notes
 from tests.comparison import rows_of
 from tests.files import fastq_text, modification_times, read_files, write_files
 
@@ -33,13 +37,19 @@ def raw(tmp_path, own_bases) -> Path:
 
 
 def stored_rows(workflow: Workflow) -> dict[str, list[tuple]]:
-    return {stage: rows_of(workflow.table(stage).drop("record_id")) for stage in STAGES}
+    """What a reader without this library finds in each stage's table."""
+    tables = (workflow.spark.read.parquet(f"{workflow.output}/{stage}/table") for stage in STAGES)
+    return {stage: rows_of(table.drop("record_id")) for stage, table in zip(STAGES, tables)}
+
+
+def stored_files(workflow: Workflow) -> dict[str, dict[str, str]]:
+    return {stage: read_files(Path(workflow.output, stage, "files")) for stage in STAGES}
 
 
 def test_every_stage_publishes_its_files(spark, study, library_folder, raw, tmp_path):
     workflow = Workflow(spark, str(raw), f"{tmp_path}/out", library_folder.path)
     workflow.run(genomes=Genomes(study["fasta_records"], study["genomes"]))
-    files = {stage: read_files(tmp_path / "out" / stage / "version=1/files") for stage in STAGES}
+    files = stored_files(workflow)
 
     assert files["lengths"]["NONE_read_length_dist.txt"] == "r0 x\t40\n"
     assert files["kmer_matrix"]["NONE_kmer_dist.csv"].splitlines()[1].startswith("40,1,21,20,")
@@ -79,7 +89,9 @@ def test_a_restart_does_only_what_is_missing_or_outdated(
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(classifier_files, "write_clade_reports", stop)
         start()
-    finished = modification_times(tmp_path / "out")
+    written = modification_times(tmp_path / "out").items()
+    finished = {path: time for path, time in written if "S1" in str(path.relative_to(tmp_path))}
+    assert tmp_path / "out/calls/files/S1/calls.tsv" in finished
     more = {"qc_NEW.fq.gz": fastq_text(*[own_bases["wild"]] * 10), "qc_NONE.fq.gz": fastq_text("A")}
     write_files(raw, more)
 
@@ -89,6 +101,7 @@ def test_a_restart_does_only_what_is_missing_or_outdated(
     assert finished.items() <= modification_times(tmp_path / "out").items()
     uninterrupted = Workflow(spark, str(raw), f"{tmp_path}/other", library_folder.path).run()
     assert stored_rows(second) == stored_rows(uninterrupted)
+    assert stored_files(second) == stored_files(uninterrupted)
 
     before = set(modification_times(tmp_path / "out"))
     start()
@@ -101,6 +114,43 @@ def test_a_restart_does_only_what_is_missing_or_outdated(
     assert fourth.table("merged").isEmpty()
 
 
+def test_reads_stored_by_different_starts_never_mix(spark, study, own_bases, raw, tmp_path):
+    library = study.library_folder(50)
+
+    def start(output: str, rules: CallRules = CallRules(), **options) -> Workflow:
+        settings = WorkflowSettings(rules=rules)
+        workflow = Workflow(spark, str(raw), f"{tmp_path}/{output}", library.path, settings)
+        return workflow.run(resume=True, **options)
+
+    start("out", up_to=["lengths"])
+    write_files(raw, {"a/qc_FIRST.fq.gz": fastq_text(*[own_bases["wild"]] * 10)})
+    resumed = stored_files(start("out"))
+
+    # Both samples' stored reads are now called again, with rules that give the same calls.
+    library.publish_index(study.build_contigs(), study.named_tree, SCHEME)
+    library.publish_distribution(study.build_contigs(), 50)
+    recalled, fresh = concurrently(
+        spark, lambda: start("out", CallRules(min_hit_groups=1)), lambda: start("fresh")
+    )
+    assert {row.done_in for row in recalled.history(["calls"]).collect()} == {3}
+    assert resumed == stored_files(recalled) == stored_files(fresh)
+    assert stored_rows(recalled) == stored_rows(fresh)
+
+
+def test_a_resume_follows_removed_samples_and_changed_genomes(spark, study, raw, tmp_path):
+    def start(records) -> Workflow:
+        workflow = Workflow(spark, str(raw), f"{tmp_path}/out")
+        return workflow.run(["kmer_matrix"], Genomes(records, study["genomes"]), resume=True)
+
+    start(study["fasta_records"])
+    (raw / "qc_NONE.fq.gz").unlink()
+    resumed = start(study["fasta_records"].where("genome = 'wild'"))
+    assert set(rows_of(resumed.table("catalogue"), "genome")) == {("wild",)}
+    assert list(stored_files(resumed)["lengths"]) == ["S1_read_length_dist.txt"]
+    for stage in ("reads", "lengths", "kmer_matrix"):
+        assert set(rows_of(resumed.table(stage), "sample_id")) == {("S1",)}
+
+
 def test_the_workflow_refuses_to_classify_without_a_library(spark, raw, tmp_path):
     with pytest.raises(InputError, match="needs a library"):
         Workflow(spark, str(raw), f"{tmp_path}/out").run()
@@ -122,7 +172,7 @@ def test_the_batch_job_logs_each_outcome_and_stops_or_goes_on(spark, library_fol
         ("lane2__qc_S1", "species", "SKIP", 0),
         ("qc_NONE", "-", "SKIP", 0),
     ]
-    written = read_files(tmp_path / "out/version=2/files/lane1__qc_S1")
+    written = read_files(tmp_path / "out/files/lane1__qc_S1")
     assert list(written) == ["calls.tsv", "phylum.tsv", "report.tsv", "species.tsv"]
 
     log = "".join(read_files(tmp_path / "out/log").values())
@@ -141,3 +191,31 @@ def test_the_batch_job_hints_at_a_missing_distribution(spark, library_folder, ra
     with pytest.raises(InputError, match="--read-length 75"):
         classify_folder(spark, str(raw), library_folder.path, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
+
+
+def test_a_long_path_fails_nothing_and_starts_are_logged_before_the_work(
+    spark, library_folder, own_bases, raw, tmp_path, monkeypatch
+):
+    deep = "/".join(["ö" * 50] * 3)
+    write_files(raw, {f"{deep}.fq.gz": fastq_text(own_bases["fowl_ref"])})
+    estimate, logs = abundance.estimate_abundance, []
+
+    def watched(*arguments):
+        logs.append("".join(read_files(tmp_path / "out/log").values()))
+        return estimate(*arguments)
+
+    monkeypatch.setattr(abundance, "estimate_abundance", watched)
+    arguments = (spark, str(raw), library_folder.path, f"{tmp_path}/out")
+    result = classify_folder(*arguments, BatchSettings(read_len=50))
+    assert (result.processed, result.failed) == (4, 0)
+    assert (deep.replace("/", "__"), 13) in rows_of(result.outcomes, "sample_id", "taxonomy_id")
+    assert len([*tmp_path.glob("out/files/*/calls.tsv")]) == 4
+    assert logs[0].count("\tspecies\tSTART\t") == 3 and "\tOK\t" not in logs[0]
+
+
+def test_simultaneous_appends_lose_no_note(spark, tmp_path):
+    samples = spark.range(1).selectExpr("'S' AS sample_id", "'S.fq.gz' AS input_path")
+    batches = [notes_on(samples, 0, "stage", "-", "START", f"run {n}") for n in range(4)]
+    concurrently(spark, *(partial(append_notes, batch, str(tmp_path)) for batch in batches))
+    assert rows_of(read_notes(spark, str(tmp_path)), "message") == [(f"run {n}",) for n in range(4)]
+    assert "".join(read_files(tmp_path).values()).count(LOG_HEADER) == 1
