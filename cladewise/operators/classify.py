@@ -16,7 +16,7 @@ from cladewise.functions.lineages import confident_ancestor, shared_length
 from cladewise.functions.sequences import MinimizerScheme, minimizer_runs
 from cladewise.operators.index import Library
 from cladewise.operators.reads import read_id
-from cladewise.operators.skew import PROBE_FRACTION, lookup
+from cladewise.operators.skew import PROBE_FRACTION, bucketed_lookup, lookup
 from cladewise.operators.taxonomy import lineages_as, with_common_ancestor
 from cladewise.vocabulary import (
     AMBIGUOUS_LABEL,
@@ -55,8 +55,8 @@ def look_up_runs(
 ) -> DataFrame:
     """The runs that hit the index, with their ``taxid`` and the ``read_kmers`` of their read.
 
-    In real samples most runs miss. So before a large index is joined by shuffle, a Bloom filter
-    drops nearly all of those where they arise.
+    In real samples most runs miss. So before runs are shuffled to the buckets of a large index, a
+    Bloom filter drops nearly all of those where they arise.
     """
 
     def runs_of(some_reads: DataFrame) -> DataFrame:
@@ -64,12 +64,12 @@ def look_up_runs(
         runs = read_runs(counted, library.scheme, "record_id", "read_kmers", *keep).drop("run_no")
         return library.prefilter.sift(runs, "minimizer") if library.prefilter else runs
 
-    probe = runs_of(reads.sample(PROBE_FRACTION, seed=0)) if library.prefilter else None
+    probe = runs_of(reads.sample(PROBE_FRACTION, seed=0)) if library.is_large else None
     how = "left" if with_ambiguous else "inner"
-    found = lookup(runs_of(reads), library.index, ["minimizer"], how, probe)
+    found = bucketed_lookup(runs_of(reads), library.index, "minimizer", how, probe)
     found = found.where(F.col("taxid").isNotNull() | F.col("minimizer").isNull())
     # After a shuffle by minimizer a read's runs lie apart, and aggregating there would be wasted.
-    return found.repartition("record_id") if library.prefilter else found
+    return found.repartition("record_id") if library.is_large else found
 
 
 def _read_kmers(scheme: MinimizerScheme) -> Column:

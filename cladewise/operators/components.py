@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cladewise.errors import require
 from cladewise.functions import kernels
 from cladewise.functions.batches import scramble, stretches_of
-from cladewise.operators.reads import spread_sequences
 from cladewise.operators.skew import lookup
 from cladewise.session import task_count
 from cladewise.storage import materialize, materialize_measured
@@ -61,9 +60,10 @@ def _kmer_links(reads: DataFrame, k: int, kmers_per_bucket: int) -> DataFrame:
     buckets = long_enough.groupBy("sample_id").agg(
         F.ceil(F.sum(F.col("length") - k + 1) / kmers_per_bucket).alias("n_buckets")
     )
+    sequences = long_enough.select("sample_id", "record_id", "seq")
     arrays = "are_links boolean, keys array<bigint>, nodes array<bigint>"
     return (
-        lookup(spread_sequences(long_enough), materialize(buckets), ["sample_id"])
+        lookup(sequences, materialize(buckets), ["sample_id"])
         .sortWithinPartitions("sample_id", "record_id")
         .mapInArrow(pack, f"sample_id string, bucket bigint, {arrays}")
         .repartition(task_count(reads.sparkSession), "sample_id", "bucket")

@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
@@ -17,14 +17,18 @@ from cladewise.operators.membership import BloomFilter
 from cladewise.operators.skew import (
     PROBE_FRACTION,
     broadcast_limit,
+    bucketed_lookup,
     fits_broadcast,
     lookup,
     matrix_cells,
+    number_rows,
 )
 from cladewise.operators.taxonomy import lineages_as, with_common_ancestor
 from cladewise.storage import materialize
 from cladewise.vocabulary import UNCLASSIFIED_TAXID
 
+GENOMES_PER_MASK = 64
+
 
 @dataclass(frozen=True)
 class Library:
@@ -35,10 +39,15 @@ class Library:
     scheme: MinimizerScheme
     stored_prefilter: BloomFilter | None = None
 
+    @cached_property
+    def is_large(self) -> bool:
+        """Whether the index is beyond the broadcast limit."""
+        return not fits_broadcast(self.index)
+
     @cached_property
     def prefilter(self) -> BloomFilter | None:
-        """For an index that is too large to broadcast, a filter that is within the limit."""
-        if self.stored_prefilter or fits_broadcast(self.index):
+        """For a large index, a filter that is within the limit, if one can be of any use."""
+        if self.stored_prefilter or not self.is_large:
             return self.stored_prefilter
         return BloomFilter.of(self.index, "minimizer", broadcast_limit(self.index.sparkSession))
 
@@ -103,7 +112,7 @@ def read_distribution(contigs: DataFrame, library: Library, read_len: int) -> Da
         some_tiles.select(*tile, F.inline(minimizer_runs("tile", library.scheme)))
         for some_tiles in (tiles, tiles.sample(PROBE_FRACTION, seed=0))
     )
-    hits = lookup(runs, library.index, ["minimizer"], "left", probe)
+    hits = bucketed_lookup(runs, library.index, "minimizer", "left", probe)
     hits = lookup(hits, library.taxonomy.select("taxid", "depth"), ["taxid"], "left")
 
     # Level 0 is no hit, and level n is the n-th node of the genome's lineage.
@@ -154,7 +163,7 @@ def genome_resolution(contigs: DataFrame, library: Library) -> DataFrame:
     )
     genome_kmers = F.sum("n_kmers").over(Window.partitionBy("genome"))
     return (
-        lookup(minimizers, library.index, ["minimizer"])
+        bucketed_lookup(minimizers, library.index, "minimizer")
         .groupBy("genome", "own_depth", "taxid")
         .agg(F.count("*").alias("n_minimizers"), F.sum("n_kmers").alias("n_kmers"))
         .join(library.taxonomy, "taxid")
@@ -173,30 +182,39 @@ def genome_resolution(contigs: DataFrame, library: Library) -> DataFrame:
 def genome_similarity(contigs: DataFrame, scheme: MinimizerScheme) -> DataFrame:
     """The upper triangle of the matrix of minimizers that genomes share, with Jaccard indexes.
 
-    Minimizers are never joined with each other. They are counted by the set of genomes that hold
-    them, and only those distinct sets are spread over the matrix.
+    Minimizers are never joined with each other. Their holders are bit masks over blocks of genomes,
+    which are counted by pairs of blocks and then unfolded one side at a time.
     """
-    holders = materialize(
-        genome_minimizers(contigs, scheme, "genome")
+    names = contigs.select("genome", F.lit(0).alias("all")).distinct()
+    numbers = materialize(number_rows(names, ["all"], ["genome"], "number").drop("all"))
+    block = F.expr(f"number DIV {GENOMES_PER_MASK} * {GENOMES_PER_MASK} AS block")
+    mask = F.expr(f"bit_or(shiftleft(1L, int(number % {GENOMES_PER_MASK}))) AS mask")
+
+    def members(side: str) -> Column:
+        bits = f"filter(sequence(0, {GENOMES_PER_MASK - 1}), bit -> getbit({side}.mask, bit) = 1)"
+        return F.expr(f"explode(transform({bits}, bit -> {side}.block + bit))")
+
+    def summed(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a", "b").agg(F.sum("count").alias("count"))
+
+    by_blocks = summed(
+        genome_minimizers(contigs.join(numbers, "genome"), scheme, "number")
+        .groupBy("minimizer", block)
+        .agg(mask)
         .groupBy("minimizer")
-        .agg(F.sort_array(F.collect_set("genome")).alias("genomes"))
-        .groupBy("genomes")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "mask"))).alias("holders"))
+        .groupBy("holders")
         .count()
+        .select("*", F.posexplode("holders").alias("place", "a"))
+        .withColumn("b", F.expr("explode(slice(holders, place + 1, size(holders)))"))
     )
-    members = holders.select("*", F.posexplode("genomes").alias("place", "genome_a"))
-    later = F.slice("genomes", F.col("place") + 2, F.array_size("genomes"))
-    shared = (
-        members.select("genome_a", "count", F.explode(later).alias("genome_b"))
-        .groupBy("genome_a", "genome_b")
-        .agg(F.sum("count").alias("n_shared"))
-    )
-    sizes = materialize(members.groupBy("genome_a").agg(F.sum("count").alias("n_a")))
-    cells = matrix_cells(sizes, sizes.toDF("genome_b", "n_b"))
-    n_either = F.col("n_a") + F.col("n_b") - F.col("n_shared")
+    half_unfolded = summed(by_blocks.withColumn("a", members("a")))
+    shared = materialize(summed(half_unfolded.withColumn("b", members("b")).where("a <= b")))
+    sizes = materialize(shared.where("a = b").join(numbers.toDF("genome", "a"), "a").drop("b"))
+    cells = matrix_cells(sizes.toDF("a", "n_a", "genome_a"), sizes.toDF("b", "n_b", "genome_b"))
     return (
-        cells.where(F.col("genome_a") < F.col("genome_b"))
-        .join(shared, ["genome_a", "genome_b"], "left")
-        .fillna({"n_shared": 0})
-        .select("genome_a", "genome_b", "n_a", "n_b", "n_shared")
-        .withColumn("jaccard", F.col("n_shared") / n_either)
+        cells.where("a < b")
+        .join(shared, ["a", "b"], "left")
+        .select("genome_a", "genome_b", "n_a", "n_b", F.zeroifnull("count").alias("n_shared"))
+        .withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
     )

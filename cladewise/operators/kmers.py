@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cladewise.functions.sequences import canonical, kmer_codes, spell_kmer
-from cladewise.operators.reads import spread_sequences
 from cladewise.operators.skew import top_per_group
 
 
 def kmer_spectrum(reads: DataFrame, k: int) -> DataFrame:
     """``kmer_count`` of every unambiguous canonical ``kmer`` in each sample."""
-    windows = spread_sequences(reads).withColumn("code", F.explode(kmer_codes("seq", k)))
+    windows = reads.withColumn("code", F.explode(kmer_codes("seq", k)))
     counts = windows.groupBy("sample_id", "code").count()
     return counts.select(
         "sample_id", spell_kmer("code", k).alias("kmer"), F.col("count").alias("kmer_count")
@@ -54,7 +53,7 @@ def commonest_kmers(reads: DataFrame, k: int, n: int) -> DataFrame:
     """The ``n`` k-mers of each sample that occur in most reads."""
     # Once a read's k-mers are sorted, it counts at the first of each, with no distinct count.
     codes = F.sort_array(kmer_codes("seq", k)).alias("codes")
-    sorted_kmers = spread_sequences(reads).select("sample_id", codes)
+    sorted_kmers = reads.select("sample_id", codes)
     is_repeat = F.col("code").eqNullSafe(F.get("codes", F.col("position") - 1))
     counts = (
         sorted_kmers.select("*", F.posexplode_outer("codes").alias("position", "code"))

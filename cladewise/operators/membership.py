@@ -16,6 +16,8 @@ WORD_BITS = 64
 WORDS_PER_ROW = 64
 BITS_PER_KEY = 16
 MOST_PROBES = 4
+# With fewer bits for each key, a filter would pass a good part of all other keys too.
+LEAST_BITS_PER_KEY = 2
 
 
 @dataclass(frozen=True)
@@ -27,10 +29,15 @@ class BloomFilter:
     n_probes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, max_bytes: int) -> "BloomFilter":
-        """A filter for the rows' keys. It passes about 1% of other keys, more if space is short."""
+    def of(cls, rows: DataFrame, key: str, max_bytes: int) -> "BloomFilter | None":
+        """A filter for the rows' keys, unless it would be saturated.
+
+        It passes about 1% of other keys, and more if space is short.
+        """
         n_keys, row_bits = max(rows.count(), 1), WORDS_PER_ROW * WORD_BITS
         n_rows = max(min(BITS_PER_KEY * n_keys, 8 * max_bytes) // row_bits, 1)
+        if n_rows * row_bits < LEAST_BITS_PER_KEY * n_keys:
+            return None
         n_probes = min(max(round(math.log(2) * n_rows * row_bits / n_keys), 1), MOST_PROBES)
         row, word, bits = _address(key, n_rows, n_probes)
         all_words = F.sequence(F.lit(0), F.lit(WORDS_PER_ROW - 1))

@@ -80,24 +80,21 @@ def profile_overlap(estimates: DataFrame) -> DataFrame:
         taxon_shares(estimates)
         .groupBy(*MATRIX, "sample_id")
         .agg(F.sort_array(F.collect_list(F.struct("taxonomy_id", "share"))).alias("taxa"))
+        .withColumn("taxa", F.map_from_entries("taxa"))
     )
     cells = matrix_cells(
         profiles.toDF(*MATRIX, "sample_a", "taxa_a"),
         profiles.toDF(*MATRIX, "sample_b", "taxa_b"),
         MATRIX,
+        upper=F.col("sample_a") < F.col("sample_b"),
     )
-    smaller = F.map_zip_with(
-        F.map_from_entries("taxa_a"),
-        F.map_from_entries("taxa_b"),
-        lambda _, a, b: F.when(a <= b, a).when(b < a, b),
-    )
+    smaller = F.map_zip_with("taxa_a", "taxa_b", lambda _, a, b: F.when(a <= b, a).when(b < a, b))
     return (
-        cells.where(F.col("sample_a") < F.col("sample_b"))
-        .withColumn("shared", F.array_compact(F.map_values(smaller)))
+        cells.withColumn("shared", F.array_compact(F.map_values(smaller)))
         .select(
             *MATRIX,
-            "sample_a",
-            "sample_b",
+            F.least("sample_a", "sample_b").alias("sample_a"),
+            F.greatest("sample_a", "sample_b").alias("sample_b"),
             F.array_size("shared").cast("long").alias("n_shared"),
             F.aggregate("shared", F.lit(0.0), lambda total, share: total + share).alias("overlap"),
         )

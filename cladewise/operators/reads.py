@@ -7,12 +7,8 @@ from cladewise.errors import require
 from cladewise.functions.sequences import upper_ascii
 from cladewise.functions.text import ColumnOrName, or_empty, without_suffix
 from cladewise.operators.skew import top_per_group
-from cladewise.storage import stored_bytes
 from cladewise.vocabulary import FASTQ_SUFFIX
 
-# A table with less than this per core has too few row groups to keep all cores busy.
-LEAST_SPLIT_BYTES = 8 << 20
-
 
 def sample_id_from_name(path: ColumnOrName) -> Column:
     """The file name after its last underscore, without the suffix. Files can share this id."""
@@ -73,15 +69,6 @@ def malformed_records(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("fault").isNotNull())
 
 
-def spread_sequences(reads: DataFrame) -> DataFrame:
-    """The reads' ids and bases for heavy work per base; a small table is dealt to all cores."""
-    sequences = reads.select("sample_id", "record_id", "seq")
-    cores = reads.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(sequences) >= cores * LEAST_SPLIT_BYTES:
-        return sequences
-    return sequences.repartitionByRange(cores, "sample_id", "record_id")
-
-
 def shared_sample_ids(files: DataFrame) -> DataFrame:
     """The files whose sample id is also another file's, so that their reads get pooled."""
     shared = files.groupBy("sample_id").count().where(F.col("count") > 1)

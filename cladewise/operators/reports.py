@@ -41,7 +41,13 @@ def clade_sums() -> list[Column]:
 
 
 def clade_report(calls: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Each sample's reads per taxon and clade, in report order.
+    """The :func:`report_of_counts` for a table with the call of every read."""
+    counts = calls.groupBy("sample_id", "taxid").agg(F.count("*").alias("n_reads"))
+    return report_of_counts(counts, taxonomy)
+
+
+def report_of_counts(counts: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """From ``n_reads`` per sample and taxid, the reads per taxon and clade in report order.
 
     The unclassified line comes first, then the tree depth-first with larger clades before smaller
     ones. That is the order of each node's path of (-clade_reads, taxid) from the root.
@@ -49,10 +55,11 @@ def clade_report(calls: DataFrame, taxonomy: DataFrame) -> DataFrame:
     sample = Window.partitionBy("sample_id")
     clade = Window.partitionBy("sample_id", "ancestor")
     from_root = Window.partitionBy("sample_id", "taxid").orderBy("depth")
-    direct = (
-        calls.groupBy("sample_id", "taxid")
-        .agg(F.count("*").alias("reads"))
-        .withColumn("sample_reads", F.sum("reads").over(sample))
+    direct = counts.select(
+        "sample_id",
+        "taxid",
+        F.col("n_reads").alias("reads"),
+        F.sum("n_reads").over(sample).alias("sample_reads"),
     )
     own_reads = F.when(F.col("taxid") == F.col("ancestor"), F.col("reads")).otherwise(0)
     step = F.struct(-F.col("clade_reads"), "ancestor")

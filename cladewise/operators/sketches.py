@@ -14,8 +14,7 @@ from cladewise.functions.sequences import MinimizerScheme
 from cladewise.operators.classify import read_runs
 from cladewise.operators.genomes import build_members
 from cladewise.operators.index import genome_minimizers
-from cladewise.operators.reads import spread_sequences
-from cladewise.operators.skew import lookup, matrix_cells
+from cladewise.operators.skew import lookup, matrix_cells, tiled_join
 from cladewise.storage import materialize, materialize_measured
 
 # 2^14 HyperLogLog registers give a standard error below 1%.
@@ -86,7 +85,8 @@ def _sketches(reads: DataFrame, extractors: Mapping[int, Extractor], size: int)
                 yield _sketch_row(sample_id, k, count, kept)
 
     schema = "sample_id string, k int, n_values bigint, members array<bigint>, hashes array<bigint>"
-    rows = spread_sequences(reads).sortWithinPartitions("sample_id").mapInArrow(sketch, schema)
+    sequences = reads.select("sample_id", "seq").sortWithinPartitions("sample_id")
+    rows = sequences.mapInArrow(sketch, schema)
     for group in ([F.pmod(F.hash("members"), F.lit(MERGE_GROUPS))], []):
         gathered = rows.drop("hashes").repartition("sample_id", "k", *group)
         rows = gathered.sortWithinPartitions("sample_id", "k").mapInArrow(merge, schema)
@@ -204,7 +204,7 @@ def genome_containment(
         .select("genome", F.col("drawn").alias("minimizer"))
         .distinct()
     )
-    found = members.join(held, "minimizer").groupBy("sample_id", "genome").count()
+    found = tiled_join(members, held, ["minimizer"]).groupBy("sample_id", "genome").count()
     sizes = sketches.select("sample_id", F.array_size("members").alias("size"))
     return (
         matrix_cells(sizes, held.select("genome").distinct())

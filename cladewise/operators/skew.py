@@ -19,6 +19,7 @@ HASHING_MARGIN = 8
 # Hot keys are looked for in this share of the rows.
 PROBE_FRACTION = 0.01
 TILE_ROWS = 256
+JOIN_TILE_ROWS = 1000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -87,8 +88,7 @@ def salted_join(
         marked = side.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    spread_rows = salted(rows, F.pmod(F.hash(*hashable), n_salts))
+    spread_rows = salted(rows, F.pmod(_row_hash(rows), n_salts))
     copied_table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # If a partition of the table is small, hashing it spares the sort of the many rows.
     is_thin = stored_bytes(table) < task_count(spark) * broadcast_limit(spark) // HASHING_MARGIN
@@ -96,6 +96,62 @@ def salted_join(
     return spread_rows.join(copied_table, [*on, "_salt"], how).drop("_salt")
 
 
+def bucketed_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`lookup` for a table that is stored in buckets of a unique 64-bit ``key``.
+
+    The table is never shuffled. Rows with a hot key get their values from a broadcast of those few
+    entries, and they pass through the buckets under scattered keys, as do rows without a key.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    probe = rows.sample(PROBE_FRACTION, seed=0) if probe is None else probe
+    hot_keys = _hot_keys(probe, F.col(key)).withColumnRenamed("_hot_key", key)
+    entries = table.select(key, F.struct(*table.drop(key).columns).alias("_hot"))
+    hot = hot_keys.join(F.broadcast(entries.join(F.broadcast(hot_keys), key, "semi")), key, "left")
+    is_served = F.col("_n_salts").isNotNull() | F.col(key).isNull()
+    found = (
+        rows.join(F.broadcast(materialize(hot)), key, "left")
+        .withColumn("_key", F.when(is_served, _row_hash(rows)).otherwise(F.col(key)))
+        .join(entries.toDF("_key", "_cold").hint("merge"), "_key", "left")
+        .withColumn("_found", F.when(is_served, F.col("_hot")).otherwise(F.col("_cold")))
+    )
+    found = found if how == "left" else found.where(F.col("_found").isNotNull())
+    return found.select(*rows.columns, "_found.*")
+
+
+def tiled_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join with a stored table in which a key may be frequent on both sides.
+
+    Unless the table is broadcast, each side of such a key is cut into bands of about JOIN_TILE_ROWS
+    by a sample's count, and any two bands meet in a tile. The bands never change the result.
+    """
+    on, bands = list(on), ["_row_band", "_table_band"]
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on)
+
+    def count_bands(side: DataFrame, band: str) -> DataFrame:
+        n_bands = F.ceil(F.count("*") / PROBE_FRACTION / JOIN_TILE_ROWS).alias(f"{band}s")
+        return side.sample(PROBE_FRACTION, seed=0).groupBy(*on).agg(n_bands).where(f"{band}s > 1")
+
+    shapes = materialize(count_bands(rows, bands[0]).join(count_bands(table, bands[1]), on, "full"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"{band}s", F.lit(1)) for band in (own, other))
+        return lookup(side, shapes, on, "left").select(
+            *side.columns,
+            F.pmod(_row_hash(side), n_own).alias(own),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
+        )
+
+    return tiled(rows, *bands).join(tiled(table, *bands[::-1]), on + bands).drop(*bands)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+
+
 def _hot_keys(probe: DataFrame, key: Column) -> DataFrame:
     """The keys with over a quarter of a partition's rows, so at most four per partition."""
     counts = probe.groupBy(key.alias("_hot_key")).count()
@@ -178,11 +234,15 @@ def with_preceding(
     )
 
 
-def matrix_cells(rows: DataFrame, columns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def matrix_cells(
+    rows: DataFrame, columns: DataFrame, keys: Sequence[str] = (), upper: Column | None = None
+) -> DataFrame:
     """The cells of one dense matrix per group, given its row labels and its column labels.
 
-    This is only for results that are defined as a full matrix. Each matrix is cut into tiles of
-    about TILE_ROWS squared cells, so a large one is produced by many tasks.
+    This is a cross join, and only for results that are defined as a full matrix. Each matrix is cut
+    into tiles of about TILE_ROWS squared cells, so a large one is produced by many tasks. If rows
+    and columns are the same items, give the condition for the ``upper`` triangle: then only half of
+    the tiles are formed, and each pair comes once, in either order.
     """
     keys = list(keys)
     tile = [*keys, "_row_band", "_column_band"]
@@ -196,12 +256,18 @@ def matrix_cells(rows: DataFrame, columns: DataFrame, keys: Sequence[str] = ())
             shaped = labels.join(heights, keys).join(widths, keys)
         else:
             shaped = labels.withColumns({name: F.lit(n) for name, n in only_shape.items()})
+        band, first, last = F.pmod(_row_hash(labels), f"{own}s"), F.lit(0), F.col(f"{other}s") - 1
+        if upper is not None:
+            first, last = (band, last) if labels is rows else (first, band)
         return shaped.select(
             *labels.columns,
-            F.pmod(F.hash(*labels.columns), F.col(f"{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+            band.alias(own),
+            F.explode(F.sequence(first, last.cast("long"))).alias(other),
         ).repartition(task_count(rows.sparkSession), *tile)
 
     tiled_rows = tiled(rows, "_row_band", "_column_band")
     tiled_columns = tiled(columns, "_column_band", "_row_band")
-    return tiled_rows.join(tiled_columns.hint("merge"), tile).drop("_row_band", "_column_band")
+    cells = tiled_rows.join(tiled_columns.hint("merge"), tile)
+    if upper is not None:
+        cells = cells.where(upper | (F.col("_row_band") < F.col("_column_band")))
+    return cells.drop("_row_band", "_column_band")

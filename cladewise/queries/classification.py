@@ -48,15 +48,15 @@ def clade_report(spark: SparkSession, folder: str) -> DataFrame:
     """Roll each sample's calls up the taxonomy and write its ordered clade report."""
     study = Study(spark, folder)
     library = study.library(named=True)
-    calls = classify.classify(study.reads, library)
-    return analyses.publish_reports(calls, library.taxonomy, study.scratch("reports"))
+    clades = reports.report_of_counts(evidence.call_counts(study.reads, library), library.taxonomy)
+    return analyses.publish_reports(clades, study.scratch("reports"))
 
 
 def estimated_abundance(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's abundances at four ranks, with the reads called higher up moved down."""
     study = Study(spark, folder)
     library = study.library(named=True)
-    clades = reports.clade_report(classify.classify(study.reads, library), library.taxonomy)
+    clades = reports.report_of_counts(evidence.call_counts(study.reads, library), library.taxonomy)
     distribution = read_distribution(study.build_contigs(), library, WORKFLOW_READ_LEN)
     inputs = concurrently(spark, lambda: materialize(clades), lambda: materialize(distribution))
     estimates = abundance.estimate_abundance(*inputs, library.taxonomy)
@@ -73,7 +73,7 @@ def fragment_lengths(spark: SparkSession, folder: str, rank: str = "species") ->
     """The read lengths behind each species of each sample; long ones point to modern DNA."""
     study = Study(spark, folder)
     library = study.library()
-    calls = study.reads.join(evidence.classified_calls(study.reads, library), "record_id")
+    calls = evidence.classified_calls(study.reads, library, CallRules(), "sample_id", "length")
     return evidence.fragment_lengths(calls, library.taxonomy, rank)
 
 

@@ -7,7 +7,7 @@ import pytest
 from cladewise.errors import InputError
 from cladewise.functions.sequences import MinimizerScheme
 from cladewise.operators import genomes, index
-from cladewise.plans.library import BuildSettings, build_libraries, tag_genomes
+from cladewise.plans.library import BuildSettings, build_libraries, missing_inputs, tag_genomes
 from cladewise.queries.study import SCHEME, Study
 from cladewise.sources.library import LibraryFolder
 from cladewise.sources.tables import SCHEMAS
@@ -25,7 +25,7 @@ def test_tagging_writes_one_file_per_genome_and_only_once(spark, study, tmp_path
     records = study["fasta_records"]
     needed = genomes.needed_genomes(study["library_builds"], study["genomes"])
     first = rows_of(tag_genomes(records, records, needed, str(tmp_path)))
-    files = read_files(tmp_path / "genomes/version=1/files")
+    files = read_files(tmp_path / "genomes/files")
     assert files["tiny_tagged.fna"] == ">tiny.1 first|kraken:taxid|31\nACGTACGT\n"
     assert files["wild_tagged.fna"].startswith(">w|") and "\n>wild.1" in files["wild_tagged.fna"]
     counts = dict(rows_of(OutputFolder(spark, f"{tmp_path}/genomes").table("counts")))
@@ -53,7 +53,7 @@ def test_a_build_follows_its_configuration_with_the_least_work(spark, inputs, tm
 
     only_wild = content(start(["wild"]))
     assert [path.name for path in (tmp_path / "out/builds").iterdir()] == ["birds"]
-    missing = OutputFolder(spark, f"{tmp_path}/out/plan").table("missing_inputs")
+    missing = missing_inputs(spark, f"{tmp_path}/out")
     assert rows_of(missing, "build_name", "genome", "status") == [("broken", "absent", "no_fasta")]
 
     assert {row.done_in for row in start(["wild"]).steps().collect()} == {1}
@@ -69,13 +69,15 @@ def test_a_build_follows_its_configuration_with_the_least_work(spark, inputs, tm
     assert other_k.folder.open().scheme.k == 25 and not other_k.folder.has_distribution(50)
 
 
-def test_a_large_index_is_stored_with_its_filter(spark, cramped, awkward, tmp_path):
-    study = Study(cramped, awkward.folder)
-    LibraryFolder(cramped, str(tmp_path)).publish_index(study.build_contigs(), study.tree, SCHEME)
-    library = LibraryFolder(cramped, str(tmp_path)).open()
+def test_a_large_index_is_stored_with_its_filter(spark, sifting, cramped, awkward, tmp_path):
+    study = Study(sifting, awkward.folder)
+    LibraryFolder(sifting, str(tmp_path)).publish_index(study.build_contigs(), study.tree, SCHEME)
+    library = LibraryFolder(sifting, str(tmp_path)).open()
     assert all(str(tmp_path) in file for file in library.prefilter.table.inputFiles())
     assert library.prefilter.sift(library.index, "minimizer").count() == library.index.count()
     assert LibraryFolder(spark, str(tmp_path)).open().prefilter is None
+    saturated = LibraryFolder(cramped, str(tmp_path)).open()
+    assert saturated.is_large and saturated.prefilter is None
 
 
 def test_an_incomplete_taxonomy_is_refused(study, inputs, tmp_path):

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from cladewise.operators import classify, kmers, lengths
-from cladewise.queries import stored_estimates
+from cladewise.operators import classify, evidence, kmers, lengths
+from cladewise.queries import classification, stored_estimates
 from cladewise.queries.study import Study
 from cladewise.sources.library import LibraryFolder
-from tests.comparison import plan_of
+from tests.comparison import assert_same_table, plan_of
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -22,11 +22,26 @@ def test_a_small_index_is_broadcast_and_reads_are_reduced_once(study, library_fo
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
-def test_a_large_index_is_sifted_and_salted(cramped, awkward, library_folder):
-    library = LibraryFolder(cramped, library_folder.path).open()
-    plan = plan_of(classify.look_up_runs(Study(cramped, awkward.folder).reads, library))
-    assert len(re.findall(r"hashpartitioning\(minimizer#\w+, _salt", plan)) == 2
-    assert plan.index("_words") > plan.index("hashpartitioning(minimizer")
+def test_only_sifted_runs_travel_to_a_large_index(sifting, awkward, library_folder):
+    library = LibraryFolder(sifting, library_folder.path).open()
+    reads = Study(sifting, awkward.folder).reads
+    calls = classify.classify(reads, library, hit_lists=True)
+    hit_lists = calls.select("record_id", "sample_id", "hit_list")
+    assert_same_table(hit_lists.toArrow(), awkward.expected("hit_lists"))
+    plan = plan_of(classify.look_up_runs(reads, library))
+    assert shuffle_keys(plan) == ["_key", "record_id"] and "Bucketed: true" in plan
+    assert plan.index("_words") > plan.index("hashpartitioning(_key")
+
+
+def test_counting_calls_joins_nothing_back_to_the_reads(spark, study, library_folder):
+    library = library_folder.open()
+    for counts, n_libraries in [
+        (evidence.call_counts(study.reads, library), 1),
+        (evidence.yield_by_kmer_size(study.reads, [library]), 1),
+        (evidence.call_movements(study.reads, library, library_folder.open()), 2),
+        (classification.fragment_lengths(spark, study.folder), 1),
+    ]:
+        assert shuffle_keys(plan_of(counts)).count("record_id") == n_libraries
 
 
 def test_reads_are_counted_before_any_shuffle_by_sample(study):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cladewise.operators import skew
 from cladewise.operators.membership import BloomFilter
-from cladewise.storage import materialize
+from cladewise.storage import materialize, write_bucketed
 from tests.comparison import plan_of, rows_of
+from tests.conftest import CRAMPED, session_with
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +97,25 @@ def test_a_large_matrix_is_whole_and_made_by_several_tasks(spark, keys):
     assert n_cells == n_distinct == 700 * 600
     assert n_tasks > 1
     assert "Cartesian" not in plan_of(cells) and "NestedLoop" not in plan_of(cells)
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_hot_and_missing_keys_pass_through_all_buckets(cramped, tmp_path):
+    entries = cramped.range(500).selectExpr("id AS key", "-id AS value")
+    table = write_bucketed(entries, f"{tmp_path}/it's here", "key", 8)
+    rows = cramped.range(30_000).selectExpr("id", "array(7, NULL, id % 1000)[int(id % 3)] AS key")
+    found = skew.bucketed_lookup(rows, table, "key", "left")
+    assert rows_of(found) == rows_of(rows.selectExpr("*", "if(key < 500, -key, NULL) AS value"))
+    assert max(rows_per_task(found)) < 5000
+
+
+def test_a_key_that_is_frequent_on_both_sides_is_joined_in_tiles(spark):
+    many_tasks = session_with(spark, CRAMPED | {"spark.sql.shuffle.partitions": "32"})
+    rows = many_tasks.range(3010).selectExpr("greatest(id, 2999) AS key", "id AS a")
+    joined = skew.tiled_join(rows, materialize(rows.withColumnRenamed("a", "b")), ["key"])
+    expected = sum(range(3000)) ** 2 + sum(n * n for n in range(3000, 3010))
+    assert joined.selectExpr("count(*)", "sum(a * b)").first() == (3000**2 + 10, expected)
+    assert max(rows_per_task(joined)) < 0.4 * 3000**2
