@@ -39,14 +39,17 @@ def contigs_of(records: DataFrame) -> DataFrame:
     )
 
 
-def tiles_of(contigs: DataFrame, overlap: int, *keep: str, size: int = TILE_BASES) -> DataFrame:
+def tiles_of(
+    contigs: DataFrame, overlap: int, *keep: str, size: int = TILE_BASES, as_ascii: bool = True
+) -> DataFrame:
     """Cut contigs into tiles and spread them, so that a chromosome is not one task's work.
 
     A tile has ``size`` bases from ``offset`` and ``overlap`` more. Thus every window of
-    ``overlap + 1`` bases lies in exactly one tile. Characters beyond ASCII become N.
+    ``overlap + 1`` bases lies in exactly one tile. With ``as_ascii``, other characters become N.
     """
     one_byte_each = F.when(F.octet_length("masked_seq") == F.col("length"), F.col("masked_seq"))
     bases = one_byte_each.otherwise(F.regexp_replace("masked_seq", r"[^\x00-\x7F]", "N"))
+    bases = bases if as_ascii else F.col("masked_seq")
     # One pass cuts all tiles. A substring per tile would cost the contig's length each time.
     tiles = F.regexp_extract_all(bases, F.lit(f"(?s)(?=(.{{1,{size + overlap}}}+)).{{1,{size}}}+"))
     return (
