@@ -1,69 +1,59 @@
 """Community types and main axes of variation among the species profiles of many samples.
 
 A sample is a sparse vector of the square roots of its species' shares, so Euclidean distance is
-Hellinger distance. Samples stay distributed. Only models, a few numbers per species, are gathered
-and broadcast, and the number of species is checked first.
+Hellinger distance. Samples, cluster centres and axes are all tables, multiplied by joins. What is
+gathered from them is a few sums, whatever the numbers of samples and of species.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.operators.profiles import taxon_shares
-from cladewise.session import concurrently
+from cladewise.operators.skew import lookup
 from cladewise.storage import materialize, materialize_measured
 
 SAMPLE = ("run_id", "sample_id")
-MAX_SPECIES = 2_000_000
+SPECIES = ("taxonomy_id",)
+MAX_PASSES = 100
 RESTARTS = 4
 
-# Up to this many species one pass gives the whole covariance. Beyond, the axes are refined from
-# a few directions per pass.
-ONE_PASS_SPECIES = 1000
-NEW_DIRECTIONS = 8
-KEPT_DIRECTIONS = 24
-TOLERANCE = 1e-11
+# Each pass refines the axes from a few new directions and the best of the earlier ones.
+NEW_DIRECTIONS = 16
+KEPT_DIRECTIONS = 48
+TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
 class SpeciesVectors:
-    """Stored ``rows`` with each sample's sorted ``taxa`` and ``values``, and all ``species``."""
+    """Stored ``entries`` with the ``value`` of each sample and species, and all ``samples``."""
 
-    rows: DataFrame
+    entries: DataFrame
+    samples: DataFrame
     n_samples: int
-    species: np.ndarray
-    mean: np.ndarray
 
+    def times(self, table: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+        """The product with a stored ``vector`` per species for each sample, or the other way."""
+        on = SPECIES if by == SAMPLE else SAMPLE
+        pairs = lookup(self.entries, table.select(*on, "vector"), on)
+        return pairs.groupBy(*by).agg(_each("sum(value * vector[{n}])", width).alias("vector"))
 
-def species_vectors(estimates: DataFrame) -> SpeciesVectors:
-    entry = F.struct("taxonomy_id", F.sqrt("share").alias("value"))
-    rows, found = materialize_measured(
-        taxon_shares(estimates.where(F.col("taxon_rank") == "species"))
-        .groupBy(*SAMPLE)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr(*SAMPLE, "entries.taxonomy_id AS taxa", "entries.value AS values"),
-        n=F.count("*"),
-    )
-    sums, counted = materialize_measured(
-        _entries(rows).groupBy("taxonomy_id").agg(F.sum("value").alias("total")), n=F.count("*")
-    )
-    require(counted["n"] <= MAX_SPECIES, f"the profiles name more than {MAX_SPECIES} species")
-    sums = sums.toArrow().sort_by("taxonomy_id")
-    mean = sums["total"].to_numpy() / max(found["n"], 1)
-    return SpeciesVectors(rows, found["n"], sums["taxonomy_id"].to_numpy(), mean)
+
+def _each(template: str, width: int) -> Column:
+    """The array of an SQL expression for each ``n`` below ``width``."""
+    return F.expr(f"array({', '.join(template.format(n=n) for n in range(width))})")
 
 
-def _entries(rows: DataFrame) -> DataFrame:
-    entries = F.inline(F.arrays_zip("taxa", "values")).alias("taxonomy_id", "value")
-    return rows.select("*", entries).drop("taxa", "values")
+def species_vectors(estimates: DataFrame) -> SpeciesVectors:
+    shares = taxon_shares(estimates.where(F.col("taxon_rank") == "species"))
+    entries = materialize(shares.select(*SAMPLE, *SPECIES, F.sqrt("share").alias("value")))
+    samples, found = materialize_measured(entries.select(*SAMPLE).distinct(), n=F.count("*"))
+    return SpeciesVectors(entries, samples, found["n"])
 
 
 def community_types(vectors: SpeciesVectors, n_types: int) -> tuple[DataFrame, DataFrame]:
@@ -71,19 +61,21 @@ def community_types(vectors: SpeciesVectors, n_types: int) -> tuple[DataFrame, D
 
     Returns each sample's ``cluster_id`` with its ``distance`` to the cluster's mean, and the means.
     """
-    assigned = materialize(_assign_clusters(vectors, n_types))
+    require(n_types > 1, "at least two community types are needed")
+    assigned = vectors.samples.withColumn("cluster_id", F.lit(0))
+    if vectors.n_samples > 1:
+        assigned = _assign_clusters(vectors, n_types)
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("n_samples"))
+    entries = vectors.entries.join(assigned, list(SAMPLE))
     means = materialize(
-        _entries(assigned)
-        .groupBy("cluster_id", "taxonomy_id")
+        entries.groupBy("cluster_id", "taxonomy_id")
         .agg(F.sum("value").alias("total"))
         .join(sizes, "cluster_id")
         .selectExpr("cluster_id", "n_samples", "taxonomy_id", "total / n_samples AS mean")
     )
     norms = means.groupBy("cluster_id").agg(F.expr("sum(mean * mean) AS norm"))
     members = (
-        _entries(assigned)
-        .join(means, ["cluster_id", "taxonomy_id"])
+        lookup(entries, means, ["cluster_id", "taxonomy_id"])
         .groupBy(*SAMPLE, "cluster_id")
         .agg(F.expr("sum(value * (value - 2 * mean)) AS excess"))
         .join(norms, "cluster_id")
@@ -93,90 +85,153 @@ def community_types(vectors: SpeciesVectors, n_types: int) -> tuple[DataFrame, D
 
 
 def _assign_clusters(vectors: SpeciesVectors, n_types: int) -> DataFrame:
-    require(n_types > 1, "at least two community types are needed")
-    if vectors.n_samples < 2:
-        return vectors.rows.withColumn("cluster_id", F.lit(0))
-    species = vectors.species
-
-    @F.udf(VectorUDT(), useArrow=True)
-    def as_vector(taxa, values):
-        return SparseVector(len(species), np.searchsorted(species, taxa), values)
-
-    features = materialize(vectors.rows.withColumn("features", as_vector("taxa", "values")))
-    fits = [
-        partial(KMeans(k=n_types, seed=seed, maxIter=100, predictionCol="cluster_id").fit, features)
-        for seed in range(RESTARTS)
-    ]
-    models = concurrently(features.sparkSession, *fits)
-    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
-    return best.transform(features).drop("features")
-
-
-def ordination(
-    vectors: SpeciesVectors, one_pass_species: int = ONE_PASS_SPECIES
-) -> tuple[DataFrame, DataFrame]:
+    """Lloyd's iteration from k-means++ seeds. All runs share each pass, side by side in arrays."""
+    width, key = RESTARTS * n_types, f"xxhash64({', '.join(SAMPLE)})"
+    of_run = f"slice(vector, {{n}} * {n_types} + 1, {n_types})"
+    nearest = f"array_min({of_run})"
+
+    def squared_distances(members: DataFrame, sizes: list[int]) -> DataFrame:
+        totals, found = materialize_measured(
+            vectors.times(members, SPECIES, width), norms=_each("sum(pow(vector[{n}], 2))", width)
+        )
+        # No two vectors of unit length are further apart than 2, so an empty cluster stays empty.
+        squares = (
+            f"1 - 2 * vector[{n}] / {size} + {norm / size**2}D" if size else "5D"
+            for n, (size, norm) in enumerate(zip(sizes, found["norms"]))
+        )
+        products = vectors.times(totals, SAMPLE, width)
+        return products.withColumn("vector", F.expr(f"array({', '.join(squares)})"))
+
+    seeds = [None] * width
+    distances = vectors.samples.withColumn("vector", _each("1D", width))
+    waiting_time = f"-ln((pmod(hash({key}, {{n}}, step), 1000000007) + 1) / 1000000008)"
+    for step in range(n_types):
+        race = f"min_by({key}, if({nearest} > {TOLERANCE}, {waiting_time} / {nearest}, NULL))"
+        drawn = distances.withColumn("step", F.lit(step)).agg(_each(race, RESTARTS))
+        seeds[step::n_types] = drawn.first()[0]
+        marks = ", ".join("0" if seed is None else f"int({key} = {seed}L)" for seed in seeds)
+        members = vectors.samples.withColumn("vector", F.expr(f"array({marks})"))
+        distances = squared_distances(members, [int(seed is not None) for seed in seeds])
+
+    clusters = _each(f"int(array_position({of_run}, {nearest}) - 1)", RESTARTS)
+    marks = _each(f"int(clusters[int({{n}} DIV {n_types})] = {{n}} % {n_types})", width)
+    costs = [np.inf] * RESTARTS
+    for _ in range(MAX_PASSES):
+        assigned = distances.select(*SAMPLE, clusters.alias("clusters"), _each(nearest, RESTARTS))
+        members, found = materialize_measured(
+            assigned.toDF(*SAMPLE, "clusters", "costs").withColumn("vector", marks),
+            sizes=_each("sum(vector[{n}])", width),
+            costs=_each("round(avg(costs[{n}]), 12)", RESTARTS),
+        )
+        best = int(np.argmin(found["costs"]))
+        if costs[best] - found["costs"][best] <= TOLERANCE:
+            break
+        costs, distances = found["costs"], squared_distances(members, found["sizes"])
+    return members.select(*SAMPLE, F.col("clusters")[best].alias("cluster_id"))
+
+
+def ordination(vectors: SpeciesVectors) -> tuple[DataFrame, DataFrame]:
     """Place the samples on their first two principal components.
 
     Returns the samples' coordinates with each axis's share of the variance, and the species'
     weights. An axis points so that its greatest weight is positive; one without variance is zero.
     """
-    total = 1 - vectors.mean @ vectors.mean
-    axes, explained = np.zeros((2, len(vectors.species))), np.zeros(2)
+    mean = (F.sum("value") / max(vectors.n_samples, 1)).alias("mean")
+    axes, variances = vectors.entries.groupBy(*SPECIES).agg(mean), np.zeros(2)
+    axes = axes.withColumn("vector", _each("0D", 2))
     if vectors.n_samples > 1:
-        for place, (variance, axis) in enumerate(_leading_axes(vectors, one_pass_species)):
-            if variance > TOLERANCE:
-                greatest = np.flatnonzero(np.abs(axis) >= np.abs(axis).max() - 1e-9)[0]
-                axes[place], explained[place] = axis * np.sign(axis[greatest]), variance / total
-
-    weights = vectors.rows.sparkSession.createDataFrame(
-        pa.table({"taxonomy_id": vectors.species, "weight1": axes[0], "weight2": axes[1]})
+        axes, variances = _leading_axes(vectors, axes)
+    axes, found = materialize_measured(
+        axes,
+        total=F.expr("1 - zeroifnull(sum(mean * mean))"),
+        centres=_each("zeroifnull(sum(mean * vector[{n}]))", 2),
+        signs=_each("min_by(sign(vector[{n}]), (-round(abs(vector[{n}]), 9), taxonomy_id))", 2),
+    )
+    signs = np.where(variances > TOLERANCE, found["signs"], 0.0).tolist()
+    explained = (np.abs(signs) * variances / max(found["total"], TOLERANCE)).tolist()
+    samples = vectors.times(axes, SAMPLE, 2).select(
+        *SAMPLE,
+        *((F.col("vector")[n] - found["centres"][n]) * signs[n] for n in range(2)),
+        *map(F.lit, explained),
     )
-    coordinates = [
-        (F.sum(F.col("value") * F.col(f"weight{number}")) - centre).alias(f"pc{number}")
-        for number, centre in enumerate((axes @ vectors.mean).tolist(), 1)
-    ]
-    shares = {f"explained{n}": F.lit(share) for n, share in enumerate(explained.tolist(), 1)}
-    samples = _entries(vectors.rows).join(weights, "taxonomy_id").groupBy(*SAMPLE)
-    return samples.agg(*coordinates).withColumns(shares), weights
-
-
-def _leading_axes(vectors: SpeciesVectors, one_pass_species: int) -> list[tuple[float, np.ndarray]]:
-    """Block Davidson iteration: each pass over the samples extends the basis by its residuals."""
-    n_species = len(vectors.species)
-    if n_species <= one_pass_species:
-        basis = np.eye(n_species)
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(n_species, NEW_DIRECTIONS)))[0]
-    image = _covariance_times(vectors, basis)
-    while True:
-        variances, rotation = np.linalg.eigh(basis.T @ image)
-        leading = np.argsort(-variances)[:KEPT_DIRECTIONS]
-        variances, rotation = variances[leading], rotation[:, leading]
-        basis, image = basis @ rotation, image @ rotation
-        residuals = (image - basis * variances)[:, :NEW_DIRECTIONS]
-        if np.abs(residuals[:, :2]).max() <= TOLERANCE:
-            return list(zip(variances[:2], basis.T[:2]))
-        directions = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
-        basis = np.hstack([basis, directions])
-        image = np.hstack([image, _covariance_times(vectors, directions)])
-
-
-def _covariance_times(vectors: SpeciesVectors, directions: np.ndarray) -> np.ndarray:
-    shared = vectors.rows.sparkSession.sparkContext.broadcast((vectors.species, directions))
-
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        species, matrix = shared.value
-        product = np.zeros(matrix.shape)
-        for batch in batches:
-            for taxa, values in zip(batch["taxa"], batch["values"]):
-                places, vector = np.searchsorted(species, taxa.values), values.values.to_numpy()
-                product[places] += np.outer(vector, vector @ matrix[places])
-        cells = np.flatnonzero(product)
-        yield pa.record_batch({"cell": cells, "value": product.flat[cells]})
-
-    partials = vectors.rows.mapInArrow(partial_product, "cell bigint, value double")
-    sums = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    shared.destroy()
-    product = np.zeros(directions.shape)
-    product.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return product / vectors.n_samples - np.outer(vectors.mean, vectors.mean @ directions)
+    weights = axes.select(*SPECIES, *(F.col("vector")[n] * signs[n] for n in range(2)))
+    return (
+        samples.toDF(*SAMPLE, "pc1", "pc2", "explained1", "explained2"),
+        weights.toDF(*SPECIES, "weight1", "weight2"),
+    )
+
+
+def _leading_axes(vectors: SpeciesVectors, species: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The species with their weights on two axes as ``vector``, and the variances along those.
+
+    This is block Davidson iteration. A species holds its part of a ``basis``, of that one's
+    ``image`` under the covariance, and of the residuals, which the next pass adds to the basis.
+    """
+    new, kept = NEW_DIRECTIONS, KEPT_DIRECTIONS
+    nothing, at_random = _each("0D", kept), _each("hash(taxonomy_id, {n}) / 2e9", new)
+    state = species.withColumns({"basis": nothing, "image": nothing, "vector": at_random})
+    for _ in range(MAX_PASSES):
+        state = materialize(state)
+        scores, found = materialize_measured(
+            vectors.times(state, SAMPLE, new), means=_each("avg(vector[{n}])", new)
+        )
+        image = F.zip_with(
+            "product",
+            F.lit(found["means"]),
+            lambda product, score: product / vectors.n_samples - F.col("mean") * score,
+        )
+        products = vectors.times(scores, SPECIES, new).withColumnRenamed("vector", "product")
+        both = F.concat("basis", "vector", "image", image).alias("vector")
+        spanned = materialize(state.join(products, *SPECIES).select(*SPECIES, "mean", both))
+        overlaps, covariance = np.hsplit(_inner_products(spanned)[: kept + new], 2)
+        variances, rotation = _best_directions(overlaps, covariance)
+        if overlaps.diagonal()[kept : kept + 2].max() <= TOLERANCE**2:
+            axes = _rotated(np.vstack([rotation[:, :2], np.zeros((kept + new, 2))]))
+            return spanned.withColumn("vector", axes), variances[:2]
+        zeros, leading = np.zeros_like(rotation), rotation[:, :new]
+        state = spanned.select(
+            *SPECIES,
+            "mean",
+            _rotated(np.vstack([rotation, zeros])).alias("basis"),
+            _rotated(np.vstack([zeros, rotation])).alias("image"),
+            _rotated(np.vstack([-leading * variances[:new], leading])).alias("vector"),
+        )
+    raise ArithmeticError(f"the axes have not settled after {MAX_PASSES} passes")
+
+
+def _best_directions(overlaps: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest variances within a span, and how to combine its vectors into their axes."""
+    lengths = np.sqrt(overlaps.diagonal()).clip(min=1e-15)
+    scales, directions = np.linalg.eigh(overlaps / np.outer(lengths, lengths))
+    independent = scales > 1e-7
+    orthonormal = directions[:, independent] / np.sqrt(scales[independent]) / lengths[:, None]
+    variances, rotation = np.linalg.eigh(orthonormal.T @ covariance @ orthonormal)
+    padding = (0, KEPT_DIRECTIONS)
+    rotation = np.pad((orthonormal @ rotation)[:, ::-1], [(0, 0), padding])
+    return np.pad(variances[::-1], padding)[:KEPT_DIRECTIONS], rotation[:, :KEPT_DIRECTIONS]
+
+
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _rotated(matrix: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def rotate(vectors: pa.Array) -> pa.Array:
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * matrix.shape[1]
+        return pa.ListArray.from_arrays(offsets, (_as_matrix(vectors) @ matrix).ravel())
+
+    return rotate("vector")
+
+
+def _inner_products(rows: DataFrame) -> np.ndarray:
+    """The sums over all rows of the products of any two elements of ``vector``."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in (_as_matrix(batch["vector"]) for batch in batches):
+            products = (matrix.T @ matrix).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "value": products})
+
+    partial_sums = rows.select("vector").mapInArrow(multiply, "cell bigint, value double")
+    sums = partial_sums.groupBy("cell").sum("value").toArrow().sort_by("cell")
+    return sums["sum(value)"].to_numpy().reshape(round(len(sums) ** 0.5), -1)

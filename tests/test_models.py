@@ -41,7 +41,7 @@ def test_ancient_reads_are_told_from_modern_ones(spark, supplied, tmp_path):
     assert area >= 0.75 and np.mean((chance - ancient) ** 2) < np.var(ancient)
     quality = output.table(analyses.QUALITY_TABLE).first()
     assert quality.area_under_roc == pytest.approx(area, abs=0.01)
-    saved = LogisticRegressionModel.load(output.current() / "model")
+    saved = LogisticRegressionModel.load(f"{output.path}/model")
     assert rows_of(learning.predict_age(study.reads, saved)) == rows_of(predictions)
 
 
@@ -109,15 +109,14 @@ def test_community_types_are_a_good_stable_clustering(request, spark, tmp_path,
     assert stored_means == pytest.approx(means[means > 0])
 
 
-@pytest.mark.parametrize("one_pass_species", [communities.ONE_PASS_SPECIES, 0])
 @pytest.mark.parametrize("study_name", ["supplied", "awkward"])
-def test_ordination_equals_a_dense_decomposition(request, spark, study_name, one_pass_species):
+def test_ordination_equals_a_dense_decomposition(request, spark, study_name):
     study = request.getfixturevalue(study_name)
     centred = dense_vectors(study) - dense_vectors(study).mean(axis=0)
     _, values, axes = np.linalg.svd(centred, full_matrices=False)
     axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:2]]).T
     vectors = communities.species_vectors(Study(spark, study.folder)["abundance_estimates"])
-    samples, weights = communities.ordination(vectors, one_pass_species)
+    samples, weights = communities.ordination(vectors)
     found = np.array([row[2:] for row in rows_of(samples)])
     assert found[:, :2] == pytest.approx(centred @ axes, abs=1e-7)
     assert found[0, 2:] == pytest.approx(values[:2] ** 2 / np.sum(values**2))
