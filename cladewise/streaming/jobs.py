@@ -5,6 +5,7 @@ not depend on arrival order or batch boundaries.
 """
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,15 @@ from cladewise.operators.classify import CALL_COLUMNS, CallRules, classify
 from cladewise.operators.index import Library
 from cladewise.operators.lengths import KmerSizes
 from cladewise.operators.profiles import MATRIX, PROFILE
+from cladewise.operators.skew import lookup
 from cladewise.session import concurrently
+from cladewise.storage import materialize, scratch_scope
 from cladewise.streaming.tables import AppendTable, KeyedTable
 from cladewise.vocabulary import MIN_ABUNDANCE
 
+# Notes are stored in this many folders, by a hash of their sample.
+NOTE_SHELVES = 32
+
 
 class StreamingJob(ABC):
     """A stream's transformation, the way its batches are stored, and the stored result."""
@@ -34,12 +40,16 @@ class StreamingJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, batch_id)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally."""
         return stream
@@ -57,18 +67,19 @@ class ReadLanding(StreamingJob):
     """Lands FASTQ records as reads, dropping deliveries that were sent again.
 
     The landed table is its own memory: a batch's digests are anti-joined with those landed for
-    the same samples and times. Spark's deduplication would keep a state entry per read for ever.
+    the same samples and days. Spark's deduplication would keep a state entry per read for ever.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.reads = AppendTable(spark, f"{folder}/reads", "sample_id")
+        self.reads = AppendTable(spark, f"{folder}/reads", "sample_id", "sequenced_on")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sent = F.struct("file_path", "header_line", "seq", "qual", F.unix_micros("sequenced_at"))
         digest = F.unhex(F.sha2(F.to_json(sent), 256))
-        return reads.check_records(stream).withColumn("digest", digest)
+        day = F.coalesce(utc_date("sequenced_at").cast("string"), F.lit("unknown"))
+        return reads.check_records(stream).withColumns({"digest": digest, "sequenced_on": day})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         concurrently(
@@ -79,22 +90,14 @@ class ReadLanding(StreamingJob):
 
     def _unseen(self, arrived: DataFrame) -> DataFrame:
         distinct = arrived.dropDuplicates(["digest"])
-        if not self.reads.exists():
+        if not self.reads.folder.is_finished():
             return distinct
-        time = F.col("sequenced_at")
-        span = arrived.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-        first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
-        nearby = (
-            self.reads.read()
-            .where(time.isNull() | time.between(first, last))
-            .join(arrived.select("sample_id").distinct(), "sample_id", "left_semi")
-        )
+        nearby = self.reads.read(touched_by=arrived)
         return distinct.join(nearby, "digest", "left_anti").select(*arrived.columns)
 
     def result(self) -> DataFrame:
         """Landed reads and bases per sample and UTC day."""
-        day = F.coalesce(utc_date("sequenced_at").cast("string"), F.lit("unknown"))
-        per_day = self.reads.read().groupBy("sample_id", day.alias("sequenced_on"))
+        per_day = self.reads.read().groupBy("sample_id", "sequenced_on")
         return per_day.agg(F.count("*").alias("n_reads"), F.sum("length").alias("n_bases"))
 
 
@@ -124,7 +127,8 @@ class LiveClassification(StreamingJob):
         self, spark: SparkSession, folder: str, library: Library, rules: CallRules = CallRules()
     ):
         super().__init__(spark, folder)
-        self.library = library
+        # A filter that is built now outlives the scratch tables of the single batches.
+        self.library = replace(library, stored_prefilter=library.prefilter)
         self.rules = rules
         self.calls = AppendTable(spark, f"{folder}/calls")
         self.clades = KeyedTable(spark, f"{folder}/clades", ["sample_id", "taxid"])
@@ -195,20 +199,21 @@ class StageDurations(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.notes = AppendTable(spark, f"{folder}/notes")
+        self.notes = AppendTable(spark, f"{folder}/notes", "shelf")
         self.starts = KeyedTable(spark, f"{folder}/starts", ["note_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.notes.append(batch.select(*notes.PAIRING_COLUMNS), batch_id)
-        earliest = arrived.groupBy("sample_id").agg(F.min("note_id").alias("earliest"))
-        known = self.notes.read()
+        shelf = F.pmod(F.xxhash64("sample_id"), F.lit(NOTE_SHELVES)).cast("string").alias("shelf")
+        arrived = self.notes.append(batch.select(*notes.PAIRING_COLUMNS, shelf), batch_id)
+        earliest = materialize(arrived.groupBy("sample_id").agg(F.min("note_id").alias("earliest")))
+        known = self.notes.read(touched_by=arrived)
         note_before = F.max(F.when(F.col("note_id") < F.col("earliest"), F.col("note_id")))
-        starting_points = (
-            known.join(earliest, "sample_id")
+        starting_points = materialize(
+            lookup(known, earliest, ["sample_id"])
             .groupBy("sample_id")
             .agg(F.coalesce(note_before, F.min("earliest")).alias("since"))
         )
-        affected = known.join(starting_points, "sample_id").where("note_id >= since")
+        affected = lookup(known, starting_points, ["sample_id"]).where("note_id >= since")
         self.starts.upsert(notes.stage_durations(notes.distinct_notes(affected)), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that micro-batches append to or update exactly once.
 
-A batch writes one version of the table's folder, and its id goes into the done mark. Spark repeats
-a batch that it had not yet committed when it stopped; a table that already has that id skips it.
+A batch's id goes into the table's done mark. Spark repeats a batch that it had not yet committed
+when it stopped; a table that already has that id skips it.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,31 +10,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
-from cladewise.storage import OutputFolder, read_table, write_table
+from cladewise.storage import (
+    Location,
+    OutputFolder,
+    VersionedFolder,
+    partition_folder,
+    read_table,
+    write_table,
+)
 
 # After this many versions of changed rows, a keyed table is written whole again.
 MAX_LAYERS = 16
 
 
 class AppendTable:
-    """A table that each batch adds rows to."""
+    """A plain Parquet table, ``<path>/table``, that each batch adds files to."""
 
     def __init__(self, spark: SparkSession, path: str, *divided_by: str):
         self.folder = OutputFolder(spark, path)
+        self.path = f"{self.folder.path}/table"
         self.divided_by = divided_by
 
-    def exists(self) -> bool:
-        return self.folder.current() is not None
-
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch's rows unless they are there already, and return them as stored."""
-        if self.folder.facts().get("batch_id", -1) >= batch_id:
-            return read_table(rows.sparkSession, self.folder.current().path)
-        with self.folder.publish(batch_id=batch_id) as version:
-            return write_table(rows, version.path, *self.divided_by)
-
-    def read(self) -> DataFrame:
-        return _read_versions(self.folder, since=0).drop("version")
+        if self.folder.facts().get("batch_id", -1) < batch_id:
+            with self.folder.publish(len(self.divided_by) + 2, batch_id=batch_id) as draft:
+                write_table(rows, draft / "table", *self.divided_by)
+        files = (name for name in self.folder.latest_entries() if name.endswith(".parquet"))
+        return self._read([f"{self.folder.path}/{name}" for name in files])
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the folders that other rows belong in; the rest is not even listed."""
+        if touched_by is None:
+            return self.folder.table()
+        spark = self.folder.spark
+        folders = (
+            "/".join([self.path, *(partition_folder(spark, *key) for key in keys.asDict().items())])
+            for keys in touched_by.select(*self.divided_by).distinct().toLocalIterator()
+        )
+        return self._read([folder for folder in folders if Location(spark, folder).exists()])
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        return read_table(self.folder.spark, self.path, paths, base=self.path)
 
 
 class KeyedTable:
@@ -43,7 +60,7 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = MAX_LAYERS
     ):
-        self.folder = OutputFolder(spark, path)
+        self.folder = VersionedFolder(spark, path)
         self.keys = list(keys)
         self.max_layers = max_layers
 
@@ -82,7 +99,7 @@ class KeyedTable:
         return layers.groupBy(*self.keys).agg(*latest).select(*columns)
 
 
-def _read_versions(folder: OutputFolder, since: int) -> DataFrame:
+def _read_versions(folder: VersionedFolder, since: int) -> DataFrame:
     paths = [version.path for version in folder.finished() if version.number >= since]
     require(len(paths) > 0, f"no batch has been written to {folder.path} yet")
-    return read_table(folder.spark, *paths, base=folder.path)
+    return read_table(folder.spark, paths[0], paths, base=folder.path)

@@ -1,8 +1,11 @@
 """A streaming job that is stopped at the worst moment must lose and double nothing."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cladewise.sources.tables import SCHEMAS
 from cladewise.streaming import jobs
 from cladewise.streaming.replay import replay
 from tests.comparison import assert_same_table
@@ -58,3 +61,30 @@ def test_malformed_records_are_quarantined(study, tmp_path):
     job = jobs.ReadLanding(study.spark, str(tmp_path))
     replay(study["fastq_records"], job, deliveries=1)
     assert sorted(row.sample_id for row in job.quarantine.read().collect()) == ["S6", "S8", "S8"]
+
+
+def test_a_late_record_is_compared_only_with_its_own_sample_and_day(spark, tmp_path):
+    job = jobs.ReadLanding(spark, str(tmp_path))
+    records = [
+        (day, f"{sample}.fq.gz", "@r", "A", "I", datetime(2025, 3, day, tzinfo=UTC))
+        for sample in "AB"
+        for day in range(1, 6)
+    ]
+    history, batch = (
+        job.transform(spark.createDataFrame(rows, SCHEMAS["fastq_records"]))
+        for rows in (records, [records[0], records[4]])
+    )
+    job.store(history, 0)
+    folders = {tuple(file.split("/")[-3:-1]) for file in job.reads.read(batch).inputFiles()}
+    assert folders == {("sample_id=A", f"sequenced_on=2025-03-0{day}") for day in (1, 5)}
+    job.store(batch, 1)
+    assert spark.read.parquet(f"{tmp_path}/reads/table").count() == len(records)
+
+
+def test_batches_leave_no_scratch_tables(spark, awkward, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", f"{tmp_path}/scratch")
+    notes = session.read.parquet(f"{awkward.folder}/run_notes.parquet")
+    replay(notes, jobs.StageDurations(session, f"{tmp_path}/out"), deliveries=2)
+    assert [path.name.split("-")[1] for path in (tmp_path / "scratch").iterdir()] == ["replay"]
