@@ -1,27 +1,37 @@
-"""The command line. Exit status: 0 for success, 1 for refused input, 2 after failed samples."""
+"""The command line. Exit status: 0 for success, 1 for refused input, 2 if any part has failed."""
 
 import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from typing import NoReturn
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cladewise import queries, vocabulary
 from cladewise.errors import InputError, require
 from cladewise.operators import genomes, notes
+from cladewise.operators.alignment import Search
 from cladewise.operators.classify import CallRules
 from cladewise.operators.lengths import KmerSizes
-from cladewise.plans import batch, ingest, library, stages, workflow
+from cladewise.plans import (
+    batch,
+    confirmation,
+    estimation,
+    ingest,
+    library,
+    merging,
+    stages,
+    workflow,
+)
 from cladewise.plans.findings import log
 from cladewise.session import handles_any_file_name, start_session
 from cladewise.sources import classifier_files, fasta, status_log, taxdump, textfiles
 from cladewise.sources.build_config import read_build_config
 from cladewise.sources.library import LibraryFolder
 from cladewise.sources.tables import SCHEMAS
-from cladewise.storage import OutputFolder, release_scratch, write_table
+from cladewise.storage import OutputFolder, materialize, release_scratch, write_table
 from cladewise.streaming import jobs
 from cladewise.streaming.replay import watch_folder
 
@@ -40,7 +50,16 @@ STREAMS = {
 OPTIONS = {
     "input": {"help": "the folder with the input files, at any depth"},
     "output": {"help": "the folder to publish in"},
-    "raw": {"help": "the folder with the *.fq.gz files, at any depth"},
+    "raw": {"help": "the folder with the *.fq.gz files at any depth, or a glob of them"},
+    "estimation_library": {"help": "the library whose read distribution the estimates use"},
+    "file": {"help": "the input file"},
+    "files": {"nargs": "+", "help": "the input files"},
+    "sample": {"help": "the sample's name"},
+    "output_file": {"help": "the file to write"},
+    "max_evalue": {"type": float, "help": "the most chance alignments expected for a reported one"},
+    "word": {"type": int, "help": "the odd number of bases in an alignment's seed"},
+    "stride": {"type": int, "help": "the distance between a read's seeds"},
+    "band": {"type": int, "help": "how many bases an alignment may stray from its seed"},
     "library": {"help": "a library made by build-library: <its output>/builds/<build>"},
     "config": {"help": "the YAML or JSON file with the genome catalogue and the builds"},
     "genomes": {"help": "the folder with a folder of FASTA files per genome"},
@@ -90,6 +109,7 @@ _SIZE_DEFAULTS = {"least_k": KmerSizes.least, "k_step": KmerSizes.step}
     "raw",
     "output",
     library=None,
+    estimation_library=None,
     genomes=None,
     config=None,
     up_to=workflow.LAST_STAGES,
@@ -116,7 +136,8 @@ def run_workflow(spark: SparkSession, args: Namespace) -> None:
         require(args.config is not None, "--genomes needs --config")
         catalogue = read_build_config(spark, args.config).genomes
         sequences = workflow.Genomes(fasta.read_fasta(spark, args.genomes), catalogue)
-    flow = workflow.Workflow(spark, args.raw, args.output, args.library, settings)
+    folders = (args.raw, args.output, args.library)
+    flow = workflow.Workflow(spark, *folders, settings, args.estimation_library)
     flow.run(args.up_to, sequences, args.resume)
 
 
@@ -124,6 +145,7 @@ def run_workflow(spark: SparkSession, args: Namespace) -> None:
     "raw",
     "library",
     "output",
+    estimation_library=None,
     read_length=vocabulary.BATCH_READ_LEN,
     ranks=vocabulary.BATCH_RANKS,
     threshold=vocabulary.BATCH_MIN_READS,
@@ -139,16 +161,27 @@ def run_batch(spark: SparkSession, args: Namespace) -> int:
         rules=CallRules(args.confidence, args.min_hit_groups),
         continue_on_error=args.continue_on_error,
     )
-    return batch.classify_folder(spark, args.raw, args.library, args.output, settings).exit_status
+    folders = (args.raw, args.library, args.output)
+    return batch.classify_folder(spark, *folders, settings, args.estimation_library).exit_status
+
+
+@command("raw", "library", "config", "genomes", "taxonomy", "output", **asdict(Search()))
+def confirm_calls(spark: SparkSession, args: Namespace) -> None:
+    """Check every read's call against its best alignments in all catalogued genomes."""
+    catalogue = read_build_config(spark, args.config).genomes
+    known = workflow.Genomes(fasta.read_fasta(spark, args.genomes), catalogue)
+    inputs = (args.raw, args.library, known, OutputFolder(spark, args.taxonomy).table())
+    search = Search(args.max_evalue, args.word, args.stride, args.band)
+    confirmation.confirm_by_alignment(spark, *inputs, args.output, search)
 
 
 @command("input", "output", ranks=vocabulary.BATCH_RANKS)
 def batch_status(spark: SparkSession, args: Namespace) -> None:
     """From the batch job's log folder, list each sample's latest state and tally each day."""
     logged = status_log.read_notes(spark, args.input)
-    with OutputFolder(spark, args.output).publish() as version:
-        write_table(notes.latest_status(logged, args.ranks), version / "table")
-        write_table(notes.daily_tally(logged, args.ranks), version / "days")
+    with OutputFolder(spark, args.output).publish() as draft:
+        write_table(notes.latest_status(logged, args.ranks), draft / "table")
+        write_table(notes.daily_tally(logged, args.ranks), draft / "days")
 
 
 @command(
@@ -162,7 +195,7 @@ def batch_status(spark: SparkSession, args: Namespace) -> None:
     spaces=None,
     read_length=None,
 )
-def build_library(spark: SparkSession, args: Namespace) -> None:
+def build_library(spark: SparkSession, args: Namespace) -> int:
     """Build or finish the configured libraries. Options override the configuration."""
     config = read_build_config(spark, args.config)
     given = {"k": args.k, "length": args.minimizer_length, "spaces": args.spaces}
@@ -171,15 +204,29 @@ def build_library(spark: SparkSession, args: Namespace) -> None:
     library.build_libraries(
         config.builds, config.genomes, args.genomes, args.dump, args.output, settings
     )
+    return _status_after(library.missing_inputs(spark, args.output))
 
 
 @command("config", "genomes", "output")
-def tag_genomes(spark: SparkSession, args: Namespace) -> None:
+def tag_genomes(spark: SparkSession, args: Namespace) -> int:
     """Write one FASTA per needed genome whose headers carry its taxid."""
     config = read_build_config(spark, args.config)
     needed = genomes.needed_genomes(config.builds, config.genomes)
-    records, files = fasta.read_fasta(spark, args.genomes), fasta.list_fasta(spark, args.genomes)
-    library.tag_genomes(records, files, needed, args.output)
+    files = fasta.list_fasta(spark, args.genomes)
+    library.tag_genomes(fasta.read_fasta(spark, args.genomes, files), files, needed, args.output)
+    return _status_after(OutputFolder(spark, f"{args.output}/errors").table())
+
+
+@command("config", "genomes", "output", builds=None)
+def mask_genomes(spark: SparkSession, args: Namespace) -> int:
+    """Write one tagged FASTA per needed genome with its simple repeats masked."""
+    config, records = read_build_config(spark, args.config), fasta.read_fasta(spark, args.genomes)
+    library.mask_genomes(records, config.builds, config.genomes, args.output, args.builds)
+    return _status_after(OutputFolder(spark, args.output).table("errors"))
+
+
+def _status_after(errors: DataFrame) -> int:
+    return 0 if errors.isEmpty() else batch.EXIT_AFTER_FAILURES
 
 
 @command("config", "genomes", "output")
@@ -262,6 +309,45 @@ def reestimate(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command(
+    "input",
+    "taxonomy",
+    "output",
+    estimation_library=None,
+    read_length=vocabulary.WORKFLOW_READ_LEN,
+    ranks=vocabulary.WORKFLOW_RANKS,
+    threshold=vocabulary.WORKFLOW_MIN_READS,
+    continue_on_error=False,
+)
+def estimate_reports(spark: SparkSession, args: Namespace) -> int:
+    """Like reestimate, with a logged outcome for each sample and rank, or with another library."""
+    if args.estimation_library:
+        distributions = LibraryFolder(spark, args.estimation_library).distribution(args.read_length)
+    else:
+        lines = textfiles.read_run_lines(spark, args.input, "*.kmer_distrib")
+        distributions = classifier_files.first_entries(classifier_files.distribution_entries(lines))
+    rule = (args.read_length, args.threshold, args.ranks)
+    return estimation.estimate_reports(
+        materialize(classifier_files.read_report_lines(spark, args.input)),
+        distributions,
+        OutputFolder(spark, args.taxonomy).table(),
+        args.output,
+        batch.BatchSettings(*rule, continue_on_error=args.continue_on_error),
+    ).exit_status
+
+
+@command("file", "sample", "output_file", min_abundance=vocabulary.MIN_ABUNDANCE)
+def standardize_file(spark: SparkSession, args: Namespace) -> None:
+    """Bring one estimate file into the common layout, under the given sample name."""
+    merging.standardize_file(spark, args.file, args.sample, args.output_file, args.min_abundance)
+
+
+@command("files", "output_file")
+def merge_files(spark: SparkSession, args: Namespace) -> None:
+    """Merge the given standardized files into one matrix."""
+    merging.merge_files(spark, args.files, args.output_file)
+
+
 @command("input", "output", min_abundance=vocabulary.MIN_ABUNDANCE)
 def standardize(spark: SparkSession, args: Namespace) -> None:
     """Bring the files <run>/<sample>/<rank>.tsv into the common layout."""
@@ -280,9 +366,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
     rows = queries.available()[args.name](spark, args.tables)
     if args.output is None:
         rows.show(truncate=False)
-        return
-    with OutputFolder(spark, args.output).publish() as version:
-        write_table(rows, version / "table")
+    else:
+        OutputFolder(spark, args.output).publish_table(rows)
 
 
 @command("job", "input", "output", library=None, every=None)

@@ -29,6 +29,7 @@ def _ancestor_odds(
     distribution: DataFrame, tree: DataFrame, ranks: Sequence[str], model: Sequence[str]
 ) -> DataFrame:
     """Per taxon of a rank: the reads expected at each ``ancestor`` per read seen in its clade."""
+    model = [key for key in model if key in distribution.columns]
     genome = Window.partitionBy(*model, "genome_taxid").orderBy(F.desc("n_total"))
     entries = (
         distribution.withColumn("counts_total", F.row_number().over(genome) == 1)
@@ -68,11 +69,11 @@ def estimate_abundance(
     A taxon of a rank is kept if its clade has ``min_reads`` reads. Each ancestor shares its direct
     reads among the kept taxa below it, in proportion to the reads that they are expected to lose
     to it. ``reports`` has one row per ``sample_id`` and taxid. ``model`` names further key columns
-    that pick a report's distribution, such as ``run_id``. A window holds one report at one rank,
-    which the taxonomy bounds.
+    that pick a report's distribution, such as ``run_id``; a distribution without them serves all. A
+    window holds one report at one rank, which the taxonomy bounds.
     """
     check_estimation(ranks, min_reads)
-    report = [*model, "sample_id"]
+    report, odds = [*model, "sample_id"], _ancestor_odds(distribution, tree, ranks, model)
     profile = [*report, "taxon_rank"]
     kept = reports.where(F.col("clade_reads") >= max(min_reads, 1)).select(
         *report, "taxid", "clade_reads"
@@ -87,7 +88,7 @@ def estimate_abundance(
     all_new_reads = F.sum(new_reads).over(Window.partitionBy(*profile))
     return (
         kept.join(ranked, "taxid")
-        .join(_ancestor_odds(distribution, tree, ranks, model), [*model, "taxid"], "left")
+        .join(odds, odds.drop("ancestor", "odds").columns, "left")
         .withColumn("ancestor", F.coalesce("ancestor", "taxid"))
         .join(held_above, [*report, "ancestor"], "left")
         .repartition(*profile)
@@ -105,6 +106,43 @@ def estimate_abundance(
     )
 
 
+def account_for_reads(
+    reports: DataFrame,
+    distribution: DataFrame,
+    tree: DataFrame,
+    ranks: Sequence[str],
+    min_reads: int,
+    model: Sequence[str] = (),
+) -> DataFrame:
+    """Where :func:`estimate_abundance` puts each report's reads at each rank.
+
+    They are ``kept_reads`` or ``dropped_reads`` within the clades of the rank, ``moved_reads`` of
+    ancestors that share theirs, or ``stranded_reads`` of other nodes outside those clades.
+    """
+    profile = [*model, "sample_id", "taxon_rank"]
+    nodes = tree.select("taxid", F.col("taxon_rank").alias("own_rank"), "lineage_ranks")
+    lines = at_each_rank(reports.join(nodes, "taxid"), ranks)
+    is_of_rank = F.col("own_rank") == F.col("taxon_rank")
+    is_kept = F.col("clade_reads") >= max(min_reads, 1)
+    odds = _ancestor_odds(distribution, tree, ranks, model)
+    sharing = (
+        lines.where(is_of_rank & is_kept)
+        .join(odds, odds.drop("ancestor", "odds").columns)
+        .select(*profile, F.col("ancestor").alias("taxid"), F.lit(True).alias("has_heir"))
+        .distinct()
+    )
+    is_moved = F.expr("(has_heir AND direct_reads > 0) IS TRUE")
+    is_outside = F.expr("array_contains(lineage_ranks, taxon_rank) IS NOT TRUE")
+    accounts = {
+        "kept_reads": F.when(is_of_rank & is_kept, F.col("clade_reads")),
+        "dropped_reads": F.when(is_of_rank & ~is_kept, F.col("clade_reads")),
+        "moved_reads": F.when(is_moved, F.col("direct_reads")),
+        "stranded_reads": F.when(is_outside & ~is_moved, F.col("direct_reads")),
+    }
+    sums = (F.zeroifnull(F.sum(reads)).alias(name) for name, reads in accounts.items())
+    return lines.join(sharing, [*profile, "taxid"], "left").groupBy(*profile).agg(*sums)
+
+
 def with_labels(estimates: DataFrame, tree: DataFrame) -> DataFrame:
     """Complete estimates to the seven columns of an estimate file, from a named tree."""
     keys = estimates.drop("taxonomy_id", *ESTIMATE_VALUES).columns

@@ -9,22 +9,26 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.functions.sequences import MinimizerScheme
-from cladewise.operators import genomes
+from cladewise.operators import genomes, masking
 from cladewise.plans.findings import log, report
 from cladewise.plans.ingest import prepare_taxonomy
 from cladewise.plans.progress import Progress
 from cladewise.session import concurrently
 from cladewise.sources import fasta
 from cladewise.sources.library import LibraryFolder
-from cladewise.storage import OutputFolder, write_table
+from cladewise.storage import OutputFolder, VersionedFolder, write_table
 from cladewise.vocabulary import WORKFLOW_READ_LEN
 
 TAGGED_FILE = "{genome}_tagged.fna"
+# Masked genomes lie in a folder each, so that a library can be built from them.
+MASKED_FILE = "{genome}/{genome}_masked.fna"
+FASTA_LINE_BASES = 80
+CONTIGS = "contigs/table"
 WHOLE_BUILD = "-"
 
 CONTENT_SCHEMA = """build_name string, taxid bigint, taxon_name string, n_contigs bigint,
@@ -44,32 +48,87 @@ def tag_genomes(records: DataFrame, files: DataFrame, needed: DataFrame, output:
 
     def tag_pending() -> DataFrame:
         units = present.withColumnRenamed("taxid", "fingerprint")
-        progress = Progress(output, units, "genome", {"genomes": ""})
-        if progress.has_work("genomes"):
-            taxids = progress.ledger.withColumnRenamed("fingerprint", "taxid")
-            tagged = genomes.tag_records(records, progress.pending("genomes", taxids))
-            with progress.publish("genomes") as version:
-                _write_tagged(write_table(tagged, version / "table"), version.path)
-        return progress.read("genomes")
+        table, named = "genomes/table", "genomes/files"
+        progress = Progress(output, units, "genome", {table: "", named: ""})
+        if progress.has_work(table):
+            taxids = progress.ledger.where(F.col("stage") == table)
+            taxids = progress.pending(table, taxids.withColumnRenamed("fingerprint", "taxid"))
+            progress.store(table, genomes.tag_records(records, taxids))
+        tagged = progress.read(table)
+        if progress.has_work(named):
+            _write_tagged(tagged, progress, named)
+        return tagged
 
     def report_missing() -> None:
         missing = needed.join(available, "genome", "left_anti")
-        with OutputFolder(spark, f"{output}/errors").publish() as version:
+        with OutputFolder(spark, f"{output}/errors").publish() as draft:
             errors = missing.withColumn("error", F.lit("no FASTA file"))
-            report(errors, version / "table", "needed genomes without a FASTA file")
+            report(errors, draft / "table", "needed genomes without a FASTA file")
 
     return concurrently(spark, tag_pending, report_missing)[0]
 
 
-def _write_tagged(tagged: DataFrame, folder: str) -> None:
-    counts = tagged.groupBy("genome").agg(F.count("*").alias("n_tagged"))
-    files = f"{folder}/files"
-    concurrently(
-        tagged.sparkSession,
-        lambda: fasta.write_fasta(tagged, files, TAGGED_FILE, "tagged_header", "seq_no"),
-        lambda: write_table(counts, f"{folder}/counts"),
-    )
-    log.info("the sequences tagged per genome are counted in %s/counts", folder)
+def _write_tagged(tagged: DataFrame, progress: Progress, stage: str) -> None:
+    def count() -> None:
+        with progress.stage("genomes/counts").publish() as own:
+            write_table(tagged.groupBy("genome").count().toDF("genome", "n_tagged"), own / "counts")
+
+    with progress.publish(stage, files=TAGGED_FILE) as draft:
+        pending, layout = progress.pending(stage, tagged), (TAGGED_FILE, "tagged_header", "seq_no")
+        write = partial(fasta.write_fasta, pending, draft / "files", *layout)
+        concurrently(tagged.sparkSession, write, count)
+    log.info("the sequences tagged per genome are counted in %s/genomes/counts", progress.folder)
+
+
+def select_builds(builds: DataFrame, names: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
+    """The builds with these names, or all of them, and the names that no build has."""
+    if names is None:
+        return builds, []
+    selected = builds.where(F.col("build_name").isin(list(names)))
+    unknown = sorted(set(names) - {row[0] for row in selected.select("build_name").collect()})
+    for name in unknown:
+        log.warning("there is no build named %s", name)
+    return selected, unknown
+
+
+def mask_genomes(
+    records: DataFrame,
+    builds: DataFrame,
+    catalogue: DataFrame,
+    output: str,
+    build_names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Mask the simple repeats of the genomes that the builds need, and return their contigs.
+
+    ``files`` gets one tagged FASTA per genome, and ``counts`` its masked and total bases. Unknown
+    build names and needed genomes without a FASTA file are listed in ``errors``.
+    """
+    spark = records.sparkSession
+    builds, unknown = select_builds(builds, build_names)
+    needed = genomes.needed_genomes(builds, catalogue)
+    contigs = masking.mask_simple_repeats(genomes.contigs_of(genomes.tag_records(records, needed)))
+    columns = ("genome", "contig_id", "masked_seq", "masked_bases", "seq_no", "tagged_header")
+    missing = needed.join(genomes.in_fasta_files(records), "genome", "left_anti")
+    errors = spark.createDataFrame(
+        [(name, "no such build") for name in unknown], "name string, error string"
+    ).union(missing.select("genome", F.lit("no FASTA file")))
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
+        masked = write_table(contigs.select(*columns), draft / "table")
+        wrapped = F.regexp_replace("masked_seq", f"(?s).{{{FASTA_LINE_BASES}}}", "$0\n")
+        lines, layout = masked.withColumn("seq_lines", wrapped), ("tagged_header", "seq_no")
+        counts = masked.groupBy("genome").agg(
+            F.sum("masked_bases").alias("masked_bases"),
+            F.sum(F.length("masked_seq")).alias("total_bases"),
+        )
+        concurrently(
+            spark,
+            lambda: fasta.write_fasta(lines, draft / "files", MASKED_FILE, *layout),
+            lambda: write_table(counts, draft / "counts"),
+            lambda: report(errors, draft / "errors", "unknown builds and genomes without a file"),
+        )
+    log.info("the masked and total bases per genome are counted in %s/counts", output)
+    return folder.table()
 
 
 @dataclass(frozen=True)
@@ -95,7 +154,7 @@ class Build:
     read_len: int
 
     def contigs(self) -> DataFrame:
-        return self.added.read("contigs")
+        return self.added.read(CONTIGS)
 
     def content(self) -> DataFrame:
         """Per node of its taxonomy: the contigs, index entries and windows exactly there."""
@@ -139,22 +198,19 @@ def build_libraries(
     genomes has them merged into its index; any other change rebuilds the index.
     """
     spark = builds.sparkSession
-    if settings.builds is not None:
-        builds = builds.where(F.col("build_name").isin(list(settings.builds)))
-        known = {row.build_name for row in builds.select("build_name").collect()}
-        for name in sorted(set(settings.builds) - known):
-            log.warning("there is no build named %s", name)
+    builds, unknown = select_builds(builds, settings.builds)
     files = fasta.list_fasta(spark, genome_folder)
     needed = genomes.needed_genomes(builds, catalogue)
-    records = fasta.read_fasta(spark, genome_folder)
+    records = fasta.read_fasta(spark, genome_folder, files)
     tree, tagged = concurrently(
         spark,
         lambda: prepare_taxonomy(spark, dump_folder, f"{output}/taxonomy"),
         lambda: tag_genomes(records, files, needed, f"{output}/tagged"),
     )
-    with OutputFolder(spark, f"{output}/plan").publish() as version:
+    with VersionedFolder(spark, f"{output}/plan").publish() as version:
         plan = write_table(genomes.plan_builds(builds, catalogue, files, tree), version / "table")
-        report(_missing_inputs(builds, plan), version / "missing_inputs", "missing build inputs")
+        missing = _missing_inputs(builds, plan, unknown)
+        report(missing, version / "missing_inputs", "missing build inputs")
 
     def build(name: str) -> Build:
         members = plan.where(F.col("build_name") == name).select("genome", "taxid")
@@ -167,14 +223,22 @@ def build_libraries(
     return concurrently(spark, *(partial(build, row.build_name) for row in sorted(ready)))
 
 
+def missing_inputs(spark: SparkSession, output: str) -> DataFrame:
+    """What kept the latest :func:`build_libraries` from building all that it was asked for."""
+    return VersionedFolder(spark, f"{output}/plan").table("missing_inputs")
+
+
 def library_path(output: str, build_name: str) -> str:
     """Where :func:`build_libraries` puts a build's library."""
     return f"{output}/builds/{quote(build_name, safe='').replace('.', '%2E') or '%00'}"
 
 
-def _missing_inputs(builds: DataFrame, plan: DataFrame) -> DataFrame:
+def _missing_inputs(builds: DataFrame, plan: DataFrame, unknown: list[str]) -> DataFrame:
     lacking = plan.where(F.col("status") != "ok").select("build_name", "genome", "status")
     unplanned = builds.join(plan, "build_name", "left_anti")
+    if unknown:
+        misnamed = builds.sparkSession.createDataFrame(unknown, "string")
+        lacking = lacking.union(misnamed.select("value", F.lit(None), F.lit("no_such_build")))
     return lacking.union(unplanned.select("build_name", F.lit(None), F.lit("no_genomes")))
 
 
@@ -182,20 +246,18 @@ def _add_genomes(
     members: DataFrame, tagged: DataFrame, folder: LibraryFolder, start: int
 ) -> Progress:
     units = members.withColumnRenamed("taxid", "fingerprint")
-    added = Progress(folder.path, units, "genome", {"contigs": ""}, start=start)
-    if added.has_work("contigs"):
-        records = tagged.join(added.pending("contigs", members), "genome", "left_semi")
-        contigs = genomes.contigs_of(records)
-        with added.publish("contigs") as version:
-            columns = ("genome", "taxid", "contig_id", "masked_seq", "length")
-            write_table(contigs.select(*columns), version / "table")
+    added = Progress(folder.path, units, "genome", {CONTIGS: ""}, start=start)
+    if added.has_work(CONTIGS):
+        records = tagged.join(added.pending(CONTIGS, members), "genome", "left_semi")
+        columns = ("genome", "taxid", "contig_id", "masked_seq", "length")
+        added.store(CONTIGS, genomes.contigs_of(records).select(*columns))
     return added
 
 
 def _update_library(
     added: Progress, tree: DataFrame, folder: LibraryFolder, settings: BuildSettings
 ) -> None:
-    contigs = added.read("contigs")
+    contigs = added.read(CONTIGS)
     indexed = folder.indexes.facts()
     facts = {"start": added.start, "genomes": added.signature}
     if indexed.get("scheme") != asdict(settings.scheme):

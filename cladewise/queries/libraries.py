@@ -57,6 +57,14 @@ def tagged_genomes(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.select("genome", "seq_no", "contig_id", "tagged_header", "seq_lines")
 
 
+def masked_genomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The contigs of all needed genomes with their low-complexity stretches masked."""
+    study = Study(spark, folder)
+    inputs = (study["fasta_records"], study["library_builds"], study["genomes"])
+    masked = library.mask_genomes(*inputs, study.scratch("masked"))
+    return masked.select("genome", "contig_id", "masked_seq", "masked_bases")
+
+
 def minimizer_index(spark: SparkSession, folder: str, build: str = STANDARD_BUILD) -> DataFrame:
     """Build and store the map from minimizer to the lowest common ancestor of its genomes."""
     return Study(spark, folder).library(build).index

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.operators import profiles, publications
-from cladewise.plans import analyses, stages
+from cladewise.plans import analyses, merging, stages
 from cladewise.queries.study import Study
 from cladewise.sources.abundance_files import write_estimates
 from cladewise.vocabulary import MIN_ABUNDANCE
@@ -37,6 +37,12 @@ def merged_samples(spark: SparkSession, folder: str) -> DataFrame:
     return stages.merge_standardized(spark, files, study.scratch("merged"))
 
 
+def study_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """One matrix per rank for the whole study, from each sample's newest estimates in any run."""
+    study = Study(spark, folder)
+    return merging.publish_study_matrices(study["abundance_estimates"], study.scratch("matrices"))
+
+
 def rank_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every sample has estimates at all four ranks, and what their fractions add up to."""
     return profiles.rank_grid(_estimates(spark, folder))

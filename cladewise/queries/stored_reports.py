@@ -9,6 +9,8 @@ from cladewise.operators import mixtures, reports
 from cladewise.operators.reports import REPORT
 from cladewise.operators.skew import number_rows
 from cladewise.plans import stages
+from cladewise.plans.batch import BatchSettings
+from cladewise.plans.estimation import estimate_reports
 from cladewise.queries.study import Study
 from cladewise.sources.classifier_files import REPORT_FILE, write_report_lines
 from cladewise.vocabulary import WORKFLOW_MIN_READS, WORKFLOW_RANKS, WORKFLOW_READ_LEN
@@ -85,3 +87,12 @@ def genome_shares(
     distribution = study.stored_distributions.where(F.col("read_len") == read_len)
     taxa = reports.first_lines(study["clade_reports"])
     return mixtures.genome_shares(taxa, distribution, iterations)
+
+
+def estimation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each report's estimation ends at each rank, and where its classified reads go."""
+    study = Study(spark, folder)
+    rule = (WORKFLOW_READ_LEN, WORKFLOW_MIN_READS, WORKFLOW_RANKS)
+    settings = BatchSettings(*rule, continue_on_error=True)
+    inputs = (study["clade_reports"], study.stored_distributions, study.named_tree)
+    return estimate_reports(*inputs, study.scratch("outcomes"), settings).outcomes

@@ -52,12 +52,12 @@ def run(spark, home):
 
 
 def files_of(home, folder: str) -> dict[str, str]:
-    return read_files(home / folder / "version=1" / "files")
+    return read_files(home / folder / "files")
 
 
 def test_single_stages_reproduce_the_workflows_profiles(run, home):
-    assert run("kmer-matrix --input ~/out/lengths/version=1/files --output ~/matrices") == 0
-    assert run("kmer-curve --input ~/matrices/version=1/files --output ~/curves") == 0
+    assert run("kmer-matrix --input ~/out/lengths/files --output ~/matrices") == 0
+    assert run("kmer-curve --input ~/matrices/files --output ~/curves") == 0
     direct, staged = (
         [text for name, text in files_of(home, folder).items() if name.endswith(".csv")]
         for folder in ("out/kmer_curve", "curves")
@@ -66,11 +66,11 @@ def test_single_stages_reproduce_the_workflows_profiles(run, home):
 
 
 def test_single_stages_reproduce_the_workflows_matrices(run, home):
-    shutil.copytree(home / "out/report/version=1/files", home / "runs/old")
+    shutil.copytree(home / "out/report/files", home / "runs/old")
     shutil.copytree(home / "db/builds/both/distribution/50/version=1/files", home / "runs/old/db")
     assert run("reestimate --input ~/runs --taxonomy ~/db/taxonomy --output ~/again") == 0
-    assert run("standardize --input ~/again/estimates/version=1/files --output ~/standard") == 0
-    assert run("merge --input ~/standard/version=1/files --output ~/merged") == 0
+    assert run("standardize --input ~/again/estimates/files --output ~/standard") == 0
+    assert run("merge --input ~/standard/files --output ~/merged") == 0
     matrices = files_of(home, "out/merged")
     assert files_of(home, "merged") == {f"old/{name}": text for name, text in matrices.items()}
     assert "kraken_bracken,T2,2,1.0,1.0" in matrices["genus_merged.csv"]
@@ -85,7 +85,7 @@ def test_single_stages_reproduce_the_workflows_matrices(run, home):
         ("load-accessions --dump ~/dump", "", 1),
         ("tag-genomes --config ~/config.json --genomes ~/genomes", "genomes", 2),
         ("catalogue-sequences --config ~/config.json --genomes ~/genomes", "", 2),
-        ("parse-reports --input ~/out/report/version=1/files", "", 7),
+        ("parse-reports --input ~/out/report/files", "", 7),
         ("rescore --input ~/out/calls --taxonomy ~/db/taxonomy --percentages 5 95", "", 68),
     ],
 )
@@ -115,3 +115,58 @@ def test_queries_and_streams_run_from_the_command_line(spark, run, awkward, tmp_
     assert run(f"stream --job outcomes --input {tmp_path}/in --output {tmp_path}/out") == 0
     hours = HourlyOutcomes(spark, f"{tmp_path}/out").result()
     assert hours.count() == len(awkward.expected("hourly_outcomes"))
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "build-library --genomes ~/genomes --dump ~/dump --builds bothh",
+        "tag-genomes --genomes ~/genomes/b",
+        "mask-genomes --genomes ~/genomes --builds other bothh",
+    ],
+)
+def test_a_missing_build_or_genome_gives_a_failing_status(run, tmp_path, line):
+    assert run(f"{line} --config ~/config.json --output {tmp_path}") == 2
+
+
+def test_chosen_files_are_standardized_under_a_given_name_and_merged(run, tmp_path):
+    for sample, name in (("S1", "first"), ("S2", "another")):
+        options = f"--file ~/out/estimates/files/{sample}/genus.tsv --sample {name}"
+        assert run(f"standardize-file {options} --output-file {tmp_path}/{sample}/any.csv") == 0
+    first, second = (f"{tmp_path}/{sample}/any.csv" for sample in ("S1", "S2"))
+    assert run(f"merge-files --files {first} {second} --output-file {tmp_path}/both.csv") == 0
+    assert run(f"merge-files --files {first} --output-file {tmp_path}/one.csv") == 0
+    assert run(f"merge-files --files {first} {first} --output-file {tmp_path}/twice.csv") == 1
+    files = read_files(tmp_path)
+    assert files["one.csv"] == files["S1/any.csv"]
+    assert files["one.csv"] == "classifier,clade,tax_id,first\nkraken_bracken,T2,2,1.0\n"
+    assert files["both.csv"].splitlines() == [
+        "classifier,clade,tax_id,another,first",
+        "kraken_bracken,T2,2,1.0,1.0",
+    ]
+
+
+def test_a_narrow_library_is_checked_by_alignment_and_can_serve_estimation(spark, run, tmp_path):
+    sources = "--config ~/config.json --genomes ~/genomes"
+    assert run(f"build-library {sources} --dump ~/dump --output ~/narrow --builds other") == 0
+    narrow, only_s1 = "~/narrow/builds/other", f"--raw ~/raw/*S1.fq.gz --output {tmp_path}"
+    references = f"{sources} --library {narrow} --taxonomy ~/db/taxonomy"
+    assert run(f"confirm-calls {only_s1} {references}") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts/table")) == [
+        ("S1", 0, 4, "rescued", 10),
+        ("S1", 3, 2, "broader", 1),
+        ("S1", 3, 3, "confirmed", 12),
+    ]
+
+    # Unlike the wide library, the narrow one expects no read at the genus, so it moves none down.
+    estimating = f"--estimation-library {narrow} --ranks species --read-length 50"
+    assert run(f"run-batch {only_s1} --library ~/db/builds/both {estimating}") == 0
+    estimates = spark.read.parquet(f"{tmp_path}/table")
+    assert rows_of(estimates, "taxonomy_id", "new_est_reads") == [(3, 12), (4, 10)]
+    stored = f"--input ~/out/report --taxonomy ~/db/taxonomy --output {tmp_path}/again"
+    assert run(f"estimate-reports {stored}") == 2
+    assert spark.read.parquet(f"{tmp_path}/again/table").count() == 1
+    wide = "--estimation-library ~/db/builds/both --ranks species"
+    assert run(f"estimate-reports {stored} {wide}") == 0
+    outcomes = spark.read.parquet(f"{tmp_path}/again/table")
+    assert rows_of(outcomes, "sample_id", "moved_reads") == [("S1", 1), ("S2", 0)]
