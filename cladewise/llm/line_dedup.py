@@ -18,7 +18,7 @@ from cladewise.llm.documents import ROW_KEY, boxed, row_key, without_lines
 from cladewise.llm.text import WHITE_SPACE
 from cladewise.operators.skew import lookup
 from cladewise.session import task_count
-from cladewise.storage import OutputFolder, materialize, read_bucketed, write_bucketed
+from cladewise.storage import VersionedFolder, materialize, read_bucketed, write_bucketed
 
 
 class LineRuns:
@@ -32,7 +32,7 @@ class LineRuns:
 
     def __init__(self, spark: SparkSession, folder: str, min_docs: int = 10, fan_in: int = 4):
         require(min_docs >= 2 and fan_in >= 2, "min_docs and fan_in must be at least 2")
-        self._folder = OutputFolder(spark, folder)
+        self._folder = VersionedFolder(spark, folder)
         self._fan_in = fan_in
         fresh = {"min_docs": min_docs, "n_buckets": task_count(spark), "levels": [], "batches": []}
         self._state = self._folder.facts() or fresh

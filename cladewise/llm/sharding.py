@@ -61,17 +61,17 @@ def shard_of(rows: DataFrame, key: str, n_shards: int) -> Column:
 def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows with their ``shard``, and their ``slot`` there: from 0, gapless, in key order.
 
-    Rows with the same key, null included, share a shard and take neighbouring slots in no set
-    order. Columns that are already called ``shard`` or ``slot`` are replaced. A shard is numbered
-    by many tasks, and so is a key that holds many rows.
+    Rows with the same key, null included, share a shard and take neighbouring slots in the order of
+    their hashes. Columns that are already called ``shard`` or ``slot`` are replaced. A shard is
+    numbered by many tasks, and so is a key that holds many different rows.
     """
     keyed = boxed(
         rows,
         shard_of(rows, key, n_shards).alias("shard"),
         F.col(key).alias("key"),
-        F.monotonically_increasing_id().alias("arrival"),
+        F.xxhash64(F.struct("*").cast("string")).alias("digest"),
     )
-    numbered = number_rows(keyed, ["shard"], ["key", "arrival"], "number")
+    numbered = number_rows(keyed, ["shard"], ["key", "digest"], "number")
     return unboxed(numbered, shard=F.col("shard"), slot=F.col("number") - 1)
 
 

@@ -17,7 +17,7 @@ from cladewise.llm.text import utf8
 from cladewise.llm.warc_ranges import Record, records_in_range
 from cladewise.operators.skew import lookup
 from cladewise.session import size_setting, task_count
-from cladewise.sources.textfiles import existing, task_file_system, write_file
+from cladewise.sources.textfiles import existing, shared_folder, task_file_system, write_file
 from cladewise.storage import Location, materialize, stored_bytes
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
@@ -59,7 +59,7 @@ def write_warc(
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record.as_buffer() for batch in batches for record in batch["record"])
         if first := list(itertools.islice(records, 1)):
-            file_system, base = task_file_system(target)
+            file_system, base = shared_folder(target)
             path = f"{base}/part-{TaskContext.get().partitionId():06}.warc.gz"
             write_file(file_system, path, itertools.chain(first, records))
         yield from ()
