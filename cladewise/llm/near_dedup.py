@@ -95,7 +95,8 @@ def _link_members(
     suspects = texts.join(ids, "doc_id", "left_semi").distinct()
     suspects = materialize(suspects.withColumns({"sketch": fold("text"), "places": places}))
 
-    by_hubs = graph.components(_hub_links(members, suspects, similarity))
+    # Links are stored before they are contracted, so that no task needs two Python workers.
+    by_hubs = graph.components(materialize(_hub_links(members, suspects, similarity)))
     labelled = members.join(
         broadcast_if_small(by_hubs.toDF("doc_id", "component")), "doc_id", "left"
     ).selectExpr("group", "doc_id", "coalesce(component, doc_id) AS component", "1 AS weight")
@@ -113,7 +114,7 @@ def _link_members(
         lambda tile: _confirm(tile, similarity),
         "node bigint, component bigint",
     )
-    return graph.named_by_least(graph.components(links.union(by_hubs)))
+    return graph.named_by_least(graph.components(materialize(links).union(by_hubs)))
 
 
 def _hub_links(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:

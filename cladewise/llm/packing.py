@@ -82,7 +82,7 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
 
 
 def _cut_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, window: int) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for rows in _slices(batches):
             encoder = encoder or Encoder(vocabulary)
@@ -96,6 +96,12 @@ def _cut_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, window:
             columns = dict(zip(("start", "length", "ids", "doc_tokens"), zip(*pieces)))
             yield pa.record_batch({"doc_id": rows["doc_id"].take(owners), **columns})
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pieces_of(batches)
+        # Workers are reused, and would else keep the encoder's freed memory through later jobs.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     text = utf8(F.make_valid_utf8(or_empty("text")))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
