@@ -11,13 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.functions.text import ColumnOrName
 from cladewise.llm.examples import in_fixed_order, label_counts
 from cladewise.llm.text import KINDS, code_points, kinds_of, per_document, utf8
+from cladewise.operators.skew import number_rows
 from cladewise.storage import materialize
 
 # Strengths are log-odds. They are counted in steps of this size, up to odds beyond all doubt.
@@ -79,15 +80,13 @@ class Ranker:
 def preferences_from_labels(examples: DataFrame, pairs_per_example: int = 4) -> DataFrame:
     """Pairs of features, ``better`` and ``worse``: each example with a few of the other label."""
     sizes = label_counts(examples)
-    in_label = Window.partitionBy("label").orderBy("features")
-    numbered = materialize(examples.select("label", features("text").alias("features"))).withColumn(
-        "number", F.row_number().over(in_label) - 1
-    )
+    measured = materialize(examples.select("label", features("text").alias("features")))
+    numbered = number_rows(measured, ["label"], ["features"], "number")
     n_rivals = F.when(F.col("label") == 1, max(sizes[0], 1)).otherwise(max(sizes[1], 1))
     drawn = numbered.withColumn("draw", F.explode(F.lit(list(range(pairs_per_example))))).select(
         F.col("features").alias("own"),
         (1 - F.col("label")).alias("label"),
-        F.pmod(F.xxhash64("number", "draw"), n_rivals).alias("number"),
+        (F.pmod(F.xxhash64("number", "draw"), n_rivals) + 1).alias("number"),
     )
     return drawn.join(numbered, ["label", "number"]).selectExpr(
         "if(label = 1, features, own) AS better", "if(label = 1, own, features) AS worse"
