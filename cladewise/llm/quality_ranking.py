@@ -130,7 +130,8 @@ def rank_documents(
     else:
         require(0 <= cut < 1, "the quantile must be at least 0 and below 1")
         bar = _quantiles(ranked, np.array([cut]))[0]
-    odds_against = F.exp(float(bar) - F.col("strength")) * (1 - passing_score)
+    # Wide margins are compressed, or the scores of all very strong texts would round to 1 and tie.
+    odds_against = F.exp(F.asinh(float(bar) - F.col("strength"))) * (1 - passing_score)
     return ranked.withColumn("score", passing_score / (passing_score + odds_against))
 
 
