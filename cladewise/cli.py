@@ -34,6 +34,7 @@ from cladewise.sources.tables import SCHEMAS
 from cladewise.storage import OutputFolder, materialize, release_scratch, write_table
 from cladewise.streaming import jobs
 from cladewise.streaming.replay import watch_folder
+from cladewise.streaming.tables import AppendTable
 
 EXIT_REFUSED = 1
 
@@ -84,6 +85,7 @@ OPTIONS = {
     "continue_on_error": {"action": "store_true", "help": "go on after a file has failed"},
     "name": {"choices": queries.available(), "metavar": "NAME", "help": "one of %(choices)s"},
     "job": {"choices": STREAMS, "help": "the streaming job"},
+    "appended": {"help": "a stream's reads/, quarantine/, calls/ or notes/ folder"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
 }
 
@@ -383,6 +385,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job_type(spark, args.output, *arguments).start(arriving, **trigger).awaitTermination()
 
 
+@command("appended")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that a stream has appended. Stop the stream and its readers first."""
+    log.info("merged %d files", AppendTable.open(spark, args.appended).compact())
+
+
 class _Parser(argparse.ArgumentParser):
     def error(self, message: str) -> NoReturn:
         """Refuse a command line with status 1; argparse's own 2 would read as failed samples."""

@@ -5,7 +5,7 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -52,6 +52,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -367,28 +370,30 @@ class VersionedFolder:
     """A folder of numbered versions that never change, for state that running jobs keep reading.
 
     A version counts only once it holds a done mark, which is written last. So a job that stops
-    half-way leaves the previous version readable, and no job ever has to delete anything.
+    half-way leaves the previous version readable, and no job ever has to delete anything. The
+    versions are listed once and newer ones are found by number, so a long history costs nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._last_seen = 0
 
     def version(self, number: int) -> Version:
         return Version(f"{self.path}/version={number}", number)
 
-    def finished(self) -> list[Version]:
-        """The versions with a done mark, oldest first."""
-        return [self.version(number) for number in self._numbers(f"/{DONE_MARK}")]
+    def finished(self, since: int = 1) -> list[Version]:
+        """The versions with a done mark from the number ``since`` on, oldest first."""
+        return list(self._finished_among(range(since, self.next_number())))
 
     def current(self) -> Version | None:
         """The newest finished version."""
-        return next(reversed(self.finished()), None)
+        return next(self._finished_among(reversed(range(1, self.next_number()))), None)
 
-    def facts(self) -> dict[str, Any]:
-        """What the current version's done mark records; empty without a finished version."""
-        current = self.current()
-        return Location(self.spark, current / DONE_MARK).read_json() if current else {}
+    def facts(self, version: Version | None = None) -> dict[str, Any]:
+        """What the done mark of a version, by default the current, records; empty without one."""
+        version = version or self.current()
+        return Location(self.spark, version / DONE_MARK).read_json() if version else {}
 
     def table(self, name: str = "table") -> DataFrame:
         """A table of the current version."""
@@ -398,7 +403,15 @@ class VersionedFolder:
 
     def next_number(self) -> int:
         """A number that no version has, finished or not."""
-        return max(self._numbers(""), default=0) + 1
+        last = self._last_seen
+        if not self._exists(last):
+            paths = Location(self.spark, self.path).glob("version=*")
+            matches = (re.search(r"version=(\d+)$", path) for path in paths)
+            last = max((int(match[1]) for match in matches if match), default=0)
+        while self._exists(last + 1):
+            last += 1
+        self._last_seen = last
+        return last + 1
 
     @contextmanager
     def publish(self, number: int | None = None, **facts: Any) -> Iterator[Version]:
@@ -407,7 +420,9 @@ class VersionedFolder:
         yield version
         Location(self.spark, version / DONE_MARK).write_json(facts)
 
-    def _numbers(self, suffix: str) -> list[int]:
-        paths = Location(self.spark, self.path).glob(f"version=*{suffix}")
-        matches = (re.search(rf"version=(\d+){suffix}$", path) for path in paths)
-        return sorted(int(match[1]) for match in matches if match)
+    def _exists(self, number: int) -> bool:
+        return number > 0 and Location(self.spark, self.version(number).path).exists()
+
+    def _finished_among(self, numbers: Iterable[int]) -> Iterator[Version]:
+        versions = map(self.version, numbers)
+        return (own for own in versions if Location(self.spark, own / DONE_MARK).exists())

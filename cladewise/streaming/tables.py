@@ -4,6 +4,8 @@ A batch's id goes into the table's done mark. Spark repeats a batch that it had
 when it stopped; a table that already has that id skips it.
 """
 
+import posixpath
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.storage import (
+    SCHEMA_FILE,
     Location,
     OutputFolder,
     VersionedFolder,
@@ -21,6 +24,7 @@ from cladewise.storage import (
 
 # After this many versions of changed rows, a keyed table is written whole again.
 MAX_LAYERS = 16
+SMALL_FILE_BYTES = 16 << 20
 
 
 class AppendTable:
@@ -31,13 +35,39 @@ class AppendTable:
         self.path = f"{self.folder.path}/table"
         self.divided_by = divided_by
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "AppendTable":
+        """An existing table, divided as it has been written."""
+        require("batch_id" in OutputFolder(spark, path).facts(), f"{path} is no appended table")
+        layout = Location(spark, f"{path}/table/{SCHEMA_FILE}").read_json()
+        return cls(spark, path, *layout["divided_by"])
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch's rows unless they are there already, and return them as stored."""
         if self.folder.facts().get("batch_id", -1) < batch_id:
             with self.folder.publish(len(self.divided_by) + 2, batch_id=batch_id) as draft:
                 write_table(rows, draft / "table", *self.divided_by)
-        files = (name for name in self.folder.latest_entries() if name.endswith(".parquet"))
-        return self._read([f"{self.folder.path}/{name}" for name in files])
+        return self._read_files(self._batch_files())
+
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> int:
+        """Merge the small files within each folder, and return how many were replaced.
+
+        Files are exchanged one by one, so nothing may read or append meanwhile. The latest batch
+        keeps its files, since a resumed stream may ask for that batch again.
+        """
+        require(self.folder.is_finished(), f"no batch has been written to {self.folder.path} yet")
+        root, depth = Location(self.folder.spark, self.folder.path), len(self.divided_by) + 2
+        latest, small = set(self._batch_files()), defaultdict(list)
+        for name in (f"table/{entry}" for entry in (root / "table").entries(depth - 1)):
+            is_earlier = name.endswith(".parquet") and name not in latest
+            if is_earlier and (root / name).size() < small_bytes:
+                small[posixpath.dirname(name)].append(name)
+        if merged := [name for names in small.values() if len(names) > 1 for name in names]:
+            facts = self.folder.facts() | {"batch_files": sorted(latest)}
+            rows = self._read_files(merged).hint("rebalance")
+            with self.folder.publish(depth, outdated=merged, **facts) as draft:
+                write_table(rows, draft / "table", *self.divided_by)
+        return len(merged)
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """All rows, or only the folders that other rows belong in; the rest is not even listed."""
@@ -50,6 +80,13 @@ class AppendTable:
         )
         return self._read([folder for folder in folders if Location(spark, folder).exists()])
 
+    def _batch_files(self) -> list[str]:
+        entries = self.folder.facts().get("batch_files", self.folder.latest_entries())
+        return [name for name in entries if name.endswith(".parquet")]
+
+    def _read_files(self, names: Sequence[str]) -> DataFrame:
+        return self._read([f"{self.folder.path}/{name}" for name in names])
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         return read_table(self.folder.spark, self.path, paths, base=self.path)
 
@@ -100,6 +137,6 @@ class KeyedTable:
 
 
 def _read_versions(folder: VersionedFolder, since: int) -> DataFrame:
-    paths = [version.path for version in folder.finished() if version.number >= since]
+    paths = [version.path for version in folder.finished(since)]
     require(len(paths) > 0, f"no batch has been written to {folder.path} yet")
     return read_table(folder.spark, paths[0], paths, base=folder.path)

@@ -10,6 +10,7 @@ from cladewise.cli import build_parser, execute
 from cladewise.sources.taxdump import ACCESSION_HEADER
 from cladewise.storage import OutputFolder
 from cladewise.streaming.jobs import HourlyOutcomes
+from cladewise.streaming.tables import AppendTable
 from tests.brute_force import random_bases
 from tests.comparison import rows_of
 from tests.files import fastq_text, read_files, write_files
@@ -170,3 +171,13 @@ def test_a_narrow_library_is_checked_by_alignment_and_can_serve_estimation(spark
     assert run(f"estimate-reports {stored} {wide}") == 0
     outcomes = spark.read.parquet(f"{tmp_path}/again/table")
     assert rows_of(outcomes, "sample_id", "moved_reads") == [("S1", 1), ("S2", 0)]
+
+
+def test_only_an_appended_table_is_compacted(spark, tmp_path):
+    args = build_parser().parse_args(["compact", "--appended", str(tmp_path)])
+    assert execute(spark, args) == 1
+    table = AppendTable(spark, str(tmp_path))
+    for number in range(3):
+        table.append(spark.range(number, number + 1, numPartitions=1), number)
+    assert execute(spark, args) == 0
+    assert rows_of(table.read()) == [(0,), (1,), (2,)] and len(table.read().inputFiles()) == 2

@@ -2,6 +2,7 @@ import pytest
 
 from cladewise.errors import InputError
 from cladewise.storage import (
+    DONE_MARK,
     Location,
     OutputFolder,
     VersionedFolder,
@@ -37,6 +38,20 @@ def test_a_stop_leaves_the_previous_version_current(spark, tmp_path):
     assert folder.table().count() == 3
 
 
+def test_a_long_history_is_listed_once_and_newer_versions_are_seen(spark, tmp_path, monkeypatch):
+    for number in (70, 71):
+        Location(spark, f"{tmp_path}/version={number}/{DONE_MARK}").write_json({"n": number})
+    reader, writer = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
+    assert reader.facts() == writer.facts() == {"n": 71}
+
+    monkeypatch.setattr(Location, "glob", lambda *_: pytest.fail("the history is listed again"))
+    for number in (72, 73):
+        with writer.publish(n=number) as version:
+            assert version.number == number
+    assert reader.facts() == {"n": 73}
+    assert [version.number for version in reader.finished(since=71)] == [71, 72, 73]
+
+
 @pytest.mark.parametrize("moves_before_stop", range(4))
 def test_a_plain_read_gives_the_current_rows_once(spark, tmp_path, monkeypatch, moves_before_stop):
     folder, move, moved = OutputFolder(spark, str(tmp_path)), Location.move_to, []
@@ -73,6 +88,22 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("divided_by", [(), ("day",)])
+def test_compaction_keeps_every_row_and_the_latest_batch(spark, tmp_path, divided_by):
+    def batch(number: int):
+        return spark.range(4 * number, 4 * number + 4, 1, 2).selectExpr("id", "string(id % 2) day")
+
+    table = AppendTable(spark, str(tmp_path), *divided_by)
+    for number in range(4):
+        table.append(batch(number), number)
+    assert table.compact(small_bytes=1) == 0
+    assert [AppendTable.open(spark, str(tmp_path)).compact() for _ in range(2)] == [6, 0]
+    assert len(table.read().inputFiles()) == 3 + len(divided_by)
+    for number in (3, 4):
+        assert rows_of(table.append(batch(number), number)) == rows_of(batch(number))
+    assert rows_of(table.read()) == [(n, str(n % 2)) for n in range(20)]
+
+
 def test_a_keyed_table_survives_repeats_and_rewrites(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=2)
     batches = [[("a", 1), ("b", 1)], [("b", None)], [("c", 3)], [], [("a", 5)]]
