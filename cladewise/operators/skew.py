@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cladewise.functions.text import ColumnOrName
+from cladewise.operators.membership import BloomFilter
 from cladewise.session import size_setting, task_count
 from cladewise.storage import is_far_below, materialize, materialize_measured, stored_bytes
 
@@ -61,6 +62,19 @@ def lookup(
     return salted_join(rows, table, on, how, probe)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Like an inner :func:`lookup`, for rows of which most find nothing.
+
+    If the table is beyond the broadcast limit but a Bloom filter of its keys is within it, only the
+    rows that pass the filter are shuffled. The filter never changes the result.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    if bloom := BloomFilter.of(table, key, broadcast_limit(table.sparkSession)):
+        rows = materialize(bloom.sift(rows.where(F.col(key).isNotNull()), key))
+    return salted_join(rows, table, [key])
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it is within the limit; for keys that are not hot."""
     return F.broadcast(table) if fits_broadcast(table) else table

@@ -119,3 +119,19 @@ def test_a_key_that_is_frequent_on_both_sides_is_joined_in_tiles(spark):
     expected = sum(range(3000)) ** 2 + sum(n * n for n in range(3000, 3010))
     assert joined.selectExpr("count(*)", "sum(a * b)").first() == (3000**2 + 10, expected)
     assert max(rows_per_task(joined)) < 0.4 * 3000**2
+
+
+@pytest.mark.parametrize("session", ["spark", "sifting", "cramped"])
+def test_a_sparse_lookup_shuffles_misses_only_if_no_filter_fits(request, session, monkeypatch):
+    spark, join, shuffled = request.getfixturevalue(session), skew.salted_join, []
+
+    def counted_join(rows, *rest):
+        shuffled.append(rows.count())
+        return join(rows, *rest)
+
+    monkeypatch.setattr(skew, "salted_join", counted_join)
+    table = materialize(spark.range(0, 100_000, 50).selectExpr("id AS key", "-id AS value"))
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    found = rows_of(skew.sparse_lookup(rows, table, "key"))
+    assert found == [(key, -key) for key in range(50, 100_000, 50)]
+    assert sum(shuffled) <= {"spark": 0, "sifting": 4000, "cramped": 100_000}[session]
