@@ -1,6 +1,6 @@
 """The text files of classification: per-read calls, clade reports and read distributions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cladewise.functions.text import joined_line, or_empty, whole_number
@@ -77,15 +77,20 @@ def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_distribution(distribution: DataFrame, folder: str) -> None:
-    """One file per read length: each mapped taxid with its ``genome:mapped:total`` entries."""
+    """One file per read length: each mapped taxid with its ``genome:mapped:total`` entries.
+
+    The root's line names nearly every genome, so lines are written entry by entry, never gathered.
+    """
     entry = F.concat_ws(":", "genome_taxid", "n_mapped", "n_total")
-    taxa = distribution.groupBy("read_len", "mapped_taxid").agg(
-        F.array_join(F.sort_array(F.collect_list(entry)), " ").alias("entries")
-    )
-    text = joined_line("\t", "mapped_taxid", "entries")
+    entries = distribution.withColumn("entry", entry)
+    line = Window.partitionBy("read_len", "mapped_taxid").orderBy("entry")
+    is_first, is_last = (beside("entry").over(line).isNull() for beside in (F.lag, F.lead))
+    before = F.when(is_first, F.format_string("%d\t", "mapped_taxid")).otherwise(" ")
+    text = F.concat(before, "entry", F.when(is_last, "\n").otherwise(""))
     headers = fragments_of(distribution, DISTRIBUTION_FILE, F.lit(DISTRIBUTION_HEADER + "\n"))
-    rows = fragments_of(taxa, DISTRIBUTION_FILE, text, "mapped_taxid")
-    write_files(rows, folder, ["mapped_taxid"], headers.distinct())
+    order = ["mapped_taxid", "entry"]
+    rows = fragments_of(entries, DISTRIBUTION_FILE, text, *order)
+    write_files(rows, folder, order, headers.distinct(), divisible=True)
 
 
 def distribution_entries(lines: DataFrame) -> DataFrame:
