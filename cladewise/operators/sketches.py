@@ -1,5 +1,6 @@
 """Approximate answers from small summaries that tasks make before anything is shuffled."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
@@ -30,6 +31,8 @@ MERGE_GROUPS = 64
 BINS = 1024
 BANDS = 400
 BAND_BINS = 6
+# A pair is given up if its bits differ by this many standard deviations more than they should.
+BIT_TOLERANCE = 4
 
 Extractor = Callable[[pa.Array], pa.Array]
 
@@ -214,13 +217,32 @@ def genome_containment(
 
 
 def related_samples(sketches: DataFrame, least_jaccard: float = 0.5) -> DataFrame:
-    """The pairs of samples whose minimizer sets have an estimated ``jaccard`` of at least this.
+    """The pairs of samples whose minimizer sets have an estimated ``jaccard`` of at least this."""
+    compared = COMPARING_SIZE // 4
+    least = sketches.select("sample_id", F.slice("hashes", 1, compared))
+    of_union = F.slice(F.sort_array(F.array_union("least_a", "least_b")), 1, compared)
+    in_both = F.array_intersect(F.array_intersect("of_union", "least_a"), "least_b")
+    return (
+        candidate_pairs(sketches, least_jaccard)
+        .join(least.toDF("sample_a", "least_a"), "sample_a")
+        .join(least.toDF("sample_b", "least_b"), "sample_b")
+        .withColumn("of_union", of_union)
+        .withColumn("jaccard", F.array_size(in_both) / F.array_size("of_union"))
+        .where(F.col("jaccard") >= least_jaccard)
+        .select("sample_a", "sample_b", "jaccard")
+    )
+
+
+def candidate_pairs(sketches: DataFrame, least_jaccard: float) -> DataFrame:
+    """Each ``sample_a`` with the later ``sample_b`` that locality-sensitive hashing finds near it.
 
-    Locality-sensitive hashing picks the pairs to compare. A pair with a true index of 0.6 is
-    missed less than once in a million, and one of 0.1 is compared once in 2,500. Bands with the
-    same members count once, so a group of copies yields each of its pairs once.
+    A pair with a true index of 0.6 shares no band less than once in a million. Within the tiles of
+    a band, samples are compared by one bit per bin, and only close pairs leave the task. So a study
+    of mildly alike samples shuffles hardly any pairs. Bands with the same members count once.
     """
-    bands = materialize(sketches.select("sample_id", F.explode(_band_keys("hashes")).alias("band")))
+    signed = sketches.select("sample_id", _signature("hashes").alias("own"))
+    signed = materialize(signed.select("sample_id", "own.*"))
+    bands = signed.select(F.explode("bands").alias("band"), "sample_id", "bits")
     crowds = (
         bands.groupBy("band")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("sample_id")).alias("members"))
@@ -229,38 +251,31 @@ def related_samples(sketches: DataFrame, least_jaccard: float = 0.5) -> DataFram
         .agg(F.min("band").alias("band"))
     )
     members = materialize(bands.join(crowds, "band", "left_semi"))
-    pairs = (
-        matrix_cells(members.toDF("band", "sample_a"), members.toDF("band", "sample_b"), ["band"])
-        .where(F.col("sample_a") < F.col("sample_b"))
-        .select("sample_a", "sample_b")
-        .distinct()
-    )
-    compared = COMPARING_SIZE // 4
-    least = sketches.select("sample_id", F.slice("hashes", 1, compared))
-    of_union = F.slice(F.sort_array(F.array_union("least_a", "least_b")), 1, compared)
-    in_both = F.array_intersect(F.array_intersect("of_union", "least_a"), "least_b")
+    # Bins with different hashes still have the same bit half of the time.
+    share = (1 - least_jaccard) / 2
+    most_differing = BINS * share + BIT_TOLERANCE * math.sqrt(BINS * share * (1 - share))
+    differing = sum(F.expr(f"bit_count(bits_a[{n}] ^ bits_b[{n}])") for n in range(BINS // 64))
+    sides = (members.toDF("band", side, f"bits_{side}") for side in "ab")
     return (
-        pairs.join(least.toDF("sample_a", "least_a"), "sample_a")
-        .join(least.toDF("sample_b", "least_b"), "sample_b")
-        .withColumn("of_union", of_union)
-        .withColumn("jaccard", F.array_size(in_both) / F.array_size("of_union"))
-        .where(F.col("jaccard") >= least_jaccard)
-        .select("sample_a", "sample_b", "jaccard")
+        matrix_cells(*sides, ["band"], upper=F.col("a") < F.col("b"))
+        .where(differing <= most_differing)
+        .select(F.least("a", "b").alias("sample_a"), F.greatest("a", "b").alias("sample_b"))
+        .distinct()
     )
 
 
-def _band_keys(sorted_hashes: str) -> Column:
-    """One-permutation MinHash: the least hash per bin, combined into a key per band.
+def _signature(sorted_hashes: str) -> Column:
+    """One-permutation MinHash: the least hash per bin, as keys of ``bands`` and as packed ``bits``.
 
     An empty bin borrows from the filled bin that it prefers, in an order that all samples share.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def band_keys(sketches: pa.Array) -> pa.Array:
+    @F.arrow_udf("bands array<bigint>, bits array<bigint>")
+    def signature(sketches: pa.Array) -> pa.Array:
         draws = scramble(np.arange(BINS * BINS + BANDS * BAND_BINS))
         preference = draws[: BINS * BINS].reshape(BINS, BINS)
         band_bins = draws[BINS * BINS :].reshape(BAND_BINS, BANDS) % BINS
-        all_keys = []
+        signatures = []
         for hashes in (sketch.values.to_numpy().view(np.uint64) for sketch in sketches):
             filled, first = np.unique(hashes % BINS, return_index=True)
             empty = np.setdiff1d(np.arange(BINS), filled)
@@ -270,7 +285,9 @@ def _band_keys(sorted_hashes: str) -> Column:
             keys = np.arange(BANDS, dtype=np.uint64)
             for bins in band_bins:
                 keys = scramble(keys ^ least[bins])
-            all_keys.append(keys.view(np.int64))
-        return pa.array(all_keys, pa.list_(pa.int64()))
+            bits = np.packbits(scramble(least ^ draws[:BINS]) & 1)
+            signatures.append((keys.view(np.int64), bits.view(np.int64)))
+        words = pa.list_(pa.int64())
+        return pa.array(signatures, pa.struct({"bands": words, "bits": words}))
 
-    return band_keys(sorted_hashes)
+    return signature(sorted_hashes)

@@ -2,11 +2,12 @@
 
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from cladewise.operators import reads
+from cladewise.operators import reads, sketches
 from cladewise.queries import profiling, screening, sql
 from cladewise.queries.study import Study
 from tests import brute_force
@@ -96,6 +97,24 @@ def test_related_samples_are_found_among_unrelated_ones(spark, supplied):
         assert true[pair] >= 0.4 and jaccard == pytest.approx(true[pair], abs=0.05)
 
 
+def test_a_study_of_mildly_alike_samples_gives_few_candidates(spark):
+    rng = random.Random(0)
+
+    def hashes(n: int) -> list[int]:
+        return [rng.getrandbits(63) for _ in range(n)]
+
+    # Any two of the study have an index of 0.3, each has 0.6 with its rerun, and the blanks have 1.
+    core, blank = hashes(600), hashes(3)
+    study = {f"s{n}": core + hashes(700) for n in range(100)}
+    reruns = {f"s{n} again": study[f"s{n}"][325:] + hashes(325) for n in range(20)}
+    blanks = {f"blank {n:03}": blank for n in range(300)}
+    rows = [(name, sorted(own)) for name, own in (study | reruns | blanks).items()]
+    drawn = spark.createDataFrame(rows, "sample_id string, hashes array<bigint>")
+    related = {(name.split()[0], name) for name in reruns} | {*itertools.combinations(blanks, 2)}
+    found = rows_of(sketches.candidate_pairs(drawn, 0.5))
+    assert set(found) >= related and len(found) <= len(related) + 50
+
+
 def test_a_draw_is_exact_uniform_and_repeatable(spark, supplied):
     query = "-- uses: reads\nSELECT sample_id, list_sort(list(record_id)) FROM reads GROUP BY 1"
     ids = dict(supplied.rows(query))
