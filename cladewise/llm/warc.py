@@ -112,7 +112,8 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int | None = None)
     changes the rows. They have the ``path`` and ``offset`` of their gzip member, ``headers`` with
     lower-case names, ``record_type``, ``record_id``, ``refers_to``, ``target_uri``, and the
     ``payload``, which for an HTTP message is its body as it was stored. A stretch of bytes that
-    cannot be read gives one row of the type ``damaged``, and reading goes on after it.
+    cannot be read gives one row of the type ``damaged``, and reading goes on after it. An archive
+    that was compressed as a whole cannot be split, so one task streams its records.
     """
     range_bytes = range_bytes or size_setting(spark, "spark.sql.files.maxPartitionBytes", "128m")
     files = spark.read.load(

@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,7 +30,7 @@ class Record(NamedTuple):
 class _Member(NamedTuple):
     start: int
     end: int
-    records: list[Record]
+    records: Iterable[Record]
 
 
 def records_in_range(file: pa.NativeFile, start: int, end: int) -> Iterator[Record]:
@@ -81,36 +81,71 @@ def _members(file: pa.NativeFile, position: int, end: int) -> Iterator[_Member]:
 
 
 def _decode(file: pa.NativeFile, start: int) -> _Member | None:
-    """The member at ``start``, if it inflates, has the right checksum and holds whole records."""
-    inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start
-    while not inflater.eof:
-        block = file.read_at(READ_BYTES, position)
-        try:
-            content += inflater.decompress(block)
-        except zlib.error:
-            return None
-        if not block or not b"WARC/".startswith(content[:5]):
-            return None
-        position += len(block)
-    records = _parse(bytes(content), start)
-    return _Member(start, position - len(inflater.unused_data), records) if records else None
-
-
-def _parse(content: bytes, offset: int) -> list[Record]:
-    """The records of a member, which are usually one; none if any of them is malformed."""
-    records, position = [], 0
-    while position < len(content):
-        header = _HEADER.match(content, position)
-        fields = _FIELD.findall(header[1].decode(errors="replace")) if header else []
-        headers = {name.lower(): value.replace("\r\n", "").strip(" \t") for name, value in fields}
+    """The member at ``start``, if it inflates, has the right checksum and holds whole records.
+
+    A member usually holds one record, but an archive that was compressed as a whole is one member.
+    Such a member is only checked here, and inflated again when its records are asked for.
+    """
+    reader = _MemberReader(file, start)
+    try:
+        records = reader.records()
+        first, n_more = next(records), sum(1 for _ in records)
+    except (_Malformed, zlib.error):
+        return None
+    return _Member(start, reader.end, _MemberReader(file, start).records() if n_more else [first])
+
+
+class _Malformed(Exception):
+    """The bytes are not a whole gzip member of whole records."""
+
+
+class _MemberReader:
+    """Inflates one gzip member record by record. ``end`` is the first byte not yet consumed."""
+
+    def __init__(self, file: pa.NativeFile, start: int):
+        self._file, self._start, self.end = file, start, start
+        self._inflater, self._content = zlib.decompressobj(wbits=31), bytearray()
+
+    def records(self) -> Iterator[Record]:
+        yield self._take_record()
+        while self._content or self._inflate_more():
+            del self._content[: _LINE_ENDS.match(self._content).end()]
+            if self._content:
+                yield self._take_record()
+
+    def _take_record(self) -> Record:
+        headers = self._take_headers()
         length = headers.get("content-length", "")
         if "warc-type" not in headers or not re.fullmatch("[0-9]{1,18}", length):
-            return []
-        block = content[header.end() : header.end() + int(length)]
-        if len(block) < int(length):
-            return []
-        position = _LINE_ENDS.match(content, header.end() + len(block)).end()
+            raise _Malformed
+        block = self._take(int(length))
         if headers.get("content-type", "").startswith("application/http"):
             block = b"".join(_BLANK_LINE.split(block, maxsplit=1)[1:])
-        records.append(Record(offset, headers, block))
-    return records
+        return Record(self._start, headers, block)
+
+    def _take_headers(self) -> dict[str, str]:
+        while not (header := _HEADER.match(self._content)):
+            is_open = b"WARC/".startswith(self._content[:5]) and b"\r\n\r\n" not in self._content
+            if not (is_open and self._inflate_more()):
+                raise _Malformed
+        lines = self._take(header.end())[slice(*header.span(1))]
+        fields = _FIELD.findall(lines.decode(errors="replace"))
+        return {name.lower(): value.replace("\r\n", "").strip(" \t") for name, value in fields}
+
+    def _take(self, size: int) -> bytes:
+        while len(self._content) < size:
+            if not self._inflate_more():
+                raise _Malformed
+        taken = bytes(self._content[:size])
+        del self._content[:size]
+        return taken
+
+    def _inflate_more(self) -> bool:
+        """Add to the content, unless the member has ended."""
+        if self._inflater.eof:
+            return False
+        if not (block := self._file.read_at(READ_BYTES, self.end)):
+            raise _Malformed
+        self._content += self._inflater.decompress(block)
+        self.end += len(block) - len(self._inflater.unused_data)
+        return True

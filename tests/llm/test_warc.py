@@ -1,5 +1,6 @@
 import gzip
 import random
+import tracemalloc
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -58,6 +59,35 @@ def test_damage_is_reported_once_and_reading_goes_on(size):
     assert read_in_ranges(b"".join(parts), size) == expected
 
 
+def test_an_archive_compressed_as_a_whole_is_held_one_record_at_a_time():
+    payload = random.Random(2).randbytes(50_000)
+    content = member(payload, level=1, copies=300) + member(b"after")
+    tracemalloc.start()
+    try:
+        sizes = [len(own.payload) for own in records_in_range(pa.BufferReader(content), 0, 1000)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == [len(payload)] * 300 and peak < 20 * len(payload)
+    assert [found[2] for found in read_in_ranges(content, 4 << 20)] == [payload] * 300 + [b"after"]
+
+
+@pytest.mark.parametrize(
+    "ending",
+    # Made-up faults: other text, a torn header, no type, and a block shorter than its length.
+    [
+        b"other",
+        b"WARC/1.0\r\nWARC-Ty",
+        b"WARC/1.0\r\nContent-Length: 0\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 9\r\n\r\nshort",
+    ],
+)
+def test_a_member_that_ends_in_a_malformed_record_is_damage(ending):
+    faulty = gzip.compress(gzip.decompress(member(b"sound")) + ending)
+    found = read_in_ranges(faulty + member(b"after"), 10)
+    assert found == [(0, False, b""), (len(faulty), True, b"after")]
+
+
 def test_pages_survive_the_round_trip(cramped, tmp_path):
     large = "é" * 500
     # A made-up page and url that try to forge records of their own.
