@@ -18,7 +18,13 @@ from cladewise.llm.documents import ROW_KEY, boxed, row_key, without_lines
 from cladewise.llm.text import WHITE_SPACE
 from cladewise.operators.skew import lookup
 from cladewise.session import task_count
-from cladewise.storage import VersionedFolder, materialize, read_bucketed, write_bucketed
+from cladewise.storage import (
+    VersionedFolder,
+    materialize,
+    materialize_measured,
+    read_bucketed,
+    write_bucketed,
+)
 
 
 class LineRuns:
@@ -43,6 +49,11 @@ class LineRuns:
         """For each level, the versions of the folder that hold its runs."""
         return self._state["levels"]
 
+    @property
+    def batches(self) -> list[str]:
+        """The ids of the batches that have been counted."""
+        return self._state["batches"]
+
     def repeated(self) -> DataFrame:
         """Each ``line_hash`` that has been seen in ``min_docs`` documents or more."""
         counts = self._merged([run for level in self.levels for run in level])
@@ -50,7 +61,7 @@ class LineRuns:
 
     def add(self, lines: DataFrame, batch_id: str) -> None:
         """Count a batch's lines, but for those that are already known to be repeated."""
-        if batch_id in self._state["batches"]:
+        if batch_id in self.batches:
             return
         counts = lines.groupBy("line_hash").agg(F.count_distinct(*ROW_KEY).alias("n_docs"))
         if self.levels:
@@ -74,7 +85,7 @@ class LineRuns:
         levels[level].append(number)
         if level:
             levels[level - 1].clear()
-        state = self._state | {"levels": levels, "batches": [*self._state["batches"], *batch_ids]}
+        state = self._state | {"levels": levels, "batches": [*self.batches, *batch_ids]}
         with self._folder.publish(number, **state) as version:
             write_bucketed(counts, version / "run", "line_hash", state["n_buckets"])
         self._state = state
@@ -102,15 +113,24 @@ def dedup_corpus(
     min_chars: int = 1,
     count_as: str | None = None,
 ) -> DataFrame:
-    """Like :func:`dedup_batch` for the corpus that starts the runs, counted in ``n_batches``.
+    """Like :func:`dedup_batch` for a whole corpus, counted in ``n_batches``.
 
     Lines are removed only when all batches are counted, so a repeated line goes from every
-    document. Called again with the same corpus after a stop, it skips the finished batches.
+    document. The batches are named after a digest of the corpus. So the same corpus skips its
+    finished batches after a stop, and another one is counted on top of what the runs hold.
     """
-    lines = materialize(_hashed_lines(docs, min_chars))
+    require(n_batches >= 1, "n_batches must be at least 1")
+    digest = F.xxhash64(*ROW_KEY, "line_no")
+    lines, found = materialize_measured(
+        _hashed_lines(docs, min_chars), n=F.count("*"), parity=F.bit_xor(digest), top=F.max(digest)
+    )
+    corpus = "corpus {n} {parity} {top}:".format(**found)
+    names = [f"{corpus} {number + 1} of {n_batches}" for number in range(n_batches)]
+    counted = {name for name in runs.batches if name.startswith(corpus)}
+    require(counted <= set(names), "this corpus has been counted with another n_batches")
     batch = F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_batches))
-    for number in range(n_batches):
-        runs.add(lines.where(batch == number), f"corpus {number + 1} of {n_batches}")
+    for number, name in enumerate(names):
+        runs.add(lines.where(batch == number), name)
     return _strip(docs, lines, runs.repeated(), count_as)
 
 

@@ -1,3 +1,6 @@
+import pytest
+
+from cladewise.errors import InputError
 from cladewise.llm import queries, statements
 from cladewise.llm.line_dedup import LineRuns, dedup_batch, dedup_corpus
 from cladewise.storage import materialize
@@ -46,3 +49,14 @@ def test_batches_meet_the_compacted_history_without_shuffling_it(spark, tmp_path
     assert "Exchange" not in plan_of(runs.repeated())
     stored = spark.read.parquet(f"{tmp_path}/version={runs.levels[2][0]}/run")
     assert rows_of(stored, "n_docs") == [(1,), (1,), (2,), (2,)]
+
+
+def test_a_second_corpus_is_counted_and_none_is_counted_twice(spark, tmp_path):
+    def add(doc_id: int, text: str, n_batches: int = 1) -> str:
+        runs = LineRuns(spark, str(tmp_path), min_docs=2)
+        return dedup_corpus(documents(spark, [(doc_id, text)]), runs, n_batches).first().text
+
+    assert add(1, "menu\nfirst") == add(1, "menu\nfirst") == "menu\nfirst"
+    with pytest.raises(InputError, match="another n_batches"):
+        add(1, "menu\nfirst", n_batches=2)
+    assert add(2, "menu\nsecond") == "second"
