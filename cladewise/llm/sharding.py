@@ -65,14 +65,29 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
     their hashes. Columns that are already called ``shard`` or ``slot`` are replaced. A shard is
     numbered by many tasks, and so is a key that holds many different rows.
     """
-    keyed = boxed(
+    numbered = number_rows(_keyed(rows, n_shards, key), ["shard"], ["key", "digest"], "number")
+    return unboxed(numbered, shard=F.col("shard"), slot=F.col("number") - 1)
+
+
+def write_shards(rows: DataFrame, folder: str, n_shards: int, key: str = "doc_id") -> None:
+    """Write a new Parquet table with a folder ``shard=<n>`` for each shard that has rows.
+
+    A large shard is written by many tasks, and its files, read in name order, hold its rows in the
+    order of their slots. A column that is already called ``shard`` is replaced.
+    """
+    order = ["shard", "key", "digest"]
+    ordered = _keyed(rows, n_shards, key).repartitionByRange(*order).sortWithinPartitions(*order)
+    unboxed(ordered, shard=F.col("shard")).write.partitionBy("shard").parquet(folder)
+
+
+def _keyed(rows: DataFrame, n_shards: int, key: str) -> DataFrame:
+    """Boxed rows with their ``shard``, ``key`` and a ``digest`` that spreads a hot key's rows."""
+    return boxed(
         rows,
         shard_of(rows, key, n_shards).alias("shard"),
         F.col(key).alias("key"),
         F.xxhash64(F.struct("*").cast("string")).alias("digest"),
     )
-    numbered = number_rows(keyed, ["shard"], ["key", "digest"], "number")
-    return unboxed(numbered, shard=F.col("shard"), slot=F.col("number") - 1)
 
 
 def moved_rows(rows: DataFrame, n_before: int, n_after: int, key: str = "doc_id") -> DataFrame:
