@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
@@ -19,12 +19,13 @@ from cladewise.functions.text import ColumnOrName
 from cladewise.llm.examples import in_fixed_order, label_counts
 from cladewise.llm.text import KINDS, code_points, kinds_of, per_document, utf8
 from cladewise.operators.skew import number_rows
-from cladewise.storage import materialize
+from cladewise.storage import Location, VersionedFolder, materialize
 
 # Strengths are log-odds. They are counted in steps of this size, up to odds beyond all doubt.
 STRENGTH_STEP = 0.01
 MAX_STRENGTH = 100.0
 N_QUANTILES = 1000
+WEIGHTS_FILE = "weights.json"
 SHORT_WORD_BYTES = 3
 SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 
@@ -76,6 +77,18 @@ class Ranker:
         strength = per_document(lambda content: _features(content) @ weights, "double")(utf8(text))
         return F.greatest(F.least(strength, F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the weights as the folder's next version, to rank later batches without a fit."""
+        with VersionedFolder(spark, folder).publish() as version:
+            Location(spark, version / WEIGHTS_FILE).write_json(self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Ranker":
+        """The ranker that was last saved in the folder."""
+        version = VersionedFolder(spark, folder).current()
+        require(version is not None, f"{folder} holds no model")
+        return cls(tuple(Location(spark, version / WEIGHTS_FILE).read_json()))
+
 
 def preferences_from_labels(examples: DataFrame, pairs_per_example: int = 4) -> DataFrame:
     """Pairs of features, ``better`` and ``worse``: each example with a few of the other label."""

@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cladewise.errors import require
 from cladewise.llm.examples import in_fixed_order, label_counts
 from cladewise.llm.text import per_document, utf8
 from cladewise.llm.toxicity_features import Lexicon, measure, term_counts
+from cladewise.storage import VersionedFolder
 
 N_FOLDS = 4
 # A term is learned if toxic texts use it this often, at this many times its rate in clean texts.
@@ -38,6 +40,33 @@ class ToxicityModel:
         measured = docs.select("doc_id", _features([self.lexicon], F.lit(0)))
         return self.calibration.transform(_votes(self.trees, measured)).select("doc_id", "score")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as the folder's next version, to score later batches without a fit."""
+        facts = {
+            "base_rate": self.base_rate,
+            "words": sorted(self.lexicon.words),
+            "stems": sorted(self.lexicon.stems),
+            "has_trees": self.trees is not None,
+        }
+        with VersionedFolder(spark, folder).publish(**facts) as version:
+            if self.trees is not None:
+                self.trees.save(version / "trees")
+                self.calibration.save(version / "calibration")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that was last saved whole in the folder."""
+        stored = VersionedFolder(spark, folder)
+        version = stored.current()
+        require(version is not None, f"{folder} holds no model")
+        facts = stored.facts(version)
+        lexicon = Lexicon(frozenset(facts["words"]), frozenset(facts["stems"]))
+        if not facts["has_trees"]:
+            return cls(facts["base_rate"], lexicon)
+        trees = GBTClassificationModel.load(version / "trees")
+        calibration = IsotonicRegressionModel.load(version / "calibration")
+        return cls(facts["base_rate"], lexicon, trees, calibration)
+
 
 def fit_toxicity(
     examples: DataFrame, n_trees: int = 20, depth: int = 3, max_terms: int = 20_000

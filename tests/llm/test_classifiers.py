@@ -4,15 +4,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cladewise.errors import InputError
 from cladewise.llm import queries
 from cladewise.llm.examples import labelled_texts
 from cladewise.llm.quality_ranking import (
+    Ranker,
     features,
     fit_ranker,
     preferences_from_labels,
     rank_documents,
 )
-from cladewise.llm.toxicity import fit_toxicity
+from cladewise.llm.toxicity import ToxicityModel, fit_toxicity
 from cladewise.llm.toxicity_features import Lexicon, measure
 from tests.comparison import plan_of, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, write_tables
@@ -61,7 +63,7 @@ def test_toxicity_features_see_through_disguises():
     assert not any(measure(b"", Lexicon()))
 
 
-def test_toxicity_learns_unknown_insults_and_scores_odd_rows(spark):
+def test_toxicity_learns_unknown_insults_and_scores_odd_rows(spark, tmp_path):
     # Made-up insults in a made-up language.
     insults = ["grumzak", "vorplet", "snurgle"]
 
@@ -79,6 +81,21 @@ def test_toxicity_learns_unknown_insults_and_scores_odd_rows(spark):
     assert [doc_id for doc_id, score in scores if score >= 0.5] == list(range(300, 340, 4))
     assert model.score(documents(spark, [])).isEmpty()
 
+    model.save(spark, str(tmp_path))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    assert rows_of(loaded.score(docs.where("doc_id IS NULL OR doc_id >= 300"))) == scores
+
+
+@pytest.mark.parametrize(
+    "older, newer", [(ToxicityModel(0.5), ToxicityModel(0.25)), (Ranker(), Ranker((1 / 3, -2.0)))]
+)
+def test_the_model_saved_last_is_loaded(spark, tmp_path, older, newer):
+    with pytest.raises(InputError, match="holds no model"):
+        type(newer).load(spark, str(tmp_path))
+    for model in (older, newer):
+        model.save(spark, str(tmp_path))
+        assert type(model).load(spark, str(tmp_path)) == model
+
 
 @pytest.mark.parametrize("marks, base_rate", [([], 0.0), ([(906, 1), (907, 1)], 1.0)])
 def test_without_both_labels_all_texts_score_alike(spark, marks, base_rate):
