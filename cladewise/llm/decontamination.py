@@ -6,7 +6,8 @@ the benchmark's by hash, both as they are and as templates. A match of templates
 slots are filled consistently: where the item has one value twice, so has the document.
 
 Everything here is a Spark SQL expression, and documents meet the benchmark without a shuffle as
-long as its hashes are within the broadcast limit.
+long as its hashes are within the broadcast limit. For a larger benchmark, a Bloom filter within that
+limit keeps most windows of clean text out of the shuffle.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.llm.documents import ROW_KEY, boxed, row_key, unboxed
-from cladewise.operators.skew import broadcast_if_small, lookup
+from cladewise.operators.skew import broadcast_if_small, lookup, sparse_lookup
 from cladewise.storage import materialize, materialize_measured
 
 WORD_OR_NUMBER = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}"
@@ -156,7 +157,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFra
     windows = _windows(with_template(docs.select(*row_key(), "text")), widths)
     windows = windows.select(*ROW_KEY, "start", "hash", _in_window("words").alias("values"))
     hashes = materialize(item_windows.select("hash").distinct())
-    hits = materialize(lookup(windows, hashes, ["hash"]))
+    hits = materialize(sparse_lookup(windows, hashes, "hash"))
 
     def united(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))

@@ -24,7 +24,13 @@ from cladewise.llm import graph, minhash
 from cladewise.llm.documents import boxed, unboxed
 from cladewise.llm.minhash import Similarity
 from cladewise.llm.text import per_document, utf8
-from cladewise.operators.skew import broadcast_if_small, lookup, salted_join, top_per_group
+from cladewise.operators.skew import (
+    broadcast_if_small,
+    lookup,
+    salted_join,
+    sparse_lookup,
+    top_per_group,
+)
 from cladewise.session import task_count
 from cladewise.storage import materialize
 
@@ -61,7 +67,7 @@ def near_duplicates(
 
     distinct = with_first_twin("buckets").where("doc_id = first")
     banded = distinct.select("doc_id", F.explode("buckets").alias("group"))
-    members = materialize(lookup(banded, materialize(_shared(banded, "group")), ["group"]))
+    members = materialize(sparse_lookup(banded, materialize(_shared(banded, "group")), "group"))
     labels = _link_members(members, texts, similarity, block_docs).toDF("first", "component")
     component = F.coalesce("component", "first")
     return lookup(with_first_twin("n_shingles"), labels, ["first"], "left").select(
@@ -89,10 +95,10 @@ def _link_members(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_docs: int
 ) -> DataFrame:
     """``node`` and ``component`` of the members of buckets that are linked with another."""
-    ids = broadcast_if_small(materialize(members.select("doc_id").distinct()))
+    ids = materialize(members.select("doc_id").distinct())
     fold = per_document(lambda text: minhash.odd_sketch(similarity.shingles(text)), "array<bigint>")
     places = F.ceil(F.length("text") / BYTES_PER_PLACE)
-    suspects = texts.join(ids, "doc_id", "left_semi").distinct()
+    suspects = sparse_lookup(texts, ids, "doc_id").distinct()
     suspects = materialize(suspects.withColumns({"sketch": fold("text"), "places": places}))
 
     # Links are stored before they are contracted, so that no task needs two Python workers.

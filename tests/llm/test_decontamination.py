@@ -49,6 +49,13 @@ def test_other_values_leak_only_if_they_fill_the_slots_consistently(cramped):
     assert [row[2:] for row in found if not row[1]] == [(0, None, None, None)] * 14
 
 
+def test_a_benchmark_beyond_the_broadcast_limit_loses_no_leak(sifting):
+    items = [(n, prose(n, 40)) for n in range(60)]
+    rows = [(n, f"{prose(-n - 100, 80)} {item * (n % 3 == 0)}") for n, item in items]
+    found = find_leaks(documents(sifting, rows), sifting.createDataFrame(items, ITEMS))
+    assert rows_of(found, "doc_id", "item_id") == [(n, None if n % 3 else n) for n, _ in items]
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     found = find_leaks(documents(spark, odd_rows()), spark.createDataFrame([], ITEMS))
     assert rows_of(found, "contaminated") == [(False,)] * len(odd_rows())
