@@ -6,8 +6,8 @@ the benchmark's by hash, both as they are and as templates. A match of templates
 slots are filled consistently: where the item has one value twice, so has the document.
 
 Everything here is a Spark SQL expression, and documents meet the benchmark without a shuffle as
-long as its hashes are within the broadcast limit. For a larger benchmark, a Bloom filter within that
-limit keeps most windows of clean text out of the shuffle.
+long as its hashes are within the broadcast limit. For a larger benchmark, a Bloom filter within
+that limit keeps most windows of clean text out of the shuffle.
 """
 
 from dataclasses import dataclass
