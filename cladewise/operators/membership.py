@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cladewise.functions.text import ColumnOrName
 from cladewise.storage import materialize
 
 # Each key sets a few bits of one 64-bit word, so that a test costs one memory access.
@@ -29,7 +30,7 @@ class BloomFilter:
     n_probes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, max_bytes: int) -> "BloomFilter | None":
+    def of(cls, rows: DataFrame, key: ColumnOrName, max_bytes: int) -> "BloomFilter | None":
         """A filter for the rows' keys, unless it would be saturated.
 
         It passes about 1% of other keys, and more if space is short.
@@ -53,15 +54,21 @@ class BloomFilter:
 
     def sift(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is null or may be in the filter; no member is ever dropped."""
+        probed, may_be_in = self._probe(rows, key)
+        return probed.where(F.col(key).isNull() | may_be_in).select(*rows.columns)
+
+    def split(self, rows: DataFrame, key: ColumnOrName) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the filter, and those whose key surely is not."""
+        probed, may_be_in = self._probe(rows, key)
+        return tuple(probed.where(side).select(*rows.columns) for side in (may_be_in, ~may_be_in))
+
+    def _probe(self, rows: DataFrame, key: ColumnOrName) -> tuple[DataFrame, Column]:
         row, word, bits = _address(key, self.n_rows, self.n_probes)
-        return (
-            rows.join(F.broadcast(self.table), row == F.col("_row"), "left")
-            .where(F.col(key).isNull() | (F.get("_words", word).bitwiseAND(bits) == bits))
-            .select(*rows.columns)
-        )
+        probed = rows.join(F.broadcast(self.table), row == F.col("_row"), "left")
+        return probed, F.get("_words", word).bitwiseAND(bits).eqNullSafe(bits)
 
 
-def _address(key: str, n_rows: int, n_probes: int) -> tuple[Column, Column, Column]:
+def _address(key: ColumnOrName, n_rows: int, n_probes: int) -> tuple[Column, Column, Column]:
     """A key's row, word and bits, each from its own part of one hash."""
     hashed = F.xxhash64(key)
     word, *places = (

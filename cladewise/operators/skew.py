@@ -39,7 +39,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         return True
     row_bytes = F.lit(WORD_BYTES * (1 + len(table.columns))).cast("long")
     for name, kind in table.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             row_bytes += F.zeroifnull(F.octet_length(name))
         elif kind.startswith("array"):
             row_bytes += F.zeroifnull(F.array_size(name)) * WORD_BYTES
@@ -75,6 +75,24 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, table, [key])
 
 
+def bypassing_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A left or left anti join of wide ``rows`` with a stored table that only some of them are in.
+
+    A table within the broadcast limit is broadcast. Beyond that, and while a Bloom filter of its
+    keys is within the limit, the rows are read twice and those that it rules out bypass the
+    shuffle. The filter never changes the result. Adaptive execution splits the rows of a hot key.
+    """
+    on = list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    # Equal numbers have equal hashes only if they are of the same type.
+    key = F.struct(*(F.col(name).try_cast(table.schema[name].dataType) for name in on))
+    if not (bloom := BloomFilter.of(table, key, broadcast_limit(table.sparkSession))):
+        return rows.join(table, on, how)
+    candidates, others = bloom.split(rows, key)
+    return candidates.join(table, on, how).unionByName(others, allowMissingColumns=True)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it is within the limit; for keys that are not hot."""
     return F.broadcast(table) if fits_broadcast(table) else table
