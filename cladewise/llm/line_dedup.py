@@ -16,7 +16,7 @@ from cladewise.errors import require
 from cladewise.functions.text import strip
 from cladewise.llm.documents import ROW_KEY, boxed, row_key, without_lines
 from cladewise.llm.text import WHITE_SPACE
-from cladewise.operators.skew import lookup
+from cladewise.operators.skew import bypassing_join, lookup
 from cladewise.session import task_count
 from cladewise.storage import (
     VersionedFolder,
@@ -153,10 +153,10 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def _strip(
     docs: DataFrame, lines: DataFrame, repeated: DataFrame, count_as: str | None
 ) -> DataFrame:
-    dropped = (
+    dropped = materialize(
         lookup(lines, materialize(repeated), ["line_hash"])
         .groupBy(*ROW_KEY)
         .agg(F.collect_set("line_no").alias("dropped"))
     )
     count = {count_as: F.zeroifnull(F.array_size("dropped")).cast("long")} if count_as else {}
-    return without_lines(boxed(docs, *row_key()).join(dropped, ROW_KEY, "left"), **count)
+    return without_lines(bypassing_join(boxed(docs, *row_key()), dropped, ROW_KEY, "left"), **count)
