@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.llm.documents import ROW_KEY, boxed, row_key, unboxed
-from cladewise.operators.skew import broadcast_if_small, lookup, sparse_lookup
+from cladewise.operators.skew import bypassing_join, lookup, sparse_lookup
 from cladewise.storage import materialize, materialize_measured
 
 WORD_OR_NUMBER = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}"
@@ -77,7 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The rows that :func:`find_leaks` finds clean."""
     leaked = materialize(_leaks(docs, benchmark, evidence).select(*ROW_KEY).distinct())
-    return unboxed(boxed(docs, *row_key()).join(broadcast_if_small(leaked), ROW_KEY, "left_anti"))
+    return unboxed(bypassing_join(boxed(docs, *row_key()), leaked, ROW_KEY, "left_anti"))
 
 
 def with_template(rows: DataFrame) -> DataFrame:

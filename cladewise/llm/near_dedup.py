@@ -26,6 +26,7 @@ from cladewise.llm.minhash import Similarity
 from cladewise.llm.text import per_document, utf8
 from cladewise.operators.skew import (
     broadcast_if_small,
+    bypassing_join,
     lookup,
     salted_join,
     sparse_lookup,
@@ -81,8 +82,8 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows whose id :func:`near_duplicates` keeps for any of its texts."""
     verdicts = near_duplicates(docs, similarity).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    dropped = broadcast_if_small(materialize(verdicts.where("NOT kept").select("doc_id")))
-    return unboxed(boxed(docs, F.col("doc_id")).join(dropped, "doc_id", "left_anti"))
+    dropped = materialize(verdicts.where("NOT kept").select("doc_id"))
+    return unboxed(bypassing_join(boxed(docs, F.col("doc_id")), dropped, ["doc_id"], "left_anti"))
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cladewise.llm.documents import ROW_KEY, boxed, row_key, without_lines
 from cladewise.llm.text import WHITE_SPACE, per_document, utf8, window_hasher
-from cladewise.operators.skew import lookup
+from cladewise.operators.skew import bypassing_join, lookup
 from cladewise.storage import materialize
 
 # Signs of markup, tables and spam.
@@ -61,9 +61,9 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "sou
 def apply_rules(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
     """The rows that :func:`judge_documents` keeps, without their boilerplate lines."""
     edits = _verdicts(docs, limits, host).where("NOT kept OR n_lost_lines > 0")
-    edits = edits.select(*_KEY, "kept", "dropped").dropDuplicates(_KEY)
-    rows = boxed(docs, *row_key(), F.xxhash64(host).alias("host")).join(edits, _KEY, "left")
-    return without_lines(rows.where("kept IS NOT FALSE"))
+    edits = materialize(edits.select(*_KEY, "kept", "dropped").dropDuplicates(_KEY))
+    rows = boxed(docs, *row_key(), F.xxhash64(host).alias("host"))
+    return without_lines(bypassing_join(rows, edits, _KEY, "left").where("kept IS NOT FALSE"))
 
 
 def _verdicts(docs: DataFrame, limits: Limits, host: str) -> DataFrame:

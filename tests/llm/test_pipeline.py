@@ -1,8 +1,9 @@
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from cladewise.storage import materialize
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.llm.corpora import (
     assert_carried,
     documents,
@@ -43,6 +44,14 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(pieces.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "line_dedup"])
+def test_texts_lose_their_lines_without_being_shuffled(spark, tmp_path, name):
+    docs = materialize(documents(spark, [(n, f"{prose(n, 50)}\nfooter", "a") for n in range(12)]))
+    shortened = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert "hashpartitioning" not in plan_of(shortened)
+    assert rows_of(shortened, "doc_id", "text") == [(n, prose(n, 50)) for n in range(12)]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     folder = write_tables(tmp_path, documents=table_of([]), benchmark=BENCHMARK)
     pieces = corpus_pipeline.run(spark, folder)
