@@ -18,7 +18,9 @@ from tests.llm.corpora import (
 BENCHMARK = pa.table({"item_id": [1], "text": [prose(-1000, 30)]})
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.mark.parametrize("session_name", ["spark", "cramped"])
+def test_each_stage_works_on_what_the_one_before_kept(request, tmp_path, session_name):
+    spark = request.getfixturevalue(session_name)
     shared, base = prose(100, 60), prose(101, 200)
     rows = [(n, f"{shared}\n{prose(n, 50)}", f"host {n}") for n in range(8)]
     rows += [(10, f"{base}\n{shared}", "a")]
