@@ -30,10 +30,13 @@ _window_hashes = window_hasher(REPEAT_WINDOW_WORDS)
 class Limits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line is boilerplate if more than ``max_line_docs`` of a host's documents hold it, and also
-    more than ``max_line_share`` of them. A document fails on its own with fewer than ``min_words``
-    or with over ``max_repeat_percent`` of its words in repeated windows. It is depleted if
-    boilerplate takes over ``max_lost_percent`` of its words, or leaves fewer than ``min_words``.
+    A line is boilerplate if more than ``max_line_docs`` of a host's documents hold it, however
+    large the host is. Only a line within both ``short_line_words`` and ``short_line_bytes`` must
+    also be in more than ``max_line_share`` of them, since lines like "the." coincide by chance.
+
+    A document fails on its own with fewer than ``min_words`` or with over ``max_repeat_percent`` of
+    its words in repeated windows. It is depleted if boilerplate takes over ``max_lost_percent`` of
+    its words, or leaves fewer than ``min_words``.
     """
 
     max_line_docs: int = 4
@@ -41,6 +44,8 @@ class Limits:
     min_words: int = 20
     max_repeat_percent: int = 30
     max_lost_percent: int = 50
+    short_line_words: int = 2
+    short_line_bytes: int = 20
 
 
 def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
@@ -68,9 +73,8 @@ def apply_rules(docs: DataFrame, limits: Limits = Limits(), host: str = "source"
 
 def _verdicts(docs: DataFrame, limits: Limits, host: str) -> DataFrame:
     counts = ", ".join(f"{name} bigint" for name in MEASURES)
-    measure = per_document(
-        _measure, f"{counts}, lines array<struct<line_no: int, line_hash: bigint, words: int>>"
-    )
+    line = "line_no: int, line_hash: bigint, words: int, bytes: int"
+    measure = per_document(_measure, f"{counts}, lines array<struct<{line}>>")
     measured = materialize(
         docs.select(
             "doc_id", *row_key(), F.xxhash64(host).alias("host"), measure(utf8("text")).alias("own")
@@ -102,25 +106,28 @@ def _verdicts(docs: DataFrame, limits: Limits, host: str) -> DataFrame:
 
 
 def _boilerplate(measured: DataFrame, lines: DataFrame, limits: Limits) -> DataFrame:
-    """A stored table of each ``host`` and ``line_hash`` above both limits."""
+    """A stored table of each ``host`` and ``line_hash`` that is boilerplate."""
     n_docs = F.count_distinct("text_hash")
     hosts = measured.groupBy("host").agg(n_docs.alias("host_docs"))
     hosts = materialize(hosts.where(F.col("host_docs") > limits.max_line_docs))
-    counted = lines.groupBy("host", "line_hash").agg(n_docs.alias("line_docs"))
+    has_few_words = F.col("words") <= limits.short_line_words
+    is_short = (has_few_words & (F.col("bytes") <= limits.short_line_bytes)).alias("is_short")
+    counted = lines.groupBy("host", "line_hash", is_short).agg(n_docs.alias("line_docs"))
     common = lookup(counted.where(F.col("line_docs") > limits.max_line_docs), hosts, ["host"])
     is_above_share = F.col("line_docs") > limits.max_line_share * F.col("host_docs")
-    return materialize(common.where(is_above_share).select("host", "line_hash"))
+    boilerplate = common.where(~F.col("is_short") | is_above_share)
+    return materialize(boilerplate.select("host", "line_hash"))
 
 
 def _measure(text: bytes) -> tuple:
-    """The MEASURES of a text, and the number, hash and word count of each line with a word."""
+    """The MEASURES of a text, and the number, hash, words and bytes of each line with a word."""
     words = text.split()
     worded = [line for line in text.split(b"\n") if line.strip()]
     normalised = _NUMBER.sub(b"0", text.lower().translate(_DIGITS_AS_ZERO))
     lines = [
-        (number, xxhash.xxh3_64_intdigest(b" ".join(own)) - (1 << 63), len(own))
+        (number, xxhash.xxh3_64_intdigest(own) - (1 << 63), own.count(b" ") + 1, len(own))
         for number, line in enumerate(normalised.split(b"\n"))
-        if (own := line.split())
+        if (own := b" ".join(line.split()))
     ]
     return (
         len(words),

@@ -97,7 +97,8 @@ lines AS (
 hosts AS (SELECT host, count(DISTINCT [given]) AS host_docs FROM docs GROUP BY host),
 judged AS (
     SELECT host, normalised,
-        count(DISTINCT content) > greatest(4, 0.005 * any_value(host_docs)) AS lost
+        len(normalised) <= 2 AND strlen(array_to_string(normalised, ' ')) <= 20 AS is_short,
+        count(DISTINCT content) > greatest(4, if(is_short, 0.005 * any_value(host_docs), 0)) AS lost
     FROM lines JOIN hosts USING (host) GROUP BY host, normalised),
 by_lines AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,

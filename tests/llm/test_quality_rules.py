@@ -4,7 +4,15 @@ from cladewise.llm import queries, statements
 from cladewise.llm.quality_rules import MEASURES, Limits, apply_rules, judge_documents
 from cladewise.storage import materialize
 from tests.comparison import assert_same_table, rows_of
-from tests.llm.corpora import assert_carried, documents, odd_rows, prose, run_sql
+from tests.llm.corpora import (
+    assert_carried,
+    documents,
+    odd_rows,
+    prose,
+    run_sql,
+    table_of,
+    write_tables,
+)
 
 
 def test_the_query_matches_its_sql(spark, corpus):
@@ -39,3 +47,25 @@ def test_boilerplate_goes_per_host_and_depleted_documents_with_it(cramped):
     expected += [(doc_id, text, -1) for doc_id, text, _ in untouched]
     assert sorted(rows_of(found, "doc_id", "text", "n_chars"), key=str) == sorted(expected, key=str)
     assert_carried(found.drop("n_chars"))
+
+
+def test_a_large_host_raises_the_limit_only_for_short_lines(spark, tmp_path):
+    # Made-up footers, with the number of documents that hold each and whether it is boilerplate.
+    footers = [
+        (prose(-1, 25), 20, True),
+        ("All rights reserved.", 5, True),
+        ("本网站的所有内容未经许可不得转载", 5, True),
+        ("https://example.org/terms-of-use", 5, True),
+        (prose(-2, 10), 4, False),
+        ("the.", 50, False),
+        ("Read more", 51, True),
+    ]
+    ends = [(line, is_lost) for line, n_docs, is_lost in footers for _ in range(n_docs)]
+    ends += [("", False)] * (10_000 - len(ends))
+    rows = [(n, f"{prose(n + 10, 22)}\n{line}", "large") for n, (line, _) in enumerate(ends)]
+    folder = write_tables(tmp_path, documents=table_of(rows))
+    found = materialize(queries.quality_verdicts(spark, folder))
+    assert rows_of(found.where("n_lost_lines > 0 OR NOT kept"), "doc_id", "kept") == [
+        (n, n >= 20) for n, (_, is_lost) in enumerate(ends) if is_lost
+    ]
+    assert_same_table(found.toArrow(), run_sql(folder, statements.QUALITY_VERDICTS))
