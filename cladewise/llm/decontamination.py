@@ -5,6 +5,9 @@ template has a typed placeholder for each number, name and unit. Windows of word
 the benchmark's by hash, both as they are and as templates. A match of templates counts only if its
 slots are filled consistently: where the item has one value twice, so has the document.
 
+A window that is mostly slots says too little on its own. An item that has one is also matched by
+its whole template, with the operator signs between its words.
+
 Everything here is a Spark SQL expression, and documents meet the benchmark without a shuffle as
 long as its hashes are within the broadcast limit. For a larger benchmark, a Bloom filter within
 that limit keeps most windows of clean text out of the shuffle.
@@ -20,7 +23,16 @@ from cladewise.llm.documents import ROW_KEY, boxed, row_key, unboxed
 from cladewise.operators.skew import bypassing_join, lookup, sparse_lookup
 from cladewise.storage import materialize, materialize_measured
 
-WORD_OR_NUMBER = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}"
+# Scripts without spaces, in which each letter is read as a word: Thai, Lao, Burmese, Khmer, kana
+# and Han. So many of their letters say about as much as a word of another script.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+LETTERS_PER_WORD = 2
+# Naming a-z first spares most letters the test for those scripts.
+WORD_OR_NUMBER = r"[a-z[\p{L}\p{M}&&[^" + UNSPACED + r"]]]+|[0-9]+(?:[.,][0-9]+){0,8}|\p{L}\p{M}*"
+NO_OPERATOR = r"[^\p{Sm}*/^%()-]+"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Numbers in words.
@@ -42,9 +54,12 @@ class Evidence:
     """What it takes for a document to hold an item.
 
     Matching windows of ``window_words`` must cover ``min_words`` of the item, or ``min_coverage``
-    of it. A shorter item is one window, and one below ``min_item_words`` is too vague to look for.
-    A template needs literal words in half of its places, and ``min_consistency`` is the least share
-    of its slots' values that must pair off one to one.
+    of it. A shorter item is one window. One below ``min_item_words`` is found only with its own
+    values, and is too vague to look for if its words also have fewer than ``min_item_chars``.
+
+    A window's template needs literal words in half of its places, and an item's whole template
+    needs ``min_fixed`` literal words or operator signs. ``min_consistency`` is the least share of
+    a template's slots' values that must pair off one to one.
     """
 
     window_words: int = 8
@@ -52,6 +67,8 @@ class Evidence:
     min_coverage: float = 0.5
     min_item_words: int = 5
     min_consistency: float = 0.75
+    min_item_chars: int = 12
+    min_fixed: int = 2
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -127,14 +144,41 @@ def _in_window(words: str) -> Column:
     return F.slice(words, F.col("start") + 1, "width")
 
 
-def _item_windows(benchmark: DataFrame, evidence: Evidence) -> tuple[DataFrame, list[int]]:
-    """A stored table of the benchmark's windows with their ``slots``, and the widths in use."""
+def _with_signs(rows: DataFrame) -> DataFrame:
+    """Like :func:`with_template`, and add the operator ``signs`` that stand before each word."""
+    gaps = F.split("text", WORD_OR_NUMBER)
+    signs = F.transform(gaps, lambda gap: F.regexp_replace(gap, NO_OPERATOR, ""))
+    plain = F.transform(signs, lambda own: F.translate(own, "×÷−", "*/-"))
+    return with_template(rows.withColumn("signs", plain))
+
+
+def _inner_signs() -> Column:
+    return F.slice("signs", F.col("start") + 2, F.col("width") - 1)
+
+
+def _whole_hash() -> Column:
+    return F.xxhash64(_in_window("template"), F.array_join(_inner_signs(), " "))
+
+
+def _item_windows(
+    benchmark: DataFrame, evidence: Evidence
+) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Stored tables of the benchmark's windows and of its anchors, and the widths in use.
+
+    Windows have their ``slots``, and one that ``is_whole`` is all of an item with its signs. Its
+    anchor is the item's ordinary template window with the fewest slots.
+    """
     require(0 < evidence.min_item_words <= evidence.window_words, "items must fit their windows")
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("item_hash")).distinct()
+    n_words = F.array_size("words")
+    n_letters = F.array_size(F.filter("words", lambda word: word.rlike(f"^[{UNSPACED}]")))
+    sizes = {"item_words": n_words, "weight": n_words - n_letters + n_letters / LETTERS_PER_WORD}
     width = F.least("item_words", F.lit(evidence.window_words))
+    has_words = F.col("item_words") >= evidence.min_item_words
+    has_chars = F.length(F.array_join("words", "")) >= max(evidence.min_item_chars, 1)
     items, found = materialize_measured(
-        with_template(items).withColumn("item_words", F.array_size("words")),
-        widths=F.collect_set(F.when(F.col("item_words") >= evidence.min_item_words, width)),
+        _with_signs(items).withColumns(sizes),
+        widths=F.collect_set(F.when(has_words | has_chars, width)),
     )
     widths = sorted(found["widths"]) or [evidence.window_words]
     slots = F.zip_with(
@@ -142,22 +186,64 @@ def _item_windows(benchmark: DataFrame, evidence: Evidence) -> tuple[DataFrame,
     )
     n_slots = F.array_size(F.array_compact("slots"))
     windows = (
-        _windows(items, widths)
+        _windows(items.where(has_words | has_chars), widths)
         .where((F.col("width") == width) & (F.col("start") + width <= F.col("item_words")))
-        .withColumn("slots", slots)
-        .where(F.col("is_literal") | (n_slots > 0) & (2 * n_slots <= width))
+        .where(F.col("is_literal") | has_words)
+        .withColumns({"slots": slots, "is_whole": F.lit(False)})
+    )
+    is_mostly_slots = 2 * n_slots > width
+    anchor = F.struct("hash", F.col("start").alias("item_start"), "item_words")
+    anchored = (
+        windows.where("NOT is_literal")
+        .groupBy("item_hash")
+        .agg(
+            F.min_by(anchor, F.struct(n_slots, "start")).alias("anchor"),
+            F.bool_or(is_mostly_slots).alias("is_whole"),
+        )
+        .where("is_whole")
+    )
+    n_fixed = F.col("width") - n_slots + F.length(F.array_join(_inner_signs(), ""))
+    wholes = materialize(
+        items.join(anchored, "item_hash")
+        .withColumns({"start": F.lit(0), "width": F.col("item_words"), "is_literal": F.lit(False)})
+        .withColumns({"slots": slots, "hash": _whole_hash()})
+        .where(F.when(has_words, n_fixed) >= evidence.min_fixed)
+    )
+    windows = (
+        windows.where(F.col("is_literal") | (n_slots > 0) & ~is_mostly_slots)
+        .drop("n")
+        .unionByName(wholes.drop("anchor"))
+        .drop("words", "template", "signs")
         .withColumnRenamed("start", "item_start")
     )
-    return materialize(windows.drop("words", "template", "n")), widths
+    return materialize(windows), materialize(wholes.select("anchor.*").distinct()), widths
+
+
+def _whole_windows(texts: DataFrame, hits: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The window of an item's length around each hit of its anchor. Only those texts are split."""
+    start = (F.col("start") - F.col("item_start")).alias("start")
+    spans = materialize(
+        lookup(hits, anchors, ["hash"])
+        .where("start >= item_start")
+        .groupBy("text_hash")
+        .agg(F.collect_set(F.struct(start, F.col("item_words").alias("width"))).alias("spans"))
+    )
+    windows = _with_signs(sparse_lookup(texts, spans, "text_hash")).select("*", F.inline("spans"))
+    values = _in_window("words").alias("values")
+    return windows.select(*ROW_KEY, "start", _whole_hash().alias("hash"), values)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     """A row for each document and item that it holds."""
-    item_windows, widths = _item_windows(benchmark, evidence)
-    windows = _windows(with_template(docs.select(*row_key(), "text")), widths)
+    item_windows, anchors, widths = _item_windows(benchmark, evidence)
+    texts = docs.select(*row_key(), "text")
+    windows = _windows(with_template(texts), widths)
     windows = windows.select(*ROW_KEY, "start", "hash", _in_window("words").alias("values"))
-    hashes = materialize(item_windows.select("hash").distinct())
+    hashes = materialize(item_windows.select("hash").union(anchors.select("hash")).distinct())
     hits = materialize(sparse_lookup(windows, hashes, "hash"))
+    if not anchors.isEmpty():
+        wholes = _whole_windows(texts, hits, anchors)
+        hits = hits.unionByName(materialize(sparse_lookup(wholes, hashes, "hash")))
 
     def united(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
@@ -165,7 +251,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFra
     def n_distinct(side: str) -> Column:
         return F.array_size(F.array_distinct(f"bindings.{side}"))
 
-    pair = [*ROW_KEY, "item_id", "item_hash", "item_words"]
+    pair = [*ROW_KEY, "item_id", "item_hash", "item_words", "weight"]
     places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
     bindings = F.filter(F.arrays_zip("slots", "values"), lambda slot: slot["slots"].isNotNull())
     n_paired = F.least(n_distinct("slots"), n_distinct("values"))
@@ -174,7 +260,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFra
     covered = F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim"))
     return (
         lookup(hits, item_windows, ["hash"])
-        .groupBy(*pair, (F.col("start") - F.col("item_start")).alias("occurrence"))
+        .groupBy(*pair, "is_whole", (F.col("start") - F.col("item_start")).alias("occurrence"))
         .agg(
             united(places).alias("matched"),
             united(F.when(F.col("is_literal"), places)).alias("verbatim"),
@@ -187,7 +273,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFra
         )
         .withColumn("coverage", F.col("n_covered") / F.col("item_words"))
         .where(
-            (F.col("n_covered") >= evidence.min_words)
+            (F.col("n_covered") * F.col("weight") >= evidence.min_words * F.col("item_words"))
             | (F.col("coverage") >= evidence.min_coverage)
         )
     )

@@ -43,10 +43,48 @@ def test_other_values_leak_only_if_they_fill_the_slots_consistently(cramped):
         (None, True, 1, 1, 1.0, False),
         (0, True, 1, 1, 1.0, False),
         (1, True, 1, 1, 1.0, True),
+        (3, True, 1, 2, 1.0, True),
         (4, True, 2, 2, 1.0, False),
         (5, True, 1, None, 0.25, False),
     ]
-    assert [row[2:] for row in found if not row[1]] == [(0, None, None, None)] * 14
+    assert [row[2:] for row in found if not row[1]] == [(0, None, None, None)] * 13
+
+
+def test_an_item_of_mostly_slots_is_matched_whole_with_its_signs(spark):
+    # Made-up benchmark questions.
+    items = [(1, "What is 12 + 7 * 3 - 5 / 2?"), (2, "10 20 30 40 50 60")]
+    items += [(3, "1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 makes what?")]
+    texts = [
+        f"{prose(1, 30)} - What is 40+9 × 6 − 1/8? {prose(2, 30)}",
+        "What is 12 + 7 * 3 - 5 / 2?",
+        f"so {' + '.join(map(str, range(20, 30)))} makes what",
+        "What is 40 - 9 - 6 - 1 - 8?",
+        "What is 40 + 9 * 6 - 1",
+        "What is 4 + 4 * 4 - 4 / 4?",
+        " ".join(map(str, range(100, 200))),
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_leaks(docs, spark.createDataFrame(items, ITEMS)).where("contaminated")
+    assert rows_of(found, "doc_id", "item_id", "coverage", "reparameterised") == [
+        (0, 1, 1.0, True),
+        (1, 1, 1.0, False),
+        (2, 3, 1.0, True),
+    ]
+
+
+def test_items_of_few_words_or_without_spaces_are_found(spark):
+    # Made-up benchmark questions.
+    items = ["中国最长的河流是哪一条，它流经哪些省份？", "日本で一番高い山は何ですか", "Who wrote Hamlet?"]
+    texts = [
+        "请回答中国最长的河流是哪一条它流经哪些省份并说明理由",
+        "では日本で一番高い山は何ですかと聞いた",
+        f"{prose(1, 30)} who wrote HAMLET",
+        "Who wrote Faust?",
+        "中国最长的城墙在北方",
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), ITEMS))
+    assert rows_of(found, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 2), (3, None), (4, None)]
 
 
 def test_a_benchmark_beyond_the_broadcast_limit_loses_no_leak(sifting):
