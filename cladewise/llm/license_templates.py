@@ -6,12 +6,14 @@ from typing import NamedTuple
 class Template(NamedTuple):
     """A wording of a license. The words of ``marks`` tell it from others and must all be found.
 
-    The search starts from the first of them, which should be a rare word.
+    The search starts from the first of them, which should be a rare word. A template that
+    ``is_exact`` allows no other words among its own.
     """
 
     license: str
     marks: str
     text: str
+    is_exact: bool = False
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -21,10 +23,23 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
@@ -35,6 +50,16 @@ _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -66,12 +91,23 @@ _COMMONS_LICENSES = {
 }
 
 
+def _names(name: str, *wordings: str) -> list[Template]:
+    """Names are so short that a word more or less makes them something else."""
+    return [Template(name, wording, wording, is_exact=True) for wording in wordings]
+
+
+def _disclaimed(name: str, marks: str, terms: str, disclaimer: str) -> list[Template]:
+    """A license in full, and its terms alone, as they are often quoted."""
+    return [Template(name, marks, f"{terms}\n{disclaimer}"), Template(name, marks, terms)]
+
+
 def _gnu(name: str, kind: str, version: str) -> list[Template]:
     marks, short = f"GNU {kind} {version}", name.partition("-")[0]
     return [
         Template(name, marks, _GNU.format(kind, version)),
         Template(name, marks, f"under the GNU {kind} General Public License, version {version}"),
         Template(name, f"{short} {version}", f"under the {short} version {version}"),
+        *_names(name, name, f"{short} v{version}", f"GNU {kind} General Public License {version}"),
     ]
 
 
@@ -80,24 +116,37 @@ def _commons(short: str, full: str, version: str) -> list[Template]:
     return [
         Template(name, name, f"under {name}"),
         Template(name, f"Commons {full} {version}", f"under a Creative Commons {full} {version}"),
+        *_names(name, name, f"Creative Commons {full} {version}"),
     ]
 
 
-TEMPLATES = (
-    Template("MIT", "sublicense furnished", _MIT),
+_TEXTS_AND_NOTICES = (
+    *_disclaimed("MIT", "sublicense furnished", _MIT, _MIT_DISCLAIMER),
     Template("MIT", "MIT License", "under the MIT License"),
-    Template("ISC", "hereby fee", _ISC),
+    *_names("MIT", "MIT License", "MIT-licensed", "License: MIT", "Licensed under MIT"),
+    *_disclaimed("ISC", "hereby fee", _ISC, _ISC_DISCLAIMER),
     Template("ISC", "ISC License", "under the ISC License"),
-    Template("BSD-2-Clause", "Redistributions", _BSD),
+    *_names("ISC", "ISC License", "ISC-licensed", "License: ISC", "Licensed under ISC"),
+    *_disclaimed("BSD-2-Clause", "Redistributions", _BSD, _BSD_DISCLAIMER),
     Template("BSD-2-Clause", "BSD 2 Clause", "under the BSD 2-Clause License"),
-    Template("BSD-3-Clause", "endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
+    *_names("BSD-2-Clause", "BSD 2-Clause"),
+    *_disclaimed("BSD-3-Clause", "endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}", _BSD_DISCLAIMER),
     Template("BSD-3-Clause", "BSD 3 Clause", "under the BSD 3-Clause License"),
+    *_names("BSD-3-Clause", "BSD 3-Clause"),
     Template("Apache-2.0", "Apache 2.0", _APACHE),
     Template("Apache-2.0", "Apache 2.0", "under the Apache License, Version 2.0"),
+    # "Apache 2.0" alone is also a web server.
+    *_names("Apache-2.0", "Apache License 2.0", "Apache License, Version 2.0"),
+    *_names("Apache-2.0", "Apache 2.0 License", "License: Apache-2.0"),
+    *_names("Apache-2.0", "Licensed under Apache 2.0", "Released under Apache 2.0"),
+    *_names("Apache-2.0", "Licensed under the Apache 2.0", "Released under the Apache 2.0"),
     Template("MPL-2.0", "Mozilla 2.0", _MPL),
     Template("MPL-2.0", "Mozilla 2.0", "under the Mozilla Public License, version 2.0"),
+    *_names("MPL-2.0", "MPL-2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0"),
     Template("Unlicense", "unencumbered", _UNLICENSE),
+    *_names("Unlicense", "Unlicense"),
     Template("CC0-1.0", "CC0", "under CC0 1.0"),
+    *_names("CC0-1.0", "CC0 1.0"),
     Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved"),
     *(template for row in _GNU_LICENSES for template in _gnu(*row)),
     *(
@@ -107,3 +156,11 @@ TEMPLATES = (
         for template in _commons(*names, version)
     ),
 )
+TEMPLATES = (
+    *_TEXTS_AND_NOTICES,
+    *(
+        tag
+        for name in sorted({template.license for template in _TEXTS_AND_NOTICES})
+        for tag in _names(name, f"SPDX-License-Identifier: {name}")
+    ),
+)

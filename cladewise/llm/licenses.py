@@ -1,6 +1,7 @@
 """Finding license texts and notices in documents, by patience alignment with templates."""
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -27,12 +28,18 @@ MATCHES = pa.list_(
 )
 # Runs of letters, and numbers. The "v" of "GPLv3" is a word of its own.
 _WORD = re.compile(r"[^\W\d_]+(?!(?<=[vV])\d)|[vV]|\d+(?:\.\d+)?")
+# A tag that names several licenses, such as "Apache-2.0 OR MIT", and the later names in it.
+_EXPRESSION = re.compile(
+    r"SPDX-License-Identifier:[ \t(]*[\w.+-]+(?:[ )]+(?:OR|AND|WITH)[ (]+[\w.+-]+)+", re.IGNORECASE
+)
+_OPERAND = re.compile(r"[ )](?:OR|AND)[ (]+([\w.-]*\w)", re.IGNORECASE)
 
 
 class _Wording(NamedTuple):
     license: str
     marks: list[str]
     words: list[str]
+    is_exact: bool
 
 
 class _Match(NamedTuple):
@@ -55,7 +62,10 @@ def scan_licenses(
     ``end``. Matches come best first, then by identifier and place, and none overlaps a better one.
     Case, punctuation and line breaks do not matter. A null or empty text has no matches.
     """
-    wordings = [_Wording(own.license, _words(own.marks), _words(own.text)) for own in templates]
+    wordings = [
+        _Wording(own.license, _words(own.marks), _words(own.text), own.is_exact)
+        for own in templates
+    ]
     are_marked = all(own.marks and set(own.marks) <= set(own.words) for own in wordings)
     require(bool(wordings) and are_marked, "each template needs marks that are among its words")
     seeds = {wording.marks[0] for wording in wordings}
@@ -89,7 +99,9 @@ def _scan(text: str, wordings: list[_Wording], min_coverage: float) -> list[tupl
         if all(mark in places for mark in wording.marks)
         for match in _matches(words, places[wording.marks[0]], wording, min_coverage)
     ]
-    spans = [word.span() for word in _WORD.finditer(text)] if matches else []
+    spans = [word.span() for word in _WORD.finditer(text)] if matches or "spdx" in places else []
+    if "spdx" in places:
+        matches += _operands(text, spans, wordings)
     found, taken = [], set()
     for match in sorted(matches, key=lambda match: (-match.merit, match.license, match.first)):
         own = range(match.first, match.last + 1)
@@ -99,6 +111,16 @@ def _scan(text: str, wordings: list[_Wording], min_coverage: float) -> list[tupl
     return found
 
 
+def _operands(text: str, spans: list[tuple], wordings: list[_Wording]) -> Iterator[_Match]:
+    """The known licenses that a tag names after its first."""
+    known = {wording.license.lower(): wording.license for wording in wordings}
+    for tag in _EXPRESSION.finditer(text):
+        for operand in _OPERAND.finditer(text, *tag.span()):
+            if name := known.get(operand[1].lower()):
+                first, end = (bisect_left(spans, (place,)) for place in operand.span(1))
+                yield _Match(end - first, name, 1.0, first, end - 1)
+
+
 def _matches(
     words: list[str], seeds: list[int], wording: _Wording, min_coverage: float
 ) -> Iterator[_Match]:
@@ -108,7 +130,8 @@ def _matches(
     and words that lie pages apart are not taken for a notice.
     """
     size, reached = len(wording.words), -1
-    n_before, slack = wording.words.index(wording.marks[0]), round(SLACK * size)
+    n_before = wording.words.index(wording.marks[0])
+    slack = 0 if wording.is_exact else round(SLACK * size)
     for seed in seeds:
         start = max(seed - n_before - slack, 0)
         stretch = words[start : seed - n_before + size + slack]

@@ -60,6 +60,37 @@ def test_edited_repeated_and_scattered_wordings(spark):
     assert list(map(len, found[2:])) == [500, 0, 0]
 
 
+def test_tags_and_bare_names_are_notices(spark):
+    expected = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: (Apache-2.0 OR MIT) AND ISC": ["Apache-2.0", "ISC", "MIT"],
+        "SPDX-License-Identifier: Zlib OR MIT": ["MIT"],
+        "MIT License": ["MIT"],
+        "Licensed under Apache 2.0": ["Apache-2.0"],
+        "LGPLv2.1": ["LGPL-2.1"],
+        "It runs under Apache 2.0 and Apache Spark 2.0": [],
+        "Nur mit einer License": [],
+    }
+    found = scan(spark, list(expected))
+    assert [[match.license for match in matches] for matches in found] == list(expected.values())
+
+
+def test_a_full_license_is_matched_to_the_end_of_its_disclaimer(spark):
+    terms = """Permission to use, copy, modify, and/or distribute this software for any purpose with
+    or without fee is hereby granted, provided that the above copyright notice and this permission
+    notice appear in all copies"""
+    full = f"""{terms}. The software is provided "as is" and the author disclaims all warranties
+    with regard to this software including all implied warranties of merchantability and fitness. In
+    no event shall the author be liable for any special, direct, indirect, or consequential damages
+    or any damages whatsoever resulting from loss of use, data or profits, whether in an action of
+    contract, negligence or other tortious action, arising out of or in connection with the use or
+    performance of this software"""
+    found = scan(spark, [f"{text}. {prose(1, 50)}" for text in (full, terms)])
+    assert found == [[("ISC", 1.0, 0, len(text))] for text in (full, terms)]
+
+
 def test_odd_rows_have_no_matches(spark):
     found = scan_licenses(documents(spark, odd_rows()))
     assert rows_of(found, "matches") == [([],)] * len(odd_rows())
