@@ -1,8 +1,8 @@
 """The operators with their production settings, over a folder of a corpus's Parquet tables.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``pages``
-(page_id, url, html) and ``benchmark`` (item_id, text). Queries return digests in place of texts and
-tokens, so that two runs can be compared.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id,
+embedding). Queries return digests in place of texts and tokens, so that two runs can be compared.
 """
 
 import os
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from cladewise.errors import require
 from cladewise.functions.text import or_empty
 from cladewise.llm import (
+    clustering,
     decontamination,
+    language_id,
     licenses,
     line_dedup,
     near_dedup,
@@ -135,6 +137,29 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by profiles learned from all documents that are not held out."""
+    docs = read_corpus_table(spark, folder, "documents")
+    profiles = language_id.learn_profiles(docs.where(~is_held_out()))
+    found = language_id.identify_languages(docs, profiles)
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "margin")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's cluster among 16 after three rounds, and how tight that is."""
+    vectors = clustering.quantised(read_corpus_table(spark, folder, "embeddings"))
+    found = clustering.cluster_vectors(vectors)
+    spelled = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    centroids = found.centroids.select(
+        "cluster",
+        "cluster_inertia",
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(spelled, 256).alias("centroid_sha256"),
+    )
+    described = found.members.join(F.broadcast(centroids), "cluster")
+    return described.select(*found.members.columns, *centroids.drop("cluster").columns)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' packed pieces, each with a checksum in place of its ids.
 

@@ -119,3 +119,38 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
     NOT base_failed AND NOT depleted AS kept, depleted, n_lost_lines, n_lost_words
 FROM verdicts
 """
+
+_ASSIGNMENT = """
+assigned_{n} AS (
+    SELECT vec_id, vector, cluster, list_sum(list_transform(
+        list_zip(vector, centroid), lambda p: (p[1] - p[2]) * (p[1] - p[2])))::BIGINT AS distance
+    FROM vectors, centroids_{n}
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1)"""
+_MOVE = """
+means_{n} AS (
+    SELECT cluster, list((total - (total % size + size) % size) // size ORDER BY place) AS mean
+    FROM (
+        SELECT cluster, place, sum(vector[place])::BIGINT AS total, count(*) AS size
+        FROM assigned_{n}, range(1, 65) t(place) GROUP BY ALL)
+    GROUP BY cluster),
+centroids_{next} AS (
+    SELECT cluster, coalesce(mean, centroid) AS centroid
+    FROM centroids_{n} LEFT JOIN means_{n} USING (cluster))"""
+_ROUNDS = ",".join(f"{_ASSIGNMENT},{_MOVE}".format(n=n, next=n + 1) for n in range(3))
+
+EMBEDDING_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, row_number() OVER () AS row_no,
+        list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS vector
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
+centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), vector) - 1)::INTEGER AS cluster,
+        vector AS centroid
+    FROM vectors QUALIFY cluster < 16),{_ROUNDS},{_ASSIGNMENT.format(n=3)}
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3 JOIN centroids_3 USING (cluster)
+"""
