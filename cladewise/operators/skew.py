@@ -21,6 +21,8 @@ HASHING_MARGIN = 8
 PROBE_FRACTION = 0.01
 TILE_ROWS = 256
 JOIN_TILE_ROWS = 1000
+# A stored table of at most this size is sorted by one task.
+ONE_TASK_BYTES = 4 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -221,6 +223,15 @@ def number_rows(
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_by")).alias(name))
 
 
+def number_all(table: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows of a stored table from 0 in a unique ``order``."""
+    if stored_bytes(table) <= ONE_TASK_BYTES:
+        in_order = table.coalesce(1).sortWithinPartitions(*order)
+        return in_order.withColumn(name, F.monotonically_increasing_id())
+    numbered = number_rows(table.withColumn("_all", F.lit(0)), ["_all"], order, name)
+    return materialize(numbered.drop("_all").withColumn(name, F.col(name) - 1))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cladewise.functions.text import WHITE_SPACE, or_empty
 from cladewise.sources.filenames import below_first_folder, first_folder
-from cladewise.sources.textfiles import fragments_of, list_files, read_numbered_lines, write_files
+from cladewise.sources.listing import list_files
+from cladewise.sources.textfiles import fragments_of, read_numbered_lines, write_files
 from cladewise.vocabulary import FASTA_SUFFIXES
 
 # A contig's id is its file's place in the listing, followed by this many bits for its own place.

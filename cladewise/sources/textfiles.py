@@ -7,7 +7,6 @@ tasks write them through pyarrow's file systems (local or mounted, HDFS, S3, GCS
 import gzip
 import itertools
 import posixpath
-import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
@@ -35,8 +34,6 @@ from cladewise.storage import (
 
 PART_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 COPY_BYTES = 8 << 20
-# The wildcards of a glob, and what each stands for.
-WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
 def task_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
@@ -89,10 +86,10 @@ def _new_folder(spark: SparkSession, folder: str) -> str:
 
 
 def shared_folder(qualified: str) -> tuple[fs.FileSystem, str]:
-    """Like :func:`task_file_system`, for a folder that the job has made for its tasks to fill."""
+    """Like :func:`task_file_system`, for a folder that the job has found or made for its tasks."""
     file_system, path = task_file_system(qualified)
     is_unseen = qualified.startswith("file:") and not file_system.get_file_info(path).mtime
-    require(not is_unseen, f"an executor cannot see {path}; write to a shared file system")
+    require(not is_unseen, f"an executor cannot see {path}; use a shared file system")
     return file_system, path
 
 
@@ -168,13 +165,21 @@ def write_file(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer
 
 
 def _write_bytes(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -> None:
-    """Write under a hidden name and rename, so a lost or repeated task leaves no torn file."""
+    """Write under a hidden name and rename, so a lost or repeated task leaves no torn file.
+
+    An attempt that fails takes its draft back.
+    """
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.writelines(blocks)
-    file_system.move(draft, path)
+    stream = file_system.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            stream.writelines(blocks)
+        file_system.move(draft, path)
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
 
 
 def restore_lines(lines: DataFrame, folder: str, template: str) -> None:
@@ -263,34 +268,3 @@ def read_run_lines(spark: SparkSession, folder: str, pattern: str = "*") -> Data
         "line_no",
         "line_text",
     )
-
-
-def list_files(spark: SparkSession, source: str, suffixes: tuple[str, ...]) -> DataFrame:
-    """The files with one of the suffixes below a folder, or that match a glob, in name order.
-
-    A glob may use ``?``, ``*`` and ``**``. Each file has its ``file_no``, ``uri``, ``bytes``,
-    ``size_rank``, ``modified`` and its still escaped ``path`` below the last plain folder.
-    """
-    folder, pattern = source, "**"
-    if not Location(spark, source).exists() and (wild := re.search(r"[^/]*[*?]", source)):
-        folder, pattern = source[: wild.start()] or ".", source[wild.start() :]
-    pieces = re.split(f"({'|'.join(map(re.escape, WILDCARDS))})", pattern)
-    matches = re.compile("".join(WILDCARDS.get(p) or re.escape(p) for p in pieces), re.DOTALL)
-    qualified = existing(spark, folder).qualified()
-    file_system, base = task_file_system(qualified)
-    found = sorted(
-        (path, info.size, info.mtime_ns)
-        for info in file_system.get_file_info(fs.FileSelector(base, recursive=True))
-        if info.is_file and info.path.endswith(suffixes)
-        if matches.fullmatch(path := info.path[len(base) :].lstrip("/"))
-    )
-    paths, sizes, times = zip(*found) if found else ((), (), ())
-    listing = {
-        "file_no": pa.array(range(len(found)), pa.int64()),
-        "path": pa.array(paths, pa.string()),
-        "bytes": pa.array(sizes, pa.int64()),
-        "size_rank": pc.rank(pa.array(sizes, pa.int64()), "descending").cast(pa.int32()),
-        "modified": pa.array(times, pa.int64()),
-    }
-    uri = F.concat(F.lit(f"{qualified}/"), "path")
-    return spark.createDataFrame(pa.table(listing)).withColumn("uri", uri)
