@@ -61,6 +61,7 @@ OPTIONS = {
     "word": {"type": int, "help": "the odd number of bases in an alignment's seed"},
     "stride": {"type": int, "help": "the distance between a read's seeds"},
     "band": {"type": int, "help": "how many bases an alignment may stray from its seed"},
+    "min_gain": {"type": int, "help": "the points that a seed's flanks must add for an alignment"},
     "library": {"help": "a library made by build-library: <its output>/builds/<build>"},
     "config": {"help": "the YAML or JSON file with the genome catalogue and the builds"},
     "genomes": {"help": "the folder with a folder of FASTA files per genome"},
@@ -173,7 +174,7 @@ def confirm_calls(spark: SparkSession, args: Namespace) -> None:
     catalogue = read_build_config(spark, args.config).genomes
     known = workflow.Genomes(fasta.read_fasta(spark, args.genomes), catalogue)
     inputs = (args.raw, args.library, known, OutputFolder(spark, args.taxonomy).table())
-    search = Search(args.max_evalue, args.word, args.stride, args.band)
+    search = Search(args.max_evalue, args.word, args.stride, args.band, args.min_gain)
     confirmation.confirm_by_alignment(spark, *inputs, args.output, search)
 
 
@@ -233,7 +234,7 @@ def _status_after(errors: DataFrame) -> int:
 
 @command("config", "genomes", "output")
 def catalogue_sequences(spark: SparkSession, args: Namespace) -> None:
-    """Store each genome's sequences under their ids."""
+    """Store each genome's sequences under their ids, with the seed tables for searching them."""
     catalogue = read_build_config(spark, args.config).genomes
     ingest.catalogue_sequences(fasta.read_fasta(spark, args.genomes), catalogue, args.output)
 

@@ -16,6 +16,7 @@ from cladewise.functions.batches import GOLDEN_GAMMA
 
 AMBIGUOUS = 4
 MAX_PACKED_BASES = 31
+FLANK_BASES = 16
 BASES_PER_SLICE = 1 << 16
 
 
@@ -141,14 +142,31 @@ def canonical_kmers(sequences: pa.Array, k: int) -> pa.Array:
     return _per_sequence(starts, offsets, pa.array(kmers))
 
 
-def seed_words(sequences: pa.Array, width: int, stride: int, upper_case_only: bool) -> pa.Array:
+def seed_words(
+    sequences: pa.Array, width: int, stride: int, upper_case_only: bool, with_flanks: bool = False
+) -> pa.Array:
     """Per sequence, every ``stride``-th unambiguous word with its position and strand."""
     letters, offsets = letters_of(sequences)
     codes = (UPPER_CASE if upper_case_only else ANY_CASE).take(letters)
     starts = _clean_starts(codes, offsets, width, stride)
     forward, reverse = (strand[starts].astype(np.int64) for strand in both_strands(codes, width))
-    seeds = pa.StructArray.from_arrays(
-        [np.minimum(forward, reverse), _positions(starts, offsets), forward < reverse],
-        ["word", "position", "is_forward"],
-    )
-    return _per_sequence(starts, offsets, seeds)
+    seeds = {
+        "word": np.minimum(forward, reverse),
+        "position": _positions(starts, offsets),
+        "is_forward": forward < reverse,
+    }
+    if with_flanks:
+        n_after = offsets[np.searchsorted(offsets, starts, "right")] - starts - width
+        after = _flanks(codes & 3, starts + width, n_after)
+        other_strand = np.where(codes == AMBIGUOUS, 0, codes ^ 3)[::-1]
+        before = _flanks(other_strand, len(codes) - starts, seeds["position"])
+        high, low = np.where(seeds["is_forward"], [before, after], [after, before])
+        seeds["flanks"] = high << 2 * FLANK_BASES | low
+    return _per_sequence(starts, offsets, pa.StructArray.from_arrays([*seeds.values()], [*seeds]))
+
+
+def _flanks(codes: np.ndarray, starts: np.ndarray, n_bases: np.ndarray) -> np.ndarray:
+    """The FLANK_BASES from each start, packed. Those beyond a sequence's end are A."""
+    packed = _pack(np.pad(codes, (0, FLANK_BASES)), FLANK_BASES)[starts].astype(np.int64)
+    lacking = 2 * np.maximum(FLANK_BASES - n_bases, 0)
+    return packed >> lacking << lacking

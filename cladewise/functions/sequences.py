@@ -114,21 +114,28 @@ def spell_kmer(code: ColumnOrName, k: int) -> Column:
 
 
 def seed_words(
-    sequence: ColumnOrName, width: int, stride: int = 1, upper_case_only: bool = False
+    sequence: ColumnOrName,
+    width: int,
+    stride: int = 1,
+    upper_case_only: bool = False,
+    with_flanks: bool = False,
 ) -> Column:
     """Canonical words for seeding alignments, with their position from 0 and their strand.
 
     The width is odd so that no word is its own reverse complement and every strand is definite.
+    ``flanks`` packs the bases around the canonical word, and is the same on both strands.
     """
     require(
         width % 2 == 1 and 0 < width <= kernels.MAX_PACKED_BASES,
         f"seed words need an odd width of at most {kernels.MAX_PACKED_BASES}",
     )
+    flanks = ", flanks: bigint" if with_flanks else ""
     return _windowed(
         kernels.seed_words,
-        "array<struct<word: bigint, position: int, is_forward: boolean>>",
+        f"array<struct<word: bigint, position: int, is_forward: boolean{flanks}>>",
         sequence,
         width,
         stride,
         upper_case_only,
+        with_flanks,
     )

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.operators import genomes, reads, taxonomy
+from cladewise.operators.alignment import Search
 from cladewise.plans.findings import report, warn_of
 from cladewise.session import concurrently
 from cladewise.sources import fasta, fastq, taxdump
 from cladewise.storage import Folder, OutputFolder, materialize, write_table, write_tables
 
+# Where a sequence catalogue keeps its search tables.
+SEEDS = "seeds"
+
 
 def store_reads(records: DataFrame, draft: Folder) -> None:
     """Store the well-formed records as reads divided by sample, and quarantine the others.
@@ -71,21 +75,23 @@ def load_accession_map(dump_folder: str, nodes: DataFrame, output: str) -> DataF
 
 
 def catalogue_sequences(
-    records: DataFrame, catalogue: DataFrame, output: str, **facts: Any
+    records: DataFrame, catalogue: DataFrame, output: str, search: Search = Search(), **facts: Any
 ) -> DataFrame:
     """Store each catalogued genome's sequences under their ids, and return the stored table.
 
-    Empty sequences and later uses of an id are quarantined.
+    Empty sequences and later uses of an id are quarantined. The folder ``seeds`` gets the tables
+    for a ``search`` with short reads; later searches add theirs, and a new catalogue retires all.
     """
     spark = records.sparkSession
     checked = materialize(genomes.check_catalogue(genomes.contigs_of(records), catalogue))
     usable = checked.where(F.col("fault").isNull()).drop("fault")
     unusable = checked.where(F.col("fault").isNotNull()).drop("seq")
     folder = OutputFolder(spark, output)
-    with folder.publish(**facts) as draft:
+    with folder.publish(outdated=[SEEDS], **facts) as draft:
         concurrently(
             spark,
             lambda: write_table(usable, draft / "table", "genome"),
             lambda: report(unusable, draft / "quarantine", "sequences left out of the catalogue"),
         )
+    search.tables(folder.table(), f"{output}/{SEEDS}")
     return folder.table()
