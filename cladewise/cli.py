@@ -82,6 +82,7 @@ OPTIONS = {
     "least_k": {"type": int, "help": "the first k of the k-mer profile"},
     "k_step": {"type": int, "help": "the step between its values of k"},
     "up_to": {"nargs": "+", "choices": workflow.STAGES, "help": "the last stages to run"},
+    "mask": {"action": "store_true", "help": "mask the genomes' simple repeats before indexing"},
     "resume": {"action": "store_true", "help": "keep what earlier runs have finished"},
     "continue_on_error": {"action": "store_true", "help": "go on after a file has failed"},
     "name": {"choices": queries.available(), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -197,13 +198,15 @@ def batch_status(spark: SparkSession, args: Namespace) -> None:
     minimizer_length=None,
     spaces=None,
     read_length=None,
+    mask=False,
 )
 def build_library(spark: SparkSession, args: Namespace) -> int:
     """Build or finish the configured libraries. Options override the configuration."""
     config = read_build_config(spark, args.config)
     given = {"k": args.k, "length": args.minimizer_length, "spaces": args.spaces}
     scheme = replace(config.scheme, **{key: n for key, n in given.items() if n is not None})
-    settings = library.BuildSettings(scheme, args.read_length or config.read_len, args.builds)
+    read_len = args.read_length or config.read_len
+    settings = library.BuildSettings(scheme, read_len, args.builds, masked=args.mask)
     library.build_libraries(
         config.builds, config.genomes, args.genomes, args.dump, args.output, settings
     )
@@ -216,14 +219,14 @@ def tag_genomes(spark: SparkSession, args: Namespace) -> int:
     config = read_build_config(spark, args.config)
     needed = genomes.needed_genomes(config.builds, config.genomes)
     files = fasta.list_fasta(spark, args.genomes)
-    library.tag_genomes(fasta.read_fasta(spark, args.genomes, files), files, needed, args.output)
+    library.tag_genomes(fasta.read_pieces(spark, args.genomes, files), files, needed, args.output)
     return _status_after(OutputFolder(spark, f"{args.output}/errors").table())
 
 
 @command("config", "genomes", "output", builds=None)
 def mask_genomes(spark: SparkSession, args: Namespace) -> int:
     """Write one tagged FASTA per needed genome with its simple repeats masked."""
-    config, records = read_build_config(spark, args.config), fasta.read_fasta(spark, args.genomes)
+    config, records = read_build_config(spark, args.config), fasta.read_pieces(spark, args.genomes)
     library.mask_genomes(records, config.builds, config.genomes, args.output, args.builds)
     return _status_after(OutputFolder(spark, args.output).table("errors"))
 

@@ -1,4 +1,8 @@
-"""Reference genomes: their contigs, their taxids, and which of them each build needs."""
+"""Reference genomes: their contigs, their taxids, and which of them each build needs.
+
+Records and contigs may come whole or in pieces. A piece has a ``piece_no``, which is 0 for a
+contig's first, and a ``base_offset``, the bases before it. Tagging and tiling take either form.
+"""
 
 import re
 
@@ -7,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cladewise.functions.sequences import upper_ascii
 from cladewise.functions.text import WHITE_SPACE, ends_with_any, or_empty, strip
-from cladewise.operators.skew import number_rows
+from cladewise.operators.skew import lookup, number_rows
 from cladewise.session import task_count
+from cladewise.storage import materialize
 from cladewise.vocabulary import FASTA_SUFFIXES, TAXID_TAG
 
 TILE_BASES = 8192
@@ -18,6 +23,15 @@ def in_fasta_files(records: DataFrame) -> DataFrame:
     return records.where(ends_with_any("file_path", FASTA_SUFFIXES))
 
 
+def is_in_pieces(rows: DataFrame) -> bool:
+    return "piece_no" in rows.columns
+
+
+def one_per_contig(rows: DataFrame) -> DataFrame:
+    """Whole records or contigs as they are, and of pieces the first."""
+    return rows.where("piece_no = 0") if is_in_pieces(rows) else rows
+
+
 def contigs_of(records: DataFrame) -> DataFrame:
     """The records of FASTA files with ``header``, ``seq_id``, ``seq`` and ``length``.
 
@@ -46,16 +60,32 @@ def tiles_of(
 
     A tile has ``size`` bases from ``offset`` and ``overlap`` more. Thus every window of
     ``overlap + 1`` bases lies in exactly one tile. With ``as_ascii``, other characters become N.
+    A tile that spans several pieces is put together in the shuffle that spreads the tiles.
     """
     one_byte_each = F.when(F.octet_length("masked_seq") == F.col("length"), F.col("masked_seq"))
     bases = one_byte_each.otherwise(F.regexp_replace("masked_seq", r"[^\x00-\x7F]", "N"))
     bases = bases if as_ascii else F.col("masked_seq")
     # One pass cuts all tiles. A substring per tile would cost the contig's length each time.
-    tiles = F.regexp_extract_all(bases, F.lit(f"(?s)(?=(.{{1,{size + overlap}}}+)).{{1,{size}}}+"))
+    pattern = F.lit(f"(?s)(?=(.{{1,{size + overlap}}}+)).{{1,{size}}}+")
+
+    def cut(text: Column, first: Column, *columns: str) -> DataFrame:
+        tiles = F.posexplode(F.regexp_extract_all(text, pattern)).alias("place", "tile")
+        return (
+            contigs.select("contig_id", *columns, first.alias("first"), tiles)
+            .select("contig_id", *columns, F.expr(f"first + place * {size} AS offset"), "tile")
+            .repartition(task_count(contigs.sparkSession), "contig_id", "offset")
+        )
+
+    if not is_in_pieces(contigs):
+        return cut(bases, F.lit(0), *keep)
+    # Blanks stand in for the bases between a piece and the start of the first tile that reaches it.
+    first = F.expr(f"greatest(base_offset - {overlap}, 0) DIV {size} * {size}")
+    blanks = F.repeat(F.lit(" "), (F.col("base_offset") - first).cast("int"))
+    parts = F.sort_array(F.collect_list(F.struct("base_offset", F.ltrim("tile").alias("part"))))
     return (
-        contigs.select("contig_id", *keep, F.posexplode(tiles).alias("offset", "tile"))
-        .withColumn("offset", F.col("offset") * size)
-        .repartition(task_count(contigs.sparkSession), "contig_id", "offset")
+        cut(F.concat(blanks, bases), first, *keep, "base_offset")
+        .groupBy("contig_id", *keep, "offset")
+        .agg(F.array_join(parts["part"], "").alias("tile"))
     )
 
 
@@ -146,7 +176,14 @@ def plan_builds(
 def tag_records(records: DataFrame, genomes: DataFrame) -> DataFrame:
     """The FASTA records of ``genomes``, with ``seq_no`` and a header that ends in their taxid."""
     own = in_fasta_files(records).join(genomes.select("genome", "taxid"), "genome")
-    numbered = number_rows(own, ["genome"], ["file_path", "contig_id"], "seq_no")
+    numbering = (["genome"], ["file_path", "contig_id"], "seq_no")
+    if is_in_pieces(own):
+        own = materialize(own)
+        firsts = one_per_contig(own).select("genome", "file_path", "contig_id")
+        numbers = materialize(number_rows(firsts, *numbering).select("contig_id", "seq_no"))
+        numbered = lookup(own, numbers, ["contig_id"])
+    else:
+        numbered = number_rows(own, *numbering)
     tag = F.concat(F.lit(TAXID_TAG), F.col("taxid").cast("string"))
     return numbered.withColumn("tagged_header", F.concat(strip("header_line", WHITE_SPACE), tag))
 

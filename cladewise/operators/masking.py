@@ -6,14 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.functions.kernels import AMBIGUOUS, UPPER_CASE
-from cladewise.operators.genomes import TILE_BASES, tiles_of
+from cladewise.operators.genomes import TILE_BASES, one_per_contig, tiles_of
 
 LONGEST_STRETCH = 64
 LEAST_SCORE = 2
 
 
 def mask_simple_repeats(contigs: DataFrame, tile_bases: int = TILE_BASES) -> DataFrame:
-    """The contigs with ``masked_seq``, where each base of a simple stretch is N, and their count.
+    """Like :func:`masked_pieces`, with each contig as one row."""
+    return whole_contigs(masked_pieces(contigs, tile_bases=tile_bases))
+
+
+def whole_contigs(pieces: DataFrame, *keep: str) -> DataFrame:
+    """Each contig's whole ``masked_seq``, which must fit one value, and its ``masked_bases``."""
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "masked_seq")))["masked_seq"]
+    return pieces.groupBy(*keep, "contig_id").agg(
+        F.array_join(in_order, "").alias("masked_seq"), F.sum("masked_bases").alias("masked_bases")
+    )
+
+
+def masked_pieces(contigs: DataFrame, *keep: str, tile_bases: int = TILE_BASES) -> DataFrame:
+    """The contigs in pieces of ``masked_seq``, where each base of a simple stretch is N.
+
+    A piece has its ``length``, its ``masked_bases`` and whether it ``is_last`` to hold any bases.
+    Every contig, also an empty one, starts with an empty piece.
 
     A stretch is 4 to 64 unambiguous bases. Its score is the number of pairs of equal triplets in
     it, divided by its length less three. It is simple if that exceeds 2 and no stretch within it
@@ -33,18 +49,20 @@ def mask_simple_repeats(contigs: DataFrame, tile_bases: int = TILE_BASES) -> Dat
         return pa.array(found, pa.struct({"piece": pa.string(), "n_masked": pa.int64()}))
 
     upper_case = contigs.withColumn("masked_seq", F.col("seq"))
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "found.piece")))["piece"]
-    masked = (
-        tiles_of(upper_case, 2 * margin, size=tile_bases, as_ascii=False)
-        .withColumn("found", mask("tile", "offset"))
-        .groupBy("contig_id")
-        .agg(
-            F.array_join(pieces, "").alias("masked_seq"),
-            F.sum("found.n_masked").alias("masked_bases"),
-        )
+    tiles = tiles_of(upper_case, 2 * margin, *keep, size=tile_bases, as_ascii=False)
+    pieces = tiles.withColumn("found", mask("tile", "offset")).selectExpr(
+        "contig_id",
+        *keep,
+        f"offset DIV {tile_bases} + 1 AS piece_no",
+        f"if(offset = 0, 0L, offset + {margin}) AS base_offset",
+        "found.piece AS masked_seq",
+        "bigint(length(found.piece)) AS length",
+        "found.n_masked AS masked_bases",
+        f"length(tile) <= {tile_bases + margin} AND found.piece != '' AS is_last",
     )
-    rest = contigs.drop("seq", "masked_seq").join(masked, "contig_id", "left")
-    return rest.fillna({"masked_seq": "", "masked_bases": 0})
+    openings = one_per_contig(contigs).select("contig_id", *keep)
+    nothing = map(F.lit, (0, 0, "", 0, 0, False))
+    return pieces.union(openings.select("*", *nothing))
 
 
 def _in_simple_stretch(codes: np.ndarray) -> np.ndarray:

@@ -27,7 +27,6 @@ from cladewise.vocabulary import WORKFLOW_READ_LEN
 TAGGED_FILE = "{genome}_tagged.fna"
 # Masked genomes lie in a folder each, so that a library can be built from them.
 MASKED_FILE = "{genome}/{genome}_masked.fna"
-FASTA_LINE_BASES = 80
 CONTIGS = "contigs/table"
 WHOLE_BUILD = "-"
 
@@ -49,7 +48,8 @@ def tag_genomes(records: DataFrame, files: DataFrame, needed: DataFrame, output:
     def tag_pending() -> DataFrame:
         units = present.withColumnRenamed("taxid", "fingerprint")
         table, named = "genomes/table", "genomes/files"
-        progress = Progress(output, units, "genome", {table: "", named: ""})
+        form = "pieces" if genomes.is_in_pieces(records) else ""
+        progress = Progress(output, units, "genome", {table: form, named: ""})
         if progress.has_work(table):
             taxids = progress.ledger.where(F.col("stage") == table)
             taxids = progress.pending(table, taxids.withColumnRenamed("fingerprint", "taxid"))
@@ -70,8 +70,9 @@ def tag_genomes(records: DataFrame, files: DataFrame, needed: DataFrame, output:
 
 def _write_tagged(tagged: DataFrame, progress: Progress, stage: str) -> None:
     def count() -> None:
+        counts = genomes.one_per_contig(tagged).groupBy("genome").count()
         with progress.stage("genomes/counts").publish() as own:
-            write_table(tagged.groupBy("genome").count().toDF("genome", "n_tagged"), own / "counts")
+            write_table(counts.toDF("genome", "n_tagged"), own / "counts")
 
     with progress.publish(stage, files=TAGGED_FILE) as draft:
         pending, layout = progress.pending(stage, tagged), (TAGGED_FILE, "tagged_header", "seq_no")
@@ -98,7 +99,7 @@ def mask_genomes(
     output: str,
     build_names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Mask the simple repeats of the genomes that the builds need, and return their contigs.
+    """Mask the simple repeats of the genomes that the builds need, and return their pieces.
 
     ``files`` gets one tagged FASTA per genome, and ``counts`` its masked and total bases. Unknown
     build names and needed genomes without a FASTA file are listed in ``errors``.
@@ -106,20 +107,19 @@ def mask_genomes(
     spark = records.sparkSession
     builds, unknown = select_builds(builds, build_names)
     needed = genomes.needed_genomes(builds, catalogue)
-    contigs = masking.mask_simple_repeats(genomes.contigs_of(genomes.tag_records(records, needed)))
-    columns = ("genome", "contig_id", "masked_seq", "masked_bases", "seq_no", "tagged_header")
+    contigs = genomes.contigs_of(genomes.tag_records(records, needed))
+    pieces = masking.masked_pieces(contigs, "genome", "seq_no", "tagged_header")
     missing = needed.join(genomes.in_fasta_files(records), "genome", "left_anti")
     errors = spark.createDataFrame(
         [(name, "no such build") for name in unknown], "name string, error string"
     ).union(missing.select("genome", F.lit("no FASTA file")))
     folder = OutputFolder(spark, output)
     with folder.publish() as draft:
-        masked = write_table(contigs.select(*columns), draft / "table")
-        wrapped = F.regexp_replace("masked_seq", f"(?s).{{{FASTA_LINE_BASES}}}", "$0\n")
+        masked = write_table(pieces, draft / "table")
+        wrapped = fasta.wrapped_lines("masked_seq", F.col("base_offset"), F.col("is_last"))
         lines, layout = masked.withColumn("seq_lines", wrapped), ("tagged_header", "seq_no")
         counts = masked.groupBy("genome").agg(
-            F.sum("masked_bases").alias("masked_bases"),
-            F.sum(F.length("masked_seq")).alias("total_bases"),
+            F.sum("masked_bases").alias("masked_bases"), F.sum("length").alias("total_bases")
         )
         concurrently(
             spark,
@@ -133,12 +133,16 @@ def mask_genomes(
 
 @dataclass(frozen=True)
 class BuildSettings:
-    """Parameters of a library build. ``builds`` selects some of them; the default is all."""
+    """Parameters of a library build. ``builds`` selects some of them; the default is all.
+
+    A ``masked`` library is made from contigs whose simple repeats have been replaced by N.
+    """
 
     scheme: MinimizerScheme = MinimizerScheme()
     read_len: int = WORKFLOW_READ_LEN
     builds: Sequence[str] | None = None
     with_distribution: bool = True
+    masked: bool = False
 
     def __post_init__(self):
         require(self.read_len >= self.scheme.k, "the read length must be at least k")
@@ -146,15 +150,18 @@ class BuildSettings:
 
 @dataclass(frozen=True)
 class Build:
-    """A ready build as it is stored."""
+    """A ready build as it is stored. ``sequences`` are its genomes' contigs before any masking."""
 
     name: str
     folder: LibraryFolder
     added: Progress
     read_len: int
+    sequences: DataFrame
 
     def contigs(self) -> DataFrame:
-        return self.added.read(CONTIGS)
+        """The ``genome``, ``taxid`` and id of each contig that has been added."""
+        firsts = genomes.one_per_contig(self.added.read(CONTIGS))
+        return firsts.select("genome", "taxid", "contig_id")
 
     def content(self) -> DataFrame:
         """Per node of its taxonomy: the contigs, index entries and windows exactly there."""
@@ -195,13 +202,14 @@ def build_libraries(
     """Build every selected library whose inputs are complete, and report the others.
 
     A restart keeps the finished genomes, indexes and distributions. A build that has only gained
-    genomes has them merged into its index; any other change rebuilds the index.
+    genomes has them merged into its index; any other change rebuilds the index. Genomes are read,
+    stored, masked and indexed in pieces, so a chromosome may be of any size.
     """
     spark = builds.sparkSession
     builds, unknown = select_builds(builds, settings.builds)
     files = fasta.list_fasta(spark, genome_folder)
     needed = genomes.needed_genomes(builds, catalogue)
-    records = fasta.read_fasta(spark, genome_folder, files)
+    records = fasta.read_pieces(spark, genome_folder, files.join(needed, "genome", "left_semi"))
     tree, tagged = concurrently(
         spark,
         lambda: prepare_taxonomy(spark, dump_folder, f"{output}/taxonomy"),
@@ -215,9 +223,10 @@ def build_libraries(
     def build(name: str) -> Build:
         members = plan.where(F.col("build_name") == name).select("genome", "taxid")
         folder = LibraryFolder(spark, library_path(output, name))
-        added = _add_genomes(members, tagged, folder, version.number)
+        sequences = genomes.contigs_of(tagged.join(members, "genome", "left_semi"))
+        added = _add_genomes(members, sequences, folder, version.number, settings.masked)
         _update_library(added, tree, folder, settings)
-        return Build(name, folder, added, settings.read_len)
+        return Build(name, folder, added, settings.read_len, sequences)
 
     ready = plan.where("build_ready").select("build_name").distinct().collect()
     return concurrently(spark, *(partial(build, row.build_name) for row in sorted(ready)))
@@ -243,14 +252,16 @@ def _missing_inputs(builds: DataFrame, plan: DataFrame, unknown: list[str]) -> D
 
 
 def _add_genomes(
-    members: DataFrame, tagged: DataFrame, folder: LibraryFolder, start: int
+    members: DataFrame, sequences: DataFrame, folder: LibraryFolder, start: int, masked: bool
 ) -> Progress:
     units = members.withColumnRenamed("taxid", "fingerprint")
-    added = Progress(folder.path, units, "genome", {CONTIGS: ""}, start=start)
+    form = "masked pieces" if masked else "pieces"
+    added = Progress(folder.path, units, "genome", {CONTIGS: form}, start=start)
     if added.has_work(CONTIGS):
-        records = tagged.join(added.pending(CONTIGS, members), "genome", "left_semi")
-        columns = ("genome", "taxid", "contig_id", "masked_seq", "length")
-        added.store(CONTIGS, genomes.contigs_of(records).select(*columns))
+        pieces = added.pending(CONTIGS, sequences)
+        pieces = masking.masked_pieces(pieces, "genome", "taxid") if masked else pieces
+        place = ("genome", "taxid", "contig_id", "piece_no", "base_offset")
+        added.store(CONTIGS, pieces.select(*place, "masked_seq", "length"))
     return added
 
 
@@ -259,8 +270,8 @@ def _update_library(
 ) -> None:
     contigs = added.read(CONTIGS)
     indexed = folder.indexes.facts()
-    facts = {"start": added.start, "genomes": added.signature}
-    if indexed.get("scheme") != asdict(settings.scheme):
+    facts = {"start": added.start, "genomes": added.signature, "masked": settings.masked}
+    if indexed.get("scheme") != asdict(settings.scheme) or folder.is_masked() != settings.masked:
         folder.publish_index(contigs, tree, settings.scheme, **facts)
     elif indexed["genomes"] != added.signature:
         earlier = added.units_of(indexed["start"])

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cladewise.operators import genomes, index, taxonomy
+from cladewise.operators import genomes, index, masking, taxonomy
 from cladewise.plans import ingest, library
 from cladewise.plans.library import Build, BuildSettings
 from cladewise.queries.study import EXTENDED_BUILD, SCHEME, STANDARD_BUILD, Study
@@ -61,8 +61,7 @@ def masked_genomes(spark: SparkSession, folder: str) -> DataFrame:
     """The contigs of all needed genomes with their low-complexity stretches masked."""
     study = Study(spark, folder)
     inputs = (study["fasta_records"], study["library_builds"], study["genomes"])
-    masked = library.mask_genomes(*inputs, study.scratch("masked"))
-    return masked.select("genome", "contig_id", "masked_seq", "masked_bases")
+    return masking.whole_contigs(library.mask_genomes(*inputs, study.scratch("masked")), "genome")
 
 
 def minimizer_index(spark: SparkSession, folder: str, build: str = STANDARD_BUILD) -> DataFrame:

@@ -1,16 +1,30 @@
 """Reference genomes as FASTA files, at any depth below one folder per genome."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from itertools import pairwise, takewhile
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cladewise.functions.text import WHITE_SPACE, or_empty
+from cladewise.operators.genomes import is_in_pieces
+from cladewise.session import size_setting
 from cladewise.sources.filenames import below_first_folder, first_folder
 from cladewise.sources.listing import list_files
+from cladewise.sources.ranges import byte_ranges, describe_ranges, opened, spread_ranges
 from cladewise.sources.textfiles import fragments_of, read_numbered_lines, write_files
 from cladewise.vocabulary import FASTA_SUFFIXES
 
 # A contig's id is its file's place in the listing, followed by this many bits for its own place.
 CONTIG_BITS = 36
+PIECE_BYTES = 1 << 20
+HEADER_READ_BYTES = 4096
+LINE_BASES = 80
+
+_BLANK = str.maketrans("", "", WHITE_SPACE)
 
 
 def list_fasta(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +39,7 @@ def read_fasta(spark: SparkSession, folder: str, listing: DataFrame | None = Non
 
     Spark's text source cuts the files at each ``>`` that starts a line, so a large file is read
     by many tasks. Text before a file's first header is skipped. Pass the folder's ``listing`` if it
-    is at hand.
+    is at hand. A record is one value here; :func:`read_pieces` has no such limit.
     """
     pattern = f"*{{{','.join(FASTA_SUFFIXES)}}}"
     records = read_numbered_lines(spark, folder, pattern, separator="\n>")
@@ -45,6 +59,104 @@ def read_fasta(spark: SparkSession, folder: str, listing: DataFrame | None = Non
     )
 
 
+def read_pieces(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
+    """Like :func:`read_fasta`, but a record is cut wherever a byte range of its file ends.
+
+    So no task holds a whole chromosome, even one on a single line. Every piece has its record's id
+    and header, a ``piece_no`` that ascends from 0, and ``base_offset``, the bases before it. A
+    first pass sums up each range that has a successor, and windows carry those sums forward.
+    """
+    files = list_fasta(spark, folder) if listing is None else listing
+    size = min(PIECE_BYTES, size_setting(spark, "spark.sql.files.maxPartitionBytes", "128m"))
+    ranges = byte_ranges(files.select("file_no", "uri", "genome", "file_path", "bytes"), size)
+    fields = "n_records bigint, header_line string, body_at bigint, base_offset bigint"
+    in_file = Window.partitionBy("uri").orderBy("start")
+    in_record = Window.partitionBy("uri", "n_records").orderBy("start")
+    successors = (
+        describe_ranges(spread_ranges(ranges.where("end < bytes")), _sum_up, fields)
+        .withColumns({own: F.last(own, True).over(in_file) for own in ("header_line", "body_at")})
+        .withColumn("n_records", F.sum("n_records").over(in_file))
+        .withColumn("base_offset", F.sum("base_offset").over(in_record))
+        .withColumns({"start": F.col("end"), "end": F.least(F.col("end") + size, "bytes")})
+    )
+    informed = successors.unionByName(ranges.where("start = 0"), allowMissingColumns=True)
+    return spread_ranges(informed.fillna(0)).mapInArrow(
+        _cut_pieces,
+        """contig_id bigint, genome string, file_path string, header_line string,
+        seq_lines string, piece_no bigint, base_offset bigint""",
+    )
+
+
+def _sum_up(file: pa.NativeFile, start: int, end: int) -> tuple[int, str | None, int | None, int]:
+    """A range's records after a line feed; the header, body's byte and bases of its last record.
+
+    If that header runs on into later ranges, they will count its rest as bases, so here it counts
+    as that many below zero.
+    """
+    rest, records, end = _parts(file, start, end)
+    if not records:
+        return 0, None, None, _n_bases(rest)
+    header_line, line_feed, lines = records[-1].partition("\n")
+    overhang = bytearray()
+    file.seek(end)
+    while not line_feed and (data := file.read(HEADER_READ_BYTES)):
+        more, line_feed, _ = data.partition(b"\n")
+        overhang += more + line_feed
+    ending = overhang.decode(errors="replace").removesuffix("\n")
+    n_records = len(records) - (start == 0 and not rest)
+    return n_records, header_line + ending, end + len(overhang), _n_bases(lines) - _n_bases(ending)
+
+
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for own, file in opened(batches):
+        start, end = max(own["start"], own["body_at"]), own["end"]
+        rest, records, _ = _parts(file, start, max(start, end))
+        place = own["n_records"] + (start > 0 or bool(rest))
+        pieces = []
+        if rest and own["header_line"] is not None:
+            pieces.append((place, own["header_line"], rest, start, max(own["base_offset"], 0)))
+        for place, record in enumerate(records, place + 1):
+            header_line, line_feed, lines = record.partition("\n")
+            header_line = header_line if line_feed else _sum_up(file, start, end)[1]
+            pieces.append((place, header_line, lines, 0, 0))
+        if pieces:
+            places, *values = map(list, zip(*pieces))
+            yield pa.record_batch(
+                {
+                    "contig_id": [(own["file_no"] << CONTIG_BITS) + place for place in places],
+                    **{name: [own[name]] * len(pieces) for name in ("genome", "file_path")},
+                    **dict(zip(("header_line", "seq_lines", "piece_no", "base_offset"), values)),
+                }
+            )
+
+
+def _parts(file: pa.NativeFile, start: int, end: int) -> tuple[str, list[str], int]:
+    """A range's text before its first header, its records, and the byte at which they end.
+
+    A character belongs to the range with its first byte. A file's last line gets its line feed.
+    """
+    base = max(start - 1, 0)
+    file.seek(base)
+    data = file.read(end + 3 - base)
+
+    def next_character(at: int) -> int:
+        return at + len(list(takewhile(lambda byte: byte >> 6 == 2, data[at : at + 3])))
+
+    first, beyond = next_character(start - base), next_character(end - base)
+    own = data[first:beyond] if start else data[:beyond].removeprefix(BOM_UTF8)
+    if own and base + beyond == file.size():
+        own = own.removesuffix(b"\n") + b"\n"
+    before = "\n" if not start or data[:first].endswith(b"\n") else " "
+    text = before + own.decode(errors="replace")
+    cuts = [1, *(match.start() + 1 for match in re.finditer("\n>", text)), len(text)]
+    rest, *records = (text[left:right] for left, right in pairwise(cuts))
+    return rest, records, base + beyond
+
+
+def _n_bases(lines: str) -> int:
+    return len(lines.translate(_BLANK))
+
+
 def write_fasta(
     records: DataFrame,
     folder: str,
@@ -52,8 +164,19 @@ def write_fasta(
     header: str = "header_line",
     order: str = "contig_id",
 ) -> None:
-    """Write records with their sequence lines as they are; the last two arguments name columns."""
+    """Write records, or pieces that bring their own line ends; the last arguments name columns."""
     header_line = F.regexp_replace(header, rf"\A[{WHITE_SPACE}]*>?", ">")
-    record = F.concat(header_line, F.lit("\n"), or_empty("seq_lines"))
-    text = F.when(record.endswith("\n"), record).otherwise(F.concat(record, F.lit("\n")))
-    write_files(fragments_of(records, template, text, order), folder, [order], divisible=True)
+    record, keys = F.concat(header_line, F.lit("\n"), or_empty("seq_lines")), [order]
+    if is_in_pieces(records):
+        text = F.when(F.col("piece_no") == 0, record).otherwise(F.col("seq_lines"))
+        keys.append("piece_no")
+    else:
+        text = F.when(record.endswith("\n"), record).otherwise(F.concat(record, F.lit("\n")))
+    write_files(fragments_of(records, template, text, *keys), folder, keys, divisible=True)
+
+
+def wrapped_lines(bases: str, base_offset: Column, is_last: Column) -> Column:
+    """A piece of sequence with a line end after every LINE_BASES of its contig, and at its end."""
+    aligned = F.concat(F.repeat(F.lit(" "), (base_offset % LINE_BASES).cast("int")), bases)
+    lines = F.ltrim(F.regexp_replace(aligned, f"(?s).{{{LINE_BASES}}}", "$0\n"))
+    return F.when(is_last & ~lines.endswith("\n"), F.concat(lines, F.lit("\n"))).otherwise(lines)

@@ -65,6 +65,10 @@ class LibraryFolder:
     def index_id(self) -> str | None:
         return self.indexes.facts().get("id")
 
+    def is_masked(self) -> bool:
+        """Whether the index was made from contigs without their simple repeats."""
+        return self.indexes.facts().get("masked", False)
+
     def has_distribution(self, read_len: int) -> bool:
         made_from = self.distributions(read_len).facts().get("index_id")
         return made_from is not None and made_from == self.index_id()
