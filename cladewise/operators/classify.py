@@ -4,11 +4,11 @@ Only a read's id travels with its minimizer runs. The runs meet the index in one
 hits return to their read, in one shuffle. What is collected per read is bounded by its length.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
@@ -27,6 +27,8 @@ from cladewise.vocabulary import (
 
 CALL_COLUMNS = ("record_id", "sample_id", "read_id", "status", "taxid", "length")
 
+_WALK_STATE = ("score", "top", "first", "last")
+
 
 @dataclass(frozen=True)
 class CallRules:
@@ -64,7 +66,10 @@ def look_up_runs(
         runs = read_runs(counted, library.scheme, "record_id", "read_kmers", *keep).drop("run_no")
         return library.prefilter.sift(runs, "minimizer") if library.prefilter else runs
 
-    probe = runs_of(reads.sample(PROBE_FRACTION, seed=0)) if library.is_large else None
+    # A filter in shards stores the runs that it passes, and those are cheap to sample.
+    are_stored = library.prefilter and library.prefilter.n_shards > 1
+    needs_probe = library.is_large and not are_stored
+    probe = runs_of(reads.sample(PROBE_FRACTION, seed=0)) if needs_probe else None
     how = "left" if with_ambiguous else "inner"
     found = bucketed_lookup(runs_of(reads), library.index, "minimizer", how, probe)
     found = found.where(F.col("taxid").isNotNull() | F.col("minimizer").isNull())
@@ -94,36 +99,44 @@ def _gather(runs: DataFrame, taxonomy: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
-def _kmers_of_hits(condition: Callable[[Column], Column]) -> Column:
-    def add(total: Column, hit: Column) -> Column:
-        return F.when(condition(hit), total + hit["n_kmers"]).otherwise(total)
+def _best_span() -> Column:
+    """``first`` and ``last``: the least and greatest ``enter`` of the hits with the best score.
 
-    return F.aggregate("hits", F.lit(0).cast("long"), add)
+    A depth-first walk gains a hit's k-mers where it enters the taxon and loses them where it
+    leaves, so its running total is each taxon's path score. For n hits that is one sort.
+    """
+    gains = F.transform("hits", lambda hit: F.array(hit["enter"], hit["n_kmers"]))
+    losses = F.transform("hits", lambda hit: F.array(hit["leave"], -hit["n_kmers"]))
 
+    def state(*values: Column) -> Column:
+        return F.struct(*(own.alias(name) for own, name in zip(values, _WALK_STATE)))
 
-def _path_score(enter: Column) -> Column:
-    """The read's k-mers on the taxon with this ``enter`` and on that taxon's ancestors."""
-    return _kmers_of_hits(lambda hit: enter.between(hit["enter"], hit["leave"]))
+    def walk_on(so_far: Column, event: Column) -> Column:
+        step, score, top = event[0], so_far["score"] + event[1], so_far["top"]
+        first = F.when(score > top, step).otherwise(so_far["first"])
+        last = F.when(score >= top, step).otherwise(so_far["last"])
+        return state(score, F.greatest(score, top), first, last)
 
+    start = state(*[F.lit(0).cast("long")] * len(_WALK_STATE))
+    return F.aggregate(F.sort_array(F.concat(gains, losses)), start, walk_on)
 
-def score_taxa(runs: DataFrame, taxonomy: DataFrame, *keep: str) -> DataFrame:
-    """Per read and hit taxon: its k-mers, its runs, and the k-mers on its whole lineage."""
-    keys = ["record_id", *keep]
-    taxa = F.inline(F.array_distinct(F.arrays_zip("hits.taxid", "hits.enter")))
 
-    def is_own(hit: Column) -> Column:
-        return hit["taxid"] == F.col("taxid")
+def score_taxa(runs: DataFrame, taxonomy: DataFrame, *keep: str) -> DataFrame:
+    """Per read and hit taxon: its k-mers, its runs, and the k-mers on its whole lineage.
 
+    The scores are the running total of the walk that :func:`_best_span` describes.
+    """
+    taxon = ["record_id", *keep, "taxid"]
+    walk = Window.partitionBy("record_id").orderBy("step")
     return (
-        _gather(runs, taxonomy, keys)
-        .select(*keys, "hits", taxa.alias("taxid", "enter"))
-        .select(
-            *keys,
-            "taxid",
-            _kmers_of_hits(is_own).alias("hit_kmers"),
-            F.array_size(F.filter("hits", is_own)).cast("long").alias("hit_groups"),
-            _path_score(F.col("enter")).alias("path_score"),
-        )
+        lookup(runs, taxonomy.select("taxid", "enter", "leave"), ["taxid"])
+        .repartition("record_id")
+        .groupBy(*taxon, "enter", "leave")
+        .agg(F.sum("n_kmers").alias("hit_kmers"), F.count("*").alias("hit_groups"))
+        .selectExpr("*", "stack(2, enter, hit_kmers, leave, -hit_kmers) AS (step, change)")
+        .withColumn("path_score", F.sum("change").over(walk))
+        .where(F.col("change") > 0)
+        .select(*taxon, "hit_kmers", "hit_groups", "path_score")
     )
 
 
@@ -136,16 +149,12 @@ def call_reads(runs: DataFrame, taxonomy: DataFrame, rules: CallRules, *keep: st
     """
     keys = ["record_id", *keep]
     on_one_lineage = F.col("last_entered") < F.col("first_left")
-    rivals = F.when(~on_one_lineage, F.array_distinct("hits.enter"))
-    best = F.zip_with("rivals", "scores", lambda enter, n: F.when(n == F.col("top_score"), enter))
     has_enough = F.array_size("hits") >= rules.min_hit_groups
+    ends = {end: F.coalesce(f"best.{end}", "last_entered") for end in ("first", "last")}
     spans = (
         _gather(runs, taxonomy, keys)
-        .withColumn("rivals", rivals)
-        .withColumn("scores", F.transform("rivals", _path_score))
-        .withColumn("top_score", F.array_max("scores"))
-        .withColumn("best", F.when(has_enough, F.coalesce(best, F.array("last_entered"))))
-        .withColumns({"first": F.array_min("best"), "last": F.array_max("best")})
+        .withColumn("best", F.when(~on_one_lineage, _best_span()))
+        .withColumns({end: F.when(has_enough, enter) for end, enter in ends.items()})
         .withColumn("clear_kmers", F.col("read_kmers") - F.col("ambiguous_kmers"))
         .select(*keys, "first", "last", "hits", "clear_kmers", _hit_list().alias("hit_list"))
     )

@@ -46,10 +46,11 @@ class Library:
 
     @cached_property
     def prefilter(self) -> BloomFilter | None:
-        """For a large index, a filter that is within the limit, if one can be of any use."""
+        """For a large index, a filter whose shards are each within the limit."""
         if self.stored_prefilter or not self.is_large:
             return self.stored_prefilter
-        return BloomFilter.of(self.index, "minimizer", broadcast_limit(self.index.sparkSession))
+        limit = broadcast_limit(self.index.sparkSession)
+        return BloomFilter.of(self.index, "minimizer", limit, in_shards=True)
 
 
 def genome_minimizers(contigs: DataFrame, scheme: MinimizerScheme, *keep: str) -> DataFrame:
@@ -78,7 +79,7 @@ def index_changes(stored: DataFrame, added: DataFrame, taxonomy: DataFrame) -> D
     """The inserts and updates that merge the index of added genomes into a stored index."""
     pairs = (
         added.withColumnRenamed("taxid", "added_taxid")
-        .join(stored.withColumnRenamed("taxid", "old_taxid"), "minimizer", "left")
+        .join(stored.withColumnRenamed("taxid", "old_taxid").hint("merge"), "minimizer", "left")
         .withColumn("other_taxid", F.coalesce("old_taxid", "added_taxid"))
     )
     for side in ("added", "other"):
@@ -93,8 +94,9 @@ def index_changes(stored: DataFrame, added: DataFrame, taxonomy: DataFrame) -> D
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    changed = changes.select("minimizer", F.col("new_taxid").alias("taxid"))
-    return stored.join(changed, "minimizer", "left_anti").unionByName(changed)
+    """The changed index. Only the changes travel, and a task merges them with one stored bucket."""
+    merged = stored.hint("merge").join(changes, "minimizer", "full")
+    return merged.select("minimizer", F.coalesce("new_taxid", "taxid").alias("taxid"))
 
 
 def read_distribution(contigs: DataFrame, library: Library, read_len: int) -> DataFrame:
@@ -211,9 +213,12 @@ def genome_similarity(contigs: DataFrame, scheme: MinimizerScheme) -> DataFrame:
     half_unfolded = summed(by_blocks.withColumn("a", members("a")))
     shared = materialize(summed(half_unfolded.withColumn("b", members("b")).where("a <= b")))
     sizes = materialize(shared.where("a = b").join(numbers.toDF("genome", "a"), "a").drop("b"))
-    cells = matrix_cells(sizes.toDF("a", "n_a", "genome_a"), sizes.toDF("b", "n_b", "genome_b"))
+    sides = (sizes.select(F.struct("*").alias(side)) for side in ("one", "other"))
+    cells = matrix_cells(*sides, upper=F.col("one") < F.col("other"))
     return (
-        cells.where("a < b")
+        cells.select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+        .select("low.*", "high.*")
+        .toDF("a", "n_a", "genome_a", "b", "n_b", "genome_b")
         .join(shared, ["a", "b"], "left")
         .select("genome_a", "genome_b", "n_a", "n_b", F.zeroifnull("count").alias("n_shared"))
         .withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))

@@ -1,10 +1,12 @@
 """A Bloom filter as a table, to drop rows that cannot match before they are shuffled for a join.
 
-Spark adds such filters by itself only for keys that are read straight from a file.
+Spark adds such filters by itself only for keys that are read straight from a file. A filter that
+is too large to broadcast is applied in shards, one broadcast after the other.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +21,38 @@ BITS_PER_KEY = 16
 MOST_PROBES = 4
 # With fewer bits for each key, a filter would pass a good part of all other keys too.
 LEAST_BITS_PER_KEY = 2
+# Every shard costs a job, so a filter in shards is leaner, and passes about 3% of other keys.
+SHARDED_BITS_PER_KEY = 8
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A stored table of ``n_rows`` arrays of words, in which each key has set ``n_probes`` bits."""
+    """A stored table of ``n_rows`` arrays of words, in which each key has set ``n_probes`` bits.
+
+    Each of its ``n_shards`` holds an equal range of those rows.
+    """
 
     table: DataFrame
     n_rows: int
     n_probes: int
+    n_shards: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, key: ColumnOrName, max_bytes: int) -> "BloomFilter | None":
+    def of(
+        cls, rows: DataFrame, key: ColumnOrName, max_bytes: int, in_shards: bool = False
+    ) -> "BloomFilter | None":
         """A filter for the rows' keys, unless it would be saturated.
 
-        It passes about 1% of other keys, and more if space is short.
+        It passes about 1% of other keys, and more if space is short. With ``in_shards``, a filter
+        that would be saturated takes as many shards of ``max_bytes`` as it needs.
         """
         n_keys, row_bits = max(rows.count(), 1), WORDS_PER_ROW * WORD_BITS
-        n_rows = max(min(BITS_PER_KEY * n_keys, 8 * max_bytes) // row_bits, 1)
+        n_rows, n_shards = max(min(BITS_PER_KEY * n_keys, 8 * max_bytes) // row_bits, 1), 1
         if n_rows * row_bits < LEAST_BITS_PER_KEY * n_keys:
-            return None
+            if not in_shards or row_bits > 8 * max_bytes:
+                return None
+            n_shards = math.ceil(SHARDED_BITS_PER_KEY * n_keys / (n_rows * row_bits))
+            n_rows *= n_shards
         n_probes = min(max(round(math.log(2) * n_rows * row_bits / n_keys), 1), MOST_PROBES)
         row, word, bits = _address(key, n_rows, n_probes)
         all_words = F.sequence(F.lit(0), F.lit(WORDS_PER_ROW - 1))
@@ -50,15 +64,33 @@ class BloomFilter:
             .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("used"))
             .select("_row", dense.alias("_words"))
         )
-        return cls(materialize(table), n_rows, n_probes)
+        table = materialize(table.sortWithinPartitions("_row"))
+        return cls(table, n_rows, n_probes, n_shards)
 
     def sift(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is null or may be in the filter; no member is ever dropped."""
+        if self.n_shards > 1:
+            return self._sift_by_shard(rows, key)
         probed, may_be_in = self._probe(rows, key)
         return probed.where(F.col(key).isNull() | may_be_in).select(*rows.columns)
 
+    def _sift_by_shard(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each task stores its rows in shard order, so that a shard's job skips the others' pages.
+
+        That writes the rows once, but sends none to another task, and the result is stored.
+        """
+        height = self.n_rows // self.n_shards
+        shard = F.floor(_address(key, self.n_rows, self.n_probes)[0] / height)
+        waiting = materialize(rows.withColumn("_shard", shard).sortWithinPartitions("_shard"))
+        passed = []
+        for number in range(self.n_shards):
+            own = F.col("_row").between(number * height, (number + 1) * height - 1)
+            alone = replace(self, table=self.table.where(own), n_shards=1)
+            passed.append(materialize(alone.sift(waiting.where(F.col("_shard") == number), key)))
+        return reduce(DataFrame.union, passed).drop("_shard")
+
     def split(self, rows: DataFrame, key: ColumnOrName) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the filter, and those whose key surely is not."""
+        """The rows whose key may be in a filter of one shard, and those whose key surely is not."""
         probed, may_be_in = self._probe(rows, key)
         return tuple(probed.where(side).select(*rows.columns) for side in (may_be_in, ~may_be_in))
 

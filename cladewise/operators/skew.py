@@ -1,5 +1,6 @@
 """Joins and ordered operations that stay parallel when one key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -115,7 +116,7 @@ def salted_join(
     """
     spark, on = rows.sparkSession, list(on)
     key = F.xxhash64(*on)
-    hot = _hot_keys(rows.sample(PROBE_FRACTION, seed=0) if probe is None else probe, key)
+    hot, _ = survey_keys(rows.sample(PROBE_FRACTION, seed=0) if probe is None else probe, key)
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -135,13 +136,19 @@ def bucketed_lookup(
 ) -> DataFrame:
     """Like :func:`lookup` for a table that is stored in buckets of a unique 64-bit ``key``.
 
-    The table is never shuffled. Rows with a hot key get their values from a broadcast of those few
-    entries, and they pass through the buckets under scattered keys, as do rows without a key.
+    The table is never shuffled. If a sample suggests that the rows have few distinct keys, only
+    those travel, and their entries are broadcast back. Otherwise rows with a hot key get their
+    values from a broadcast of those few entries, and they pass through the buckets under scattered
+    keys, as do rows without a key.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     probe = rows.sample(PROBE_FRACTION, seed=0) if probe is None else probe
-    hot_keys = _hot_keys(probe, F.col(key)).withColumnRenamed("_hot_key", key)
+    hot_keys, n_distinct = survey_keys(probe, F.col(key))
+    if n_distinct * WORD_BYTES * (1 + len(table.columns)) < broadcast_limit(rows.sparkSession):
+        wanted = rows.select(key).distinct().hint("merge")
+        return lookup(rows, materialize(table.join(wanted, key)), [key], how, probe)
+    hot_keys = hot_keys.withColumnRenamed("_hot_key", key)
     entries = table.select(key, F.struct(*table.drop(key).columns).alias("_hot"))
     hot = hot_keys.join(F.broadcast(entries.join(F.broadcast(hot_keys), key, "semi")), key, "left")
     is_served = F.col("_n_salts").isNotNull() | F.col(key).isNull()
@@ -186,13 +193,21 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
 
 
-def _hot_keys(probe: DataFrame, key: Column) -> DataFrame:
-    """The keys with over a quarter of a partition's rows, so at most four per partition."""
-    counts = probe.groupBy(key.alias("_hot_key")).count()
-    counts, found = materialize_measured(counts, total=F.sum("count"))
+def survey_keys(probe: DataFrame, key: Column) -> tuple[DataFrame, float]:
+    """From a sample of PROBE_FRACTION: the hot keys, and a high guess at all rows' distinct keys.
+
+    Hot are those with over a quarter of a partition's rows, so at most four per partition. Each key
+    that was drawn only once is taken to stand for as many as the sample has left out.
+    """
+    counts, found = materialize_measured(
+        probe.groupBy(key.alias("_hot_key")).count(),
+        total=F.sum("count"),
+        n_distinct=F.sum(F.when(F.col("count") == 1, 1 / PROBE_FRACTION).otherwise(1)),
+    )
     quarter = max((found["total"] or 0) / task_count(probe.sparkSession) / 4, 1)
     n_salts = F.ceil(F.col("count") / quarter).cast("int")
-    return counts.where(F.col("count") > quarter).select("_hot_key", n_salts.alias("_n_salts"))
+    hot = counts.where(F.col("count") > quarter).select("_hot_key", n_salts.alias("_n_salts"))
+    return hot, found["n_distinct"] or math.inf
 
 
 def _in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

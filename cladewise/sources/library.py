@@ -5,6 +5,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.functions.sequences import MinimizerScheme
@@ -13,20 +14,25 @@ from cladewise.operators.index import Library
 from cladewise.operators.membership import BloomFilter
 from cladewise.operators.skew import broadcast_limit
 from cladewise.operators.taxonomy import subtree_above
-from cladewise.session import task_count
+from cladewise.session import concurrently, task_count
 from cladewise.sources.classifier_files import write_distribution
 from cladewise.storage import (
     Location,
     Version,
     VersionedFolder,
+    bucket_count,
     materialize,
     read_bucketed,
     read_table,
+    stored_bytes,
     write_bucketed,
     write_table,
 )
 
 SHAPE_FILE = "_SHAPE"
+# An index has enough buckets for none to exceed this size, at about so many bytes for an entry.
+BUCKET_BYTES = 32 << 20
+ENTRY_BYTES = 8
 
 
 class LibraryFolder:
@@ -86,22 +92,35 @@ class LibraryFolder:
     ) -> Library:
         """Index the contigs whose taxid is in the tree."""
         with self.indexes.publish(id=uuid4().hex, scheme=asdict(scheme), **facts) as version:
-            taxonomy = write_table(subtree_above(tree, contigs), version / "taxonomy")
-            entries = self._write_entries(index.build_index(contigs, taxonomy, scheme), version)
+            taxonomy, n_bases = concurrently(
+                self.spark,
+                lambda: write_table(subtree_above(tree, contigs), version / "taxonomy"),
+                lambda: contigs.agg(F.sum("length")).first()[0] or 0,
+            )
+            n_bytes = n_bases * scheme.density * ENTRY_BYTES
+            layout = ("minimizer", self._enough_buckets(task_count(self.spark), n_bytes))
+            entries = index.build_index(contigs, taxonomy, scheme)
+            entries = write_bucketed(entries, version / "table", *layout)
             library = Library(entries, taxonomy, scheme)
             self._write_prefilter(library, version)
         return library
 
     def extend_index(self, contigs: DataFrame, tree: DataFrame, **facts: Any) -> DataFrame:
-        """Merge further contigs into the index, without the old ones; return what changes."""
-        old = self.open()
+        """Merge further contigs into the index, without the old ones; return what changes.
+
+        The stored entries are not shuffled. A bucket that has grown too large is split by its task.
+        """
+        old, n_buckets = self.open(), bucket_count(self.spark, self.indexes.current() / "table")
         taxa = contigs.select("taxid").union(old.taxonomy.select("taxid"))
         with self.indexes.publish(id=uuid4().hex, scheme=asdict(old.scheme), **facts) as version:
             taxonomy = write_table(subtree_above(tree, taxa), version / "taxonomy")
             added = materialize(index.build_index(contigs, taxonomy, old.scheme))
             changes = index.index_changes(old.index, added, taxonomy)
             changes = write_table(changes, version / "changes")
-            entries = self._write_entries(index.apply_changes(old.index, changes), version)
+            n_bytes = stored_bytes(old.index) + stored_bytes(changes)
+            layout = ("minimizer", self._enough_buckets(n_buckets, n_bytes))
+            entries = index.apply_changes(old.index, changes)
+            entries = write_bucketed(entries, version / "table", *layout, aligned=True)
             self._write_prefilter(Library(entries, taxonomy, old.scheme), version)
         return changes
 
@@ -113,9 +132,12 @@ class LibraryFolder:
             write_distribution(stored, version / "files")
         return stored
 
-    def _write_entries(self, entries: DataFrame, version: Version) -> DataFrame:
-        """Store the index in a bucket per shuffle partition, so that no lookup has to move it."""
-        return write_bucketed(entries, version / "table", "minimizer", task_count(self.spark))
+    def _enough_buckets(self, n_buckets: int, n_bytes: float) -> int:
+        """Double a number of buckets until they hold the bytes, so that each splits an old one."""
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        while n_buckets * BUCKET_BYTES < n_bytes and 2 * n_buckets <= most:
+            n_buckets *= 2
+        return n_buckets
 
     def _prefilter_path(self, version: Version) -> str:
         """A filter is sized for one broadcast limit; a session with another makes its own."""
@@ -125,7 +147,7 @@ class LibraryFolder:
         if bloom := library.prefilter:
             path = self._prefilter_path(version)
             write_table(bloom.table, path)
-            shape = {"n_rows": bloom.n_rows, "n_probes": bloom.n_probes}
+            shape = {"n_rows": bloom.n_rows, "n_probes": bloom.n_probes, "n_shards": bloom.n_shards}
             Location(self.spark, f"{path}/{SHAPE_FILE}").write_json(shape)
 
     def _read_prefilter(self, version: Version) -> BloomFilter | None:

@@ -223,10 +223,16 @@ def read_table(
     return rows.select(*schema.names, *(name for name in rows.columns if name not in schema.names))
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, n_buckets: int) -> DataFrame:
-    """Write a new Parquet table in hash buckets sorted by ``key``, and return it as read back."""
+def write_bucketed(
+    rows: DataFrame, path: str, key: str, n_buckets: int, aligned: bool = False
+) -> DataFrame:
+    """Write a new Parquet table in hash buckets sorted by ``key``, and return it as read back.
+
+    Rows are ``aligned``, and need no shuffle, if each bucket's already lie in one task.
+    """
     spark = rows.sparkSession
-    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    dealt = rows if aligned else rows.repartition(n_buckets, key)
+    writer = dealt.write.bucketBy(n_buckets, key).sortBy(key)
     with _passing_table(spark) as name:
         writer.saveAsTable(name, "parquet", path=Location(spark, path).qualified())
     layout = {"schema": rows.schema.jsonValue(), "divided_by": [], "buckets": [key, n_buckets]}
@@ -234,6 +240,10 @@ def write_bucketed(rows: DataFrame, path: str, key: str, n_buckets: int) -> Data
     return read_bucketed(spark, path)
 
 
+def bucket_count(spark: SparkSession, path: str) -> int:
+    return Location(spark, f"{path}/{SCHEMA_FILE}").read_json()["buckets"][1]
+
+
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """Read a table made by :func:`write_bucketed`. Joins on its key do not shuffle it."""
     layout = Location(spark, f"{path}/{SCHEMA_FILE}").read_json()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cladewise.errors import InputError
 from cladewise.functions.sequences import reverse_complement
-from cladewise.operators import abundance, classify, reports
+from cladewise.operators import abundance, classify, reports, taxonomy
 from cladewise.operators.classify import CallRules
+from cladewise.storage import materialize
 from tests.comparison import rows_of
 from tests.studies import DEEP_SPECIES
 
@@ -55,6 +56,21 @@ def test_the_best_lineage_wins_and_ties_go_to_the_common_ancestor(library):
     ]
 
 
+def test_a_long_read_that_hits_thousands_of_taxa_is_scored_in_one_sweep(spark):
+    # Taxon n has the children 2n and 2n + 1, and the read has one k-mer on each.
+    nodes = spark.range(1, 1 << 14).selectExpr(
+        "id AS taxid", "greatest(id DIV 2, 1) AS parent_taxid", "'clade' AS taxon_rank"
+    )
+    tree = materialize(taxonomy.subtree_above(taxonomy.build_tree(nodes), nodes))
+    runs = nodes.selectExpr(
+        "0L AS record_id", "taxid", "20000 AS read_kmers", "int(taxid) AS first_kmer"
+    ).withColumn("n_kmers", F.expr("if(taxid IN (9000, 9003), 2, 1)"))
+    assert rows_of(classify.call_reads(runs, tree, CallRules()), "taxid") == [(9000 // 4,)]
+    assert rows_of(classify.score_taxa(runs, tree), "taxid", "path_score") == [
+        (taxid, taxid.bit_length() + (taxid in (9000, 9003))) for taxid in range(1, 1 << 14)
+    ]
+
+
 def test_confidence_moves_a_call_up_until_its_clade_holds_enough(library):
     reads = [
         [(13, 7), (MISS, 93), (AMBIGUOUS, 50)],

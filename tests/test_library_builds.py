@@ -6,13 +6,15 @@ import pytest
 
 from cladewise.errors import InputError
 from cladewise.functions.sequences import MinimizerScheme
-from cladewise.operators import genomes, index
+from cladewise.operators import classify, genomes, index, membership
 from cladewise.plans.library import BuildSettings, build_libraries, missing_inputs, tag_genomes
 from cladewise.queries.study import SCHEME, Study
+from cladewise.sources import library as library_source
 from cladewise.sources.library import LibraryFolder
 from cladewise.sources.tables import SCHEMAS
-from cladewise.storage import OutputFolder
-from tests.comparison import rows_of
+from cladewise.storage import OutputFolder, bucket_count, stored_bytes
+from tests.comparison import assert_same_table, plan_of, rows_of
+from tests.conftest import session_with
 from tests.files import modification_times, read_files
 
 
@@ -102,3 +104,29 @@ def test_a_merge_can_stop_and_can_be_repeated(spark, study, tmp_path, monkeypatc
     changes = folder.extend_index(added, study.tree)
     assert set(rows_of(changes, "action", "new_taxid")) == {("insert", 22), ("update", 11)}
     assert folder.extend_index(added, study.tree).isEmpty()
+
+
+def test_a_merge_moves_no_stored_entry_and_splits_full_buckets(spark, study, tmp_path, monkeypatch):
+    contigs = study.build_contigs("extended")
+    folder, fresh = (LibraryFolder(spark, f"{tmp_path}/{name}") for name in ("merged", "fresh"))
+    old = folder.publish_index(contigs.where("genome != 'late'"), study.tree, SCHEME).index
+    monkeypatch.setattr(library_source, "BUCKET_BYTES", stored_bytes(old) // 10)
+    changes = folder.extend_index(contigs.where("genome = 'late'"), study.tree)
+
+    plan = plan_of(index.apply_changes(old, changes))
+    assert plan.count("Exchange") == 1 and plan.index("Bucketed: true") < plan.index("Exchange")
+    merged, n_buckets = folder.open().index, bucket_count(spark, folder.indexes.current() / "table")
+    assert len(merged.inputFiles()) == n_buckets > len(old.inputFiles())
+    assert rows_of(merged) == rows_of(fresh.publish_index(contigs, study.tree, SCHEME).index)
+
+
+def test_a_filter_in_shards_is_stored_and_changes_no_hit(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(membership, "LEAST_BITS_PER_KEY", 16)
+    monkeypatch.setattr(membership, "SHARDED_BITS_PER_KEY", 16)
+    study = Study(session_with(spark, {"spark.cladewise.broadcastLimit": "512"}), awkward.folder)
+    folder = LibraryFolder(study.spark, str(tmp_path))
+    folder.publish_index(study.build_contigs(), study.tree, SCHEME)
+    assert folder.open().stored_prefilter.n_shards > 1
+    calls = classify.classify(study.reads, folder.open(), hit_lists=True)
+    hit_lists = calls.select("record_id", "sample_id", "hit_list")
+    assert_same_table(hit_lists.toArrow(), awkward.expected("hit_lists"))

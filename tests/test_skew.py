@@ -52,6 +52,27 @@ def test_a_bloom_filter_keeps_all_members_within_its_size(spark, max_bytes, pass
     assert sifted.where("id >= 20000").count() < passed_share * 100_000
 
 
+def test_a_filter_in_shards_sifts_where_no_single_one_fits(spark):
+    keys, max_bytes = spark.range(20_000), 4096
+    assert BloomFilter.of(keys, "id", max_bytes) is None
+    bloom = BloomFilter.of(keys, "id", max_bytes, in_shards=True)
+    assert 8 * bloom.table.agg(F.sum(F.size("_words"))).first()[0] == max_bytes * bloom.n_shards
+    sifted = bloom.sift(spark.range(-1, 120_000).selectExpr("nullif(id, -1) AS id"), "id")
+    assert sifted.where("id IS NULL OR id < 20000").count() == 20_001
+    assert sifted.where("id >= 20000").count() < 0.05 * 100_000
+
+
+@pytest.mark.parametrize(("n_keys", "rows_travel"), [(100, False), (50_000, True)])
+def test_only_distinct_keys_travel_if_rows_repeat_them(sifting, tmp_path, n_keys, rows_travel):
+    entries = sifting.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    table = write_bucketed(entries, f"{tmp_path}/table", "key", 4)
+    rows = sifting.range(50_000).selectExpr("id", f"nullif(id % {n_keys}, 4) AS key")
+    found = skew.bucketed_lookup(rows, table, "key", "left")
+    assert ("hashpartitioning" in plan_of(found)) == rows_travel
+    expected = rows.join(entries, "key", "left")
+    assert rows_of(found, *expected.columns) == rows_of(expected)
+
+
 def test_rows_are_numbered_across_slices(cramped, events):
     numbered = skew.number_rows(frame(cramped, events), ["key"], [F.desc("position")], "number")
     assert rows_of(numbered, "key", "position", "number") == sorted(
