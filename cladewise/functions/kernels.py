@@ -17,6 +17,8 @@ from cladewise.functions.batches import GOLDEN_GAMMA
 AMBIGUOUS = 4
 MAX_PACKED_BASES = 31
 FLANK_BASES = 16
+# The bases after a super-k-mer's first k-mer share 63 bits with this many that count them.
+COUNT_BITS = 5
 BASES_PER_SLICE = 1 << 16
 
 
@@ -142,6 +144,32 @@ def canonical_kmers(sequences: pa.Array, k: int) -> pa.Array:
     return _per_sequence(starts, offsets, pa.array(kmers))
 
 
+def super_kmers(sequences: pa.Array, hot: np.ndarray, k: int, *scheme: int) -> pa.Array:
+    """Per sequence, its unambiguous k-mers packed run by run, with the ``key`` that they travel by.
+
+    ``head`` is a run's first k-mer, and ``tail`` holds the further bases above their number. The key
+    is the run's minimizer. If that is ``hot``, each k-mer is a run and its own key.
+    """
+    runs, (letters, offsets) = minimizer_runs(sequences, k, *scheme), letters_of(sequences)
+    minimizers, firsts, sizes = (field.fill_null(-1).to_numpy() for field in runs.values.flatten())
+    is_hot = np.isin(minimizers, hot)
+    longest = np.where(is_hot, 1, min(k, (63 - COUNT_BITS) // 2) + 1)
+    n_parts = np.where(minimizers < 0, 0, -(-sizes // longest))
+    run = np.repeat(np.arange(len(sizes)), n_parts)
+    skipped = (np.arange(len(run)) - (n_parts.cumsum() - n_parts)[run]) * longest[run]
+    starts = (firsts + np.repeat(offsets[:-1], runs.value_lengths()))[run] + skipped
+    n_more = np.minimum(sizes[run] - skipped, longest[run]) - 1
+
+    forward, reverse = (own.astype(np.int64) for own in both_strands(ANY_CASE.take(letters), k))
+    is_forward = forward[starts] <= reverse[starts + n_more]
+    head = np.where(is_forward, forward[starts], reverse[starts + n_more])
+    last = np.where(is_forward, forward[starts + n_more], reverse[starts])
+    tail = (last & (1 << 2 * n_more) - 1) << COUNT_BITS | n_more
+    key = np.where(is_hot[run], head, minimizers[run])
+    packed = pa.StructArray.from_arrays([key, head, tail], ["key", "head", "tail"])
+    return _per_sequence(starts, offsets, packed)
+
+
 def seed_words(
     sequences: pa.Array, width: int, stride: int, upper_case_only: bool, with_flanks: bool = False
 ) -> pa.Array:

@@ -48,6 +48,11 @@ class MinimizerScheme:
     def toggle(self) -> int:
         return MINIMIZER_TOGGLE % 4**self.length
 
+    @property
+    def density(self) -> float:
+        """The share of a random sequence's k-mers that start a run."""
+        return 2 / (self.k - self.length + 2)
+
 
 def upper_ascii(sequence: ColumnOrName) -> Column:
     """Upper-case a to z only, so that no character changes the length."""
@@ -100,6 +105,12 @@ def kmer_codes(sequence: ColumnOrName, k: int) -> Column:
     return _windowed(kernels.canonical_kmers, "array<bigint>", sequence, k)
 
 
+def mirrored_code(code: str, k: int) -> Column:
+    """The reverse complement of the packed k-mer in a column."""
+    bases = (f"shiftleft(shiftright(~{code}, {2 * at}) & 3, {2 * (k - 1 - at)})" for at in range(k))
+    return F.expr(" | ".join(bases))
+
+
 def spell_kmer(code: ColumnOrName, k: int) -> Column:
     """The bases of an exact number from :func:`kmer_codes`."""
     require(k <= kernels.MAX_PACKED_BASES, f"k must be at most {kernels.MAX_PACKED_BASES}")

@@ -1,25 +1,83 @@
 """Exact counts of k-mers and molecules.
 
-K-mers are shuffled as 64-bit numbers under their own key and are only spelled out at the end.
-Partial aggregation absorbs hot k-mers, and a deep sample spreads over all partitions.
+K-mers are 64-bit numbers and are only spelled out at the end. Hot k-mers are summed before any
+shuffle, and a deep sample spreads over all partitions.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cladewise.functions.sequences import canonical, kmer_codes, spell_kmer
-from cladewise.operators.skew import top_per_group
+from cladewise.errors import require
+from cladewise.functions import kernels
+from cladewise.functions.batches import scramble
+from cladewise.functions.kernels import COUNT_BITS, MAX_PACKED_BASES
+from cladewise.functions.sequences import (
+    MinimizerScheme,
+    canonical,
+    kmer_codes,
+    minimizer_runs,
+    mirrored_code,
+    spell_kmer,
+)
+from cladewise.operators.skew import PROBE_FRACTION, survey_keys, top_per_group
+from cladewise.session import task_count
+
+# Short minimizers give long runs, and at this length there are still enough for any cluster.
+BIN_MINIMIZER_BASES = 11
+BINS_PER_TASK = 16
 
 
 def kmer_spectrum(reads: DataFrame, k: int) -> DataFrame:
-    """``kmer_count`` of every unambiguous canonical ``kmer`` in each sample."""
-    windows = reads.withColumn("code", F.explode(kmer_codes("seq", k)))
-    counts = windows.groupBy("sample_id", "code").count()
-    return counts.select(
-        "sample_id", spell_kmer("code", k).alias("kmer"), F.col("count").alias("kmer_count")
+    """``kmer_count`` of every unambiguous canonical ``kmer`` in each sample.
+
+    Consecutive k-mers with one minimizer are shuffled as one packed super-k-mer, to the bin of that
+    minimizer. All copies of a k-mer meet there, so they are unpacked and counted in the partition.
+    """
+    require(1 <= k <= MAX_PACKED_BASES, f"k must be from 1 to {MAX_PACKED_BASES}")
+    n_more = f"int(tail & {(1 << COUNT_BITS) - 1})"
+    window = f"shiftleft(head, 2 * step) | shiftright(tail, {COUNT_BITS} + 2 * ({n_more} - step))"
+    return (
+        _super_kmers(reads, k)
+        .repartition(task_count(reads.sparkSession), "sample_id", "bin")
+        .selectExpr("*", f"explode(sequence(0, {n_more})) AS step")
+        .selectExpr("sample_id", "bin", "copies", f"({window}) & {4**k - 1} AS code")
+        .groupBy("sample_id", "bin", F.least("code", mirrored_code("code", k)).alias("code"))
+        .agg(F.sum("copies").alias("kmer_count"))
+        .select("sample_id", spell_kmer("code", k).alias("kmer"), "kmer_count")
     )
 
 
+def _super_kmers(reads: DataFrame, k: int) -> DataFrame:
+    """Each batch's distinct super-k-mers with their ``bin`` and ``copies``.
+
+    A minimizer that is hot in a sample of the reads would overfill its bin, so its k-mers go singly
+    to all bins. There are at most four such minimizers for each task.
+    """
+    scheme = MinimizerScheme(k, min(k, BIN_MINIMIZER_BASES), spaces=0)
+    probe = reads.sample(PROBE_FRACTION, seed=0).select(F.inline(minimizer_runs("seq", scheme)))
+    hot, _ = survey_keys(probe.dropna(), F.col("minimizer"))
+    hot = np.array([row[0] for row in hot.collect()], np.int64)
+    parameters = (hot, k, scheme.length, scheme.mask, scheme.toggle)
+    n_bins = BINS_PER_TASK * task_count(reads.sparkSession)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = kernels.in_slices(kernels.super_kmers, batch["seq"], *parameters)
+            keys, head, tail = packed.values.flatten()
+            samples = batch["sample_id"].take(packed.value_parent_indices())
+            bins = (scramble(keys.to_numpy()) % n_bins).astype(np.int32)
+            rows = pa.table({"sample_id": samples, "bin": bins, "head": head, "tail": tail})
+            counted = rows.group_by(rows.column_names, False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
+
+    schema = "sample_id string, bin int, head bigint, tail bigint, copies bigint"
+    return reads.select("sample_id", "seq").mapInArrow(pack, schema)
+
+
 def _histogram_of_counts(counted: DataFrame, count: str, tally: str, share: str) -> DataFrame:
     """How many things have each count, and their share of all occurrences in the sample.
 

@@ -71,3 +71,19 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def measured(frame: DataFrame, node_name: str, metric: str) -> int:
+    """Run a frame, and sum a metric over the nodes of its plan whose name starts as given."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return total(plan)
