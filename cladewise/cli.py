@@ -67,6 +67,7 @@ OPTIONS = {
     "genomes": {"help": "the folder with a folder of FASTA files per genome"},
     "dump": {"help": "the folder with the unpacked taxonomy dump"},
     "taxonomy": {"help": "the output folder of prepare-taxonomy"},
+    "accessions": {"help": "the output folder of load-accessions"},
     "tables": {"help": "the folder with a study's Parquet tables"},
     "builds": {"nargs": "+", "help": "the builds to make, if not all"},
     "k": {"type": int, "help": "the k-mer length"},
@@ -254,6 +255,14 @@ def load_accessions(spark: SparkSession, args: Namespace) -> None:
     ingest.load_accession_map(args.dump, taxdump.read_nodes(spark, args.dump), args.output)
 
 
+@command("config", "genomes", "accessions", "output")
+def resolve_taxids(spark: SparkSession, args: Namespace) -> None:
+    """Find each contig's taxid by its tag or accession, and check it against the catalogue."""
+    catalogue = read_build_config(spark, args.config).genomes
+    accessions = OutputFolder(spark, args.accessions).table()
+    ingest.resolve_taxids(args.genomes, accessions, catalogue, args.output)
+
+
 @command("raw", "output")
 def ingest_fastq(spark: SparkSession, args: Namespace) -> None:
     """Read gzip FASTQ files into a validated table of reads."""

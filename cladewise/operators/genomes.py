@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cladewise.functions.sequences import upper_ascii
 from cladewise.functions.text import WHITE_SPACE, ends_with_any, or_empty, strip
 from cladewise.operators.skew import lookup, number_rows
+from cladewise.operators.skipping import near_keys
 from cladewise.session import task_count
 from cladewise.storage import materialize
 from cladewise.vocabulary import FASTA_SUFFIXES, TAXID_TAG
@@ -191,10 +192,15 @@ def tag_records(records: DataFrame, genomes: DataFrame) -> DataFrame:
 def resolve_taxids(contigs: DataFrame, accessions: DataFrame, genomes: DataFrame) -> DataFrame:
     """Each contig's taxid from its first header tag, else from the accession map.
 
-    ``agrees`` compares it with the catalogue's taxid for the contig's genome.
+    ``agrees`` compares it with the catalogue's taxid for the contig's genome. Of a stored map, only
+    the parts around the untagged contigs' ids are read.
     """
     tag = F.regexp_extract("header", rf"{re.escape(TAXID_TAG)}([0-9]{{1,15}})(?![0-9])", 1)
-    mapped = accessions.select(
+    ids = materialize(
+        contigs.select("contig_id", "genome", "seq_id", tag.try_cast("long").alias("tagged"))
+    )
+    untagged = ids.where(F.col("tagged").isNull()).select("seq_id")
+    mapped = near_keys(accessions, "accession_version", untagged).select(
         F.col("accession_version").alias("seq_id"), F.col("taxid").alias("mapped")
     )
     taxid = F.coalesce("tagged", "mapped")
@@ -204,8 +210,7 @@ def resolve_taxids(contigs: DataFrame, accessions: DataFrame, genomes: DataFrame
         .otherwise("none")
     )
     return (
-        contigs.select("contig_id", "genome", "seq_id", tag.try_cast("long").alias("tagged"))
-        .join(mapped, "seq_id", "left")
+        ids.join(mapped, "seq_id", "left")
         .join(genomes.select("genome", F.col("taxid").alias("catalogued")), "genome", "left")
         .select(
             "contig_id",

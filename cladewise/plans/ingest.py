@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cladewise.operators import genomes, reads, taxonomy
 from cladewise.operators.alignment import Search
+from cladewise.operators.skipping import SMALL_ROW_GROUPS, sorted_by
 from cladewise.plans.findings import report, warn_of
 from cladewise.session import concurrently
 from cladewise.sources import fasta, fastq, taxdump
@@ -68,10 +69,23 @@ def prepare_taxonomy(spark: SparkSession, dump_folder: str, output: str) -> Data
 
 
 def load_accession_map(dump_folder: str, nodes: DataFrame, output: str) -> DataFrame:
-    """Merge the accession maps of a taxonomy dump into one lookup table, and return it."""
+    """Merge the accession maps of a taxonomy dump into one sorted lookup table, and return it."""
     spark = nodes.sparkSession
     merged = taxonomy.accession_map(taxdump.read_accessions(spark, dump_folder), nodes)
-    return OutputFolder(spark, output).publish_table(merged)
+    folder = OutputFolder(spark, output)
+    with folder.publish() as draft:
+        write_table(sorted_by(merged, "accession_version"), draft / "table", **SMALL_ROW_GROUPS)
+    return folder.table()
+
+
+def resolve_taxids(
+    genome_folder: str, accessions: DataFrame, catalogue: DataFrame, output: str
+) -> DataFrame:
+    """Store the taxid of each contig in a folder of genomes, by its tag or the accession map."""
+    spark = catalogue.sparkSession
+    contigs = genomes.contigs_of(genomes.one_per_contig(fasta.read_pieces(spark, genome_folder)))
+    resolved = genomes.resolve_taxids(contigs, accessions, catalogue)
+    return OutputFolder(spark, output).publish_table(resolved)
 
 
 def catalogue_sequences(

@@ -165,7 +165,7 @@ def is_far_below(rows: DataFrame, limit: int) -> bool:
     return stored_bytes(rows) * COMPRESSION_MARGIN <= limit
 
 
-def write_table(rows: DataFrame, path: str, *divided_by: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *divided_by: str, **options: str) -> DataFrame:
     """Write a new Parquet table and return it as read back.
 
     With ``divided_by`` it has a folder per value. Rows are rebalanced first, so that a small
@@ -173,7 +173,7 @@ def write_table(rows: DataFrame, path: str, *divided_by: str) -> DataFrame:
     """
     if divided_by:
         rows = rows.hint("rebalance", *divided_by)
-    rows.write.partitionBy(*divided_by).parquet(path)
+    rows.write.options(**options).partitionBy(*divided_by).parquet(path)
     return _declare_table(rows, path, divided_by)
 
 
