@@ -32,9 +32,8 @@ from cladewise.sources.build_config import read_build_config
 from cladewise.sources.library import LibraryFolder
 from cladewise.sources.tables import SCHEMAS
 from cladewise.storage import OutputFolder, materialize, release_scratch, write_table
-from cladewise.streaming import jobs
+from cladewise.streaming import jobs, tables
 from cladewise.streaming.replay import watch_folder
-from cladewise.streaming.tables import AppendTable
 
 EXIT_REFUSED = 1
 
@@ -401,7 +400,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 @command("appended")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that a stream has appended. Stop the stream and its readers first."""
-    log.info("merged %d files", AppendTable.open(spark, args.appended).compact())
+    tables.compact(spark, args.appended)
 
 
 class _Parser(argparse.ArgumentParser):

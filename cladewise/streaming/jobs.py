@@ -35,6 +35,9 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def keyed_table(self, name: str, *keys: str, shelved_by: str = "sample_id") -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, shelved_by)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. By default it stops once it has caught up with its source."""
         return (
@@ -107,13 +110,14 @@ class LiveProfile(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, sizes: KmerSizes = KmerSizes()):
         super().__init__(spark, folder)
         self.sizes = sizes
-        self.histograms = KeyedTable(spark, f"{folder}/histograms", ["sample_id", "length"])
-        self.curves = KeyedTable(spark, f"{folder}/curves", ["sample_id", "k"])
+        self.histograms = self.keyed_table("histograms", "sample_id", "length")
+        self.curves = self.keyed_table("curves", "sample_id", "k")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        counts = lengths.length_histogram(reads.valid_reads(reads.check_records(batch)))
+        arrived = reads.valid_reads(reads.check_records(batch))
+        counts = materialize(lengths.length_histogram(arrived))
         self.histograms.accumulate(counts, batch_id, read_count=F.sum)
-        touched = self.histograms.read(counts.select("sample_id"))
+        touched = self.histograms.read(touched_by=counts).join(counts, "sample_id", "left_semi")
         self.curves.upsert(lengths.kmer_curve(touched, self.sizes), batch_id)
 
     def result(self) -> DataFrame:
@@ -131,7 +135,7 @@ class LiveClassification(StreamingJob):
         self.library = replace(library, stored_prefilter=library.prefilter)
         self.rules = rules
         self.calls = AppendTable(spark, f"{folder}/calls")
-        self.clades = KeyedTable(spark, f"{folder}/clades", ["sample_id", "taxid"])
+        self.clades = self.keyed_table("clades", "sample_id", "taxid")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         calls = classify(reads.valid_reads(reads.check_records(batch)), self.library, self.rules)
@@ -159,7 +163,7 @@ class LiveAbundance(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, minimum: float = MIN_ABUNDANCE):
         super().__init__(spark, folder)
         self.minimum = minimum
-        self.cells = KeyedTable(spark, f"{folder}/cells", [*MATRIX, *matrices.TAXON, "sample_id"])
+        self.cells = self.keyed_table("cells", *MATRIX, *matrices.TAXON, "sample_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = matrices.standardize(stream, PROFILE, self.minimum)
@@ -178,7 +182,7 @@ class HourlyOutcomes(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = KeyedTable(spark, f"{folder}/hours", ["hour_start", "stage"])
+        self.hours = self.keyed_table("hours", "hour_start", "stage", shelved_by="hour_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return notes.hourly_outcomes(stream)
@@ -200,7 +204,7 @@ class StageDurations(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.notes = AppendTable(spark, f"{folder}/notes", "shelf")
-        self.starts = KeyedTable(spark, f"{folder}/starts", ["note_id"])
+        self.starts = self.keyed_table("starts", "note_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         shelf = F.pmod(F.xxhash64("sample_id"), F.lit(NOTE_SHELVES)).cast("string").alias("shelf")

@@ -1,142 +1,121 @@
-"""Parquet tables that micro-batches append to or update exactly once.
+"""Plain Parquet tables, ``<path>/table``, that micro-batches append to or update exactly once.
 
 A batch's id goes into the table's done mark. Spark repeats a batch that it had not yet committed
 when it stopped; a table that already has that id skips it.
 """
 
-import posixpath
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
+from cladewise.session import task_count
 from cladewise.storage import (
     SCHEMA_FILE,
     Location,
     OutputFolder,
-    VersionedFolder,
+    materialize,
     partition_folder,
     read_table,
     write_table,
 )
 
-# After this many versions of changed rows, a keyed table is written whole again.
-MAX_LAYERS = 16
-SMALL_FILE_BYTES = 16 << 20
-
 
 class AppendTable:
-    """A plain Parquet table, ``<path>/table``, that each batch adds files to."""
+    """A table that each batch adds files to."""
 
     def __init__(self, spark: SparkSession, path: str, *divided_by: str):
         self.folder = OutputFolder(spark, path)
-        self.path = f"{self.folder.path}/table"
         self.divided_by = divided_by
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "AppendTable":
-        """An existing table, divided as it has been written."""
-        require("batch_id" in OutputFolder(spark, path).facts(), f"{path} is no appended table")
-        layout = Location(spark, f"{path}/table/{SCHEMA_FILE}").read_json()
-        return cls(spark, path, *layout["divided_by"])
-
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the batch's rows unless they are there already, and return them as stored."""
-        if self.folder.facts().get("batch_id", -1) < batch_id:
-            with self.folder.publish(len(self.divided_by) + 2, batch_id=batch_id) as draft:
-                write_table(rows, draft / "table", *self.divided_by)
-        return self._read_files(self._batch_files())
-
-    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> int:
-        """Merge the small files within each folder, and return how many were replaced.
-
-        Files are exchanged one by one, so nothing may read or append meanwhile. The latest batch
-        keeps its files, since a resumed stream may ask for that batch again.
-        """
-        require(self.folder.is_finished(), f"no batch has been written to {self.folder.path} yet")
-        root, depth = Location(self.folder.spark, self.folder.path), len(self.divided_by) + 2
-        latest, small = set(self._batch_files()), defaultdict(list)
-        for name in (f"table/{entry}" for entry in (root / "table").entries(depth - 1)):
-            is_earlier = name.endswith(".parquet") and name not in latest
-            if is_earlier and (root / name).size() < small_bytes:
-                small[posixpath.dirname(name)].append(name)
-        if merged := [name for names in small.values() if len(names) > 1 for name in names]:
-            facts = self.folder.facts() | {"batch_files": sorted(latest)}
-            rows = self._read_files(merged).hint("rebalance")
-            with self.folder.publish(depth, outdated=merged, **facts) as draft:
-                write_table(rows, draft / "table", *self.divided_by)
-        return len(merged)
+        """Add the batch's rows unless they are there already, and return them."""
+        if _has_batch(self.folder, batch_id):
+            return rows
+        with self.folder.publish(len(self.divided_by) + 2, batch_id=batch_id) as draft:
+            write_table(rows, draft / "table", *self.divided_by)
+        files = [name for name in self.folder.latest_entries() if name.endswith(".parquet")]
+        return _read_entries(self.folder, files)
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """All rows, or only the folders that other rows belong in; the rest is not even listed."""
         if touched_by is None:
             return self.folder.table()
-        spark = self.folder.spark
-        folders = (
-            "/".join([self.path, *(partition_folder(spark, *key) for key in keys.asDict().items())])
-            for keys in touched_by.select(*self.divided_by).distinct().toLocalIterator()
-        )
-        return self._read([folder for folder in folders if Location(spark, folder).exists()])
-
-    def _batch_files(self) -> list[str]:
-        entries = self.folder.facts().get("batch_files", self.folder.latest_entries())
-        return [name for name in entries if name.endswith(".parquet")]
-
-    def _read_files(self, names: Sequence[str]) -> DataFrame:
-        return self._read([f"{self.folder.path}/{name}" for name in names])
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        return read_table(self.folder.spark, self.path, paths, base=self.path)
+        return _read_folders(self.folder, touched_by.select(*self.divided_by))
 
 
 class KeyedTable:
-    """A table with one row per key. A batch writes only the rows that it changes."""
+    """A table with one row per key, in a folder for each ``shelf``.
+
+    The shelf is a hash of ``shelved_by``, a column that never changes for a key. A batch rewrites
+    the shelves that it touches. The first batch sets their number to that of its session's tasks.
+    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = MAX_LAYERS
-    ):
-        self.folder = VersionedFolder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], shelved_by: str):
+        self.folder = OutputFolder(spark, path)
         self.keys = list(keys)
-        self.max_layers = max_layers
+        self.n_shelves = self.folder.facts().get("n_shelves", task_count(spark))
+        self.shelf = F.pmod(F.xxhash64(shelved_by), F.lit(self.n_shelves)).alias("shelf")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Insert the rows, replacing those with the same keys."""
-        facts = self.folder.facts()
-        if facts.get("batch_id", -1) >= batch_id:
-            # Spark saves the state behind a batch only when its rows are consumed.
-            changed.write.format("noop").mode("append").save()
-            return
-        base, layers = facts.get("base", 0), facts.get("layers", 0) + 1
-        if layers > self.max_layers:
-            changed = changed.unionByName(self.read().join(changed, self.keys, "left_anti"))
-            base, layers = self.folder.current().number + 1, 1
-        with self.folder.publish(batch_id=batch_id, base=base, layers=layers) as version:
-            write_table(changed, version.path)
+
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            same_key = [stored[key].eqNullSafe(new[key]) for key in self.keys]
+            return new.unionByName(stored.join(new, same_key, "left_anti"))
+
+        self._rewrite(changed, batch_id, merge)
 
     def accumulate(
         self, increments: DataFrame, batch_id: int, **combine: Callable[[str], Column]
     ) -> None:
         """Fold the rows into those with the same keys, with an aggregate function per column."""
-        if self.folder.current():
-            stored = self.read(increments.select(*self.keys))
+
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
             aggregates = (function(name).alias(name) for name, function in combine.items())
-            increments = increments.unionByName(stored).groupBy(*self.keys).agg(*aggregates)
-        self.upsert(increments, batch_id)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose keys agree with a row of ``matching``."""
-        layers = _read_versions(self.folder, since=self.folder.facts().get("base", 0))
-        columns = layers.drop("version").columns
-        if matching is not None:
-            layers = layers.join(matching, matching.columns, "left_semi")
-        values = [name for name in columns if name not in self.keys]
-        latest = (F.max_by(name, "version").alias(name) for name in values)
-        return layers.groupBy(*self.keys).agg(*latest).select(*columns)
-
-
-def _read_versions(folder: VersionedFolder, since: int) -> DataFrame:
-    paths = [version.path for version in folder.finished(since)]
-    require(len(paths) > 0, f"no batch has been written to {folder.path} yet")
-    return read_table(folder.spark, paths[0], paths, base=folder.path)
+            return new.unionByName(stored).groupBy(*self.keys).agg(*aggregates)
+
+        self._rewrite(increments, batch_id, merge)
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the shelves that other rows belong on."""
+        require(self.folder.is_finished(), f"no batch has been written to {self.folder.path} yet")
+        if touched_by is None:
+            return self.folder.table().drop("shelf")
+        return _read_folders(self.folder, touched_by.select(self.shelf)).drop("shelf")
+
+    def _rewrite(self, rows: DataFrame, batch_id: int, merge: Callable[..., DataFrame]) -> None:
+        # Spark saves the state behind a batch only when its rows are consumed, also on a repeat.
+        rows = materialize(rows)
+        if not _has_batch(self.folder, batch_id):
+            merged = merge(self.read(rows), rows) if self.folder.is_finished() else rows
+            with self.folder.publish(2, batch_id=batch_id, n_shelves=self.n_shelves) as draft:
+                write_table(merged.select("*", self.shelf), draft / "table", "shelf")
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Rewrite an appended table in files of full size. Nothing may read or append meanwhile."""
+    folder = OutputFolder(spark, path)
+    require("batch_id" in folder.facts(), f"{path} is no table of a stream")
+    divided_by = Location(spark, f"{path}/table/{SCHEMA_FILE}").read_json()["divided_by"]
+    with folder.publish(**folder.facts()) as draft:
+        write_table(folder.table().hint("rebalance"), draft / "table", *divided_by)
+
+
+def _has_batch(folder: OutputFolder, batch_id: int) -> bool:
+    return folder.facts().get("batch_id", -1) >= batch_id
+
+
+def _read_folders(folder: OutputFolder, keys: DataFrame) -> DataFrame:
+    spark, root = folder.spark, Location(folder.spark, folder.path)
+    names = (
+        "/".join(["table", *(partition_folder(spark, key, str(row[key])) for key in keys.columns)])
+        for row in keys.distinct().toLocalIterator()
+    )
+    return _read_entries(folder, [name for name in names if (root / name).exists()])
+
+
+def _read_entries(folder: OutputFolder, names: Sequence[str]) -> DataFrame:
+    table = f"{folder.path}/table"
+    return read_table(folder.spark, table, [f"{folder.path}/{name}" for name in names], base=table)

@@ -180,4 +180,4 @@ def test_only_an_appended_table_is_compacted(spark, tmp_path):
     for number in range(3):
         table.append(spark.range(number, number + 1, numPartitions=1), number)
     assert execute(spark, args) == 0
-    assert rows_of(table.read()) == [(0,), (1,), (2,)] and len(table.read().inputFiles()) == 2
+    assert rows_of(table.read()) == [(0,), (1,), (2,)] and len(table.read().inputFiles()) == 1

@@ -1,4 +1,6 @@
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cladewise.errors import InputError
 from cladewise.storage import (
@@ -10,7 +12,7 @@ from cladewise.storage import (
     read_table,
     write_table,
 )
-from cladewise.streaming.tables import AppendTable, KeyedTable
+from cladewise.streaming.tables import AppendTable, KeyedTable, compact
 from tests.comparison import rows_of
 
 
@@ -96,22 +98,37 @@ def test_compaction_keeps_every_row_and_the_latest_batch(spark, tmp_path, divide
     table = AppendTable(spark, str(tmp_path), *divided_by)
     for number in range(4):
         table.append(batch(number), number)
-    assert table.compact(small_bytes=1) == 0
-    assert [AppendTable.open(spark, str(tmp_path)).compact() for _ in range(2)] == [6, 0]
-    assert len(table.read().inputFiles()) == 3 + len(divided_by)
+    for _ in range(2):
+        compact(spark, str(tmp_path))
+        assert len(table.read().inputFiles()) == 1 + len(divided_by)
     for number in (3, 4):
         assert rows_of(table.append(batch(number), number)) == rows_of(batch(number))
     assert rows_of(table.read()) == [(n, str(n % 2)) for n in range(20)]
 
 
-def test_a_keyed_table_survives_repeats_and_rewrites(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=2)
-    batches = [[("a", 1), ("b", 1)], [("b", None)], [("c", 3)], [], [("a", 5)]]
+def test_a_keyed_table_is_plain_parquet_after_batches_repeats_and_stops(spark, tmp_path):
+    def stored() -> list[tuple]:
+        return rows_of(spark.read.parquet(f"{tmp_path}/table"), "key", "n")
+
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("b", None), (None, 2)], [], [("a", 5), ("c", 3)]]
     expected = {}
     for batch_id, rows in enumerate(batches):
+        table = KeyedTable(spark, str(tmp_path), ["key"], shelved_by="key")
+        batch = spark.createDataFrame(rows, "key string, n int")
         for _ in range(2):
-            table.upsert(spark.createDataFrame(rows, "key string, n int"), batch_id)
+            table.upsert(batch, batch_id)
         expected |= dict(rows)
-        assert dict(rows_of(table.read())) == expected
-    assert len(table.folder.finished()) == len(batches)
-    assert all("version=5" in file for file in table.read().inputFiles())
+        assert stored() == sorted(expected.items(), key=lambda row: row[0] or "")
+    before = stored()
+    with pytest.raises(PySparkException, match="a made-up stop"):
+        table.accumulate(batch, 9, n=lambda _: F.max(F.raise_error("a made-up stop").cast("int")))
+    assert stored() == rows_of(table.read()) == before
+
+
+def test_a_batch_rewrites_only_the_shelves_that_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], shelved_by="id")
+    table.accumulate(spark.range(100).withColumn("n", F.col("id")), 0, n=F.sum)
+    before = set(table.read().inputFiles())
+    table.accumulate(spark.sql("SELECT 7L AS id, 10L AS n"), 1, n=F.sum)
+    assert len(set(table.read().inputFiles()) - before) == 1 < len(before)
+    assert rows_of(table.read()) == [(n, 17 if n == 7 else n) for n in range(100)]
