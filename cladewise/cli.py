@@ -15,9 +15,11 @@ from cladewise.operators import genomes, notes
 from cladewise.operators.alignment import Search
 from cladewise.operators.classify import CallRules
 from cladewise.operators.lengths import KmerSizes
+from cladewise.operators.variants import EvidenceRules
 from cladewise.plans import (
     batch,
     confirmation,
+    discovery,
     estimation,
     ingest,
     library,
@@ -68,6 +70,11 @@ OPTIONS = {
     "taxonomy": {"help": "the output folder of prepare-taxonomy"},
     "accessions": {"help": "the output folder of load-accessions"},
     "tables": {"help": "the folder with a study's Parquet tables"},
+    "target": {"help": "the name of the genome to place the reads on"},
+    "min_quality": {"type": int, "help": "the least quality of a base that counts"},
+    "damaged_bases": {"type": int, "help": "how far from a read's ends damage is expected"},
+    "min_sightings": {"type": int, "help": "how often a site must show one other base"},
+    "min_support": {"type": int, "help": "the least molecules behind an assembled k-mer"},
     "builds": {"nargs": "+", "help": "the builds to make, if not all"},
     "k": {"type": int, "help": "the k-mer length"},
     "minimizer_length": {"type": int, "help": "the minimizer length"},
@@ -179,6 +186,23 @@ def confirm_calls(spark: SparkSession, args: Namespace) -> None:
     confirmation.confirm_by_alignment(spark, *inputs, args.output, search)
 
 
+@command("raw", "genomes", "target", "output", **asdict(EvidenceRules()))
+def find_variants(spark: SparkSession, args: Namespace) -> None:
+    """Count every sample's bases at the sites where the reads differ from the target genome."""
+    files = fasta.list_fasta(spark, args.genomes)
+    files = files.where(files.genome == args.target)
+    require(not files.isEmpty(), f"there is no FASTA file of {args.target} in {args.genomes}")
+    target = genomes.contigs_of(fasta.read_fasta(spark, args.genomes, files))
+    rules = EvidenceRules(args.min_quality, args.damaged_bases, args.min_sightings)
+    discovery.find_variants(args.raw, target, args.output, rules)
+
+
+@command("raw", "library", "output", min_support=2)
+def assemble_unclassified(spark: SparkSession, args: Namespace) -> None:
+    """Assemble the reads that a library leaves unclassified, and write the sequences as FASTA."""
+    discovery.assemble_unclassified(spark, args.raw, args.library, args.output, args.min_support)
+
+
 @command("input", "output", ranks=vocabulary.BATCH_RANKS)
 def batch_status(spark: SparkSession, args: Namespace) -> None:
     """From the batch job's log folder, list each sample's latest state and tally each day."""
@@ -213,6 +237,18 @@ def build_library(spark: SparkSession, args: Namespace) -> int:
     return _status_after(library.missing_inputs(spark, args.output))
 
 
+@command("config", "genomes", "dump", "output", builds=None, read_length=None)
+def validate_library(spark: SparkSession, args: Namespace) -> int:
+    """Build the libraries masked, and see what each organism is mistaken for when left out."""
+    config = read_build_config(spark, args.config)
+    read_len = args.read_length or config.read_len
+    settings = library.BuildSettings(config.scheme, read_len, args.builds)
+    library.validate_libraries(
+        config.builds, config.genomes, args.genomes, args.dump, args.output, settings
+    )
+    return _status_after(library.missing_inputs(spark, args.output))
+
+
 @command("config", "genomes", "output")
 def tag_genomes(spark: SparkSession, args: Namespace) -> int:
     """Write one FASTA per needed genome whose headers carry its taxid."""

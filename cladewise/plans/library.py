@@ -5,8 +5,8 @@ library per ready build under ``builds``.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cladewise.errors import require
 from cladewise.functions.sequences import MinimizerScheme
 from cladewise.operators import genomes, masking
+from cladewise.operators.validation import leave_each_out
 from cladewise.plans.findings import log, report
 from cladewise.plans.ingest import prepare_taxonomy
 from cladewise.plans.progress import Progress
@@ -33,6 +34,8 @@ WHOLE_BUILD = "-"
 CONTENT_SCHEMA = """build_name string, taxid bigint, taxon_name string, n_contigs bigint,
     n_minimizers bigint, n_windows bigint"""
 STEPS_SCHEMA = "build_name string, step string, genome string, done_in int, n_rows bigint"
+VALIDATION_SCHEMA = """build_name string, held_taxid bigint, full_taxid bigint,
+    reduced_taxid bigint, n_windows bigint, mistaken boolean"""
 
 
 def tag_genomes(records: DataFrame, files: DataFrame, needed: DataFrame, output: str) -> DataFrame:
@@ -232,6 +235,34 @@ def build_libraries(
     return concurrently(spark, *(partial(build, row.build_name) for row in sorted(ready)))
 
 
+def validate_libraries(
+    builds: DataFrame,
+    catalogue: DataFrame,
+    genome_folder: str,
+    dump_folder: str,
+    output: str,
+    settings: BuildSettings = BuildSettings(),
+) -> DataFrame:
+    """Build the libraries masked, and find what each organism's reads are called without it.
+
+    Each library gets the table ``validation``, and the rows of all are returned. Unready builds are
+    reported as by :func:`build_libraries`, and a library that was built unmasked is built again.
+    """
+    spark, settings = builds.sparkSession, replace(settings, masked=True)
+
+    def validate(build: Build) -> DataFrame:
+        contigs = (build.sequences, build.added.read(CONTIGS))
+        calls = leave_each_out(*contigs, build.folder.open(), settings.read_len)
+        folder = OutputFolder(spark, f"{build.folder.path}/validation")
+        with folder.publish(index_id=build.folder.index_id(), read_len=settings.read_len) as draft:
+            write_table(calls.select(F.lit(build.name).alias("build_name"), "*"), draft / "table")
+        return folder.table()
+
+    built = build_libraries(builds, catalogue, genome_folder, dump_folder, output, settings)
+    tables = concurrently(spark, *(partial(validate, build) for build in built))
+    return reduce(DataFrame.union, tables or [spark.createDataFrame([], VALIDATION_SCHEMA)])
+
+
 def missing_inputs(spark: SparkSession, output: str) -> DataFrame:
     """What kept the latest :func:`build_libraries` from building all that it was asked for."""
     return VersionedFolder(spark, f"{output}/plan").table("missing_inputs")

@@ -98,9 +98,13 @@ def genome_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return index.genome_similarity(Study(spark, folder).contigs, SCHEME)
 
 
-def _build_in_turn(study: Study, *starts: BuildSettings) -> list[Build]:
+def _build_inputs(study: Study) -> tuple:
     files = concurrently(study.spark, study.restore_fasta, study.restore_taxonomy_dump)
-    inputs = (study["library_builds"], study["genomes"], *files, study.scratch("libraries"))
+    return study["library_builds"], study["genomes"], *files, study.scratch("libraries")
+
+
+def _build_in_turn(study: Study, *starts: BuildSettings) -> list[Build]:
+    inputs = _build_inputs(study)
     return [library.build_libraries(*inputs, settings) for settings in starts][-1]
 
 
@@ -121,3 +125,11 @@ def staged_build_steps(spark: SparkSession, folder: str, urgent: str = STANDARD_
     index_only = BuildSettings(builds=[urgent], with_distribution=False)
     builds = _build_in_turn(Study(spark, folder), index_only, BuildSettings())
     return _stacked(spark, [build.steps() for build in builds], library.STEPS_SCHEMA)
+
+
+def library_validation(
+    spark: SparkSession, folder: str, read_len: int = WORKFLOW_READ_LEN
+) -> DataFrame:
+    """Build all ready indexes masked, and call each organism's windows with and without it."""
+    settings = BuildSettings(read_len=read_len, with_distribution=False)
+    return library.validate_libraries(*_build_inputs(Study(spark, folder)), settings)
