@@ -125,9 +125,9 @@ def _assign_clusters(vectors: SpeciesVectors, n_types: int) -> DataFrame:
         )
         best = int(np.argmin(found["costs"]))
         if costs[best] - found["costs"][best] <= TOLERANCE:
-            break
+            return members.select(*SAMPLE, F.col("clusters")[best].alias("cluster_id"))
         costs, distances = found["costs"], squared_distances(members, found["sizes"])
-    return members.select(*SAMPLE, F.col("clusters")[best].alias("cluster_id"))
+    raise ArithmeticError(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
 def ordination(vectors: SpeciesVectors) -> tuple[DataFrame, DataFrame]:

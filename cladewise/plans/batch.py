@@ -70,7 +70,9 @@ def classify_folder(
     """Classify and estimate each file, and append what happened to the log in ``output/log``.
 
     Without ``continue_on_error``, files after the first failing one, in path order, are left out.
-    Estimates use the library's read distribution, or that of the ``estimation_library``.
+    All files are logged as started before any is opened, so those stay unfinished in the log, as do
+    all after a crash. Estimates use the library's read distribution, or that of the
+    ``estimation_library``.
     """
     listing = fastq.list_fastq(spark, raw_folder)
     require(not listing.isEmpty(), f"no {FASTQ_SUFFIX} files below {raw_folder}")
@@ -79,17 +81,18 @@ def classify_folder(
     library, distribution = stored.open(), estimator.distribution(settings.read_len)
     tree, ranks, log_folder = estimator.tree_with(stored), settings.ranks, f"{output}/log"
 
+    named = _named_files(listing)
+    append_notes(_starts(named, CLASSIFY_STAGE, [NO_RANK]), log_folder)
     folder = OutputFolder(spark, output)
     with folder.publish() as draft:
         checked = materialize(reads.check_records(fastq.read_fastq(spark, raw_folder, listing)))
         malformed = reads.malformed_records(checked)
-        files = _files_to_process(listing, malformed, settings.continue_on_error)
-        sound = files.where(F.col("fault").isNull()).select("file_path", "sample_id")
-        concurrently(
+        files, _ = concurrently(
             spark,
-            lambda: append_notes(_starts(files, CLASSIFY_STAGE, [NO_RANK]), log_folder),
+            lambda: _files_to_process(named, malformed, settings.continue_on_error),
             lambda: report(malformed, draft / "quarantine", "malformed records"),
         )
+        sound = files.where(F.col("fault").isNull()).select("file_path", "sample_id")
         sound_reads = lookup(reads.valid_reads(checked).drop("sample_id"), sound, ["file_path"])
         calls = classify(sound_reads, library, settings.rules, hit_lists=True)
         calls = write_table(calls.select(*CALL_COLUMNS, "hit_list"), draft / "calls")
@@ -123,20 +126,24 @@ def classify_folder(
     return BatchResult(folder.table(), tally.n_processed, tally.n_failed)
 
 
-def _files_to_process(listing: DataFrame, malformed: DataFrame, go_on: bool) -> DataFrame:
-    """Each file with its ``fault``, if any, and a ``sample_id`` that no other file has."""
-    faults = malformed.groupBy("file_path").agg(F.min_by("fault", "record_id").alias("fault"))
+def _named_files(listing: DataFrame) -> DataFrame:
+    """Each file with a ``sample_id`` that no other file has."""
     files = listing.select("file_path", reads.sample_id_from_path("file_path").alias("sample_id"))
     files = files.distinct()
     # The paths a/b and a__b give the same id, but must not share a folder.
     told_apart = F.concat_ws("-", "sample_id", F.hex(F.xxhash64("file_path")))
     sample_id = F.when(F.col("count") > 1, told_apart).otherwise(F.col("sample_id"))
-    files = materialize(
+    return materialize(
         files.join(files.groupBy("sample_id").count(), "sample_id")
-        .join(faults, "file_path", "left")
-        .select("file_path", sample_id.alias("sample_id"), "fault")
+        .select("file_path", sample_id.alias("sample_id"))
         .withColumn("input_path", F.col("file_path"))
     )
+
+
+def _files_to_process(named: DataFrame, malformed: DataFrame, go_on: bool) -> DataFrame:
+    """The files that the job gets to, each with its ``fault`` if it has any."""
+    faults = malformed.groupBy("file_path").agg(F.min_by("fault", "record_id").alias("fault"))
+    files = materialize(named.join(faults, "file_path", "left"))
     if go_on:
         return files
     first_failure = files.where(F.col("fault").isNotNull()).agg(F.min("file_path")).first()[0]

@@ -59,11 +59,12 @@ def awkward_files(tmp_path_factory) -> str:
     return write_files(tmp_path_factory.mktemp("members"), named)
 
 
-@pytest.mark.parametrize("split", [23, 400, 2500])
-def test_rows_ids_and_faults_are_the_same_at_any_split(spark, awkward_files, split):
-    whole = rows_of(fastq.read_fastq(spark, awkward_files))
-    assert len({row[-1] for row in whole}) >= 3
-    assert rows_of(fastq.read_fastq(with_splits_of(spark, split), awkward_files)) == whole
+@pytest.mark.parametrize(("glob", "split"), [("junk*", 100), ("*", 800), ("*", 2500)])
+def test_rows_ids_and_faults_are_the_same_at_any_split(spark, awkward_files, glob, split):
+    files = f"{awkward_files}/{glob}"
+    whole = rows_of(fastq.read_fastq(spark, files))
+    assert {row[-1] for row in whole} >= {None, "damaged gzip data"}
+    assert rows_of(fastq.read_fastq(with_splits_of(spark, split), files)) == whole
 
 
 def test_several_tasks_inflate_one_file_and_no_text_is_shuffled(spark, tmp_path):

@@ -162,6 +162,8 @@ def test_the_batch_job_logs_each_outcome_and_stops_or_goes_on(spark, library_fol
 
     stopped = classify_folder(*arguments, BatchSettings(read_len=50))
     assert (stopped.processed, stopped.failed, stopped.exit_status) == (1, 1, 2)
+    left_out = notes.latest_status(read_notes(spark, f"{tmp_path}/out/log")).where("needs_rerun")
+    assert rows_of(left_out, "state") == [("failed",), ("unfinished",), ("unfinished",)]
     whole = classify_folder(*arguments, BatchSettings(50, min_reads=5, continue_on_error=True))
     assert (whole.processed, whole.failed) == (3, 1)
     assert rows_of(whole.outcomes, "sample_id", "taxon_rank", "status", "taxonomy_id") == [
@@ -182,11 +184,21 @@ def test_the_batch_job_logs_each_outcome_and_stops_or_goes_on(spark, library_fol
     assert rows_of(notes.latest_status(logged), "sample_id", "n_tries", "state") == [
         ("lane1__qc_S1", 2, "done"),
         ("lane1__torn", 2, "failed"),
-        ("lane2__qc_S1", 1, "done"),
-        ("qc_NONE", 1, "skipped"),
+        ("lane2__qc_S1", 2, "done"),
+        ("qc_NONE", 2, "skipped"),
     ]
 
 
+def test_a_crash_while_reading_leaves_its_starts(spark, library_folder, raw, tmp_path, monkeypatch):
+    def crash(*_):
+        raise ConnectionError("a made-up crash")
+
+    monkeypatch.setattr("cladewise.sources.fastq.read_fastq", crash)
+    with pytest.raises(ConnectionError):
+        classify_folder(spark, str(raw), library_folder.path, f"{tmp_path}/out", BatchSettings(50))
+    assert rows_of(read_notes(spark, f"{tmp_path}/out/log"), "status") == [("START",)] * 3
+
+
 def test_the_batch_job_hints_at_a_missing_distribution(spark, library_folder, raw, tmp_path):
     with pytest.raises(InputError, match="--read-length 75"):
         classify_folder(spark, str(raw), library_folder.path, f"{tmp_path}/out")
