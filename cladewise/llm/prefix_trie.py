@@ -28,6 +28,8 @@ from cladewise.storage import materialize, materialize_measured
 FAN = 256
 BAND_TURNS = 4096
 SHARD_ROWS = 1 << 17
+# A conversation with more than one in so many of all turns is ordered by many tasks.
+HOT_SHARE = 1000
 
 # The halves of a node's digest and of its parent's. The root's digest is zero.
 NODE = ["high", "low"]
@@ -64,21 +66,20 @@ def build_trie(
     """
     require(fan >= 2 and band >= 1, "a piece needs room for two branches and one turn")
     prefixes = _prefixes(turns, conversations, band)
-    rows, tiers = _in_pieces(prefixes, fan)
-    finished, handed_up = [], []
+    joints = _joints(prefixes, fan, band)
+    rows, tiers = _in_pieces(prefixes, joints, fan, band)
+    tables = []
     for tier in tiers:
         own = rows.where(F.col("tier") == tier)
-        if handed_up:
-            joints = own.where("is_joint").select(*NODE, "piece")
-            below = reduce(DataFrame.union, handed_up).join(joints, NODE)
-            own = own.unionByName(below, allowMissingColumns=True)
-        finished.append(materialize(_accumulated(own)))
-        handed_up.append(_totals_of_tops(finished[-1]))
-
-    nodes = reduce(DataFrame.union, finished)
-    joints = rows.where("is_joint").select(*NODE, "conv_id").toDF(*PARENT, "joint_conv_id")
-    has_parent = F.col("depth") > 0
-    nodes = lookup(nodes, materialize(joints), PARENT, "left").select(
+        if tables:
+            handed_up = reduce(DataFrame.union, tables).where("n_convs = 0")
+            pieces = materialize(own.where("is_joint").select(*NODE, "piece"))
+            own = own.unionByName(lookup(handed_up, pieces, NODE), allowMissingColumns=True)
+        tables.append(materialize(_accumulated(own)))
+
+    nodes, has_parent = reduce(DataFrame.union, tables).where("n_convs > 0"), F.col("depth") > 0
+    above = joints.select(*NODE, "first").toDF(*PARENT, "joint_conv_id")
+    nodes = lookup(nodes, above, PARENT, "left").select(
         _digest(*NODE).alias("node"),
         F.when(has_parent, _digest(*PARENT)).alias("parent"),
         "conv_id",
@@ -88,8 +89,8 @@ def build_trie(
         "n_tokens",
         *BELOW,
     )
-    last = prefixes.groupBy("conv_id").agg(*(F.max_by(half, "depth").alias(half) for half in NODE))
-    return PrefixTrie(nodes, last.select("conv_id", _digest(*NODE).alias("node")))
+    ends = prefixes.where("is_last").select("conv_id", _digest(*NODE).alias("node"))
+    return PrefixTrie(nodes, ends)
 
 
 def _digest(*halves: str) -> Column:
@@ -97,92 +98,113 @@ def _digest(*halves: str) -> Column:
 
 
 def _prefixes(turns: DataFrame, conversations: DataFrame | None, band: int) -> DataFrame:
-    """A stored row for each conversation and ``depth`` from 0, with its NODE and PARENT.
-
-    A digest is the XOR of a hash of each turn with its place. So the bands of a long conversation
-    are worked on apart, and each only needs the XOR of the bands before it.
-    """
+    """A stored row for each conversation and ``depth`` from 0, with its NODE and PARENT."""
     role, text, conv_id = or_empty("role"), or_empty("text"), F.col("conv_id").cast("long")
     said = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16)
-    steps = turns.where(conv_id.isNotNull()).select(
-        conv_id, "turn", said.alias("said"), F.length(text).cast("long").alias("n_tokens")
-    )
-    steps = number_rows(materialize(steps), ["conv_id"], ["turn", "said"], "depth")
-    hashes = (F.xxhash64(F.lit(half), "depth", "said").alias(f"own_{half}") for half in NODE)
-    starts = steps.where("depth = 1").select("conv_id")
-    if conversations is not None:
-        starts = starts.union(conversations.select(conv_id).dropna()).distinct()
-    so_far = Window.partitionBy("conv_id", "band").orderBy("depth")
-    banded, found = materialize_measured(
-        steps.select("conv_id", "depth", "n_tokens", *hashes)
-        .unionByName(starts, allowMissingColumns=True)
-        .fillna(0)
-        .withColumn("band", F.expr(f"depth DIV {band}"))
-        .withColumns({half: F.bit_xor(f"own_{half}").over(so_far) for half in NODE})
-        .withColumn("ends_band", F.col("depth") % band == band - 1),
-        last_band=F.max("band"),
+    steps, found = materialize_measured(
+        turns.where(conv_id.isNotNull()).select(
+            conv_id, "turn", said.alias("said"), F.length(text).cast("long").alias("n_tokens")
+        ),
+        n_turns=F.count("*"),
+        longest=F.expr(f"approx_top_k(conv_id, {HOT_SHARE})"),
     )
-    if found["last_band"]:
-        earlier = Window.partitionBy("conv_id").orderBy("band")
-        carries = banded.where("ends_band").select(
+    least = max(band, found["n_turns"] / HOT_SHARE)
+    hot = [own["item"] for own in found["longest"] if own["count"] > least]
+
+    # A row that says nothing stands for a conversation's root.
+    usual = steps.where(~conv_id.isin(hot))
+    listed = steps.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(hot)).alias("conv_id"))
+    for ids in [listed] if conversations is None else [listed, conversations]:
+        usual = usual.unionByName(ids.select(conv_id).dropna(), allowMissingColumns=True)
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "said")
+    depth = F.count("said").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    chained = _chained(usual.withColumn("depth", depth), ["conv_id"])
+    kept = F.array(F.when(F.col("is_first"), False), F.when(F.col("depth") > 0, True))
+    prefixes = chained.withColumn("is_turn", F.explode(F.array_compact(kept)))
+    if hot:
+        prefixes = prefixes.withColumn("last_depth", F.when(~conv_id.isin(hot), chained.last_depth))
+        long = _chained_in_bands(steps.where(conv_id.isin(hot)), band)
+        prefixes = prefixes.unionByName(long.withColumn("is_turn", F.lit(True)), True)
+    values = {name: name for name in ("depth", "n_tokens", *NODE)}
+    values |= {f"parent_{half}": f"{half} ^ own_{half}" for half in NODE}
+    return materialize(
+        prefixes.selectExpr(
             "conv_id",
-            *(F.bit_xor(half).over(earlier).alias(f"earlier_{half}") for half in NODE),
-            (F.col("band") + 1).alias("band"),
+            "if(is_turn, depth = last_depth, last_depth = 0) AS is_last",
+            *(f"if(is_turn, {value}, 0L) AS {name}" for name, value in values.items()),
         )
-        banded = lookup(banded, materialize(carries), ["conv_id", "band"], "left").withColumns(
-            {half: F.expr(f"{half} ^ zeroifnull(earlier_{half})") for half in NODE}
-        )
-    return banded.withColumns({f"parent_{half}": F.expr(f"{half} ^ own_{half}") for half in NODE})
+    )
+
+
+def _chained(steps: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each turn a digest: the XOR of a hash of every turn so far in its group, with its place."""
+    group = Window.partitionBy(*keys)
+    hashes = {f"own_{half}": F.xxhash64(F.lit(half), "depth", "said") for half in NODE}
+    own = {name: F.when(F.col("depth") > 0, value) for name, value in hashes.items()}
+    return (
+        steps.withColumns(own)
+        .withColumns({half: F.bit_xor(f"own_{half}").over(group.orderBy("depth")) for half in NODE})
+        .withColumn("is_first", F.row_number().over(group.orderBy("depth")) == 1)
+        .withColumn("last_depth", F.max("depth").over(group))
+    )
+
+
+def _chained_in_bands(steps: DataFrame, band: int) -> DataFrame:
+    """Chain the bands of long conversations apart; each then needs only the XOR of those before."""
+    keys, whole = ["conv_id", "band"], Window.partitionBy("conv_id")
+    numbered = number_rows(steps, ["conv_id"], ["turn", "said"], "depth")
+    banded = materialize(_chained(numbered.selectExpr("*", f"depth DIV {band} AS band"), keys))
+    earlier = whole.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    carries = banded.where("depth = last_depth").select(
+        *keys,
+        *(F.zeroifnull(F.bit_xor(half).over(earlier)).alias(f"earlier_{half}") for half in NODE),
+        F.max("depth").over(whole).alias("last_depth"),
+    )
+    carried = lookup(banded.drop("last_depth"), materialize(carries), keys)
+    return carried.withColumns({half: F.expr(f"{half} ^ earlier_{half}") for half in NODE})
 
 
-def _in_pieces(prefixes: DataFrame, fan: int) -> tuple[DataFrame, list[int]]:
+def _joints(prefixes: DataFrame, fan: int, band: int) -> DataFrame:
+    """The nodes that may have children in another piece, with their members' number and first."""
+    members = (F.count("*").alias("n_members"), F.min("conv_id").alias("first"))
+    nodes = prefixes.groupBy(*NODE, "depth").agg(*members)
+    return materialize(nodes.where(f"n_members >= {fan} OR (depth + 1) % {band} = 0").drop("depth"))
+
+
+def _in_pieces(
+    prefixes: DataFrame, joints: DataFrame, fan: int, band: int
+) -> tuple[DataFrame, list[int]]:
     """The prefixes stored with their ``piece`` and ``tier``, and the tiers from the leaves up.
 
-    A joint is a node that may have children in another piece. Its members are counted here, so no
-    node comes to its shard in ``fan`` rows or more.
+    A joint's first member speaks for all, so no node comes to its shard in ``fan`` rows or more.
     """
-    sizes = prefixes.groupBy(*NODE).count().where(F.col("count") >= fan)
-    level = F.greatest(F.floor(F.log(float(fan), "count")), F.lit(1))
-    levels = materialize(sizes.select(*NODE, level.alias("level")))
-    top = Window.partitionBy("conv_id", "band", "level").orderBy("depth")
-    marked, found = materialize_measured(
-        lookup(prefixes, levels, NODE, "left").select(
-            F.first("high").over(top).alias("piece"),
-            (F.zeroifnull("level") - F.col("band")).alias("tier"),
-            (F.col("level").isNotNull() | F.col("ends_band")).alias("is_joint"),
-            *NODE,
-            *OWN[:-1],
-        ),
-        tiers=F.collect_set("tier"),
+    n_convs, band_no = F.coalesce("n_members", F.lit(1)), F.expr(f"depth DIV {band}")
+    level = F.when(n_convs < fan, 0).otherwise(F.floor(F.log(float(fan), n_convs + 0.5)))
+    top = F.first("high").over(Window.partitionBy("conv_id", band_no, level).orderBy("depth"))
+    marked = lookup(prefixes, joints, NODE, "left").withColumns(
+        {"piece": top, "tier": level - band_no, "n_convs": n_convs, "is_joint": F.isnotnull("first")}
     )
-    joints = (
-        marked.where("is_joint")
-        .groupBy(*marked.drop("conv_id").columns)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+    rows, found = materialize_measured(
+        marked.where("NOT is_joint OR conv_id = first").drop("first", "n_members", "is_last"),
+        tiers=F.collect_set("tier"),
     )
-    others = marked.where("NOT is_joint").withColumn("n_convs", F.lit(1))
-    rows = materialize(joints).unionByName(others)
     return rows.withColumns(dict.fromkeys(BELOW, F.lit(0))), sorted(found["tiers"]) or [0]
 
 
 def _accumulated(rows: DataFrame) -> DataFrame:
-    """The finished nodes of whole pieces. The top of a piece has no ``parent_conv_id`` yet."""
+    """The finished nodes of whole pieces, and with 0 members what they add to the nodes above.
+
+    The top of a piece has no ``parent_conv_id`` yet.
+    """
     schema = ", ".join(f"{name} bigint" for name in (*NODE, *OWN, *BELOW, "parent_conv_id"))
     return (
         rows.select("piece", *NODE, *OWN, *BELOW)
-        .fillna(0)
         .repartition("piece")
         .sortWithinPartitions("piece")
         .mapInArrow(lambda batches: map(_node_table, _shards(batches)), schema)
     )
 
 
-def _totals_of_tops(nodes: DataFrame) -> DataFrame:
-    """What finished pieces add to each node that they hang from."""
-    tops = nodes.where("parent_conv_id IS NULL AND depth > 0").groupBy(*PARENT)
-    return tops.agg(F.count("*"), F.sum("n_leaves"), F.sum("saved_tokens")).toDF(*NODE, *BELOW)
-
-
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition that is sorted by piece, cut between pieces after about SHARD_ROWS."""
     held = []
@@ -225,4 +247,18 @@ def _node_table(shard: pa.RecordBatch) -> pa.RecordBatch:
         for sums in (nodes["n_leaves"], nodes["saved_tokens"]):
             np.add.at(sums, parents[layer], sums[layer])
     parent_ids = pa.array(nodes["conv_id"][parents], mask=parents == ABSENT)
-    return pa.record_batch(nodes | {"parent_conv_id": parent_ids})
+    table = pa.record_batch(nodes | {"parent_conv_id": parent_ids})
+    tops = table.filter((parents == ABSENT) & (nodes["depth"] > 0))
+    return pa.concat_batches([table, _handed_up(tops)])
+
+
+def _handed_up(tops: pa.RecordBatch) -> pa.RecordBatch:
+    """What the tops of a shard's pieces add to each node that they hang from."""
+    digests = np.column_stack([tops[half].to_numpy() for half in PARENT])
+    index = PerfectHash(digests)
+    totals = {name: np.zeros(len(index), np.int64) for name in tops.schema.names}
+    added = {name: tops[name].to_numpy() for name in BELOW} | {"n_children": 1}
+    slots = index.slots(digests)
+    for name, values in added.items():
+        np.add.at(totals[name], slots, values)
+    return pa.record_batch(totals | dict(zip(NODE, index.keys.T)))
