@@ -11,7 +11,8 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from cladewise import queries
-from tests.brute_force import random_bases, reverse_complement
+from cladewise.queries.study import SCHEME
+from tests.brute_force import canonical_kmers, minimizers, random_bases, reverse_complement
 from tests.comparison import rows_of
 from tests.studies import write_study
 
@@ -55,6 +56,7 @@ TABLES = {
         (n, "S.fq.gz", f"@r{min(n, 4)}", seq, "I" * len(seq), NOON if n < 4 else None)
         for n, seq in enumerate([*READS, READS[-1]], 1)
     ],
+    "read_labels": [(n, taxid, None, False) for n, taxid in enumerate([3, 3, 4, 3], 1)],
     "clade_reports": [
         (*report.split("/"), line_no, 0.0, *line, "name")
         for report, lines in REPORTS.items()
@@ -74,8 +76,71 @@ TABLES = {
     ],
 }
 
+
+def n_minimizers(*sequences: str) -> int:
+    scheme = (SCHEME.k, SCHEME.length, SCHEME.mask, SCHEME.toggle)
+    return len({minimizer for seq in sequences for minimizer in minimizers(seq, *scheme)})
+
+
 # For each query: which of its rows to look at, which columns, and what they must hold.
 CASES = {
+    "sample_manifest": (
+        "true",
+        "accepted sample_id batch_sample_id files_with_id n_records n_malformed",
+        [(True, "S", "S", 1, 5, 0)],
+    ),
+    "build_plan": (
+        "true",
+        "genome taxid n_files status build_ready",
+        [("fowl_ref", 3, 1, "ok", True), ("other", 4, 1, "ok", True)],
+    ),
+    "taxonomy_closure": (
+        "taxid != 4",
+        "taxid ancestor_taxid distance ancestor_depth",
+        [(1, 1, 0, 0), (2, 1, 1, 0), (2, 2, 0, 1), (3, 1, 2, 0), (3, 2, 1, 1), (3, 3, 0, 2)],
+    ),
+    "genome_similarity": (
+        "true",
+        "genome_a genome_b n_a n_shared",
+        [("fowl_ref", "other", n_minimizers(OWN, SHARED), n_minimizers(SHARED))],
+    ),
+    "length_histogram": (
+        "true",
+        "length read_count cumulative_fraction",
+        [(4, 2, 0.4), (50, 1, 0.6), (60, 2, 1)],
+    ),
+    "length_summary": (
+        "true",
+        "n_bases min_length max_length mean_length median_length modal_length n_too_short",
+        [(178, 4, 60, 35.6, 50, 4, 2)],
+    ),
+    "usable_kmer_curve": (
+        "k IN (50, 51, 61)",
+        "k usable_kmers usable_reads",
+        [(50, 23, 3), (51, 20, 2), (61, 0, 0)],
+    ),
+    "kmer_spectrum": (
+        "kmer_count > 1",
+        "kmer kmer_count",
+        [(kmer, 2) for kmer in sorted(canonical_kmers(OWN[1:59], 30))],
+    ),
+    "kmer_multiplicities": (
+        "true",
+        "multiplicity n_kmers window_fraction",
+        [(1, 25, 25 / 83), (2, 29, 58 / 83)],
+    ),
+    "molecule_copies": ("true", "n_copies n_molecules read_fraction", [(1, 3, 0.6), (2, 1, 0.4)]),
+    "taxon_evidence": ("true", "taxid direct_reads n_molecules", [(2, 1, 1), (3, 2, 2)]),
+    "call_accuracy": (
+        "true",
+        "true_taxid length_bin n_exact n_ancestor n_unclassified n_wrong",
+        [(3, 0, 0, 0, 1, 0), (3, 50, 0, 1, 0, 0), (3, 60, 1, 0, 0, 0), (4, 60, 0, 0, 0, 1)],
+    ),
+    "min_reads_sweep": (
+        "run_id = 'r' AND sample_id = 'X' AND rank_code = 'S'",
+        "min_reads taxa_kept reads_kept taxa_dropped reads_dropped",
+        [(0, 2, 20, 0, 0), (10, 1, 15, 1, 5), (100, 0, 0, 2, 20)],
+    ),
     "read_distribution": (
         "true",
         "genome_taxid mapped_taxid n_mapped n_total",
@@ -232,3 +297,33 @@ def test_query_gives_the_rows_worked_out_by_hand(results, name):
         return pytest.approx(value, rel=1e-9) if type(value) in (int, float) else value
 
     assert results[name].result() == [tuple(map(nearly, row)) for row in CASES[name][2]]
+
+
+def test_missing_inputs_an_unknown_repeat_and_a_rerun(spark, tmp_path):
+    redone = [("s", "X", "species", NOON, "T", taxid, "S", 7, 0, 7, 0.5) for taxid in (3, 3, 9)]
+    changed = {
+        "genomes": [*TABLES["genomes"], ("bits", None, None, 9, None), ("lost", None, None, 3, None)],
+        "library_builds": [*TABLES["library_builds"], ("odd", ["other", "bits", "lost", "Other"])],
+        "fastq_records": [
+            (n, "S.fq.gz", "@r", seq, "I" * len(seq), NOON)
+            for n, seq in enumerate(["G" * 31, "C" * 30, "A" * 40, OWN])
+        ],
+        "abundance_estimates": TABLES["abundance_estimates"] + redone,
+    }
+    folder = write_study(tmp_path, TABLES | changed)
+    plan, kmers, reruns = (
+        queries.available()[name](spark, folder)
+        for name in ("build_plan", "top_unclassified_kmers", "rerun_changes")
+    )
+    assert rows_of(plan.where("NOT build_ready"), "genome", "status", "n_builds") == [
+        ("Other", "not_in_catalogue", 1),
+        ("bits", "bad_taxid", 1),
+        ("lost", "no_fasta", 1),
+        ("other", "ok", 2),
+    ]
+    assert rows_of(kmers) == [("S", 1, "C" * 30, 2, 3), ("S", 2, "A" * 30, 1, 11)]
+    assert rows_of(reruns, "taxonomy_id", "old_reads", "new_reads", "presence") == [
+        (3, 30, 14, "both"),
+        (4, 10, 0, "old_only"),
+        (9, 0, 7, "new_only"),
+    ]
