@@ -106,6 +106,15 @@ def estimate_abundance(
     )
 
 
+def unmodelled_profiles(estimates: DataFrame, distribution: DataFrame, tree: DataFrame) -> DataFrame:
+    """Each sample and rank none of whose estimated taxa has a genome in the distribution."""
+    genomes = distribution.select(F.col("genome_taxid").alias("taxid"))
+    modelled = tree.join(genomes, "taxid", "left_semi").select(F.explode("lineage").alias("known"))
+    judged = estimates.join(modelled.distinct(), F.col("taxonomy_id") == F.col("known"), "left")
+    profiles = judged.groupBy("sample_id", "taxon_rank").agg(F.count("known").alias("n_known"))
+    return profiles.where("n_known = 0").drop("n_known")
+
+
 def account_for_reads(
     reports: DataFrame,
     distribution: DataFrame,

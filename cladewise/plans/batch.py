@@ -32,6 +32,9 @@ from cladewise.vocabulary import (
 )
 
 EXIT_AFTER_FAILURES = 2
+UNMODELLED = "the estimation library has no genome of any taxon at this rank"
+
+_PROFILE = ["sample_id", "taxon_rank"]
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ def classify_folder(
     Without ``continue_on_error``, files after the first failing one, in path order, are left out.
     All files are logged as started before any is opened, so those stay unfinished in the log, as do
     all after a crash. Estimates use the library's read distribution, or that of the
-    ``estimation_library``.
+    ``estimation_library``; a sample fails at a rank if that library knows none of its taxa there.
     """
     listing = fastq.list_fastq(spark, raw_folder)
     require(not listing.isEmpty(), f"no {FASTQ_SUFFIX} files below {raw_folder}")
@@ -100,21 +103,28 @@ def classify_folder(
         is_root = (F.col("depth") == 0) & (F.col("taxid") != UNCLASSIFIED_TAXID)
         classified = files.join(clades.where(is_root), "sample_id", "left_semi")
 
-        def estimate() -> DataFrame:
+        def estimate() -> tuple[DataFrame, DataFrame]:
             append_notes(_starts(classified, ESTIMATE_STAGE, ranks), log_folder)
             rule = (ranks, settings.min_reads)
             rows = abundance.estimate_abundance(clades, distribution, tree, *rule)
-            return write_table(abundance.with_labels(rows, tree), draft / "estimates")
-
-        estimates, *_ = concurrently(
+            failures = rows.select(*_PROFILE).limit(0)
+            if estimation_library:
+                rows = materialize(rows)
+                failures = materialize(abundance.unmodelled_profiles(rows, distribution, tree))
+                rows = rows.join(failures, _PROFILE, "left_anti")
+            return write_table(abundance.with_labels(rows, tree), draft / "estimates"), failures
+
+        (estimates, failures), *_ = concurrently(
             spark,
             estimate,
             lambda: classifier_files.write_calls(calls, draft / "files"),
             lambda: classifier_files.write_clade_reports(clades, draft / "files"),
         )
-        outcomes = materialize(_outcomes(files, classified, estimates, ranks))
+        outcomes = materialize(_outcomes(files, classified, estimates, failures, ranks))
+        if estimation_library and not settings.continue_on_error:
+            outcomes = _up_to_first_failure(outcomes)
         endings = _closing_notes(outcomes, ranks)
-        profiles = estimates.select("sample_id", "taxon_rank").distinct()
+        profiles = estimates.select(*_PROFILE).distinct()
         tally, *_ = concurrently(
             spark,
             lambda: endings.agg(*notes.tallies(ranks)).first(),
@@ -144,14 +154,20 @@ def _files_to_process(named: DataFrame, malformed: DataFrame, go_on: bool) -> Da
     """The files that the job gets to, each with its ``fault`` if it has any."""
     faults = malformed.groupBy("file_path").agg(F.min_by("fault", "record_id").alias("fault"))
     files = materialize(named.join(faults, "file_path", "left"))
-    if go_on:
-        return files
-    first_failure = files.where(F.col("fault").isNotNull()).agg(F.min("file_path")).first()[0]
-    return files if first_failure is None else files.where(F.col("file_path") <= first_failure)
+    return files if go_on else _up_to_first_failure(files)
+
+
+def _up_to_first_failure(rows: DataFrame) -> DataFrame:
+    first_failure = rows.where(F.col("fault").isNotNull()).agg(F.min("file_path")).first()[0]
+    return rows if first_failure is None else rows.where(F.col("file_path") <= first_failure)
 
 
 def _outcomes(
-    files: DataFrame, classified: DataFrame, estimates: DataFrame, ranks: Sequence[str]
+    files: DataFrame,
+    classified: DataFrame,
+    estimates: DataFrame,
+    failures: DataFrame,
+    ranks: Sequence[str],
 ) -> DataFrame:
     estimated = abundance.at_each_rank(classified.select("sample_id"), ranks)
     status = (
@@ -161,7 +177,9 @@ def _outcomes(
     )
     return (
         files.join(estimated, "sample_id", "left")
-        .join(estimates, ["sample_id", "taxon_rank"], "left")
+        .join(estimates, _PROFILE, "left")
+        .join(failures.withColumn("rank_fault", F.lit(UNMODELLED)), _PROFILE, "left")
+        .withColumn("fault", F.coalesce("fault", "rank_fault"))
         .withColumn("status", status)
         .fillna({"taxon_rank": NO_RANK, "taxonomy_id": UNCLASSIFIED_TAXID})
     )
@@ -189,7 +207,7 @@ def _closing_notes(outcomes: DataFrame, ranks: Sequence[str]) -> DataFrame:
     rank, status = F.col("taxon_rank"), F.col("status")
     ended = outcomes.select("input_path", "sample_id", rank, status, "fault").distinct()
     step = F.array_position(F.lit(list(ranks)), rank)
-    stage = F.when(status == "FAIL", CLASSIFY_STAGE).otherwise(ESTIMATE_STAGE)
+    stage = F.when((status == "FAIL") & (rank == NO_RANK), CLASSIFY_STAGE).otherwise(ESTIMATE_STAGE)
     message = (
         F.when(status == "FAIL", F.col("fault"))
         .when(status == "OK", "estimates written")

@@ -122,6 +122,7 @@ def test_queries_and_streams_run_from_the_command_line(spark, run, awkward, tmp_
     "line",
     [
         "build-library --genomes ~/genomes --dump ~/dump --builds bothh",
+        "validate-library --genomes ~/genomes --dump ~/dump --builds bothh",
         "tag-genomes --genomes ~/genomes/b",
         "mask-genomes --genomes ~/genomes --builds other bothh",
     ],
@@ -173,6 +174,26 @@ def test_a_narrow_library_is_checked_by_alignment_and_can_serve_estimation(spark
     assert rows_of(outcomes, "sample_id", "moved_reads") == [("S1", 1), ("S2", 0)]
 
 
+def test_variants_assembly_and_taxids_from_the_command_line(spark, run, home, tmp_path):
+    own = read_files(home / "genomes/a")["a.fna"].split()[2]
+    changed = own[:40] + {"A": "C"}.get(own[40], "A") + own[41:]
+    unknown = random_bases(random.Random(6), 60)
+    write_files(tmp_path, {"raw/S.fq.gz": fastq_text(changed[:70], changed[5:80], unknown, unknown[:50])})
+
+    def output_of(line: str, table: str):
+        assert run(f"{line} --output {tmp_path}/out") == 0
+        return spark.read.parquet(f"{tmp_path}/out/{table}")
+
+    variants = f"find-variants --raw {tmp_path}/raw --genomes ~/genomes --target"
+    assert rows_of(output_of(f"{variants} a", "sites/table"), "pos", "ref_base") == [(41, own[40])]
+    assert run(f"{variants} nobody --output {tmp_path}/out") == 1
+    assembly = f"assemble-unclassified --raw {tmp_path}/raw --library ~/db/builds/both"
+    assert rows_of(output_of(assembly, "assembly/table"), "length") == [(50,)]
+    assert run(f"load-accessions --dump ~/dump --output {tmp_path}/map") == 0
+    taxids = f"resolve-taxids --config ~/config.json --genomes ~/genomes --accessions {tmp_path}/map"
+    assert rows_of(output_of(taxids, "table"), "seq_id", "agrees") == [("A.1", True), ("B.1", None)]
+
+
 def test_only_an_appended_table_is_compacted(spark, tmp_path):
     args = build_parser().parse_args(["compact", "--appended", str(tmp_path)])
     assert execute(spark, args) == 1

@@ -14,7 +14,9 @@ from cladewise.queries.study import SCHEME
 from cladewise.session import concurrently
 from cladewise.sources import classifier_files
 from cladewise.sources.abundance_files import ESTIMATE_HEADER
+from cladewise.sources.library import LibraryFolder
 from cladewise.sources.status_log import LOG_HEADER, append_notes, notes_on, read_notes
+from cladewise.vocabulary import ESTIMATE_STAGE
 from tests.comparison import rows_of
 from tests.files import fastq_text, modification_times, read_files, write_files
 
@@ -189,6 +191,19 @@ def test_the_batch_job_logs_each_outcome_and_stops_or_goes_on(spark, library_fol
     ]
 
 
+def test_a_failed_estimation_concerns_its_sample_and_rank_alone(study, library_folder, raw, tmp_path):
+    other, contigs = LibraryFolder(study.spark, f"{tmp_path}/other"), study.build_contigs("extended")
+    other.publish_index(contigs.where("taxid = 22"), study.named_tree, SCHEME)
+    other.publish_distribution(contigs.where("taxid = 22"), 50)
+    folders = (f"{raw}/lane1", library_folder.path, f"{tmp_path}/out")
+    result = classify_folder(study.spark, *folders, BatchSettings(50, min_reads=5), other.path)
+    assert (result.processed, result.failed, result.exit_status) == (1, 1, 2)
+    outcomes = rows_of(result.outcomes, "taxon_rank", "status", "taxonomy_id")
+    assert outcomes == [("phylum", "OK", 10), ("species", "FAIL", 0)]
+    failed = read_notes(study.spark, f"{tmp_path}/out/log").where("status = 'FAIL'")
+    assert rows_of(failed, "stage", "taxon_rank") == [(ESTIMATE_STAGE, "species")]
+
+
 def test_a_crash_while_reading_leaves_its_starts(spark, library_folder, raw, tmp_path, monkeypatch):
     def crash(*_):
         raise ConnectionError("a made-up crash")
