@@ -1,279 +1,170 @@
 """Finding benchmark items in documents, also with other numbers, names and units in them.
 
-Texts are read as words and numbers, without regard to case, spacing and punctuation. A text's
-template has a typed placeholder for each number, name and unit. Windows of words are joined with
-the benchmark's by hash, both as they are and as templates. A match of templates counts only if its
-slots are filled consistently: where the item has one value twice, so has the document.
+Windows of a text are joined with the benchmark's by hash, both as they are and as templates. A
+match of templates counts only if its slots are filled consistently: where the item has one value
+twice, so has the document. A document meets an item only through a window that tells that item
+apart, so an instruction that many items share neither flags it nor multiplies its rows.
 
-A window that is mostly slots says too little on its own. An item that has one is also matched by
-its whole template, with the operator signs between its words.
+Items that are short or mostly slots are found by a few of their words, and are then compared whole
+and with their operator signs, in those texts alone. There a value must keep its number of words.
 
 Everything here is a Spark SQL expression, and documents meet the benchmark without a shuffle as
 long as its hashes are within the broadcast limit. For a larger benchmark, a Bloom filter within
 that limit keeps most windows of clean text out of the shuffle.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cladewise.errors import require
+from cladewise.llm.benchmark_forms import BenchmarkForms, Evidence, united, whole_hash, window_hash
 from cladewise.llm.documents import ROW_KEY, boxed, row_key, unboxed
+from cladewise.llm.templates import term_values, with_signs, with_template, with_terms
 from cladewise.operators.skew import bypassing_join, lookup, sparse_lookup
-from cladewise.storage import materialize, materialize_measured
-
-# Scripts without spaces, in which each letter is read as a word: Thai, Lao, Burmese, Khmer, kana
-# and Han. So many of their letters say about as much as a word of another script.
-UNSPACED = (
-    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}"
-    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
-)
-LETTERS_PER_WORD = 2
-# Naming a-z first spares most letters the test for those scripts.
-WORD_OR_NUMBER = r"[a-z[\p{L}\p{M}&&[^" + UNSPACED + r"]]]+|[0-9]+(?:[.,][0-9]+){0,8}|\p{L}\p{M}*"
-NO_OPERATOR = r"[^\p{Sm}*/^%()-]+"
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-# Numbers in words.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
-    fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
-    eighty ninety hundred thousand million billion dozen""".split()
-# Units of length, weight, volume, time, money and proportion. Each also has a plural in "s".
-UNITS = """mm cm m km millimeter centimeter meter kilometer metre kilometre inch inches foot feet ft
-    yard mile mph mg g kg gram kilogram ounce oz pound lb ton tonne ml l liter litre gallon cup
-    second minute hour day week month year cent dollar euro yen percent degree""".split()
-# Words that have a capital because they open a sentence, and are no names.
-OPENERS = """a after all an and as at before but by calculate each every find for from given he her
-    his how if in is it its of on she so suppose that the their then there these they this to we
-    what when where which while who why with you""".split()
-
-
-@dataclass(frozen=True)
-class Evidence:
-    """What it takes for a document to hold an item.
-
-    Matching windows of ``window_words`` must cover ``min_words`` of the item, or ``min_coverage``
-    of it. A shorter item is one window. One below ``min_item_words`` is found only with its own
-    values, and is too vague to look for if its words also have fewer than ``min_item_chars``.
-
-    A window's template needs literal words in half of its places, and an item's whole template
-    needs ``min_fixed`` literal words or operator signs. ``min_consistency`` is the least share of
-    a template's slots' values that must pair off one to one.
-    """
-
-    window_words: int = 8
-    min_words: int = 13
-    min_coverage: float = 0.5
-    min_item_words: int = 5
-    min_consistency: float = 0.75
-    min_item_chars: int = 12
-    min_fixed: int = 2
+from cladewise.storage import materialize
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and with how many items (``n_items``).
 
-    For the item that is covered most, and on a tie has the least id, there are its ``item_id``, its
-    ``coverage``, and ``reparameterised``: whether any slot has another value. These are null for a
-    clean document, as a null or empty text is. The benchmark has ``item_id`` and ``text``; a
-    repeated row of it counts once, and a row without text matches nothing.
+    For the item that is covered most there are its ``item_id``, its ``coverage``, and
+    ``reparameterised``: whether any slot has another value. A tie goes to a verbatim match, then to
+    the least id. These are null for a clean document, as a null or empty text is. ``n_vague`` counts
+    further items whose match says too little to condemn a document, such as "42" or "Yes".
+
+    The benchmark has ``item_id`` and ``text``; a repeated row of it counts once. Every item with a
+    word or a number is searched for, and as a template too if that keeps any word or sign.
     """
     found = F.struct("item_id", "coverage", "reparameterised")
-    leaks = _leaks(docs, benchmark, evidence).groupBy(*ROW_KEY)
-    leaks = leaks.agg(
-        F.count("*").alias("n_items"),
-        F.min_by(found, F.struct(-F.col("coverage"), found)).alias("best"),
+    is_firm, n_items = ~F.col("is_vague"), F.col("n_items")
+
+    def n_held(condition: Column) -> Column:
+        """A template stands for its whole family, and so for the wordings in it too."""
+        as_worded = F.sum(F.when(condition & F.col("is_literal"), n_items))
+        return F.greatest(as_worded, F.max(F.when(condition, n_items)), F.lit(0))
+
+    ranked = F.when(is_firm, F.struct(-F.col("coverage"), ~F.col("is_literal"), found.alias("own")))
+    leaks = (
+        _leaks(docs, benchmark, evidence)
+        .groupBy(*ROW_KEY, "family")
+        .agg(n_held(is_firm), n_held(F.lit(True)), F.min(ranked))
+        .toDF(*ROW_KEY, "family", "n_items", "n_all", "best")
+        .groupBy(*ROW_KEY)
+        .agg(F.sum("n_items"), F.sum(F.col("n_all") - n_items), F.min("best")["own"])
+        .toDF(*ROW_KEY, "n_items", "n_vague", "best")
     )
-    rows = docs.select("doc_id", *row_key()).join(leaks, ROW_KEY, "left")
+    rows = lookup(docs.select("doc_id", *row_key()), materialize(leaks), ROW_KEY, "left")
     return rows.selectExpr(
-        "doc_id", "n_items IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "best.*"
+        "doc_id",
+        "best IS NOT NULL AS contaminated",
+        "zeroifnull(n_items) AS n_items",
+        "best.*",
+        "zeroifnull(n_vague) AS n_vague",
     )
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The rows that :func:`find_leaks` finds clean."""
-    leaked = materialize(_leaks(docs, benchmark, evidence).select(*ROW_KEY).distinct())
-    return unboxed(bypassing_join(boxed(docs, *row_key()), leaked, ROW_KEY, "left_anti"))
+    leaked = _leaks(docs, benchmark, evidence).where("NOT is_vague").select(*ROW_KEY).distinct()
+    kept = bypassing_join(boxed(docs, *row_key()), materialize(leaked), ROW_KEY, "left_anti")
+    return unboxed(kept)
 
 
-def with_template(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by two arrays of the same size: its ``words`` and their ``template``."""
+def _windows(texts: DataFrame, width: int, anchor_kinds: list[tuple[str, int]]) -> DataFrame:
+    """For each ``start``, the ``hash`` of the window of words, that of terms, and any anchors.
 
-    def canonical(written: Column, word: Column) -> Column:
-        # Only digits sort before the colon, since a word has no other signs.
-        return (
-            F.when((word < ":") | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(*UNITS, *(f"{unit}s" for unit in UNITS)), UNIT)
-            .when((written == word) | word.isin(OPENERS) | (written == F.upper(written)), word)
-            .otherwise(NAME)
-        )
-
-    # In capitals a sharp s becomes two letters.
-    text = F.replace("text", F.lit("ß"), F.lit("ss"))
-    return (
-        rows.withColumn("written", F.regexp_extract_all(text, F.lit(WORD_OR_NUMBER), 0))
-        .withColumn("words", F.transform("written", lambda word: F.lower(word)))
-        .withColumn("template", F.zip_with("written", "words", canonical))
-        .drop("text", "written")
-    )
-
-
-def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for each ``start``, ``width`` and ``is_literal``, with the window's ``hash``.
-
-    A window that would reach beyond the text's end holds only the words that there are.
+    The ``cuts`` and ``words`` are those of the window of terms. Spark takes them only for the rows
+    that find a partner.
     """
-    last = F.array_size("words") - min(widths)
-    kinds = [(width, is_literal) for width in widths for is_literal in (True, False)]
-
-    def hash_of(width: int, is_literal: bool) -> Column:
-        words = "words" if is_literal else "template"
-        own = (F.get(words, F.col("start") + place) for place in range(width))
-        return F.xxhash64(F.lit(kinds.index((width, is_literal))), *own)
-
+    start = F.col("start")
+    cuts = [F.get("cuts", start + place) for place in range(width + 1)]
+    hashes = [
+        window_hash(array, *(F.get(array, start + place) for place in range(n)))
+        for array, n in [("words", width), *anchor_kinds]
+    ]
+    hashes.append(window_hash("terms", *(F.get("template", cut) for cut in cuts[:-1])))
+    last = F.array_size("words") - min([width, *(n for _, n in anchor_kinds)])
     return (
-        texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .select("*", F.posexplode(F.array(*(hash_of(*kind) for kind in kinds))).alias("n", "hash"))
-        .withColumn("width", F.lit([width for width, _ in kinds])[F.col("n")])
-        .withColumn("is_literal", F.lit([is_literal for _, is_literal in kinds])[F.col("n")])
-    )
-
-
-def _in_window(words: str) -> Column:
-    return F.slice(words, F.col("start") + 1, "width")
-
-
-def _with_signs(rows: DataFrame) -> DataFrame:
-    """Like :func:`with_template`, and add the operator ``signs`` that stand before each word."""
-    gaps = F.split("text", WORD_OR_NUMBER)
-    signs = F.transform(gaps, lambda gap: F.regexp_replace(gap, NO_OPERATOR, ""))
-    plain = F.transform(signs, lambda own: F.translate(own, "×÷−", "*/-"))
-    return with_template(rows.withColumn("signs", plain))
-
-
-def _inner_signs() -> Column:
-    return F.slice("signs", F.col("start") + 2, F.col("width") - 1)
-
-
-def _whole_hash() -> Column:
-    return F.xxhash64(_in_window("template"), F.array_join(_inner_signs(), " "))
-
-
-def _item_windows(
-    benchmark: DataFrame, evidence: Evidence
-) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Stored tables of the benchmark's windows and of its anchors, and the widths in use.
-
-    Windows have their ``slots``, and one that ``is_whole`` is all of an item with its signs. Its
-    anchor is the item's ordinary template window with the fewest slots.
-    """
-    require(0 < evidence.min_item_words <= evidence.window_words, "items must fit their windows")
-    items = benchmark.select("item_id", "text", F.xxhash64("text").alias("item_hash")).distinct()
-    n_words = F.array_size("words")
-    n_letters = F.array_size(F.filter("words", lambda word: word.rlike(f"^[{UNSPACED}]")))
-    sizes = {"item_words": n_words, "weight": n_words - n_letters + n_letters / LETTERS_PER_WORD}
-    width = F.least("item_words", F.lit(evidence.window_words))
-    has_words = F.col("item_words") >= evidence.min_item_words
-    has_chars = F.length(F.array_join("words", "")) >= max(evidence.min_item_chars, 1)
-    items, found = materialize_measured(
-        _with_signs(items).withColumns(sizes),
-        widths=F.collect_set(F.when(has_words | has_chars, width)),
-    )
-    widths = sorted(found["widths"]) or [evidence.window_words]
-    slots = F.zip_with(
-        _in_window("words"), _in_window("template"), lambda word, own: F.when(word != own, word)
-    )
-    n_slots = F.array_size(F.array_compact("slots"))
-    windows = (
-        _windows(items.where(has_words | has_chars), widths)
-        .where((F.col("width") == width) & (F.col("start") + width <= F.col("item_words")))
-        .where(F.col("is_literal") | has_words)
-        .withColumns({"slots": slots, "is_whole": F.lit(False)})
-    )
-    is_mostly_slots = 2 * n_slots > width
-    anchor = F.struct("hash", F.col("start").alias("item_start"), "item_words")
-    anchored = (
-        windows.where("NOT is_literal")
-        .groupBy("item_hash")
-        .agg(
-            F.min_by(anchor, F.struct(n_slots, "start")).alias("anchor"),
-            F.bool_or(is_mostly_slots).alias("is_whole"),
+        with_terms(with_template(texts))
+        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("hash", F.explode(F.array(*hashes)))
+        .select(
+            *ROW_KEY,
+            "start",
+            "hash",
+            F.slice("cuts", start + 1, width + 1).alias("cuts"),
+            F.slice("words", cuts[0] + 1, cuts[-1] - cuts[0]).alias("words"),
         )
-        .where("is_whole")
     )
-    n_fixed = F.col("width") - n_slots + F.length(F.array_join(_inner_signs(), ""))
-    wholes = materialize(
-        items.join(anchored, "item_hash")
-        .withColumns({"start": F.lit(0), "width": F.col("item_words"), "is_literal": F.lit(False)})
-        .withColumns({"slots": slots, "hash": _whole_hash()})
-        .where(F.when(has_words, n_fixed) >= evidence.min_fixed)
-    )
-    windows = (
-        windows.where(F.col("is_literal") | (n_slots > 0) & ~is_mostly_slots)
-        .drop("n")
-        .unionByName(wholes.drop("anchor"))
-        .drop("words", "template", "signs")
-        .withColumnRenamed("start", "item_start")
-    )
-    return materialize(windows), materialize(wholes.select("anchor.*").distinct()), widths
 
 
 def _whole_windows(texts: DataFrame, hits: DataFrame, anchors: DataFrame) -> DataFrame:
     """The window of an item's length around each hit of its anchor. Only those texts are split."""
-    start = (F.col("start") - F.col("item_start")).alias("start")
+    start, width = F.col("start"), F.col("item_words")
+    span = F.struct((start - F.col("item_start")).alias("start"), width, "is_literal")
     spans = materialize(
         lookup(hits, anchors, ["hash"])
         .where("start >= item_start")
         .groupBy("text_hash")
-        .agg(F.collect_set(F.struct(start, F.col("item_words").alias("width"))).alias("spans"))
+        .agg(F.collect_set(span).alias("spans"))
+    )
+    tokens = F.when(F.col("is_literal"), F.col("words")).otherwise(F.col("template"))
+    return (
+        with_signs(sparse_lookup(texts, spans, "text_hash"))
+        .select("*", F.inline("spans"))
+        .where(start + width <= F.array_size("words"))
+        .select(
+            *ROW_KEY,
+            "start",
+            whole_hash(tokens, start, width).alias("hash"),
+            F.slice("words", start + 1, width).alias("values"),
+        )
     )
-    windows = _with_signs(sparse_lookup(texts, spans, "text_hash")).select("*", F.inline("spans"))
-    values = _in_window("words").alias("values")
-    return windows.select(*ROW_KEY, "start", _whole_hash().alias("hash"), values)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
-    """A row for each document and item that it holds."""
-    item_windows, anchors, widths = _item_windows(benchmark, evidence)
+def _hits(docs: DataFrame, items: BenchmarkForms, width: int) -> DataFrame:
+    """The documents' windows that the benchmark has too, with the ``values`` of their terms."""
     texts = docs.select(*row_key(), "text")
-    windows = _windows(with_template(texts), widths)
-    windows = windows.select(*ROW_KEY, "start", "hash", _in_window("words").alias("values"))
-    hashes = materialize(item_windows.select("hash").union(anchors.select("hash")).distinct())
-    hits = materialize(sparse_lookup(windows, hashes, "hash"))
-    if not anchors.isEmpty():
-        wholes = _whole_windows(texts, hits, anchors)
-        hits = hits.unionByName(materialize(sparse_lookup(wholes, hashes, "hash")))
+    hashes = materialize(items.windows.select("hash").union(items.anchors.select("hash")).distinct())
+    hits = materialize(sparse_lookup(_windows(texts, width, items.anchor_kinds), hashes, "hash"))
+    values = term_values(F.col("words"), F.col("cuts"))
+    hits = hits.withColumn("values", values).drop("cuts", "words")
+    if not items.anchor_kinds:
+        return hits
+    wholes = _whole_windows(texts, hits, items.anchors)
+    return hits.unionByName(materialize(sparse_lookup(wholes, hashes, "hash")))
 
-    def united(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    """A row for each document and form that it holds."""
+    items = BenchmarkForms.of(benchmark, evidence)
+    hits, pair = _hits(docs, items, evidence.window_words), [*ROW_KEY, "form"]
+    met = lookup(hits, items.windows.where("is_telling").select("hash", "form"), ["hash"])
+    wanted = lookup(materialize(met.select(*pair).distinct()), items.windows, ["form"])
 
     def n_distinct(side: str) -> Column:
         return F.array_size(F.array_distinct(f"bindings.{side}"))
 
-    pair = [*ROW_KEY, "item_id", "item_hash", "item_words", "weight"]
-    places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+    def suffices(n_covered: Column, n_words: Column) -> Column:
+        has_words = n_covered * F.col("weight") >= evidence.min_words * F.col("item_words")
+        return has_words | (n_covered >= evidence.min_coverage * n_words)
+
     bindings = F.filter(F.arrays_zip("slots", "values"), lambda slot: slot["slots"].isNotNull())
     n_paired = F.least(n_distinct("slots"), n_distinct("values"))
-    is_consistent = n_paired >= evidence.min_consistency * F.array_size("bindings")
     is_changed = F.exists("bindings", lambda slot: slot["slots"] != slot["values"])
-    covered = F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim"))
-    return (
-        lookup(hits, item_windows, ["hash"])
-        .groupBy(*pair, "is_whole", (F.col("start") - F.col("item_start")).alias("occurrence"))
-        .agg(
-            united(places).alias("matched"),
-            united(F.when(F.col("is_literal"), places)).alias("verbatim"),
-            united(bindings).alias("bindings"),
-        )
+    occurrence = (F.isnull("item_start"), F.col("start") - F.zeroifnull("item_start"))
+    n_words, shared = F.col("item_words"), F.coalesce("shared", F.array())
+    covering = (
+        hits.join(wanted, [*ROW_KEY, "hash"])
+        .repartition(*ROW_KEY)
+        .groupBy(*pair, *occurrence)
+        .agg(united(F.col("places")).alias("places"), united(bindings).alias("bindings"))
+        .where(n_paired >= evidence.min_consistency * F.array_size("bindings"))
         .groupBy(*pair)
-        .agg(
-            F.array_size(united(covered)).alias("n_covered"),
-            F.bool_or(is_consistent & is_changed).alias("reparameterised"),
-        )
-        .withColumn("coverage", F.col("n_covered") / F.col("item_words"))
-        .where(
-            (F.col("n_covered") * F.col("weight") >= evidence.min_words * F.col("item_words"))
-            | (F.col("coverage") >= evidence.min_coverage)
-        )
+        .agg(united(F.col("places")).alias("places"), F.bool_or(is_changed).alias("reparameterised"))
+    )
+    return (
+        lookup(covering, items.forms, ["form"])
+        .where(suffices(F.array_size("places"), n_words))
+        .where(suffices(F.size(F.array_except("places", shared)), n_words - F.size(shared)))
+        .withColumn("coverage", F.array_size("places") / n_words)
     )

@@ -1,7 +1,13 @@
+import itertools
+import random
+import re
+from collections import defaultdict
+
 import pyarrow.parquet as pq
 
-from cladewise.llm import queries
-from cladewise.llm.decontamination import find_leaks, with_template
+from cladewise.llm import queries, templates
+from cladewise.llm.decontamination import drop_leaks, find_leaks
+from cladewise.llm.templates import with_template
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -39,6 +45,8 @@ def test_other_values_leak_only_if_they_fill_the_slots_consistently(cramped):
     ]
     docs = documents(cramped, [*enumerate(texts), *odd_rows(), (None, item)])
     found = rows_of(find_leaks(docs, cramped.createDataFrame(items, ITEMS)))
+    assert [(row[0], row[-1]) for row in found if row[-1]] == [(3, 1)]
+    found = [row[:-1] for row in found]
     assert [row for row in found if row[1]] == [
         (None, True, 1, 1, 1.0, False),
         (0, True, 1, 1, 1.0, False),
@@ -87,6 +95,118 @@ def test_items_of_few_words_or_without_spaces_are_found(spark):
     assert rows_of(found, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 2), (3, None), (4, None)]
 
 
+def test_every_short_item_is_searched_and_vague_matches_condemn_nothing(spark):
+    # Made-up benchmark questions.
+    items = ["What is 17 * 23?", "Solve 3x = 12", "42", "What is 18 * 23?", "?!"]
+    texts = ["So, what is 17*23", "SOLVE 3 x = 12 now", "What is 17 + 23?", "at 42", "What is 5 * 6"]
+    docs = documents(spark, list(enumerate(texts)))
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    assert rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "n_items", "n_vague") == [
+        (0, 0, 1, 1),
+        (1, 1, 1, 0),
+        (2, None, 0, 0),
+        (3, None, 0, 1),
+        (4, None, 0, 2),
+    ]
+    assert rows_of(drop_leaks(docs, benchmark), "doc_id") == [(2,), (3,), (4,)]
+
+
+def test_an_instruction_that_items_share_flags_nothing(spark):
+    first, second, questions = prose(-1, 15), prose(-2, 15), [prose(n, 12) for n in range(10, 60)]
+    items = [f"{first} {question}" for question in questions]
+    items += [f"{second} {n} plus {n + 100}" for n in range(30)]
+    texts = [f"{first} {questions[3].split()[0]} {prose(5, 9)}", f"{second} {prose(6, 9)}"]
+    texts += [items[7], items[55], f"{second} 77 plus 5"]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), ITEMS))
+    assert rows_of(found, "doc_id", "n_items", "item_id", "coverage", "reparameterised") == [
+        (0, 0, None, None, None),
+        (1, 0, None, None, None),
+        (2, 1, 7, 1.0, False),
+        (3, 30, 55, 1.0, False),
+        (4, 30, 50, 1.0, True),
+    ]
+
+
+def plain_terms(text: str, as_template: bool) -> list[tuple[str, str, list[int]]]:
+    """Each term's token, its value and its words' places."""
+    terms = []
+    for place, written in enumerate(re.findall(r"[^\W\d]+|\d+(?:\.\d+)?", text)):
+        token = word = written.lower()
+        if as_template and (word[0].isdigit() or word in templates.NUMBER_WORDS):
+            token = templates.NUMBER
+        elif as_template and word.removesuffix("s") in templates.UNITS:
+            token = templates.UNIT
+        elif as_template and written.istitle():
+            token = templates.NAME
+        if terms and token == terms[-1][0] and token in (templates.NUMBER, templates.NAME):
+            _, value, places = terms.pop()
+            value = word if token == templates.NAME else f"{value} {word}"
+            terms.append((token, value, [*places, place]))
+        else:
+            terms.append((token, word, [place]))
+    return terms
+
+
+def plain_coverage(text: str, item: str, as_template: bool) -> float:
+    own, theirs = plain_terms(text, as_template), plain_terms(item, as_template)
+    occurrences = defaultdict(list)
+    for start, item_start in itertools.product(range(len(own) - 7), range(len(theirs) - 7)):
+        pairs = list(zip(theirs[item_start : item_start + 8], own[start:]))
+        if all(a[0] == b[0] for a, b in pairs) and sum(a[0] != a[1] for a, _ in pairs) <= 4:
+            occurrences[start - item_start] += pairs
+    covered = set()
+    for pairs in occurrences.values():
+        bindings = {(a[1], b[1]) for a, b in pairs if a[0] != a[1]}
+        if all(len(set(side)) >= 0.75 * len(bindings) for side in zip(*bindings)):
+            covered.update(place for a, _ in pairs for place in a[2])
+    n_words = theirs[-1][2][-1] + 1
+    return len(covered) / n_words if len(covered) >= min(13, n_words / 2) else 0
+
+
+def test_random_recasts_are_judged_as_in_plain_python(spark):
+    rng = random.Random(3)
+    values = {
+        "N": ["Tom", "Mary Ann", "Bo", "Jean-Luc Roy", "Ida"],
+        "#": ["3", "1/2", "twenty-five", "4.5", "one hundred", "12"],
+        "U": ["hours", "km", "pound"],
+    }
+
+    def filled(frame: list[str], is_careful: bool) -> str:
+        drawn = {kind: rng.sample(own, 3) for kind, own in values.items()}
+        return " ".join(
+            drawn[own[0]][int(own[1]) if is_careful else rng.randrange(3)] if own[0] in drawn else own
+            for own in frame
+        )
+
+    def slot() -> str:
+        return f"{rng.choice('NN##U')}{rng.randrange(3)}"
+
+    frames = [
+        [slot() if at % 3 == 1 else word for at, word in enumerate(prose(n, 13 + n).split())]
+        for n in range(12)
+    ]
+    items = [filled(frame, True) for frame in frames]
+    cuts = [0] * 24 + [rng.randint(0, 12) for _ in range(216)]
+    texts = [
+        f"{prose(n + 50, 5)} {filled(frames[n % 12][cut:], n < 120)} {prose(n + 500, 5)}"
+        for n, cut in enumerate(cuts)
+    ]
+    expected = [
+        (n, max(plain_coverage(text, items[n % 12], kind) for kind in (False, True)) or None)
+        for n, text in enumerate(texts)
+    ]
+    assert expected[:24] == [(n, 1.0) for n in range(24)]
+    assert 20 < sum(coverage is None for _, coverage in expected) < 150
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), ITEMS))
+    assert rows_of(found, "doc_id", "coverage") == expected
+
+
+def test_no_documents_give_no_rows(spark):
+    assert find_leaks(documents(spark, []), spark.createDataFrame([(1, "a b c")], ITEMS)).isEmpty()
+
+
 def test_a_benchmark_beyond_the_broadcast_limit_loses_no_leak(sifting):
     items = [(n, prose(n, 40)) for n in range(60)]
     rows = [(n, f"{prose(-n - 100, 80)} {item * (n % 3 == 0)}") for n, item in items]
