@@ -1,6 +1,7 @@
 """Shingle sets, their MinHash samples, and the bands and odd sketches that are made of those."""
 
 import math
+from typing import Any
 
 import numpy as np
 import xxhash
@@ -59,6 +60,13 @@ class Similarity:
         shared = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
         return bool(100 * shared >= self.min_percent * (len(first) + len(second) - shared))
 
+    def may_be_alike(self, size: Any, n_common: Any, other_size: Any) -> Any:
+        """Whether a set, of which only ``n_common`` shingles occur elsewhere, can match such a size.
+
+        The arguments are arrays or columns. No pair that is alike fails this.
+        """
+        return 100 * n_common >= self.min_percent * (size + other_size - n_common)
+
 
 def samples(shingles: np.ndarray) -> np.ndarray:
     """N_SAMPLES MinHash samples of a set that is not empty.

@@ -9,10 +9,13 @@ where no step lists the pairs of a bucket:
    document outside its largest component is compared with all others by odd sketch.
 3. Only the documents that came close to another component get their texts. Tiles compare their
    whole sets, and report just the links that join two components.
+
+Pages that fill one template crowd its buckets without being alike. So before a crowded bucket is
+tiled, and again in each tile, the shingles that only one component holds are counted out. Documents
+with too few others to match even the smallest possible partner are never paired.
 """
 
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from cladewise.operators.skew import (
     top_per_group,
 )
 from cladewise.session import task_count
-from cladewise.storage import materialize
+from cladewise.storage import materialize, materialize_measured
 
 HUBS_PER_DOCUMENT = 3
 BLOCK_DOCS = 1024
@@ -107,17 +110,20 @@ def _link_members(
     labelled = members.join(
         broadcast_if_small(by_hubs.toDF("doc_id", "component")), "doc_id", "left"
     ).selectExpr("group", "doc_id", "coalesce(component, doc_id) AS component", "1 AS weight")
+    labelled, groups, most_blocks = _in_blocks(labelled, block_docs)
+    if most_blocks > 1:
+        crowds = groups.where("stray_blocks > 1").select("group")
+        labelled, groups, _ = _in_blocks(_thinned(labelled, crowds, suspects, similarity), block_docs)
     close = _in_tiles(
         labelled,
+        groups,
         suspects.select("doc_id", "sketch", "places"),
-        block_docs,
         lambda tile: _screen(tile, similarity),
         "group bigint, doc_id bigint, component bigint, weight bigint",
     )
     links = _in_tiles(
-        close.distinct(),
+        *_in_blocks(close.distinct(), block_docs)[:2],
         suspects.select("doc_id", "sketch", "text"),
-        block_docs,
         lambda tile: _confirm(tile, similarity),
         "node bigint, component bigint",
     )
@@ -148,17 +154,10 @@ def _distance(sketch: str, other: str) -> Column:
     return F.aggregate(differing, F.lit(0), lambda total, more: total + more)
 
 
-def _in_tiles(
-    members: DataFrame,
-    payload: DataFrame,
-    block_docs: int,
-    compare: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Run ``compare`` on tiles such that any two components' members in a ``group`` meet in one.
+def _in_blocks(members: DataFrame, block_docs: int) -> tuple[DataFrame, DataFrame, int]:
+    """The stored members, each ``group`` that has several components, and the most stray blocks.
 
-    The group's largest component is its ``lead``, and all other members are strays. Both kinds are
-    dealt into blocks, and a tile is a block of strays with any other block, strays first.
+    A group's largest component is its ``lead``, and all other members are strays.
     """
     members = materialize(members)
     parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
@@ -167,6 +166,52 @@ def _in_tiles(
         F.ceil(F.max("weight") / block_docs).alias("lead_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_docs).alias("stray_blocks"),
     )
+    groups, found = materialize_measured(groups.where("stray_blocks > 0"), most=F.max("stray_blocks"))
+    return members, groups, found["most"] or 0
+
+
+def _thinned(
+    members: DataFrame, crowds: DataFrame, suspects: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members, without those of crowded buckets that can match no other component there."""
+    marked = lookup(members, crowds.withColumn("is_crowded", F.lit(True)), ["group"], "left")
+    crowded = marked.where("is_crowded")
+    hashes = per_document(lambda text: similarity.shingles(text).view(np.int64), "array<bigint>")
+    sets = materialize(
+        lookup(suspects, materialize(crowded.select("doc_id", "component").distinct()), ["doc_id"])
+        .repartition(task_count(members.sparkSession), "doc_id")
+        .select("doc_id", "component", F.md5("text").alias("digest"), hashes("text").alias("own"))
+    )
+    held = sets.select(*sets.columns[:3], F.size("own").alias("size"), F.explode("own").alias("hash"))
+    holders = held.groupBy("hash").agg((F.min("component") < F.max("component")).alias("several"))
+    size, n_common = F.col("size").cast("long"), F.col("count")
+    profiles = materialize(
+        lookup(held, materialize(holders.where("several")), ["hash"])
+        .groupBy("doc_id", "digest", "size")
+        .count()
+    )
+    # The smaller of two alike sets could also match a set of its own size.
+    profiled = crowded.join(broadcast_if_small(profiles), "doc_id")
+    partners = profiled.where(similarity.may_be_alike(size, n_common, size))
+    smallest = materialize(partners.groupBy("group").agg(F.min(size).alias("smallest")))
+    hopeful = lookup(profiled, smallest, ["group"])
+    hopeful = hopeful.where(similarity.may_be_alike(size, n_common, F.col("smallest")))
+    others = marked.where("is_crowded IS NULL")
+    return hopeful.select(*members.columns).union(others.select(*members.columns))
+
+
+def _in_tiles(
+    members: DataFrame,
+    groups: DataFrame,
+    payload: DataFrame,
+    compare: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Run ``compare`` on tiles such that any two components' members in a ``group`` meet in one.
+
+    Both kinds of members are dealt into blocks, and a tile is a block of strays with any other
+    block, strays first.
+    """
     # Blocks of strays are numbered from 0 up, and those of the lead from -1 down.
     is_stray, lot = F.col("component") != F.col("lead"), F.xxhash64("doc_id")
     block = F.when(is_stray, F.pmod(lot, "stray_blocks")).otherwise(-1 - F.pmod(lot, "lead_blocks"))
@@ -179,7 +224,7 @@ def _in_tiles(
         return filter(len, map(compare, tiles))
 
     return (
-        lookup(members, materialize(groups.where("stray_blocks > 0")), ["group"])
+        lookup(members, groups, ["group"])
         .join(payload, "doc_id")
         .withColumn("partner", F.explode(partners))
         .select(tile.alias("tile"), "lead", "component", *payload.columns)
@@ -215,13 +260,26 @@ def _screen(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
 
 def _confirm(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """Links that join the tile's components wherever two of their documents are truly alike."""
-    shingles = cache(lambda row: similarity.shingles(tile["text"][row].as_py()))
+    shingles = [similarity.shingles(text.as_py()) for text in tile["text"]]
     components = tile["component"].to_numpy()
-    joined = components.copy()
+    sizes, joined = np.array([len(own) for own in shingles]), components.copy()
+    n_common = _n_common(np.concatenate(shingles), sizes, components)
     for row, others in _close_rows(tile, similarity.max_distance):
+        at_most = np.minimum(n_common[row], n_common[others])
+        others = others[similarity.may_be_alike(sizes[row], at_most, sizes[others])]
         for other in others[joined[others] != joined[row]].tolist():
             is_apart = joined[other] != joined[row]
-            if is_apart and similarity.are_alike(shingles(row), shingles(other)):
+            if is_apart and similarity.are_alike(shingles[row], shingles[other]):
                 joined[joined == joined[row]] = joined[other]
     links = pa.record_batch({"node": components, "component": joined})
     return links.filter(components != joined)
+
+
+def _n_common(hashes: np.ndarray, sizes: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """For sets that lie end to end, how many of their shingles another component holds too."""
+    order = hashes.argsort()
+    hashes, rows = hashes[order], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    least, most = (end.reduceat(components[rows], starts) for end in (np.minimum, np.maximum))
+    is_common = np.repeat(least < most, np.diff(starts, append=len(rows)))
+    return np.bincount(rows[is_common], minlength=len(sizes))

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from cladewise.llm import graph, minhash, queries, statements
+from cladewise.llm import graph, minhash, near_dedup, queries, statements
 from cladewise.llm.minhash import Similarity
 from cladewise.llm.near_dedup import near_duplicates
 from tests.comparison import assert_same_table, rows_of
@@ -51,6 +51,27 @@ def test_crowded_buckets_in_small_tiles_lose_no_link(cramped):
     ]
 
 
+def test_pages_of_one_template_reach_no_tile_and_lose_no_link(spark, monkeypatch):
+    template = prose(1, 334)
+    texts = [f"{template} {prose(n, 70)}" for n in range(10, 410)]
+    texts += [edited(text, 1, 0) for text in texts[:20]]
+    texts += [f"{template} {prose(n + 1000, n)}" for n in (52, 54, 57, 61)]
+    in_tiles, largest_groups = near_dedup._in_tiles, []
+
+    def watched(members, *rest):
+        largest_groups.append(max([n for _, n in members.groupBy("group").count().collect()] or [0]))
+        return in_tiles(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "_in_tiles", watched)
+    rows = list(enumerate(texts))
+    assert rows_of(near_duplicates(documents(spark, rows), block_docs=16)) == by_all_pairs(rows)
+    assert 0 < max(largest_groups) <= 20
+
+
+def test_no_documents_give_no_rows(spark):
+    assert near_duplicates(documents(spark, [])).isEmpty()
+
+
 @pytest.mark.parametrize("size", [8, 400, 20_000])
 def test_sketches_of_sets_at_the_threshold_stay_within_the_limit(size):
     rng, found = np.random.default_rng(size), []
