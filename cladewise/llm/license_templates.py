@@ -7,13 +7,15 @@ class Template(NamedTuple):
     """A wording of a license. The words of ``marks`` tell it from others and must all be found.
 
     The search starts from the first of them, which should be a rare word. A template that
-    ``is_exact`` allows no other words among its own.
+    ``is_exact`` allows no other words among its own. A rider adds a condition to another license,
+    and may stand in the middle of that one's text.
     """
 
     license: str
     marks: str
     text: str
     is_exact: bool = False
+    is_rider: bool = False
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -46,6 +48,9 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
+_BSD_ADVERTISING_CLAUSE = """All advertising materials mentioning features or use of this software
+must display the following acknowledgement: This product includes software developed by"""
+
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
@@ -72,6 +77,36 @@ License"""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# Passages in which a license's own text names other licenses, which are not thereby granted.
+_MENTIONS = [
+    (
+        "MPL-2.0",
+        "Secondary",
+        """"Secondary License" means either the GNU General Public License, Version 2.0, the GNU
+        Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version
+        3.0, or any later versions of those licenses.""",
+    ),
+    (
+        "GPL-3.0",
+        "Affero combine",
+        """Use with the GNU Affero General Public License. Notwithstanding any other provision of
+        this License, you have permission to link or combine any covered work with a work licensed
+        under version 3 of the GNU Affero General Public License into a single combined work""",
+    ),
+]
+# Conditions that are often added to a permissive license.
+_RIDERS = [
+    ("Non-Commercial", "not be used for any commercial purpose"),
+    ("Non-Commercial", "not be used for any commercial purposes"),
+    ("Non-Commercial", "not be used for commercial purposes"),
+    ("Non-Commercial", "not for commercial use"),
+    ("Non-Commercial", "for non-commercial use only"),
+    ("Non-Commercial", "for non-commercial purposes only"),
+    ("Commons-Clause", "the License does not grant to you, the right to Sell"),
+    ("Not-For-Evil", "shall be used for Good, not Evil"),
+    ("No-Nuclear", "operation or maintenance of any nuclear facility"),
+]
+
 # Identifier, the word before "General" and version of the GNU licenses.
 _GNU_LICENSES = [
     ("GPL-2.0", "", "2"),
@@ -96,6 +131,11 @@ def _names(name: str, *wordings: str) -> list[Template]:
     return [Template(name, wording, wording, is_exact=True) for wording in wordings]
 
 
+def _rider(name: str, text: str) -> Template:
+    marks = " ".join(sorted(text.replace("-", " ").split(), key=len, reverse=True))
+    return Template(f"LicenseRef-{name}", marks, text, is_exact=True, is_rider=True)
+
+
 def _disclaimed(name: str, marks: str, terms: str, disclaimer: str) -> list[Template]:
     """A license in full, and its terms alone, as they are often quoted."""
     return [Template(name, marks, f"{terms}\n{disclaimer}"), Template(name, marks, terms)]
@@ -117,10 +157,11 @@ def _commons(short: str, full: str, version: str) -> list[Template]:
         Template(name, name, f"under {name}"),
         Template(name, f"Commons {full} {version}", f"under a Creative Commons {full} {version}"),
         *_names(name, name, f"Creative Commons {full} {version}"),
+        *_names(name, f"creativecommons.org/licenses/{short}/{version}"),
     ]
 
 
-_TEXTS_AND_NOTICES = (
+TEMPLATES = (
     *_disclaimed("MIT", "sublicense furnished", _MIT, _MIT_DISCLAIMER),
     Template("MIT", "MIT License", "under the MIT License"),
     *_names("MIT", "MIT License", "MIT-licensed", "License: MIT", "Licensed under MIT"),
@@ -133,6 +174,13 @@ _TEXTS_AND_NOTICES = (
     *_disclaimed("BSD-3-Clause", "endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}", _BSD_DISCLAIMER),
     Template("BSD-3-Clause", "BSD 3 Clause", "under the BSD 3-Clause License"),
     *_names("BSD-3-Clause", "BSD 3-Clause"),
+    *_disclaimed(
+        "BSD-4-Clause",
+        "advertising endorse",
+        f"{_BSD} {_BSD_ADVERTISING_CLAUSE} {_BSD_THIRD_CLAUSE}",
+        _BSD_DISCLAIMER,
+    ),
+    *_names("BSD-4-Clause", "BSD 4-Clause"),
     Template("Apache-2.0", "Apache 2.0", _APACHE),
     Template("Apache-2.0", "Apache 2.0", "under the Apache License, Version 2.0"),
     # "Apache 2.0" alone is also a web server.
@@ -152,15 +200,9 @@ _TEXTS_AND_NOTICES = (
     *(
         template
         for names in _COMMONS_LICENSES.items()
-        for version in ("2.0", "3.0", "4.0")
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
         for template in _commons(*names, version)
     ),
-)
-TEMPLATES = (
-    *_TEXTS_AND_NOTICES,
-    *(
-        tag
-        for name in sorted({template.license for template in _TEXTS_AND_NOTICES})
-        for tag in _names(name, f"SPDX-License-Identifier: {name}")
-    ),
+    *(Template(*row) for row in _MENTIONS),
+    *(_rider(*row) for row in _RIDERS),
 )

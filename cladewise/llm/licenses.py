@@ -1,9 +1,11 @@
 """Finding license texts and notices in documents, by patience alignment with templates."""
 
+import math
 import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,19 +22,23 @@ from cladewise.llm.patience import align
 SPELLINGS = {"licence": "license", "v": "version", "noderivs": "noderivatives"}
 # A text may be longer than the template by this share of its words on either side.
 SLACK = 1 / 3
+# So many words in a row, added or missing, are more than another holder's name.
+MODIFYING_WORDS = 5
 
 MATCHES = pa.list_(
     pa.struct(
         {"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+        | {"n_unaligned": pa.int64(), "modified": pa.bool_()}
     )
 )
 # Runs of letters, and numbers. The "v" of "GPLv3" is a word of its own.
 _WORD = re.compile(r"[^\W\d_]+(?!(?<=[vV])\d)|[vV]|\d+(?:\.\d+)?")
-# A tag that names several licenses, such as "Apache-2.0 OR MIT", and the later names in it.
-_EXPRESSION = re.compile(
-    r"SPDX-License-Identifier:[ \t(]*[\w.+-]+(?:[ )]+(?:OR|AND|WITH)[ (]+[\w.+-]+)+", re.IGNORECASE
+# A tag with its expression, such as "(Apache-2.0 OR MIT) AND ISC", and the identifiers in that.
+_TAG = re.compile(
+    r"SPDX-License-Identifier:([ \t(]*[\w.+-]+(?:[ )]+(?:OR|AND|WITH)[ (]+[\w.+-]+)*)", re.IGNORECASE
 )
-_OPERAND = re.compile(r"[ )](?:OR|AND)[ (]+([\w.-]*\w)", re.IGNORECASE)
+_IDENTIFIER = re.compile(r"[^\W_](?:[\w.-]*[^\W_])?\+?")
+_OPERATORS = ("OR", "AND", "WITH")
 
 
 class _Wording(NamedTuple):
@@ -40,16 +46,20 @@ class _Wording(NamedTuple):
     marks: list[str]
     words: list[str]
     is_exact: bool
+    is_rider: bool
 
 
 class _Match(NamedTuple):
     """An alignment with the words ``first`` to ``last``. Its merit is matches less differences."""
 
-    merit: int
+    merit: float
     license: str
-    coverage: float
+    coverage: float | None
     first: int
     last: int
+    n_unaligned: int = 0
+    is_edited: bool = False
+    is_rider: bool = False
 
 
 def scan_licenses(
@@ -59,16 +69,22 @@ def scan_licenses(
 
     A match has a ``license``, its ``coverage`` (the share of the template's words that were
     aligned) and the characters ``start`` to ``end`` of the text, counted from 0 and without
-    ``end``. Matches come best first, then by identifier and place, and none overlaps a better one.
-    Case, punctuation and line breaks do not matter. A null or empty text has no matches.
+    ``end``. ``n_unaligned`` counts the text's words there that the template lacks. A license is
+    ``modified`` if MODIFYING_WORDS in a row are added or missing, or if the text holds a rider such
+    as a ban on commercial use. SPDX identifiers are declarations: they are reported as written,
+    known or not, and have no coverage.
+
+    Those come first, and the others best first, then by identifier and place. Only a rider may
+    overlap a better match. Case, punctuation and line breaks do not matter. A null or empty text
+    has no matches.
     """
     wordings = [
-        _Wording(own.license, _words(own.marks), _words(own.text), own.is_exact)
+        _Wording(own.license, _words(own.marks), _words(own.text), own.is_exact, own.is_rider)
         for own in templates
     ]
     are_marked = all(own.marks and set(own.marks) <= set(own.words) for own in wordings)
     require(bool(wordings) and are_marked, "each template needs marks that are among its words")
-    seeds = {wording.marks[0] for wording in wordings}
+    seeds = {"spdx", *(wording.marks[0] for wording in wordings)}
     seeds |= {written for written, word in SPELLINGS.items() if word in seeds}
     any_seed = "|".join(map(re.escape, sorted(seeds)))
 
@@ -101,24 +117,30 @@ def _scan(text: str, wordings: list[_Wording], min_coverage: float) -> list[tupl
     ]
     spans = [word.span() for word in _WORD.finditer(text)] if matches or "spdx" in places else []
     if "spdx" in places:
-        matches += _operands(text, spans, wordings)
+        matches += _declared(text, spans)
     found, taken = [], set()
     for match in sorted(matches, key=lambda match: (-match.merit, match.license, match.first)):
-        own = range(match.first, match.last + 1)
+        own = {(place, match.is_rider) for place in range(match.first, match.last + 1)}
         if taken.isdisjoint(own):
-            taken.update(own)
-            found.append((match.license, match.coverage, spans[own[0]][0], spans[own[-1]][1]))
-    return found
+            taken |= own
+            found.append(match)
+    has_rider = any(match.is_rider for match in found)
 
+    def reported(match: _Match) -> tuple:
+        start, end = spans[match.first][0], spans[match.last][1]
+        modified = not match.is_rider and (match.is_edited or has_rider)
+        return match.license, match.coverage, start, end, match.n_unaligned, modified
 
-def _operands(text: str, spans: list[tuple], wordings: list[_Wording]) -> Iterator[_Match]:
-    """The known licenses that a tag names after its first."""
-    known = {wording.license.lower(): wording.license for wording in wordings}
-    for tag in _EXPRESSION.finditer(text):
-        for operand in _OPERAND.finditer(text, *tag.span()):
-            if name := known.get(operand[1].lower()):
-                first, end = (bisect_left(spans, (place,)) for place in operand.span(1))
-                yield _Match(end - first, name, 1.0, first, end - 1)
+    return list(map(reported, found))
+
+
+def _declared(text: str, spans: list[tuple]) -> Iterator[_Match]:
+    """Every license and exception that an SPDX tag names."""
+    for tag in _TAG.finditer(text):
+        for name in _IDENTIFIER.finditer(text, *tag.span(1)):
+            if name[0].upper() not in _OPERATORS:
+                first, end = (bisect_left(spans, (place,)) for place in name.span())
+                yield _Match(math.inf, name[0], None, first, end - 1)
 
 
 def _matches(
@@ -137,9 +159,21 @@ def _matches(
         stretch = words[start : seed - n_before + size + slack]
         if seed <= reached or not set(stretch).issuperset(wording.marks):
             continue
-        aligned = [place for place, _ in align(stretch, wording.words)]
+        pairs = align(stretch, wording.words)
+        aligned = [place for place, _ in pairs]
         is_marked = {stretch[place] for place in aligned}.issuperset(wording.marks)
         if is_marked and len(aligned) >= min_coverage * size:
             first, reached = start + aligned[0], start + aligned[-1]
-            merit = 3 * len(aligned) - size - (reached - first + 1)
-            yield _Match(merit, wording.license, len(aligned) / size, first, reached)
+            n_unaligned, n_missing = reached - first + 1 - len(aligned), size - len(aligned)
+            sides = (aligned, [-1, *(place for _, place in pairs), size])
+            longest_gap = max(right - left - 1 for own in sides for left, right in pairwise(own))
+            yield _Match(
+                merit=len(aligned) - n_unaligned - n_missing,
+                license=wording.license,
+                coverage=len(aligned) / size,
+                first=first,
+                last=reached,
+                n_unaligned=n_unaligned,
+                is_edited=longest_gap >= MODIFYING_WORDS,
+                is_rider=wording.is_rider,
+            )

@@ -133,6 +133,8 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
         "get(matches, 0).coverage AS coverage",
         "get(matches, 0).start AS match_start",
         "get(matches, 0).end AS match_end",
+        "get(matches, 0).n_unaligned AS n_unaligned",
+        "array_contains(matches.modified, true) AS modified",
         "array_join(array_sort(array_distinct(matches.license)), ' ') AS licenses",
     )
 

@@ -1,4 +1,6 @@
 import itertools
+import random
+import re
 
 import pyarrow.parquet as pq
 from hypothesis import given
@@ -33,6 +35,53 @@ def test_an_alignment_ascends_over_equal_words(text, template):
     assert align(text, text) == [(n, n) for n in range(len(text))]
 
 
+def plain_alignment_size(text: list[str], template: list[str]) -> int:
+    """How many words the anchors and, in turn, the gaps between them align."""
+    anchors = [
+        (place, template.index(word))
+        for place, word in enumerate(text)
+        if text.count(word) == template.count(word) == 1
+    ]
+    chains = [[]]
+    for anchor in anchors:
+        before = (chain for chain in reversed(chains) if not chain or chain[-1][1] < anchor[1])
+        chains.append([*max(before, key=len), anchor])
+    chain = max(reversed(chains), key=len)
+    if not chain and text and template:
+        corners = [(0, 0), (len(text) - 1, len(template) - 1)]
+        chain = [(i, j) for i, j in corners if text[i] == template[j]][:1]
+    gaps = itertools.pairwise([(-1, -1), *chain, (len(text), len(template))] if chain else [])
+    inner = (plain_alignment_size(text[i + 1 : k], template[j + 1 : m]) for (i, j), (k, m) in gaps)
+    return len(chain) + sum(inner)
+
+
+def test_coverage_is_that_of_a_plain_recursive_alignment(spark):
+    rng, template, texts = random.Random(0), re.findall("[a-z]+", TEMPLATES[0].text.lower()), []
+    for n_edits in range(25):
+        # Made-up changes to the wording of a license.
+        words = template.copy()
+        for at in rng.sample(range(75, 135), n_edits):
+            words[at : at + 1] = rng.choices(["the", "of", "or", "foo"], k=rng.randint(0, 2))
+        texts.append(words)
+    found = scan_licenses(documents(spark, list(enumerate(map(" ".join, texts)))), TEMPLATES[:1])
+    assert [matches[0].coverage for _, matches in sorted(found.collect())] == [
+        plain_alignment_size(words, template) / len(template) for words in texts
+    ]
+
+
+def test_added_conditions_mark_a_license_as_modified(spark):
+    # Made-up conditions.
+    mit, ban = TEMPLATES[0].text, "The Software may not be used for any commercial purpose."
+    within = [mit.replace("conditions:", f"conditions: {own}") for own in (ban, prose(1, 6))]
+    found = scan(spark, [f"{mit} {ban}", *within, mit])
+    assert [[(own.license, own.n_unaligned, own.modified) for own in row] for row in found] == [
+        [("MIT", 0, True), ("LicenseRef-Non-Commercial", 0, False)],
+        [("MIT", 10, True), ("LicenseRef-Non-Commercial", 0, False)],
+        [("MIT", 6, True)],
+        [("MIT", 0, False)],
+    ]
+
+
 def test_words_become_anchors_within_gaps():
     text, template = "x the y cat z the w dog the".split(), "the cat the dog".split()
     assert align(text, template) == [(1, 0), (3, 1), (5, 2), (7, 3)]
@@ -64,9 +113,16 @@ def test_tags_and_bare_names_are_notices(spark):
     expected = {
         "// SPDX-License-Identifier: MIT": ["MIT"],
         "SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
-        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
         "SPDX-License-Identifier: (Apache-2.0 OR MIT) AND ISC": ["Apache-2.0", "ISC", "MIT"],
-        "SPDX-License-Identifier: Zlib OR MIT": ["MIT"],
+        "SPDX-License-Identifier: Zlib OR MIT": ["MIT", "Zlib"],
+        "SPDX-License-Identifier: MIT AND SSPL-1.0 */": ["MIT", "SSPL-1.0"],
+        "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License": [
+            "BSD-3-Clause-No-Nuclear-License"
+        ],
+        "SPDX-License-Identifier: BUSL-1.1.": ["BUSL-1.1"],
+        "CC BY-NC 2.5": ["CC-BY-NC-2.5"],
+        "https://creativecommons.org/licenses/by-nc/4.0/": ["CC-BY-NC-4.0"],
         "MIT License": ["MIT"],
         "Licensed under Apache 2.0": ["Apache-2.0"],
         "LGPLv2.1": ["LGPL-2.1"],
@@ -88,7 +144,7 @@ def test_a_full_license_is_matched_to_the_end_of_its_disclaimer(spark):
     contract, negligence or other tortious action, arising out of or in connection with the use or
     performance of this software"""
     found = scan(spark, [f"{text}. {prose(1, 50)}" for text in (full, terms)])
-    assert found == [[("ISC", 1.0, 0, len(text))] for text in (full, terms)]
+    assert found == [[("ISC", 1.0, 0, len(text), 0, False)] for text in (full, terms)]
 
 
 def test_odd_rows_have_no_matches(spark):
