@@ -74,8 +74,7 @@ class Ranker:
         if not self.weights:
             return F.lit(0.0)
         weights = np.array(self.weights)
-        strength = per_document(lambda content: _features(content) @ weights, "double")(utf8(text))
-        return F.greatest(F.least(strength, F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
+        return per_document(lambda content: _features(content) @ weights, "double")(utf8(text))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the weights as the folder's next version, to rank later batches without a fit."""
@@ -150,7 +149,8 @@ def rank_documents(
 
 def _quantiles(ranked: DataFrame, shares: np.ndarray) -> np.ndarray:
     """Quantiles of all strengths, rounded down to a step, from a histogram of bounded size."""
-    step = F.floor(F.col("strength") / STRENGTH_STEP).alias("step")
+    within_bins = F.greatest(F.least("strength", F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
+    step = F.floor(within_bins / STRENGTH_STEP).alias("step")
     histogram = sorted(ranked.groupBy(step).count().collect())
     steps, counts = np.array(histogram or [(0, 1)]).T
     return steps[np.searchsorted(counts.cumsum(), shares * counts.sum(), "right")] * STRENGTH_STEP

@@ -33,7 +33,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the chance that the whole text is toxic, without a shuffle.
 
-        The text alone decides. A null or empty one is scored as a text without any hit.
+        The text alone decides. A null or empty one is scored as a text without any hit. The
+        calibration is flat wherever its examples agree, so many texts tie, and tied texts are
+        always on the same side of a threshold.
         """
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
@@ -68,9 +70,7 @@ class ToxicityModel:
         return cls(facts["base_rate"], lexicon, trees, calibration)
 
 
-def fit_toxicity(
-    examples: DataFrame, n_trees: int = 20, depth: int = 3, max_terms: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, n_trees: int = 20, depth: int = 3) -> ToxicityModel:
     """Fit a model to a bounded table from :func:`cladewise.llm.examples.labelled_texts`.
 
     The examples are dealt into folds. Each is measured with a lexicon that the other folds gave,
@@ -83,7 +83,7 @@ def fit_toxicity(
     if not all(label_counts(examples.where("fold > 0"))):
         return ToxicityModel(base_rate)
 
-    *fold_lexicons, lexicon = _learn_lexicons(examples, n_toxic / n_clean, max_terms)
+    *fold_lexicons, lexicon = _learn_lexicons(examples, n_toxic / n_clean)
     measured = examples.select("fold", "label", _features(fold_lexicons, F.col("fold")))
     measured = in_fixed_order(measured)
     booster = GBTClassifier(
@@ -109,10 +109,10 @@ def _votes(trees: GBTClassificationModel, measured: DataFrame) -> DataFrame:
     return voted.withColumn("vote", vector_to_array("probability")[1])
 
 
-def _learn_lexicons(examples: DataFrame, toxic_per_clean: float, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, toxic_per_clean: float) -> list[Lexicon]:
     """For each fold the lexicon of the other folds, and last that of all examples.
 
-    Together they hold at most ``max_terms`` terms: those that the most toxic texts use.
+    Every term that marks toxic texts is kept; the bound on the examples bounds them too.
     """
     is_toxic = F.col("label") == 1
 
@@ -129,13 +129,9 @@ def _learn_lexicons(examples: DataFrame, toxic_per_clean: float, max_terms: int)
     learned = (
         examples.select("fold", "label", F.inline(terms("text")))
         .groupBy("term", "is_stem")
-        .agg(
-            F.array(*map(marks_toxic, range(N_FOLDS + 1))).alias("marks"),
-            F.count_if(is_toxic).alias("n_toxic"),
-        )
+        .agg(F.array(*map(marks_toxic, range(N_FOLDS + 1))).alias("marks"))
         .where(F.array_contains("marks", True))
-        .orderBy(F.desc("n_toxic"), "term", "is_stem")
-        .take(max_terms)
+        .collect()
     )
     return [
         Lexicon(

@@ -1,5 +1,6 @@
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,34 @@ def test_preferences_rank_new_texts_and_a_quantile_cuts_them(spark):
     odd = rows_of(rank_documents(documents(spark, odd_rows()), ranker, 0.5), "score")
     assert len(odd) == len(odd_rows()) and all(0 <= score <= 1 for (score,) in odd)
     assert rank_documents(documents(spark, []), ranker, 0.5).isEmpty()
+
+
+def test_the_weights_minimise_the_logistic_loss_of_the_preferences(spark):
+    rng, penalty = np.random.default_rng(0), 0.002
+    gaps = rng.normal(size=(400, 3))
+    gaps *= np.sign(gaps @ [2, -1, 0] + rng.logistic(size=400))[:, None]
+    preferences = spark.createDataFrame([(gap, [0.0] * 3) for gap in gaps.tolist()])
+    weights, variances = np.zeros(3), np.vstack([gaps, -gaps]).var(axis=0, ddof=1)
+    for _ in range(3000):
+        weights += gaps.T @ (1 / (1 + np.exp(gaps @ weights))) / 400 - penalty * variances * weights
+    found = fit_ranker(preferences.toDF("better", "worse"), penalty)
+    assert found.weights == pytest.approx(weights, abs=1e-3)
+
+
+def test_very_strong_texts_do_not_tie(spark):
+    docs = documents(spark, [(n, prose(n, 50 * n)) for n in range(1, 5)])
+    n_features = len(docs.select(features("text")).first()[0])
+    by_length = Ranker((1000.0, *[0.0] * (n_features - 1)))
+    scores = [score for _, score in rows_of(rank_documents(docs, by_length, 0), "doc_id", "score")]
+    assert scores == sorted(set(scores))
+
+
+def test_toxicity_scores_are_the_shares_among_the_calibrating_examples(spark):
+    # A made-up insult, which is meant as one in only some of the texts that use it.
+    rows = [(prose(n, 40) + " grumzak" * (n % 4), int(n % 4 > n // 4 % 5)) for n in range(600)]
+    examples = spark.createDataFrame([(text.encode(), n) for text, n in rows], ["text", "label"])
+    calibrating = examples.where("pmod(xxhash64(text), 4) = 0").toDF("text", "doc_id")
+    scored = fit_toxicity(examples, n_trees=3).score(calibrating)
+    steps = scored.groupBy("score").agg(F.sum("doc_id"), F.count("*")).collect()
+    # The calibration has one further example at either end.
+    assert sum(abs(score * n - n_toxic) for score, n_toxic, n in steps) <= 2 <= len(steps)
