@@ -1,12 +1,10 @@
 """Web archives (WARC 1.1, ISO 28500) with one gzip member per record, written and read in tasks."""
 
-import itertools
 import math
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -17,7 +15,8 @@ from cladewise.llm.text import utf8
 from cladewise.llm.warc_ranges import Record, records_in_range
 from cladewise.operators.skew import lookup
 from cladewise.session import size_setting, task_count
-from cladewise.sources.textfiles import existing, shared_folder, task_file_system, write_file
+from cladewise.sources.file_systems import existing, task_file_system
+from cladewise.sources.named_files import save_files
 from cladewise.storage import Location, materialize, stored_bytes
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
@@ -51,19 +50,7 @@ def write_warc(
 
     Each task writes one file under a name of its own, so a repeated task replaces its first try.
     """
-    location = Location(pages.sparkSession, folder)
-    require(not location.glob("*"), f"{folder} is not empty")
-    location.make_folder()
-    target = location.qualified()
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record.as_buffer() for batch in batches for record in batch["record"])
-        if first := list(itertools.islice(records, 1)):
-            file_system, base = shared_folder(target)
-            path = f"{base}/part-{TaskContext.get().partitionId():06}.warc.gz"
-            write_file(file_system, path, itertools.chain(first, records))
-        yield from ()
-
+    require(not Location(pages.sparkSession, folder).glob("*"), f"{folder} is not empty")
     pages = pages.select("page_id", "url", utf8("html").alias("payload"))
     pages = pages.withColumn("content", F.sha2("payload", 256))
     originals = (
@@ -73,8 +60,10 @@ def write_warc(
         .where("copies > 1")
         .drop("copies")
     )
-    records = lookup(pages, materialize(originals), ["content"], "left").select(_record(crawled_at))
-    records.mapInArrow(write_partition, "written boolean").write.save(format="noop", mode="append")
+    name = F.format_string("part-%06d.warc.gz", F.spark_partition_id()).alias("file")
+    pages = lookup(pages, materialize(originals), ["content"], "left")
+    records = pages.select(name, _record(crawled_at).alias("content"))
+    save_files(records, folder, member_per_row=True)
 
 
 def _record(crawled_at: datetime) -> Column:
@@ -102,7 +91,7 @@ def _record(crawled_at: datetime) -> Column:
     }
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
     header = utf8(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines))
-    return F.concat(header, F.lit(b"\r\n\r\n"), block, F.lit(b"\r\n\r\n")).alias("record")
+    return F.concat(header, F.lit(b"\r\n\r\n"), block, F.lit(b"\r\n\r\n"))
 
 
 def read_warc(spark: SparkSession, folder: str, range_bytes: int | None = None) -> DataFrame:

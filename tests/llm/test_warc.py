@@ -1,6 +1,7 @@
 import gzip
 import random
 import tracemalloc
+import zlib
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -131,3 +132,30 @@ def test_the_query_matches_its_sql(spark, tmp_path, n_pages):
     folder = write_tables(tmp_path, pages=table_of(rows, PAGES))
     found = queries.archived_pages(spark, folder).toArrow()
     assert_same_table(found, run_sql(folder, statements.ARCHIVED_PAGES))
+
+
+def read_from_the_start(content: bytes) -> list[tuple[int, bytes]]:
+    """Each member's offset and block, by inflating one after another."""
+    found, rest = [], content
+    while rest:
+        inflater = zlib.decompressobj(31)
+        head, _, body = inflater.decompress(rest).partition(b"\r\n\r\n")
+        fields = dict(line.split(b": ") for line in head.split(b"\r\n")[1:])
+        found.append((len(content) - len(rest), body[: int(fields[b"Content-Length"])]))
+        rest = inflater.unused_data
+    return found
+
+
+@pytest.mark.parametrize("split_bytes", [211, 5_000])
+def test_tasks_find_the_records_that_one_pass_from_the_start_finds(spark, tmp_path, split_bytes):
+    rng = random.Random(split_bytes)
+
+    def payload() -> bytes:
+        # Made-up decoys: the magic bytes, and whole members that are stored without compression.
+        decoys = [GZIP_MAGIC, member(b"within"), rng.randbytes(rng.randrange(900))]
+        return b"".join(rng.choices(decoys, k=rng.randrange(5)))
+
+    content = b"".join(member(payload(), rng.choice([0, 6])) for _ in range(150))
+    (tmp_path / "crawl.warc.gz").write_bytes(content)
+    records = warc.read_warc(spark, str(tmp_path), split_bytes)
+    assert rows_of(records, "offset", "payload") == read_from_the_start(content)
