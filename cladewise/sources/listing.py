@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cladewise.operators.skew import number_all
 from cladewise.session import task_count
-from cladewise.sources.textfiles import existing, shared_folder
+from cladewise.sources.file_systems import existing, shared_folder
 from cladewise.storage import Location, materialize_measured
 
 # A task goes on into this many folders that it has found itself, and leaves the others to the next
@@ -32,6 +32,15 @@ def list_files(spark: SparkSession, source: str, suffixes: tuple[str, ...]) -> D
     folder, pattern = source, "**"
     if not Location(spark, source).exists() and (wild := re.search(r"[^/]*[*?]", source)):
         folder, pattern = source[: wild.start()] or ".", source[wild.start() :]
+    numbered = number_all(walk_files(spark, folder, pattern, suffixes), ["path"], "file_no")
+    base = F.lit(f"{Location(spark, folder).qualified()}/")
+    return numbered.withColumn("uri", F.concat(base, "path"))
+
+
+def walk_files(
+    spark: SparkSession, folder: str, pattern: str = "**", suffixes: tuple[str, ...] = ("",)
+) -> DataFrame:
+    """A stored table of the ``path``, ``bytes`` and ``modified`` of a folder's matching files."""
     pieces = re.split(f"({'|'.join(map(re.escape, WILDCARDS))})", pattern)
     matches = re.compile("".join(WILDCARDS.get(p) or re.escape(p) for p in pieces), re.DOTALL)
     qualified = existing(spark, folder).qualified()
@@ -61,7 +70,6 @@ def list_files(spark: SparkSession, source: str, suffixes: tuple[str, ...]) -> D
         )
         files = level if files is None else files.union(level)
         if not found["n_folders"]:
-            numbered = number_all(files.where("bytes IS NOT NULL"), ["path"], "file_no")
-            return numbered.withColumn("uri", F.concat(F.lit(f"{qualified}/"), "path"))
+            return files.where("bytes IS NOT NULL")
         n_tasks = min(found["n_folders"], task_count(spark))
         folders = level.where("bytes IS NULL").repartition(n_tasks, "path")

@@ -1,47 +1,27 @@
-"""Folders of named text files, written and read by the executors.
+"""Folders of named text files, written and read by the executors."""
 
-Other tools expect files such as ``S1/species.tsv``, which Spark's own writers cannot name. So
-tasks write them through pyarrow's file systems (local or mounted, HDFS, S3, GCS, Azure).
-"""
-
-import gzip
-import itertools
 import posixpath
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from urllib.parse import quote
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cladewise.errors import require
-from cladewise.functions.batches import stretches_of
 from cladewise.functions.text import ColumnOrName, as_column, joined_line
 from cladewise.operators.skew import lookup
 from cladewise.session import size_setting, task_count
+from cladewise.sources.file_systems import existing
 from cladewise.sources.filenames import below_first_folder, file_name, first_folder
+from cladewise.sources.listing import walk_files
+from cladewise.sources.named_files import join_files, save_files
 from cladewise.storage import (
     Location,
     is_far_below,
-    materialize,
     materialize_measured,
     scratch_folder,
     scratch_scope,
 )
 
 PART_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-COPY_BYTES = 8 << 20
-
-
-def task_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
-    """The pyarrow file system and path for a qualified Hadoop path."""
-    scheme, _, path = qualified.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, '/:@')}")
 
 
 def fragments_of(rows: DataFrame, template: str, text: Column, *keep: str) -> DataFrame:
@@ -69,44 +49,14 @@ def write_files(
             headers.withColumn("section", F.lit(0)), allowMissingColumns=True
         )
     spark = fragments.sparkSession
-    target = _new_folder(spark, folder)
     with scratch_scope(spark):
         large = _large_files(fragments) if divisible else None
         if large is None:
             by_file = fragments.repartition(task_count(spark), "file")
-            _run(_write_sorted(by_file.sortWithinPartitions("file", *order), target))
+            in_order = by_file.sortWithinPartitions("file", *order)
+            save_files(in_order.selectExpr("file", "text AS content"), folder)
         else:
-            _write_in_parts(lookup(fragments, large, ["file"], "left"), target, order)
-
-
-def _new_folder(spark: SparkSession, folder: str) -> str:
-    location = Location(spark, folder)
-    location.make_folder()
-    return location.qualified()
-
-
-def shared_folder(qualified: str) -> tuple[fs.FileSystem, str]:
-    """Like :func:`task_file_system`, for a folder that the job has found or made for its tasks."""
-    file_system, path = task_file_system(qualified)
-    is_unseen = qualified.startswith("file:") and not file_system.get_file_info(path).mtime
-    require(not is_unseen, f"an executor cannot see {path}; use a shared file system")
-    return file_system, path
-
-
-def _run(effects: DataFrame) -> None:
-    effects.write.format("noop").mode("append").save()
-
-
-def _write_sorted(fragments: DataFrame, target: str) -> DataFrame:
-    """Write each task's stretches of one ``file``, and return their names."""
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = shared_folder(target)
-        for name, pieces in stretches_of(batches, "file"):
-            write_file(file_system, f"{base}/{name}", map(_joined_text, pieces))
-            yield pa.record_batch({"name": [name]})
-
-    return fragments.select("file", "text").mapInArrow(write_partition, "name string")
+            _write_in_parts(lookup(fragments, large, ["file"], "left"), folder, order)
 
 
 def _large_files(fragments: DataFrame) -> DataFrame | None:
@@ -118,68 +68,21 @@ def _large_files(fragments: DataFrame) -> DataFrame | None:
     return large if found["n"] else None
 
 
-def _write_in_parts(measured: DataFrame, target: str, order: Sequence[ColumnOrName]) -> None:
+def _write_in_parts(measured: DataFrame, folder: str, order: Sequence[ColumnOrName]) -> None:
     """Range-partition so that only files with ``bytes`` are cut, then join each file's parts."""
     spark = measured.sparkSession
-    store = _new_folder(spark, scratch_folder(spark, "parts"))
+    store = scratch_folder(spark, "parts")
     cuts = (F.when(F.col("bytes").isNotNull(), as_column(key)) for key in order)
+    in_order = measured.repartitionByRange("file", *cuts).sortWithinPartitions("file", *order)
+    part = "format_string('%07d/%s', spark_partition_id(), file) AS file"
+    save_files(in_order.selectExpr(part, "text AS content"), store)
     parts = (
-        measured.repartitionByRange("file", *cuts)
-        .sortWithinPartitions("file", *order)
-        .withColumn("file", F.format_string("%07d/%s", F.spark_partition_id(), "file"))
-    )
-
-    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (source, stored), (file_system, base) = shared_folder(store), shared_folder(target)
-
-        def content(name: str) -> Iterator[pa.Buffer]:
-            with source.open_input_stream(f"{stored}/{name}", compression=None) as stream:
-                while block := stream.read_buffer(COPY_BYTES):
-                    yield block
-
-        for file, pieces in stretches_of(batches, "file"):
-            names = (name for piece in pieces for name in piece["name"].to_pylist())
-            blocks = itertools.chain.from_iterable(map(content, names))
-            _write_bytes(file_system, f"{base}/{file}", blocks)
-        yield from ()
-
-    _run(
-        materialize(_write_sorted(parts, store))
-        .withColumn("file", F.substr("name", F.instr("name", "/") + 1))
+        walk_files(spark, store)
+        .selectExpr("substr(path, instr(path, '/') + 1) AS file", "path AS part")
         .repartition(task_count(spark), "file")
-        .sortWithinPartitions("file", "name")
-        .mapInArrow(join_parts, "written boolean")
+        .sortWithinPartitions("file", "part")
     )
-
-
-def _joined_text(rows: pa.RecordBatch) -> pa.Buffer:
-    texts = pa.ListArray.from_arrays([0, len(rows)], rows["text"].fill_null("").cast(pa.binary()))
-    return pc.binary_join(texts, b"")[0].as_buffer()
-
-
-def write_file(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -> None:
-    """Write one file from a task. If its name ends in ``.gz``, each block is a gzip member."""
-    if path.endswith(".gz"):
-        blocks = (gzip.compress(block, compresslevel=1, mtime=0) for block in blocks)
-    _write_bytes(file_system, path, blocks)
-
-
-def _write_bytes(file_system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -> None:
-    """Write under a hidden name and rename, so a lost or repeated task leaves no torn file.
-
-    An attempt that fails takes its draft back.
-    """
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    file_system.create_dir(folder)
-    stream = file_system.open_output_stream(draft, compression=None)
-    try:
-        with stream:
-            stream.writelines(blocks)
-        file_system.move(draft, path)
-    except BaseException:
-        file_system.delete_file(draft)
-        raise
+    join_files(parts, folder, store)
 
 
 def restore_lines(lines: DataFrame, folder: str, template: str) -> None:
@@ -192,12 +95,6 @@ def restore_lines(lines: DataFrame, folder: str, template: str) -> None:
     write_files(rows.where(~is_first), folder, ["line_no"], first_lines, divisible=True)
 
 
-def existing(spark: SparkSession, path: str) -> Location:
-    location = Location(spark, path)
-    require(location.exists(), f"input not found: {path}")
-    return location
-
-
 def relative_path(spark: SparkSession, folder: str, uri: ColumnOrName) -> Column:
     """The still escaped path below ``folder`` of the file that a scanned URI belongs to."""
     location = Location(spark, folder)

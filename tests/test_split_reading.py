@@ -5,11 +5,10 @@ import itertools
 import random
 
 import pytest
-from pyarrow import fs
 from pyspark.sql import functions as F
 
 from cladewise.operators import skew
-from cladewise.sources import fastq, listing, textfiles
+from cladewise.sources import fastq, listing
 from cladewise.sources.gzip_members import member_segments
 from tests.brute_force import random_bases
 from tests.comparison import plan_of, rows_of
@@ -96,13 +95,3 @@ def test_a_tree_gets_the_same_numbers_level_by_level(spark, tmp_path, monkeypatc
     found = rows_of(listing.list_files(spark, str(tmp_path), (".x",)), "file_no", "path", "bytes")
     wanted = [name for name in names if name.endswith(".x")]
     assert found == [(n, name, len(name.encode())) for n, name in enumerate(wanted)]
-
-
-def test_a_failed_attempt_leaves_no_draft(tmp_path):
-    def blocks():
-        yield b"the first half"
-        raise ConnectionError("a made-up stop")
-
-    with pytest.raises(ConnectionError):
-        textfiles.write_file(fs.LocalFileSystem(), f"{tmp_path}/a.txt", blocks())
-    assert not list(tmp_path.iterdir())
