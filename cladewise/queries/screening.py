@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cladewise.operators import sketches
+from cladewise.operators import relatives, sketches
 from cladewise.queries.study import SCHEME, Study
 
 
@@ -35,4 +35,4 @@ def genome_containment(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of samples with largely the same content, such as one extract under two names."""
-    return sketches.related_samples(sketches.sample_sketches(Study(spark, folder).reads, SCHEME))
+    return relatives.related_samples(sketches.sample_sketches(Study(spark, folder).reads, SCHEME))

@@ -5,9 +5,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from cladewise.operators import reads, sketches
+from cladewise.operators import reads, relatives
 from cladewise.queries import profiling, screening, sql
 from cladewise.queries.study import Study
 from tests import brute_force
@@ -111,10 +112,63 @@ def test_a_study_of_mildly_alike_samples_gives_few_candidates(spark):
     rows = [(name, sorted(own)) for name, own in (study | reruns | blanks).items()]
     drawn = spark.createDataFrame(rows, "sample_id string, hashes array<bigint>")
     related = {(name.split()[0], name) for name in reruns} | {*itertools.combinations(blanks, 2)}
-    found = rows_of(sketches.candidate_pairs(drawn, 0.5))
+    found = rows_of(relatives.candidate_pairs(drawn, 0.5))
     assert set(found) >= related and len(found) <= len(related) + 50
 
 
+def test_crowded_bands_branch_and_keep_every_related_pair(spark):
+    rng = random.Random(1)
+
+    def hashes(n: int) -> list[int]:
+        return [rng.getrandbits(63) for _ in range(n)]
+
+    # A shared host gives any two samples an index of 0.38, and each has 0.6 with its rerun.
+    host = hashes(770)
+    study = {f"s{n}": host + hashes(630) for n in range(600)}
+    reruns = {f"s{n} again": study[f"s{n}"][:-350] + hashes(350) for n in range(200)}
+    columns = {"sample_id": [*study, *reruns], "hashes": map(sorted, (study | reruns).values())}
+    drawn = spark.createDataFrame(pa.table({name: [*own] for name, own in columns.items()}))
+    signed = relatives.signatures(drawn)
+
+    def n_comparisons(crowd: int) -> int:
+        sizes = relatives.band_members(signed, crowd).groupBy("band").count()
+        return sum(math.comb(size, 2) for _, size in sizes.collect())
+
+    assert n_comparisons(crowd=8) < n_comparisons(crowd=1000) / 2
+    related = {(name.split()[0], name) for name in reruns}
+    assert set(rows_of(relatives.candidate_pairs(drawn, 0.5, crowd=8))) >= related
+
+
+def test_a_crowd_of_related_samples_is_left_whole(spark):
+    rng = random.Random(2)
+    shared = [rng.getrandbits(63) for _ in range(1000)]
+    rows = [(f"s{n:02}", sorted(rng.sample(shared, 950))) for n in range(30)]
+    drawn = spark.createDataFrame(rows, "sample_id string, hashes array<bigint>")
+    everyone = [*itertools.combinations([name for name, _ in rows], 2)]
+    assert rows_of(relatives.candidate_pairs(drawn, 0.5, crowd=4)) == everyone
+
+
+@pytest.mark.parametrize("session_name", ["spark", "cramped"])
+def test_equal_sketches_are_searched_once_and_still_give_all_pairs(
+    request, monkeypatch, session_name
+):
+    rng = random.Random(3)
+    one, other = ([rng.getrandbits(63) for _ in range(100)] for _ in range(2))
+    kinds = [one, one[:90], other]
+    sets = {f"s{n:02}": set(kinds[n % 3]) for n in range(20)}
+    rows = [(name, sorted(own)) for name, own in sets.items()]
+    session = request.getfixturevalue(session_name)
+    drawn = session.createDataFrame(rows, "sample_id string, hashes array<bigint>")
+    searched, sign = [], relatives.signatures
+    monkeypatch.setattr(relatives, "signatures", lambda own: searched.append(own) or sign(own))
+    assert rows_of(relatives.related_samples(drawn)) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in itertools.combinations(sets, 2)
+        if sets[a] & sets[b]
+    ]
+    assert [own.count() for own in searched] == [len(kinds)]
+
+
 def test_a_draw_is_exact_uniform_and_repeatable(spark, supplied):
     query = "-- uses: reads\nSELECT sample_id, list_sort(list(record_id)) FROM reads GROUP BY 1"
     ids = dict(supplied.rows(query))
