@@ -21,6 +21,7 @@ from cladewise.storage import (
     Version,
     VersionedFolder,
     bucket_count,
+    enough_buckets,
     materialize,
     read_bucketed,
     read_table,
@@ -97,8 +98,8 @@ class LibraryFolder:
                 lambda: write_table(subtree_above(tree, contigs), version / "taxonomy"),
                 lambda: contigs.agg(F.sum("length")).first()[0] or 0,
             )
-            n_bytes = n_bases * scheme.density * ENTRY_BYTES
-            layout = ("minimizer", self._enough_buckets(task_count(self.spark), n_bytes))
+            needed = n_bases * scheme.density * ENTRY_BYTES / BUCKET_BYTES
+            layout = ("minimizer", enough_buckets(self.spark, task_count(self.spark), needed))
             entries = index.build_index(contigs, taxonomy, scheme)
             entries = write_bucketed(entries, version / "table", *layout)
             library = Library(entries, taxonomy, scheme)
@@ -117,8 +118,8 @@ class LibraryFolder:
             added = materialize(index.build_index(contigs, taxonomy, old.scheme))
             changes = index.index_changes(old.index, added, taxonomy)
             changes = write_table(changes, version / "changes")
-            n_bytes = stored_bytes(old.index) + stored_bytes(changes)
-            layout = ("minimizer", self._enough_buckets(n_buckets, n_bytes))
+            needed = (stored_bytes(old.index) + stored_bytes(changes)) / BUCKET_BYTES
+            layout = ("minimizer", enough_buckets(self.spark, n_buckets, needed))
             entries = index.apply_changes(old.index, changes)
             entries = write_bucketed(entries, version / "table", *layout, aligned=True)
             self._write_prefilter(Library(entries, taxonomy, old.scheme), version)
@@ -132,13 +133,6 @@ class LibraryFolder:
             write_distribution(stored, version / "files")
         return stored
 
-    def _enough_buckets(self, n_buckets: int, n_bytes: float) -> int:
-        """Double a number of buckets until they hold the bytes, so that each splits an old one."""
-        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        while n_buckets * BUCKET_BYTES < n_bytes and 2 * n_buckets <= most:
-            n_buckets *= 2
-        return n_buckets
-
     def _prefilter_path(self, version: Version) -> str:
         """A filter is sized for one broadcast limit; a session with another makes its own."""
         return version / f"prefilter/{broadcast_limit(self.spark)}"

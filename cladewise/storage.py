@@ -240,6 +240,14 @@ def write_bucketed(
     return read_bucketed(spark, path)
 
 
+def enough_buckets(spark: SparkSession, n_buckets: int, needed: float) -> int:
+    """Double a number of buckets until there are enough, so that each new one splits an old one."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    while n_buckets < needed and 2 * n_buckets <= most:
+        n_buckets *= 2
+    return n_buckets
+
+
 def bucket_count(spark: SparkSession, path: str) -> int:
     return Location(spark, f"{path}/{SCHEMA_FILE}").read_json()["buckets"][1]
 
