@@ -6,5 +6,6 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator
 - Every input row gets a result, also if its id is null or the row is repeated.
 - An empty table gives an empty result with the usual columns.
 - Other columns never disturb an operator, whatever their names. Operators that return documents
-  carry them along unchanged, and operators that return findings leave them out.
+  carry them along unchanged, and operators that return findings leave them out. The one exception
+  is an int or bigint ``n_chars``, which is taken for the text's length and follows it.
 """

@@ -26,7 +26,7 @@ def unboxed(rows: DataFrame, **replaced: Column) -> DataFrame:
 def without_lines(rows: DataFrame, **added: Column) -> DataFrame:
     """Boxed documents without the lines that the array ``dropped`` numbers from 0.
 
-    If there is a column ``n_chars``, it is measured anew wherever the text has changed.
+    A column ``n_chars`` of type int or bigint is measured anew wherever the text has changed.
     """
 
     def remainder(lines: Column) -> Column:
@@ -37,8 +37,8 @@ def without_lines(rows: DataFrame, **added: Column) -> DataFrame:
     # As the argument of a lambda the text is split once, and not again for each of its lines.
     shortened = F.transform(F.array(F.split("row.text", "\n")), remainder)[0]
     rows = rows.withColumn("text", F.when(is_changed, shortened).otherwise(F.col("row.text")))
-    fields = rows.schema["row"].dataType
-    if "n_chars" in fields.names:
-        length = F.length("text").cast(fields["n_chars"].dataType)
+    kinds = {field.name: field.dataType.simpleString() for field in rows.schema["row"].dataType}
+    if kinds.get("n_chars") in ("int", "bigint"):
+        length = F.length("text").cast(kinds["n_chars"])
         added["n_chars"] = F.when(is_changed, length).otherwise(F.col("row.n_chars"))
     return unboxed(rows, text=F.col("text"), **added)

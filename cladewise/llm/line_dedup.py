@@ -7,7 +7,6 @@ that loses every line has the empty text, and a null text stays null.
 """
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +19,38 @@ from cladewise.operators.skew import bypassing_join, lookup
 from cladewise.session import task_count
 from cladewise.storage import (
     VersionedFolder,
+    bucket_count,
+    enough_buckets,
     materialize,
     materialize_measured,
     read_bucketed,
+    read_table,
+    stored_bytes,
     write_bucketed,
 )
 
+# A run has enough buckets for none to exceed this size.
+BUCKET_BYTES = 64 << 20
+
 
 class LineRuns:
     """In how many documents each line has been seen, stored as levelled sorted runs of hashes.
 
-    All runs have the same hash buckets, so merging them or joining with them shuffles none of the
-    history. A batch adds a run at level 0, and ``fan_in`` runs of a level are compacted into one of
-    the next. Each change is a new version of the folder, whose done mark lists the runs in use; a
-    job that stops leaves the previous state, and a batch that is added again is not counted twice.
+    A batch adds a run at level 0, and ``fan_in`` runs of a level are compacted into one of the
+    next. A run holds totals up to its time, so the greatest count of a line is the true one, and a
+    line that has reached ``min_docs`` enters no later run. Each run has as many hash buckets as its
+    size asks for. A batch is brought to those and merged with them, so the history is not shuffled.
+
+    Each change is a new version of the folder, whose done mark lists the runs in use. A job that
+    stops leaves the previous state, and a batch that is added again is not counted twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_docs: int = 10, fan_in: int = 4):
         require(min_docs >= 2 and fan_in >= 2, "min_docs and fan_in must be at least 2")
         self._folder = VersionedFolder(spark, folder)
-        self._fan_in = fan_in
-        fresh = {"min_docs": min_docs, "n_buckets": task_count(spark), "levels": [], "batches": []}
-        self._state = self._folder.facts() or fresh
+        self._spark, self._fan_in = spark, fan_in
+        self._is_repeated = F.col("n_docs") >= min_docs
+        self._state = self._folder.facts() or {"min_docs": min_docs, "levels": [], "batches": []}
         require(self._state["min_docs"] == min_docs, f"{folder} was made for another min_docs")
 
     @property
@@ -56,30 +65,58 @@ class LineRuns:
 
     def repeated(self) -> DataFrame:
         """Each ``line_hash`` that has been seen in ``min_docs`` documents or more."""
-        counts = self._merged([run for level in self.levels for run in level])
-        return counts.where(F.col("n_docs") >= self._state["min_docs"]).select("line_hash")
+        return self._rows_of(self.levels).where(self._is_repeated).select("line_hash")
+
+    def repeated_among(self, lines: DataFrame) -> DataFrame:
+        """Those of :meth:`repeated` that some of the lines have."""
+        totals = self._with_totals(lines.select("line_hash").distinct(), self._runs())
+        return totals.where(self._is_repeated).select("line_hash")
 
     def add(self, lines: DataFrame, batch_id: str) -> None:
-        """Count a batch's lines, but for those that are already known to be repeated."""
+        """Count a batch's stored lines, but for those that are already known to be repeated."""
         if batch_id in self.batches:
             return
-        counts = lines.groupBy("line_hash").agg(F.count_distinct(*ROW_KEY).alias("n_docs"))
-        if self.levels:
-            counts = counts.join(self.repeated().hint("merge"), "line_hash", "left_anti")
-        self._publish(counts, 0, batch_id)
-        while full := [n for n, runs in enumerate(self.levels) if len(runs) >= self._fan_in]:
-            self._publish(self._merged(self.levels[full[0]]), full[0] + 1)
-
-    def _merged(self, runs: list[int]) -> DataFrame:
-        require(bool(runs), f"{self._folder.path} holds no batch")
-        tables = (read_bucketed(self._folder.spark, self._folder.version(n) / "run") for n in runs)
-        # The filter drops nothing. Without it, Spark 4.1 unites the bare columnar scans end to end
-        # while still planning as if their buckets had been lined up, and the sums come out wrong.
-        counts = reduce(lambda a, b: a.union(b), (table.where("n_docs > 0") for table in tables))
-        return counts.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
-
-    def _publish(self, counts: DataFrame, level: int, *batch_ids: str) -> None:
+        runs = self._runs()
+        counts = lines.groupBy("line_hash").agg(F.count_distinct(*ROW_KEY).alias("n_new"))
+        for run in runs:
+            counts = counts.join(run.where(self._is_repeated).hint("merge"), "line_hash", "anti")
+        totals = self._with_totals(counts, runs).selectExpr("line_hash", "n_docs + n_new AS n_docs")
+        self._publish(totals, self._buckets_for(lines), 0, batch_id)
+        while full := [n for n, level in enumerate(self.levels) if len(level) >= self._fan_in]:
+            rows = self._rows_of([self.levels[full[0]]])
+            self._publish(rows, self._buckets_for(rows), full[0] + 1)
+
+    def _paths(self, levels: list[list[int]]) -> list[str]:
+        return [self._folder.version(number) / "run" for level in levels for number in level]
+
+    def _runs(self) -> list[DataFrame]:
+        """The runs with their buckets, fewest first, as a join moves the side that has fewer."""
+        paths = sorted(self._paths(self.levels), key=lambda path: bucket_count(self._spark, path))
+        return [read_bucketed(self._spark, path) for path in paths]
+
+    def _rows_of(self, levels: list[list[int]]) -> DataFrame:
+        paths = self._paths(levels)
+        require(bool(paths), f"{self._folder.path} holds no batch")
+        return read_table(self._spark, paths[0], only=paths)
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        needed = stored_bytes(rows) / BUCKET_BYTES
+        return enough_buckets(self._spark, task_count(self._spark), needed)
+
+    @staticmethod
+    def _with_totals(hashes: DataFrame, runs: list[DataFrame]) -> DataFrame:
+        """Give each ``line_hash`` the ``n_docs`` that the runs have counted for it."""
+        totals = [f"total_{number}" for number in range(len(runs))]
+        for run, total in zip(runs, totals):
+            hashes = hashes.join(run.toDF("line_hash", total).hint("merge"), "line_hash", "left")
+        n_docs = F.greatest(F.lit(0), *totals) if runs else F.lit(0)
+        return hashes.withColumn("n_docs", n_docs).drop(*totals)
+
+    def _publish(self, totals: DataFrame, n_buckets: int, level: int, *batch_ids: str) -> None:
         """Store a run. Above level 0 it replaces all runs of the level below."""
+        totals = totals.repartition(n_buckets, "line_hash")
+        if level:
+            totals = totals.groupBy("line_hash").agg(F.max("n_docs").alias("n_docs"))
         levels = [list(runs) for runs in self.levels] + [[]] * (level == len(self.levels))
         number = self._folder.next_number()
         levels[level].append(number)
@@ -87,7 +124,7 @@ class LineRuns:
             levels[level - 1].clear()
         state = self._state | {"levels": levels, "batches": [*self.batches, *batch_ids]}
         with self._folder.publish(number, **state) as version:
-            write_bucketed(counts, version / "run", "line_hash", state["n_buckets"])
+            write_bucketed(totals, version / "run", "line_hash", n_buckets, aligned=True)
         self._state = state
 
 
@@ -101,9 +138,7 @@ def dedup_batch(
     """
     lines = materialize(_hashed_lines(docs, min_chars))
     runs.add(lines, batch_id)
-    own = lines.select("line_hash").distinct()
-    repeated = own.join(runs.repeated().hint("merge"), "line_hash", "left_semi")
-    return _strip(docs, lines, repeated, count_as)
+    return _strip(docs, lines, runs.repeated_among(lines), count_as)
 
 
 def dedup_corpus(

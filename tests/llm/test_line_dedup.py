@@ -1,9 +1,13 @@
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from cladewise.errors import InputError
-from cladewise.llm import queries, statements
+from cladewise.llm import line_dedup, queries, statements
 from cladewise.llm.line_dedup import LineRuns, dedup_batch, dedup_corpus
-from cladewise.storage import materialize
+from cladewise.storage import bucket_count, materialize
 from tests.comparison import assert_same_table, plan_of, rows_of
 from tests.llm.corpora import assert_carried, documents, odd_rows, run_sql
 
@@ -60,3 +64,58 @@ def test_a_second_corpus_is_counted_and_none_is_counted_twice(spark, tmp_path):
     with pytest.raises(InputError, match="another n_batches"):
         add(1, "menu\nfirst", n_batches=2)
     assert add(2, "menu\nsecond") == "second"
+
+
+def random_texts(seed: int, n: int) -> list[str]:
+    """Made-up texts whose lines come from a small stock, in any case and with any margins."""
+    rng, margins = random.Random(seed), ["", " ", "\t\r", "\xa0"]
+
+    def line() -> str:
+        word = rng.choice([str.upper, str.lower])(f"{rng.choice('aé')}{rng.randrange(40)}")
+        return rng.choice(margins) + word * (rng.random() < 0.9) + rng.choice(margins)
+
+    return ["\n".join(line() for _ in range(rng.randrange(12))) for _ in range(n)]
+
+
+def plainly_deduplicated(texts: list[str], counted: list[str], min_docs: int) -> list[str]:
+    def key(line: str) -> bytes:
+        return line.encode().strip().lower()
+
+    n_docs = Counter(own for text in counted for own in set(map(key, text.split("\n"))) if own)
+    return [
+        "\n".join(line for line in text.split("\n") if n_docs[key(line)] < min_docs)
+        for text in texts
+    ]
+
+
+def test_a_corpus_loses_the_lines_that_plain_counting_finds(cramped, tmp_path):
+    texts = random_texts(1, 200)
+    runs = LineRuns(cramped, str(tmp_path), min_docs=5, fan_in=3)
+    found = dedup_corpus(documents(cramped, list(enumerate(texts))), runs, n_batches=5)
+    expected = plainly_deduplicated(texts, texts, 5)
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected)) and expected != texts
+    assert runs.repeated().count() == runs.repeated().distinct().count()
+
+
+def test_runs_get_buckets_by_their_size_and_only_a_batch_is_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BUCKET_BYTES", 2000)
+    runs, seen = LineRuns(spark, str(tmp_path), min_docs=12, fan_in=2), []
+    for number, size in enumerate([300, 100, 3]):
+        texts = random_texts(number, size)
+        batch = documents(spark, list(enumerate(texts, len(seen))))
+        seen += texts
+        found = rows_of(dedup_batch(batch, runs, str(number)), "doc_id", "text")
+        assert [text for _, text in found] == plainly_deduplicated(texts, seen, 12)
+
+    small, large = (bucket_count(spark, f"{tmp_path}/version={n}/run") for (n,) in runs.levels)
+    assert small < large
+    plan = plan_of(runs.repeated_among(spark.range(9).selectExpr("binary(string(id)) line_hash")))
+    assert plan.count("Bucketed: true") == plan.count("SortMergeJoin") == 2
+
+
+@pytest.mark.parametrize(("given", "expected"), [(99, 3), ("many", "many"), ([7], [7])])
+def test_only_an_integer_length_column_follows_the_text(spark, tmp_path, given, expected):
+    docs = documents(spark, [(1, "menu\none"), (2, "two\nmenu")])
+    docs = docs.withColumn("n_chars", F.lit(given))
+    found = dedup_corpus(docs, LineRuns(spark, str(tmp_path), min_docs=2), n_batches=1)
+    assert rows_of(found, "text", "n_chars") == [("one", expected), ("two", expected)]
