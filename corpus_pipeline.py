@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cladewise.llm import decontamination, line_dedup, near_dedup, quality_rules
 from cladewise.llm.queries import packing_manifest, read_corpus_table
-from cladewise.storage import materialize, scratch_folder
+from cladewise.storage import scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each one's result as Parquet."""
+    """Apply the stages to the table ``documents``, storing each one's result as Parquet.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

@@ -4,6 +4,7 @@ import pytest
 import corpus_pipeline
 from cladewise.storage import materialize
 from tests.comparison import plan_of, rows_of
+from tests.conftest import session_with
 from tests.llm.corpora import (
     assert_carried,
     documents,
@@ -58,3 +59,13 @@ def test_no_documents_give_no_pieces(spark, tmp_path):
     folder = write_tables(tmp_path, documents=table_of([]), benchmark=BENCHMARK)
     pieces = corpus_pipeline.run(spark, folder)
     assert pieces.isEmpty() and "sequence_id" in pieces.columns
+
+
+def test_a_run_keeps_only_the_results_of_its_stages(spark, tmp_path):
+    rows = [(n, prose(n // 2, 50), "a") for n in range(6)]
+    folder = write_tables(tmp_path, documents=table_of(rows), benchmark=BENCHMARK)
+    session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    session.conf.set("spark.checkpoint.dir", f"{tmp_path}/shared")
+    assert rows_of(corpus_pipeline.run(session, folder), "doc_id") == [(0,), (2,), (4,)]
+    left = sorted(path.name.split("-")[1] for path in (tmp_path / "shared").iterdir())
+    assert left == sorted(dict(corpus_pipeline.STAGES))
