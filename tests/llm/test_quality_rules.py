@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from cladewise.llm import queries, statements
@@ -69,3 +73,63 @@ def test_a_large_host_raises_the_limit_only_for_short_lines(spark, tmp_path):
         (n, n >= 20) for n, (_, is_lost) in enumerate(ends) if is_lost
     ]
     assert_same_table(found.toArrow(), run_sql(folder, statements.QUALITY_VERDICTS))
+
+
+def plain_verdicts(rows: list[tuple], limits: Limits) -> list[tuple]:
+    """The rules applied to each row in turn, with all lines of all hosts at hand."""
+
+    def words_of(text: str) -> list[str]:
+        return re.findall(r"[^ \t-\r]+", text)
+
+    def keys_of(text: str) -> list[str]:
+        normalised = re.sub("[0-9]+", "0", text.encode().lower().decode())
+        return [" ".join(words_of(line)) for line in normalised.split("\n") if words_of(line)]
+
+    distinct = {(text, host) for _, text, host in rows}
+    host_docs = Counter(host for _, host in distinct)
+    line_docs = Counter((host, key) for text, host in distinct for key in set(keys_of(text)))
+
+    def is_boilerplate(host: str, key: str) -> bool:
+        has_few_words = len(words_of(key)) <= limits.short_line_words
+        is_short = has_few_words and len(key.encode()) <= limits.short_line_bytes
+        by_share = limits.max_line_share * host_docs[host] if is_short else 0
+        return line_docs[host, key] > max(limits.max_line_docs, by_share)
+
+    def verdict(text: str, host: str) -> tuple:
+        words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+        windows = [words[start : start + 8] for start in range(len(words) - 7)]
+        twice = [start for start, window in enumerate(windows) if windows.count(window) > 1]
+        n_repeat = len({start + place for start in twice for place in range(8)})
+        lost = [len(words_of(key)) for key in keys_of(text) if is_boilerplate(host, key)]
+        n_words, n_lost = len(words), sum(lost)
+        failed = n_words < limits.min_words or 100 * n_repeat > limits.max_repeat_percent * n_words
+        depleted = 100 * n_lost > limits.max_lost_percent * n_words
+        depleted |= n_lost > 0 and n_words - n_lost < limits.min_words
+        n_symbols = len(re.findall("[#*$%&|<>]", text))
+        measures = (n_words, len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeat)
+        return *measures, failed, not (failed or depleted), depleted, len(lost), n_lost
+
+    return [(doc_id, *verdict(text, host)) for doc_id, text, host in rows]
+
+
+def test_random_documents_get_the_verdicts_of_the_plain_rules(cramped):
+    rng = random.Random(9)
+    endings = ["", " {}", "<é>"]
+    stock = [prose(n, rng.choice([1, 2, 9, 12])) + rng.choice(endings) for n in range(60)]
+
+    def line() -> str:
+        shared = rng.choice(stock).format(rng.randrange(999)).replace(" ", rng.choice(" \t"))
+        return rng.choice([shared, shared.capitalize(), prose(rng.random(), 14), " "])
+
+    texts = ["\n".join(line() for _ in range(rng.randrange(12))) for _ in range(200)]
+    rows = [(n, rng.choice(texts), rng.choice(["a", "a", "b", None])) for n in range(300)]
+    limits = Limits(max_line_share=0.05)
+    expected = plain_verdicts(rows, limits)
+    assert rows_of(judge_documents(documents(cramped, rows), limits)) == expected
+    assert all(len(set(column)) > 1 for column in zip(*expected))
+
+
+def test_no_documents_get_no_verdicts(spark):
+    verdicts, kept = judge_documents(documents(spark, [])), apply_rules(documents(spark, []))
+    assert verdicts.isEmpty() and kept.isEmpty() and set(MEASURES) < set(verdicts.columns)
+    assert_carried(kept)
