@@ -1,40 +1,19 @@
 """Folders of single-end gzip FASTQ files.
 
-A quality line may start with ``@``, so records can only be found by counting lines. A file that is
-larger than a split is therefore cut into segments of whole gzip members, each of which knows how
-many lines precede it. A record belongs to the segment that holds the line feed before it, and that
-segment's task reads on until the record is whole.
-
-A single member cannot be entered in the middle. If it is much larger than a split, its one task
-only inflates it, and hands blocks of whole records on to be parsed and stored by many.
+A quality line may start with ``@``, so records can only be found by counting lines.
 """
 
-import math
-import zlib
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cladewise.functions.text import joined_line, without_suffix
 from cladewise.operators.reads import sample_id_from_name
-from cladewise.operators.skew import number_all
-from cladewise.session import size_setting, task_count
 from cladewise.sources.filenames import original_name
-from cladewise.sources.gzip_members import inflated, member_segments
+from cladewise.sources.gzip_records import read_records
 from cladewise.sources.listing import list_files
-from cladewise.sources.ranges import opened
 from cladewise.sources.textfiles import fragments_of, write_files
 from cladewise.vocabulary import FASTQ_SUFFIX
 
-BLOCK_BYTES = 4 << 20
-# A record's id is its file's number in the listing, followed by this many bits for its own place.
-RECORD_BITS = 36
-
 _LINES = ("header_line", "seq", "separator", "qual")
 
 
@@ -48,40 +27,10 @@ def list_fastq(spark: SparkSession, source: str) -> DataFrame:
 def read_fastq(spark: SparkSession, source: str, listing: DataFrame | None = None) -> DataFrame:
     """One row per record of a folder's or a glob's files, or of the part of their listing given.
 
-    ``fault`` names what is wrong with a record's framing. A damaged file gives all whole records
-    before the damage and then one with a fault. An I/O error fails the task, so that it is retried.
-    Rows, ids and faults are the same at any ``spark.sql.files.maxPartitionBytes``.
+    ``fault`` names what is wrong with a record's framing or with its gzip data. Large files are
+    read by many tasks, as :func:`~cladewise.sources.gzip_records.read_records` describes.
     """
-    files = list_fastq(spark, source) if listing is None else listing
-    files = files.select("file_no", "uri", "file_path", "bytes")
-    split = size_setting(spark, "spark.sql.files.maxPartitionBytes", "128m")
-    is_large, size = F.col("bytes") > split, F.col("end") - F.col("start")
-    total, n_large = files.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_large)).first()
-    n_tasks = max(task_count(spark), math.ceil(total / split))
-    whole = ("0L AS start", "bytes AS end", "bigint(NULL) AS n_lines", "0L AS lines_before")
-    segments, is_long, n_long = files.where(~is_large).selectExpr("*", *whole), size > 2 * split, 0
-    if n_large:
-        segments = segments.unionByName(member_segments(files.where(is_large), split))
-        n_long = segments.where(is_long).count()
-
-    def dealt(some: DataFrame, n_hands: int) -> DataFrame:
-        """From the largest down, the segments give all tasks about the same number of bytes."""
-        ranked = number_all(some, [size.desc(), "file_no", "start"], "rank")
-        return ranked.repartitionById(n_hands, (F.col("rank") % n_hands).cast("int"))
-
-    inflate = partial(_inflate_segments, block_bytes=min(BLOCK_BYTES, split))
-    texts = ", ".join(f"{name} string" for name in ("file_path", *_LINES, "fault"))
-    schema = f"record_id bigint, {texts}"
-    short = dealt(segments.where(~is_long), n_tasks)
-    records = short.mapInArrow(lambda batches: _parse_blocks(inflate(batches)), schema)
-    if n_long:
-        blocks = "file_path string, first_id bigint, offset bigint, lines binary, fault string"
-        records = records.union(
-            dealt(segments.where(is_long), n_long)
-            .mapInArrow(inflate, blocks)
-            .repartition(n_tasks, "file_path", F.expr(f"offset DIV {split}"))
-            .mapInArrow(_parse_blocks, schema)
-        )
+    records = read_records(list_fastq(spark, source) if listing is None else listing, _LINES)
 
     def line(name: str) -> Column:
         has_crlf = F.col("separator").endswith("\r")
@@ -94,90 +43,6 @@ def read_fastq(spark: SparkSession, source: str, listing: DataFrame | None = Non
     )
 
 
-def _inflate_segments(
-    batches: Iterator[pa.RecordBatch], block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    for segment, file in opened(batches):
-        offset, before, n_lines = segment["start"], segment["lines_before"], segment["n_lines"]
-        first = before // len(_LINES) + 1 if offset else 0
-        beyond = math.inf if n_lines is None else (before + n_lines) // len(_LINES) + 1
-        file.seek(offset)
-        own = _lines_between(inflated(file), *(len(_LINES) * n - before for n in (first, beyond)))
-        next_id = (segment["file_no"] << RECORD_BITS) + first
-        for lines, fault in _whole_records(own, block_bytes):
-            ids = {"file_path": [segment["file_path"]], "first_id": [next_id], "offset": [offset]}
-            fault = pa.array([fault], pa.string())
-            yield pa.record_batch({**ids, "lines": [lines], "fault": fault})
-            next_id += lines.count(b"\n") // len(_LINES)
-            offset += len(lines)
-
-
-def _lines_between(texts: Iterator[bytes], first: int, beyond: float) -> Iterator[bytes]:
-    """The text after ``first`` line feeds, until ``beyond`` of them have passed.
-
-    Damage before that text is no error here, since the segment before runs into it too.
-    """
-    n_passed = 0
-    try:
-        while first < beyond > n_passed and (text := next(texts, None)) is not None:
-            n_before, n_passed = n_passed, n_passed + text.count(b"\n")
-            if n_passed >= beyond:
-                text = text.removesuffix(text.split(b"\n", beyond - n_before)[-1])
-            if n_passed >= first:
-                yield text.split(b"\n", max(first - n_before, 0))[-1]
-    except (EOFError, zlib.error):
-        if n_passed >= first:
-            raise
-
-
-def _parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        lines = _as_text(pc.split_pattern(block["lines"], b"\n").flatten()[:-1])
-        n = len(lines) // len(_LINES)
-        yield pa.record_batch(
-            {
-                "record_id": block["first_id"][0].as_py() + np.arange(n),
-                "file_path": pa.repeat(block["file_path"][0], n),
-                **{name: lines[place::4] for place, name in enumerate(_LINES)},
-                "fault": pa.repeat(block["fault"][0], n),
-            }
-        )
-
-
-def _whole_records(texts: Iterator[bytes], block_bytes: int) -> Iterator[tuple[bytes, str | None]]:
-    """Inflated lines in multiples of four, with the fault of a last, padded record."""
-    rest, fault = bytearray(), None
-
-    def take_records() -> Iterator[tuple[bytes, None]]:
-        end = len(rest)
-        for _ in range(rest.count(b"\n") % len(_LINES) + 1):
-            end = rest.rfind(b"\n", 0, end)
-        if end >= 0:
-            yield bytes(rest[: end + 1]), None
-            del rest[: end + 1]
-
-    try:
-        for text in texts:
-            for start in range(0, len(text), block_bytes):
-                rest += text[start : start + block_bytes]
-                if len(rest) >= block_bytes:
-                    yield from take_records()
-    except (EOFError, zlib.error):
-        fault = "damaged gzip data"
-    yield from take_records()
-    if rest.strip() or fault:
-        missing = len(_LINES) - rest.count(b"\n")
-        cut_short = "file ends within a record" if missing > 1 else None
-        yield bytes(rest) + b"\n" * missing, fault or cut_short
-
-
-def _as_text(lines: pa.Array) -> pa.Array:
-    try:
-        return lines.cast(pa.string())
-    except pa.ArrowInvalid:
-        return pa.array([line.decode(errors="replace") for line in lines.to_pylist()])
-
-
 def write_fastq(records: DataFrame, folder: str, template: str = "{file_path}") -> None:
     """Write four-line records in ``record_id`` order."""
     text = joined_line("\n", "header_line", "seq", F.lit("+"), "qual")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cladewise.errors import InputError
 from cladewise.functions.text import joined_line, or_empty
 from cladewise.sources.filenames import original_name
+from cladewise.sources.gzip_records import read_records
+from cladewise.sources.listing import list_files
 from cladewise.sources.textfiles import fragments_of, relative_path, write_files
 from cladewise.storage import Location
 
@@ -22,6 +24,9 @@ ACCESSION_MAPS = ("nucl_gb", "nucl_wgs")
 ACCESSION_SUFFIX = ".accession2taxid"
 ACCESSION_HEADER = "accession\taccession.version\ttaxid\tgi\n"
 ACCESSION_SCHEMA = "accession string, accession_version string, taxid bigint, gi bigint"
+ACCESSION_DIALECT = {"sep": "\t", "quote": "", "lineSep": "\n"}
+# Spark's readers skip what has a name that starts with a dot or an underscore.
+HIDDEN_PATH = "(^|/)[._]"
 
 NODE_TYPES = {"taxid": "long", "parent_taxid": "long", "taxon_rank": "string"}
 NAME_TYPES = {
@@ -72,25 +77,34 @@ def write_dump(nodes: DataFrame, names: DataFrame, folder: str) -> None:
 
 
 def read_accessions(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all accession maps, with their ``source_file``. Both usual maps must exist."""
+    """The rows of all accession maps, with their ``source_file``. Both usual maps must exist.
+
+    A map may be compressed, and is then still parsed by many tasks. A damaged one fails the job.
+    """
     for name in ACCESSION_MAPS:
         _locate(spark, folder, name + ACCESSION_SUFFIX)
-    rows = spark.read.csv(
-        folder,
-        ACCESSION_SCHEMA,
-        sep="\t",
-        quote="",
-        lineSep="\n",
-        pathGlobFilter=f"*{ACCESSION_SUFFIX}{{,.gz}}",
-        recursiveFileLookup=True,
-    )
-    path = relative_path(spark, folder, "_metadata.file_path")
-    source_file = original_name(F.substring_index(path, ACCESSION_SUFFIX, 1))
+    reader = spark.read.options(**ACCESSION_DIALECT, recursiveFileLookup=True)
+    rows = reader.csv(folder, ACCESSION_SCHEMA, pathGlobFilter=f"*{ACCESSION_SUFFIX}")
+    rows = rows.withColumn("source_file", relative_path(spark, folder, "_metadata.file_path"))
+    packed = list_files(spark, folder, (f"{ACCESSION_SUFFIX}.gz",))
+    packed = packed.where(~F.col("path").rlike(HIDDEN_PATH))
+    if not packed.isEmpty():
+        rows = rows.unionByName(_packed_accessions(packed))
+    source_file = original_name(F.substring_index("source_file", ACCESSION_SUFFIX, 1))
     # The later parts of a divided file have no header, so it is told by its text.
     is_header = F.col("accession_version").eqNullSafe("accession.version") & F.isnull("taxid")
     return rows.withColumn("source_file", source_file).where(~is_header).fillna("")
 
 
+def _packed_accessions(files: DataFrame) -> DataFrame:
+    lines = read_records(files.withColumn("file_path", F.col("path")), ["line"])
+    refusal = F.raise_error(F.concat_ws(" in ", "fault", "file_path"))
+    line = F.when(F.isnull("fault"), F.col("line")).otherwise(refusal)
+    fields = F.from_csv("line", ACCESSION_SCHEMA, ACCESSION_DIALECT).alias("fields")
+    parsed = lines.where(line.rlike(r"\S")).select(fields, "file_path")
+    return parsed.selectExpr("fields.*", "file_path AS source_file")
+
+
 def write_accessions(accessions: DataFrame, folder: str) -> None:
     """Write one map per ``source_file``; the usual two are written even if they are empty."""
     template = "{source_file}" + ACCESSION_SUFFIX

@@ -1,10 +1,21 @@
-"""Resolving a few accessions must read little of a large map. The accessions are made up."""
+"""Large accession maps, which many tasks parse and few lookups read little of. All are made up."""
+
+import gzip
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cladewise.operators import genomes, skipping
 from cladewise.plans import ingest
-from cladewise.sources import fasta
+from cladewise.sources import fasta, taxdump
 from tests.comparison import measured, rows_of
 from tests.files import write_files
+from tests.test_split_reading import with_splits_of
+
+ODD_LINES = '\n"Q\t"Q.1\tnone\t1\nshort\n\tB.1\t7\t\t\nC\tC.1\t8\t2\r\n'
+MAP_LINES = "".join(f"X{n * 7919}\tX{n * 7919}.1\t{n % 5}\t{n}\n" for n in range(4000))
+MAP_TEXT = f"{taxdump.ACCESSION_HEADER}{ODD_LINES}{MAP_LINES}é\té.1\t9\t9".encode()
 
 
 def test_an_assembly_is_resolved_from_a_small_share_of_the_map(spark, tmp_path, monkeypatch):
@@ -27,3 +38,24 @@ def test_an_assembly_is_resolved_from_a_small_share_of_the_map(spark, tmp_path,
     contigs = genomes.contigs_of(fasta.read_fasta(spark, folder))
     n_read = measured(genomes.resolve_taxids(contigs, stored, catalogue), "Scan", "numOutputRows")
     assert n_read < 0.03 * n_rows
+
+
+@pytest.mark.parametrize("member_bytes", [1001, len(MAP_TEXT)])
+def test_many_tasks_parse_a_compressed_map_into_the_rows_of_the_plain_one(
+    spark, tmp_path, member_bytes
+):
+    starts = range(0, len(MAP_TEXT), member_bytes)
+    members = b"".join(gzip.compress(MAP_TEXT[at : at + member_bytes]) for at in starts)
+    others = {"nucl_wgs.accession2taxid": "W\tW.1\t3\t4\n", "._nucl_gb.accession2taxid.gz": b"junk"}
+    plain = write_files(tmp_path / "plain", {"nucl_gb.accession2taxid": MAP_TEXT, **others})
+    packed = write_files(tmp_path / "packed", {"nucl_gb.accession2taxid.gz": members, **others})
+    rows = taxdump.read_accessions(with_splits_of(spark, 4000), packed)
+    assert rows_of(rows) == rows_of(taxdump.read_accessions(spark, plain))
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+
+
+def test_a_torn_map_is_refused(spark, tmp_path):
+    torn = gzip.compress(MAP_TEXT)[:-99]
+    write_files(tmp_path, {"nucl_gb.accession2taxid.gz": torn, "nucl_wgs.accession2taxid.gz": ""})
+    with pytest.raises(PySparkException, match="damaged gzip data in nucl_gb"):
+        taxdump.read_accessions(spark, str(tmp_path)).count()
