@@ -146,7 +146,7 @@ def run_workflow(spark: SparkSession, args: Namespace) -> None:
     if args.genomes:
         require(args.config is not None, "--genomes needs --config")
         catalogue = read_build_config(spark, args.config).genomes
-        sequences = workflow.Genomes(fasta.read_fasta(spark, args.genomes), catalogue)
+        sequences = workflow.Genomes(fasta.read_pieces(spark, args.genomes), catalogue)
     folders = (args.raw, args.output, args.library)
     flow = workflow.Workflow(spark, *folders, settings, args.estimation_library)
     flow.run(args.up_to, sequences, args.resume)
@@ -180,7 +180,7 @@ def run_batch(spark: SparkSession, args: Namespace) -> int:
 def confirm_calls(spark: SparkSession, args: Namespace) -> None:
     """Check every read's call against its best alignments in all catalogued genomes."""
     catalogue = read_build_config(spark, args.config).genomes
-    known = workflow.Genomes(fasta.read_fasta(spark, args.genomes), catalogue)
+    known = workflow.Genomes(fasta.read_pieces(spark, args.genomes), catalogue)
     inputs = (args.raw, args.library, known, OutputFolder(spark, args.taxonomy).table())
     search = Search(args.max_evalue, args.word, args.stride, args.band, args.min_gain)
     confirmation.confirm_by_alignment(spark, *inputs, args.output, search)
@@ -192,7 +192,7 @@ def find_variants(spark: SparkSession, args: Namespace) -> None:
     files = fasta.list_fasta(spark, args.genomes)
     files = files.where(files.genome == args.target)
     require(not files.isEmpty(), f"there is no FASTA file of {args.target} in {args.genomes}")
-    target = genomes.contigs_of(fasta.read_fasta(spark, args.genomes, files))
+    target = genomes.contigs_of(fasta.read_pieces(spark, args.genomes, files))
     rules = EvidenceRules(args.min_quality, args.damaged_bases, args.min_sightings)
     discovery.find_variants(args.raw, target, args.output, rules)
 
@@ -275,7 +275,7 @@ def _status_after(errors: DataFrame) -> int:
 def catalogue_sequences(spark: SparkSession, args: Namespace) -> None:
     """Store each genome's sequences under their ids, with the seed tables for searching them."""
     catalogue = read_build_config(spark, args.config).genomes
-    ingest.catalogue_sequences(fasta.read_fasta(spark, args.genomes), catalogue, args.output)
+    ingest.catalogue_sequences(fasta.read_pieces(spark, args.genomes), catalogue, args.output)
 
 
 @command("dump", "output")

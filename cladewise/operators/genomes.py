@@ -1,7 +1,8 @@
 """Reference genomes: their contigs, their taxids, and which of them each build needs.
 
 Records and contigs may come whole or in pieces. A piece has a ``piece_no``, which is 0 for a
-contig's first, and a ``base_offset``, the bases before it. Tagging and tiling take either form.
+contig's first, and a ``base_offset``, the bases before it. Tagging, tiling and cataloguing take
+either form.
 """
 
 import re
@@ -227,8 +228,18 @@ def check_catalogue(contigs: DataFrame, genomes: DataFrame) -> DataFrame:
     """The contigs of catalogued genomes, with the ``fault`` of those that cannot be addressed.
 
     An id belongs to the first non-empty contig of the genome that uses it; ``n_records`` counts
-    all of those.
+    all of those. Pieces stay pieces, each with its own ``length`` and its contig's other values.
     """
+    if not is_in_pieces(contigs):
+        return _checked_ids(contigs, genomes, "seq")
+    pieces = materialize(contigs.drop("masked_seq"))
+    whole = pieces.groupBy("contig_id", "genome", "file_path", "header", "seq_id")
+    checked = _checked_ids(whole.agg(F.sum("length").alias("length")), genomes).drop("length")
+    own = pieces.select("contig_id", "piece_no", "base_offset", "length", "seq")
+    return lookup(own, materialize(checked), ["contig_id"])
+
+
+def _checked_ids(contigs: DataFrame, genomes: DataFrame, *keep: str) -> DataFrame:
     listed = contigs.join(genomes.select("genome", "taxid"), "genome")
     owners = (
         contigs.where((F.col("length") > 0) & (F.col("seq_id") != ""))
@@ -250,6 +261,6 @@ def check_catalogue(contigs: DataFrame, genomes: DataFrame) -> DataFrame:
         "n_records",
         "contig_id",
         "file_path",
-        "seq",
+        *keep,
         fault.alias("fault"),
     )

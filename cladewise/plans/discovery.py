@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cladewise.operators.alignment import place_reads
 from cladewise.operators.assembly import assemble
 from cladewise.operators.evidence import classified_calls
+from cladewise.operators.genomes import one_per_contig
 from cladewise.operators.variants import EvidenceRules, variant_counts
 from cladewise.plans.ingest import ingest_fastq
 from cladewise.sources import fasta
@@ -23,7 +24,8 @@ def find_variants(
     ``output`` gets the stages ``reads``, ``contigs``, which names each ``contig_id``, and
     ``sites``, whose table is returned.
     """
-    spark, names = target.sparkSession, target.select("contig_id", "seq_id", "file_path")
+    spark = target.sparkSession
+    names = one_per_contig(target).select("contig_id", "seq_id", "file_path")
     OutputFolder(spark, f"{output}/contigs").publish_table(names)
     placements = place_reads(ingest_fastq(spark, fastq_files, f"{output}/reads"), target, "qual")
     return OutputFolder(spark, f"{output}/sites").publish_table(variant_counts(placements, rules))

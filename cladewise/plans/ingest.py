@@ -95,11 +95,12 @@ def catalogue_sequences(
 
     Empty sequences and later uses of an id are quarantined. The folder ``seeds`` gets the tables
     for a ``search`` with short reads; later searches add theirs, and a new catalogue retires all.
+    Records that come in pieces are stored in pieces, so no value holds a chromosome.
     """
     spark = records.sparkSession
     checked = materialize(genomes.check_catalogue(genomes.contigs_of(records), catalogue))
     usable = checked.where(F.col("fault").isNull()).drop("fault")
-    unusable = checked.where(F.col("fault").isNotNull()).drop("seq")
+    unusable = genomes.one_per_contig(checked).where(F.col("fault").isNotNull()).drop("seq")
     folder = OutputFolder(spark, output)
     with folder.publish(outdated=[SEEDS], **facts) as draft:
         concurrently(
