@@ -18,7 +18,7 @@ from cladewise.operators.classify import CALL_COLUMNS, CallRules, classify
 from cladewise.operators.index import Library
 from cladewise.operators.lengths import KmerSizes
 from cladewise.operators.profiles import MATRIX, PROFILE
-from cladewise.operators.skew import lookup
+from cladewise.operators.skew import lookup, top_per_group
 from cladewise.session import concurrently
 from cladewise.storage import materialize, scratch_scope
 from cladewise.streaming.tables import AppendTable, KeyedTable
@@ -197,28 +197,42 @@ class HourlyOutcomes(StreamingJob):
 class StageDurations(StreamingJob):
     """Keeps each START's outcome and duration current.
 
-    A late note can fall between any two of its sample, so the notes are kept in a table. A sample
-    is paired again only from the note before its earliest new one.
+    New notes are paired with the newest one that their sample had. A late note can fall between
+    any two, so all notes are kept too, but they are read only for the samples that get one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.notes = AppendTable(spark, f"{folder}/notes", "shelf")
         self.starts = self.keyed_table("starts", "note_id")
+        self.newest = self.keyed_table("newest", "sample_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         shelf = F.pmod(F.xxhash64("sample_id"), F.lit(NOTE_SHELVES)).cast("string").alias("shelf")
         arrived = self.notes.append(batch.select(*notes.PAIRING_COLUMNS, shelf), batch_id)
-        earliest = materialize(arrived.groupBy("sample_id").agg(F.min("note_id").alias("earliest")))
-        known = self.notes.read(touched_by=arrived)
+        first_new = F.min("note_id").alias("earliest")
+        samples = materialize(arrived.groupBy("sample_id", "shelf").agg(first_new))
+        affected = arrived.drop("shelf")
+        if self.newest.folder.is_finished():
+            known = self.newest.read(touched_by=samples).join(samples, "sample_id")
+            late = materialize(known.where("earliest <= note_id").select(*samples.columns))
+            for earlier in (known, self._notes_around(late)):
+                affected = affected.union(earlier.select(*affected.columns))
+        affected = materialize(notes.distinct_notes(affected))
+        self.starts.upsert(notes.stage_durations(affected), batch_id)
+        newest = top_per_group(affected, ["sample_id"], [F.desc("note_id")], 1)
+        self.newest.upsert(newest.drop("place"), batch_id)
+
+    def _notes_around(self, late: DataFrame) -> DataFrame:
+        """Those samples' stored notes, from the one before their ``earliest`` new one."""
+        known = self.notes.read(touched_by=late)
         note_before = F.max(F.when(F.col("note_id") < F.col("earliest"), F.col("note_id")))
         starting_points = materialize(
-            lookup(known, earliest, ["sample_id"])
+            lookup(known, late.drop("shelf"), ["sample_id"])
             .groupBy("sample_id")
             .agg(F.coalesce(note_before, F.min("earliest")).alias("since"))
         )
-        affected = lookup(known, starting_points, ["sample_id"]).where("note_id >= since")
-        self.starts.upsert(notes.stage_durations(notes.distinct_notes(affected)), batch_id)
+        return lookup(known, starting_points, ["sample_id"]).where("note_id >= since")
 
     def result(self) -> DataFrame:
         return self.starts.read()

@@ -15,12 +15,17 @@ from cladewise.storage import (
     SCHEMA_FILE,
     Location,
     OutputFolder,
+    enough_buckets,
     materialize,
     partition_folder,
     read_table,
+    stored_bytes,
     write_table,
 )
 
+# A keyed table doubles its shelves when they outgrow this size on average.
+SHELF_BYTES = 32 << 20
+
 
 class AppendTable:
     """A table that each batch adds files to."""
@@ -49,14 +54,13 @@ class KeyedTable:
     """A table with one row per key, in a folder for each ``shelf``.
 
     The shelf is a hash of ``shelved_by``, a column that never changes for a key. A batch rewrites
-    the shelves that it touches. The first batch sets their number to that of its session's tasks.
+    the shelves that it touches. Their number grows with the table, so that this stays cheap.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], shelved_by: str):
         self.folder = OutputFolder(spark, path)
         self.keys = list(keys)
-        self.n_shelves = self.folder.facts().get("n_shelves", task_count(spark))
-        self.shelf = F.pmod(F.xxhash64(shelved_by), F.lit(self.n_shelves)).alias("shelf")
+        self.shelved_by = shelved_by
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Insert the rows, replacing those with the same keys."""
@@ -83,15 +87,27 @@ class KeyedTable:
         require(self.folder.is_finished(), f"no batch has been written to {self.folder.path} yet")
         if touched_by is None:
             return self.folder.table().drop("shelf")
-        return _read_folders(self.folder, touched_by.select(self.shelf)).drop("shelf")
+        shelves = touched_by.select(self._shelf(self.folder.facts()["n_shelves"]))
+        return _read_folders(self.folder, shelves).drop("shelf")
+
+    def _shelf(self, n_shelves: int) -> Column:
+        return F.pmod(F.xxhash64(self.shelved_by), F.lit(n_shelves)).alias("shelf")
 
     def _rewrite(self, rows: DataFrame, batch_id: int, merge: Callable[..., DataFrame]) -> None:
         # Spark saves the state behind a batch only when its rows are consumed, also on a repeat.
         rows = materialize(rows)
-        if not _has_batch(self.folder, batch_id):
-            merged = merge(self.read(rows), rows) if self.folder.is_finished() else rows
-            with self.folder.publish(2, batch_id=batch_id, n_shelves=self.n_shelves) as draft:
-                write_table(merged.select("*", self.shelf), draft / "table", "shelf")
+        if _has_batch(self.folder, batch_id):
+            return
+        spark, facts = self.folder.spark, self.folder.facts()
+        n_shelves = n_before = facts.get("n_shelves", task_count(spark))
+        if facts:
+            stored = self.read(rows)
+            if stored_bytes(stored) > SHELF_BYTES:
+                n_shelves = enough_buckets(spark, n_before, stored_bytes(self.read()) / SHELF_BYTES)
+            rows = merge(stored if n_shelves == n_before else self.read(), rows)
+        depth = 2 if n_shelves == n_before else 1
+        with self.folder.publish(depth, batch_id=batch_id, n_shelves=n_shelves) as draft:
+            write_table(rows.select("*", self._shelf(n_shelves)), draft / "table", "shelf")
 
 
 def compact(spark: SparkSession, path: str) -> None:

@@ -12,6 +12,7 @@ from cladewise.storage import (
     read_table,
     write_table,
 )
+from cladewise.streaming import tables
 from cladewise.streaming.tables import AppendTable, KeyedTable, compact
 from tests.comparison import rows_of
 
@@ -132,3 +133,17 @@ def test_a_batch_rewrites_only_the_shelves_that_it_touches(spark, tmp_path):
     table.accumulate(spark.sql("SELECT 7L AS id, 10L AS n"), 1, n=F.sum)
     assert len(set(table.read().inputFiles()) - before) == 1 < len(before)
     assert rows_of(table.read()) == [(n, 17 if n == 7 else n) for n in range(100)]
+
+
+def test_the_shelves_multiply_as_a_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SHELF_BYTES", 20_000)
+    monkeypatch.setattr(tables, "task_count", lambda _: 4)
+    writer, reader = (KeyedTable(spark, str(tmp_path), ["id"], shelved_by="id") for _ in range(2))
+    one, n_shelves = spark.sql("SELECT 7L AS id, 0L AS n"), []
+    for batch_id, rows in enumerate([spark.range(20_000).withColumn("n", F.xxhash64("id")), one]):
+        writer.upsert(rows, batch_id)
+        n_shelves.append(len([*tmp_path.glob("table/shelf=*")]))
+    plain = spark.read.parquet(f"{tmp_path}/table")
+    assert n_shelves == [4, 16]
+    assert plain.count() == plain.select("id").distinct().count() == 20_000
+    assert rows_of(reader.read(touched_by=one).where("id = 7")) == [(7, 0)]

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from cladewise.sources.tables import SCHEMAS
 from cladewise.streaming import jobs
 from cladewise.streaming.replay import replay
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, rows_of
 
 
 def interrupted(job_type: type[jobs.StreamingJob]) -> type[jobs.StreamingJob]:
@@ -88,3 +88,26 @@ def test_batches_leave_no_scratch_tables(spark, awkward, tmp_path):
     notes = session.read.parquet(f"{awkward.folder}/run_notes.parquet")
     replay(notes, jobs.StageDurations(session, f"{tmp_path}/out"), deliveries=2)
     assert [path.name.split("-")[1] for path in (tmp_path / "scratch").iterdir()] == ["replay"]
+
+
+def test_stored_notes_are_read_only_for_a_late_one(spark, tmp_path, monkeypatch):
+    job, n_read = jobs.StageDurations(spark, str(tmp_path)), []
+    read = job.notes.read
+
+    def counting(touched_by):
+        n_read.append(read(touched_by).count())
+        return read(touched_by)
+
+    def outcomes_after(batch_id: int, *notes: tuple) -> list[tuple]:
+        batch = spark.createDataFrame(list(notes), "note_id long, status string").selectExpr(
+            "*", "timestamp(note_id) noted_at", "'S' sample_id", "'x' stage", "'-' taxon_rank"
+        )
+        job.store(batch, batch_id)
+        return rows_of(job.result(), "note_id", "outcome", "elapsed_seconds")
+
+    monkeypatch.setattr(job.notes, "read", counting)
+    assert outcomes_after(0, (1, "START")) == [(1, "OPEN", None)]
+    assert outcomes_after(1, (5, "OK"), (6, "START")) == [(1, "OK", 4.0), (6, "OPEN", None)]
+    for _ in range(2):
+        assert outcomes_after(2, (3, "FAIL"), (8, "SKIP")) == [(1, "FAIL", 2.0), (6, "SKIP", 2.0)]
+    assert n_read == [0, 5, 5]
