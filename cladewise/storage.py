@@ -6,6 +6,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from cladewise.session import is_local
 DONE_MARK = "_DONE"
 SCHEMA_FILE = "_SCHEMA"
 COMPRESSION_MARGIN = 100
+# A rename mostly waits for the file system, so this many are under way together.
+MOVES_AT_ONCE = 16
 
 # The scratch folders of this process, or those of the innermost scratch_scope.
 _own_scratch: ContextVar[list[str]] = ContextVar("own_scratch", default=[])
@@ -376,13 +379,16 @@ class OutputFolder:
             if (old := self._root / entry).exists():
                 old.move_to(aside / entry)
 
-        for entry in plan["outdated"]:
-            set_aside(entry)
-        for entry in (*plan["entries"], self._mark):
+        def move_in(entry: str) -> None:
             if (new := draft / entry).exists():
                 set_aside(entry)
                 new.move_to(self._root / entry)
 
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(set_aside, plan["outdated"]))
+            list(pool.map(move_in, plan["entries"]))
+        move_in(self._mark)
+
 
 class VersionedFolder:
     """A folder of numbered versions that never change, for state that running jobs keep reading.
