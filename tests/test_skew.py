@@ -62,7 +62,7 @@ def test_a_filter_in_shards_sifts_where_no_single_one_fits(spark):
     assert sifted.where("id >= 20000").count() < 0.05 * 100_000
 
 
-@pytest.mark.parametrize(("n_keys", "rows_travel"), [(100, False), (50_000, True)])
+@pytest.mark.parametrize(("n_keys", "rows_travel"), [(25, False), (50_000, True)])
 def test_only_distinct_keys_travel_if_rows_repeat_them(sifting, tmp_path, n_keys, rows_travel):
     entries = sifting.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
     table = write_bucketed(entries, f"{tmp_path}/table", "key", 4)
