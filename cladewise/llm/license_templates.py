@@ -8,10 +8,11 @@ class Template(NamedTuple):
 
     The search starts from the first of them, which should be a rare word. A template that
     ``is_exact`` allows no other words among its own. A rider adds a condition to another license,
-    and may stand in the middle of that one's text.
+    and may stand in the middle of that one's text. A template without a license is not reported,
+    and only keeps the names within it from being taken for notices.
     """
 
-    license: str
+    license: str | None
     marks: str
     text: str
     is_exact: bool = False
@@ -77,7 +78,8 @@ License"""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
-# Passages in which a license's own text names other licenses, which are not thereby granted.
+# Passages in which a license's own text names other licenses, which are not thereby granted. One
+# that several licenses share names none.
 _MENTIONS = [
     (
         "MPL-2.0",
@@ -93,6 +95,23 @@ _MENTIONS = [
         this License, you have permission to link or combine any covered work with a work licensed
         under version 3 of the GNU Affero General Public License into a single combined work""",
     ),
+    (
+        "LGPL-2.1",
+        "successor Library",
+        "It also counts as the successor of the GNU Library Public License, version 2, hence",
+    ),
+    (
+        "LGPL-3.0",
+        "herein Lesser",
+        """As used herein, "this License" refers to version 3 of the GNU Lesser General Public
+        License, and the "GNU GPL" refers to version 3 of the GNU General Public License.""",
+    ),
+    (
+        None,
+        "ordinary instead",
+        """alter all the notices that refer to this License, so that they refer to the ordinary GNU
+        General Public License, version 2, instead of to this License.""",
+    ),
 ]
 # Conditions that are often added to a permissive license.
 _RIDERS = [
@@ -109,12 +128,25 @@ _RIDERS = [
 
 # Identifier, the word before "General" and version of the GNU licenses.
 _GNU_LICENSES = [
+    ("GPL-1.0", "", "1"),
     ("GPL-2.0", "", "2"),
     ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library", "2"),
     ("LGPL-2.1", "Lesser", "2.1"),
     ("LGPL-3.0", "Lesser", "3"),
     ("AGPL-3.0", "Affero", "3"),
 ]
+# Licenses that are known by their titles: the identifier's stem, the title and the versions.
+_TITLED_LICENSES = [
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+    ("MPL", "Mozilla Public License", ("1.0", "1.1")),
+    ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+    ("EUPL", "European Union Public License", ("1.1", "1.2")),
+    ("CDDL", "Common Development and Distribution License", ("1.0", "1.1")),
+    ("Artistic", "Artistic License", ("1.0", "2.0")),
+    ("BUSL", "Business Source License", ("1.1",)),
+    ("SSPL", "Server Side Public License", ("1.0",)),
+]
 # The Creative Commons licenses, in short and in full.
 _COMMONS_LICENSES = {
     "BY": "Attribution",
@@ -151,6 +183,15 @@ def _gnu(name: str, kind: str, version: str) -> list[Template]:
     ]
 
 
+def _titled(stem: str, title: str, versions: tuple[str, ...]) -> list[Template]:
+    """These are searched from the word that all titles end in, since their others are common."""
+    return [
+        Template(f"{stem}-{version}", f"License {wording}", wording, is_exact=True)
+        for version in versions
+        for wording in (f"{title} {version}", f"{title}, version {version}")
+    ]
+
+
 def _commons(short: str, full: str, version: str) -> list[Template]:
     name = f"CC-{short}-{version}"
     return [
@@ -197,6 +238,7 @@ TEMPLATES = (
     *_names("CC0-1.0", "CC0 1.0"),
     Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved"),
     *(template for row in _GNU_LICENSES for template in _gnu(*row)),
+    *(template for row in _TITLED_LICENSES for template in _titled(*row)),
     *(
         template
         for names in _COMMONS_LICENSES.items()

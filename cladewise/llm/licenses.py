@@ -35,14 +35,17 @@ MATCHES = pa.list_(
 _WORD = re.compile(r"[^\W\d_]+(?!(?<=[vV])\d)|[vV]|\d+(?:\.\d+)?")
 # A tag with its expression, such as "(Apache-2.0 OR MIT) AND ISC", and the identifiers in that.
 _TAG = re.compile(
-    r"SPDX-License-Identifier:([ \t(]*[\w.+-]+(?:[ )]+(?:OR|AND|WITH)[ (]+[\w.+-]+)*)", re.IGNORECASE
+    r"SPDX-License-Identifier:([ \t(]*[\w.+-]+(?:[ )]+(?:OR|AND|WITH)[ (]+[\w.+-]+)*)",
+    re.IGNORECASE,
 )
 _IDENTIFIER = re.compile(r"[^\W_](?:[\w.-]*[^\W_])?\+?")
 _OPERATORS = ("OR", "AND", "WITH")
+# A full stop, but for that of "v. 2". In "the GPL. 2. Terms" the number is no version.
+_SENTENCE_END = re.compile(r"(?<!\b[vV])\.\s")
 
 
 class _Wording(NamedTuple):
-    license: str
+    license: str | None
     marks: list[str]
     words: list[str]
     is_exact: bool
@@ -53,13 +56,14 @@ class _Match(NamedTuple):
     """An alignment with the words ``first`` to ``last``. Its merit is matches less differences."""
 
     merit: float
-    license: str
+    license: str | None
     coverage: float | None
     first: int
     last: int
     n_unaligned: int = 0
     is_edited: bool = False
     is_rider: bool = False
+    is_exact: bool = False
 
 
 def scan_licenses(
@@ -119,19 +123,23 @@ def _scan(text: str, wordings: list[_Wording], min_coverage: float) -> list[tupl
     if "spdx" in places:
         matches += _declared(text, spans)
     found, taken = [], set()
-    for match in sorted(matches, key=lambda match: (-match.merit, match.license, match.first)):
+    for match in sorted(matches, key=lambda own: (-own.merit, own.license or "", own.first)):
         own = {(place, match.is_rider) for place in range(match.first, match.last + 1)}
-        if taken.isdisjoint(own):
+        is_broken = match.is_exact and _SENTENCE_END.search(text, *_extent(match, spans))
+        if taken.isdisjoint(own) and not is_broken:
             taken |= own
             found.append(match)
     has_rider = any(match.is_rider for match in found)
 
     def reported(match: _Match) -> tuple:
-        start, end = spans[match.first][0], spans[match.last][1]
         modified = not match.is_rider and (match.is_edited or has_rider)
-        return match.license, match.coverage, start, end, match.n_unaligned, modified
+        return match.license, match.coverage, *_extent(match, spans), match.n_unaligned, modified
 
-    return list(map(reported, found))
+    return [reported(match) for match in found if match.license]
+
+
+def _extent(match: _Match, spans: list[tuple]) -> tuple[int, int]:
+    return spans[match.first][0], spans[match.last][1]
 
 
 def _declared(text: str, spans: list[tuple]) -> Iterator[_Match]:
@@ -176,4 +184,5 @@ def _matches(
                 n_unaligned=n_unaligned,
                 is_edited=longest_gap >= MODIFYING_WORDS,
                 is_rider=wording.is_rider,
+                is_exact=wording.is_exact,
             )

@@ -90,7 +90,7 @@ def test_words_become_anchors_within_gaps():
 def test_every_template_is_told_from_the_others(spark):
     found = scan(spark, [f"{prose(1, 50)}\n{own.text}\n{prose(2, 50)}" for own in TEMPLATES])
     assert [[match[:2] for match in matches] for matches in found] == [
-        [(own.license, 1.0)] for own in TEMPLATES
+        [(own.license, 1.0)] if own.license else [] for own in TEMPLATES
     ]
 
 
@@ -133,6 +133,23 @@ def test_tags_and_bare_names_are_notices(spark):
     assert [[match.license for match in matches] for matches in found] == list(expected.values())
 
 
+def test_lesser_licenses_and_titles_are_not_taken_for_their_neighbours(spark):
+    expected = {
+        """This library is free software; you can redistribute it and/or modify it under the terms
+        of the GNU Library General Public License as published by the Free Software Foundation;
+        either version 2 of the License""": ["LGPL-2.0"],
+        """To do this, you must alter all the notices that refer to this License, so that they refer
+        to the ordinary GNU General Public License, version 2, instead of to this License.""": [],
+        "not bound by section 3 of the GNU GPL.\n\n2. Conveying Modified Versions.": [],
+        "GNU Free Documentation License\nVersion 1.3, 3 November 2008": ["GFDL-1.3"],
+        "Eclipse Public License - v. 2.0": ["EPL-2.0"],
+        "MOZILLA PUBLIC LICENSE Version 1.1": ["MPL-1.1"],
+        "They took some artistic license. 2 years later it showed.": [],
+    }
+    found = scan(spark, list(expected))
+    assert [[match.license for match in matches] for matches in found] == list(expected.values())
+
+
 def test_a_full_license_is_matched_to_the_end_of_its_disclaimer(spark):
     terms = """Permission to use, copy, modify, and/or distribute this software for any purpose with
     or without fee is hereby granted, provided that the above copyright notice and this permission
