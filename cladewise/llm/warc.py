@@ -26,6 +26,9 @@ HTTP_HEAD = (
 )
 PAGE_ID_FIELD = "WARC-Page-ID"
 BATCH_BYTES = 8 << 20
+# Few archives are cut into this many ranges for each task, down to a least size.
+RANGES_PER_TASK = 4
+MIN_RANGE_BYTES = 1 << 20
 
 RECORDS = pa.schema(
     {
@@ -97,20 +100,22 @@ def _record(crawled_at: datetime) -> Column:
 def read_warc(spark: SparkSession, folder: str, range_bytes: int | None = None) -> DataFrame:
     """The records of all ``*.warc.gz`` files below ``folder``, read in ranges of bytes.
 
-    A range is as large as a file split unless ``range_bytes`` says otherwise, and its size never
+    A range is at most one file split unless ``range_bytes`` says otherwise, and its size never
     changes the rows. They have the ``path`` and ``offset`` of their gzip member, ``headers`` with
     lower-case names, ``record_type``, ``record_id``, ``refers_to``, ``target_uri``, and the
     ``payload``, which for an HTTP message is its body as it was stored. A stretch of bytes that
     cannot be read gives one row of the type ``damaged``, and reading goes on after it. An archive
     that was compressed as a whole cannot be split, so one task streams its records.
     """
-    range_bytes = range_bytes or size_setting(spark, "spark.sql.files.maxPartitionBytes", "128m")
     files = spark.read.load(
         existing(spark, folder).qualified(),
         "binaryFile",
         pathGlobFilter="*.warc.gz",
         recursiveFileLookup=True,
     )
+    split = size_setting(spark, "spark.sql.files.maxPartitionBytes", "128m")
+    share = stored_bytes(files) // (RANGES_PER_TASK * task_count(spark))
+    range_bytes = range_bytes or min(split, max(share, MIN_RANGE_BYTES))
     starts = F.when(F.col("length") > 0, F.sequence(F.lit(0), files.length - 1, F.lit(range_bytes)))
     ranges = files.select("path", F.explode(starts).alias("start"))
 
