@@ -28,9 +28,9 @@ class Evidence:
     slots' values that must pair off one to one.
 
     An item that is shorter than a window, or has one that is mostly slots, is matched whole and
-    with its operator signs. A verbatim match is vague below ``min_verbatim`` words and signs, unless
-    the words have ``min_item_chars``. One with other values is vague below ``min_item_words``, or
-    below ``min_fixed`` literal words and signs.
+    with its operator signs. A verbatim match is vague below ``min_verbatim`` words and signs,
+    unless the words have ``min_item_chars``. One with other values is vague below
+    ``min_item_words``, or below ``min_fixed`` literal words and signs.
     """
 
     window_words: int = 8
@@ -111,7 +111,7 @@ def _forms(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     forms = (
         items.select(F.explode(F.array_compact(both)).alias("form"), F.struct("*").alias("item"))
         .groupBy("form")
-        .agg(F.min("item").alias("item"), F.count_distinct(F.struct("item.item_id", "item.wording")))
+        .agg(F.min("item"), F.count_distinct(F.struct("item.item_id", "item.wording")))
         .toDF("form", "item", "n_items")
         .selectExpr("form", "item.*", "n_items", "form = item.wording AS is_literal")
     )

@@ -28,8 +28,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
 
     For the item that is covered most there are its ``item_id``, its ``coverage``, and
     ``reparameterised``: whether any slot has another value. A tie goes to a verbatim match, then to
-    the least id. These are null for a clean document, as a null or empty text is. ``n_vague`` counts
-    further items whose match says too little to condemn a document, such as "42" or "Yes".
+    the least id. These are null for a clean document, as a null or empty text is. ``n_vague``
+    counts further items whose match says too little to condemn a document, such as "42" or "Yes".
 
     The benchmark has ``item_id`` and ``text``; a repeated row of it counts once. Every item with a
     word or a number is searched for, and as a template too if that keeps any word or sign.
@@ -124,7 +124,8 @@ def _whole_windows(texts: DataFrame, hits: DataFrame, anchors: DataFrame) -> Dat
 def _hits(docs: DataFrame, items: BenchmarkForms, width: int) -> DataFrame:
     """The documents' windows that the benchmark has too, with the ``values`` of their terms."""
     texts = docs.select(*row_key(), "text")
-    hashes = materialize(items.windows.select("hash").union(items.anchors.select("hash")).distinct())
+    hashes = items.windows.select("hash").union(items.anchors.select("hash"))
+    hashes = materialize(hashes.distinct())
     hits = materialize(sparse_lookup(_windows(texts, width, items.anchor_kinds), hashes, "hash"))
     values = term_values(F.col("words"), F.col("cuts"))
     hits = hits.withColumn("values", values).drop("cuts", "words")
@@ -151,6 +152,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFra
     bindings = F.filter(F.arrays_zip("slots", "values"), lambda slot: slot["slots"].isNotNull())
     n_paired = F.least(n_distinct("slots"), n_distinct("values"))
     is_changed = F.exists("bindings", lambda slot: slot["slots"] != slot["values"])
+    reparameterised = F.bool_or(is_changed).alias("reparameterised")
     occurrence = (F.isnull("item_start"), F.col("start") - F.zeroifnull("item_start"))
     n_words, shared = F.col("item_words"), F.coalesce("shared", F.array())
     covering = (
@@ -160,7 +162,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFra
         .agg(united(F.col("places")).alias("places"), united(bindings).alias("bindings"))
         .where(n_paired >= evidence.min_consistency * F.array_size("bindings"))
         .groupBy(*pair)
-        .agg(united(F.col("places")).alias("places"), F.bool_or(is_changed).alias("reparameterised"))
+        .agg(united(F.col("places")).alias("places"), reparameterised)
     )
     return (
         lookup(covering, items.forms, ["form"])

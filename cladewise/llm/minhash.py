@@ -61,7 +61,7 @@ class Similarity:
         return bool(100 * shared >= self.min_percent * (len(first) + len(second) - shared))
 
     def may_be_alike(self, size: Any, n_common: Any, other_size: Any) -> Any:
-        """Whether a set, of which only ``n_common`` shingles occur elsewhere, can match such a size.
+        """Whether a set with only ``n_common`` shingles found elsewhere can match such a size.
 
         The arguments are arrays or columns. No pair that is alike fails this.
         """

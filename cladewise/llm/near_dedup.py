@@ -113,7 +113,8 @@ def _link_members(
     labelled, groups, most_blocks = _in_blocks(labelled, block_docs)
     if most_blocks > 1:
         crowds = groups.where("stray_blocks > 1").select("group")
-        labelled, groups, _ = _in_blocks(_thinned(labelled, crowds, suspects, similarity), block_docs)
+        thinned = _thinned(labelled, crowds, suspects, similarity)
+        labelled, groups, _ = _in_blocks(thinned, block_docs)
     close = _in_tiles(
         labelled,
         groups,
@@ -166,7 +167,8 @@ def _in_blocks(members: DataFrame, block_docs: int) -> tuple[DataFrame, DataFram
         F.ceil(F.max("weight") / block_docs).alias("lead_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_docs).alias("stray_blocks"),
     )
-    groups, found = materialize_measured(groups.where("stray_blocks > 0"), most=F.max("stray_blocks"))
+    mixed = groups.where("stray_blocks > 0")
+    groups, found = materialize_measured(mixed, most=F.max("stray_blocks"))
     return members, groups, found["most"] or 0
 
 
@@ -182,7 +184,7 @@ def _thinned(
         .repartition(task_count(members.sparkSession), "doc_id")
         .select("doc_id", "component", F.md5("text").alias("digest"), hashes("text").alias("own"))
     )
-    held = sets.select(*sets.columns[:3], F.size("own").alias("size"), F.explode("own").alias("hash"))
+    held = sets.selectExpr(*sets.drop("own").columns, "size(own) AS size", "explode(own) AS hash")
     holders = held.groupBy("hash").agg((F.min("component") < F.max("component")).alias("several"))
     size, n_common = F.col("size").cast("long"), F.col("count")
     profiles = materialize(

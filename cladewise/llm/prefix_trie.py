@@ -137,7 +137,7 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None, band: int) -> D
 
 
 def _chained(steps: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each turn a digest: the XOR of a hash of every turn so far in its group, with its place."""
+    """Give each turn a digest: the XOR of the hashes of its group's turns so far and places."""
     group = Window.partitionBy(*keys)
     hashes = {f"own_{half}": F.xxhash64(F.lit(half), "depth", "said") for half in NODE}
     own = {name: F.when(F.col("depth") > 0, value) for name, value in hashes.items()}
@@ -181,9 +181,8 @@ def _in_pieces(
     n_convs, band_no = F.coalesce("n_members", F.lit(1)), F.expr(f"depth DIV {band}")
     level = F.when(n_convs < fan, 0).otherwise(F.floor(F.log(float(fan), n_convs + 0.5)))
     top = F.first("high").over(Window.partitionBy("conv_id", band_no, level).orderBy("depth"))
-    marked = lookup(prefixes, joints, NODE, "left").withColumns(
-        {"piece": top, "tier": level - band_no, "n_convs": n_convs, "is_joint": F.isnotnull("first")}
-    )
+    marked = lookup(prefixes, joints, NODE, "left").withColumn("is_joint", F.isnotnull("first"))
+    marked = marked.withColumns({"piece": top, "tier": level - band_no, "n_convs": n_convs})
     rows, found = materialize_measured(
         marked.where("NOT is_joint OR conv_id = first").drop("first", "n_members", "is_last"),
         tiers=F.collect_set("tier"),

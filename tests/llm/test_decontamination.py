@@ -98,7 +98,8 @@ def test_items_of_few_words_or_without_spaces_are_found(spark):
 def test_every_short_item_is_searched_and_vague_matches_condemn_nothing(spark):
     # Made-up benchmark questions.
     items = ["What is 17 * 23?", "Solve 3x = 12", "42", "What is 18 * 23?", "?!"]
-    texts = ["So, what is 17*23", "SOLVE 3 x = 12 now", "What is 17 + 23?", "at 42", "What is 5 * 6"]
+    texts = ["So, what is 17*23", "SOLVE 3 x = 12 now", "What is 17 + 23?"]
+    texts += ["at 42", "What is 5 * 6"]
     docs = documents(spark, list(enumerate(texts)))
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
     assert rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "n_items", "n_vague") == [
@@ -175,7 +176,9 @@ def test_random_recasts_are_judged_as_in_plain_python(spark):
     def filled(frame: list[str], is_careful: bool) -> str:
         drawn = {kind: rng.sample(own, 3) for kind, own in values.items()}
         return " ".join(
-            drawn[own[0]][int(own[1]) if is_careful else rng.randrange(3)] if own[0] in drawn else own
+            drawn[own[0]][int(own[1]) if is_careful else rng.randrange(3)]
+            if own[0] in drawn
+            else own
             for own in frame
         )
 

@@ -59,7 +59,8 @@ def test_pages_of_one_template_reach_no_tile_and_lose_no_link(spark, monkeypatch
     in_tiles, largest_groups = near_dedup._in_tiles, []
 
     def watched(members, *rest):
-        largest_groups.append(max([n for _, n in members.groupBy("group").count().collect()] or [0]))
+        sizes = [n for _, n in members.groupBy("group").count().collect()]
+        largest_groups.append(max(sizes, default=0))
         return in_tiles(members, *rest)
 
     monkeypatch.setattr(near_dedup, "_in_tiles", watched)
