@@ -147,8 +147,8 @@ def canonical_kmers(sequences: pa.Array, k: int) -> pa.Array:
 def super_kmers(sequences: pa.Array, hot: np.ndarray, k: int, *scheme: int) -> pa.Array:
     """Per sequence, its unambiguous k-mers packed run by run, with the ``key`` that they travel by.
 
-    ``head`` is a run's first k-mer, and ``tail`` holds the further bases above their number. The key
-    is the run's minimizer. If that is ``hot``, each k-mer is a run and its own key.
+    ``head`` is a run's first k-mer, and ``tail`` holds the further bases above their number. The
+    key is the run's minimizer. If that is ``hot``, each k-mer is a run and its own key.
     """
     runs, (letters, offsets) = minimizer_runs(sequences, k, *scheme), letters_of(sequences)
     minimizers, firsts, sizes = (field.fill_null(-1).to_numpy() for field in runs.values.flatten())

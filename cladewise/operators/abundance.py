@@ -106,7 +106,9 @@ def estimate_abundance(
     )
 
 
-def unmodelled_profiles(estimates: DataFrame, distribution: DataFrame, tree: DataFrame) -> DataFrame:
+def unmodelled_profiles(
+    estimates: DataFrame, distribution: DataFrame, tree: DataFrame
+) -> DataFrame:
     """Each sample and rank none of whose estimated taxa has a genome in the distribution."""
     genomes = distribution.select(F.col("genome_taxid").alias("taxid"))
     modelled = tree.join(genomes, "taxid", "left_semi").select(F.explode("lineage").alias("known"))

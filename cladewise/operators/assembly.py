@@ -129,7 +129,7 @@ def _join_partition(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Re
 
 
 def _join_neighbours(fragments: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """Rank each fragment within its chain by pointer doubling, and join the chains in that order."""
+    """Rank each fragment within its chain by pointer doubling, and join them in that order."""
     own = np.arange(len(fragments))
     found = pc.index_in(fragments["before"], fragments["last"]).fill_null(NO_LINK).to_numpy()
     head = np.where(found == NO_LINK, own, found)

@@ -302,7 +302,11 @@ def test_query_gives_the_rows_worked_out_by_hand(results, name):
 def test_missing_inputs_an_unknown_repeat_and_a_rerun(spark, tmp_path):
     redone = [("s", "X", "species", NOON, "T", taxid, "S", 7, 0, 7, 0.5) for taxid in (3, 3, 9)]
     changed = {
-        "genomes": [*TABLES["genomes"], ("bits", None, None, 9, None), ("lost", None, None, 3, None)],
+        "genomes": [
+            *TABLES["genomes"],
+            ("bits", None, None, 9, None),
+            ("lost", None, None, 3, None),
+        ],
         "library_builds": [*TABLES["library_builds"], ("odd", ["other", "bits", "lost", "Other"])],
         "fastq_records": [
             (n, "S.fq.gz", "@r", seq, "I" * len(seq), NOON)

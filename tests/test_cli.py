@@ -178,7 +178,8 @@ def test_variants_assembly_and_taxids_from_the_command_line(spark, run, home, tm
     own = read_files(home / "genomes/a")["a.fna"].split()[2]
     changed = own[:40] + {"A": "C"}.get(own[40], "A") + own[41:]
     unknown = random_bases(random.Random(6), 60)
-    write_files(tmp_path, {"raw/S.fq.gz": fastq_text(changed[:70], changed[5:80], unknown, unknown[:50])})
+    reads = fastq_text(changed[:70], changed[5:80], unknown, unknown[:50])
+    write_files(tmp_path, {"raw/S.fq.gz": reads})
 
     def output_of(line: str, table: str):
         assert run(f"{line} --output {tmp_path}/out") == 0
@@ -190,7 +191,8 @@ def test_variants_assembly_and_taxids_from_the_command_line(spark, run, home, tm
     assembly = f"assemble-unclassified --raw {tmp_path}/raw --library ~/db/builds/both"
     assert rows_of(output_of(assembly, "assembly/table"), "length") == [(50,)]
     assert run(f"load-accessions --dump ~/dump --output {tmp_path}/map") == 0
-    taxids = f"resolve-taxids --config ~/config.json --genomes ~/genomes --accessions {tmp_path}/map"
+    taxids = "resolve-taxids --config ~/config.json --genomes ~/genomes"
+    taxids += f" --accessions {tmp_path}/map"
     assert rows_of(output_of(taxids, "table"), "seq_id", "agrees") == [("A.1", True), ("B.1", None)]
 
 

@@ -57,7 +57,9 @@ def plain_chains(sequences: list[str], k: int, min_support: int) -> list[tuple]:
     )
 
 
-@pytest.mark.parametrize(("k", "min_support", "at_once"), [(4, 2, 1 << 20), (9, 1, 30), (10, 1, 500)])
+@pytest.mark.parametrize(
+    ("k", "min_support", "at_once"), [(4, 2, 1 << 20), (9, 1, 30), (10, 1, 500)]
+)
 def test_chains_with_branches_loops_and_hairpins(cramped, monkeypatch, k, min_support, at_once):
     monkeypatch.setattr(assembly, "FRAGMENTS_AT_ONCE", at_once)
     rng = random.Random(k)

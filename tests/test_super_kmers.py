@@ -32,5 +32,6 @@ def test_at_most_half_as_many_bytes_are_shuffled(spark, supplied):
     singly = reads.select("sample_id", F.explode(kmer_codes("seq", 30))).groupBy("sample_id", "col")
     packed = kmer_spectrum(reads, 30)
     assert plan_of(packed).count("Exchange") == 1
-    ours, plain = (measured(own, "Exchange", "shuffleBytesWritten") for own in (packed, singly.count()))
+    both = (packed, singly.count())
+    ours, plain = (measured(own, "Exchange", "shuffleBytesWritten") for own in both)
     assert 0 < 2 * ours <= plain

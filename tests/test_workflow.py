@@ -191,8 +191,11 @@ def test_the_batch_job_logs_each_outcome_and_stops_or_goes_on(spark, library_fol
     ]
 
 
-def test_a_failed_estimation_concerns_its_sample_and_rank_alone(study, library_folder, raw, tmp_path):
-    other, contigs = LibraryFolder(study.spark, f"{tmp_path}/other"), study.build_contigs("extended")
+def test_a_failed_estimation_concerns_its_sample_and_rank_alone(
+    study, library_folder, raw, tmp_path
+):
+    other = LibraryFolder(study.spark, f"{tmp_path}/other")
+    contigs = study.build_contigs("extended")
     other.publish_index(contigs.where("taxid = 22"), study.named_tree, SCHEME)
     other.publish_distribution(contigs.where("taxid = 22"), 50)
     folders = (f"{raw}/lane1", library_folder.path, f"{tmp_path}/out")
