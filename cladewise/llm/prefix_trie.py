@@ -93,18 +93,37 @@ def build_trie(
     return PrefixTrie(nodes, ends)
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add the ``role`` and ``text`` of each node's last turn, from the turns that made the trie.
+
+    Choose the nodes first, such as those that save most: only their first members' texts are
+    shuffled. The root gets nulls, and a null role or text is empty here too.
+    """
+    key = ["conv_id", "depth"]
+    members = materialize(nodes.select("conv_id").distinct())
+    spoken = materialize(lookup(_spoken(turns), members, ["conv_id"]))
+    numbered = number_rows(spoken, ["conv_id"], ["turn", "said"], "depth")
+    found = nodes.join(numbered.select(*key, "role", "text"), key, "left")
+    return found.select(*nodes.columns, "role", "text")
+
+
+def _spoken(turns: DataFrame) -> DataFrame:
+    """The turns that have a conversation, with ``said``, the digest of their role and text."""
+    role, text, conv_id = or_empty("role"), or_empty("text"), F.col("conv_id").cast("long")
+    said = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16)
+    own = turns.where(conv_id.isNotNull()).select(conv_id, "turn", role, text, said)
+    return own.toDF("conv_id", "turn", "role", "text", "said")
+
+
 def _digest(*halves: str) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 
 def _prefixes(turns: DataFrame, conversations: DataFrame | None, band: int) -> DataFrame:
     """A stored row for each conversation and ``depth`` from 0, with its NODE and PARENT."""
-    role, text, conv_id = or_empty("role"), or_empty("text"), F.col("conv_id").cast("long")
-    said = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16)
+    conv_id = F.col("conv_id").cast("long")
     steps, found = materialize_measured(
-        turns.where(conv_id.isNotNull()).select(
-            conv_id, "turn", said.alias("said"), F.length(text).cast("long").alias("n_tokens")
-        ),
+        _spoken(turns).selectExpr("conv_id", "turn", "said", "bigint(length(text)) AS n_tokens"),
         n_turns=F.count("*"),
         longest=F.expr(f"approx_top_k(conv_id, {HOT_SHARE})"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cladewise.llm import digests, prefix_trie
 from cladewise.llm.perfect_hash import ABSENT, PerfectHash
-from cladewise.llm.prefix_trie import build_trie
+from cladewise.llm.prefix_trie import build_trie, with_last_turns
 from tests.comparison import rows_of
 
 FIGURES = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens".split()
@@ -102,6 +102,27 @@ def test_tied_turns_have_one_order_in_every_conversation(spark):
     assert rows_of(nodes, "depth", "n_convs") == [(0, 2), (1, 2), (2, 2)]
 
 
+@pytest.mark.parametrize("session_name", ["spark", "cramped"])
+def test_the_nodes_turns_spell_every_conversation_again(request, session_name):
+    spark, rng = request.getfixturevalue(session_name), random.Random(2)
+    choices = ([None, *range(30), *[7] * 15], [None, *range(4)], ["bot", None], ["é", "", None])
+    rows = [tuple(map(rng.choice, choices)) for _ in range(150)] + [(3, 9, "bot", "x" * 300_000)]
+    turns = turns_of(spark, rows)
+    trie = build_trie(turns)
+    found = with_last_turns(trie.nodes, turns).collect()
+    nodes = {bytes(row.node): row for row in found}
+    assert len(found) == len(nodes) == trie.nodes.count()
+    for conv_id, end in trie.ends.collect():
+        node, spelled = nodes[bytes(end)], []
+        while node.parent:
+            spelled.insert(0, (node.role, node.text))
+            node = nodes[bytes(node.parent)]
+        assert (node.role, node.text) == (None, None)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        wanted = sorted((-1 if n is None else n, role or "", text or "") for n, role, text in own)
+        assert sorted((row[0], *said) for row, said in zip(wanted, spelled, strict=True)) == wanted
+
+
 def test_a_conversation_longer_than_a_band(spark):
     turns = spark.range(20_000).selectExpr(
         "id % 2 AS conv_id", "id AS turn", "'user' AS role", "if(id = 18000, 'no', 'yes') AS text"
@@ -117,6 +138,7 @@ def test_a_conversation_longer_than_a_band(spark):
 def test_no_conversations_give_no_nodes(spark):
     trie = build_trie(turns_of(spark, []))
     assert trie.nodes.isEmpty() and trie.ends.isEmpty()
+    assert with_last_turns(trie.nodes, turns_of(spark, [])).isEmpty()
 
 
 def test_colliding_digests_are_noticed():
