@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cladewise.operators import skew
 from cladewise.sources import fastq, listing
-from cladewise.sources.gzip_members import member_segments
+from cladewise.sources.gzip_segments import counted_segments
 from tests.brute_force import random_bases
 from tests.comparison import plan_of, rows_of
 from tests.conftest import session_with
@@ -76,10 +76,10 @@ def test_several_tasks_inflate_one_file_and_no_text_is_shuffled(spark, tmp_path)
     assert rows_of(records, "record_id", "seq") == list(enumerate(text.decode().split("\n")[1::4]))
 
 
-def test_a_file_of_one_member_is_not_inflated_to_be_counted(spark, tmp_path):
+def test_a_file_of_one_short_member_is_not_inflated_to_be_counted(spark, tmp_path):
     packed = gzip.compress(records_text(random.Random(7), 100))
     files = fastq.list_fastq(spark, write_files(tmp_path, {"a.fq.gz": packed}))
-    segments = member_segments(files, 500)
+    segments = counted_segments(files, 500)
     assert rows_of(segments, "start", "end", "n_lines") == [(0, len(packed), None)]
 
 
