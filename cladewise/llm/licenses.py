@@ -3,14 +3,14 @@
 import math
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -24,6 +24,10 @@ SPELLINGS = {"licence": "license", "v": "version", "noderivs": "noderivatives"}
 SLACK = 1 / 3
 # So many words in a row, added or missing, are more than another holder's name.
 MODIFYING_WORDS = 5
+# Templates go to every task, so a folder of them may hold only this much.
+MAX_TEMPLATE_BYTES = 16 << 20
+# A whole text is sought by a word from each of this many parts, so that no one edit hides it.
+MARKED_PARTS = 3
 
 MATCHES = pa.list_(
     pa.struct(
@@ -104,6 +108,33 @@ def scan_licenses(
     return docs.select("doc_id", matches.alias("matches"))
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """Templates for the whole license texts of a folder, one file such as ``GPL-3.0.txt`` for each.
+
+    TEMPLATES know the long licenses only by their titles and notices. Scan with both to have a
+    clause flagged that was added or removed anywhere in such a license. A text is sought by the
+    words that the fewest others hold, and a file without words gives no template.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    n_bytes = files.agg(F.sum("length")).first()[0] or 0
+    require(n_bytes <= MAX_TEMPLATE_BYTES, f"{folder} holds too much to send to every task")
+    texts = dict(files.select("_metadata.file_name", "content").collect())
+    texts = {name: content.decode(errors="replace") for name, content in sorted(texts.items())}
+    n_holders = Counter(word for text in texts.values() for word in set(_words(text)))
+    return [
+        Template(name.removesuffix(".txt"), mark, text)
+        for name, text in texts.items()
+        for mark in _rarest_words(text, n_holders)
+    ]
+
+
+def _rarest_words(text: str, n_holders: Counter) -> list[str]:
+    words = [word for word in _words(text) if _words(word) == [word]]
+    counts, size = Counter(words), math.ceil(len(words) / MARKED_PARTS) or 1
+    parts = (words[start : start + size] for start in range(0, len(words), size))
+    return [min(part, key=lambda own: (n_holders[own], counts[own], -len(own))) for part in parts]
+
+
 def _words(text: str) -> list[str]:
     lowered = (word.lower().removesuffix(".0") for word in _WORD.findall(text))
     return [SPELLINGS.get(word, word) for word in lowered]

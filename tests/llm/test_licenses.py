@@ -3,14 +3,17 @@ import random
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cladewise.llm import queries
+from cladewise.errors import InputError
+from cladewise.llm import licenses, queries
 from cladewise.llm.license_templates import TEMPLATES
-from cladewise.llm.licenses import scan_licenses
+from cladewise.llm.licenses import read_templates, scan_licenses
 from cladewise.llm.patience import align, longest_increasing
 from tests.comparison import plan_of, rows_of
+from tests.files import write_files
 from tests.llm.corpora import documents, odd_rows, prose
 
 
@@ -164,6 +167,32 @@ def test_a_full_license_is_matched_to_the_end_of_its_disclaimer(spark):
     assert found == [[("ISC", 1.0, 0, len(text), 0, False)] for text in (full, terms)]
 
 
+def test_an_edit_deep_within_a_whole_text_is_flagged(spark, tmp_path):
+    # Made-up licenses, two versions of which differ in one clause.
+    clauses = [prose(n, 40) for n in range(30)]
+    first, second = "\n".join(clauses), "\n".join([*clauses[:9], prose(50, 40), *clauses[10:]])
+    folder = write_files(tmp_path, {"Long-1.0.txt": first, "Long-2.0": second, "blank.txt": "- -"})
+    added = first.replace(clauses[20], f"{clauses[20]} {prose(60, 8)}")
+    shortened = [first.replace(clause, "") for clause in clauses[:9] + clauses[10:]]
+    texts = [f"{prose(70, 50)} {first.upper()}", second, prose(80, 2000), None, added, *shortened]
+    docs = documents(spark, list(enumerate(texts)))
+    found = sorted(scan_licenses(docs, [*TEMPLATES, *read_templates(spark, folder)]).collect())
+    assert [[(own.license, own.modified) for own in matches] for _, matches in found] == [
+        [("Long-1.0", False)],
+        [("Long-2.0", False)],
+        [],
+        [],
+        *[[("Long-1.0", True)]] * 30,
+    ]
+
+
+def test_templates_too_large_for_the_tasks_are_refused(spark, tmp_path, monkeypatch):
+    assert read_templates(spark, str(tmp_path)) == []
+    monkeypatch.setattr(licenses, "MAX_TEMPLATE_BYTES", 10)
+    with pytest.raises(InputError, match="too much"):
+        read_templates(spark, write_files(tmp_path, {"Long-1.0.txt": prose(1, 40)}))
+
+
 def test_odd_rows_have_no_matches(spark):
     found = scan_licenses(documents(spark, odd_rows()))
     assert rows_of(found, "matches") == [([],)] * len(odd_rows())
