@@ -7,12 +7,13 @@ copies and one with millions of turns all spread over many tasks.
 
 A shard holds whole pieces. Its nodes get the slots of a minimal perfect hash, their counts are
 scattered into flat arrays, and subtree sums climb through an array of parent slots, deepest nodes
-first. Pieces are done tier by tier from the leaves, each handing its totals to the node above it.
+first. That finishes the pieces from which no other hangs. The rest form a far smaller tree, whose
+totals come from pointer doubling, and then go through the shards once more.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from cladewise.errors import require
 from cladewise.functions.text import or_empty
 from cladewise.llm.perfect_hash import ABSENT, PerfectHash
+from cladewise.llm.subtrees import subtree_sums
 from cladewise.operators.skew import lookup, number_rows
 from cladewise.storage import materialize, materialize_measured
 
@@ -31,12 +33,15 @@ SHARD_ROWS = 1 << 17
 # A conversation with more than one in so many of all turns is ordered by many tasks.
 HOT_SHARE = 1000
 
-# The halves of a node's digest and of its parent's. The root's digest is zero.
+# The halves of the digests of a node, its parent and its piece's top. The root's digest is zero.
 NODE = ["high", "low"]
 PARENT = ["parent_high", "parent_low"]
-# What a node's members say of it, and what the finished pieces below it add.
-OWN = ["depth", *PARENT, "n_tokens", "conv_id", "n_convs"]
-BELOW = ["n_children", "n_leaves", "saved_tokens"]
+TOP = ["top_high", "top_low"]
+# What all members of a node agree on, what else they say of it, and what the nodes below it add.
+AGREED = ["piece", "depth", *PARENT, "n_tokens", "is_joint"]
+OWN = [*AGREED, "conv_id", "n_convs", "n_ends"]
+SUMS = ["n_leaves", "saved_tokens"]
+BELOW = ["n_children", *SUMS]
 
 
 @dataclass(frozen=True)
@@ -67,17 +72,11 @@ def build_trie(
     require(fan >= 2 and band >= 1, "a piece needs room for two branches and one turn")
     prefixes = _prefixes(turns, conversations, band)
     joints = _joints(prefixes, fan, band)
-    rows, tiers = _in_pieces(prefixes, joints, fan, band)
-    tables = []
-    for tier in tiers:
-        own = rows.where(F.col("tier") == tier)
-        if tables:
-            handed_up = reduce(DataFrame.union, tables).where("n_convs = 0")
-            pieces = materialize(own.where("is_joint").select(*NODE, "piece"))
-            own = own.unionByName(lookup(handed_up, pieces, NODE), allowMissingColumns=True)
-        tables.append(materialize(_accumulated(own)))
-
-    nodes, has_parent = reduce(DataFrame.union, tables).where("n_convs > 0"), F.col("depth") > 0
+    tabled = _accumulated(_in_pieces(prefixes, joints, fan, band), band)
+    completed = _accumulated(_waiting_pieces(tabled), band)
+
+    nodes = tabled.union(completed).where("n_convs > 0 AND piece IS NULL")
+    has_parent = F.col("depth") > 0
     above = joints.select(*NODE, "first").toDF(*PARENT, "joint_conv_id")
     nodes = lookup(nodes, above, PARENT, "left").select(
         _digest(*NODE).alias("node"),
@@ -184,42 +183,66 @@ def _chained_in_bands(steps: DataFrame, band: int) -> DataFrame:
 
 
 def _joints(prefixes: DataFrame, fan: int, band: int) -> DataFrame:
-    """The nodes that may have children in another piece, with their members' number and first."""
-    members = (F.count("*").alias("n_members"), F.min("conv_id").alias("first"))
-    nodes = prefixes.groupBy(*NODE, "depth").agg(*members)
+    """The nodes that may have children in another piece, with their members' numbers and first."""
+    nodes = prefixes.groupBy(*NODE, "depth").agg(
+        F.count("*").alias("n_members"),
+        F.count_if("is_last").alias("n_ends"),
+        F.min("conv_id").alias("first"),
+    )
     return materialize(nodes.where(f"n_members >= {fan} OR (depth + 1) % {band} = 0").drop("depth"))
 
 
-def _in_pieces(
-    prefixes: DataFrame, joints: DataFrame, fan: int, band: int
-) -> tuple[DataFrame, list[int]]:
-    """The prefixes stored with their ``piece`` and ``tier``, and the tiers from the leaves up.
+def _in_pieces(prefixes: DataFrame, joints: DataFrame, fan: int, band: int) -> DataFrame:
+    """The prefixes with their ``piece``.
 
     A joint's first member speaks for all, so no node comes to its shard in ``fan`` rows or more.
     """
     n_convs, band_no = F.coalesce("n_members", F.lit(1)), F.expr(f"depth DIV {band}")
     level = F.when(n_convs < fan, 0).otherwise(F.floor(F.log(float(fan), n_convs + 0.5)))
     top = F.first("high").over(Window.partitionBy("conv_id", band_no, level).orderBy("depth"))
-    marked = lookup(prefixes, joints, NODE, "left").withColumn("is_joint", F.isnotnull("first"))
-    marked = marked.withColumns({"piece": top, "tier": level - band_no, "n_convs": n_convs})
-    rows, found = materialize_measured(
-        marked.where("NOT is_joint OR conv_id = first").drop("first", "n_members", "is_last"),
-        tiers=F.collect_set("tier"),
+    counts = {"n_convs": n_convs, "n_ends": F.coalesce("n_ends", F.col("is_last").cast("long"))}
+    return (
+        lookup(prefixes, joints, NODE, "left")
+        .withColumns({"piece": top, "is_joint": F.isnotnull("first"), **counts})
+        .where("NOT is_joint OR conv_id = first")
+        .withColumns(dict.fromkeys(BELOW, F.lit(0)))
     )
-    return rows.withColumns(dict.fromkeys(BELOW, F.lit(0))), sorted(found["tiers"]) or [0]
 
 
-def _accumulated(rows: DataFrame) -> DataFrame:
-    """The finished nodes of whole pieces, and with 0 members what they add to the nodes above.
+def _waiting_pieces(tabled: DataFrame) -> DataFrame:
+    """The nodes of the pieces with joints, and with 0 members the totals that hang from those.
 
-    The top of a piece has no ``parent_conv_id`` yet.
+    Nothing is missing from such a piece any more, so its nodes no longer count as joints.
     """
-    schema = ", ".join(f"{name} bigint" for name in (*NODE, *OWN, *BELOW, "parent_conv_id"))
-    return (
-        rows.select("piece", *NODE, *OWN, *BELOW)
+    waiting = materialize(tabled.where("piece IS NOT NULL"))
+    # The root's piece hangs from nothing, so its total is not needed.
+    above = F.when(F.expr("top_high != 0 OR top_low != 0"), _digest(*TOP)).alias("above")
+    joints = waiting.where("is_joint = 1").select(*NODE, "piece", above)
+    tops = waiting.where("parent_conv_id IS NULL AND depth > 0")
+    tops = tops.select(*PARENT, F.lit(1), *SUMS, _digest(*NODE)).toDF(*NODE, *BELOW, "id")
+    handed_up = tabled.where("n_convs = 0").select(*NODE, *BELOW)
+    hanging = materialize(lookup(tops.unionByName(handed_up, True), joints, NODE))
+
+    inner, finished = hanging.where("id IS NOT NULL"), hanging.where("id IS NULL")
+    credited = finished.where("above IS NOT NULL").selectExpr("above AS id", *SUMS)
+    totals = subtree_sums(inner.unionByName(credited, True), SUMS)
+    below = finished.unionByName(inner.drop(*SUMS).join(totals, "id"))
+    return waiting.drop(*BELOW).withColumn("is_joint", F.lit(0)).unionByName(below, True)
+
+
+def _accumulated(rows: DataFrame, band: int) -> DataFrame:
+    """The stored nodes of whole pieces, and with 0 members what finished ones add to their joints.
+
+    Only the nodes of a piece with a joint keep their ``piece`` and TOP, since their sums still lack
+    what hangs from it. The top of a piece has no ``parent_conv_id`` yet.
+    """
+    given = [*NODE, *OWN, *BELOW]
+    schema = ", ".join(f"{name} bigint" for name in (*given, *TOP, "parent_conv_id"))
+    return materialize(
+        rows.select(*(F.zeroifnull(F.col(name).cast("long")).alias(name) for name in given))
         .repartition("piece")
         .sortWithinPartitions("piece")
-        .mapInArrow(lambda batches: map(_node_table, _shards(batches)), schema)
+        .mapInArrow(lambda batches: map(partial(_node_table, band), _shards(batches)), schema)
     )
 
 
@@ -237,7 +260,36 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _node_table(shard: pa.RecordBatch) -> pa.RecordBatch:
+def _node_table(band: int, shard: pa.RecordBatch) -> pa.RecordBatch:
+    index, nodes = _scattered(shard)
+    parents = index.slots(np.column_stack([nodes[half] for half in PARENT]))
+    depths = nodes["depth"] % band
+    is_top = (parents == ABSENT) | (depths == 0) | (nodes["piece"][parents] != nodes["piece"])
+    inner = np.flatnonzero(~is_top)
+    inner = inner[depths[inner].argsort()]
+    layers = np.split(inner, np.flatnonzero(np.diff(depths[inner])) + 1)
+
+    np.add.at(nodes["n_children"], parents[inner], 1)
+    nodes["n_leaves"] += nodes["n_ends"] == nodes["n_convs"]
+    nodes["saved_tokens"] += (nodes["n_convs"] - 1) * nodes["n_tokens"]
+    for layer in reversed(layers):
+        for name in SUMS:
+            np.add.at(nodes[name], parents[layer], nodes[name][layer])
+
+    tops = np.arange(len(index))
+    for layer in layers:
+        tops[layer] = tops[parents[layer]]
+    is_finished = ~np.isin(tops, tops[nodes["is_joint"] > 0])
+    where = {"piece": nodes["piece"], **dict(zip(TOP, index.keys[tops].T))}
+    nodes |= {name: pa.array(values, mask=is_finished) for name, values in where.items()}
+    nodes["parent_conv_id"] = pa.array(nodes["conv_id"][parents], mask=is_top)
+    table = pa.record_batch(nodes)
+    finished_tops = table.filter(is_top & is_finished & (nodes["depth"] > 0))
+    return pa.concat_batches([table, _handed_up(finished_tops)])
+
+
+def _scattered(shard: pa.RecordBatch) -> tuple[PerfectHash, dict[str, np.ndarray]]:
+    """The slots of a shard's distinct nodes, and an array over those for each of its columns."""
     rows = {name: shard[name].to_numpy() for name in shard.schema.names}
     digests = np.column_stack([rows[half] for half in NODE])
     index = PerfectHash(digests)
@@ -245,36 +297,23 @@ def _node_table(shard: pa.RecordBatch) -> pa.RecordBatch:
 
     nodes = dict(zip(NODE, index.keys.T))
     nodes |= {name: np.zeros(len(index), np.int64) for name in (*OWN, *BELOW)}
-    for name in ("depth", *PARENT, "n_tokens"):
+    for name in AGREED:
         nodes[name][slots[is_own]] = rows[name][is_own]
         if (nodes[name][slots] != rows[name])[is_own].any():
             raise ArithmeticError("two different prefixes have the same digest")
     nodes["conv_id"][:] = np.iinfo(np.int64).max
     np.minimum.at(nodes["conv_id"], slots[is_own], rows["conv_id"][is_own])
-    for name in ("n_convs", *BELOW):
+    for name in ("n_convs", "n_ends", *BELOW):
         np.add.at(nodes[name], slots, rows[name])
-
-    parents = index.slots(np.column_stack([nodes[half] for half in PARENT]))
-    parents[nodes["depth"] == 0] = ABSENT
-    inner = np.flatnonzero(parents != ABSENT)
-    np.add.at(nodes["n_children"], parents[inner], 1)
-    nodes["n_leaves"] += nodes["n_children"] == 0
-    nodes["saved_tokens"] += (nodes["n_convs"] - 1) * nodes["n_tokens"]
-    inner = inner[np.argsort(-nodes["depth"][inner])]
-    for layer in np.split(inner, np.flatnonzero(np.diff(nodes["depth"][inner])) + 1):
-        for sums in (nodes["n_leaves"], nodes["saved_tokens"]):
-            np.add.at(sums, parents[layer], sums[layer])
-    parent_ids = pa.array(nodes["conv_id"][parents], mask=parents == ABSENT)
-    table = pa.record_batch(nodes | {"parent_conv_id": parent_ids})
-    tops = table.filter((parents == ABSENT) & (nodes["depth"] > 0))
-    return pa.concat_batches([table, _handed_up(tops)])
+    return index, nodes
 
 
 def _handed_up(tops: pa.RecordBatch) -> pa.RecordBatch:
     """What the tops of a shard's pieces add to each node that they hang from."""
     digests = np.column_stack([tops[half].to_numpy() for half in PARENT])
     index = PerfectHash(digests)
-    totals = {name: np.zeros(len(index), np.int64) for name in tops.schema.names}
+    totals = dict.fromkeys(tops.schema.names, pa.nulls(len(index), pa.int64()))
+    totals |= {name: np.zeros(len(index), np.int64) for name in ("n_convs", *BELOW)}
     added = {name: tops[name].to_numpy() for name in BELOW} | {"n_children": 1}
     slots = index.slots(digests)
     for name, values in added.items():

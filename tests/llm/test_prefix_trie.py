@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cladewise.llm import digests, prefix_trie
+from cladewise.llm import digests, prefix_trie, subtrees
 from cladewise.llm.perfect_hash import ABSENT, PerfectHash
 from cladewise.llm.prefix_trie import build_trie, with_last_turns
 from tests.comparison import rows_of
@@ -81,7 +81,8 @@ def test_a_trie_worked_out_by_hand(spark):
 
 
 @pytest.mark.parametrize(
-    ("session_name", "fan", "band"), [("spark", 256, 4096), ("spark", 4, 4096), ("cramped", 6, 4)]
+    ("session_name", "fan", "band"),
+    [("spark", 256, 4096), ("spark", 4, 4096), ("spark", 2, 1), ("cramped", 6, 4)],
 )
 def test_any_cut_into_pieces_gives_the_plain_trie(request, monkeypatch, session_name, fan, band):
     monkeypatch.setattr(prefix_trie, "SHARD_ROWS", 20)
@@ -135,6 +136,34 @@ def test_a_conversation_longer_than_a_band(spark):
     ]
 
 
+def test_a_chain_of_pieces_takes_a_logarithmic_number_of_passes(spark, monkeypatch):
+    lookup, passes = subtrees.lookup, []
+    monkeypatch.setattr(subtrees, "lookup", lambda *given: passes.append(1) or lookup(*given))
+    # Conversation n shares 50 * n turns with all later ones, and then has one of its own.
+    rows = [(n, at, "user", "ab") for n in range(9) for at in range(50 * n)]
+    rows += [(n, 999, "user", "end") for n in range(9)]
+    nodes = build_trie(turns_of(spark, rows), fan=4, band=3).nodes
+    members = [9] + [9 - (depth + 49) // 50 for depth in range(1, 401)]
+    assert rows_of(nodes.where("n_tokens < 3"), "depth", "n_leaves", "saved_tokens") == [
+        (depth, n, 2 * sum(below - 1 for below in members[max(depth, 1) :]))
+        for depth, n in enumerate(members)
+    ]
+    assert len(passes) == 8
+
+
+def test_subtree_sums_of_a_forest_with_a_hot_parent(cramped):
+    rng = random.Random(3)
+    above = {0: None} | {n: rng.choice([None, 0, 0, n - 1, n // 2]) for n in range(1, 200)}
+    shares = [(n, parent, n) for n, parent in above.items()] + [(7, None, 1000), (7, None, 1000)]
+    expected = defaultdict(int)
+    for node, _, value in shares:
+        while node is not None:
+            expected[node] += value
+            node = above[node]
+    table = cramped.createDataFrame(shares, "id long, above long, value long")
+    assert rows_of(subtrees.subtree_sums(table, ["value"])) == sorted(expected.items())
+
+
 def test_no_conversations_give_no_nodes(spark):
     trie = build_trie(turns_of(spark, []))
     assert trie.nodes.isEmpty() and trie.ends.isEmpty()
@@ -144,7 +173,7 @@ def test_no_conversations_give_no_nodes(spark):
 def test_colliding_digests_are_noticed():
     shard = dict.fromkeys([*prefix_trie.NODE, *prefix_trie.OWN, *prefix_trie.BELOW], [1, 1])
     with pytest.raises(ArithmeticError, match="same digest"):
-        prefix_trie._node_table(pa.record_batch(shard | {"parent_low": [1, 2]}))
+        prefix_trie._node_table(4, pa.record_batch(shard | {"parent_low": [1, 2]}))
 
 
 def test_a_long_list_of_ids_is_digested_in_parts(cramped, monkeypatch):
