@@ -4,6 +4,7 @@ Vectors are never shuffled. In each round a task assigns its vectors by progress
 hands on one sum per centroid, however many vectors that centroid draws.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.llm.hadamard import nearest_centroids
-from cladewise.storage import materialize
+from cladewise.storage import materialize, materialize_measured
 
 # The centroids go to every task, in 32 MB at most.
 MAX_CENTROID_COMPONENTS = 1 << 22
@@ -54,20 +55,38 @@ def quantised(embeddings: DataFrame, width: int = 64, scale: int = 64) -> DataFr
 
 
 def cluster_vectors(
-    vectors: DataFrame, n_clusters: int = 16, n_rounds: int = 3, seed: int = 1
+    vectors: DataFrame,
+    n_clusters: int = 16,
+    n_rounds: int = 3,
+    seed: int = 1,
+    start: DataFrame | None = None,
 ) -> Clustering:
-    """Cluster the rows of :func:`quantised`, whose width must be a power of two.
+    """Cluster the rows of :func:`quantised`.
 
     The centroids start as the vectors with the least SHA-256 of ``<seed>:<vec_id>``; null ids come
     last, and vectors with one id in their own order. Fewer vectors give fewer centroids, and none
     give empty tables. Each round moves every centroid that has vectors to their mean, rounded down,
-    and at the end the vectors are assigned once more. A tie goes to the lower cluster number.
+    and at the end the vectors are assigned once more. A tie goes to the lower cluster number. Once
+    no centroid moves, the remaining rounds are spared.
+
+    Pass an earlier clustering's ``centroids`` as the ``start`` to go on from those instead. With no
+    rounds, that sorts new vectors into the known clusters.
     """
     require(n_clusters >= 1 and n_rounds >= 0, "give at least one cluster and no negative rounds")
-    spark, vectors = vectors.sparkSession, materialize(vectors.select("vec_id", "vector"))
-    centroids = _starting_centroids(vectors, n_clusters, seed)
+    spark, width = vectors.sparkSession, F.zeroifnull(F.array_size("vector"))
+    vectors, found = materialize_measured(
+        vectors.select("vec_id", "vector"), n=F.count("*"), least=F.min(width), width=F.max(width)
+    )
+    require(found["least"] == found["width"] != 0, "the vectors must have one width above 0")
+    if start is None:
+        centroids = _drawn_centroids(vectors, found["n"], found["width"] or 1, n_clusters, seed)
+    else:
+        centroids = _given_centroids(start)
+        require(found["width"] in (None, centroids.shape[1]), "no centroid has the vectors' width")
     for _ in range(n_rounds):
-        centroids = _moved(vectors, centroids)
+        centroids, earlier = _moved(vectors, centroids), centroids
+        if np.array_equal(centroids, earlier):
+            break
     members = materialize(assign_vectors(vectors, centroids))
 
     total = F.sum(F.coalesce(F.col("distance").cast("decimal(28)"), F.expr(f"{LONG_LIMIT}BD")))
@@ -103,15 +122,35 @@ def assign_vectors(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     return vectors.select("vec_id", "vector").mapInArrow(assign, schema)
 
 
-def _starting_centroids(vectors: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
-    (width,) = vectors.select(F.array_size("vector")).first() or [1]
-    require(width.bit_count() == 1, "the vectors' width must be a power of two")
-    require(n_clusters * width <= MAX_CENTROID_COMPONENTS, "too many clusters to send to each task")
+def _drawn_centroids(
+    vectors: DataFrame, n_vectors: int, width: int, n_clusters: int, seed: int
+) -> np.ndarray:
+    """The vectors with the least lots.
+
+    They are first sought among the few lots with leading zeros, so that not every task of a large
+    table has to send in candidates of its own.
+    """
+    _require_sendable(n_clusters * width)
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    drawn = vectors.orderBy(lot.asc_nulls_last(), "vector").take(n_clusters)
+    n_zeros = int(math.log(max(n_vectors / n_clusters / 16, 1), 16))
+    for candidates in (vectors.where(lot.startswith("0" * n_zeros)), vectors):
+        drawn = candidates.orderBy(lot.asc_nulls_last(), "vector").take(n_clusters)
+        if len(drawn) == n_clusters:
+            break
     return np.array([row.vector for row in drawn], np.int64).reshape(len(drawn), width)
 
 
+def _given_centroids(centroids: DataFrame) -> np.ndarray:
+    shape = centroids.agg(F.count("*"), F.zeroifnull(F.max(F.array_size("centroid")))).first()
+    _require_sendable(math.prod(shape))
+    rows = centroids.select("cluster", "centroid").toArrow().sort_by("cluster")
+    return rows["centroid"].combine_chunks().flatten().to_numpy().reshape(shape)
+
+
+def _require_sendable(n_components: int) -> None:
+    require(n_components <= MAX_CENTROID_COMPONENTS, "too many clusters to send to each task")
+
+
 def _moved(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """The centroids after one round."""
 

@@ -30,9 +30,12 @@ def transform(vectors: np.ndarray) -> np.ndarray:
 def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each integer vector's nearest centroid, the first on a tie, and its squared distance.
 
-    Components so large that 64 bits might overflow are worked on as Python's own integers.
+    Zeros, which change no distance, fill the width up to a power of two. Components so large that
+    64 bits might overflow are worked on as Python's own integers.
     """
-    width = centroids.shape[1]
+    width = 1 << (centroids.shape[1] - 1).bit_length()
+    filling = [(0, 0), (0, width - centroids.shape[1])]
+    vectors, centroids = np.pad(vectors, filling), np.pad(centroids, filling)
     largest = max(max(int(side.max()), -int(side.min())) for side in (vectors, centroids))
     number = np.int64 if (2 * largest * width) ** 2 < 1 << 62 else object
     targets = transform(centroids.astype(number))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from cladewise.errors import InputError
-from cladewise.llm import hadamard, queries, statements
+from cladewise.llm import clustering, hadamard, queries, statements
 from cladewise.llm.clustering import cluster_vectors, quantised
 from tests.comparison import assert_same_table, rows_of
 from tests.llm.corpora import run_sql, table_of, write_tables
@@ -20,17 +20,21 @@ EMBEDDINGS = pa.schema(
 )
 
 
+def vectors_of(spark, rows: list[tuple]):
+    return spark.createDataFrame(rows, "vec_id long, vector array<long>")
+
+
 def plain_nearest(vector: list[int], centroids: list[list[int]]) -> tuple[int, int]:
     distances = [sum((a - b) ** 2 for a, b in zip(vector, own)) for own in centroids]
     return distances.index(min(distances)), min(distances)
 
 
-def plain_centroids(rows: list[tuple], n_clusters: int) -> list[list[int]]:
+def plain_centroids(rows: list[tuple], n_clusters: int, n_rounds: int = 3) -> list[list[int]]:
     def lot(row: tuple) -> tuple:
         return row[0] is None, hashlib.sha256(f"1:{row[0]}".encode()).hexdigest(), row[1]
 
     centroids = [vector for _, vector in sorted(rows, key=lot)[:n_clusters]]
-    for _ in range(3):
+    for _ in range(n_rounds):
         nearest = [plain_nearest(vector, centroids)[0] for _, vector in rows]
         for number in set(nearest):
             own = [vector for (_, vector), cluster in zip(rows, nearest) if cluster == number]
@@ -46,7 +50,7 @@ def test_the_waves_are_orthogonal_and_ordered_by_sign_changes(width):
 
 
 @pytest.mark.parametrize("largest", [1, 40, 1 << 23, 1 << 24, (1 << 63) - 1])
-@pytest.mark.parametrize("width", [2, 64])
+@pytest.mark.parametrize("width", [2, 5, 64])
 def test_the_search_finds_the_first_nearest_centroid(monkeypatch, width, largest):
     monkeypatch.setattr(hadamard, "PAIRS_AT_ONCE", 500)
     vectors = np.random.default_rng(0).integers(-largest, largest, (200, width), endpoint=True)
@@ -83,7 +87,7 @@ def test_odd_rows_are_clustered_as_in_plain_python(request, session_name, tmp_pa
 
 def test_sums_stay_exact_and_distances_beyond_64_bits_are_null(spark):
     rows = [(n, [2**62 + n, -(2**62)]) for n in range(5)] + [(5, [0, 1])]
-    found = cluster_vectors(spark.createDataFrame(rows, "vec_id long, vector array<long>"), 1)
+    found = cluster_vectors(vectors_of(spark, rows), 1)
     assert rows_of(found.centroids) == [(0, plain_centroids(rows, 1)[0], 6, None)]
     assert rows_of(found.members, "distance") == [(None,)] * 6 and found.inertia is None
 
@@ -99,9 +103,40 @@ def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert queries.embedding_clusters(spark, folder).isEmpty()
 
 
-def test_a_width_that_is_no_power_of_two_is_refused(spark):
-    with pytest.raises(InputError, match="power of two"):
-        cluster_vectors(spark.sql("SELECT 1L AS vec_id, array(1L, 2L, 3L) AS vector"))
+def test_saved_centroids_of_any_width_are_refined_and_take_new_vectors(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).integers(-9, 9, (90, 384)).tolist()))
+    known, later = vectors_of(spark, rows[:60]), vectors_of(spark, rows[60:])
+    cluster_vectors(known, 5, n_rounds=1).centroids.write.parquet(f"{tmp_path}/centroids")
+    refined = cluster_vectors(known, n_rounds=2, start=spark.read.parquet(f"{tmp_path}/centroids"))
+    centroids = plain_centroids(rows[:60], 5)
+    assert rows_of(refined.centroids, "cluster", "centroid") == list(enumerate(centroids))
+
+    sorted_in = cluster_vectors(later, n_rounds=0, start=refined.centroids).members
+    assert rows_of(sorted_in) == [(n, *plain_nearest(own, centroids)) for n, own in rows[60:]]
+    unused = cluster_vectors(later.limit(0), start=refined.centroids).centroids
+    assert rows_of(unused) == [(number, own, 0, 0) for number, own in enumerate(centroids)]
+
+
+@pytest.mark.parametrize("n_ids", [3, 3000])
+def test_the_least_lots_are_drawn_whether_or_not_they_have_leading_zeros(spark, n_ids):
+    rows = [(n % n_ids, [n]) for n in range(3000)]
+    found = cluster_vectors(vectors_of(spark, rows), 4, n_rounds=0).centroids
+    assert rows_of(found, "cluster", "centroid") == list(enumerate(plain_centroids(rows, 4, 0)))
+
+
+def test_rounds_end_once_no_centroid_moves(spark, monkeypatch):
+    moved, rounds = clustering._moved, []
+    monkeypatch.setattr(clustering, "_moved", lambda *given: rounds.append(1) or moved(*given))
+    found = cluster_vectors(vectors_of(spark, [(1, [0]), (2, [9])]), 1, n_rounds=1000)
+    assert rows_of(found.centroids) == [(0, [4], 2, 41)] and len(rounds) == 2
+
+
+def test_unequal_widths_are_refused(spark):
+    with pytest.raises(InputError, match="one width"):
+        cluster_vectors(vectors_of(spark, [(1, [1, 2, 3]), (2, [1])]))
+    start = spark.sql("SELECT 0 AS cluster, array(1L, 2L) AS centroid")
+    with pytest.raises(InputError, match="the vectors' width"):
+        cluster_vectors(vectors_of(spark, [(1, [1, 2, 3])]), start=start)
 
 
 def test_the_query_matches_its_sql(spark, corpus):
