@@ -15,10 +15,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
+from cladewise.llm.documents import boxed, unboxed
 from cladewise.llm.text import code_points, per_document, utf8
 from cladewise.operators.skew import top_per_group
 from cladewise.storage import materialize
@@ -94,6 +95,25 @@ def identify_languages(
     training text, then to the lesser name. A text that is null or has no letter is UNDETERMINED
     with a score of 0, as is every text if there are no profiles.
     """
+    return docs.select("doc_id", _verdict(profiles, size))
+
+
+def with_languages(docs: DataFrame, profiles: DataFrame, size: int = DOCUMENT_NGRAMS) -> DataFrame:
+    """The documents with ``lang_pred``, ``lang_score`` and ``lang_margin``.
+
+    These are the findings of :func:`identify_languages`, and they replace any namesakes. So a
+    corpus is filtered or divided by language without a join that would shuffle its texts.
+    """
+    return unboxed(
+        boxed(docs, _verdict(profiles, size)),
+        lang_pred=F.col("lang_pred"),
+        lang_score=F.col("score"),
+        lang_margin=F.col("margin"),
+    )
+
+
+def _verdict(profiles: DataFrame, size: int) -> Column:
+    """The findings on ``text`` as a generator, so that a filter on them counts no text again."""
     require(size >= 1, "a profile needs at least one n-gram")
     table, count_ngrams = _RankTable.of(profiles), _ngram_counter()
     penalty = max(size, int(table.ranks.max(initial=0)) + 1)
@@ -109,7 +129,7 @@ def identify_languages(
         return table.names[best], scores[best], scores[best] - runner_up
 
     found = per_document(identify, "lang_pred string, score double, margin double")(utf8("text"))
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    return F.inline(F.array(found))
 
 
 @dataclass(frozen=True)

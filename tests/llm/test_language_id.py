@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cladewise.errors import InputError
 from cladewise.llm import language_id, queries
-from cladewise.llm.language_id import identify_languages, learn_profiles
+from cladewise.llm.language_id import identify_languages, learn_profiles, with_languages
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, odd_rows, prose, table_of, write_tables
 
@@ -90,6 +90,20 @@ def test_profiles_and_verdicts_equal_plain_python(request, monkeypatch, session_
     assert [row[1] for row in found[:7]] == ["en", "de", "ru", "got", "odd", "und", "und"]
 
 
+def test_a_corpus_is_filtered_by_language_in_one_pass(spark):
+    profiles = learn_profiles(labelled(spark, TAUGHT))
+    clashing = dict.fromkeys(["row", "score", "margin", "lang_pred"], F.lit("other"))
+    docs = labelled(spark, TAUGHT + odd_rows()).withColumns(clashing)
+    tagged, findings = with_languages(docs, profiles), ["lang_pred", "lang_score", "lang_margin"]
+    assert tagged.columns == docs.columns + findings[1:]
+    assert tagged.drop(*findings).collect() == docs.drop(*findings).collect()
+    assert rows_of(tagged, "doc_id", *findings) == rows_of(identify_languages(docs, profiles))
+    assert with_languages(docs.limit(0), profiles).isEmpty()
+
+    plan = tagged.where("lang_pred = 'de'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_the_whole_text_decides(spark):
     profiles = learn_profiles(labelled(spark, TAUGHT))
     text = TAUGHT[0][1] * 2000 + TAUGHT[3][1] * 30_000
