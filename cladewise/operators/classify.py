@@ -4,7 +4,7 @@ Only a read's id travels with its minimizer runs. The runs meet the index in one
 hits return to their read, in one shuffle. What is collected per read is bounded by its length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -170,31 +170,39 @@ def call_reads(runs: DataFrame, taxonomy: DataFrame, rules: CallRules, *keep: st
 def _hit_list() -> Column:
     """A read's sorted ``runs`` as ``77:5 0:3 A:2``; the gaps between them are the misses.
 
-    The fold carries the finished text and one open item, which grows while runs continue it.
+    Adjoining runs of one taxon make one item. Each item is spelled out from its first and last run
+    alone, so the work is linear in the read's length.
     """
+    miss, read_kmers = F.lit(str(UNCLASSIFIED_TAXID)), F.col("read_kmers")
 
-    def state(text: Column, taxid: Column, start: Column, end: Column) -> Column:
-        fields = {"text": text, "taxid": taxid, "start": start, "end": end}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def end_of(run: Column) -> Column:
+        return run["first_kmer"] + run["n_kmers"]
+
+    def are_apart(run: Column, following: Column) -> Column:
+        adjoin = end_of(run).eqNullSafe(following["first_kmer"])
+        return ~(adjoin & run["taxid"].eqNullSafe(following["taxid"]))
 
     def item(label: Column, n_kmers: Column) -> Column:
         return F.when(n_kmers > 0, F.concat(label, F.lit(":"), n_kmers.cast("string")))
 
-    def close(open_item: Column, up_to: Column) -> Column:
-        label = F.coalesce(open_item["taxid"].cast("string"), F.lit(AMBIGUOUS_LABEL))
-        misses = item(F.lit(str(UNCLASSIFIED_TAXID)), up_to - open_item["end"])
-        own = item(label, open_item["end"] - open_item["start"])
-        return F.concat_ws(" ", open_item["text"], own, misses)
-
-    def add(open_item: Column, run: Column) -> Column:
-        start, end = run["first_kmer"], run["first_kmer"] + run["n_kmers"]
-        continues = (start == open_item["end"]) & run["taxid"].eqNullSafe(open_item["taxid"])
-        return F.when(continues, open_item.withField("end", end)).otherwise(
-            state(close(open_item, start), run["taxid"], start, end)
-        )
+    def spelled(runs: Column) -> Column:
+        def with_misses(first: Column, beyond: Column) -> Column:
+            opening, end = runs[first], end_of(runs[F.coalesce(beyond, F.array_size(runs)) - 1])
+            label = F.coalesce(opening["taxid"].cast("string"), F.lit(AMBIGUOUS_LABEL))
+            gap = F.coalesce(runs[beyond]["first_kmer"], read_kmers) - end
+            return F.concat_ws(" ", item(label, end - opening["first_kmer"]), item(miss, gap))
+
+        places = F.sequence(F.lit(0), F.array_size(runs) - 1)
+        firsts = F.filter(places, lambda place: are_apart(F.get(runs, place - 1), runs[place]))
+        items = _once(firsts, lambda own: F.zip_with(own, F.array_remove(own, 0), with_misses))
+        return F.concat_ws(" ", item(miss, runs[0]["first_kmer"]), items)
+
+    return _once(F.col("runs"), spelled)
+
 
-    nothing = state(F.lit(""), F.lit(None).cast("long"), F.lit(0), F.lit(0))
-    return F.ltrim(F.aggregate("runs", nothing, add, lambda last: close(last, F.col("read_kmers"))))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda a value is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _with_support(calls: DataFrame, tree: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """The rules of calling and estimating, on cases small enough to work out by hand."""
 
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +59,18 @@ def test_the_best_lineage_wins_and_ties_go_to_the_common_ancestor(library):
     ]
 
 
+def test_hit_lists_of_short_and_very_long_reads_equal_plain_python(library):
+    rng, labels = random.Random(0), [MISS, AMBIGUOUS, 13, 14]
+    reads = [[(rng.choice(labels), rng.randint(1, 3)) for _ in range(30_000)]]
+    reads += [list(zip(own, (1, 2, 3, 4))) for own in itertools.product(labels, repeat=4)][1:]
+
+    def plain(read: list[tuple]) -> str:
+        stretches = itertools.groupby(read, lambda run: "A" if run[0] is AMBIGUOUS else run[0])
+        return " ".join(f"{label}:{sum(n for _, n in own)}" for label, own in stretches)
+
+    assert [text for _, text in calls_for(library, reads, CallRules())] == list(map(plain, reads))
+
+
 def test_a_long_read_that_hits_thousands_of_taxa_is_scored_in_one_sweep(spark):
     # Taxon n has the children 2n and 2n + 1, and the read has one k-mer on each.
     nodes = spark.range(1, 1 << 14).selectExpr(
