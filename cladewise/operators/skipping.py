@@ -1,15 +1,18 @@
 """Lookup tables sorted by a text key, of which a search for some keys reads only a small share."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cladewise.storage import materialize
+from cladewise.storage import materialize, stored_bytes
 
 # Parquet skips whole row groups by their least and greatest key, so these are kept small.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
-MAX_RANGES = 64
+# Every row read is tested against its scan's ranges, so further ranges get further scans.
+RANGES_PER_SCAN = 64
+MOST_RANGES = 2048
 LONGEST_PREFIX = 24
 
 
@@ -21,10 +24,13 @@ def sorted_by(rows: DataFrame, key: str) -> DataFrame:
 def near_keys(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Some rows of a table, among them all whose key is in the one column of ``wanted``.
 
-    The wanted keys are grouped by the longest prefix that leaves at most MAX_RANGES groups, and the
-    scan is given each group's range. Keys that were issued in series, like the accessions of one
-    assembly, thus cost a few row groups however many they are.
+    The wanted keys are grouped by the longest prefix that leaves few enough groups, and only each
+    group's range is read. A table of more row groups is worth more ranges, up to MOST_RANGES. Keys
+    that were issued in series, like the accessions of one assembly, thus cost a few row groups
+    however many they are.
     """
+    n_row_groups = stored_bytes(table) // int(SMALL_ROW_GROUPS["parquet.block.size"])
+    n_ranges = min(max(n_row_groups, RANGES_PER_SCAN), MOST_RANGES)
     lengths = F.explode(F.sequence(F.lit(0), F.lit(LONGEST_PREFIX))).alias("length")
     ranges = materialize(
         wanted.toDF("key")
@@ -33,12 +39,14 @@ def near_keys(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         .groupBy("length", F.left("key", "length").alias("prefix"))
         .agg(F.min("key").alias("low"), F.max("key").alias("high"))
     )
-    few = ranges.groupBy("length").count().where(F.col("count") <= MAX_RANGES)
+    few = ranges.groupBy("length").count().where(F.col("count") <= n_ranges)
     chosen = ranges.where(F.col("length") == F.lit(few.agg(F.max("length")).first()[0])).collect()
-    return table.where(_any_of([F.col(key).between(own.low, own.high) for own in chosen]))
+    within = [F.col(key).between(own.low, own.high) for own in sorted(chosen)] or [F.lit(False)]
+    scans = (within[at : at + RANGES_PER_SCAN] for at in range(0, len(within), RANGES_PER_SCAN))
+    return reduce(DataFrame.union, (table.where(_any_of(own)) for own in scans))
 
 
 def _any_of(conditions: Sequence[Column]) -> Column:
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
+    if len(conditions) == 1:
+        return conditions[0]
     return _any_of(conditions[::2]) | _any_of(conditions[1::2])

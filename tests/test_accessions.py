@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cladewise.operators import genomes, skipping
 from cladewise.plans import ingest
 from cladewise.sources import fasta, taxdump
+from cladewise.storage import write_table
 from tests.comparison import measured, rows_of
 from tests.files import write_files
 from tests.test_split_reading import with_splits_of
@@ -40,6 +41,18 @@ def test_an_assembly_is_resolved_from_a_small_share_of_the_map(spark, tmp_path,
     assert n_read < 0.03 * n_rows
 
 
+def test_many_scattered_assemblies_still_read_a_small_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(skipping.SMALL_ROW_GROUPS, "parquet.block.size", "8192")
+    n_rows = 500_000
+    rows = spark.range(n_rows).selectExpr("format_string('X%06d.1', id) key", "xxhash64(id) taxid")
+    ordered = skipping.sorted_by(rows, "key")
+    stored = write_table(ordered, f"{tmp_path}/map", **skipping.SMALL_ROW_GROUPS)
+    wanted = [(f"X{5000 * series + n:06}.1",) for series in range(100) for n in range(20)]
+    found = skipping.near_keys(stored, "key", spark.createDataFrame([*wanted, (None,)], "k string"))
+    assert measured(found, "Scan", "numOutputRows") < 0.1 * n_rows
+    assert rows_of(found, "key") == wanted
+
+
 @pytest.mark.parametrize("member_bytes", [1001, len(MAP_TEXT)])
 def test_many_tasks_parse_a_compressed_map_into_the_rows_of_the_plain_one(
     spark, tmp_path, member_bytes
