@@ -90,6 +90,7 @@ OPTIONS = {
     "k_step": {"type": int, "help": "the step between its values of k"},
     "up_to": {"nargs": "+", "choices": workflow.STAGES, "help": "the last stages to run"},
     "mask": {"action": "store_true", "help": "mask the genomes' simple repeats before indexing"},
+    "in_pieces": {"action": "store_true", "help": "store contigs of any size in rows of 1 MB"},
     "resume": {"action": "store_true", "help": "keep what earlier runs have finished"},
     "continue_on_error": {"action": "store_true", "help": "go on after a file has failed"},
     "name": {"choices": queries.available(), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -304,10 +305,16 @@ def ingest_fastq(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_fastq(spark, args.raw, args.output)
 
 
-@command("genomes", "output")
+@command("genomes", "output", in_pieces=False)
 def ingest_fasta(spark: SparkSession, args: Namespace) -> None:
     """Read FASTA files into a table of contigs."""
-    ingest.ingest_fasta(spark, args.genomes, args.output)
+    ingest.ingest_fasta(spark, args.genomes, args.output, args.in_pieces)
+
+
+@command("genomes", "output")
+def measure_genomes(spark: SparkSession, args: Namespace) -> None:
+    """Measure each genome's size, fragmentation, ambiguous bases and GC share."""
+    ingest.measure_genomes(spark, args.genomes, args.output)
 
 
 @command("input", "output", **_SIZE_DEFAULTS)

@@ -1,8 +1,8 @@
 """Reference genomes: their contigs, their taxids, and which of them each build needs.
 
 Records and contigs may come whole or in pieces. A piece has a ``piece_no``, which is 0 for a
-contig's first, and a ``base_offset``, the bases before it. Tagging, tiling and cataloguing take
-either form.
+contig's first, and a ``base_offset``, the bases before it. Tagging, tiling, measuring and
+cataloguing take either form.
 """
 
 import re
@@ -100,11 +100,13 @@ def contig_stats(contigs: DataFrame) -> DataFrame:
             rest = F.replace(rest, F.lit(letter))
         return F.col("length") - F.length(rest)
 
-    by_length = contigs.groupBy("genome", "length").agg(
-        F.count("*").alias("contigs"),
-        F.sum("length").alias("bases"),
-        F.sum(occurrences("GCgc")).alias("gc"),
-        F.sum(occurrences("ATat")).alias("at"),
+    counted = contigs.withColumns({"gc": occurrences("GCgc"), "at": occurrences("ATat")})
+    sums = [F.sum(name).alias(name) for name in ("gc", "at")]
+    if is_in_pieces(contigs):
+        per_contig = counted.groupBy("genome", "file_path", "contig_id")
+        counted = materialize(per_contig.agg(F.sum("length").alias("length"), *sums))
+    by_length = counted.groupBy("genome", "length").agg(
+        F.count("*").alias("contigs"), F.sum("length").alias("bases"), *sums
     )
     genome = Window.partitionBy("genome")
     bases_so_far = F.sum("bases").over(genome.orderBy(F.desc("length")))
@@ -121,7 +123,7 @@ def contig_stats(contigs: DataFrame) -> DataFrame:
             F.try_divide(F.sum("gc"), known_bases).alias("gc_fraction"),
         )
     )
-    return count_files(contigs).join(stats, "genome")
+    return count_files(counted).join(stats, "genome")
 
 
 def count_files(files: DataFrame) -> DataFrame:

@@ -44,12 +44,25 @@ def ingest_fastq(spark: SparkSession, raw_folder: str, output: str) -> DataFrame
     return folder.table()
 
 
-def ingest_fasta(spark: SparkSession, genome_folder: str, output: str) -> DataFrame:
-    """Read the FASTA files of all genomes into a table of contigs divided by genome."""
-    contigs = genomes.contigs_of(fasta.read_fasta(spark, genome_folder)).drop("masked_seq")
+def ingest_fasta(
+    spark: SparkSession, genome_folder: str, output: str, in_pieces: bool = False
+) -> DataFrame:
+    """Read the FASTA files of all genomes into a table of contigs divided by genome.
+
+    ``in_pieces``, a contig may be of any size. It then has a row for each ``piece_no``, whose
+    ``seq`` follows ``base_offset`` earlier bases.
+    """
+    records = (fasta.read_pieces if in_pieces else fasta.read_fasta)(spark, genome_folder)
+    contigs = genomes.contigs_of(records).drop("masked_seq")
     return OutputFolder(spark, output).publish_table(contigs, "genome")
 
 
+def measure_genomes(spark: SparkSession, genome_folder: str, output: str) -> DataFrame:
+    """Store each genome's size, N50, ambiguous bases and GC share; no sequence is shuffled."""
+    pieces = genomes.contigs_of(fasta.read_pieces(spark, genome_folder))
+    return OutputFolder(spark, output).publish_table(genomes.contig_stats(pieces))
+
+
 def prepare_taxonomy(spark: SparkSession, dump_folder: str, output: str) -> DataFrame:
     """The named tree of a taxonomy dump. It is built once; later calls read the stored tree."""
     folder = OutputFolder(spark, output)

@@ -82,6 +82,8 @@ def test_single_stages_reproduce_the_workflows_matrices(run, home):
     [
         ("ingest-fastq --raw ~/raw", "", 34),
         ("ingest-fasta --genomes ~/genomes", "", 2),
+        ("ingest-fasta --genomes ~/genomes --in-pieces", "", 2),
+        ("measure-genomes --genomes ~/genomes", "", 2),
         ("prepare-taxonomy --dump ~/dump", "", 4),
         ("load-accessions --dump ~/dump", "", 1),
         ("tag-genomes --config ~/config.json --genomes ~/genomes", "genomes", 2),
