@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cladewise.operators import skew
-from cladewise.sources import fastq, listing
+from cladewise.session import task_count
+from cladewise.sources import fastq, listing, ranges
 from cladewise.sources.gzip_segments import counted_segments
 from tests.brute_force import random_bases
 from tests.comparison import plan_of, rows_of
@@ -95,3 +96,10 @@ def test_a_tree_gets_the_same_numbers_level_by_level(spark, tmp_path, monkeypatc
     found = rows_of(listing.list_files(spark, str(tmp_path), (".x",)), "file_no", "path", "bytes")
     wanted = [name for name in names if name.endswith(".x")]
     assert found == [(n, name, len(name.encode())) for n, name in enumerate(wanted)]
+
+
+def test_every_task_gets_as_many_of_a_files_ranges(spark):
+    n_tasks = task_count(spark)
+    file = spark.sql(f"SELECT 'file:/S.fq.gz' AS uri, {2000 * n_tasks}L AS bytes")
+    dealt = ranges.spread_ranges(ranges.byte_ranges(file, 1000))
+    assert rows_of(dealt.groupBy(F.spark_partition_id()).count(), "count") == [(2,)] * n_tasks
