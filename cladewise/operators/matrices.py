@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.functions.text import strip
-from cladewise.operators.skew import matrix_cells
+from cladewise.operators.skew import TILE_ROWS, matrix_cells
 from cladewise.vocabulary import CLASSIFIER_LABEL, MIN_ABUNDANCE
 
 TAXON = ("classifier", "clade", "tax_id")
@@ -46,18 +46,31 @@ def sum_by_taxon(standardized: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def merge_samples(standardized: DataFrame, samples: DataFrame, group: Sequence[str]) -> DataFrame:
+def merge_samples(
+    standardized: DataFrame, samples: DataFrame, group: Sequence[str], *keep: str
+) -> DataFrame:
     """All cells of each group's matrix: every taxon of any sample, with 0 where one lacks it.
 
-    ``samples`` lists the columns of each matrix, samples without any taxon included.
+    ``samples`` lists the columns of each matrix, samples without any taxon included, and the cells
+    get its fields ``keep``. A taxon takes its values along to each band of samples, so the cells
+    are complete where they arise and are never shuffled.
     """
+    group = list(group)
     # As a struct, a taxon without a name still equals itself in a join.
     values = sum_by_taxon(standardized, group).select(
         *group, F.struct(*TAXON).alias("taxon"), "sample_id", "abundance"
     )
-    taxa = values.select(*group, "taxon").distinct()
-    return (
-        matrix_cells(taxa, samples.select(*group, "sample_id"), group)
-        .join(values, [*group, "taxon", "sample_id"], "left")
-        .select(*group, "taxon.*", "sample_id", F.zeroifnull("abundance").alias("abundance"))
+    widths = samples.groupBy(*group).agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_bands"))
+    band = F.pmod(F.xxhash64("sample_id"), F.col("n_bands")).alias("band")
+    every_band = F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)).alias("band")
+    entry = F.when(F.col("sample_id").isNotNull(), F.struct("sample_id", "abundance"))
+    values = values.join(widths, group)
+    filled = values.groupBy(*group, "taxon", band).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("by_sample")
     )
+    taxa = values.select(*group, "taxon", "n_bands").distinct().select(*group, "taxon", every_band)
+    strips = taxa.join(filled, [*group, "taxon", "band"], "left")
+    columns = samples.join(widths, group).select(*group, band, "sample_id", *keep)
+    abundance = F.zeroifnull(F.try_element_at("by_sample", "sample_id")).alias("abundance")
+    cells = matrix_cells(strips, columns, [*group, "band"])
+    return cells.select(*group, "taxon.*", "sample_id", *keep, abundance)

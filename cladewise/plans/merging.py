@@ -67,8 +67,7 @@ def publish_study_matrices(
     sizes = chosen.groupBy("taxon_rank").agg(F.count("*").alias("n_files"))
     samples = chosen.select(*SLOT).join(sizes, "taxon_rank")
     as_text = rows.withColumns({name: or_empty(name) for name in matrices.TAXON})
-    cells = matrices.merge_samples(as_text, samples, ["taxon_rank"]).join(chosen, list(SLOT))
-    cells = cells.select("taxon_rank", *matrices.TAXON, "sample_id", "run_id", "abundance")
+    cells = matrices.merge_samples(as_text, chosen, ["taxon_rank"], "run_id")
     several, single = samples.where("n_files > 1"), samples.where("n_files = 1")
     single = single.withColumn("file_name", file_name(abundance_files.MERGED_FILE))
 

@@ -4,17 +4,21 @@ Where the rows have a ``run_id``, each run's files go into a folder of their own
 ``file_name``, that takes the place of the usual name.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cladewise.functions.text import csv_fields, finite_number, joined_line, quoted, without_suffix
 from cladewise.operators.matrices import TAXON
-from cladewise.sources.filenames import file_name, original_name, run_and_sample
+from cladewise.operators.skew import lookup, number_rows
+from cladewise.sources.filenames import original_name, run_and_sample
 from cladewise.sources.textfiles import fragments_of, read_lines, write_files
+from cladewise.storage import materialize, scratch_scope
 
 ESTIMATE_FILE = "{sample_id}/{taxon_rank}.tsv"
 STANDARDIZED_FILE = "{sample_id}/{sample_id}_{taxon_rank}.csv"
 MERGED_FILE = "{taxon_rank}_merged.csv"
+# A line of a matrix is written in pieces of at most this many columns.
+PIECE_COLUMNS = 256
 
 # The columns of an estimate file by their names in its header, and their types.
 ESTIMATE_TYPES = {
@@ -99,27 +103,36 @@ def parse_standardized(lines: DataFrame) -> DataFrame:
 def write_matrices(cells: DataFrame, samples: DataFrame, folder: str) -> None:
     """One wide CSV per matrix in ``samples``, with a column for each sample in name order.
 
-    Cells are sorted and streamed one by one, so a line is never held in memory.
+    Most cells are 0. Only the others, and the last of each piece of a line, are sorted, and each
+    brings the zeros before it. So neither the matrix nor a line is ever held in memory.
     """
-    file = file_name(_template(samples, MERGED_FILE))
-    ends = samples.groupBy(file.alias("file")).agg(
-        F.min("sample_id").alias("first_sample"), F.max("sample_id").alias("last_sample")
-    )
+    template = _template(samples, MERGED_FILE)
+    matrix = [name for name in samples.columns if f"{{{name}}}" in template]
+    on, column, previous = [*matrix, "sample_id"], F.col("column"), F.col("previous")
+    is_zero, is_last = F.col("abundance").eqNullSafe(0), column == F.col("width")
+    before_piece = column - 1 - (column - 1) % PIECE_COLUMNS
+    piece = Window.partitionBy(*matrix, *TAXON, before_piece).orderBy(column)
 
     def fragments(rows: DataFrame, label: Column, value: Column) -> DataFrame:
-        text = F.concat_ws(
-            "",
-            F.when(F.col("sample_id") == F.col("first_sample"), F.col("label")),
-            F.lit(","),
-            value,
-            F.when(F.col("sample_id") == F.col("last_sample"), "\n"),
-        )
-        labelled = rows.withColumns({"file": file, "label": label}).join(ends, "file")
-        return labelled.select("file", "label", "sample_id", text.alias("text"))
-
-    headers = fragments(samples, F.lit(",".join(TAXON)), quoted("sample_id"))
-    rows = fragments(cells, F.concat_ws(",", *map(quoted, TAXON)), F.col("abundance"))
-    write_files(rows, folder, ["label", "sample_id"], headers, divisible=True)
+        zeros = F.repeat(F.lit(",0.0"), (column - previous - 1).cast("int"))
+        opening, ending = F.when(previous == 0, F.col("label")), F.when(is_last, "\n")
+        text = F.concat_ws("", opening, zeros, F.lit(","), value, ending)
+        return fragments_of(rows.withColumn("label", label), template, text, "label", "column")
+
+    with scratch_scope(cells.sparkSession):
+        cells, samples = cells.select(*on, *TAXON, "abundance"), samples.select(*on)
+        numbered = number_rows(samples, matrix, ["sample_id"], "column")
+        widths = samples.groupBy(*matrix).agg(F.count("*").alias("width"))
+        columns = materialize(numbered.join(widths, matrix))
+        closing = columns.where((column % PIECE_COLUMNS == 0) | is_last)
+        spelled = lookup(cells.where(~is_zero), columns, on)
+        spelled = spelled.unionByName(lookup(cells.where(is_zero), closing, on))
+        earlier = F.coalesce(F.lag(column).over(piece), before_piece)
+        spelled = materialize(spelled.withColumn("previous", earlier))
+        names = columns.withColumn("previous", column - 1)
+        headers = fragments(names, F.lit(",".join(TAXON)), quoted("sample_id"))
+        rows = fragments(spelled, F.concat_ws(",", *map(quoted, TAXON)), F.col("abundance"))
+        write_files(rows, folder, ["label", "column"], headers, divisible=True)
 
 
 def copy_as_matrices(lines: DataFrame, folder: str) -> None:
