@@ -1,6 +1,8 @@
 """Turning values from the data into file names that are safe, and back."""
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +21,10 @@ def safe_path(path: ColumnOrName) -> Column:
     escaped = F.replace(F.replace(path, F.lit("%"), F.lit("%25")), F.lit(":"), F.lit("%3A"))
     for start, escape in ((r"\.", "%2E"), ("_", "%5F"), (r"(?=/|\z)", "%00")):
         escaped = F.regexp_replace(escaped, rf"(?<![^/]){start}", escape)
-    return F.when(path.rlike(r"[%:]|(?<![^/])(?:[._/]|\z)"), escaped).otherwise(path)
+    # This test runs for every row of a file, where a regular expression would be slow.
+    enclosed = F.concat(F.lit("/"), path, F.lit("/"))
+    is_unsafe = reduce(or_, map(enclosed.contains, ("%", ":", "/.", "/_", "//")))
+    return F.when(is_unsafe, escaped).otherwise(path)
 
 
 def safe_name(name: ColumnOrName) -> Column:

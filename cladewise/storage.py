@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from copy import copy
 from dataclasses import dataclass
 from typing import Any
 
@@ -33,13 +34,16 @@ class Location:
     """A file or folder on any file system that the session's Hadoop configuration reaches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.qualified()}/{name}")
+        """An entry below this folder. Sharing its file system saves most calls to the JVM."""
+        entry = copy(self)
+        entry._path = self._new_path(f"{self.qualified()}/{name}")
+        return entry
 
     def qualified(self) -> str:
         """The absolute path with its scheme."""
