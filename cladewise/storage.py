@@ -172,13 +172,15 @@ def is_far_below(rows: DataFrame, limit: int) -> bool:
     return stored_bytes(rows) * COMPRESSION_MARGIN <= limit
 
 
-def write_table(rows: DataFrame, path: str, *divided_by: str, **options: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, *divided_by: str, aligned: bool = False, **options: str
+) -> DataFrame:
     """Write a new Parquet table and return it as read back.
 
     With ``divided_by`` it has a folder per value. Rows are rebalanced first, so that a small
-    folder gets one file and a large one is written by many tasks.
+    folder gets one file and a large one is written by many tasks, unless they are ``aligned`` so.
     """
-    if divided_by:
+    if divided_by and not aligned:
         rows = rows.hint("rebalance", *divided_by)
     rows.write.options(**options).partitionBy(*divided_by).parquet(path)
     return _declare_table(rows, path, divided_by)

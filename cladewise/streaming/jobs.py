@@ -19,13 +19,15 @@ from cladewise.operators.index import Library
 from cladewise.operators.lengths import KmerSizes
 from cladewise.operators.profiles import MATRIX, PROFILE
 from cladewise.operators.skew import lookup, top_per_group
-from cladewise.session import concurrently
+from cladewise.session import concurrently, task_count
 from cladewise.storage import materialize, scratch_scope
 from cladewise.streaming.tables import AppendTable, KeyedTable
 from cladewise.vocabulary import MIN_ABUNDANCE
 
 # Notes are stored in this many folders, by a hash of their sample.
 NOTE_SHELVES = 32
+# A sample's reads of one day are compared and landed in parts of about this many.
+READS_PER_PART = 200_000
 
 
 class StreamingJob(ABC):
@@ -69,8 +71,8 @@ class StreamingJob(ABC):
 class ReadLanding(StreamingJob):
     """Lands FASTQ records as reads, dropping deliveries that were sent again.
 
-    The landed table is its own memory: a batch's digests are anti-joined with those landed for
-    the same samples and days. Spark's deduplication would keep a state entry per read for ever.
+    The landed table is its own memory: a batch's digests are compared with those landed for the
+    same samples and days. Spark's deduplication would keep a state entry per read for ever.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -85,18 +87,29 @@ class ReadLanding(StreamingJob):
         return reads.check_records(stream).withColumns({"digest": digest, "sequenced_on": day})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = reads.valid_reads(batch)
         concurrently(
             self.spark,
-            lambda: self.reads.append(self._unseen(reads.valid_reads(batch)), batch_id),
+            lambda: self.reads.append(self._unseen(arrived), batch_id, aligned=True),
             lambda: self.quarantine.append(reads.malformed_records(batch), batch_id),
         )
 
     def _unseen(self, arrived: DataFrame) -> DataFrame:
-        distinct = arrived.dropDuplicates(["digest"])
-        if not self.reads.folder.is_finished():
-            return distinct
-        nearby = self.reads.read(touched_by=arrived)
-        return distinct.join(nearby, "digest", "left_anti").select(*arrived.columns)
+        """One read for each new digest. The shuffle that compares them also aligns them."""
+        folder, known = list(self.reads.divided_by), arrived.withColumn("is_new", F.lit(True))
+        sizes = materialize(arrived.groupBy(*folder).count())
+        if self.reads.folder.is_finished():
+            landed = self.reads.read(sizes).select(*folder, "digest", F.lit(False).alias("is_new"))
+            known = known.unionByName(landed, allowMissingColumns=True)
+            sizes = sizes.union(landed.groupBy(*folder).count())
+        parts = sizes.groupBy(*folder).agg(F.ceil(F.sum("count") / READS_PER_PART).alias("n_parts"))
+        dealt = (
+            lookup(known, materialize(parts), folder)
+            .withColumn("part", F.pmod(F.xxhash64("digest"), F.col("n_parts")))
+            .repartition(task_count(self.spark), *folder, "part")
+        )
+        firsts = top_per_group(dealt, ["digest", *folder, "part"], ["is_new"], 1)
+        return firsts.where("is_new").select(*arrived.columns)
 
     def result(self) -> DataFrame:
         """Landed reads and bases per sample and UTC day."""

@@ -34,12 +34,15 @@ class AppendTable:
         self.folder = OutputFolder(spark, path)
         self.divided_by = divided_by
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the batch's rows unless they are there already, and return them."""
+    def append(self, rows: DataFrame, batch_id: int, aligned: bool = False) -> DataFrame:
+        """Add the batch's rows unless they are there already, and return them.
+
+        Rows are ``aligned``, and need no shuffle, if each folder's lie in as few tasks as it needs.
+        """
         if _has_batch(self.folder, batch_id):
             return rows
         with self.folder.publish(len(self.divided_by) + 2, batch_id=batch_id) as draft:
-            write_table(rows, draft / "table", *self.divided_by)
+            write_table(rows, draft / "table", *self.divided_by, aligned=aligned)
         files = [name for name in self.folder.latest_entries() if name.endswith(".parquet")]
         return _read_entries(self.folder, files)
 
