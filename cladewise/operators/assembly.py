@@ -24,6 +24,8 @@ from cladewise.session import task_count
 from cladewise.storage import materialize_measured
 
 FRAGMENTS_AT_ONCE = 1 << 20
+# Joining takes several times the bytes of its fragments, and those grow from round to round.
+BYTES_AT_ONCE = 4 << 20
 MINIMIZER_BASES = 11
 NO_LINK = -1
 
@@ -117,9 +119,18 @@ def _preferred_link(round_no: int) -> Column:
 
 
 def _join_partition(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Any fragments may be joined apart from the others, so a crowded partition is simply cut."""
+    """Any fragments may be joined apart from the others, so a partition is taken in portions.
+
+    A portion ends between two meeting points, and within one only if that is crowded.
+    """
     held = []
     for batch in batches:
+        if sum(own.nbytes for own in (*held, batch)) >= BYTES_AT_ONCE:
+            points = batch["meeting_point"].to_numpy()
+            cut = np.searchsorted(points, points[-1])
+            if cut or (held and held[-1]["meeting_point"][-1].as_py() != points[0]):
+                yield _join_neighbours(pa.concat_batches([*held, batch[:cut]]), k)
+                held, batch = [], batch[cut:]
         held.append(batch)
         if sum(map(len, held)) >= FRAGMENTS_AT_ONCE:
             yield _join_neighbours(pa.concat_batches(held), k)
