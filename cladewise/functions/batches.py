@@ -28,6 +28,12 @@ def stretches_of(
         yield value, map(itemgetter(1), group)
 
 
+def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive rows whose sizes, but for that of the first, add up to less than ``limit``."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1), len(sizes)]
+    return itertools.starmap(slice, itertools.pairwise(cuts))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers evenly over all unsigned ones, one to one (SplitMix64)."""
     mixed = values.astype(np.uint64) + GOLDEN_GAMMA

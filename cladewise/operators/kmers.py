@@ -8,27 +8,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
 from cladewise.functions import kernels
-from cladewise.functions.batches import scramble
+from cladewise.functions.batches import scramble, slices_of
 from cladewise.functions.kernels import COUNT_BITS, MAX_PACKED_BASES
 from cladewise.functions.sequences import (
     MinimizerScheme,
     canonical,
-    kmer_codes,
     minimizer_runs,
     mirrored_code,
     spell_kmer,
 )
 from cladewise.operators.skew import PROBE_FRACTION, survey_keys, top_per_group
 from cladewise.session import task_count
+from cladewise.storage import materialize_measured
 
 # Short minimizers give long runs, and at this length there are still enough for any cluster.
 BIN_MINIMIZER_BASES = 11
 BINS_PER_TASK = 16
+# A task that counts k-mers holds an entry for each, so it gets at most about this many at a time.
+KMERS_AT_ONCE = 1 << 20
 
 
 def kmer_spectrum(reads: DataFrame, k: int) -> DataFrame:
@@ -108,17 +111,48 @@ def copy_histogram(reads: DataFrame) -> DataFrame:
 
 
 def commonest_kmers(reads: DataFrame, k: int, n: int) -> DataFrame:
-    """The ``n`` k-mers of each sample that occur in most reads."""
-    # Once a read's k-mers are sorted, it counts at the first of each, with no distinct count.
-    codes = F.sort_array(kmer_codes("seq", k)).alias("codes")
-    sorted_kmers = reads.select("sample_id", codes)
-    is_repeat = F.col("code").eqNullSafe(F.get("codes", F.col("position") - 1))
+    """The ``n`` k-mers of each sample that occur in most reads.
+
+    K-mers are counted batch by batch, and summed in as many partitions as their number asks for.
+    So the memory of a task does not grow with the reads.
+    """
+    require(1 <= k <= MAX_PACKED_BASES, f"k must be from 1 to {MAX_PACKED_BASES}")
+    long_enough = reads.where(F.length("seq") >= k).select("sample_id", "seq")
+    stored, found = materialize_measured(long_enough, n_kmers=F.sum(F.length("seq") - k + 1))
+    n_parts = max(task_count(reads.sparkSession), (found["n_kmers"] or 0) // KMERS_AT_ONCE + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_of(pc.binary_length(batch["seq"]).to_numpy(), KMERS_AT_ONCE):
+                yield _count_kmers(batch[part], k)
+
+    sample_type = stored.schema["sample_id"].dataType.simpleString()
+    schema = f"sample_id {sample_type}, code bigint, n_reads bigint, kmer_count bigint"
     counts = (
-        sorted_kmers.select("*", F.posexplode_outer("codes").alias("position", "code"))
-        .where(F.col("code").isNotNull())
+        stored.mapInArrow(count, schema)
+        .repartition(n_parts, "sample_id", "code")
         .groupBy("sample_id", "code")
-        .agg(F.count_if(~is_repeat).alias("n_reads"), F.count("*").alias("kmer_count"))
+        .agg(F.sum("n_reads").alias("n_reads"), F.sum("kmer_count").alias("kmer_count"))
     )
     return top_per_group(counts, ["sample_id"], [F.desc("n_reads"), "code"], n).select(
         "sample_id", "place", spell_kmer("code", k).alias("kmer"), "n_reads", "kmer_count"
     )
+
+
+def _count_kmers(reads: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The sort is stable, so a read's windows of one k-mer adjoin, and it counts at the first."""
+    kmers = kernels.in_slices(kernels.canonical_kmers, reads["seq"], k)
+    samples = reads["sample_id"].dictionary_encode("encode").indices.to_numpy()
+    codes, rows = kmers.flatten().to_numpy(), kmers.value_parent_indices().to_numpy()
+    order = np.lexsort([codes, samples[rows]])
+    codes, rows = codes[order], rows[order]
+    opens = (np.diff(codes, prepend=-1) != 0) | (np.diff(samples[rows], prepend=-1) != 0)
+    starts, is_new_read = np.flatnonzero(opens), opens | (np.diff(rows, prepend=-1) != 0)
+    return pa.record_batch(
+        {
+            "sample_id": reads["sample_id"].take(rows[starts]),
+            "code": codes[starts],
+            "n_reads": np.add.reduceat(is_new_read, starts, dtype=np.int64),
+            "kmer_count": np.diff(starts, append=len(codes)),
+        }
+    )
