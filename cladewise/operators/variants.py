@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
+from cladewise.functions.alignments import mismatch_places
 from cladewise.functions.sequences import upper_ascii
 from cladewise.operators.skew import sparse_lookup
 from cladewise.storage import materialize
@@ -13,6 +14,8 @@ from cladewise.storage import materialize
 BASES = ("A", "C", "G", "T")
 # A base's quality is the code point of its character less this.
 PHRED_OFFSET = 33
+# Reads look up the sites under them in blocks of this many positions.
+BLOCK_BASES = 64
 
 
 @dataclass(frozen=True)
@@ -37,21 +40,36 @@ def variant_counts(placements: DataFrame, rules: EvidenceRules = EvidenceRules()
     """Each sample's count of every base at each site where the samples together show a variant.
 
     ``placements`` come from :func:`~cladewise.operators.alignment.place_reads`, with ``qual``. A
-    read has few mismatches, and only those are shuffled to find the sites. A second pass then keeps
-    the bases at those sites, so the whole pile-up is never formed.
+    read has few mismatches, and only those are looked at to find the sites. A second pass then
+    takes the bases at those sites, so no step has a row for every base.
     """
-    evidence = _evidence(materialize(distinct_molecules(placements)), rules)
+    molecules = materialize(distinct_molecules(placements))
+    pos, first = F.col("pos"), F.col("start_pos")
+    last, block = first + F.length("seq") - 1, F.struct("contig_id", "block_no").alias("block")
+    differing = molecules.where(F.col("seq") != F.col("stretch"))
+    mismatches = differing.withColumn("place", F.explode(mismatch_places("seq", "stretch")))
     sites = (
-        evidence.where(F.col("ref_base").isin(*BASES) & (F.col("base") != F.col("ref_base")))
-        .groupBy("site", "base")
+        _evidence(mismatches, rules)
+        .where(F.col("ref_base").isin(*BASES))
+        .groupBy("contig_id", "pos", "base")
         .count()
         .where(F.col("count") >= rules.min_sightings)
-        .select("site")
-        .distinct()
+        .withColumn("block_no", F.floor(pos / BLOCK_BASES))
+        .groupBy(block)
+        .agg(F.collect_set(pos).alias("sites"))
+    )
+    covered = F.sequence(F.floor(first / BLOCK_BASES), F.floor(last / BLOCK_BASES))
+    in_blocks = molecules.withColumn("block_no", F.explode(covered)).select("*", block)
+    place = F.when(F.col("strand") == "+", pos - first).otherwise(last - pos)
+    at_sites = (
+        sparse_lookup(in_blocks, materialize(sites), "block")
+        .withColumn("pos", F.explode("sites"))
+        .where(pos.between(first, last))
+        .withColumn("place", place.cast("int"))
     )
     counts = (F.count_if(F.col("base") == base).alias(f"n_{base.lower()}") for base in BASES)
-    at_sites = sparse_lookup(evidence, materialize(sites), "site")
-    return at_sites.groupBy("site.contig_id", "site.pos", "ref_base", "sample_id").agg(*counts)
+    per_site = _evidence(at_sites, rules).groupBy("contig_id", "pos", "ref_base", "sample_id")
+    return per_site.agg(*counts)
 
 
 def distinct_molecules(placements: DataFrame) -> DataFrame:
@@ -71,9 +89,13 @@ def distinct_molecules(placements: DataFrame) -> DataFrame:
 
 
 def _evidence(molecules: DataFrame, rules: EvidenceRules) -> DataFrame:
-    """A row for each trusted ``base``, with its ``site`` and ``ref_base`` on the forward strand."""
-    is_forward, called = F.col("strand") == "+", F.col("called")
-    n_before, n_after = F.col("place"), F.array_size("qual") - 1 - F.col("place")
+    """The ``base`` at each ``place`` if it is trusted, with ``pos`` and ``ref_base``.
+
+    The place counts from 0 along the read, and the others are those of the forward strand.
+    """
+    is_forward = F.col("strand") == "+"
+    n_before, n_after = F.col("place"), F.length("seq") - 1 - F.col("place")
+    called, mark, under = (F.substr(n, n_before + 1, F.lit(1)) for n in ("seq", "qual", "stretch"))
 
     def forward(base: Column) -> Column:
         return F.when(is_forward, base).otherwise(F.translate(base, "ACGT", "TGCA"))
@@ -81,15 +103,14 @@ def _evidence(molecules: DataFrame, rules: EvidenceRules) -> DataFrame:
     from_frayed_end = F.when(called == "T", n_before).when(called == "A", n_after)
     pos = F.col("start_pos") + F.when(is_forward, n_before).otherwise(n_after)
     return (
-        molecules.withColumns({name: F.split(name, "") for name in ("qual", "stretch")})
-        .select("*", F.posexplode(F.split("seq", "")).alias("place", "called"))
-        .where(called.isin(*BASES))
-        .where(F.ascii(F.get("qual", "place")) >= PHRED_OFFSET + rules.min_quality)
+        molecules.where(called.isin(*BASES))
+        .where(F.ascii(mark) >= PHRED_OFFSET + rules.min_quality)
         .where(from_frayed_end.isNull() | (from_frayed_end >= rules.damaged_bases))
         .select(
             "sample_id",
-            F.struct("contig_id", pos.alias("pos")).alias("site"),
-            forward(F.get("stretch", "place")).alias("ref_base"),
+            "contig_id",
+            pos.alias("pos"),
+            forward(under).alias("ref_base"),
             forward(called).alias("base"),
         )
     )
