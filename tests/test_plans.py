@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cladewise.operators import classify, evidence, kmers, lengths
 from cladewise.queries import classification, stored_estimates
 from cladewise.queries.study import Study
 from cladewise.sources.library import LibraryFolder
-from tests.comparison import assert_same_table, plan_of
+from tests.comparison import assert_same_table, measured, plan_of, rows_of
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -64,3 +65,13 @@ def test_the_kind_of_file_is_filtered_in_the_scan(study):
 def test_a_matrix_of_pairs_is_an_equi_join_of_tiles(spark, awkward):
     plan = plan_of(stored_estimates.profile_overlap(spark, awkward.folder))
     assert "_row_band" in plan and "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_runs_travel_to_a_large_index_without_their_sample(sifting, awkward, library_folder):
+    library = LibraryFolder(sifting, library_folder.path).open()
+    reads = Study(sifting, awkward.folder).reads
+    renamed = reads.withColumn("sample_id", F.rpad("sample_id", 1000, "x"))
+    short, long = (evidence.yield_by_kmer_size(own, [library]) for own in (reads, renamed))
+    extra = measured(long, "Exchange", "dataSize") - measured(short, "Exchange", "dataSize")
+    assert extra < 2 * 1000 * reads.count()
+    assert rows_of(long.drop("sample_id")) == rows_of(short.drop("sample_id"))
