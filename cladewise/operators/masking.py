@@ -1,11 +1,15 @@
 """Masking low-complexity sequence by symmetric DUST (Morgulis et al., J Comput Biol 13:1028)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cladewise.functions.kernels import AMBIGUOUS, UPPER_CASE
+from cladewise.functions.batches import slices_of
+from cladewise.functions.kernels import AMBIGUOUS, BASES_PER_SLICE, UPPER_CASE, sliding
 from cladewise.operators.genomes import TILE_BASES, one_per_contig, tiles_of
 
 LONGEST_STRETCH = 64
@@ -40,12 +44,10 @@ def masked_pieces(contigs: DataFrame, *keep: str, tile_bases: int = TILE_BASES)
     @F.arrow_udf("struct<piece: string, n_masked: bigint>")
     def mask(tiles: pa.Array, offsets: pa.Array) -> pa.Array:
         found = []
-        for tile, offset in zip(tiles, offsets):
-            letters = np.frombuffer(tile.as_py().encode("utf-32-le"), np.uint32)
-            own = slice(margin if offset.as_py() else 0, tile_bases + margin)
-            is_masked = _in_simple_stretch(UPPER_CASE.take(letters, mode="clip"))[own]
-            piece = np.where(is_masked, np.uint32(ord("N")), letters[own])
-            found.append((piece.tobytes().decode("utf-32-le"), is_masked.sum()))
+        for (letters, is_masked), offset in zip(_marked(tiles), offsets.to_pylist()):
+            own = slice(margin if offset else 0, tile_bases + margin)
+            piece = np.where(is_masked[own], np.uint32(ord("N")), letters[own])
+            found.append((piece.tobytes().decode("utf-32-le"), np.count_nonzero(is_masked[own])))
         return pa.array(found, pa.struct({"piece": pa.string(), "n_masked": pa.int64()}))
 
     upper_case = contigs.withColumn("masked_seq", F.col("seq"))
@@ -65,16 +67,48 @@ def masked_pieces(contigs: DataFrame, *keep: str, tile_bases: int = TILE_BASES)
     return pieces.union(openings.select("*", *nothing))
 
 
-def _in_simple_stretch(codes: np.ndarray) -> np.ndarray:
-    """Score the stretches at all starts at once, each length from the two lengths before it."""
+def _marked(tiles: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each tile's code points, and which are in a simple stretch.
+
+    Many tiles are taken at once, with an N between them, and only their suspect parts are scored.
+    """
+    for part in slices_of(pc.binary_length(tiles).to_numpy(), BASES_PER_SLICE):
+        texts = tiles[part].to_pylist()
+        letters = np.frombuffer("N".join(texts).encode("utf-32-le"), np.uint32)
+        codes = UPPER_CASE.take(letters, mode="clip")
+        is_suspect = _suspects(codes)
+        scored = is_suspect | np.roll(is_suspect, 1)
+        is_masked, start = np.zeros_like(scored), 0
+        is_masked[scored] = _in_simple_stretch(np.where(is_suspect, codes, AMBIGUOUS)[scored])
+        for text in texts:
+            yield letters[start : start + len(text)], is_masked[start : start + len(text)]
+            start += len(text) + 1
+
+
+def _equal_pairs(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length with its pairs of equal triplets at all starts, from the two lengths before."""
     triplets = codes[:-2] * 25 + codes[1:-1] * 5 + codes[2:]
-    unclear = np.append(0, np.cumsum(codes == AMBIGUOUS))
-    starts = np.arange(len(codes))
-    ends = starts.copy()
-    shorter, pairs, best = np.zeros(len(triplets) + 1), *np.zeros((2, len(triplets)))
+    shorter, pairs = np.zeros(len(triplets) + 1, np.int16), np.zeros(len(triplets), np.int16)
     for length in range(4, min(LONGEST_STRETCH, len(codes)) + 1):
         ends_agree = triplets[: 3 - length] == triplets[length - 3 :]
         shorter, pairs = pairs, pairs[:-1] + pairs[1:] - shorter[1:-1] + ends_agree
+        yield length, pairs
+
+
+def _suspects(codes: np.ndarray) -> np.ndarray:
+    """The bases within a stretch's reach from the start of any that scores high enough."""
+    is_start = np.zeros(len(codes), bool)
+    for length, pairs in _equal_pairs(codes):
+        is_start[: len(pairs)] |= pairs > LEAST_SCORE * (length - 3)
+    return sliding(np.maximum, np.pad(is_start, (LONGEST_STRETCH - 1, 0)), LONGEST_STRETCH)
+
+
+def _in_simple_stretch(codes: np.ndarray) -> np.ndarray:
+    """Score the stretches at all starts at once, and compare each with the best within it."""
+    unclear = np.append(0, np.cumsum(codes == AMBIGUOUS))
+    starts = np.arange(len(codes))
+    ends, best = starts.copy(), np.zeros(len(codes[2:]))
+    for length, pairs in _equal_pairs(codes):
         scores = pairs / (length - 3)
         best = np.maximum(np.maximum(best[:-1], best[1:]), scores)
         is_clear = unclear[length:] == unclear[:-length]

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cladewise.errors import require
-from cladewise.functions.kernels import sliding
+from cladewise.functions.batches import slices_of
+from cladewise.functions.kernels import sliding, window_starts
 from cladewise.functions.sequences import minimizer_runs
 from cladewise.operators.classify import CallRules
 from cladewise.operators.genomes import tiles_of
@@ -25,6 +26,7 @@ from cladewise.vocabulary import UNCLASSIFIED_TAXID
 
 # In place of a step of the walk: a k-mer without a hit, or a window without a call.
 NOWHERE = -1
+RUNS_AT_ONCE = 1 << 12
 
 _SPANS = ("full_first", "full_last", "reduced_first", "reduced_last")
 
@@ -99,20 +101,26 @@ def _window_calls(width: int, min_hit_groups: int) -> Column:
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: bigint' for name in names)}>>")
     def call_windows(tiles: pa.Array) -> pa.Array:
-        found = []
-        for runs in tiles:
-            _, n_kmers, *steps = (field.to_numpy() for field in runs.values.flatten())
-            both = (steps[:2], steps[2:])
-            spans = np.vstack([_best_spans(n_kmers, *own, width, min_hit_groups) for own in both])
-            starts = np.flatnonzero(np.diff(spans, prepend=NOWHERE - 1).any(axis=0))
-            found.append(np.vstack([spans[:, starts], np.diff(starts, append=spans.shape[1])]))
-        offsets = np.cumsum([0, *(own.shape[1] for own in found)], dtype=np.int32)
-        rows = pa.StructArray.from_arrays(list(np.hstack(found)), names)
-        return pa.ListArray.from_arrays(offsets, rows)
+        parts = slices_of(tiles.value_lengths().to_numpy(), RUNS_AT_ONCE)
+        return pa.concat_arrays([_call_tiles(tiles[part], width, min_hit_groups) for part in parts])
 
     return F.inline(call_windows("runs"))
 
 
+def _call_tiles(tiles: pa.Array, width: int, min_hit_groups: int) -> pa.Array:
+    """The tiles are laid end to end, and the windows that would span two of them are left out."""
+    _, n_kmers, *steps = (field.to_numpy() for field in tiles.flatten().flatten())
+    first_runs = np.append(0, np.cumsum(tiles.value_lengths().to_numpy()))
+    offsets = np.append(0, np.cumsum(n_kmers))[first_runs]
+    windows, both = window_starts(offsets, width), (steps[:2], steps[2:])
+    spans = np.vstack([_best_spans(n_kmers, *own, width, min_hit_groups) for own in both])
+    spans, first_windows = spans[:, windows], np.searchsorted(windows, offsets)
+    bounds = np.union1d(first_windows, np.flatnonzero(np.diff(spans).any(axis=0)) + 1)
+    fields = [*spans[:, bounds[:-1]].astype(np.int64), np.diff(bounds)]
+    rows = pa.StructArray.from_arrays(fields, [*_SPANS, "n_windows"])
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, first_windows).astype(np.int32), rows)
+
+
 def _best_spans(
     n_kmers: np.ndarray, enter: np.ndarray, leave: np.ndarray, width: int, min_hit_groups: int
 ) -> np.ndarray:
