@@ -4,9 +4,11 @@ Token ids travel as the column ``ids``: little-endian unsigned 32-bit integers i
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,12 @@ from cladewise.llm.packing_plan import Placement, plan_placements
 from cladewise.llm.text import utf8
 from cladewise.llm.tokens import Encoder, Vocabulary
 from cladewise.operators.skew import number_rows
+from cladewise.session import small_arrow_batches
 from cladewise.storage import materialize
 
 ID_TYPE = np.dtype("<u4")
-# Texts are encoded this many bytes at a time; the more, the more words they have in common.
-SLICE_BYTES = 12 << 20
+# Texts are encoded this many bytes at a time, which takes over ten times as much memory.
+SLICE_BYTES = 2 << 20
 
 
 def pack_documents(
@@ -44,7 +47,8 @@ def pack_documents(
     """
     require(window >= 1 and 1 <= depth <= 3, "the window must be positive and the depth 1, 2 or 3")
     pieces = _cut_documents(docs, Vocabulary(tokenizer_file), end_id, window)
-    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()), "zstd")
+    with small_arrow_batches(docs.sparkSession):
+        pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()), "zstd")
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
@@ -109,10 +113,11 @@ def _cut_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, window:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in runs that hold less than SLICE_BYTES of text before their last one."""
     for batch in filter(len, batches):
-        n_slices = max(round(batch.nbytes / SLICE_BYTES), 1)
-        n_rows = -(-len(batch) // n_slices)
-        yield from (batch[start : start + n_rows] for start in range(0, len(batch), n_rows))
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        _, firsts = np.unique((sizes.cumsum() - sizes) // SLICE_BYTES, return_index=True)
+        yield from (batch[start:end] for start, end in pairwise([*firsts.tolist(), len(batch)]))
 
 
 def _positions(pieces: DataFrame, plan: list[Placement], window: int) -> DataFrame:

@@ -65,9 +65,7 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition, self._tokenizer = vocabulary.definition, None
         self._added_token = "|".join(map(re.escape, [SEPARATOR, *vocabulary.added_tokens]))
         self._merger = vocabulary.ranks and tiktoken.Encoding(
             "words",
@@ -105,8 +103,15 @@ class Encoder:
         return pa.concat_arrays([ordinary, others]).take(places)
 
     def _one_by_one(self, texts: pa.Array) -> pa.Array:
-        encode = self._tokenizer.encode
-        return pa.array([encode(text.as_py(), add_special_tokens=False).ids for text in texts], IDS)
+        return pa.array([self._tokenize(text.as_py()) for text in texts], IDS)
+
+    def _tokenize(self, text: str) -> list[int]:
+        # The tokenizer is a second copy of the vocabulary, so it is built only once it is needed.
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _word_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -3,15 +3,17 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cladewise.llm import packing_plan, queries
+from cladewise.llm import packing, packing_plan, queries
 from cladewise.llm.packing import ID_TYPE, assemble_sequences, pack_documents
 from cladewise.llm.tokens import SEPARATOR, Encoder, Vocabulary
+from cladewise.session import ARROW_BATCH_SETTING, small_arrow_batches
 from cladewise.storage import materialize
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -45,6 +47,35 @@ def test_ids_are_those_of_the_tokenizer(tokenizer_file, name):
     agrees()
 
 
+def test_slices_stay_small_where_long_texts_lie_together():
+    texts = [b"long " * 20_000] * 150 + [b"short", b""] * 2000 + [b"huge " * 1_000_000, b""]
+    batch = pa.record_batch({"text": texts})
+    slices = [rows["text"].to_pylist() for rows in packing._slices([batch[:0], batch])]
+    assert [text for own in slices for text in own] == texts
+    assert max(sum(map(len, own[:-1])) for own in slices) < 2 << 20
+
+
+def test_python_gets_small_batches_only_within_the_block(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch():
+        rows = spark.range(0, 4000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
+        return max(row.size for row in rows.mapInArrow(sizes, "size bigint").collect())
+
+    with small_arrow_batches(spark):
+        assert largest_batch() < 5 << 20
+    assert largest_batch() > 16 << 20
+
+
+def test_a_chosen_batch_size_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(ARROW_BATCH_SETTING, "1000")
+    with small_arrow_batches(session):
+        assert session.conf.get(ARROW_BATCH_SETTING) == "1000"
+    assert session.conf.get(ARROW_BATCH_SETTING) == "1000"
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_least_squares_meets_the_conditions_of_an_optimum(seed):
     rng = np.random.default_rng(seed)
